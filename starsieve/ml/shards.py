@@ -1,0 +1,187 @@
+"""Binned training rows spread over the cluster, and sums over them.
+
+Rows are hashed into slices. A *shard* is one slice of one model's training rows, so no task sees
+a whole training set. Learners never touch rows: they ask for additive statistics, which each shard
+measures and Spark adds up. All models of a cross-validation share each such pass.
+
+Training makes hundreds of short passes over cached state. That is the one place where this
+library uses an RDD: a pass costs about half as much as planning a DataFrame query.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any, Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsieve.functions.text import quoted
+from starsieve.ml.binning import Binning, Split
+from starsieve.workspace import shared_root, ship_package
+
+MAX_SLICE_ROWS = 200_000
+MIN_SLICE_ROWS = 5_000
+MAX_TASK_ROWS = 2_500_000
+
+# Partial sums up to this size in all are fetched and added directly; larger ones are shuffled.
+MAX_FETCHED_BYTES = 12 << 20
+
+# The most partial sums that one task adds up for one model.
+FAN_IN = 64
+
+_UPDATES_PER_CHECKPOINT = 16
+
+
+@dataclass(frozen=True, eq=False)
+class Shard:
+    bins: np.ndarray
+    label: np.ndarray
+    key: np.ndarray
+    margin: np.ndarray | float = 0.0
+
+
+class Statistic(Protocol):
+    """Something to add up over all shards of one model."""
+
+    @property
+    def nbytes(self) -> int:
+        """About how large one shard's part is."""
+
+    def measure(self, shard: Shard) -> np.ndarray:
+        """One shard's part of the sum."""
+
+    def finish(self, total: np.ndarray) -> Any:
+        """Reduce the sum to what the learner needs from it."""
+
+
+def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.add(left, right, dtype=np.float64)
+
+
+def _layout(n_rows: int, n_models: int, cores: int) -> tuple[int, int]:
+    """How many slices of rows and groups of models to form; each pair is one task."""
+    to_fill_cores = min(math.ceil(cores / n_models), n_rows // MIN_SLICE_ROWS)
+    slices = max(2, math.ceil(n_rows / MAX_SLICE_ROWS), to_fill_cores)
+    groups = max(1, cores // slices, math.ceil(n_models * n_rows / slices / MAX_TASK_ROWS))
+    return slices, min(groups, n_models)
+
+
+class Shards:
+    """The shards of several models. ``update`` changes this object only, not its forks."""
+
+    def __init__(self, shards: RDD, n_slices: int, binnings: Mapping[Split, Binning]) -> None:
+        self.binnings = binnings
+        self._shards = shards
+        self._n_slices = n_slices
+        self._cached: list[RDD] = []
+        self._updates = 0
+
+    @classmethod
+    def build(
+        cls, rows: DataFrame, features: Sequence[str], binnings: Mapping[Split, Binning]
+    ) -> Shards:
+        """Slice and bin rows that have ``key``, ``label``, ``fold``, ``inner_fold`` and features."""
+        spark = rows.sparkSession
+        shared_root(spark)
+        ship_package(spark)
+        n_rows = max(binning.n_rows for binning in binnings.values())
+        slices, groups = _layout(n_rows, len(binnings), spark.sparkContext.defaultParallelism)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (received := list(batches)):
+                return
+            # Sorted, so that a slice rebuilt after the loss of an executor adds up the same way.
+            table = pa.Table.from_batches(received).sort_by("key")
+            columns = {name: table[name].to_numpy() for name in table.column_names}
+            for split, binning in list(binnings.items())[columns["group"][0] :: groups]:
+                own = np.flatnonzero(
+                    (columns["fold"] != split.fold) & (columns["inner_fold"] != split.inner_fold)
+                )
+                if len(own):
+                    label, key = columns["label"][own] == 1, columns["key"][own].view(np.uint64)
+                    packed = pickle.dumps((split, Shard(binning.apply(columns, own), label, key)))
+                    yield pa.record_batch({"shard": [packed]})
+
+        packed = (
+            rows.select("key", "label", "fold", "inner_fold", *map(quoted, features))
+            .withColumn("group", F.expr(f"explode(sequence(0, {groups - 1}))"))
+            .repartitionById(slices * groups, F.expr(f"int(pmod(key, {slices}) * {groups} + group)"))
+            .mapInArrow(pack, "shard binary")
+        )
+        shards = cls(packed.rdd.map(lambda row: pickle.loads(row.shard)), slices, binnings)
+        shards._cache()
+        return shards
+
+    def __enter__(self) -> Shards:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._cached:
+            self._cached.pop().unpersist()
+
+    def fork(self, splits: Sequence[Split]) -> Shards:
+        """A view of the same cached shards, for one learner and the splits that it is to fit."""
+        return Shards(self._shards, self._n_slices, {split: self.binnings[split] for split in splits})
+
+    def _cache(self) -> None:
+        self._cached.append(self._shards.persist(StorageLevel.MEMORY_AND_DISK))
+        if len(self._cached) > 2:
+            self._cached.pop(0).unpersist()
+
+    def update(self, steps: Mapping[Split, Callable[[np.ndarray], np.ndarray]]) -> None:
+        """Add a function of the bins to each model's margins, and drop the models left out."""
+        shared = self._shards.context.broadcast(steps)
+
+        def advance(entries: Iterator[tuple[Split, Shard]]) -> Iterator[tuple[Split, Shard]]:
+            for split, shard in entries:
+                if step := shared.value.get(split):
+                    yield split, replace(shard, margin=shard.margin + step(shard.bins))
+
+        self._shards = self._shards.mapPartitions(advance)
+        self._cache()
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            self._shards.checkpoint()
+
+    def compute(self, statistics: Mapping[Split, Statistic]) -> dict[Split, Any]:
+        """Add up one statistic per model, in one pass over the shards."""
+
+        def measure(task: int, entries: Iterator[tuple[Split, Shard]]) -> Iterator[tuple]:
+            for split, shard in entries:
+                if split in statistics:
+                    yield (split, task), statistics[split].measure(shard)
+
+        def finish(split: Split, total: np.ndarray) -> tuple[Split, Any]:
+            return split, statistics[split].finish(np.asarray(total, np.float64))
+
+        parts = self._shards.mapPartitionsWithIndex(measure)
+        if self._n_slices * sum(one.nbytes for one in statistics.values()) <= MAX_FETCHED_BYTES:
+            totals: dict[Split, np.ndarray] = {}
+            for (split, _), part in parts.collect():
+                totals[split] = _add(totals[split], part) if split in totals else part
+            return dict(finish(*entry) for entry in totals.items())
+        sums = self._tree_sum(parts, list(statistics))
+        return sums.map(lambda entry: finish(entry[0][0], entry[1])).collectAsMap()
+
+    def _tree_sum(self, parts: RDD, splits: list[Split]) -> RDD:
+        """Add parts keyed by split and task in as many shuffles as ``FAN_IN`` calls for."""
+        numbers = {split: number for number, split in enumerate(splits)}
+        remaining, span = self._n_slices, parts.getNumPartitions() // self._n_slices * FAN_IN
+        while remaining > 1:
+            remaining = math.ceil(remaining / FAN_IN)
+            parts = parts.map(
+                lambda entry, span=span: ((entry[0][0], entry[0][1] // span), entry[1])
+            ).reduceByKey(
+                _add,
+                min(len(splits) * remaining, parts.context.defaultParallelism),
+                lambda key: key[1] * len(numbers) + numbers[key[0]],
+            )
+            span = FAN_IN
+        return parts
