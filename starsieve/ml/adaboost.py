@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -9,9 +10,9 @@ from typing import NamedTuple
 import numpy as np
 
 from starsieve.ml.binning import Split
-from starsieve.ml.ensemble import Draft, Ensemble, gini_cost
+from starsieve.ml.ensemble import TINY, Draft, Ensemble, gini_cost
 from starsieve.ml.growth import Criterion, Router, Wave, grow
-from starsieve.ml.model import LEAF, Model
+from starsieve.ml.model import Model
 from starsieve.ml.shards import Shard, Shards
 
 # A leaf's share of a label is kept this far from 0 and 1.
@@ -44,9 +45,8 @@ class _WeightedGini(Criterion):
     log_scale: float
     min_class_weight: float
 
-    def amounts(self, shard: Shard, trees: slice | None = None) -> tuple[np.ndarray, np.ndarray]:
-        weight = np.exp((1.0 - 2.0 * shard.label) * shard.margin - self.log_scale)
-        return weight * ~shard.label, weight * shard.label
+    def amounts(self, shard: Shard) -> tuple[np.ndarray]:
+        return (np.exp((1.0 - 2.0 * shard.label) * shard.margin - self.log_scale),)
 
     def cost(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return gini_cost(a, b)
@@ -74,97 +74,85 @@ class _JointTable:
         return 32 * self.n_cells
 
     def measure(self, shard: Shard) -> np.ndarray:
-        cell = self.router.total(self.cell_of_node, shard.bins)
-        amounts = (*self.weights.amounts(shard), ~shard.label, shard.label)
-        return np.stack([np.bincount(cell, amount, self.n_cells) for amount in amounts])
+        cell = self.router.total(self.cell_of_node, shard.bins) + self.n_cells * shard.label
+        amounts = (*self.weights.amounts(shard), None)
+        return np.concatenate([np.bincount(cell, amount, 2 * self.n_cells) for amount in amounts])
 
     def finish(self, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = np.flatnonzero(total[2] + total[3])
-        return cells, total[:, cells]
+        """The cells with rows, and their weights of labels 0 and 1 followed by their counts."""
+        table = total.reshape(4, -1)
+        cells = np.flatnonzero(table[2] + table[3])
+        return cells, table.take(cells, axis=1)
 
 
-def _bottom_place(wave: Wave, depth: int) -> np.ndarray:
-    """Each node's leftmost place on the bottom level of a full tree."""
-    level = np.frexp(wave.heap)[1] - 1
-    return (wave.heap << (depth - level)) - (1 << depth)
+def _bottom_places(heap: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the places that each node covers on the bottom level of a full tree start and end."""
+    below = depth + 1 - np.frexp(heap)[1]
+    return (heap << below) - (1 << depth), ((heap + 1) << below) - (1 << depth)
 
 
-def _heap_sums(place: np.ndarray, table: np.ndarray, depth: int) -> np.ndarray:
-    """The table's amounts for each heap number of a full tree, given each cell's bottom place."""
-    levels = [np.stack([np.bincount(place, amount, 1 << depth) for amount in table])]
-    for _ in range(depth):
-        levels.insert(0, levels[0][:, ::2] + levels[0][:, 1::2])
-    return np.hstack([np.zeros((len(table), 1)), *levels])
+def _half_log_odds(weights: np.ndarray) -> np.ndarray:
+    """What a leaf adds to the margin, given its weights of labels 0 and 1."""
+    shares = np.clip(weights / (weights.sum(axis=0) + TINY), SHARE_CLIP, 1 - SHARE_CLIP)
+    return np.log(shares[1] / shares[0]) / 2
 
 
 @dataclass
 class _Booster:
-    """The rounds of one model so far."""
+    """The rounds of one model so far, each as its wave, its tree and the sums at its leaves."""
 
     draft: Draft
     depth: int
     rounds_left: int
     log_scale: float
     stalled: bool = False
-    history: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    rounds: list[tuple[Wave, int, np.ndarray]] = field(default_factory=list)
 
     def play(self, wave: Wave, cells: np.ndarray, table: np.ndarray) -> np.ndarray:
-        """Play rounds with a wave's trees, and return what they add to the margin at each node."""
-        n_trees, mask = wave.router.n_trees, (1 << self.depth) - 1
-        places = [(cells >> (self.depth * tree)) & mask for tree in range(n_trees)]
-        added = np.zeros(len(wave.tree))
-        must_play, self.stalled = self.stalled, True
-        for _ in range(min(n_trees, self.rounds_left)):
-            costs = [gini_cost(*(np.bincount(p, side) for side in table[:2])).sum() for p in places]
-            tree = int(np.argmin(costs))
-            if gini_cost(*table[:2].sum(axis=1)) - costs[tree] < _LEAST_GAIN and not must_play:
+        """Play a round with each useful tree of a wave; return what each node adds to the margin."""
+        width = 1 << self.depth
+        steps = np.zeros((wave.router.n_trees, width))
+        played = np.zeros(wave.router.n_trees, bool)
+        for tree in range(min(wave.router.n_trees, self.rounds_left)):
+            place = (cells >> (self.depth * tree)) & (width - 1)
+            sums = np.array([np.bincount(place, amount, width) for amount in table])
+            cost = gini_cost(*sums[:2]).sum()
+            if gini_cost(*sums[:2].sum(axis=1)) - cost < _LEAST_GAIN and not self.stalled:
+                continue
+            steps[tree], played[tree] = _half_log_odds(sums[:2]), True
+            factors = np.exp([steps[tree], -steps[tree]])
+            total = (sums[:2] * factors).sum()
+            table[:2] *= (factors / total).take(place, axis=1)
+            self.log_scale += np.log(total)
+            self.rounds.append((wave, tree, sums))
+            self.rounds_left -= 1
+            if cost == 0:
+                self.rounds_left = 0
                 break
-            sums = _heap_sums(places[tree], table, self.depth)
-            negative, positive = sums[:2, mask + 1 :]
-            with np.errstate(invalid="ignore"):
-                shares = np.clip([positive, negative] / (negative + positive), SHARE_CLIP, 1 - SHARE_CLIP)
-            half_log_odds = np.log(shares[0] / shares[1]) / 2
-            own_leaf = (wave.tree == tree) & wave.is_leaf
-            values = np.where(own_leaf, half_log_odds[_bottom_place(wave, self.depth)], 0.0)
-            self._record(wave, tree, values, sums)
-            added += values
-
-            table[:2] *= np.exp(np.outer([1, -1], half_log_odds[places[tree]]))
-            self.log_scale += np.log(table[:2].sum())
-            table[:2] /= table[:2].sum()
-            self.stalled = False
-            self.rounds_left = self.rounds_left - 1 if costs[tree] > 0 else 0
-            if not self.rounds_left:
-                break
-        return added
-
-    def _record(self, wave: Wave, tree: int, values: np.ndarray, sums: np.ndarray) -> None:
-        heap, cost = wave.heap[wave.tree == tree], gini_cost(*sums[:2])
-        splits = (wave.tree == tree) & ~wave.is_leaf
-        gain, parent = np.zeros(len(wave.tree)), wave.heap[splits]
-        gain[splits] = np.maximum(cost[parent] - cost[2 * parent] - cost[2 * parent + 1], 0)
-        trees = wave.to_trees(values, only=tree)
-        self.draft.add(trees, wave.importances(gain))
-        self.history.append((heap, sums[:, heap]))
-
-    def trace(self) -> list[Node]:
-        names = list(self.draft.binning.medians)
-        return [
-            Node(
-                round_no=index + 1,
-                node=int(number),
-                feature=None if feature == LEAF else names[feature],
-                threshold=None if feature == LEAF else float(threshold),
-                n_rows=int(negatives + positives),
-                positives=int(positives),
-                weight=float(negative + positive),
-                positive_share=float(positive / (negative + positive)),
-            )
-            for index, (tree, (heap, sums)) in enumerate(zip(self.draft.parts, self.history))
-            for number, feature, threshold, negative, positive, negatives, positives in zip(
-                heap, tree.feature, tree.threshold, *sums, strict=True
-            )
-        ]
+        self.stalled = not played.any()
+        values = steps[wave.tree, _bottom_places(wave.heap, self.depth)[0]]
+        # The margin is half the log-odds of a planet.
+        trees = wave.to_trees(2 * values, played)
+        self.draft.add(trees, wave.importances(wave.gain * played[wave.tree]))
+        return values
+
+    def trace(self) -> Iterator[Node]:
+        binning = self.draft.binning
+        for round_no, (wave, tree, sums) in enumerate(self.rounds, 1):
+            starts, ends = _bottom_places(wave.heap, self.depth)
+            for node in np.flatnonzero(wave.tree == tree):
+                negative, positive, negatives, positives = sums[:, starts[node] : ends[node]].sum(axis=1)
+                feature, cut, is_leaf = wave.router.feature[node], wave.router.cut[node], wave.is_leaf[node]
+                yield Node(
+                    round_no=round_no,
+                    node=int(wave.heap[node]),
+                    feature=None if is_leaf else list(binning.medians)[feature],
+                    threshold=None if is_leaf else float(binning.edges[feature, cut]),
+                    n_rows=int(negatives + positives),
+                    positives=int(positives),
+                    weight=float(negative + positive),
+                    positive_share=float(positive / (negative + positive)),
+                )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -172,8 +160,8 @@ class AdaBoost(Ensemble):
     """Each round adds a tree's half log-odds and moves weight onto the rows it got wrong.
 
     A wave of ``wave_size`` trees is shaped at once, each node from a random ``feature_share`` of
-    the features. Each of the next rounds takes the one with the lowest impurity under its own,
-    exact weights. With a ``wave_size`` and ``feature_share`` of 1, this is the textbook method.
+    the features. They then serve the next rounds in turn, each with leaf values from that round's
+    exact weights; one that no longer lowers the impurity is skipped. With a ``wave_size`` and ``feature_share`` of 1, this is the textbook method.
     Boosting stops early only if a tree makes no error.
     """
 
@@ -191,7 +179,7 @@ class AdaBoost(Ensemble):
         return booster.draft.wave(weights, n_trees, self.feature_share)
 
     def _joint_table(self, wave: Wave) -> _JointTable:
-        cell_of_node = _bottom_place(wave, self.max_depth) << (self.max_depth * wave.tree)
+        cell_of_node = _bottom_places(wave.heap, self.max_depth)[0] << (self.max_depth * wave.tree)
         n_cells = 1 << (self.max_depth * wave.router.n_trees)
         return _JointTable(wave.router, cell_of_node, n_cells, wave.criterion)
 
@@ -216,7 +204,7 @@ class AdaBoost(Ensemble):
 
     def trace(self, shards: Shards) -> dict[Split, list[Node]]:
         """Every round's tree, with the row weights that it was fitted under."""
-        return {split: booster.trace() for split, booster in self._boost(shards).items()}
+        return {split: list(booster.trace()) for split, booster in self._boost(shards).items()}
 
 
 # One tree on equally weighted rows that weighs every feature at every node.

@@ -13,6 +13,9 @@ from starsieve.ml.model import Model, Trees
 from starsieve.ml.shards import Shards
 from starsieve.schema import DEFAULT_SEED
 
+# Added to a divisor that may be zero.
+TINY = float(np.finfo(float).tiny)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Ensemble(ABC):
@@ -70,4 +73,4 @@ class Draft:
 
 def gini_cost(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """A node's Gini impurity times its weight."""
-    return 2 * negative * positive / (negative + positive + np.finfo(float).tiny)
+    return 2 * negative * positive / (negative + positive + TINY)

@@ -31,7 +31,7 @@ class _LogLoss(Criterion):
     l2: float
     min_leaf_curvature: float
 
-    def amounts(self, shard: Shard, trees: slice | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def amounts(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
         p = sigmoid(self.intercept + shard.margin)
         weight = 1.0 + (self.positive_weight - 1.0) * shard.label
         return weight * (shard.label - p), weight * p * (1 - p)
@@ -90,8 +90,8 @@ class BoostedTrees(Ensemble):
     balance_classes: bool = True
     l2: float = 1.0
     min_leaf_curvature: float = 0.1
-    feature_share: float = 0.3
-    wave_size: int = 25
+    feature_share: float = 0.2
+    wave_size: int = 32
 
     def _loss(self, binning: Binning) -> _LogLoss:
         weight = 1.0

@@ -7,27 +7,35 @@ grown together; one pass over the shards deepens every tree of every model's wav
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
 from starsieve.ml.binning import MAX_BINS, Binning, Split
-from starsieve.ml.model import LEAF, Trees, tree_groups
+from starsieve.ml.model import LEAF, Trees, gather, tree_groups
 from starsieve.ml.shards import Shard, Shards
 
 # A split must gain more than this share of its node's cost, so that rounding causes none.
 _LEAST_GAIN = 1e-9
 
+# Splits are searched for so many nodes at a time that the work fits the processor's cache.
+_NODES_AT_ONCE = 64
+
 
 class Criterion(ABC):
     """What makes a good split, in terms of two amounts ``a`` and ``b`` that add up over rows."""
 
     random_cuts = False
+    whole_numbers = False
 
     @abstractmethod
-    def amounts(self, shard: Shard, trees: slice) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's two amounts, the same for all trees or with one line per tree."""
+    def amounts(self, shard: Shard) -> tuple[np.ndarray, ...]:
+        """Each row's two amounts; or one, which counts as ``a`` for label 0 and ``b`` for 1."""
+
+    def draws(self, shard: Shard, trees: slice) -> np.ndarray | None:
+        """How often each tree takes each row; None for once."""
+        return None
 
     @abstractmethod
     def cost(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -51,18 +59,21 @@ class Router:
     cut: np.ndarray
     low: np.ndarray
 
-    def nodes(self, bins: np.ndarray, trees: slice) -> np.ndarray:
-        """The node that each row has reached, with one line per tree."""
-        node = np.arange(trees.start, trees.stop)[:, None].repeat(len(bins), axis=1)
-        cells, row_starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
+    def descend(self, bins: np.ndarray, row: np.ndarray, tree: np.ndarray) -> np.ndarray:
+        """The node that each pair of row and tree has reached."""
+        cells, row_starts, node = bins.ravel(), row * bins.shape[1], tree
         for _ in range(self.depth):
-            is_high = cells.take(row_starts + self.feature.take(node)) > self.cut.take(node)
-            node = np.add(self.low.take(node), is_high, dtype=np.intp)
+            is_high = gather(cells, row_starts + gather(self.feature, node)) > gather(self.cut, node)
+            node = np.add(gather(self.low, node), is_high, dtype=np.intp)
         return node
 
     def values(self, node_values: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        groups = tree_groups(self.n_trees, len(bins))
-        return np.vstack([node_values.take(self.nodes(bins, trees)) for trees in groups])
+        """The value at the node that each row has reached, with one line per tree."""
+        reached = np.empty((self.n_trees, len(bins)), node_values.dtype)
+        rows, roots = np.arange(len(bins)), np.arange(self.n_trees)[:, None]
+        for trees in tree_groups(self.n_trees, len(bins)):
+            reached[trees] = gather(node_values, self.descend(bins, rows, roots[trees]))
+        return reached
 
     def total(self, node_values: np.ndarray, bins: np.ndarray) -> np.ndarray:
         return self.values(node_values, bins).sum(axis=0)
@@ -82,51 +93,74 @@ class BestSplits:
 
     @property
     def nbytes(self) -> int:
-        return 8 * self.candidates.size * self.n_bins
+        return (3 if self.criterion.whole_numbers else 8) * self.candidates.size * self.n_bins
 
-    def measure(self, shard: Shard) -> np.ndarray:
-        """Both amounts by candidate, open node and bin."""
-        n_rows, n_features = shard.bins.shape
-        histogram = np.zeros((2, *self.candidates.shape, self.n_bins), np.float32)
+    def _open_pairs(self, shard: Shard) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list]]:
+        """Per group of trees: its open nodes, and row, node and amounts of the rows in them."""
+        n_rows, amounts = len(shard.bins), self.criterion.amounts(shard)
         slot_of = np.full(len(self.router.low), -1)
         slot_of[self.open_nodes] = np.arange(len(self.open_nodes))
-        cells, row_starts = shard.bins.ravel(), np.arange(n_rows) * n_features
-        for trees in tree_groups(self.router.n_trees, n_rows):
-            first, last = self.tree_starts[[trees.start, trees.stop]]
-            if first == last:
+        groups = list(tree_groups(self.router.n_trees, n_rows))
+        all_trees, all_rows = np.divmod(np.arange(groups[0].stop * n_rows), n_rows)
+        for trees in groups:
+            slots = slice(self.tree_starts[trees.start], self.tree_starts[trees.stop])
+            if slots.start == slots.stop:
                 continue
-            slot = slot_of.take(self.router.nodes(shard.bins, trees))
-            a, b = self.criterion.amounts(shard, trees)
-            live = (slot >= 0) & ((a != 0) | (b != 0))
-            a, b, starts, slot = (np.broadcast_to(x, live.shape)[live] for x in (a, b, row_starts, slot))
-            first_bin = (slot - first) * self.n_bins
-            for turn, features in enumerate(self.candidates):
-                place = first_bin + cells.take(starts + features.take(slot))
-                for side, amount in enumerate((a, b)):
-                    sums = np.bincount(place, amount, (last - first) * self.n_bins)
-                    histogram[side, turn, first:last] = sums.reshape(-1, self.n_bins)
+            draws = self.criterion.draws(shard, trees)
+            n_pairs = (trees.stop - trees.start) * n_rows
+            pairs = slice(n_pairs) if draws is None else np.flatnonzero(draws > 0)
+            row, tree = all_rows[pairs], all_trees[pairs] + trees.start
+            slot = gather(slot_of, self.router.descend(shard.bins, row, tree))
+            live = np.flatnonzero(slot >= 0)
+            row, slot = gather(row, live), gather(slot, live) - slots.start
+            own = [gather(amount, row) for amount in amounts]
+            if draws is not None:
+                own = [amount * gather(draws, gather(pairs, live)) for amount in own]
+            yield slots, row, slot, own
+
+    def measure(self, shard: Shard) -> np.ndarray:
+        """Both amounts by candidate, open node and bin."""
+        histogram = np.zeros((2, *self.candidates.shape, self.n_bins), np.float32)
+        cells, candidates = shard.bins.ravel(), self.candidates.astype(np.intp)
+        for slots, row, slot, amounts in self._open_pairs(shard):
+            size = (slots.stop - slots.start) * self.n_bins
+            row_starts, first_bin = row * shard.bins.shape[1], slot * self.n_bins
+            if len(amounts) == 1:
+                first_bin, size = first_bin + size * gather(shard.label, row), 2 * size
+            for turn, features in enumerate(candidates[:, slots]):
+                place = first_bin + gather(cells, row_starts + gather(features, slot))
+                sums = np.concatenate([np.bincount(place, amount, size) for amount in amounts])
+                histogram[:, turn, slots] = sums.reshape(2, -1, self.n_bins)
+        if self.criterion.whole_numbers:
+            return histogram.astype(np.min_scalar_type(int(histogram.max())))
         return histogram
 
-    def finish(self, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
+    def finish(self, histogram: np.ndarray) -> list[np.ndarray]:
         """For the open nodes that gain from a split: their feature, cut, gain and children's sums."""
+        starts = range(0, len(self.open_nodes), _NODES_AT_ONCE)
+        found = [self._search(histogram[:, :, at : at + _NODES_AT_ONCE], at) for at in starts]
+        return [np.concatenate(parts, axis=-1) for parts in zip(*found, strict=True)]
+
+    def _search(self, histogram: np.ndarray, first_slot: int) -> tuple[np.ndarray, ...]:
         low = histogram.cumsum(axis=-1)
         whole = low[..., -1:]
         high = whole - low
         allowed = self.criterion.is_large_enough(*low) & self.criterion.is_large_enough(*high)
         if self.criterion.random_cuts:
-            order = allowed.cumsum(axis=-1)
-            drawn = np.random.default_rng(self.seed).random(whole.shape[1:]) * order[..., -1:]
-            allowed &= order == drawn.astype(int) + 1
+            draw = np.random.default_rng([self.seed, first_slot]).random(allowed.shape[:2])
+            drawn = allowed.argmax(axis=-1) + (draw * allowed.sum(axis=-1)).astype(int)
+            allowed &= np.arange(self.n_bins) == drawn[..., None]
         cost = self.criterion.cost(*whole)
         gain = cost - self.criterion.cost(*low) - self.criterion.cost(*high)
         gain *= allowed & (gain > _LEAST_GAIN * np.abs(cost))
 
-        best_gain = gain.max(axis=2)
-        slot = np.flatnonzero(best_gain.max(axis=0) > 0)
-        turn = best_gain.argmax(axis=0)[slot]
-        cut = gain[turn, slot].argmax(axis=1)
-        sums = np.stack([low[:, turn, slot, cut], high[:, turn, slot, cut]], axis=-1)
-        return slot, self.candidates[turn, slot], cut, gain[turn, slot, cut], sums.reshape(2, -1)
+        gain = gain.transpose(1, 0, 2).reshape(gain.shape[1], -1)
+        best = gain.argmax(axis=1)
+        best_gain = gain[np.arange(len(gain)), best]
+        slot = np.flatnonzero(best_gain > 0)
+        turn, cut = np.divmod(best[slot], self.n_bins)
+        sums = np.stack([low[:, turn, slot, cut], high[:, turn, slot, cut]], axis=-1).reshape(2, -1)
+        return first_slot + slot, self.candidates[turn, first_slot + slot], cut, best_gain[slot], sums
 
 
 class Wave:
@@ -197,9 +231,11 @@ class Wave:
         inner = ~self.is_leaf
         return np.bincount(self.router.feature[inner], gain[inner], len(self.binning.medians))
 
-    def to_trees(self, values: np.ndarray, only: int | None = None) -> Trees:
-        """All trees, or only one, with thresholds in place of bins and the given leaf values."""
-        nodes = self.tree.argsort(kind="stable") if only is None else np.flatnonzero(self.tree == only)
+    def to_trees(self, values: np.ndarray, kept: np.ndarray | None = None) -> Trees:
+        """The trees, or those that a mask keeps, with thresholds for bins and these leaf values."""
+        nodes = self.tree.argsort(kind="stable")
+        if kept is not None:
+            nodes = nodes[kept[self.tree[nodes]]]
         place = np.empty(len(self.tree), np.int32)
         place[nodes] = np.arange(len(nodes))
         inner, feature, low = ~self.is_leaf[nodes], self.router.feature[nodes], self.router.low[nodes]

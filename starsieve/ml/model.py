@@ -19,6 +19,11 @@ def tree_groups(n_trees: int, n_rows: int) -> Iterator[slice]:
     return (slice(first, min(first + step, n_trees)) for first in range(0, n_trees, step))
 
 
+def gather(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """``values[indexes]`` for indexes known to be valid; about twice as fast without the check."""
+    return values.take(indexes, mode="clip")
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1.0 / (1.0 + np.exp(-margin))
@@ -67,14 +72,14 @@ class Trees:
 
     def leaf_values(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the leaf value that each row of a filled matrix reaches."""
-        cells, successors = values.ravel(), self.children.ravel()
-        row_starts = np.arange(len(values)) * values.shape[1]
+        cells, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]
+        feature, successors = self.feature.astype(np.intp), self.children.ravel().astype(np.intp)
         for trees in tree_groups(len(self), len(values)):
-            node = self.roots[trees, None].repeat(len(values), axis=1).astype(np.intp)
+            node = self.roots[trees, None].astype(np.intp).repeat(len(values), axis=1)
             for _ in range(self.depth):
-                is_high = cells.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-                node = successors.take(2 * node + is_high).astype(np.intp)
-            yield from self.value.take(node)
+                value = gather(cells, row_starts + gather(feature, node))
+                node = gather(successors, 2 * node + (value > gather(self.threshold, node)))
+            yield from gather(self.value, node)
 
 
 @dataclass(frozen=True, eq=False)

@@ -10,10 +10,12 @@ library uses an RDD: a pass costs about half as much as planning a DataFrame que
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any, Protocol
 
 import numpy as np
@@ -36,7 +38,7 @@ MAX_FETCHED_BYTES = 12 << 20
 # The most partial sums that one task adds up for one model.
 FAN_IN = 64
 
-_UPDATES_PER_CHECKPOINT = 16
+UPDATES_PER_CHECKPOINT = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,6 +63,15 @@ class Statistic(Protocol):
         """Reduce the sum to what the learner needs from it."""
 
 
+@cache
+def _settle_worker() -> None:
+    """Spare the imported modules from the full garbage collection that follows every task.
+
+    That collection would otherwise take longer than a short pass itself.
+    """
+    gc.freeze()
+
+
 def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.add(left, right, dtype=np.float64)
 
@@ -147,13 +158,14 @@ class Shards:
         self._shards = self._shards.mapPartitions(advance)
         self._cache()
         self._updates += 1
-        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+        if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._shards.checkpoint()
 
     def compute(self, statistics: Mapping[Split, Statistic]) -> dict[Split, Any]:
         """Add up one statistic per model, in one pass over the shards."""
 
         def measure(task: int, entries: Iterator[tuple[Split, Shard]]) -> Iterator[tuple]:
+            _settle_worker()
             for split, shard in entries:
                 if split in statistics:
                     yield (split, task), statistics[split].measure(shard)

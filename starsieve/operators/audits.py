@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -25,10 +25,10 @@ SPARSE_SHARE = 0.95
 _SKETCH_BITS = 14
 
 
-def _cells(catalogs: Catalogs, columns: Mapping[str, Sequence[str]], *keep: str) -> DataFrame:
+def _cells(catalogs: Catalogs, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """The cells of some columns of each catalog, with their ``mission``."""
     parts = [
-        melt(catalogs[mission], keep, names).withColumn("mission", F.lit(mission))
+        melt(catalogs[mission], [], names).withColumn("mission", F.lit(mission))
         for mission, names in columns.items()
     ]
     return reduce(DataFrame.unionByName, parts).withColumn("value", F.expr("string(value)"))
@@ -202,20 +202,33 @@ def column_sparsity(catalogs: Catalogs) -> DataFrame:
 
 def label_leakage(catalogs: Catalogs, column_map: ColumnMap, terms: LabelTerms) -> DataFrame:
     """Per catalog column, whether its name or its correlation with the label gives that away."""
+    names = {mission: delivered_columns(catalog) for mission, catalog in catalogs.items()}
 
-    def labelled(mission: str, catalog: DataFrame) -> DataFrame:
-        source = column_map.chosen(mission, "label", catalog.columns)
-        verdict = F.col(quoted(source)) if source else F.expr("string(NULL)")
-        label = label_of_term(terms, F.lit(mission), verdict_term(verdict))
-        return catalog.withColumn("_label", label).where("_label IS NOT NULL")
+    def cells_of(mission: str, groups: Collection[tuple]) -> DataFrame:
+        source = column_map.chosen(mission, "label", names[mission])
+        verdict = F.expr(f"string({quoted(source) if source else 'NULL'})")
+        cells = ", ".join(
+            f"string({quoted(name) if (mission, number) in groups else 'NULL'})"
+            for number, name in enumerate(names[mission])
+        )
+        return catalogs[mission].select(
+            F.lit(mission).alias("mission"),
+            label_of_term(terms, F.lit(mission), verdict_term(verdict)).alias("y"),
+            F.expr(f"array({cells}) AS cells"),
+        )
 
-    cells = _cells(
-        {mission: labelled(mission, catalog) for mission, catalog in catalogs.items()},
-        {mission: delivered_columns(catalog) for mission, catalog in catalogs.items()},
-        "_label",
-    )
-    numbers = cells.selectExpr("*", f"{to_number('value')} AS number").where(is_finite("number"))
-    correlations = correlate(numbers, ["mission", "column_no"], "number", "_label")
+    def pairs_of(groups: Collection[tuple]) -> DataFrame:
+        missions = sorted({mission for mission, _ in groups})
+        return (
+            reduce(DataFrame.unionByName, (cells_of(mission, groups) for mission in missions))
+            .where("y IS NOT NULL")
+            .selectExpr("mission", "y", "posexplode(cells) AS (column_no, text)")
+            .selectExpr("*", f"{to_number('text')} AS x")
+            .where(is_finite("x"))
+        )
+
+    columns = {(mission, number) for mission in names for number in range(len(names[mission]))}
+    correlations = correlate(pairs_of, ["mission", "column_no"], columns)
     return (
         catalog_columns(catalogs)
         .join(correlations, ["mission", "column_no"], "left")

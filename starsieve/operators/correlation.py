@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -10,45 +10,74 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import is_finite
 from starsieve.functions.text import quoted
-from starsieve.workspace import local_frame
+from starsieve.workspace import collect_bounded, local_frame, materialize
 
 HIGH_CORRELATION = 0.9
 IS_HIGH = f"coalesce(abs(correlation) >= {HIGH_CORRELATION}D, false)"
 
+# Values that lie this many standard deviations from zero cost the moments several digits.
+_FAR_FROM_ZERO = 1e5
 
-def correlate(pairs: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """Per group, ``n_pairs`` and the ``correlation`` of two columns; null if either is constant.
 
-    Spark keeps centred moments, so a large offset such as that of a Julian date does no harm.
-    Constant columns are told by their extremes, because rounding can leave them a tiny variance.
-    """
+def _correlations(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     moments = pairs.groupBy(*keys).agg(
         F.expr("count(*) AS n_pairs"),
-        F.expr(f"min({x}) < max({x}) AND min({y}) < max({y}) AS varies"),
-        F.expr(f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})) AS r"),
+        F.expr("min(x) AS x_low"),
+        F.expr("min(y) AS y_low"),
+        # A constant is told by its extremes, because rounding can leave it a tiny variance.
+        F.expr("IF(min(x) < max(x), stddev_pop(x), NULL) AS x_spread"),
+        F.expr("IF(min(y) < max(y), stddev_pop(y), NULL) AS y_spread"),
+        F.expr("covar_pop(x, y) AS covariance"),
     )
+    r = "try_divide(covariance, x_spread * y_spread)"
+    distance = "try_divide(abs(x_low), x_spread) + try_divide(abs(y_low), y_spread)"
     return moments.selectExpr(
-        *keys,
-        "n_pairs",
-        f"IF(varies AND {is_finite('r')}, greatest(least(r, 1D), -1D), NULL) AS correlation",
+        "* EXCEPT (x_spread, y_spread, covariance)",
+        f"IF({is_finite(r)}, greatest(least({r}, 1D), -1D), NULL) AS correlation",
+        f"coalesce({distance} > {_FAR_FROM_ZERO}D, false) AS imprecise",
     )
 
 
+def correlate(
+    pairs_of: Callable[[Collection[tuple]], DataFrame], keys: Sequence[str], groups: Collection[tuple]
+) -> DataFrame:
+    """Per group with rows, ``n_pairs`` and the ``correlation``; null if either side is constant.
+
+    ``pairs_of`` gives rows of the keys, ``x`` and ``y`` for at least the groups it is asked for.
+    Groups whose values share a large offset, as ids and dates do, are read again without it.
+    """
+    first = materialize(_correlations(pairs_of(groups), keys))
+    offsets = first.where("imprecise").select(*keys, "x_low", "y_low")
+    result = first.where("NOT imprecise")
+    if found := collect_bounded(offsets, len(groups)).to_pylist():
+        again = pairs_of({tuple(row[key] for key in keys) for row in found})
+        centred = again.join(F.broadcast(offsets), list(keys)).selectExpr(
+            *keys, "x - x_low AS x", "y - y_low AS y"
+        )
+        result = result.unionByName(_correlations(centred, keys))
+    return result.select(*keys, "n_pairs", "correlation")
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per pair of columns, in one scan whose shuffle carries only each pair's moments."""
-    cells = ", ".join(f"double({quoted(name)})" for name in columns)
-    pairs = (
-        rows.selectExpr(f"array({cells}) AS cells")
-        .selectExpr("cells", "posexplode(cells) AS (b, y)")
-        .where(is_finite("y"))
-        .selectExpr("b", "y", "posexplode(slice(cells, 1, b)) AS (a, x)")
-        .where(is_finite("x"))
-    )
+    """One row per pair of columns, from a scan whose shuffle carries only each pair's moments."""
+
+    def pairs_of(groups: Collection[tuple]) -> DataFrame:
+        wanted = {columns[number] for group in groups for number in group}
+        cells = ", ".join(f"double({quoted(name) if name in wanted else 'NULL'})" for name in columns)
+        return (
+            rows.selectExpr(f"array({cells}) AS cells")
+            .selectExpr("cells", "posexplode(cells) AS (b, y)")
+            .where(is_finite("y"))
+            .selectExpr("b", "y", "posexplode(slice(cells, 1, b)) AS (a, x)")
+            .where(is_finite("x"))
+        )
+
+    groups = list(combinations(range(len(columns)), 2))
     names = local_frame(
         rows.sparkSession,
-        [(a, b, columns[a], columns[b]) for a, b in combinations(range(len(columns)), 2)],
+        [(a, b, columns[a], columns[b]) for a, b in groups],
         "a int, b int, column_a string, column_b string",
     )
-    return names.join(correlate(pairs, ["a", "b"], "x", "y"), ["a", "b"], "left").selectExpr(
+    return names.join(correlate(pairs_of, ["a", "b"], groups), ["a", "b"], "left").selectExpr(
         "column_a", "column_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation"
     )

@@ -56,13 +56,13 @@ def answer_requests(validated: DataFrame, models: Models) -> DataFrame:
         "classification": "classification",
         "confidence_score": "confidence_score",
         "p_false_positive": "1 - p_confirmed",
+        "p_confirmed": "p_confirmed",
         "reasoning": verdicts.reasoning("classification", "confidence_score"),
     }
     return with_verdict(scored).selectExpr(
         "request_id",
         "position",
         "record",
-        "p_confirmed",
         f"coalesce({REFUSAL_STATUS}, IF(position > 0 AND p_confirmed IS NULL, 500, 200)) AS status",
         *(f"IF(position > 0, {value}, NULL) AS {name}" for name, value in answer.items()),
     )

@@ -12,7 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Call-site tracking makes building wide plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, each Python task waits about 40 ms, which adds up over the passes of a training.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

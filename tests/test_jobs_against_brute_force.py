@@ -1,0 +1,112 @@
+"""Every job with a fixed result, on the sample tables and on tables full of odd rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from starsieve.plans import (
+    audits,
+    catalogs,
+    evaluation,
+    exports,
+    forms,
+    preparation,
+    requests,
+    serving,
+    streams,
+    vetting,
+)
+from tests.brute_force import catalogs as catalogs_by_hand
+from tests.brute_force import evaluation as evaluation_by_hand
+from tests.brute_force import exports as exports_by_hand
+from tests.brute_force import preparation as preparation_by_hand
+from tests.brute_force import scoring as scoring_by_hand
+from tests.helpers import assert_same_rows, rows_of
+
+OBJECT, RUN, RECORD = "mission object_id", "study_id model_name", "request_id position"
+
+# The jobs that each brute-force module covers, with the columns that identify a result row.
+JOBS = {
+    catalogs_by_hand: {
+        catalogs.unify_catalogs: OBJECT,
+        catalogs.catalog_eda_report: "section item",
+        catalogs.dropped_columns_report: "mission column_name",
+        catalogs.feature_rationale_report: "target mission",
+        audits.numeric_coercion_audit: "mission target",
+        audits.disposition_label_audit: "mission term",
+        audits.duplicate_object_audit: OBJECT,
+        audits.unify_row_funnel: "mission",
+        audits.sparse_source_columns: "mission column_name",
+        audits.label_leakage_scan: "mission column_name",
+        audits.approx_distinct_objects: "mission source_column",
+        streams.stream_unify_catalogs: OBJECT,
+    },
+    exports_by_hand: {
+        exports.read_export_records: "file_id line_no",
+        exports.unify_export_files: OBJECT,
+        exports.merge_export_updates: OBJECT,
+        exports.export_label_changes: f"{OBJECT} file_id",
+        exports.export_file_layouts: "file_id",
+        exports.export_column_roles: "file_id column_name",
+        exports.export_depth_units: "file_id",
+        streams.stream_export_upserts: OBJECT,
+    },
+    preparation_by_hand: {
+        preparation.load_training_csv: "row_id",
+        preparation.class_balance_by_mission: "scope mission label",
+        preparation.missing_rates_by_mission: "mission feature",
+        preparation.feature_correlation_matrix: "column_a column_b",
+        preparation.fit_preprocessor: "feature",
+        preparation.approx_feature_medians: "feature",
+        preparation.impute_out_of_fold: "row_id",
+    },
+    evaluation_by_hand: {
+        evaluation.run_confusion_metrics: RUN,
+        evaluation.run_roc_auc: RUN,
+        evaluation.run_pr_auc: RUN,
+        evaluation.approx_run_auc: RUN,
+        evaluation.run_curve_points: f"{RUN} cutoff",
+        evaluation.run_report_text: f"{RUN} line_no",
+        evaluation.model_leaderboard: RUN,
+        evaluation.metrics_by_mission: "model_name mission",
+        evaluation.fold_metric_spread: RUN,
+        evaluation.fold_class_weights: f"{RUN} fold",
+        evaluation.recall_target_cutoffs: f"{RUN} target_permille",
+        evaluation.model_disagreement: "study_id model_a model_b",
+        evaluation.confidence_gate_sweep: "model_name threshold",
+        streams.stream_run_metrics: RUN,
+    },
+    scoring_by_hand: {
+        requests.validate_requests: "request_id",
+        requests.request_feature_coverage: "name",
+        requests.request_feature_drift: "day feature",
+        requests.align_records_to_training: RECORD,
+        serving.score_single_requests: "request_id",
+        serving.score_batch_requests: RECORD,
+        serving.explain_predictions: RECORD,
+        serving.score_three_class_records: RECORD,
+        serving.rule_classify_records: RECORD,
+        serving.saved_model_importance: "model_name feature",
+        serving.served_model_overview: "model_name",
+        forms.score_form_entries: "entry_id",
+        forms.form_range_quarantine: "entry_id",
+        forms.point_score_forms: "entry_id",
+        forms.rule_reasoning_forms: "entry_id",
+        vetting.rules_versus_models: "judge classification",
+        vetting.score_catalog_all_models: f"{OBJECT} model_name",
+        vetting.follow_up_shortlist: OBJECT,
+        streams.stream_score_requests: RECORD,
+        streams.stream_request_traffic: "hour_start endpoint",
+        streams.stream_form_gate_counts: "day model_used classification",
+    },
+}
+CASES = [
+    pytest.param(job, getattr(module, job.__name__), key.split(), id=job.__name__)
+    for module, keys in JOBS.items()
+    for job, key in keys.items()
+]
+
+
+@pytest.mark.parametrize(("job", "by_hand", "key"), CASES)
+def test_job_matches_brute_force(spark, data_dir, job, by_hand, key):
+    assert_same_rows(rows_of(job(spark, data_dir)), by_hand(data_dir), key)
