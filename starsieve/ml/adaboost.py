@@ -52,8 +52,9 @@ class _WeightedGini(Criterion):
         return gini_cost(a, b)
 
     def is_large_enough(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        # A pure leaf gets an extreme value, so it must be a thousand times as heavy to count.
-        return np.minimum(a, b) + (a + b) / 1000 > self.min_class_weight
+        # A trace of one class would decide a leaf's value; a pure leaf must be heavy to be trusted.
+        rarer = np.minimum(a, b)
+        return np.where(rarer > 0, rarer, (a + b) / 1000) > self.min_class_weight
 
 
 @dataclass(frozen=True, eq=False)
@@ -128,6 +129,8 @@ class _Booster:
             self.rounds_left -= 1
             if cost == 0:
                 self.rounds_left = 0
+            if ((sums[0] == 0) != (sums[1] == 0)).any():
+                # A pure leaf takes nearly all weight off its rows, which outdates the other trees.
                 break
         self.stalled = not played.any()
         values = steps[wave.tree, _bottom_places(wave.heap, self.depth)[0]]

@@ -144,7 +144,9 @@ class BestSplits:
     def _search(self, histogram: np.ndarray, first_slot: int) -> tuple[np.ndarray, ...]:
         low = histogram.cumsum(axis=-1)
         whole = low[..., -1:]
-        high = whole - low
+        # Summed from the other end, because a difference would round a trace of weight to zero.
+        high = np.zeros_like(low)
+        high[..., -2::-1] = histogram[..., :0:-1].cumsum(axis=-1)
         allowed = self.criterion.is_large_enough(*low) & self.criterion.is_large_enough(*high)
         if self.criterion.random_cuts:
             draw = np.random.default_rng([self.seed, first_slot]).random(allowed.shape[:2])

@@ -154,7 +154,7 @@ def test_bins_hold_equal_counts_of_the_training_rows_only(spark):
     binning = learn_binnings(frame, FEATURES, [Split(1)], 12)[Split(1)]
     assert (binning.negatives, binning.positives) == (500, 500)
     assert binning.medians == {"mes": 1.0, "snr": (499**2 + 500**2) / 2}
-    bins = binning.apply(filled_columns(rows)[0], np.arange(1000))
+    bins = binning.apply({n: np.array([r[n] for r in rows]) for n in rows[0]}, np.arange(1000))
     assert np.bincount(bins[:, 0]).tolist() == [1, 999]
     assert set(np.bincount(bins[:, 1])) <= {0, 100}
 
