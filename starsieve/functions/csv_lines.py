@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Delimiters by name, as patterns, in the order that settles ties.
 DELIMITERS = {"comma": ",", "tab": "\t", "semicolon": ";", "bar": r"\|"}
 
-IS_SKIPPED = r"line RLIKE r'\A *+(#|\z)'"
+IS_SKIPPED = "substring(ltrim(line), 1, 1) IN ('', '#')"
 
 
 def detect_delimiter(header: str) -> Column:
@@ -30,27 +30,18 @@ def _split(line: str, separator: str) -> str:
     well_formed = rf"\A(?:{field})(?:{separator}(?:{field}))*+(?:#|\z)"
     # A space is put in front of the line to stand in for the separator before its first field.
     next_field = rf"\G(?:\A |{separator})({field})"
+    unquoted = """IF(f LIKE '"%', replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
     return f"""
         CASE
-            WHEN NOT contains({line}, '"') THEN split(substring_index({line}, '#', 1), r'{separator}')
-            WHEN {line} RLIKE r'{well_formed}' THEN regexp_extract_all(' ' || {line}, r'{next_field}')
+            WHEN NOT contains({line}, '"')
+                THEN split(substring_index({line}, '#', 1), r'{separator}')
+            WHEN {line} RLIKE r'{well_formed}'
+                THEN transform(regexp_extract_all(' ' || {line}, r'{next_field}'), f -> {unquoted})
         END
         """
 
 
-def raw_fields(line: str, delimiter: str) -> Column:
-    """A line's fields under the named delimiter, still quoted; null if its quoting is broken."""
+def split_fields(line: str, delimiter: str) -> Column:
+    """The texts of a line's fields under the named delimiter; null if its quoting is broken."""
     branches = (f"WHEN '{name}' THEN {_split(line, mark)}" for name, mark in DELIMITERS.items())
     return F.expr(f"CASE {delimiter} {' '.join(branches)} END")
-
-
-def field_text(field: str) -> str:
-    """SQL for the text of a raw field: without its quotes, and null if empty."""
-    return f"""
-        CASE
-            WHEN {field} IN ('', '""') THEN NULL
-            WHEN startswith({field}, '"')
-                THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-            ELSE {field}
-        END
-        """

@@ -6,13 +6,16 @@ one parsed expression is much cheaper to plan than a chain of ``Column`` calls.
 
 from __future__ import annotations
 
-_DECIMAL = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DECIMAL = r"(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 # Stricter than a cast, which would also take "nan", "1.0d" and hexadecimal floats.
-NUMBER_PATTERN = rf"\s*+[+-]?(?:{_DECIMAL}|(?i:inf|infinity))\s*+"
+NUMBER_PATTERN = rf"\s*[+-]?(?:{_DECIMAL}|(?i:inf|infinity))\s*"
+
+# Most cells hold only these characters, which are much faster to match and safe to cast.
+_PLAIN_PATTERN = "-?[.0123456789]+"
 
 # What a browser reads from a form field: the longest leading number after any white space.
-_LEADING_NUMBER_PATTERN = rf"\A[\s\p{{Z}}\x{{FEFF}}]*+([+-]?(?:{_DECIMAL}|Infinity))"
+_LEADING_NUMBER_PATTERN = rf"\A[\s\p{{Z}}\x{{FEFF}}]*([+-]?(?:{_DECIMAL}|Infinity))"
 
 
 def double_literal(value: float | None) -> str:
@@ -21,12 +24,22 @@ def double_literal(value: float | None) -> str:
 
 def to_number(text: str) -> str:
     """The value of a text that is a decimal or an infinity; null for any other text."""
-    return rf"CASE WHEN {text} RLIKE r'\A{NUMBER_PATTERN}\z' THEN try_cast({text} AS DOUBLE) END"
+    is_number = rf"{text} RLIKE r'\A(?:{_PLAIN_PATTERN}|{NUMBER_PATTERN})\z'"
+    return f"CASE WHEN {is_number} THEN try_cast({text} AS DOUBLE) END"
 
 
 def leading_number(text: str) -> str:
     """The number that a typed text starts with, so that "3.5abc" is 3.5; null without one."""
-    return f"try_cast(regexp_extract({text}, r'{_LEADING_NUMBER_PATTERN}', 1) AS DOUBLE)"
+    return f"double(nullif(regexp_extract({text}, r'{_LEADING_NUMBER_PATTERN}', 1), ''))"
+
+
+def in_wide_projection(value: str) -> str:
+    """The value unchanged, but taking its projection out of whole-stage code generation.
+
+    Parsing twenty columns there makes one method too long for the JVM to compile, which halves
+    the speed. Outside it, Spark splits the code. Any higher-order function has this effect.
+    """
+    return f"transform(array({value}), same -> same)[0]"
 
 
 def is_finite(value: str) -> str:

@@ -8,23 +8,19 @@ from __future__ import annotations
 
 import json
 import re
+from itertools import repeat
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from starsieve.functions.numbers import NUMBER_PATTERN
-from starsieve.schema import DEFAULT_MODEL
+from starsieve.schema import DEFAULT_MODEL, FEATURES
 
-_RESULT = "struct<fault: string, model_name: string, records: array<map<string, double>>>"
-_ARROW_RESULT = pa.struct(
-    {
-        "fault": pa.string(),
-        "model_name": pa.string(),
-        "records": pa.list_(pa.map_(pa.string(), pa.float64())),
-    }
-)
+_RECORD = pa.struct({"features": pa.list_(pa.float64()), "strays": pa.map_(pa.string(), pa.float64())})
+_RESULT = pa.struct({"fault": pa.string(), "model_name": pa.string(), "records": pa.list_(_RECORD)})
 
 _NUMBER = re.compile(NUMBER_PATTERN, re.ASCII)
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
@@ -45,10 +41,10 @@ def _number(value: Any) -> float:
 
 
 def _encodable(text: str) -> str:
-    return _LONE_SURROGATE.sub("�", text)
+    return _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
 
 
-def read_body(endpoint: str, body: str | None) -> tuple[str | None, str | None, list[dict] | None]:
+def read_body(endpoint: str, body: str | None) -> tuple[str | None, str | None, list | None]:
     """A body's fault, or else the model it names and its records."""
     try:
         request = _DECODER.decode(body or "")
@@ -76,17 +72,18 @@ def read_body(endpoint: str, body: str | None) -> tuple[str | None, str | None,
     if _SURROGATE_ESCAPE.search(body):
         model_name = model_name and _encodable(model_name)
         records = [{_encodable(name): record[name] for name in record} for record in records]
-    return None, model_name, records
+    return None, model_name, [(list(map(r.pop, FEATURES, repeat(None))), r) for r in records]
 
 
 def _read_bodies(endpoints: pa.Array, bodies: pa.Array) -> pa.Array:
-    return pa.array(map(read_body, endpoints.to_pylist(), bodies.to_pylist()), _ARROW_RESULT)
+    return pa.array(map(read_body, endpoints.to_pylist(), bodies.to_pylist()), _RESULT)
 
 
 def parse_body(endpoint: Column | str, body: Column | str) -> Column:
     """A struct of ``fault``, ``model_name`` and ``records``.
 
-    The fault is ``not_json``, ``bad_shape`` or ``bad_value``, and null for a valid request.
+    The fault is ``not_json``, ``bad_shape`` or ``bad_value``, and null for a valid request. A
+    record has its ``features`` in their usual order, null if absent, and other names in ``strays``.
     """
     # Declared nondeterministic so that a filter on the result does not parse every body again.
-    return F.arrow_udf(_read_bodies, _RESULT).asNondeterministic()(endpoint, body)
+    return F.arrow_udf(_read_bodies, from_arrow_type(_RESULT)).asNondeterministic()(endpoint, body)

@@ -93,5 +93,6 @@ class NumericPreprocessor(Estimator, HasInputCols, DefaultParamsReadable, Defaul
         ]
         columns = self.getInputCols() if self.isSet(self.inputCols) else numeric
         doubles = dataset.selectExpr(*(f"double({name}) AS {name}" for name in map(quoted, columns)))
-        summary = collect_bounded(feature_summary(doubles, columns), len(columns)).to_pylist()
-        return NumericPreprocessorModel.from_summary(summary, self.getOrDefault(self.strategy))
+        strategy = self.getOrDefault(self.strategy)
+        summary = collect_bounded(feature_summary(doubles, columns, [strategy]), len(columns))
+        return NumericPreprocessorModel.from_summary(summary.to_pylist(), strategy)

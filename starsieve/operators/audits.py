@@ -13,7 +13,7 @@ from starsieve.functions.numbers import finite_or_null, is_finite, to_number
 from starsieve.functions.text import quoted, verdict_term
 from starsieve.operators.correlation import IS_HIGH, correlate
 from starsieve.operators.lineage import catalog_columns, delivered_columns
-from starsieve.operators.reshape import column_name, melt
+from starsieve.operators.reshape import melt
 from starsieve.operators.unify import Catalogs, label_of_term, pick_sources
 from starsieve.schema import FEATURES, NUMERIC_TARGETS, OBJECT_KEY
 from starsieve.sources.settings import ColumnMap, LabelTerms
@@ -167,36 +167,34 @@ def row_funnel(mapped: DataFrame, missions: Sequence[str]) -> DataFrame:
 
 
 def column_sparsity(catalogs: Catalogs) -> DataFrame:
-    """Per catalog column, how blank it is and whether it holds a single text."""
+    """Per catalog column, how blank it is and whether it holds a single text.
 
-    def measure(mission: str, catalog: DataFrame) -> DataFrame:
-        names = delivered_columns(catalog)
-        texts = catalog.selectExpr(
-            *(
-                rf"IF({quoted(name)} RLIKE r'\S', {quoted(name)}, NULL) AS c{number}"
-                for number, name in enumerate(names)
-            )
-        )
-        summaries = ", ".join(
-            f"struct(count(c{number}), coalesce(min(c{number}) = max(c{number}), false))"
-            for number in range(len(names))
+    Texts are compared by their 64-bit hashes, which keeps the aggregation free of sorting.
+    """
+    columns = {mission: delivered_columns(catalog) for mission, catalog in catalogs.items()}
+    # Most texts are settled by their first character, without the pattern.
+    is_filled = r"value >= '!' OR value IS NOT NULL AND value RLIKE r'\S'"
+    counts = (
+        _cells(catalogs, columns)
+        .selectExpr("mission", "column_no", f"IF({is_filled}, xxhash64(value), NULL) AS text")
+        .groupBy("mission", "column_no")
+        .agg(
+            F.expr("count(*) AS cells"),
+            F.expr("count_if(text IS NULL) AS blank"),
+            F.expr("min(text) = max(text) AS single"),
         )
-        return (
-            texts.selectExpr("count(*) AS n_rows", f"array({summaries}) AS summaries")
-            .selectExpr("n_rows", "posexplode(summaries) AS (column_no, summary)")
-            .select(
-                F.lit(mission).alias("mission"),
-                column_name(names).alias("column_name"),
-                F.expr("n_rows - summary.col1 AS blank_cells"),
-                F.expr("try_divide(n_rows - summary.col1, n_rows) AS blank_share"),
-                F.expr("summary.col2 AS single_valued"),
-            )
+    )
+    return (
+        catalog_columns(catalogs)
+        .join(counts, ["mission", "column_no"], "left")
+        .selectExpr(
+            "mission",
+            "column_name",
+            "coalesce(blank, 0) AS blank_cells",
+            "blank / cells AS blank_share",
+            f"coalesce(blank / cells > {SPARSE_SHARE}D, false) AS too_sparse",
+            "coalesce(single, false) AS single_valued",
         )
-
-    return reduce(DataFrame.unionByName, (measure(*entry) for entry in catalogs.items())).selectExpr(
-        "* EXCEPT (single_valued)",
-        f"coalesce(blank_share > {SPARSE_SHARE}D, false) AS too_sparse",
-        "single_valued",
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import is_finite
 from starsieve.functions.verdicts import confidence
-from starsieve.operators.ordering import cumulative_counts
+from starsieve.operators.ordering import cumulative_counts, value_slabs
 
 IS_SCORED = f"label IN (0, 1) AND {is_finite('score')}"
 
@@ -23,7 +23,8 @@ def curve_points(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     scores = predictions.selectExpr(*keys, "label", f"IF({IS_SCORED}, score, NULL) AS cutoff")
     classes = {"pos": "label = 1 AND cutoff IS NOT NULL", "neg": "label = 0 AND cutoff IS NOT NULL"}
-    return cumulative_counts(scores, keys, "cutoff", classes, descending=True).withColumnsRenamed(
+    slabs = value_slabs(scores, "cutoff")
+    return cumulative_counts(scores, keys, classes, slabs, descending=True).withColumnsRenamed(
         {"pos_upto": "tp", "neg_upto": "fp", "pos_total": "positives", "neg_total": "negatives"}
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.csv_lines import field_text
 from starsieve.functions.numbers import finite_or_null, to_number
 from starsieve.operators import lineage, quantiles
 from starsieve.operators.depth import factor_to_ppm, unit_from_median
@@ -64,7 +63,7 @@ def column_roles(lines: DataFrame, headers: DataFrame, column_map: DataFrame) ->
         split_lines(lines, headers)
         .selectExpr("file_id", f"posexplode(IF({IS_GOOD}, raw, NULL)) AS (column_no, field)")
         .groupBy("file_id", "column_no")
-        .agg(F.expr(f"count({field_text('field')}) AS filled_cells"))
+        .agg(F.expr("count_if(field != '') AS filled_cells"))
     )
     return (
         lineage.column_roles(columns, column_map, "file_id")
@@ -90,8 +89,7 @@ def _depths(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """Each data line's depth as ``value``; null unless it is a finite number on a good row."""
     return (
         split_lines(lines, sources)
-        .selectExpr("file_id", f"IF({IS_GOOD}, {chosen_from('raw', 'depth_ppm')}, NULL) AS field")
-        .selectExpr("file_id", f"{field_text('field')} AS text")
+        .selectExpr("file_id", f"IF({IS_GOOD}, {chosen_from('raw', 'depth_ppm')}, NULL) AS text")
         .selectExpr("file_id", f"{to_number('text')} AS number")
         .selectExpr("file_id", f"{finite_or_null('number')} AS value")
     )

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.csv_lines import IS_SKIPPED, detect_delimiter, field_text, raw_fields
+from starsieve.functions.csv_lines import IS_SKIPPED, detect_delimiter, split_fields
+from starsieve.functions.numbers import in_wide_projection
 from starsieve.functions.text import nested_literal
 from starsieve.operators.depth import convert_depths, depth_evidence, unit_from_evidence
 from starsieve.operators.reshape import first_per_key
 from starsieve.operators.unify import convert_cells
-from starsieve.schema import OBJECT_KEY, SOURCED_TARGETS, UNIFIED_COLUMNS
+from starsieve.schema import ID_TARGETS, NUMERIC_TARGETS, OBJECT_KEY, SOURCED_TARGETS, UNIFIED_COLUMNS
 from starsieve.sources.settings import ColumnMap, LabelTerms
 from starsieve.workspace import broadcast_if_small
 
@@ -47,12 +48,8 @@ def find_headers(lines: DataFrame) -> DataFrame:
     )
     return (
         files.withColumn("delimiter", F.when(F.isnotnull("header"), detect_delimiter("header.line")))
-        .withColumn("names", raw_fields("header.line", "delimiter"))
-        .selectExpr(
-            "* EXCEPT (header, names)",
-            "header.line_no AS header_line",
-            f"transform(names, name -> {field_text('name')}) AS names",
-        )
+        .withColumn("names", split_fields("header.line", "delimiter"))
+        .selectExpr("* EXCEPT (header)", "header.line_no AS header_line")
     )
 
 
@@ -78,7 +75,7 @@ def chosen_from(array: str, target: str) -> str:
 
 
 def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per data line, with its ``raw`` fields and a ``verdict`` on its shape."""
+    """One row per data line, with its ``raw`` fields, empty ones too, and a ``verdict`` on its shape."""
     per_part = headers.where("header_line IS NOT NULL").selectExpr(
         "file_id",
         "explode(parts) AS part",
@@ -91,7 +88,7 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         _with_part(lines.where(f"NOT {IS_SKIPPED}"))
         .join(broadcast_if_small(per_part), list(_FILE_PART))
         .where("line_no > header_line")
-        .withColumn("raw", raw_fields("line", "delimiter"))
+        .withColumn("raw", split_fields("line", "delimiter"))
         .selectExpr(
             "*",
             """
@@ -107,13 +104,14 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def parse_records(split: DataFrame) -> DataFrame:
-    """Each data line's ``fields``, one text per header column; null for a malformed line."""
+    """Each data line's ``fields``, one text per header column; a malformed line's ``line`` instead."""
     padded = "concat(raw, array_repeat('', n_columns - size(raw)))"
     return split.selectExpr(
         "file_id",
         "line_no",
         "verdict",
-        f"IF({IS_GOOD}, transform({padded}, field -> {field_text('field')}), NULL) AS fields",
+        f"IF({IS_GOOD}, transform({padded}, field -> nullif(field, '')), NULL) AS fields",
+        f"IF({IS_GOOD}, NULL, line) AS line",
     )
 
 
@@ -133,13 +131,11 @@ def map_downloads(
     picked = split.withColumn("raw", F.expr(f"IF({IS_GOOD}, raw, NULL)")).selectExpr(
         "mission",
         *origin,
-        f"IF({IS_GOOD}, NULL, line) AS line",
-        *(f"{chosen_from('raw', target)} AS {target}" for target in SOURCED_TARGETS),
-    )
-    texts = picked.selectExpr(
-        "mission", *origin, "line", *(f"{field_text(name)} AS {name}" for name in SOURCED_TARGETS)
+        f"{in_wide_projection(f'IF({IS_GOOD}, NULL, line)')} AS line",
+        *(f"nullif({chosen_from('raw', name)}, '') AS {name}" for name in ID_TARGETS),
+        *(f"{chosen_from('raw', name)} AS {name}" for name in ("label", *NUMERIC_TARGETS)),
     )
-    return convert_cells(texts, terms, [*origin, "line"])
+    return convert_cells(picked, terms, [*origin, "line"])
 
 
 def _labelled(mapped: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.numbers import double_literal, leading_number
+from starsieve.functions.numbers import double_literal, in_wide_projection, leading_number
 from starsieve.functions.verdicts import DEFAULT_THRESHOLD
 from starsieve.schema import DEFAULT_MODEL, FEATURES
 from starsieve.sources.settings import FeatureSpec
@@ -18,13 +18,15 @@ def typed_entries(entries: DataFrame) -> DataFrame:
 
     ``n_zeroed`` counts the fields that held no number, and ``raw`` keeps the text as typed.
     """
+    first, *others = FEATURES
     numbers = entries.selectExpr(
         "entry_id",
         "submitted_at",
         f"coalesce(model_name, '{DEFAULT_MODEL}') AS model_name",
         f"coalesce(threshold, {DEFAULT_THRESHOLD}) AS threshold",
         f"struct({', '.join(FEATURES)}) AS raw",
-        *(f"{leading_number(name)} AS {name}" for name in FEATURES),
+        f"{in_wide_projection(leading_number(first))} AS {first}",
+        *(f"{leading_number(name)} AS {name}" for name in others),
     )
     return numbers.selectExpr(
         f"* EXCEPT ({', '.join(FEATURES)})",

@@ -20,6 +20,7 @@ from starsieve.workspace import materialize, shuffle_partitions
 SLAB = "_slab"
 _CARRY = "_carry"
 _SLABS_PER_PARTITION = 4
+_CUT_SAMPLE = 0.03
 
 
 def slab_count(rows: DataFrame) -> int:
@@ -27,9 +28,14 @@ def slab_count(rows: DataFrame) -> int:
 
 
 def value_slabs(rows: DataFrame, column: str) -> Bucketizer:
-    """A transformer that cuts a numeric column into slabs that hold equal shares of the rows."""
+    """A transformer that cuts a numeric column into slabs that hold equal shares of the rows.
+
+    As in Spark's own range partitioning, the cuts are estimated from a sample. They only balance
+    the work: every row gets a slab, and no result depends on where the cuts fall.
+    """
     count = slab_count(rows)
-    cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.5 / count)
+    shares = [step / count for step in range(1, count)]
+    cuts = rows.sample(_CUT_SAMPLE, seed=0).approxQuantile(column, shares, 0.5 / count)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=SLAB)
 
@@ -116,17 +122,18 @@ def with_previous(
 def cumulative_counts(
     rows: DataFrame,
     keys: Sequence[str],
-    value: str,
     conditions: Mapping[str, str],
+    slabs: Bucketizer,
     descending: bool = False,
 ) -> DataFrame:
-    """One row per group and distinct value, counting the rows that meet each named condition.
+    """One row per group and distinct value of the slabbed column, with a count per condition.
 
     Each name gets the count at the value, ``<name>_upto`` and ``<name>_total``. Equal values are
     counted before the shuffle, so heavy ties make the job smaller instead of skewed.
     """
+    value = slabs.getInputCol()
     counts = rows.groupBy(*keys, value).agg(
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
     )
-    slabbed = value_slabs(rows, value).transform(counts)
+    slabbed = slabs.transform(counts)
     return running_totals(slabbed, keys, [value], list(conditions), descending).drop(SLAB)

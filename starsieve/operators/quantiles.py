@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import midpoint
-from starsieve.operators.ordering import cumulative_counts
+from starsieve.operators.ordering import SLAB, cumulative_counts, value_slabs
 
 _IN_THE_MIDDLE = "2 * upto >= total AND 2 * (upto - n) <= total"
 LOWER_MIDDLE = f"min(value) FILTER (WHERE {_IN_THE_MIDDLE})"
 UPPER_MIDDLE = f"max(value) FILTER (WHERE {_IN_THE_MIDDLE})"
 
 
+def _numbered(subsets: Sequence[str]) -> dict[str, str]:
+    return {f"n{index}": condition for index, condition in enumerate(subsets)}
+
+
+def _per_subset(names: Collection[str], **templates: str) -> str:
+    """SQL that turns the columns of each numbered subset into a row with its ``subset`` index."""
+    rows = (
+        ", ".join([str(index), *(template.format(name) for template in templates.values())])
+        for index, name in enumerate(names)
+    )
+    return f"stack({len(names)}, {', '.join(rows)}) AS (subset, {', '.join(templates)})"
+
+
 def ranked_values(
     cells: DataFrame, keys: Sequence[str], subsets: Sequence[str] = ("true",)
 ) -> DataFrame:
@@ -24,14 +37,41 @@ def ranked_values(
     cross-validation; all of them share one sort. A result row has ``subset`` (the condition's
     index), ``value``, its count ``n``, the count ``upto`` and including it, and the ``total``.
     """
-    names = [f"n{index}" for index in range(len(subsets))]
-    counts = cumulative_counts(cells, keys, "value", dict(zip(names, subsets, strict=True)))
-    ranks = ", ".join(
-        f"{index}, {name}, {name}_upto, {name}_total" for index, name in enumerate(names)
+    conditions = _numbered(subsets)
+    counts = cumulative_counts(cells, keys, conditions, value_slabs(cells, "value"))
+    ranks = _per_subset(conditions, n="{0}", upto="{0}_upto", total="{0}_total")
+    return counts.selectExpr(*keys, "value", ranks).where("n > 0")
+
+
+def column_medians(cells: DataFrame, subsets: Sequence[str] = ("true",)) -> DataFrame:
+    """The ``median`` per ``column_no`` and ``subset`` of melted cells, without sorting them all.
+
+    One pass counts the cells of each slab, which tells the slabs that hold a middle rank. Only
+    their cells are shuffled and ranked.
+    """
+    conditions = _numbered(subsets)
+    slabbed = value_slabs(cells, "value").transform(cells)
+    sizes = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    slab_key, group = ["column_no", SLAB], "PARTITION BY column_no, subset"
+    middle_slabs = (
+        slabbed.groupBy(slab_key)
+        .agg(*sizes)
+        .selectExpr(*slab_key, _per_subset(conditions, n="{0}"))
+        .selectExpr("*", f"sum(n) OVER ({group} ORDER BY {SLAB}) AS upto", f"sum(n) OVER ({group}) AS total")
+        .where(f"n > 0 AND {_IN_THE_MIDDLE}")
+        .selectExpr(*slab_key, "subset", "upto - n AS before", "total")
+    )
+    in_subset = " ".join(f"WHEN {index} THEN {condition}" for index, condition in enumerate(subsets))
+    # There are at most two middle slabs per column and subset, so they are safe to broadcast.
+    return (
+        slabbed.join(F.broadcast(middle_slabs), slab_key)
+        .where(f"CASE subset {in_subset} END")
+        .groupBy("column_no", "subset", "before", "total", "value")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("*", f"min(before) OVER ({group}) + sum(n) OVER ({group} ORDER BY value) AS upto")
+        .groupBy("column_no", "subset")
+        .agg(median().alias("median"))
     )
-    return counts.selectExpr(
-        *keys, "value", f"stack({len(names)}, {ranks}) AS (subset, n, upto, total)"
-    ).where("n > 0")
 
 
 def median() -> Column:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import finite_or_null
 from starsieve.functions.request_body import parse_body
+from starsieve.functions.text import nested_literal
 from starsieve.functions.times import utc_day
 from starsieve.operators.reshape import melt
 from starsieve.schema import FEATURES
 from starsieve.sources.settings import FeatureSpec
-from starsieve.workspace import local_frame, materialize, ship_package
+from starsieve.workspace import materialize, ship_package
 
 RECORD_KEY = ("request_id", "position")
 IS_ACCEPTED = "verdict = 'accepted'"
@@ -38,55 +40,80 @@ def validate(requests: DataFrame, served: Collection[str] = ()) -> DataFrame:
     )
 
 
-def explode_records(validated: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per ``record`` of a request, with its ``position`` and a column per feature.
-
-    With ``keep_empty``, a request without records gives one row at position 0.
-    """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
+def _explode(validated: DataFrame, generator: str) -> DataFrame:
     return validated.selectExpr(
-        "* EXCEPT (body, records)", f"{explode}(records) AS (record_no, record)"
+        "* EXCEPT (body, records)", f"{generator} AS (record_no, record)"
     ).selectExpr(
         "* EXCEPT (record_no)",
         "coalesce(record_no + 1, 0) AS position",
-        *(f"record['{name}'] AS {name}" for name in FEATURES),
+        *(f"record.features[{index}] AS {name}" for index, name in enumerate(FEATURES)),
     )
 
 
+def record_as_map() -> Column:
+    """All names and values of a row's ``record``, as they were sent."""
+    features = F.map_from_arrays(nested_literal(FEATURES, "array<string>"), "record.features")
+    return F.map_concat(F.map_filter(features, lambda _, value: value.isNotNull()), "record.strays")
+
+
 def valid_records(deliveries: DataFrame) -> DataFrame:
-    """The records of all valid requests, whichever model they name, each request once."""
-    return explode_records(validate(distinct_requests(deliveries)))
+    """One row per ``record`` of each valid request, with its ``position`` and its features."""
+    return _explode(validate(distinct_requests(deliveries)), "posexplode(records)")
+
+
+def accepted_records(validated: DataFrame) -> DataFrame:
+    """Like ``valid_records``, for accepted requests; any other one has a row at position 0.
+
+    So does an empty batch. A refused request keeps its text in ``refused_body``.
+    """
+    marked = validated.selectExpr("*", f"IF({IS_ACCEPTED}, NULL, body) AS refused_body")
+    return _explode(marked, f"posexplode_outer(IF({IS_ACCEPTED}, records, NULL))")
 
 
 def feature_coverage(records: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
     """Per feature or stray name: how many records have it, and how many leave its form range."""
-    declared = local_frame(
-        records.sparkSession,
-        [(spec.name, spec.required, spec.form_min, spec.form_max) for spec in specs],
-        "name string, required boolean, form_min double, form_max double",
+    declared = nested_literal(
+        [asdict(spec) for spec in specs],
+        "array<struct<name: string, required: boolean, form_min: double, form_max: double>>",
+    )
+    entries = (
+        records.selectExpr(
+            "map_keys(record.strays) AS strays",
+            "posexplode(record.features || map_values(record.strays)) AS (index, value)",
+        )
+        .withColumn("spec", F.get(declared, "index"))
+        .selectExpr(
+            f"least(index, {len(FEATURES)}) AS index",
+            f"get(strays, index - {len(FEATURES)}) AS stray",
+            "value",
+            "value < spec.form_min AS below",
+            "value > spec.form_max AS above",
+        )
     )
-    # Every record also counts under the null name, which yields the total in the same pass.
-    entries = records.selectExpr("inline(array_append(map_entries(record), NULL)) AS (name, value)")
     counts = materialize(
-        entries.join(F.broadcast(declared), "name", "left")
-        .withColumn("sent", F.lit(True))
-        .unionByName(declared, allowMissingColumns=True)
-        .groupBy("name", "required")
-        .agg(
-            F.expr("count(sent) AS records_with"),
-            F.expr("count_if(value < form_min) AS below_range"),
-            F.expr("count_if(value > form_max) AS above_range"),
+        entries.groupBy("index", "stray").agg(
+            F.expr("count(*) AS n_entries"),
+            F.expr("count(value) AS records_with"),
+            F.expr("count_if(below) AS below_range"),
+            F.expr("count_if(above) AS above_range"),
         )
     )
-    total = counts.where("name IS NULL").first()
-    return counts.where("name IS NOT NULL").selectExpr(
-        "name",
-        "required IS NOT NULL AS known",
-        "coalesce(required, false) AS required",
-        "records_with",
-        f"{total.records_with if total else 0}L - records_with AS records_without",
-        "below_range",
-        "above_range",
+    # Every record has an entry for the first feature, with or without a value.
+    total = counts.where("index = 0").first()
+    if total is None:
+        features = records.sparkSession.range(len(specs)).selectExpr("int(id) AS index")
+        counts = features.join(counts, "index", "left").fillna(0)
+    return (
+        counts.withColumn("spec", F.get(declared, "index"))
+        .selectExpr(
+            "coalesce(stray, spec.name) AS name",
+            "stray IS NULL AS known",
+            "coalesce(spec.required, false) AS required",
+            "records_with",
+            f"{total.n_entries if total else 0}L - records_with AS records_without",
+            "below_range",
+            "above_range",
+        )
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import double_literal
 from starsieve.functions.verdicts import CANDIDATE, CONFIRMED, FALSE_POSITIVE, class_names
+from starsieve.operators.requests import record_as_map
 from starsieve.schema import FEATURES, FLAGS
 from starsieve.sources.settings import FeatureSpec
 
@@ -75,11 +76,10 @@ def fallback_verdicts(rows: DataFrame) -> DataFrame:
 
 def magnitude_importance(records: DataFrame) -> DataFrame:
     """Add ``feature_importance``, each value's size over 100, and its largest entry."""
+    sizes = F.transform_values(record_as_map(), lambda _, value: F.abs(value) / 100)
     largest_first = "transform(map_entries(feature_importance), entry -> struct(-entry.value, entry))"
     return (
-        records.selectExpr(
-            "*", "transform_values(record, (name, value) -> abs(value) / 100) AS feature_importance"
-        )
+        records.withColumn("feature_importance", sizes)
         .selectExpr("*", f"array_min({largest_first}).entry AS top")
         .selectExpr("* EXCEPT (top)", "top.key AS top_feature", "top.value AS top_importance")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from starsieve.functions.text import display_name, nested_literal
 from starsieve.ml.model import Model
 from starsieve.ml.predict import with_planet_probability, with_probabilities
 from starsieve.operators.forms import typed_entries
-from starsieve.operators.requests import IS_ACCEPTED, REFUSAL_STATUS, explode_records
+from starsieve.operators.requests import REFUSAL_STATUS, accepted_records
 from starsieve.schema import FEATURES
 
 Models = Mapping[str, Model]
@@ -29,9 +29,15 @@ def _of_model(values: Mapping[str, object], data_type: str) -> Column:
     return nested_literal(values, f"map<string, {data_type}>")[F.col("model_used")]
 
 
-def _features_read(models: Models) -> Column:
-    read = {name: [f for f in FEATURES if f in model.fills] for name, model in models.items()}
-    return _of_model(read, "array<string>")
+def _features_where(models: Models, test: Callable[[Column], Column]) -> Column:
+    """The names of the features that the row's model reads and whose values pass a test."""
+    read = {
+        name: [index for index, feature in enumerate(FEATURES) if feature in model.fills]
+        for name, model in models.items()
+    }
+    passing = F.filter(_of_model(read, "array<int>"), lambda at: test(F.col("record.features")[at]))
+    names = nested_literal(FEATURES, "array<string>")
+    return F.array_join(F.transform(passing, lambda at: names[at]), ", ")
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:
@@ -49,8 +55,7 @@ def answer_requests(validated: DataFrame, models: Models) -> DataFrame:
     ``status`` is 422 for an invalid request, 400 for an unknown model, 500 for a record that the
     model cannot score, else 200.
     """
-    accepted = validated.withColumn("records", F.expr(f"IF({IS_ACCEPTED}, records, NULL)"))
-    scored = with_planet_probability(explode_records(accepted, keep_empty=True), models)
+    scored = with_planet_probability(accepted_records(validated), models)
     answer = {
         "model_used": "model_name",
         "classification": "classification",
@@ -70,8 +75,8 @@ def answer_requests(validated: DataFrame, models: Models) -> DataFrame:
 
 def with_cause(answers: DataFrame, models: Models) -> DataFrame:
     """Add ``cause``, which names the infinite features that made a record unscorable."""
-    infinite = F.filter(_features_read(models), lambda f: F.abs(F.col("record")[f]) == float("inf"))
-    cause = F.concat(F.lit("infinite value in "), F.array_join(infinite, ", "))
+    infinite = _features_where(models, lambda value: F.abs(value) == float("inf"))
+    cause = F.concat(F.lit("infinite value in "), infinite)
     return answers.withColumn("cause", F.when(F.col("status") == 500, cause))
 
 
@@ -83,13 +88,12 @@ def explain(answers: DataFrame, models: Models) -> DataFrame:
         return sorted(weighed, key=model.importances.get, reverse=True)[:TOP_FEATURES] or None
 
     top = _of_model({name: ranked(model) for name, model in models.items()}, "array<string>")
-    lacking = F.array_except(_features_read(models), F.map_keys("record"))
     return (
         answers.withColumn("top_name", display_name(F.get(top, 0)))
         .withColumns(
             {
                 "top_features": F.array_join(top, ", "),
-                "filled_features": F.array_join(lacking, ", "),
+                "filled_features": _features_where(models, F.isnull),
                 "reasoning": F.expr(
                     verdicts.reasoning("classification", "confidence_score", "top_name")
                 ),

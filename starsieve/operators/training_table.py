@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,20 +76,27 @@ def _for_every_feature(spark: SparkSession, features: Sequence[str], found: Data
     return names.join(found, "column_no", "left").fillna(0, ["n_finite"])
 
 
-def feature_summary(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per feature: the count, extremes, mean, exact median and mode of its finite values."""
-    summaries = (
-        quantiles.ranked_values(finite_cells(rows, [], features), ["column_no"])
-        .groupBy("column_no")
-        .agg(
-            F.sum("n").alias("n_finite"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.expr("sum(value * (n / total)) AS mean_value"),
-            quantiles.median().alias("median_value"),
-            F.expr("min_by(value, struct(-n, value)) AS most_frequent_value"),
-        )
+def feature_summary(
+    rows: DataFrame, features: Sequence[str] = FEATURES, fills: Collection[str] = ("median",)
+) -> DataFrame:
+    """Per feature: the count, extremes and mean of its finite values, and the costlier ``fills``.
+
+    These can be the exact ``median`` and the ``most_frequent`` value, the smallest among equals.
+    """
+    cells = finite_cells(rows, [], features)
+    summaries = cells.groupBy("column_no").agg(
+        F.expr("count(*) AS n_finite"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+        F.expr("avg(value) AS mean_value"),
     )
+    if "median" in fills:
+        medians = quantiles.column_medians(cells).selectExpr("column_no", "median AS median_value")
+        summaries = summaries.join(medians, "column_no")
+    if "most_frequent" in fills:
+        commonest = F.expr("min(struct(-count, value)).value AS most_frequent_value")
+        modes = cells.groupBy("column_no", "value").count().groupBy("column_no").agg(commonest)
+        summaries = summaries.join(modes, "column_no")
     return _for_every_feature(rows.sparkSession, features, summaries)
 
 
@@ -117,10 +124,8 @@ def impute_from_other_folds(rows: DataFrame, n_folds: int) -> DataFrame:
     """
     others = [f"fold != {fold}" for fold in range(n_folds)]
     medians = (
-        quantiles.ranked_values(finite_cells(rows, ["fold"], FEATURES), ["column_no"], others)
-        .groupBy(F.col("subset").alias("fold"), "column_no")
-        .agg(quantiles.median().alias("median"))
-        .groupBy("fold")
+        quantiles.column_medians(finite_cells(rows, ["fold"], FEATURES), others)
+        .groupBy(F.col("subset").alias("fold"))
         .agg(
             *(
                 F.expr(f"max(IF(column_no = {number}, median, NULL)) AS {name}_fill")

@@ -67,12 +67,13 @@ def read_export_records(
 ) -> DataFrame:
     """Parse every data line of the downloads into fields, or say why it cannot be read.
 
-    Writes the malformed lines to ``quarantine.parquet``.
+    Writes ``records.parquet``, and the malformed lines to ``quarantine.parquet``.
     """
     folder = output_folder(spark, output_dir, "read_export_records")
     split = exports.split_lines(*_with_headers(_lines(spark, data_dir)))
-    write_table(exports.malformed_lines(split), f"{folder}/quarantine.parquet")
-    return exports.parse_records(split)
+    records = write_table(exports.parse_records(split), f"{folder}/records.parquet")
+    write_table(exports.malformed_lines(records), f"{folder}/quarantine.parquet")
+    return records.drop("line")
 
 
 def export_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.text import nested_literal
-from starsieve.ml.preprocessing import NumericPreprocessorModel
+from starsieve.ml.preprocessing import STRATEGIES, NumericPreprocessorModel
 from starsieve.operators import folds, training_table
 from starsieve.operators.correlation import IS_HIGH, correlation_matrix
 from starsieve.schema import DEFAULT_SEED, FEATURES
@@ -63,7 +63,7 @@ def fit_preprocessor(
     """
     folder = output_folder(spark, output_dir, "fit_preprocessor")
     summary = write_table(
-        training_table.feature_summary(labelled_rows(spark, data_dir)),
+        training_table.feature_summary(labelled_rows(spark, data_dir), fills=STRATEGIES),
         f"{folder}/feature_summary.parquet",
     )
     model = NumericPreprocessorModel.from_summary(collect_bounded(summary).to_pylist(), strategy)

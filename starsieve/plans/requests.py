@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsieve.ml.preprocessing import NumericPreprocessor
 from starsieve.operators import requests
@@ -34,18 +33,17 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir, "validate_requests")
     validated = validated_requests(spark, data_dir, read_served_names(spark, data_dir))
-    stored = materialize(validated.withColumn("body", F.expr(f"IF({IS_ACCEPTED}, NULL, body)")))
-    records = requests.explode_records(stored.where(IS_ACCEPTED))
-    write_table(
-        records.selectExpr(*RECORD_KEY, "received_at", "model_name", *FEATURES),
-        f"{folder}/accepted_records.parquet",
-    )
+    stored = materialize(requests.accepted_records(validated).drop("record"))
+    records = stored.where("position > 0").selectExpr(*RECORD_KEY, "received_at", "model_name", *FEATURES)
+    write_table(records, f"{folder}/accepted_records.parquet")
     refused = stored.where(f"NOT {IS_ACCEPTED}")
     write_table(
-        refused.select("request_id", "received_at", "endpoint", "body", "verdict"),
+        refused.selectExpr("request_id", "received_at", "endpoint", "refused_body AS body", "verdict"),
         f"{folder}/quarantine.parquet",
     )
-    return stored.select("request_id", "endpoint", "deliveries", "verdict", "model_name", "n_records")
+    return stored.where("position <= 1").select(
+        "request_id", "endpoint", "deliveries", "verdict", "model_name", "n_records"
+    )
 
 
 def request_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,10 @@ def align_records_to_training(spark: SparkSession, data_dir: str) -> DataFrame:
     preprocessor = NumericPreprocessor(inputCols=FEATURES).fit(labelled_rows(spark, data_dir))
     kept = preprocessor.getInputCols()
     lacking = " + ".join(["0", *(f"int({name} IS NULL)" for name in kept)])
-    records = valid_records(spark, data_dir).selectExpr("*", f"{lacking} AS n_filled")
+    unwanted = (f"int({name} IS NOT NULL)" for name in FEATURES if name not in kept)
+    records = valid_records(spark, data_dir).selectExpr(
+        "*", f"{lacking} AS n_filled", " + ".join(["size(record.strays)", *unwanted]) + " AS n_ignored"
+    )
     return (
         preprocessor.setKeepInfinite(True)
         .transform(records)
@@ -72,6 +73,6 @@ def align_records_to_training(spark: SparkSession, data_dir: str) -> DataFrame:
             *RECORD_KEY,
             *(name if name in kept else f"double(NULL) AS {name}" for name in FEATURES),
             "n_filled",
-            f"size(record) - ({len(kept)} - n_filled) AS n_ignored",
+            "n_ignored",
         )
     )

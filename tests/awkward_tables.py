@@ -17,21 +17,21 @@ START = datetime(2026, 3, 1, 22, tzinfo=UTC)
 ODD_NUMBERS = [
     *(None, "", " ", "nan", "NaN", "1.0d", "2f", "1,5", "0x10", "0x1p3", "1_000", "True", "1e", "."),
     *("inf", "-Infinity", "+INF", " 1.5\t", "\n2\x0b", "5.", ".5", "+1.5E-3", "1e999", "-0", "--1"),
-    *(" 1", "١٢", "1 2", "\x011", "infinit"),
+    *("\u00a01", "\u0661\u0662", "1 2", "\x011", "infinit"),
 ]
 VERDICTS = [
-    *("CONFIRMED", " confirmed\t", " Candidate ", "pc", "PC\n", "CANDIDATE", "KP", "KOI"),
+    *("CONFIRMED", " confirmed\t", "\u00a0Candidate\u2003", "pc", "PC\n", "CANDIDATE", "KP", "KOI"),
     *("FALSE POSITIVE", "false positive", "FP", "FA", "Refuted", "FALSE  POSITIVE", "APC", "", None),
 ]
-IDS = [None, "nan", "", " 7", "7", "7 ", "é", "é", 'a,"b"', "#1", *map(str, range(100, 130))]
+IDS = [None, "nan", "", " 7", "7", "7 ", "é", "e\u0301", 'a,"b"', "#1", *map(str, range(100, 130))]
 TYPED_TEXTS = [
-    *(None, "", "abc", "3.5abc", "1,5", "2e", "2e1x", "inf", "-0", " \t7.1", " 12", "+.5.5"),
+    *(None, "", "abc", "3.5abc", "1,5", "2e", "2e1x", "inf", "-0", " \t7.1", "\u00a012", "+.5.5"),
     *("Infinity", "-Infinityx", "infinity", "1e999", "0x10", "- 1", "1", "0", "10", "5", "20"),
 ]
 MODEL_NAMES = ["stacking", "lightgbm", "adaboost", "random_forest"]
 ODD_BODIES = [
     *(None, "", " ", "null", "[]", '"text"', "5", "{}", '{"features":', '{"features":{}} x'),
-    *('{"features":{}}{}', "{'features':{}}", '{"features":{},}', '﻿{"features":{}}'),
+    *('{"features":{}}{}', "{'features':{}}", '{"features":{},}', '\ufeff{"features":{}}'),
     *('{"features":{"snr":NaN}}', '{"features":{"snr":Infinity}}', '{"features":{"snr":01}}'),
     *('{"features":null,"data":null}', '{"features":[],"data":{}}', '{"data":[{},1],"features":1}'),
     *('{"features":{"snr":null},"data":[{"snr":[1]}]}', '{"features":{"x":"true"},"data":[{"x":{}}]}'),
@@ -47,7 +47,7 @@ ODD_BODIES = [
 ]
 ODD_LINES = [
     *('"never closed', '"closed"x', '"a" ', '"a""', '"""', 'a"b', '""', '""""', '"a"#note "', "a#b"),
-    *(' "a"', '"#,;|\t"', "\t", "\\", '"\\"', "x y", '"\u0085"', "  # comment", "", "   "),
+    *(' "a"', '"#,;|\t"', "\t", "\\", '"\\"', "x\u2028y", '"\u0085"', "  # comment", "", "   "),
 ]
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+
+import duckdb
 import pytest
 
 from starsieve.plans import (
@@ -13,6 +16,7 @@ from starsieve.plans import (
     preparation,
     requests,
     serving,
+    sql,
     streams,
     vetting,
 )
@@ -21,7 +25,7 @@ from tests.brute_force import evaluation as evaluation_by_hand
 from tests.brute_force import exports as exports_by_hand
 from tests.brute_force import preparation as preparation_by_hand
 from tests.brute_force import scoring as scoring_by_hand
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import TABLES, assert_same_rows, rows_of
 
 OBJECT, RUN, RECORD = "mission object_id", "study_id model_name", "request_id position"
 
@@ -100,13 +104,26 @@ JOBS = {
         streams.stream_form_gate_counts: "day model_used classification",
     },
 }
-CASES = [
-    pytest.param(job, getattr(module, job.__name__), key.split(), id=job.__name__)
-    for module, keys in JOBS.items()
-    for job, key in keys.items()
-]
+KEYS = {job: key.split() for keys in JOBS.values() for job, key in keys.items()}
+
+
+@cache
+def result_of(job, spark, data_dir):
+    return rows_of(job(spark, data_dir))
+
+
+@pytest.mark.parametrize("job", KEYS)
+def test_job_matches_brute_force(spark, data_dir, job):
+    by_hand = next(getattr(module, job.__name__) for module in JOBS if job in JOBS[module])
+    assert_same_rows(result_of(job, spark, data_dir), by_hand(data_dir), KEYS[job])
 
 
-@pytest.mark.parametrize(("job", "by_hand", "key"), CASES)
-def test_job_matches_brute_force(spark, data_dir, job, by_hand, key):
-    assert_same_rows(rows_of(job(spark, data_dir)), by_hand(data_dir), key)
+@pytest.mark.parametrize("job", [job for job in KEYS if sql.has_statement(job.__name__)])
+def test_job_matches_its_sql_statement(spark, data_dir, job):
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        rows = database.execute(sql.statement(job.__name__)).fetchall()
+        columns = [column[0] for column in database.description]
+    expected = (dict(zip(columns, row, strict=True)) for row in rows)
+    assert_same_rows(result_of(job, spark, data_dir), expected, KEYS[job])

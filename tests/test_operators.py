@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsieve import workspace
 from starsieve.functions import verdicts
-from starsieve.functions.csv_lines import field_text, raw_fields
+from starsieve.functions.csv_lines import split_fields
 from starsieve.functions.numbers import to_number
 from starsieve.operators import curve_sketch, curves, depth, folds, metrics, ordering
 from starsieve.operators import exports as export_operators
@@ -43,8 +43,8 @@ def test_every_short_line_and_a_very_long_one_split_as_by_hand(spark, mark, name
     lines.append(mark.join(['"' + 'a""' * 20_000 + '"', *['"b"'] * 20_000]))
     split = (
         local_frame(spark, [(line, name) for line in lines], "line string, delimiter string")
-        .withColumn("raw", raw_fields("line", "delimiter"))
-        .selectExpr("line", f"transform(raw, field -> {field_text('field')})")
+        .withColumn("raw", split_fields("line", "delimiter"))
+        .selectExpr("line", "transform(raw, field -> nullif(field, ''))")
     )
     assert dict(split.collect()) == {line: exports_by_hand.split_line(line, mark) for line in lines}
 
