@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from starsieve.operators.correlation import IS_HIGH, correlation_matrix
+from starsieve.workspace import use_all_cores
 
 TOP_MISSING = 20
 TOP_CORRELATED = 30
@@ -46,7 +47,7 @@ def _correlated(unified: DataFrame) -> DataFrame:
     )
     total = "struct('correlated_total' AS section, 'all' AS item, double(size(pairs)) AS value)"
     return (
-        correlation_matrix(unified, numeric)
+        correlation_matrix(use_all_cores(unified), numeric)
         .where(IS_HIGH)
         .agg(F.expr(f"sort_array(collect_list({pair})) AS pairs"))
         .selectExpr(f"inline(array_append({top}, {total}))")

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import TYPE_CHECKING
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.workspace import materialize, shuffle_partitions
 
+if TYPE_CHECKING:
+    from pyspark.ml.feature import Bucketizer
+
 SLAB = "_slab"
 _CARRY = "_carry"
 _SLABS_PER_PARTITION = 4
@@ -33,6 +36,9 @@ def value_slabs(rows: DataFrame, column: str) -> Bucketizer:
     As in Spark's own range partitioning, the cuts are estimated from a sample. They only balance
     the work: every row gets a slab, and no result depends on where the cuts fall.
     """
+    # Imported here because Python workers load this module too, and MLlib takes seconds to import.
+    from pyspark.ml.feature import Bucketizer
+
     count = slab_count(rows)
     shares = [step / count for step in range(1, count)]
     cuts = rows.sample(_CUT_SAMPLE, seed=0).approxQuantile(column, shares, 0.5 / count)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.column_kinds import refuse_verdict_columns
+from starsieve.functions.text import quoted
 from starsieve.operators import export_profile, exports
 from starsieve.operators.reshape import last_per_key
 from starsieve.plans.catalogs import publish_unified, unified_catalogs
 from starsieve.schema import MISSIONS, OBJECT_KEY, UNIFIED_COLUMNS
+from starsieve.sources import archive
 from starsieve.sources.csv_folder import read_csv_folder
 from starsieve.sources.keyed_table import KeyedTable
 from starsieve.sources.settings import read_column_map, read_label_terms
 from starsieve.sources.sinks import write_table
-from starsieve.sources.tables import read_table
-from starsieve.workspace import materialize, output_folder, run_concurrently
+from starsieve.sources.tables import CATALOG_TABLES, read_table
+from starsieve.workspace import collect_bounded, materialize, output_folder, run_concurrently
 
 
 def _with_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,16 +32,19 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mapped(lines: DataFrame, settings_dir: str) -> DataFrame:
     spark = lines.sparkSession
-    settings = read_column_map(spark, settings_dir), read_label_terms(spark, settings_dir)
-    return exports.map_downloads(*_with_headers(lines), *settings)
+    readers = [partial(read, spark, settings_dir) for read in (read_column_map, read_label_terms)]
+    with_headers, *settings = run_concurrently(spark, [partial(_with_headers, lines), *readers])
+    return exports.map_downloads(*with_headers, *settings)
 
 
 def _unify_lines(lines: DataFrame, settings_dir: str, folder: str) -> DataFrame:
     mapped = materialize(_mapped(lines, settings_dir))
     unified = exports.first_sightings(mapped).selectExpr(*UNIFIED_COLUMNS, "file_id", "line_no")
-    stored = publish_unified(unified, folder)
-    write_table(exports.malformed_lines(mapped), f"{folder}/quarantine.parquet")
-    return stored
+    writes = [
+        partial(publish_unified, unified, folder),
+        partial(write_table, exports.malformed_lines(mapped), f"{folder}/quarantine.parquet"),
+    ]
+    return run_concurrently(lines.sparkSession, writes)[0]
 
 
 def unify_export_files(
@@ -62,6 +69,24 @@ def unify_csv_folder(
     return _unify_lines(read_csv_folder(spark, csv_dir), settings_dir, folder)
 
 
+def import_catalogs(spark: SparkSession, csv_dir: str, tables_dir: str) -> DataFrame:
+    """Set up a folder of tables from each mission's newest CSV download; return the malformed lines.
+
+    Writes the catalogs, and the public archive's settings tables where there are none yet.
+    """
+    lines, headers = _with_headers(read_csv_folder(spark, csv_dir))
+    newest = materialize(last_per_key(headers.where("names IS NOT NULL"), ["mission"], exports.FILE_ORDER))
+    records = materialize(exports.parse_records(exports.split_lines(lines, newest)))
+    for file in collect_bounded(newest, len(MISSIONS)).to_pylist():
+        cells = (f"fields[{index}] AS {quoted(name)}" for index, name in enumerate(file["names"]))
+        rows = records.where(f"file_id = {file['file_id']} AND {exports.IS_GOOD}")
+        path = f"{tables_dir}/{CATALOG_TABLES[file['mission']]}.parquet"
+        write_table(rows.selectExpr("line_no AS row_no", *cells), path)
+    for name, settings in archive.settings_tables(spark).items():
+        settings.write.mode("ignore").parquet(f"{tables_dir}/{name}.parquet")
+    return exports.malformed_lines(records)
+
+
 def read_export_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

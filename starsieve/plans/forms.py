@@ -51,6 +51,11 @@ def form_range_quarantine(
     return stored.select("entry_id", "n_zeroed", "n_below", "n_above", "violations", "clean")
 
 
+def form_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per feature, the entries below and above its range, to find fields that mislead."""
+    return forms.violation_counts(_typed(spark, data_dir), read_feature_specs(spark, data_dir))
+
+
 def point_score_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each entry by counting its plausible values, with a rule-based confidence."""
     scored = rules.point_scores(_typed(spark, data_dir), read_feature_specs(spark, data_dir))

@@ -16,6 +16,7 @@ from starsieve.plans import (
 )
 
 JOBS = (
+    exports.import_catalogs,
     catalogs.unify_catalogs,
     catalogs.catalog_eda_report,
     catalogs.dropped_columns_report,
@@ -85,8 +86,10 @@ JOBS = (
     serving.score_requests_trained_models,
     serving.saved_model_importance,
     serving.served_model_overview,
+    serving.service_feature_guide,
     forms.score_form_entries,
     forms.form_range_quarantine,
+    forms.form_violation_counts,
     forms.point_score_forms,
     forms.rule_reasoning_forms,
     vetting.vet_unlabelled_objects,

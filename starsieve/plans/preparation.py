@@ -14,7 +14,7 @@ from starsieve.sources import files
 from starsieve.sources.sinks import write_csv, write_table
 from starsieve.sources.tables import read_table
 from starsieve.sources.training_csv import read_training_csv
-from starsieve.workspace import collect_bounded, materialize, output_folder
+from starsieve.workspace import collect_bounded, materialize, output_folder, use_all_cores
 
 
 def labelled_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -51,7 +51,8 @@ def missing_rates_by_mission(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all pairs among the label and the features, and mark the redundant ones."""
     rows = training_table.with_parsed_label(read_table(spark, data_dir, "training_rows"))
-    return correlation_matrix(rows, ["label", *FEATURES]).withColumn("high", F.expr(IS_HIGH))
+    matrix = correlation_matrix(use_all_cores(rows), ["label", *FEATURES])
+    return matrix.withColumn("high", F.expr(IS_HIGH))
 
 
 def fit_preprocessor(

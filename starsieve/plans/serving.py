@@ -11,6 +11,7 @@ from starsieve.ml.training import fit_models
 from starsieve.operators import metrics, requests, rules, scoring
 from starsieve.operators.importance import importance_shares
 from starsieve.operators.requests import IS_ACCEPTED, RECORD_KEY
+from starsieve.operators.training_table import feature_summary
 from starsieve.plans.preparation import labelled_rows
 from starsieve.plans.requests import valid_records, validated_requests
 from starsieve.plans.training import COMPACT_LEARNERS
@@ -198,3 +199,18 @@ def served_model_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(demand, "model_name", "left")
         .fillna(0, ["n_requests", "n_records"])
     )
+
+
+def service_feature_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each feature for callers: its meaning, its declared range and its range in training."""
+    declared = read_table(spark, data_dir, "feature_specs").withColumnRenamed("target", "feature")
+    return (
+        feature_summary(labelled_rows(spark, data_dir))
+        .join(declared, "feature", "left")
+        .select(
+            "feature",
+            display_name("feature").alias("display_name"),
+            *("unit", "meaning", "required", "form_min", "form_max"),
+            *("n_finite", "min_value", "median_value", "max_value"),
+        )
+    )

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve.functions.text import nested_literal
 from starsieve.schema import MISSIONS
 from starsieve.workspace import broadcast_if_small, materialize
 
-# A mission's name at the start of a file's own name, or else as the name of its folder.
-_MISSIONS = "|".join(MISSIONS)
-_MISSION_IN_NAME = rf"(?i)/({_MISSIONS})(?![a-z0-9])[^/]*\z"
-_MISSION_AS_FOLDER = rf"(?i)/({_MISSIONS})/[^/]+\z"
+# The names that stand for a mission: its own, and that of its table in the public archive.
+MISSION_NAMES = {
+    **{mission.lower(): mission for mission in MISSIONS},
+    "cumulative": "KEPLER",
+    "k2pandc": "K2",
+    "toi": "TESS",
+}
+_STARTS_FILE_NAME = rf"/({'|'.join(MISSION_NAMES)})(?![a-z0-9/])[^/]*\z"
+_IS_FOLDER_NAME = rf"/({'|'.join(MISSION_NAMES)})/[^/]+\z"
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,11 +37,10 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
             r"regexp_replace(value, r'\A\x{FEFF}', '') AS line",
         )
     )
+    missions = nested_literal(MISSION_NAMES, "map<string, string>")
     mission = F.coalesce(
-        *(
-            F.nullif(F.upper(F.regexp_extract("path", pattern, 1)), F.lit(""))
-            for pattern in (_MISSION_IN_NAME, _MISSION_AS_FOLDER)
-        ),
+        missions[F.regexp_extract(F.lower("path"), _STARTS_FILE_NAME, 1)],
+        missions[F.regexp_extract(F.lower("path"), _IS_FOLDER_NAME, 1)],
         F.raise_error(F.concat(F.lit("no mission is named in "), "path")),
     )
     splits = (

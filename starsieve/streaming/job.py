@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 class StreamingJob(ABC):
     """Started again on the same folder, a job goes on where it stopped and counts no row twice."""
 
+    # Spark settings that the stream starts with, unless the session has chosen its own.
+    default_settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -27,4 +32,12 @@ class StreamingJob(ABC):
         """Run a batch every ``interval``; without one, take in what has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        conf = self.spark.conf
+        unset = [key for key in self.default_settings if conf.get(key, None) is None]
+        try:
+            for key in unset:
+                conf.set(key, self.default_settings[key])
+            return writer.trigger(**trigger).start()
+        finally:
+            for key in unset:
+                conf.unset(key)

@@ -19,6 +19,7 @@ from starsieve.operators.requests import IS_ACCEPTED
 from starsieve.operators.reshape import last_per_key
 from starsieve.schema import RUN_KEY
 from starsieve.sources.keyed_table import KeyedTable
+from starsieve.streaming.dedup import LARGE_STATE_SETTINGS, first_arrivals
 from starsieve.streaming.job import StreamingJob
 
 
@@ -82,6 +83,7 @@ class RequestTraffic(Monitor):
     """Deliveries, requests, refusals and records per hour and endpoint, from a stream of calls."""
 
     keys = ("hour_start", "endpoint")
+    default_settings = LARGE_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, served: Collection[str]) -> None:
         super().__init__(spark, folder)
@@ -89,7 +91,7 @@ class RequestTraffic(Monitor):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.withColumn("hour_start", utc_hour("received_at"))
-        first_seen = requests.validate(deliveries.dropDuplicates(["request_id"]), self._served)
+        first_seen = requests.validate(first_arrivals(deliveries, "request_id"), self._served)
         # Each delivery is one event without a verdict, and each new request one more with it.
         events = first_seen.select(*self.keys, "verdict", "n_records").unionByName(
             deliveries.select(*self.keys), allowMissingColumns=True

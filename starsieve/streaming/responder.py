@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from starsieve.operators import requests, scoring
+from starsieve.streaming.dedup import LARGE_STATE_SETTINGS, first_arrivals
 from starsieve.streaming.job import StreamingJob
 
 RESPONSE_SCHEMA = (
@@ -22,12 +23,14 @@ class Responder(StreamingJob):
     hides the files of a batch that did not finish.
     """
 
+    default_settings = LARGE_STATE_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str, models: scoring.Models) -> None:
         super().__init__(spark, folder)
         self._models = models
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        validated = requests.validate(stream.dropDuplicates(["request_id"]), self._models)
+        validated = requests.validate(first_arrivals(stream, "request_id"), self._models)
         answers = scoring.answer_requests(validated, self._models)
         return (
             answers.where("position > 0 OR status != 200")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +14,7 @@ from starsieve.sources.keyed_table import KeyedTable
 from starsieve.sources.settings import ColumnMap, LabelTerms
 from starsieve.sources.sinks import write_table
 from starsieve.streaming.job import StreamingJob
-from starsieve.workspace import cached
+from starsieve.workspace import cached, run_concurrently
 
 
 class CatalogUnifier(StreamingJob):
@@ -31,8 +33,11 @@ class CatalogUnifier(StreamingJob):
 
     def _store(self, mapped: DataFrame, batch: int) -> None:
         with cached(mapped):
-            self._objects.upsert(unify.first_labelled(mapped), batch)
-            self._evidence.upsert(depth.depth_evidence(mapped, ["mission"]), batch)
+            writes = [
+                partial(self._objects.upsert, unify.first_labelled(mapped), batch),
+                partial(self._evidence.upsert, depth.depth_evidence(mapped, ["mission"]), batch),
+            ]
+            run_concurrently(mapped.sparkSession, writes)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.selectExpr(*UNIFIED_COLUMNS, "row_no").writeStream.foreachBatch(self._store)
@@ -82,9 +87,13 @@ class DownloadTracker(StreamingJob):
             cached(headers),
             cached(exports.map_downloads(lines, headers, self._column_map, self._terms)) as mapped,
         ):
-            write_table(exports.malformed_lines(mapped), f"{self.folder}/quarantine/batch={batch}")
             offers = exports.file_offers(mapped).selectExpr(*self.COLUMNS, "1L AS n_files")
-            self._objects.upsert(self._latest(offers), batch)
+            quarantine = f"{self.folder}/quarantine/batch={batch}"
+            writes = [
+                partial(self._objects.upsert, offers, batch),
+                partial(write_table, exports.malformed_lines(mapped), quarantine),
+            ]
+            run_concurrently(lines.sparkSession, writes)
             # Last, so that a batch that stopped halfway finds its files new when it is repeated.
             self._files_seen.upsert(headers.select("file_id"), batch)
 
