@@ -175,11 +175,12 @@ class AdaBoost(Ensemble):
     wave_size: int = 4
 
     def _wave(self, booster: _Booster) -> Wave:
+        draft = booster.draft
         if booster.stalled:
-            return booster.draft.wave(_WeightedGini(booster.log_scale, 0.0), 1, 1.0)
+            return Wave(draft.binning, _WeightedGini(booster.log_scale, 0.0), draft.seeds(1), 1.0)
         weights = _WeightedGini(booster.log_scale, self.min_class_weight)
         n_trees = max(min(self.wave_size, _MAX_TABLE_BITS // self.max_depth), 1)
-        return booster.draft.wave(weights, n_trees, self.feature_share)
+        return Wave(draft.binning, weights, draft.seeds(n_trees), self.feature_share)
 
     def _joint_table(self, wave: Wave) -> _JointTable:
         cell_of_node = _bottom_places(wave.heap, self.max_depth)[0] << (self.max_depth * wave.tree)

@@ -54,14 +54,6 @@ class Binning:
         """The numbers of the features that are not constant."""
         return np.flatnonzero(np.isfinite(self.edges[:, 0])).astype(np.int16)
 
-    def apply(self, columns: Mapping[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
-        """The bin of each feature on the given rows, after filling in the medians."""
-        bins = np.empty((len(rows), len(self.medians)), np.uint8)
-        for slot, (name, median) in enumerate(self.medians.items()):
-            values = columns[name][rows]
-            bins[:, slot] = self.edges[slot].searchsorted(np.where(np.isfinite(values), values, median))
-        return bins
-
 
 def _edges(feature: Mapping, n_bins: int) -> np.ndarray:
     """Equal-count cuts, and two that give the median, which all gaps take, a bin of its own."""

@@ -1,0 +1,81 @@
+"""The compact form in which one task holds a stretch of training rows for several models."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Iterator, Mapping
+from dataclasses import dataclass, field, replace
+
+import numpy as np
+import pyarrow as pa
+
+from starsieve.ml.binning import Binning, Split
+from starsieve.ml.model import gather
+
+
+@dataclass(frozen=True, eq=False)
+class Shard:
+    """One model's training rows within a block: their bins, labels, random keys and margins."""
+
+    bins: np.ndarray
+    label: np.ndarray
+    key: np.ndarray
+    margin: np.ndarray | float = 0.0
+
+
+@dataclass(frozen=True, eq=False)
+class Block:
+    """Rows stored once, however many models train on them.
+
+    A cell's code is its place among the bin edges of all the models. Each model has a *decoder*,
+    its columns and the bin of each code, which gives exactly what its own edges and medians would.
+    """
+
+    codes: np.ndarray
+    label: np.ndarray
+    key: np.ndarray
+    fold: np.ndarray
+    inner_fold: np.ndarray
+    decoders: Mapping[Split, tuple[list[int], np.ndarray]]
+    margins: Mapping[Split, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def pack(cls, table: pa.Table, binnings: Mapping[Split, Binning]) -> Block:
+        # Sorted, so that a block rebuilt after the loss of an executor adds up the same way.
+        table = table.sort_by("key")
+        edges = {split: dict(zip(one.medians, one.edges)) for split, one in binnings.items()}
+        names = sorted(set().union(*edges.values()))
+        codes, bins, n_codes = [], {split: [] for split in binnings}, 0
+        for name in names:
+            # Missing values sort last, and so get the last code.
+            grid = np.unique(np.concatenate([own.get(name, []) for own in edges.values()]))
+            codes.append(n_codes + grid.searchsorted(table[name].to_numpy()))
+            n_codes += len(grid) + 1
+            for split, binning in binnings.items():
+                values = np.append(grid, binning.medians.get(name, 0.0))
+                bins[split].extend(np.searchsorted(edges[split].get(name, []), values))
+        return cls(
+            codes=np.array(codes, np.min_scalar_type(n_codes)).reshape(-1, len(table)).T.copy(),
+            label=table["label"].to_numpy() == 1,
+            key=table["key"].to_numpy().view(np.uint64),
+            fold=table["fold"].to_numpy().astype(np.int16),
+            inner_fold=table["inner_fold"].to_numpy().astype(np.int8),
+            decoders={
+                split: ([names.index(name) for name in edges[split]], np.array(own, np.uint8))
+                for split, own in bins.items()
+            },
+        )
+
+    def shards(self, splits: Collection[Split]) -> Iterator[tuple[Split, Shard]]:
+        """The shards of those of the splits that this block serves and has rows for."""
+        for split, (columns, bin_of_code) in self.decoders.items():
+            if split not in splits:
+                continue
+            own = np.flatnonzero((self.fold != split.fold) & (self.inner_fold != split.inner_fold))
+            if len(own):
+                bins = gather(bin_of_code, self.codes.take(own, axis=0).take(columns, axis=1))
+                yield split, Shard(bins, self.label[own], self.key[own], self.margins.get(split, 0.0))
+
+    def advanced(self, steps: Mapping[Split, Callable[[np.ndarray], np.ndarray]]) -> Block:
+        """The block with a function of each given model's bins added to that model's margins."""
+        margins = {split: one.margin + steps[split](one.bins) for split, one in self.shards(steps)}
+        return replace(self, margins=margins)

@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from starsieve.ml.binning import Binning, Split
-from starsieve.ml.growth import Criterion, Wave
 from starsieve.ml.model import Model, Trees
 from starsieve.ml.shards import Shards
 from starsieve.schema import DEFAULT_SEED
@@ -46,10 +45,9 @@ class Draft:
     parts: list[Trees] = field(default_factory=list)
     gains: list[np.ndarray] = field(default_factory=list)
 
-    def wave(self, criterion: Criterion, n_trees: int, feature_share: float) -> Wave:
-        """New trees, in which each node weighs a random share of the features."""
-        n_candidates = max(round(feature_share * len(self.binning.splittable)), 1)
-        return Wave(self.binning, criterion, n_trees, n_candidates, self.random)
+    def seeds(self, n_trees: int) -> np.ndarray:
+        """An odd random number for each of the next trees."""
+        return self.random.integers(1 << 64, size=n_trees, dtype=np.uint64) | 1
 
     def add(self, trees: Trees, gain_per_feature: np.ndarray) -> None:
         self.parts.append(trees)

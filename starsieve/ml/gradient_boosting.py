@@ -111,7 +111,7 @@ class BoostedTrees(Ensemble):
         for done in range(0, self.n_rounds, self.wave_size):
             n_trees = min(self.wave_size, self.n_rounds - done)
             waves = {
-                split: draft.wave(losses[split], n_trees, self.feature_share)
+                split: Wave(draft.binning, losses[split], draft.seeds(n_trees), self.feature_share)
                 for split, draft in drafts.items()
             }
             grow(shards, waves, self.max_depth)

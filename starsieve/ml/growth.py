@@ -23,6 +23,13 @@ _LEAST_GAIN = 1e-9
 _NODES_AT_ONCE = 64
 
 
+def _scramble(numbers: np.ndarray) -> np.ndarray:
+    """A well-mixed 64-bit hash of each number (the finaliser of SplitMix64)."""
+    numbers = (numbers ^ (numbers >> 30)) * 0xBF58476D1CE4E5B9
+    numbers = (numbers ^ (numbers >> 27)) * 0x94D049BB133111EB
+    return numbers ^ (numbers >> 31)
+
+
 class Criterion(ABC):
     """What makes a good split, in terms of two amounts ``a`` and ``b`` that add up over rows."""
 
@@ -81,7 +88,10 @@ class Router:
 
 @dataclass(frozen=True, eq=False)
 class BestSplits:
-    """The statistic that finds the best split of each open node among its candidate features."""
+    """The statistic that finds the best split of each open node among its candidate features.
+
+    With ``cut_draws``, fractions between 0 and 1, each candidate may use only the cut they pick.
+    """
 
     router: Router
     criterion: Criterion
@@ -89,7 +99,7 @@ class BestSplits:
     tree_starts: np.ndarray
     candidates: np.ndarray
     n_bins: int
-    seed: int
+    cut_draws: np.ndarray | None
 
     @property
     def nbytes(self) -> int:
@@ -148,8 +158,8 @@ class BestSplits:
         high = np.zeros_like(low)
         high[..., -2::-1] = histogram[..., :0:-1].cumsum(axis=-1)
         allowed = self.criterion.is_large_enough(*low) & self.criterion.is_large_enough(*high)
-        if self.criterion.random_cuts:
-            draw = np.random.default_rng([self.seed, first_slot]).random(allowed.shape[:2])
+        if self.cut_draws is not None:
+            draw = self.cut_draws[:, first_slot : first_slot + allowed.shape[1]]
             drawn = allowed.argmax(axis=-1) + (draw * allowed.sum(axis=-1)).astype(int)
             allowed &= np.arange(self.n_bins) == drawn[..., None]
         cost = self.criterion.cost(*whole)
@@ -166,18 +176,18 @@ class BestSplits:
 
 
 class Wave:
-    """Trees of one model that grow together, with each node's tree, heap number, sums and gain."""
+    """Trees of one model that grow together, with each node's tree, heap number, sums and gain.
+
+    A node's random choices follow from its tree's seed and its own place, so a tree comes out the
+    same in whichever wave it grows.
+    """
 
     def __init__(
-        self,
-        binning: Binning,
-        criterion: Criterion,
-        n_trees: int,
-        n_candidates: int,
-        random: np.random.Generator,
+        self, binning: Binning, criterion: Criterion, seeds: np.ndarray, feature_share: float
     ) -> None:
-        self.binning, self.criterion = binning, criterion
-        self._n_candidates, self._random = n_candidates, random
+        n_trees = len(seeds)
+        self.binning, self.criterion, self._seeds = binning, criterion, seeds
+        self._n_candidates = max(round(feature_share * len(binning.splittable)), 1)
         self.tree = np.arange(n_trees, dtype=np.int32)
         self.heap = np.ones(n_trees, np.int64)
         self.sums = np.zeros((2, n_trees))
@@ -192,16 +202,21 @@ class Wave:
         return self.router.cut == MAX_BINS
 
     def next_level(self) -> BestSplits:
-        features = np.tile(self.binning.splittable, (len(self.open_nodes), 1))
-        candidates = self._random.permuted(features, axis=1)[:, : self._n_candidates]
+        features, tree = self.binning.splittable, self.tree[self.open_nodes]
+        node_seeds = _scramble(self._seeds[tree] + self.heap[self.open_nodes].view(np.uint64))
+        lots = _scramble(node_seeds[:, None] + np.arange(len(features), dtype=np.uint64))
+        winners = lots.argsort(axis=1)[:, : self._n_candidates]
+        cut_draws = None
+        if self.criterion.random_cuts:
+            cut_draws = np.take_along_axis(lots, winners, axis=1).T.astype(np.uint8) / np.float16(256)
         return BestSplits(
             self.router,
             self.criterion,
             self.open_nodes,
-            self.tree[self.open_nodes].searchsorted(np.arange(self.router.n_trees + 1)),
-            np.ascontiguousarray(candidates.T),
+            tree.searchsorted(np.arange(self.router.n_trees + 1)),
+            np.ascontiguousarray(features[winners.T]),
             self.binning.n_bins,
-            int(self._random.integers(1 << 62)),
+            cut_draws,
         )
 
     def deepen(

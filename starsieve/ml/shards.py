@@ -1,11 +1,11 @@
 """Binned training rows spread over the cluster, and sums over them.
 
-Rows are hashed into slices. A *shard* is one slice of one model's training rows, so no task sees
-a whole training set. Learners never touch rows: they ask for additive statistics, which each shard
-measures and Spark adds up. All models of a cross-validation share each such pass.
+Rows are cached in *blocks*, never all in one. A *shard* is one model's view of a block: its own
+training rows in its own bins. Learners do not touch rows. They ask for additive statistics, which
+each shard measures and Spark adds up, and all models of a cross-validation share each such pass.
 
 Training makes hundreds of short passes over cached state. That is the one place where this
-library uses an RDD: a pass costs about half as much as planning a DataFrame query.
+library uses an RDD: a pass over it has about half the fixed cost of a DataFrame query.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from __future__ import annotations
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from typing import Any, Protocol
 
@@ -24,13 +23,12 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.text import quoted
 from starsieve.ml.binning import Binning, Split
-from starsieve.workspace import shared_root, ship_package
+from starsieve.ml.blocks import Block, Shard
+from starsieve.workspace import shared_root, ship_package, use_all_cores
 
-MAX_SLICE_ROWS = 200_000
+BLOCK_ROWS = 100_000
 MIN_SLICE_ROWS = 5_000
-MAX_TASK_ROWS = 2_500_000
 
 # Partial sums up to this size in all are fetched and added directly; larger ones are shuffled.
 MAX_FETCHED_BYTES = 12 << 20
@@ -41,14 +39,6 @@ FAN_IN = 64
 UPDATES_PER_CHECKPOINT = 16
 
 
-@dataclass(frozen=True, eq=False)
-class Shard:
-    bins: np.ndarray
-    label: np.ndarray
-    key: np.ndarray
-    margin: np.ndarray | float = 0.0
-
-
 class Statistic(Protocol):
     """Something to add up over all shards of one model."""
 
@@ -76,57 +66,68 @@ def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.add(left, right, dtype=np.float64)
 
 
-def _layout(n_rows: int, n_models: int, cores: int) -> tuple[int, int]:
-    """How many slices of rows and groups of models to form; each pair is one task."""
+def _totals(parts: Iterable[tuple[Split, np.ndarray]]) -> dict[Split, np.ndarray]:
+    totals: dict[Split, np.ndarray] = {}
+    for split, part in parts:
+        totals[split] = _add(totals[split], part) if split in totals else part
+    return totals
+
+
+def _spread(rows: DataFrame, n_rows: int, n_models: int) -> tuple[DataFrame, int]:
+    """Partition rows for training, and tell into how many groups the models are divided.
+
+    A large table stays where it is. A small one is cut into few slices, since each adds a partial
+    sum per model; to still fill the cores, each slice is copied for every ``group`` of models.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if n_rows >= max(cores, 2) * BLOCK_ROWS:
+        return use_all_cores(rows).withColumn("group", F.lit(0)), 1
     to_fill_cores = min(math.ceil(cores / n_models), n_rows // MIN_SLICE_ROWS)
-    slices = max(2, math.ceil(n_rows / MAX_SLICE_ROWS), to_fill_cores)
-    groups = max(1, cores // slices, math.ceil(n_models * n_rows / slices / MAX_TASK_ROWS))
-    return slices, min(groups, n_models)
+    groups = min(max(cores // max(2, n_rows // BLOCK_ROWS, to_fill_cores), 1), n_models)
+    slices = max(2, min(cores // groups, n_rows // MIN_SLICE_ROWS))
+    copies = rows.withColumn("group", F.expr(f"explode(sequence(0, {groups - 1}))"))
+    task = F.expr(f"int(pmod(key, {slices}) * {groups} + group)")
+    return copies.repartitionById(slices * groups, task), groups
+
+
+def _in_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= block_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 class Shards:
     """The shards of several models. ``update`` changes this object only, not its forks."""
 
-    def __init__(self, shards: RDD, n_slices: int, binnings: Mapping[Split, Binning]) -> None:
+    def __init__(self, blocks: RDD, n_groups: int, binnings: Mapping[Split, Binning]) -> None:
         self.binnings = binnings
-        self._shards = shards
-        self._n_slices = n_slices
+        self._blocks = blocks
+        self._n_groups = n_groups
+        self._n_slices = blocks.getNumPartitions() // n_groups
         self._cached: list[RDD] = []
         self._updates = 0
 
     @classmethod
-    def build(
-        cls, rows: DataFrame, features: Sequence[str], binnings: Mapping[Split, Binning]
-    ) -> Shards:
-        """Slice and bin rows that have ``key``, ``label``, ``fold``, ``inner_fold`` and features."""
-        spark = rows.sparkSession
-        shared_root(spark)
-        ship_package(spark)
+    def build(cls, rows: DataFrame, binnings: Mapping[Split, Binning]) -> Shards:
+        """Bin rows that have ``key``, ``label``, ``fold``, ``inner_fold`` and the features."""
+        shared_root(rows.sparkSession)
+        ship_package(rows.sparkSession)
         n_rows = max(binning.n_rows for binning in binnings.values())
-        slices, groups = _layout(n_rows, len(binnings), spark.sparkContext.defaultParallelism)
+        spread, groups = _spread(rows, n_rows, len(binnings))
+        block_rows = BLOCK_ROWS
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not (received := list(batches)):
-                return
-            # Sorted, so that a slice rebuilt after the loss of an executor adds up the same way.
-            table = pa.Table.from_batches(received).sort_by("key")
-            columns = {name: table[name].to_numpy() for name in table.column_names}
-            for split, binning in list(binnings.items())[columns["group"][0] :: groups]:
-                own = np.flatnonzero(
-                    (columns["fold"] != split.fold) & (columns["inner_fold"] != split.inner_fold)
-                )
-                if len(own):
-                    label, key = columns["label"][own] == 1, columns["key"][own].view(np.uint64)
-                    packed = pickle.dumps((split, Shard(binning.apply(columns, own), label, key)))
-                    yield pa.record_batch({"shard": [packed]})
-
-        packed = (
-            rows.select("key", "label", "fold", "inner_fold", *map(quoted, features))
-            .withColumn("group", F.expr(f"explode(sequence(0, {groups - 1}))"))
-            .repartitionById(slices * groups, F.expr(f"int(pmod(key, {slices}) * {groups} + group)"))
-            .mapInArrow(pack, "shard binary")
-        )
-        shards = cls(packed.rdd.map(lambda row: pickle.loads(row.shard)), slices, binnings)
+            for table in _in_blocks(batches, block_rows):
+                own = dict(list(binnings.items())[table["group"][0].as_py() :: groups])
+                yield pa.record_batch({"block": [pickle.dumps(Block.pack(table, own))]})
+
+        blocks = spread.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+        shards = cls(blocks, groups, binnings)
         shards._cache()
         return shards
 
@@ -137,63 +138,62 @@ class Shards:
         while self._cached:
             self._cached.pop().unpersist()
 
+    @property
+    def models_per_task(self) -> int:
+        return math.ceil(len(self.binnings) / self._n_groups)
+
     def fork(self, splits: Sequence[Split]) -> Shards:
-        """A view of the same cached shards, for one learner and the splits that it is to fit."""
-        return Shards(self._shards, self._n_slices, {split: self.binnings[split] for split in splits})
+        """A view of the same cached blocks, for one learner and the splits that it is to fit."""
+        binnings = {split: self.binnings[split] for split in splits}
+        return Shards(self._blocks, self._n_groups, binnings)
 
     def _cache(self) -> None:
-        self._cached.append(self._shards.persist(StorageLevel.MEMORY_AND_DISK))
+        self._cached.append(self._blocks.persist(StorageLevel.MEMORY_AND_DISK))
         if len(self._cached) > 2:
             self._cached.pop(0).unpersist()
 
     def update(self, steps: Mapping[Split, Callable[[np.ndarray], np.ndarray]]) -> None:
-        """Add a function of the bins to each model's margins, and drop the models left out."""
-        shared = self._shards.context.broadcast(steps)
-
-        def advance(entries: Iterator[tuple[Split, Shard]]) -> Iterator[tuple[Split, Shard]]:
-            for split, shard in entries:
-                if step := shared.value.get(split):
-                    yield split, replace(shard, margin=shard.margin + step(shard.bins))
-
-        self._shards = self._shards.mapPartitions(advance)
+        """Add a function of the bins to each model's margins, as part of the next pass."""
+        shared = self._blocks.context.broadcast(steps)
+        self._blocks = self._blocks.map(lambda block: block.advanced(shared.value))
         self._cache()
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            self._shards.checkpoint()
+            self._blocks.checkpoint()
 
     def compute(self, statistics: Mapping[Split, Statistic]) -> dict[Split, Any]:
-        """Add up one statistic per model, in one pass over the shards."""
+        """Add up one statistic per model, in one pass over the blocks."""
+        groups = self._n_groups
 
-        def measure(task: int, entries: Iterator[tuple[Split, Shard]]) -> Iterator[tuple]:
+        def measure(task: int, blocks: Iterator[Block]) -> Iterator[tuple]:
             _settle_worker()
-            for split, shard in entries:
-                if split in statistics:
-                    yield (split, task), statistics[split].measure(shard)
+            totals = _totals(
+                (split, statistics[split].measure(shard))
+                for block in blocks
+                for split, shard in block.shards(statistics)
+            )
+            return (((split, task // groups), total) for split, total in totals.items())
 
         def finish(split: Split, total: np.ndarray) -> tuple[Split, Any]:
             return split, statistics[split].finish(np.asarray(total, np.float64))
 
-        parts = self._shards.mapPartitionsWithIndex(measure)
+        parts = self._blocks.mapPartitionsWithIndex(measure)
         if self._n_slices * sum(one.nbytes for one in statistics.values()) <= MAX_FETCHED_BYTES:
-            totals: dict[Split, np.ndarray] = {}
-            for (split, _), part in parts.collect():
-                totals[split] = _add(totals[split], part) if split in totals else part
+            totals = _totals((split, part) for (split, _), part in parts.collect())
             return dict(finish(*entry) for entry in totals.items())
         sums = self._tree_sum(parts, list(statistics))
         return sums.map(lambda entry: finish(entry[0][0], entry[1])).collectAsMap()
 
     def _tree_sum(self, parts: RDD, splits: list[Split]) -> RDD:
-        """Add parts keyed by split and task in as many shuffles as ``FAN_IN`` calls for."""
+        """Add parts keyed by split and slice, in as many shuffles as ``FAN_IN`` calls for."""
         numbers = {split: number for number, split in enumerate(splits)}
-        remaining, span = self._n_slices, parts.getNumPartitions() // self._n_slices * FAN_IN
+        remaining, fan_in = self._n_slices, FAN_IN
         while remaining > 1:
-            remaining = math.ceil(remaining / FAN_IN)
-            parts = parts.map(
-                lambda entry, span=span: ((entry[0][0], entry[0][1] // span), entry[1])
-            ).reduceByKey(
+            remaining = math.ceil(remaining / fan_in)
+            merged = parts.map(lambda entry: ((entry[0][0], entry[0][1] // fan_in), entry[1]))
+            parts = merged.reduceByKey(
                 _add,
-                min(len(splits) * remaining, parts.context.defaultParallelism),
+                min(len(splits), parts.context.defaultParallelism) * remaining,
                 lambda key: key[1] * len(numbers) + numbers[key[0]],
             )
-            span = FAN_IN
         return parts

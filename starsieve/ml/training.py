@@ -55,7 +55,7 @@ def _prepare(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _shard(rows: DataFrame, features: Sequence[str], splits: Sequence[Split], n_bins: int) -> Shards:
-    return Shards.build(rows, features, learn_binnings(rows, features, splits, n_bins))
+    return Shards.build(rows, learn_binnings(rows, features, splits, n_bins))
 
 
 def _fit_ensemble(ensemble: Ensemble, shards: Shards, splits: set[Split]) -> dict[Split, Model]:

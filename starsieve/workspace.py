@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -29,6 +30,7 @@ MAX_COLLECTED_ROWS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
 
 _PACKAGE_ARCHIVE = "starsieve-code.zip"
+_SHIPPING = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -117,15 +119,17 @@ def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) ->
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers."""
-    context = spark.sparkContext
-    package = Path(__file__).parent
-    submitted_as_archive = not package.is_dir()
-    if submitted_as_archive or any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir():
+        # It was submitted as an archive, which Spark has shipped already.
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{new_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{new_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)

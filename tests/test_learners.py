@@ -22,7 +22,7 @@ from starsieve.schema import FEATURES
 from starsieve.workspace import local_frame
 from tests.brute_force import evaluation, preparation, scoring
 from tests.brute_force.basics import grouped
-from tests.helpers import rows_of, table, with_tables
+from tests.helpers import rows_of, settings, table, with_tables
 
 SMALL = {
     "boosted": BoostedTrees(n_rounds=16, wave_size=8, max_depth=3),
@@ -154,9 +154,9 @@ def test_bins_hold_equal_counts_of_the_training_rows_only(spark):
     binning = learn_binnings(frame, FEATURES, [Split(1)], 12)[Split(1)]
     assert (binning.negatives, binning.positives) == (500, 500)
     assert binning.medians == {"mes": 1.0, "snr": (499**2 + 500**2) / 2}
-    bins = binning.apply({n: np.array([r[n] for r in rows]) for n in rows[0]}, np.arange(1000))
-    assert np.bincount(bins[:, 0]).tolist() == [1, 999]
-    assert set(np.bincount(bins[:, 1])) <= {0, 100}
+    mes, snr = ([row[name] for row in rows[:1000]] for name in binning.medians)
+    assert np.bincount(binning.edges[0].searchsorted(mes)).tolist() == [1, 999]
+    assert set(np.bincount(binning.edges[1].searchsorted(snr))) <= {0, 100}
 
 
 def test_a_held_out_fold_never_reaches_its_model(spark, tiny_dir):
@@ -182,11 +182,13 @@ def test_shuffled_labels_cannot_be_learned(spark, sample_dir):
 def test_forests_do_not_depend_on_how_rows_are_sliced_or_sums_are_added(spark, tiny_dir, monkeypatch):
     rows, forests = labelled_rows(spark, tiny_dir), {name: SMALL[name] for name in ("forest", "extra")}
     on_two_slices = fit_models(rows, forests)
-    monkeypatch.setattr(shards, "MAX_SLICE_ROWS", 30)
+    monkeypatch.setattr(shards, "BLOCK_ROWS", 1)
     monkeypatch.setattr(shards, "MAX_FETCHED_BYTES", 0)
     monkeypatch.setattr(shards, "FAN_IN", 3)
-    for name, model in fit_models(rows.repartition(5), forests).items():
-        assert_same_model(model, on_two_slices[name])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        on_many_blocks = fit_models(rows, forests)
+    for name in forests:
+        assert_same_model(on_many_blocks[name], on_two_slices[name])
 
 
 def test_training_survives_the_loss_of_all_cached_state(spark, tiny_dir, monkeypatch):
