@@ -10,10 +10,11 @@ from typing import NamedTuple
 import numpy as np
 
 from starsieve.ml.binning import Split
+from starsieve.ml.blocks import Shard
 from starsieve.ml.ensemble import TINY, Draft, Ensemble, gini_cost
 from starsieve.ml.growth import Criterion, Router, Wave, grow
 from starsieve.ml.model import Model
-from starsieve.ml.shards import Shard, Shards
+from starsieve.ml.shards import Shards
 
 # A leaf's share of a label is kept this far from 0 and 1.
 SHARE_CLIP = 2.0**-52
@@ -45,8 +46,9 @@ class _WeightedGini(Criterion):
     log_scale: float
     min_class_weight: float
 
-    def amounts(self, shard: Shard) -> tuple[np.ndarray]:
-        return (np.exp((1.0 - 2.0 * shard.label) * shard.margin - self.log_scale),)
+    def amounts(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        weight = np.exp((1.0 - 2.0 * shard.label) * shard.margin - self.log_scale)
+        return weight * ~shard.label, weight * shard.label
 
     def cost(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return gini_cost(a, b)
@@ -75,13 +77,12 @@ class _JointTable:
         return 32 * self.n_cells
 
     def measure(self, shard: Shard) -> np.ndarray:
-        cell = self.router.total(self.cell_of_node, shard.bins) + self.n_cells * shard.label
-        amounts = (*self.weights.amounts(shard), None)
-        return np.concatenate([np.bincount(cell, amount, 2 * self.n_cells) for amount in amounts])
+        cell = self.router.total(self.cell_of_node, shard.bins)
+        amounts = (*self.weights.amounts(shard), ~shard.label, shard.label)
+        return np.array([np.bincount(cell, amount, self.n_cells) for amount in amounts])
 
-    def finish(self, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def finish(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cells with rows, and their weights of labels 0 and 1 followed by their counts."""
-        table = total.reshape(4, -1)
         cells = np.flatnonzero(table[2] + table[3])
         return cells, table.take(cells, axis=1)
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.text import quoted
 from starsieve.ml.binning import Binning, Split
+from starsieve.ml.blocks import Shard
 from starsieve.ml.ensemble import Ensemble
 from starsieve.ml.growth import Criterion, Router, Wave, grow
 from starsieve.ml.model import Model, sigmoid
-from starsieve.ml.shards import Shard, Shards
+from starsieve.ml.shards import Shards
 from starsieve.operators.folds import POSITIVE_WEIGHT_EPSILON
 from starsieve.workspace import ship_package
 

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 
 from starsieve.ml.binning import MAX_BINS, Binning, Split
+from starsieve.ml.blocks import Shard
 from starsieve.ml.model import LEAF, Trees, gather, tree_groups
-from starsieve.ml.shards import Shard, Shards
+from starsieve.ml.shards import Shards
 
 # A split must gain more than this share of its node's cost, so that rounding causes none.
 _LEAST_GAIN = 1e-9
@@ -37,8 +38,8 @@ class Criterion(ABC):
     whole_numbers = False
 
     @abstractmethod
-    def amounts(self, shard: Shard) -> tuple[np.ndarray, ...]:
-        """Each row's two amounts; or one, which counts as ``a`` for label 0 and ``b`` for 1."""
+    def amounts(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's two amounts."""
 
     def draws(self, shard: Shard, trees: slice) -> np.ndarray | None:
         """How often each tree takes each row; None for once."""
@@ -96,7 +97,6 @@ class BestSplits:
     router: Router
     criterion: Criterion
     open_nodes: np.ndarray
-    tree_starts: np.ndarray
     candidates: np.ndarray
     n_bins: int
     cut_draws: np.ndarray | None
@@ -105,42 +105,38 @@ class BestSplits:
     def nbytes(self) -> int:
         return (3 if self.criterion.whole_numbers else 8) * self.candidates.size * self.n_bins
 
-    def _open_pairs(self, shard: Shard) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list]]:
-        """Per group of trees: its open nodes, and row, node and amounts of the rows in them."""
-        n_rows, amounts = len(shard.bins), self.criterion.amounts(shard)
+    def _open_pairs(self, shard: Shard) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For a group of trees at a time: each row in an open node, that node and its amounts."""
+        n_rows, (a, b) = len(shard.bins), self.criterion.amounts(shard)
+        # As one complex number, both amounts are moved and added in a single step.
+        amounts = a + 1j * b
         slot_of = np.full(len(self.router.low), -1)
         slot_of[self.open_nodes] = np.arange(len(self.open_nodes))
         groups = list(tree_groups(self.router.n_trees, n_rows))
         all_trees, all_rows = np.divmod(np.arange(groups[0].stop * n_rows), n_rows)
         for trees in groups:
-            slots = slice(self.tree_starts[trees.start], self.tree_starts[trees.stop])
-            if slots.start == slots.stop:
-                continue
             draws = self.criterion.draws(shard, trees)
             n_pairs = (trees.stop - trees.start) * n_rows
             pairs = slice(n_pairs) if draws is None else np.flatnonzero(draws > 0)
             row, tree = all_rows[pairs], all_trees[pairs] + trees.start
             slot = gather(slot_of, self.router.descend(shard.bins, row, tree))
             live = np.flatnonzero(slot >= 0)
-            row, slot = gather(row, live), gather(slot, live) - slots.start
-            own = [gather(amount, row) for amount in amounts]
+            row = gather(row, live)
+            own = gather(amounts, row)
             if draws is not None:
-                own = [amount * gather(draws, gather(pairs, live)) for amount in own]
-            yield slots, row, slot, own
+                own *= gather(draws, gather(pairs, live))
+            yield row, gather(slot, live), own
 
     def measure(self, shard: Shard) -> np.ndarray:
         """Both amounts by candidate, open node and bin."""
-        histogram = np.zeros((2, *self.candidates.shape, self.n_bins), np.float32)
+        sums = np.zeros((*self.candidates.shape, self.n_bins), complex)
         cells, candidates = shard.bins.ravel(), self.candidates.astype(np.intp)
-        for slots, row, slot, amounts in self._open_pairs(shard):
-            size = (slots.stop - slots.start) * self.n_bins
+        for row, slot, amounts in self._open_pairs(shard):
             row_starts, first_bin = row * shard.bins.shape[1], slot * self.n_bins
-            if len(amounts) == 1:
-                first_bin, size = first_bin + size * gather(shard.label, row), 2 * size
-            for turn, features in enumerate(candidates[:, slots]):
+            for features, own_sums in zip(candidates, sums, strict=True):
                 place = first_bin + gather(cells, row_starts + gather(features, slot))
-                sums = np.concatenate([np.bincount(place, amount, size) for amount in amounts])
-                histogram[:, turn, slots] = sums.reshape(2, -1, self.n_bins)
+                np.add.at(own_sums.ravel(), place, amounts)
+        histogram = np.array([sums.real, sums.imag], np.float32)
         if self.criterion.whole_numbers:
             return histogram.astype(np.min_scalar_type(int(histogram.max())))
         return histogram
@@ -213,7 +209,6 @@ class Wave:
             self.router,
             self.criterion,
             self.open_nodes,
-            tree.searchsorted(np.arange(self.router.n_trees + 1)),
             np.ascontiguousarray(features[winners.T]),
             self.binning.n_bins,
             cut_draws,
