@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from starsieve.functions.numbers import NUMBER_PATTERN
 from starsieve.schema import DEFAULT_MODEL, FEATURES
 
-_RECORD = pa.struct({"features": pa.list_(pa.float64()), "strays": pa.map_(pa.string(), pa.float64())})
+_RECORD = pa.struct(
+    {"features": pa.list_(pa.float64()), "strays": pa.map_(pa.string(), pa.float64())}
+)
 _RESULT = pa.struct({"fault": pa.string(), "model_name": pa.string(), "records": pa.list_(_RECORD)})
 
 _NUMBER = re.compile(NUMBER_PATTERN, re.ASCII)

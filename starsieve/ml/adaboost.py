@@ -101,7 +101,11 @@ def _half_log_odds(weights: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _Booster:
-    """The rounds of one model so far, each as its wave, its tree and the sums at its leaves."""
+    """The rounds of one model so far, each as its wave, its tree and the sums at its leaves.
+
+    ``log_scale`` is the logarithm of what makes the row weights sum to 1. The model is ``stalled``
+    if no tree of its last wave was of use; the next one is then grown without restrictions.
+    """
 
     draft: Draft
     depth: int
@@ -111,7 +115,7 @@ class _Booster:
     rounds: list[tuple[Wave, int, np.ndarray]] = field(default_factory=list)
 
     def play(self, wave: Wave, cells: np.ndarray, table: np.ndarray) -> np.ndarray:
-        """Play a round with each useful tree of a wave; return what each node adds to the margin."""
+        """Play a round with each useful tree; return what each node adds to the margin."""
         width = 1 << self.depth
         steps = np.zeros((wave.router.n_trees, width))
         played = np.zeros(wave.router.n_trees, bool)
@@ -129,6 +133,7 @@ class _Booster:
             self.rounds.append((wave, tree, sums))
             self.rounds_left -= 1
             if cost == 0:
+                # Every leaf is pure: the tree makes no error.
                 self.rounds_left = 0
             if ((sums[0] == 0) != (sums[1] == 0)).any():
                 # A pure leaf takes nearly all weight off its rows, which outdates the other trees.
@@ -141,17 +146,18 @@ class _Booster:
         return values
 
     def trace(self) -> Iterator[Node]:
-        binning = self.draft.binning
+        names, edges = list(self.draft.binning.medians), self.draft.binning.edges
         for round_no, (wave, tree, sums) in enumerate(self.rounds, 1):
             starts, ends = _bottom_places(wave.heap, self.depth)
             for node in np.flatnonzero(wave.tree == tree):
-                negative, positive, negatives, positives = sums[:, starts[node] : ends[node]].sum(axis=1)
-                feature, cut, is_leaf = wave.router.feature[node], wave.router.cut[node], wave.is_leaf[node]
+                covered = sums[:, starts[node] : ends[node]]
+                negative, positive, negatives, positives = covered.sum(axis=1)
+                feature, cut = wave.router.feature[node], wave.router.cut[node]
                 yield Node(
                     round_no=round_no,
                     node=int(wave.heap[node]),
-                    feature=None if is_leaf else list(binning.medians)[feature],
-                    threshold=None if is_leaf else float(binning.edges[feature, cut]),
+                    feature=None if wave.is_leaf[node] else names[feature],
+                    threshold=None if wave.is_leaf[node] else float(edges[feature, cut]),
                     n_rows=int(negatives + positives),
                     positives=int(positives),
                     weight=float(negative + positive),
@@ -165,8 +171,9 @@ class AdaBoost(Ensemble):
 
     A wave of ``wave_size`` trees is shaped at once, each node from a random ``feature_share`` of
     the features. They then serve the next rounds in turn, each with leaf values from that round's
-    exact weights; one that no longer lowers the impurity is skipped. With a ``wave_size`` and ``feature_share`` of 1, this is the textbook method.
-    Boosting stops early only if a tree makes no error.
+    exact weights; one that no longer lowers the impurity is skipped. With a ``wave_size`` and
+    ``feature_share`` of 1, this is the textbook method. Boosting stops early only if a tree makes
+    no error.
     """
 
     n_rounds: int = 200
@@ -195,7 +202,9 @@ class AdaBoost(Ensemble):
         }
         while waves := {s: self._wave(one) for s, one in boosters.items() if one.rounds_left}:
             grow(shards, waves, self.max_depth)
-            tables = shards.compute({split: self._joint_table(wave) for split, wave in waves.items()})
+            tables = shards.compute(
+                {split: self._joint_table(wave) for split, wave in waves.items()}
+            )
             shards.update(
                 {
                     split: partial(wave.router.total, boosters[split].play(wave, *tables[split]))

@@ -73,7 +73,8 @@ class Block:
             own = np.flatnonzero((self.fold != split.fold) & (self.inner_fold != split.inner_fold))
             if len(own):
                 bins = gather(bin_of_code, self.codes.take(own, axis=0).take(columns, axis=1))
-                yield split, Shard(bins, self.label[own], self.key[own], self.margins.get(split, 0.0))
+                margin = self.margins.get(split, 0.0)
+                yield split, Shard(bins, self.label[own], self.key[own], margin)
 
     def advanced(self, steps: Mapping[Split, Callable[[np.ndarray], np.ndarray]]) -> Block:
         """The block with a function of each given model's bins added to that model's margins."""

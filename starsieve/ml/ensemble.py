@@ -1,11 +1,13 @@
-"""What all tree ensembles have in common."""
+"""What all learners have in common."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from starsieve.ml.binning import Binning, Split
 from starsieve.ml.model import Model, Trees
@@ -16,9 +18,21 @@ from starsieve.schema import DEFAULT_SEED
 TINY = float(np.finfo(float).tiny)
 
 
+class Learner(ABC):
+    """Anything that makes models from fitted tree ensembles."""
+
+    @abstractmethod
+    def needs(self, folds: Sequence[int]) -> dict[Ensemble, list[Split]]:
+        """The ensembles to fit, and on which rows, for models that hold out the given folds."""
+
+    @abstractmethod
+    def assemble(self, rows: DataFrame, folds: Sequence[int], fitted: Fitted) -> dict[int, Model]:
+        """Each fold's model, once the ensembles that it needs are fitted."""
+
+
 @dataclass(frozen=True, kw_only=True)
-class Ensemble(ABC):
-    """The settings of a learner. Equal settings are fitted once when several models need them."""
+class Ensemble(Learner):
+    """The settings of a tree learner. Equal settings are fitted once, however many need them."""
 
     seed: int = DEFAULT_SEED
 
@@ -26,6 +40,12 @@ class Ensemble(ABC):
     def fit(self, shards: Shards) -> dict[Split, Model]:
         """One model per split of the shards, all fitted in the same passes."""
 
+    def needs(self, folds: Sequence[int]) -> dict[Ensemble, list[Split]]:
+        return {self: [Split(fold) for fold in folds]}
+
+    def assemble(self, rows: DataFrame, folds: Sequence[int], fitted: Fitted) -> dict[int, Model]:
+        return {fold: fitted[self][Split(fold)] for fold in folds}
+
     def drafts(self, shards: Shards) -> dict[Split, Draft]:
         """An empty model per split, with random numbers that do not depend on the other splits."""
         return {
@@ -36,6 +56,9 @@ class Ensemble(ABC):
         }
 
 
+Fitted = Mapping[Ensemble, Mapping[Split, Model]]
+
+
 @dataclass
 class Draft:
     """A model while its trees are being added."""

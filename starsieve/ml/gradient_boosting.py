@@ -71,7 +71,8 @@ class _LineSearch:
         steps = np.zeros(len(slopes))
         for tree, curvature in enumerate(overlaps.diagonal() + self.penalties):
             if curvature > 0:
-                steps[tree] = self.learning_rate * (slopes[tree] - overlaps[tree] @ steps) / curvature
+                slope_left = slopes[tree] - overlaps[tree] @ steps
+                steps[tree] = self.learning_rate * slope_left / curvature
         return steps
 
 
@@ -121,11 +122,13 @@ class BoostedTrees(Ensemble):
             for split, steps in shards.compute(searches).items():
                 wave = waves[split]
                 values = searches[split].leaf_values * steps[wave.tree]
-                drafts[split].add(wave.to_trees(values), wave.importances(wave.gain * steps[wave.tree] ** 2))
+                gains = wave.gain * steps[wave.tree] ** 2
+                drafts[split].add(wave.to_trees(values), wave.importances(gains))
                 updates[split] = partial(wave.router.total, values)
             shards.update(updates)
         return {
-            split: draft.finish("logistic", losses[split].intercept) for split, draft in drafts.items()
+            split: draft.finish("logistic", losses[split].intercept)
+            for split, draft in drafts.items()
         }
 
 
@@ -138,10 +141,13 @@ def staged_log_loss(rows: DataFrame, model: Model, group: str) -> DataFrame:
         boosted = shared.value
         losses, sizes = np.zeros((2, len(boosted.trees))), np.zeros(2, int)
         for batch in batches:
-            columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            columns = {
+                name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names
+            }
             side, sign = columns[group].astype(int), 1.0 - 2.0 * columns["label"]
             margin = np.full(len(batch), boosted.intercept)
-            for index, leaves in enumerate(boosted.trees.leaf_values(boosted.matrix(columns, len(batch)))):
+            values = boosted.matrix(columns, len(batch))
+            for index, leaves in enumerate(boosted.trees.leaf_values(values)):
                 margin += leaves
                 losses[:, index] += np.bincount(side, np.logaddexp(0.0, sign * margin), 2)
             sizes += np.bincount(side, minlength=2)

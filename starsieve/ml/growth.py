@@ -32,7 +32,11 @@ def _scramble(numbers: np.ndarray) -> np.ndarray:
 
 
 class Criterion(ABC):
-    """What makes a good split, in terms of two amounts ``a`` and ``b`` that add up over rows."""
+    """What makes a good split, in terms of two amounts ``a`` and ``b`` that add up over rows.
+
+    With ``random_cuts``, a node tries one random cut per feature instead of all. Sums that are
+    ``whole_numbers`` are sent in the narrowest type that holds them.
+    """
 
     random_cuts = False
     whole_numbers = False
@@ -71,7 +75,8 @@ class Router:
         """The node that each pair of row and tree has reached."""
         cells, row_starts, node = bins.ravel(), row * bins.shape[1], tree
         for _ in range(self.depth):
-            is_high = gather(cells, row_starts + gather(self.feature, node)) > gather(self.cut, node)
+            value = gather(cells, row_starts + gather(self.feature, node))
+            is_high = value > gather(self.cut, node)
             node = np.add(gather(self.low, node), is_high, dtype=np.intp)
         return node
 
@@ -142,7 +147,7 @@ class BestSplits:
         return histogram
 
     def finish(self, histogram: np.ndarray) -> list[np.ndarray]:
-        """For the open nodes that gain from a split: their feature, cut, gain and children's sums."""
+        """For the open nodes worth splitting: slot, feature, cut, gain and children's sums."""
         starts = range(0, len(self.open_nodes), _NODES_AT_ONCE)
         found = [self._search(histogram[:, :, at : at + _NODES_AT_ONCE], at) for at in starts]
         return [np.concatenate(parts, axis=-1) for parts in zip(*found, strict=True)]
@@ -168,7 +173,8 @@ class BestSplits:
         slot = np.flatnonzero(best_gain > 0)
         turn, cut = np.divmod(best[slot], self.n_bins)
         sums = np.stack([low[:, turn, slot, cut], high[:, turn, slot, cut]], axis=-1).reshape(2, -1)
-        return first_slot + slot, self.candidates[turn, first_slot + slot], cut, best_gain[slot], sums
+        feature = self.candidates[turn, first_slot + slot]
+        return first_slot + slot, feature, cut, best_gain[slot], sums
 
 
 class Wave:
@@ -204,7 +210,8 @@ class Wave:
         winners = lots.argsort(axis=1)[:, : self._n_candidates]
         cut_draws = None
         if self.criterion.random_cuts:
-            cut_draws = np.take_along_axis(lots, winners, axis=1).T.astype(np.uint8) / np.float16(256)
+            last_bytes = np.take_along_axis(lots, winners, axis=1).T.astype(np.uint8)
+            cut_draws = last_bytes / np.float16(256)
         return BestSplits(
             self.router,
             self.criterion,
@@ -215,7 +222,12 @@ class Wave:
         )
 
     def deepen(
-        self, slot: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray, sums: np.ndarray
+        self,
+        slot: np.ndarray,
+        feature: np.ndarray,
+        cut: np.ndarray,
+        gain: np.ndarray,
+        sums: np.ndarray,
     ) -> None:
         parents, old = self.open_nodes[slot], self.router
         children = len(self.tree) + np.arange(2 * len(parents), dtype=np.int32)
@@ -250,7 +262,8 @@ class Wave:
             nodes = nodes[kept[self.tree[nodes]]]
         place = np.empty(len(self.tree), np.int32)
         place[nodes] = np.arange(len(nodes))
-        inner, feature, low = ~self.is_leaf[nodes], self.router.feature[nodes], self.router.low[nodes]
+        inner = ~self.is_leaf[nodes]
+        feature, low = self.router.feature[nodes], self.router.low[nodes]
         threshold = np.zeros(len(nodes))
         threshold[inner] = self.binning.edges[feature[inner], self.router.cut[nodes][inner]]
         return Trees(

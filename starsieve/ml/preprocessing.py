@@ -30,7 +30,10 @@ class NumericPreprocessorModel(Model, HasInputCols, DefaultParamsReadable, Defau
 
     fills = Param(Params._dummy(), "fills", "a fill per input column", TypeConverters.toListFloat)
     droppedCols = Param(
-        Params._dummy(), "droppedCols", "columns without a finite value", TypeConverters.toListString
+        Params._dummy(),
+        "droppedCols",
+        "columns without a finite value",
+        TypeConverters.toListString,
     )
     keepInfinite = Param(
         Params._dummy(), "keepInfinite", "leave infinities unfilled", TypeConverters.toBoolean
@@ -92,7 +95,9 @@ class NumericPreprocessor(Estimator, HasInputCols, DefaultParamsReadable, Defaul
             if isinstance(field.dataType, NumericType) and field.name not in _NEVER_FEATURES
         ]
         columns = self.getInputCols() if self.isSet(self.inputCols) else numeric
-        doubles = dataset.selectExpr(*(f"double({name}) AS {name}" for name in map(quoted, columns)))
+        doubles = dataset.selectExpr(
+            *(f"double({name}) AS {name}" for name in map(quoted, columns))
+        )
         strategy = self.getOrDefault(self.strategy)
         summary = collect_bounded(feature_summary(doubles, columns, [strategy]), len(columns))
         return NumericPreprocessorModel.from_summary(summary.to_pylist(), strategy)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from starsieve.ml.training import Learner, fit_folds, out_of_fold_scores, with_oof_prediction
+from starsieve.ml.ensemble import Learner
+from starsieve.ml.model import Model
+from starsieve.ml.training import fit_folds, out_of_fold_scores, with_oof_prediction
 from starsieve.operators.folds import shuffled_folds
 from starsieve.schema import DEFAULT_SEED, FEATURES
 from starsieve.sources import files
@@ -39,7 +43,9 @@ class ResumableCrossValidation:
     def _fingerprint(self) -> dict:
         # A hash passes over nulls, so they are spelled out to tell which feature is missing.
         cells = ", ".join(f"coalesce({name}, double('nan'))" for name in FEATURES)
-        data = self._rows.selectExpr("count(*)", f"bit_xor(xxhash64(row_id, label, {cells}))").first()
+        data = self._rows.selectExpr(
+            "count(*)", f"bit_xor(xxhash64(row_id, label, {cells}))"
+        ).first()
         return {
             "data": list(data),
             "learner": repr(self._learner),
@@ -72,18 +78,25 @@ class ResumableCrossValidation:
         ]
 
     def run(self, max_folds: int | None = None) -> None:
-        """Fit and store the unfinished folds, or only so many of them. A half-written one is redone."""
+        """Fit and store the unfinished folds, or so many of them. A half-written one is redone."""
         attempt = self._begin_attempt()
         open_folds = sorted(set(range(self._n_folds)) - set(self.finished_folds()))[:max_folds]
         for start in range(0, len(open_folds), self._folds_at_once):
             folds = open_folds[start : start + self._folds_at_once]
-            for fold, model in fit_folds(self._rows, {"": self._learner}, folds)[""].items():
-                held_out = self._rows.where(f"fold = {fold}")
-                scored = with_oof_prediction(out_of_fold_scores(held_out, {"oof_score": {fold: model}}))
-                columns = ("row_id", "label", "fold", f"{attempt} AS attempt", "oof_pred", "oof_score")
-                write_table(scored.selectExpr(*columns), self._fold_path(fold))
-                files.write_text(self._spark, f"{self._fold_path(fold)}/{_FINISHED}", "")
+            models = fit_folds(self._rows, {"model": self._learner}, folds)["model"]
+            stores = [partial(self._store, fold, models[fold], attempt) for fold in folds]
+            run_concurrently(self._spark, stores)
+
+    def _store(self, fold: int, model: Model, attempt: int) -> None:
+        held_out = self._rows.where(f"fold = {fold}")
+        scored = out_of_fold_scores(held_out, {"oof_score": {fold: model}})
+        predictions = with_oof_prediction(scored).selectExpr(
+            "row_id", "label", "fold", f"{attempt} AS attempt", "oof_pred", "oof_score"
+        )
+        write_table(predictions, self._fold_path(fold))
+        files.write_text(self._spark, f"{self._fold_path(fold)}/{_FINISHED}", "")
 
     def predictions(self) -> DataFrame:
         """The rows of all finished folds, with the number of the attempt that scored them."""
-        return self._spark.read.schema(_SCHEMA).parquet(*map(self._fold_path, self.finished_folds()))
+        paths = map(self._fold_path, self.finished_folds())
+        return self._spark.read.schema(_SCHEMA).parquet(*paths)

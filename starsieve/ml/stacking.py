@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsieve.ml.adaboost import AdaBoost
 from starsieve.ml.binning import NO_FOLD, Split
-from starsieve.ml.ensemble import Ensemble
+from starsieve.ml.ensemble import Ensemble, Fitted, Learner
 from starsieve.ml.forests import ExtraTrees, RandomForest
 from starsieve.ml.gradient_boosting import BoostedTrees
 from starsieve.ml.logistic import LogisticFit, fit_logistic
@@ -22,11 +22,9 @@ from starsieve.workspace import materialize, use_all_cores
 
 INNER_FOLDS = 5
 
-FittedEnsembles = Mapping[Ensemble, Mapping[Split, Model]]
-
 
 @dataclass(frozen=True)
-class Stacking:
+class Stacking(Learner):
     """The top model learns from five-fold held-out scores; the members are then refitted."""
 
     members: tuple[tuple[str, Ensemble], ...] = (
@@ -37,22 +35,23 @@ class Stacking:
     )
 
     def needs(self, folds: Sequence[int]) -> dict[Ensemble, list[Split]]:
-        """The member models behind the stacks that hold out the given folds."""
         splits = [Split(fold, inner) for fold in folds for inner in (NO_FOLD, *range(INNER_FOLDS))]
         return {ensemble: splits for _, ensemble in self.members}
 
-    def assemble(
-        self, rows: DataFrame, folds: Sequence[int], fitted: FittedEnsembles
-    ) -> dict[int, Model]:
-        """Fit the top model of each fold's stack, from members that are already fitted."""
+    def assemble(self, rows: DataFrame, folds: Sequence[int], fitted: Fitted) -> dict[int, Model]:
+        """Score each stack's training rows with the members that held them out, and fit its top."""
         routes = {
-            group * INNER_FOLDS + inner: [fitted[one][Split(fold, inner)] for _, one in self.members]
+            group * INNER_FOLDS + inner: [
+                fitted[one][Split(fold, inner)] for _, one in self.members
+            ]
             for group, fold in enumerate(folds)
             for inner in range(INNER_FOLDS)
         }
         held_out = (
             use_all_cores(rows)
-            .selectExpr("*", f"posexplode(array({', '.join(map(str, folds))})) AS (group, left_out)")
+            .selectExpr(
+                "*", f"posexplode(array({', '.join(map(str, folds))})) AS (group, left_out)"
+            )
             .where("fold != left_out")
             .withColumn("route", F.expr(f"group * {INNER_FOLDS} + inner_fold"))
             .sortWithinPartitions("route")

@@ -16,16 +16,14 @@ from starsieve.functions.numbers import finite_or_null
 from starsieve.functions.text import quoted
 from starsieve.ml.adaboost import AdaBoost, Node
 from starsieve.ml.binning import NO_FOLD, Split, learn_binnings
-from starsieve.ml.ensemble import Ensemble
+from starsieve.ml.ensemble import Ensemble, Learner
 from starsieve.ml.model import Model
 from starsieve.ml.predict import with_routed_probabilities
 from starsieve.ml.shards import Shards
-from starsieve.ml.stacking import INNER_FOLDS, Stacking
+from starsieve.ml.stacking import INNER_FOLDS
 from starsieve.schema import FEATURES
 from starsieve.workspace import run_concurrently, use_all_cores
 
-Learner = Ensemble | Stacking
-
 DEFAULT_BINS = 32
 
 # What is known without a single training row.
@@ -54,7 +52,9 @@ def _prepare(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _shard(rows: DataFrame, features: Sequence[str], splits: Sequence[Split], n_bins: int) -> Shards:
+def _shard(
+    rows: DataFrame, features: Sequence[str], splits: Sequence[Split], n_bins: int
+) -> Shards:
     return Shards.build(rows, learn_binnings(rows, features, splits, n_bins))
 
 
@@ -76,20 +76,16 @@ def fit_folds(
     """
     needs: dict[Ensemble, set[Split]] = {}
     for learner in learners.values():
-        own = learner.needs(folds) if isinstance(learner, Stacking) else {learner: map(Split, folds)}
-        for ensemble, splits in own.items():
+        for ensemble, splits in learner.needs(folds).items():
             needs.setdefault(ensemble, set()).update(splits)
 
     prepared = _prepare(rows, features)
     with _shard(prepared, features, sorted(set().union(*needs.values())), n_bins) as shards:
-        fits = [partial(_fit_ensemble, ensemble, shards, splits) for ensemble, splits in needs.items()]
+        fits = [
+            partial(_fit_ensemble, ensemble, shards, splits) for ensemble, splits in needs.items()
+        ]
         fitted = dict(zip(needs, run_concurrently(rows.sparkSession, fits), strict=True))
-    return {
-        name: learner.assemble(prepared, folds, fitted)
-        if isinstance(learner, Stacking)
-        else {fold: fitted[learner][Split(fold)] for fold in folds}
-        for name, learner in learners.items()
-    }
+    return {name: learner.assemble(prepared, folds, fitted) for name, learner in learners.items()}
 
 
 def fit_models(

@@ -21,7 +21,7 @@ from starsieve.workspace import local_frame, shuffle_partitions
 
 SPARSE_SHARE = 0.95
 
-# 2^14 registers give a standard error of 0.8 percent.
+# 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
@@ -48,7 +48,9 @@ def numeric_coercion(catalogs: Catalogs, column_map: ColumnMap) -> DataFrame:
     by_rejected_text = (
         cells.selectExpr("*", f"{to_number('value')} AS number")
         .selectExpr(
-            "*", f"{finite_or_null('number')} AS finite", "IF(number IS NULL, value, NULL) AS rejected"
+            "*",
+            f"{finite_or_null('number')} AS finite",
+            "IF(number IS NULL, value, NULL) AS rejected",
         )
         .groupBy("mission", "column_no", "rejected")
         .agg(
@@ -148,7 +150,7 @@ def dropped_repeats(outline: DataFrame) -> DataFrame:
 
 
 def row_funnel(mapped: DataFrame, missions: Sequence[str]) -> DataFrame:
-    """Per mission, how many rows are unlabelled, repeated or kept, and how many objects are lost."""
+    """Per mission, the rows that are unlabelled, repeated or kept, and the objects lost."""
     objects = mapped.groupBy(*OBJECT_KEY).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(label) AS labelled"),
@@ -243,7 +245,7 @@ def label_leakage(catalogs: Catalogs, column_map: ColumnMap, terms: LabelTerms)
 
 
 def distinct_ids(catalogs: Catalogs, column_map: ColumnMap) -> DataFrame:
-    """Per candidate id column, its filled cells and a HyperLogLog estimate of its distinct texts."""
+    """Per candidate id column, its filled cells and an estimate of its distinct texts."""
     candidates = {
         mission: column_map.present(mission, "object_id", catalog.columns)
         for mission, catalog in catalogs.items()
@@ -258,7 +260,11 @@ def distinct_ids(catalogs: Catalogs, column_map: ColumnMap) -> DataFrame:
     )
     columns = local_frame(
         cells.sparkSession,
-        [(mission, *column) for mission, names in candidates.items() for column in enumerate(names)],
+        [
+            (mission, *column)
+            for mission, names in candidates.items()
+            for column in enumerate(names)
+        ],
         "mission string, column_no int, source_column string",
     )
     return columns.join(counts, ["mission", "column_no"], "left").drop("column_no").fillna(0)

@@ -62,7 +62,9 @@ def apply_recipe(unified: DataFrame, recipe: CleaningRecipe) -> DataFrame:
     """Numbered rows with key, label and the kept features, each with mean 0 and variance 1."""
 
     def cleaned(name: str) -> str:
-        fill, mean, scale = (double_literal(recipe.kept[name][key]) for key in ("fill", "mean", "scale"))
+        fill, mean, scale = (
+            double_literal(recipe.kept[name][key]) for key in ("fill", "mean", "scale")
+        )
         return f"(coalesce({finite_or_null(name)}, {fill}) - {mean}) / {scale} AS {name}"
 
     rows = unified.selectExpr(*OBJECT_KEY, "label", *map(cleaned, recipe.kept))

@@ -39,7 +39,9 @@ def _correlations(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def correlate(
-    pairs_of: Callable[[Collection[tuple]], DataFrame], keys: Sequence[str], groups: Collection[tuple]
+    pairs_of: Callable[[Collection[tuple]], DataFrame],
+    keys: Sequence[str],
+    groups: Collection[tuple],
 ) -> DataFrame:
     """Per group with rows, ``n_pairs`` and the ``correlation``; null if either side is constant.
 
@@ -63,7 +65,9 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def pairs_of(groups: Collection[tuple]) -> DataFrame:
         wanted = {columns[number] for group in groups for number in group}
-        cells = ", ".join(f"double({quoted(name) if name in wanted else 'NULL'})" for name in columns)
+        cells = ", ".join(
+            f"double({quoted(name) if name in wanted else 'NULL'})" for name in columns
+        )
         return (
             rows.selectExpr(f"array({cells}) AS cells")
             .selectExpr("cells", "posexplode(cells) AS (b, y)")

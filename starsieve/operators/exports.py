@@ -15,7 +15,13 @@ from starsieve.functions.text import nested_literal
 from starsieve.operators.depth import convert_depths, depth_evidence, unit_from_evidence
 from starsieve.operators.reshape import first_per_key
 from starsieve.operators.unify import convert_cells
-from starsieve.schema import ID_TARGETS, NUMERIC_TARGETS, OBJECT_KEY, SOURCED_TARGETS, UNIFIED_COLUMNS
+from starsieve.schema import (
+    ID_TARGETS,
+    NUMERIC_TARGETS,
+    OBJECT_KEY,
+    SOURCED_TARGETS,
+    UNIFIED_COLUMNS,
+)
 from starsieve.sources.settings import ColumnMap, LabelTerms
 from starsieve.workspace import broadcast_if_small
 
@@ -47,7 +53,9 @@ def find_headers(lines: DataFrame) -> DataFrame:
         )
     )
     return (
-        files.withColumn("delimiter", F.when(F.isnotnull("header"), detect_delimiter("header.line")))
+        files.withColumn(
+            "delimiter", F.when(F.isnotnull("header"), detect_delimiter("header.line"))
+        )
         .withColumn("names", split_fields("header.line", "delimiter"))
         .selectExpr("* EXCEPT (header)", "header.line_no AS header_line")
     )
@@ -75,7 +83,7 @@ def chosen_from(array: str, target: str) -> str:
 
 
 def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per data line, with its ``raw`` fields, empty ones too, and a ``verdict`` on its shape."""
+    """One row per data line, with its ``raw`` fields and a ``verdict`` on its shape."""
     per_part = headers.where("header_line IS NOT NULL").selectExpr(
         "file_id",
         "explode(parts) AS part",
@@ -104,7 +112,7 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def parse_records(split: DataFrame) -> DataFrame:
-    """Each data line's ``fields``, one text per header column; a malformed line's ``line`` instead."""
+    """Each data line's ``fields``, one per header column, or its text if it is malformed."""
     padded = "concat(raw, array_repeat('', n_columns - size(raw)))"
     return split.selectExpr(
         "file_id",
@@ -159,5 +167,5 @@ def first_sightings(mapped: DataFrame) -> DataFrame:
 
 
 def file_offers(mapped: DataFrame) -> DataFrame:
-    """What each file says about each object: its first labelled row there, with its depth in ppm."""
+    """What each file says about each object: its first labelled row, with the depth in ppm."""
     return _in_ppm(first_per_key(_labelled(mapped), [*OBJECT_KEY, "file_id"], ["line_no"]), mapped)

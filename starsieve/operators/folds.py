@@ -19,9 +19,8 @@ def with_shuffled_rank(
 ) -> DataFrame:
     """Add ``rank``, from 1 within each group, in a random order fixed by the ids and the seed."""
     slab_bits = slab_count(rows).bit_length()
-    shuffled = rows.selectExpr("*", f"xxhash64({int(seed)}L, {', '.join(ids)}) AS _draw").selectExpr(
-        "*", f"shiftright(_draw, {64 - slab_bits}) AS {SLAB}"
-    )
+    drawn = rows.selectExpr("*", f"xxhash64({int(seed)}L, {', '.join(ids)}) AS _draw")
+    shuffled = drawn.selectExpr("*", f"shiftright(_draw, {64 - slab_bits}) AS {SLAB}")
     return with_rank(shuffled, keys, ["_draw", *ids]).drop("_draw", SLAB, "group_size")
 
 
@@ -43,6 +42,7 @@ def ordered_folds(rows: DataFrame, n_folds: int) -> DataFrame:
 def class_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and fold, the class sizes and weights of the model trained on the other folds."""
     group = f"OVER (PARTITION BY {', '.join(keys)})"
+    train_rows = "train_positives + train_negatives"
     return (
         rows.where("label IN (0, 1) AND fold IS NOT NULL")
         .groupBy(*keys, "fold")
@@ -56,7 +56,7 @@ def class_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr(
             "*",
             f"train_negatives / (train_positives + {POSITIVE_WEIGHT_EPSILON}D) AS positive_weight",
-            "try_divide(train_positives + train_negatives, 2 * train_positives) AS balanced_positive",
-            "try_divide(train_positives + train_negatives, 2 * train_negatives) AS balanced_negative",
+            f"try_divide({train_rows}, 2 * train_positives) AS balanced_positive",
+            f"try_divide({train_rows}, 2 * train_negatives) AS balanced_negative",
         )
     )

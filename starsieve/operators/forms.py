@@ -46,7 +46,9 @@ def _above(spec: FeatureSpec) -> str:
 
 def check_ranges(typed: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
     """Add ``n_below``, ``n_above``, the names of the ``violations`` and whether it is ``clean``."""
-    names = ", ".join(f"IF({_below(spec)} OR {_above(spec)}, '{spec.name}', NULL)" for spec in specs)
+    names = ", ".join(
+        f"IF({_below(spec)} OR {_above(spec)}, '{spec.name}', NULL)" for spec in specs
+    )
     return typed.selectExpr(
         "*",
         " + ".join(f"IF({_below(spec)}, 1, 0)" for spec in specs) + " AS n_below",

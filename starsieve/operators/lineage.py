@@ -34,8 +34,10 @@ def trace(columns: DataFrame, column_map: DataFrame, source: str) -> DataFrame:
     ``columns`` has a ``mission`` and ``column_name`` for each column of each ``source``. The role
     is ``label`` for any column listed for the label, ``used`` for the best one, else ``alias``.
     """
-    listed = column_map.groupBy("mission", "target", F.col("source_column").alias("column_name")).agg(
-        F.min("priority").alias("priority")
+    listed = (
+        column_map.withColumnRenamed("source_column", "column_name")
+        .groupBy("mission", "target", "column_name")
+        .agg(F.min("priority").alias("priority"))
     )
     best = F.min("priority").over(Window.partitionBy(source, "target"))
     role = F.when(F.col("target") == "label", "label").when(F.col("priority") == best, "used")
@@ -45,7 +47,7 @@ def trace(columns: DataFrame, column_map: DataFrame, source: str) -> DataFrame:
 
 
 def column_roles(columns: DataFrame, column_map: DataFrame, source: str) -> DataFrame:
-    """Add each column's overall ``role``, the ``targets`` it feeds, ``category`` and ``leak_risk``."""
+    """Add each column's ``role``, the ``targets`` it feeds, its ``category`` and ``leak_risk``."""
     uses = (
         trace(columns, column_map, source)
         .groupBy(source, "column_name")

@@ -100,7 +100,9 @@ def running_totals(
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``rank``, counted from 1 within each group of slabbed rows, and ``group_size``."""
     counted = running_totals(rows.withColumn("_one", F.expr("1L")), keys, order, ["_one"])
-    return counted.drop("_one").withColumnsRenamed({"_one_upto": "rank", "_one_total": "group_size"})
+    return counted.drop("_one").withColumnsRenamed(
+        {"_one_upto": "rank", "_one_total": "group_size"}
+    )
 
 
 def with_previous(
@@ -114,7 +116,9 @@ def with_previous(
     carries = (
         packed.groupBy(*keys, SLAB)
         .agg(F.max_by("_packed", F.struct(*order)).alias("_last"))
-        .selectExpr(*keys, SLAB, f"true AS {_CARRY}", f"lag(_last) {_over(keys, [SLAB])} AS _packed")
+        .selectExpr(
+            *keys, SLAB, f"true AS {_CARRY}", f"lag(_last) {_over(keys, [SLAB])} AS _packed"
+        )
     )
     within = _over([*keys, SLAB], [f"{_CARRY} NULLS LAST", *order])
     return (

@@ -57,25 +57,31 @@ def column_medians(cells: DataFrame, subsets: Sequence[str] = ("true",)) -> Data
         slabbed.groupBy(slab_key)
         .agg(*sizes)
         .selectExpr(*slab_key, _per_subset(conditions, n="{0}"))
-        .selectExpr("*", f"sum(n) OVER ({group} ORDER BY {SLAB}) AS upto", f"sum(n) OVER ({group}) AS total")
+        .selectExpr(
+            "*", f"sum(n) OVER ({group} ORDER BY {SLAB}) AS upto", f"sum(n) OVER ({group}) AS total"
+        )
         .where(f"n > 0 AND {_IN_THE_MIDDLE}")
         .selectExpr(*slab_key, "subset", "upto - n AS before", "total")
     )
-    in_subset = " ".join(f"WHEN {index} THEN {condition}" for index, condition in enumerate(subsets))
+    in_subset = " ".join(
+        f"WHEN {index} THEN {condition}" for index, condition in enumerate(subsets)
+    )
     # There are at most two middle slabs per column and subset, so they are safe to broadcast.
     return (
         slabbed.join(F.broadcast(middle_slabs), slab_key)
         .where(f"CASE subset {in_subset} END")
         .groupBy("column_no", "subset", "before", "total", "value")
         .agg(F.expr("count(*) AS n"))
-        .selectExpr("*", f"min(before) OVER ({group}) + sum(n) OVER ({group} ORDER BY value) AS upto")
+        .selectExpr(
+            "*", f"min(before) OVER ({group}) + sum(n) OVER ({group} ORDER BY value) AS upto"
+        )
         .groupBy("column_no", "subset")
         .agg(median().alias("median"))
     )
 
 
 def median() -> Column:
-    """Aggregate ``ranked_values`` into the median; for an even count, the mean of the middle two."""
+    """Aggregate ``ranked_values`` into the median: the mean of the one or two middle values."""
     return F.expr(midpoint(LOWER_MIDDLE, UPPER_MIDDLE))
 
 

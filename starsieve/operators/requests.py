@@ -28,7 +28,7 @@ def distinct_requests(deliveries: DataFrame) -> DataFrame:
 
 
 def validate(requests: DataFrame, served: Collection[str] = ()) -> DataFrame:
-    """Add ``verdict``, and for a valid request its ``model_name``, ``records`` and ``n_records``."""
+    """Add ``verdict``, and for a valid request ``model_name``, ``records`` and ``n_records``."""
     ship_package(requests.sparkSession)
     known = F.when(F.col("parsed.model_name").isin(list(served)), "accepted")
     return requests.withColumn("parsed", parse_body("endpoint", "body")).select(

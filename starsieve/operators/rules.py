@@ -77,10 +77,10 @@ def fallback_verdicts(rows: DataFrame) -> DataFrame:
 def magnitude_importance(records: DataFrame) -> DataFrame:
     """Add ``feature_importance``, each value's size over 100, and its largest entry."""
     sizes = F.transform_values(record_as_map(), lambda _, value: F.abs(value) / 100)
-    largest_first = "transform(map_entries(feature_importance), entry -> struct(-entry.value, entry))"
+    largest_first = "transform(map_entries(feature_importance), one -> struct(-one.value, one))"
     return (
         records.withColumn("feature_importance", sizes)
-        .selectExpr("*", f"array_min({largest_first}).entry AS top")
+        .selectExpr("*", f"array_min({largest_first}).one AS top")
         .selectExpr("* EXCEPT (top)", "top.key AS top_feature", "top.value AS top_importance")
     )
 
@@ -101,11 +101,12 @@ def point_scores(rows: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
     Two flags or more make a false positive outright, and no points are counted.
     """
     earned = " + ".join([f"{POINTS_PER_FLAG} * flags_set", *map(_points_for, specs)])
-    classes = " ".join(f"WHEN points >= {need} THEN '{name}'" for name, need in POINTS_NEEDED.items())
-    changes = " + ".join(f"IF({test}, {change}, 0)" for test, change in CONFIDENCE_CHANGES.items())
-    confidence = (
-        f"least(greatest({START_CONFIDENCE} + {changes}, {LOWEST_CONFIDENCE}), {HIGHEST_CONFIDENCE})"
+    classes = " ".join(
+        f"WHEN points >= {need} THEN '{name}'" for name, need in POINTS_NEEDED.items()
     )
+    changes = " + ".join(f"IF({test}, {change}, 0)" for test, change in CONFIDENCE_CHANGES.items())
+    unbounded = f"{START_CONFIDENCE} + {changes}"
+    confidence = f"least(greatest({unbounded}, {LOWEST_CONFIDENCE}), {HIGHEST_CONFIDENCE})"
     return (
         rows.withColumn("flags_set", F.expr(" + ".join(f"int({flag} = 1)" for flag in FLAGS)))
         .withColumn("points", F.expr(f"IF(flags_set < 2, {earned}, NULL)"))
@@ -130,7 +131,8 @@ def explain_points(scored: DataFrame) -> DataFrame:
                 WHEN '{CANDIDATE}' THEN 'The values make it a candidate that needs more checks.'
                 ELSE 'The values point to a false positive.'
             END,
-            concat('Its multiple event statistic (', mes, ') ', detection, ' the detection threshold.'),
+            concat('Its multiple event statistic (', mes, ')'),
+            concat(detection, ' the detection threshold.'),
             concat('Its signal-to-noise ratio (', snr, ') means ', quality, ' detection quality.')
         )
         """
@@ -138,5 +140,5 @@ def explain_points(scored: DataFrame) -> DataFrame:
         "*",
         f"concat_ws(', ', {phrases}) AS indicators",
         f"IF({_DETECTED}, 'exceeds', 'is below') AS detection",
-        "CASE WHEN snr > 10 THEN 'excellent' WHEN snr > 5 THEN 'good' ELSE 'moderate' END AS quality",
+        "IF(snr > 10, 'excellent', IF(snr > 5, 'good', 'moderate')) AS quality",
     ).selectExpr("*", f"{sentences} AS reasoning")

@@ -130,9 +130,8 @@ def grade(rows: DataFrame, model: Model) -> DataFrame:
 def answer_forms(entries: DataFrame, models: Models) -> DataFrame:
     """Score form entries by their typed values, and call a result below its threshold uncertain."""
     largest = f"greatest({', '.join(f'abs({name})' for name in FEATURES)})"
-    reasoning = (
-        f"format_string('{FORM_REASONING}', model_used, classification, confidence_score, threshold)"
-    )
+    details = "model_used, classification, confidence_score, threshold"
+    reasoning = f"format_string('{FORM_REASONING}', {details})"
     return (
         with_planet_probability(typed_entries(entries), models)
         .withColumn("p_confirmed", F.expr(f"IF({largest} < double('inf'), p_confirmed, NULL)"))
@@ -152,7 +151,9 @@ def second_opinions(labelled: DataFrame, models: Models) -> DataFrame:
     return (
         with_probabilities(labelled, list(models.values()))
         .selectExpr("*", f"forall(probabilities, p -> {contradicts}) AS label_doubted")
-        .selectExpr("* EXCEPT (probabilities)", "posexplode(probabilities) AS (model_no, p_confirmed)")
+        .selectExpr(
+            "* EXCEPT (probabilities)", "posexplode(probabilities) AS (model_no, p_confirmed)"
+        )
         .withColumns(
             {
                 "model_name": nested_literal(list(models), "array<string>")[F.col("model_no")],

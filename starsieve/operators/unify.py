@@ -23,7 +23,9 @@ MISSING_ID = "nan"
 EPOCH_OFFSETS = {"KEPLER": 2454833.0}
 
 
-def pick_sources(catalogs: Catalogs, column_map: ColumnMap, row_fallback: bool = False) -> DataFrame:
+def pick_sources(
+    catalogs: Catalogs, column_map: ColumnMap, row_fallback: bool = False
+) -> DataFrame:
     """Stack the catalogs' chosen columns, still as text, under their unified names.
 
     A column is chosen for the whole catalog. With ``row_fallback``, a null cell is instead

@@ -21,7 +21,9 @@ from starsieve.sources.tables import read_catalogs, read_table
 from starsieve.workspace import collect_bounded, materialize, output_folder, run_concurrently
 
 
-def read_catalog_inputs(spark: SparkSession, data_dir: str) -> tuple[Catalogs, ColumnMap, LabelTerms]:
+def read_catalog_inputs(
+    spark: SparkSession, data_dir: str
+) -> tuple[Catalogs, ColumnMap, LabelTerms]:
     readers = (read_catalogs, read_column_map, read_label_terms)
     return tuple(run_concurrently(spark, [partial(read, spark, data_dir) for read in readers]))
 
@@ -64,7 +66,8 @@ def catalog_eda_report(
     columns = lineage.catalog_columns(catalogs)
     traced = lineage.trace(columns, read_table(spark, data_dir, "column_map"), "mission")
     figures = write_table(
-        catalog_profile.profile(materialize(unified), columns, traced), f"{folder}/eda_figures.parquet"
+        catalog_profile.profile(materialize(unified), columns, traced),
+        f"{folder}/eda_figures.parquet",
     )
     text = documents.profile_text(collect_bounded(figures).to_pylist())
     files.write_text(spark, f"{folder}/eda_report.txt", text)

@@ -70,12 +70,15 @@ def unify_csv_folder(
 
 
 def import_catalogs(spark: SparkSession, csv_dir: str, tables_dir: str) -> DataFrame:
-    """Set up a folder of tables from each mission's newest CSV download; return the malformed lines.
+    """Set up a folder of tables from each mission's newest CSV download.
 
     Writes the catalogs, and the public archive's settings tables where there are none yet.
+    Returns the malformed lines, which are left out.
     """
     lines, headers = _with_headers(read_csv_folder(spark, csv_dir))
-    newest = materialize(last_per_key(headers.where("names IS NOT NULL"), ["mission"], exports.FILE_ORDER))
+    newest = materialize(
+        last_per_key(headers.where("names IS NOT NULL"), ["mission"], exports.FILE_ORDER)
+    )
     records = materialize(exports.parse_records(exports.split_lines(lines, newest)))
     for file in collect_bounded(newest, len(MISSIONS)).to_pylist():
         cells = (f"fields[{index}] AS {quoted(name)}" for index, name in enumerate(file["names"]))
@@ -107,7 +110,7 @@ def export_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each column of each download to the unified columns it feeds, or to why it feeds none."""
+    """Trace each column of each download to the unified columns it feeds, or say why none."""
     column_map = read_table(spark, data_dir, "column_map")
     return export_profile.column_roles(*_with_headers(_lines(spark, data_dir)), column_map)
 
@@ -162,14 +165,17 @@ class UnifiedStore:
         self._table.compact()
 
     def read(self) -> DataFrame:
-        change = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_catalog THEN 'updated' ELSE 'inserted' END"
-        return self._table.read().selectExpr(*UNIFIED_COLUMNS, "file_id", f"{change} AS change_kind")
+        return self._table.read().selectExpr(
+            *UNIFIED_COLUMNS,
+            "file_id",
+            "IF(file_id IS NULL, 'kept', IF(in_catalog, 'updated', 'inserted')) AS change_kind",
+        )
 
 
 def merge_export_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the unified catalogs, then merge each mission's downloads into them in a run of its own.
+    """Store the unified catalogs, then merge in each mission's downloads in a run of its own.
 
     Keeps the table in ``unified``; on an existing one, only the downloads are merged.
     """

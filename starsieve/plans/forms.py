@@ -21,7 +21,7 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each entry with the model it selects; below its threshold, the result is uncertain."""
+    """Classify each entry with the model it selects, as uncertain if below its threshold."""
     models = read_models(spark, data_dir).served()
     return scoring.answer_forms(read_table(spark, data_dir, "form_entries"), models).selectExpr(
         "entry_id", *FEATURES, "model_used", "classification", "confidence_score", "reasoning"
@@ -46,7 +46,8 @@ def form_range_quarantine(
         "violation_counts": forms.violation_counts(stored, specs),
     }
     run_concurrently(
-        spark, [partial(write_table, rows, f"{folder}/{name}.parquet") for name, rows in outputs.items()]
+        spark,
+        [partial(write_table, rows, f"{folder}/{name}.parquet") for name, rows in outputs.items()],
     )
     return stored.select("entry_id", "n_zeroed", "n_below", "n_above", "violations", "clean")
 

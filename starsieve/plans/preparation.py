@@ -23,7 +23,9 @@ def labelled_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return rows.selectExpr("row_id", *extra, "label", *FEATURES)
 
 
-def load_training_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_training_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the training table as CSV and load that for training, without the unlabelled rows.
 
     Writes ``training.csv``, and ``load_report.json`` with the number of rows left out.

@@ -26,7 +26,9 @@ def validated_requests(spark: SparkSession, data_dir: str, served: list[str]) ->
     return requests.validate(requests.distinct_requests(deliveries), served)
 
 
-def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give each call its verdict: accepted, or why it is refused.
 
     Writes ``accepted_records.parquet``, and the refused calls to ``quarantine.parquet``.
@@ -34,11 +36,15 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir, "validate_requests")
     validated = validated_requests(spark, data_dir, read_served_names(spark, data_dir))
     stored = materialize(requests.accepted_records(validated).drop("record"))
-    records = stored.where("position > 0").selectExpr(*RECORD_KEY, "received_at", "model_name", *FEATURES)
+    records = stored.where("position > 0").selectExpr(
+        *RECORD_KEY, "received_at", "model_name", *FEATURES
+    )
     write_table(records, f"{folder}/accepted_records.parquet")
     refused = stored.where(f"NOT {IS_ACCEPTED}")
     write_table(
-        refused.selectExpr("request_id", "received_at", "endpoint", "refused_body AS body", "verdict"),
+        refused.selectExpr(
+            "request_id", "received_at", "endpoint", "refused_body AS body", "verdict"
+        ),
         f"{folder}/quarantine.parquet",
     )
     return stored.where("position <= 1").select(
@@ -48,7 +54,9 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def request_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features callers send, omit or misspell, and how often they are out of range."""
-    return requests.feature_coverage(valid_records(spark, data_dir), read_feature_specs(spark, data_dir))
+    return requests.feature_coverage(
+        valid_records(spark, data_dir), read_feature_specs(spark, data_dir)
+    )
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +72,9 @@ def align_records_to_training(spark: SparkSession, data_dir: str) -> DataFrame:
     lacking = " + ".join(["0", *(f"int({name} IS NULL)" for name in kept)])
     unwanted = (f"int({name} IS NOT NULL)" for name in FEATURES if name not in kept)
     records = valid_records(spark, data_dir).selectExpr(
-        "*", f"{lacking} AS n_filled", " + ".join(["size(record.strays)", *unwanted]) + " AS n_ignored"
+        "*",
+        f"{lacking} AS n_filled",
+        " + ".join(["size(record.strays)", *unwanted]) + " AS n_ignored",
     )
     return (
         preprocessor.setKeepInfinite(True)

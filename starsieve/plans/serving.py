@@ -66,7 +66,7 @@ def score_single_requests(
 def score_batch_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score each record of each batch call; a failing record gives an error row and spares the rest.
+    """Score each record of each batch call; a failing one gives an error row and spares the rest.
 
     Writes a list per accepted call to ``responses.json``, and the others to ``refused.json``.
     """
@@ -81,7 +81,7 @@ def score_batch_requests(
         .agg(F.expr("collect_list(IF(position > 0, struct(position, response), NULL)) AS listed"))
         .selectExpr(
             "request_id",
-            "array_sort(listed, (one, other) -> one.position - other.position).response AS responses",
+            "array_sort(listed, (a, b) -> a.position - b.position).response AS responses",
         )
     )
     write_json_lines(lists, f"{folder}/responses.json")
@@ -106,9 +106,9 @@ def score_three_class_records(
     """
     folder = output_folder(spark, output_dir, "score_three_class_records")
     model = read_models(spark, data_dir).load(THREE_CLASS_MODEL)
-    saved = read_table(spark, data_dir, "saved_models").where(F.col("model_name") == THREE_CLASS_MODEL)
-    shares = collect_bounded(importance_shares(saved)).to_pylist()
-    files.write_json(spark, f"{folder}/importances.json", {s["feature"]: s["share"] for s in shares})
+    shares = importance_shares(read_table(spark, data_dir, "saved_models"))
+    own = collect_bounded(shares.where(F.col("model_name") == THREE_CLASS_MODEL)).to_pydict()
+    files.write_json(spark, f"{folder}/importances.json", dict(zip(own["feature"], own["share"])))
     graded = scoring.grade(rules.zero_filled(valid_records(spark, data_dir)), model)
     return write_table(
         graded.selectExpr(*RECORD_KEY, *_VERDICT, *_THREE_PROBABILITIES), f"{folder}/grades.parquet"
@@ -154,7 +154,9 @@ def score_requests_trained_models(
     learners = {name: COMPACT_LEARNERS[_KIND_SERVED_AS.get(name, name)] for name in names}
     registry = ModelRegistry(spark, f"{folder}/models")
     registry.save(fit_models(labelled_rows(spark, data_dir), learners), random_state=DEFAULT_SEED)
-    answers = scoring.answer_requests(validated_requests(spark, data_dir, names), registry.load(*names))
+    answers = scoring.answer_requests(
+        validated_requests(spark, data_dir, names), registry.load(*names)
+    )
     return answers.where("position > 0").selectExpr(
         *RECORD_KEY, "model_used", "status = 500 AS failed", *_VERDICT, "p_confirmed"
     )
@@ -183,7 +185,10 @@ def served_model_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     models = read_models(spark, data_dir).served()
     sizes = local_frame(
         spark,
-        [(name, name == DEFAULT_MODEL, len(one.fills), one.n_trees) for name, one in models.items()],
+        [
+            (name, name == DEFAULT_MODEL, len(one.fills), one.n_trees)
+            for name, one in models.items()
+        ],
         "model_name string, recommended boolean, n_features int, n_trees int",
     )
     demand = (
@@ -202,7 +207,7 @@ def served_model_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_feature_guide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each feature for callers: its meaning, its declared range and its range in training."""
+    """Describe each feature for callers: its meaning, and its declared and its trained range."""
     declared = read_table(spark, data_dir, "feature_specs").withColumnRenamed("target", "feature")
     return (
         feature_summary(labelled_rows(spark, data_dir))

@@ -69,7 +69,9 @@ def stream_export_upserts(
     """Take in downloads as they arrive, and keep each object's latest verdict and measurements."""
     folder = output_folder(spark, output_dir, "stream_export_upserts")
     settings = read_column_map(spark, data_dir), read_label_terms(spark, data_dir)
-    return _backfill_from(DownloadTracker(spark, folder, *settings), data_dir, "export_lines", "file_id")
+    return _backfill_from(
+        DownloadTracker(spark, folder, *settings), data_dir, "export_lines", "file_id"
+    )
 
 
 def stream_unify_catalogs(
@@ -78,4 +80,6 @@ def stream_unify_catalogs(
     """Build the unified table from streams of catalog rows; it ends equal to the batch result."""
     job = CatalogUnifier(spark, output_folder(spark, output_dir, "stream_unify_catalogs"))
     catalogs, column_map, terms = read_catalog_inputs(spark, data_dir)
-    return backfill(job, catalogs, ["row_no"], lambda streams: map_catalogs(streams, column_map, terms))
+    return backfill(
+        job, catalogs, ["row_no"], lambda streams: map_catalogs(streams, column_map, terms)
+    )

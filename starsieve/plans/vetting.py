@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.text import nested_literal
 from starsieve.functions.verdicts import gated_classification
+from starsieve.ml.ensemble import Learner
 from starsieve.ml.predict import with_probabilities
-from starsieve.ml.training import Learner, fit_models, only_finite
+from starsieve.ml.training import fit_models, only_finite
 from starsieve.operators import rules, scoring
 from starsieve.operators.unify import unify
 from starsieve.plans.catalogs import mapped_catalogs, publish_unified, unified_catalogs
@@ -37,7 +38,9 @@ def vet_unlabelled_objects(
     """
     folder = output_folder(spark, output_dir, "vet_unlabelled_objects")
     objects = materialize(unify(mapped_catalogs(spark, data_dir), keep_unlabelled=True))
-    unified = publish_unified(objects.where("label IS NOT NULL").selectExpr(*UNIFIED_COLUMNS), folder)
+    unified = publish_unified(
+        objects.where("label IS NOT NULL").selectExpr(*UNIFIED_COLUMNS), folder
+    )
 
     registry = ModelRegistry(spark, f"{folder}/models")
     training_rows = unified.withColumn("row_id", F.xxhash64(*OBJECT_KEY))
@@ -77,7 +80,9 @@ def follow_up_shortlist(
         with_probabilities(candidates, [model])
         .selectExpr("*", "probabilities[0] AS p_confirmed")
         .where(F.col("p_confirmed") >= min_probability)
-        .selectExpr(*OBJECT_KEY, f"{place} AS place", "p_confirmed", "period_d", "prad_re", "epoch_bjd")
+        .selectExpr(
+            *OBJECT_KEY, f"{place} AS place", "p_confirmed", "period_d", "prad_re", "epoch_bjd"
+        )
         .where(F.col("place") <= per_mission)
     )
 
@@ -85,7 +90,9 @@ def follow_up_shortlist(
 def rules_versus_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, by true label, the classes that both rule sets and each gated served model give."""
     models = read_models(spark, data_dir).served()
-    scored = with_probabilities(use_all_cores(labelled_rows(spark, data_dir)), list(models.values()))
+    scored = with_probabilities(
+        use_all_cores(labelled_rows(spark, data_dir)), list(models.values())
+    )
     filled = rules.zero_filled(scored.withColumnRenamed("probabilities", "by_model"))
     by_fallback = rules.fallback_verdicts(filled).withColumnRenamed("classification", "by_fallback")
     judged = rules.point_scores(by_fallback, read_feature_specs(spark, data_dir))
@@ -94,7 +101,9 @@ def rules_versus_models(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = ["by_fallback", "classification"]
     classes += [gated_classification(f"by_model[{index}]") for index in range(len(models))]
     return (
-        judged.selectExpr("label", f"posexplode(array({', '.join(classes)})) AS (judge_no, verdict)")
+        judged.selectExpr(
+            "label", f"posexplode(array({', '.join(classes)})) AS (judge_no, verdict)"
+        )
         .groupBy(judges[F.col("judge_no")].alias("judge"), F.col("verdict").alias("classification"))
         .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
     )

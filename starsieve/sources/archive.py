@@ -9,7 +9,11 @@ from starsieve.sources.tables import SCHEMAS
 from starsieve.workspace import local_frame
 
 # The archive's id and verdict columns per mission, best first.
-_ID_COLUMNS = {"KEPLER": "kepid kepoi_name kepler_name", "K2": "pl_name hostname", "TESS": "toi tid"}
+_ID_COLUMNS = {
+    "KEPLER": "kepid kepoi_name kepler_name",
+    "K2": "pl_name hostname",
+    "TESS": "toi tid",
+}
 _VERDICT_COLUMNS = {
     "KEPLER": "koi_disposition koi_pdisposition",
     "K2": "disposition",

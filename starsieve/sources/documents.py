@@ -15,7 +15,10 @@ _PROFILE_SECTIONS = {
     "class": ("Rows per class (1 = planet or candidate, 0 = false positive)", ".0f"),
     "balance": ("Rows per mission and class", ".0f"),
     "missing": ("Columns with the highest share of missing values", ".6f"),
-    "correlated_total": (f"Pairs with an absolute correlation of at least {HIGH_CORRELATION}", ".0f"),
+    "correlated_total": (
+        f"Pairs with an absolute correlation of at least {HIGH_CORRELATION}",
+        ".0f",
+    ),
     "correlated": ("The most strongly correlated of them", ".3f"),
     "usage": ("Use of the source columns", ".0f"),
 }
@@ -38,22 +41,30 @@ def _document(lines: Iterable[str]) -> str:
 def profile_text(figures: Sequence[Mapping]) -> str:
     lines = []
     for section, (heading, style) in _PROFILE_SECTIONS.items():
-        items = sorted((row["item"], row["value"] or 0) for row in figures if row["section"] == section)
+        items = sorted(
+            (row["item"], row["value"] or 0) for row in figures if row["section"] == section
+        )
         if section not in _LISTED_BY_NAME:
             items.sort(key=itemgetter(1), reverse=True)
         lines += [f"{heading}:", *(f"  {item:<28}{value:>12{style}}" for item, value in items), ""]
     return _document([*lines, "Unified columns:", f"  {', '.join(UNIFIED_COLUMNS)}"])
 
 
-def dropped_columns_text(mission: str, dropped: Sequence[Mapping], sources: Sequence[Mapping]) -> str:
+def dropped_columns_text(
+    mission: str, dropped: Sequence[Mapping], sources: Sequence[Mapping]
+) -> str:
     """One mission's unused columns by category, and the aliases that each target passed over."""
     lines = [f"{mission}: dropped columns (not used as features)"]
-    own = sorted((row["category"], row["column_name"]) for row in dropped if row["mission"] == mission)
+    own = sorted(
+        (row["category"], row["column_name"]) for row in dropped if row["mission"] == mission
+    )
     for category, entries in groupby(own, key=itemgetter(0)):
         names = [f"  - {name}" for _, name in entries]
         lines += ["", f"[{category}] ({len(names)}):", *names]
     aliases = sorted(
-        (row["target"], row["aliases"]) for row in sources if row["mission"] == mission and row["aliases"]
+        (row["target"], row["aliases"])
+        for row in sources
+        if row["mission"] == mission and row["aliases"]
     )
     listed = [f"  - {target}: {names}" for target, names in aliases] or ["  (none)"]
     return _document([*lines, "", "Present but not chosen (redundant aliases):", *listed])
@@ -63,7 +74,9 @@ def rationale_markdown(entries: Sequence[Mapping]) -> str:
     """A section per unified column, in column order, with a table of its source per mission."""
     ordered = sorted(entries, key=lambda row: (row["ordinal"], MISSIONS.index(row["mission"])))
     lines = ["# The unified columns: meaning, purpose and origin"]
-    for (target, meaning, reason), group in groupby(ordered, itemgetter("target", "meaning", "reason")):
+    for (target, meaning, reason), group in groupby(
+        ordered, itemgetter("target", "meaning", "reason")
+    ):
         lines += ["", f"## `{target}`", "", f"- Meaning: {meaning}", f"- Why it is kept: {reason}"]
         if sourced := [row for row in group if row["source_column"]]:
             lines += ["", "| Mission | Source | Unused aliases | Conversion |", "|---|---|---|---|"]
@@ -73,6 +86,13 @@ def rationale_markdown(entries: Sequence[Mapping]) -> str:
                 for row in sourced
             ]
     lines += ["", "## Label-only sources", ""]
-    lines += [f"- {row['mission']}: {row['label_sources']}" for row in ordered if row["label_sources"]]
-    lines += ["", "## What is left out", "", *(f"- {kind}: {why}" for kind, why in _LEFT_OUT.items())]
+    lines += [
+        f"- {row['mission']}: {row['label_sources']}" for row in ordered if row["label_sources"]
+    ]
+    lines += [
+        "",
+        "## What is left out",
+        "",
+        *(f"- {kind}: {why}" for kind, why in _LEFT_OUT.items()),
+    ]
     return _document(lines)

@@ -56,7 +56,9 @@ class ModelRegistry:
 
     def _write(self, name: str, model: Model, folder: str, details: Mapping[str, Any]) -> None:
         saved_at = datetime.now(UTC)
-        write_table(model_rows(self._spark, name, model, saved_at), f"{folder}/saved_models.parquet")
+        write_table(
+            model_rows(self._spark, name, model, saved_at), f"{folder}/saved_models.parquet"
+        )
         metadata = {
             "model_name": name,
             "model_path": f"{folder}/saved_models.parquet",

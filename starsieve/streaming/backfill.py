@@ -42,7 +42,10 @@ def backfill(
     if not files.exists(spark, f"{staging}/_STAGED"):
         run_concurrently(
             spark,
-            [partial(_stage, tables[name], together, deliveries, f"{staging}/{name}") for name in tables],
+            [
+                partial(_stage, tables[name], together, deliveries, f"{staging}/{name}")
+                for name in tables
+            ],
         )
         files.write_text(spark, f"{staging}/_STAGED", "")
 

@@ -67,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block, as in one batch of a stream, leaving no files behind."""
+    """Cache rows for the length of a block, as in a batch of a stream, leaving no files behind."""
     try:
         yield rows.persist()
     finally:

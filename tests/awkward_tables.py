@@ -15,13 +15,15 @@ from tests.helpers import with_tables
 START = datetime(2026, 3, 1, 22, tzinfo=UTC)
 
 ODD_NUMBERS = [
-    *(None, "", " ", "nan", "NaN", "1.0d", "2f", "1,5", "0x10", "0x1p3", "1_000", "True", "1e", "."),
+    *(None, "", " ", "nan", "NaN", "True", "1e", "."),
+    *("1.0d", "2f", "1,5", "0x10", "0x1p3", "1_000"),
     *("inf", "-Infinity", "+INF", " 1.5\t", "\n2\x0b", "5.", ".5", "+1.5E-3", "1e999", "-0", "--1"),
     *("\u00a01", "\u0661\u0662", "1 2", "\x011", "infinit"),
 ]
 VERDICTS = [
     *("CONFIRMED", " confirmed\t", "\u00a0Candidate\u2003", "pc", "PC\n", "CANDIDATE", "KP", "KOI"),
-    *("FALSE POSITIVE", "false positive", "FP", "FA", "Refuted", "FALSE  POSITIVE", "APC", "", None),
+    *("FALSE POSITIVE", "false positive", "FP", "FA", "Refuted"),
+    *("FALSE  POSITIVE", "APC", "", None),
 ]
 IDS = [None, "nan", "", " 7", "7", "7 ", "é", "e\u0301", 'a,"b"', "#1", *map(str, range(100, 130))]
 TYPED_TEXTS = [
@@ -34,19 +36,22 @@ ODD_BODIES = [
     *('{"features":{}}{}', "{'features':{}}", '{"features":{},}', '\ufeff{"features":{}}'),
     *('{"features":{"snr":NaN}}', '{"features":{"snr":Infinity}}', '{"features":{"snr":01}}'),
     *('{"features":null,"data":null}', '{"features":[],"data":{}}', '{"data":[{},1],"features":1}'),
-    *('{"features":{"snr":null},"data":[{"snr":[1]}]}', '{"features":{"x":"true"},"data":[{"x":{}}]}'),
+    '{"features":{"snr":null},"data":[{"snr":[1]}]}',
+    '{"features":{"x":"true"},"data":[{"x":{}}]}',
     *('{"features":{"snr":"nan"},"data":[{"snr":"1_0"}]}', '{"features":{"a":"x"},"model_name":3}'),
     '{"features":{"snr":"n/a","snr":12},"data":[{"mes":1,"mes":9,"snr":11}]}',
     '{"features":1,"data":1,"features":{},"data":[{},{}],"model_name":0,"model_name":"adaboost"}',
     ' {"features":{},"data":[],"model_name":null}\n',
     '{"features":{},"data":[],"other":{"features":null}}',
     '{"features":{"snr":1e999},"data":[{"ror":"-inf"},{"snr":" +INFINITY "},{"snr":true}]}',
-    '{"features":{"fpflag_nt":"inf","fpflag_ss":"-inf","mes":6},"data":[{"fpflag_nt":-1,"fpflag_ec":1}]}',
+    '{"features":{"fpflag_nt":"inf","fpflag_ss":"-inf","mes":6}}',
+    '{"data":[{"fpflag_nt":-1,"fpflag_ec":1}]}',
     '{"features":{"\\u0073nr":7,"":3,"SNR":-7,"é":7},"data":[{"\\ud83d\\ude00":2,"\\uffee":-2}]}',
     '{"features":{"a":0,"b":-0.0},"data":[{"teq_k":123456789012345678901234567890123456789012}]}',
 ]
 ODD_LINES = [
-    *('"never closed', '"closed"x', '"a" ', '"a""', '"""', 'a"b', '""', '""""', '"a"#note "', "a#b"),
+    *('"never closed', '"closed"x', '"a" ', '"a""', '"""'),
+    *('a"b', '""', '""""', '"a"#note "', "a#b"),
     *(' "a"', '"#,;|\t"', "\t", "\\", '"\\"', "x\u2028y", '"\u0085"', "  # comment", "", "   "),
 ]
 
@@ -59,8 +64,13 @@ def _catalog(pick: random.Random, columns: list[str], verdict: str, depths: tupl
             for name in columns
         }
         row |= {"row_no": row_no, columns[1]: pick.choice(IDS), verdict: pick.choice(VERDICTS)}
-        row |= {columns[-1]: pick.choice([None, " \t", ""]), columns[-2]: pick.choice(["0.1", None])}
-        rows.append(row | dict.fromkeys(("koi_depth", "pl_trandep"), depths[len(rows) % len(depths)]))
+        row |= {
+            columns[-1]: pick.choice([None, " \t", ""]),
+            columns[-2]: pick.choice(["0.1", None]),
+        }
+        rows.append(
+            row | dict.fromkeys(("koi_depth", "pl_trandep"), depths[len(rows) % len(depths)])
+        )
     return rows
 
 
@@ -92,7 +102,9 @@ def _export_lines(pick: random.Random) -> list[dict]:
                 cells = {name: pick.choice([*ODD_NUMBERS, *"123456789"]) for name in names}
                 cells |= {name: pick.choice(IDS[:12]) for name in headers[mission][:2]}
                 cells |= {name: pick.choice(VERDICTS) for name in names if "disp" in name}
-                cells |= dict.fromkeys(("koi_depth", "pl_trandep"), own_depths[index % len(own_depths)])
+                cells |= dict.fromkeys(
+                    ("koi_depth", "pl_trandep"), own_depths[index % len(own_depths)]
+                )
                 texts.append(delimiter.join(field(cells[name]) for name in names))
             if file_id % 2 == 0:
                 good = texts[-1]
@@ -100,7 +112,9 @@ def _export_lines(pick: random.Random) -> list[dict]:
                 texts += [delimiter, *ODD_LINES, *(f"1{delimiter}{line}" for line in ODD_LINES)]
         exported_at = START + timedelta(days=pick.randrange(4))
         lines += [
-            dict(file_id=file_id, line_no=number, mission=mission, exported_at=exported_at, line=text)
+            dict(
+                file_id=file_id, line_no=number, mission=mission, exported_at=exported_at, line=text
+            )
             for number, text in enumerate(texts, 1)
         ]
     pick.shuffle(lines)
@@ -157,7 +171,10 @@ def _past_predictions(pick: random.Random) -> list[dict]:
 def _score_requests(pick: random.Random) -> list[dict]:
     def record() -> dict:
         values = [0, 1, True, False, "2.5", 7.1, 10, 600.5, 5500]
-        return {name: pick.choice(values) for name in pick.sample([*FEATURES, "snrr"], pick.randrange(22))}
+        return {
+            name: pick.choice(values)
+            for name in pick.sample([*FEATURES, "snrr"], pick.randrange(22))
+        }
 
     calls = [(endpoint, body) for body in ODD_BODIES for endpoint in ("single", "batch")]
     for _ in range(40):
@@ -198,7 +215,9 @@ def write_awkward_tables(folder: str, settings_dir: str, seed: int = 7) -> None:
     pick = random.Random(seed)
 
     def catalog(name: str, verdict: str, depths: tuple) -> list[dict]:
-        return _catalog(pick, pq.read_schema(f"{settings_dir}/{name}.parquet").names, verdict, depths)
+        return _catalog(
+            pick, pq.read_schema(f"{settings_dir}/{name}.parquet").names, verdict, depths
+        )
 
     with_tables(
         settings_dir,

@@ -48,7 +48,9 @@ def depth_unit(depths):
 def map_rows(folder, mission, columns, rows):
     """The rows of one catalog or file in unified columns, with ``term`` and ``verdict``."""
     sources = present(folder, mission, columns)
-    labels = {r["term"]: r["label"] for r in table(folder, "label_terms") if r["mission"] == mission}
+    labels = {
+        r["term"]: r["label"] for r in table(folder, "label_terms") if r["mission"] == mission
+    }
     mapped = []
     for row in rows:
         text = {target: row[names[0]] if names else None for target, names in sources.items()}
@@ -98,7 +100,8 @@ def category(name):
             tuple("ra dec glat glon elon elat pmra pmdec par dist".split())
         ),
         "metadata/IDs/provenance": has(
-            "_id id_ name tic kic kepoi kepid url source facility ref bib disc fov sector camera ccd"
+            "_id id_ name tic kic kepoi kepid url source facility "
+            "ref bib disc fov sector camera ccd"
         ),
         "timestamps/metadata": has("date jd time") and not has("tran"),
         "label/vetting-only": has("disposition tfopwg") or (has("vet") and not has("fpflag")),
@@ -154,7 +157,9 @@ def catalog_eda_report(folder):
 
 def dropped_columns_report(folder):
     for mission in MISSIONS:
-        listed = {r["source_column"] for r in table(folder, "column_map") if r["mission"] == mission}
+        listed = {
+            r["source_column"] for r in table(folder, "column_map") if r["mission"] == mission
+        }
         kinds = {name: category(name) for name in columns_of(folder, mission) if name not in listed}
         sizes = Counter(kinds.values())
         for name, kind in kinds.items():
@@ -197,7 +202,9 @@ def numeric_coercion_audit(folder):
                 "rejected_cells": rejected.total(),
                 "min_value": min(values, default=None),
                 "max_value": max(values, default=None),
-                "top_rejected": min(rejected, key=lambda text: (-rejected[text], text), default=None),
+                "top_rejected": min(
+                    rejected, key=lambda text: (-rejected[text], text), default=None
+                ),
             }
 
 
@@ -206,7 +213,9 @@ def disposition_label_audit(folder):
         rows = mapped_catalog(folder, mission)
         for key, group in grouped(rows, "mission", "term", "label"):
             spellings = {row["verdict"] for row in group} - {None}
-            yield key | dict(n_rows=len(group), spellings=len(spellings), share=len(group) / len(rows))
+            yield key | dict(
+                n_rows=len(group), spellings=len(spellings), share=len(group) / len(rows)
+            )
 
 
 def duplicate_object_audit(folder):
@@ -227,7 +236,9 @@ def duplicate_object_audit(folder):
 
 def unify_row_funnel(folder):
     for mission in MISSIONS:
-        own = [(rows, labelled) for key, rows, labelled in objects(folder) if key["mission"] == mission]
+        own = [
+            (rows, labelled) for key, rows, labelled in objects(folder) if key["mission"] == mission
+        ]
         kept = [labelled[0]["label"] for _, labelled in own if labelled]
         yield {
             "mission": mission,

@@ -79,7 +79,9 @@ def run_roc_auc(folder):
 
 
 def run_pr_auc(folder):
-    return [key | dict(n_points=len(points(rows)), pr_auc=pr_auc(rows)) for key, rows in runs(folder)]
+    return [
+        key | dict(n_points=len(points(rows)), pr_auc=pr_auc(rows)) for key, rows in runs(folder)
+    ]
 
 
 def within(exact, tolerance):
@@ -135,7 +137,8 @@ def run_report_text(folder):
 
 def model_leaderboard(folder):
     board = [
-        key | only(confusion(rows), *RATES) | {"roc_auc": roc_auc(rows)} for key, rows in runs(folder)
+        key | only(confusion(rows), *RATES) | {"roc_auc": roc_auc(rows)}
+        for key, rows in runs(folder)
     ]
 
     def place(run, figure):

@@ -64,7 +64,9 @@ def _record(line, delimiter, width):
 @cache
 def downloads(folder):
     """All files, oldest first."""
-    lines = sorted(table(folder, "export_lines"), key=itemgetter("exported_at", "file_id", "line_no"))
+    lines = sorted(
+        table(folder, "export_lines"), key=itemgetter("exported_at", "file_id", "line_no")
+    )
     files = []
     for about, own in grouped(lines, "file_id", "mission", "exported_at"):
         kept = [line for line in own if line["line"].partition("#")[0].strip(" ")]
@@ -122,7 +124,9 @@ def export_label_changes(folder):
     for key, offers in offers_by_object(folder):
         flips = [(old, new) for old, new in pairwise(offers) if old["label"] != new["label"]]
         for change_no, (old, new) in enumerate(flips if key["object_id"] != "nan" else [], 1):
-            change = dict(new_label=new["label"], previous_file_id=old["file_id"], change_no=change_no)
+            change = dict(
+                new_label=new["label"], previous_file_id=old["file_id"], change_no=change_no
+            )
             yield key | only(new, "file_id", "exported_at") | change
 
 

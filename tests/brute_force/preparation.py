@@ -68,7 +68,9 @@ def feature_correlation_matrix(folder):
     for a, b in combinations(["label", *FEATURES], 2):
         pairs = [(row[a], row[b]) for row in rows if is_finite(row[a]) and is_finite(row[b])]
         r = pearson(pairs)
-        yield dict(column_a=a, column_b=b, n_pairs=len(pairs), correlation=r, high=abs(r or 0) >= 0.9)
+        yield dict(
+            column_a=a, column_b=b, n_pairs=len(pairs), correlation=r, high=abs(r or 0) >= 0.9
+        )
 
 
 def fit_preprocessor(folder):
@@ -93,7 +95,9 @@ def approx_feature_medians(folder):
                 return estimate is None
             below, above = sum(v < estimate for v in values), sum(v > estimate for v in values)
             slack = 0.001 * len(values) + 1
-            return below <= share * len(values) + slack and above <= (1 - share) * len(values) + slack
+            return below <= share * len(values) + slack and above <= (1 - share) * len(
+                values
+            ) + slack
 
         return holds
 
@@ -116,4 +120,6 @@ def impute_out_of_fold(folder):
     for key, own in grouped(rows, "fold"):
         fills = medians([row for row in rows if row["fold"] != key["fold"]])
         for row in own:
-            yield only(row, "row_id", "label", "fold") | dict.fromkeys(FEATURES) | filled(row, fills)
+            yield only(row, "row_id", "label", "fold") | dict.fromkeys(FEATURES) | filled(
+                row, fills
+            )

@@ -3,7 +3,6 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
@@ -39,7 +38,9 @@ def probability(folder, name, record):
     """A model's probability, or list of them, found by walking each tree; None if unscorable."""
     model = models(folder)[name]
     values = {
-        feature["name"]: feature["fill"] if is_missing(value := record.get(feature["name"])) else value
+        feature["name"]: feature["fill"] if is_missing(
+            value := record.get(feature["name"])
+        ) else value
         for feature in model["features"]
     }
     if any(map(math.isinf, values.values())):
@@ -48,7 +49,9 @@ def probability(folder, name, record):
     for tree in model["trees"]:
         node = tree[0]
         while node["feature"] is not None:
-            node = tree[node["low"] if values[node["feature"]] <= node["threshold"] else node["high"]]
+            node = tree[
+                node["low"] if values[node["feature"]] <= node["threshold"] else node["high"]
+            ]
         leaves.append(node["value"])
     if model["combine"] == "mean":
         return sum(leaves) / len(leaves)
@@ -74,7 +77,10 @@ def sentences(p):
     confidence = 100 * max(p, 1 - p)
     if confidence <= 60:
         return [opening, "Lower confidence - additional data may be helpful."]
-    return [opening, f"{'High' if confidence > 80 else 'Moderate'} confidence in this classification."]
+    return [
+        opening,
+        f"{'High' if confidence > 80 else 'Moderate'} confidence in this classification.",
+    ]
 
 
 def _value(value):
@@ -163,7 +169,9 @@ def stream_score_requests(folder):
         yield key | {"status": 500 if p is None else 200} | only(_answer(request, p), *columns)
     for request in requests(folder):
         if status := STATUS.get(request["verdict"]):
-            yield only(request, "request_id") | dict(position=0, status=status) | dict.fromkeys(columns)
+            yield only(request, "request_id") | dict(position=0, status=status) | dict.fromkeys(
+                columns
+            )
 
 
 def stream_request_traffic(folder):
@@ -187,7 +195,9 @@ def explain_predictions(folder):
     for key, request, record, p in answers(folder):
         if p is None:
             continue
-        read = {f["name"]: f["importance"] for f in models(folder)[request["model_name"]]["features"]}
+        read = {
+            f["name"]: f["importance"] for f in models(folder)[request["model_name"]]["features"]
+        }
         weighed = [name for name in FEATURES if read.get(name) is not None]
         top = sorted(weighed, key=lambda name: -read[name])[:3]
         text = sentences(p)
@@ -269,7 +279,9 @@ def request_feature_drift(folder):
                 "n_values": len(values),
                 "training_median": middle,
                 "above_median": sum(value > middle for value in values) if known else None,
-                "outside_range": sum(not low <= value <= high for value in values) if known else None,
+                "outside_range": sum(
+                    not low <= value <= high for value in values
+                ) if known else None,
             }
 
 
@@ -326,10 +338,24 @@ def served_model_overview(folder):
         }
 
 
+def service_feature_guide(folder):
+    for name, values in preparation.finite_values(preparation.labelled(folder)).items():
+        yield only(specs(folder)[name], "unit", "meaning", "required", "form_min", "form_max") | {
+            "feature": name,
+            "display_name": name.replace("_", " ").title(),
+            "n_finite": len(values),
+            "min_value": min(values, default=None),
+            "median_value": median(values),
+            "max_value": max(values, default=None),
+        }
+
+
 def typed_entries(folder):
     """Each form entry with its typed values and the number of fields that held no number."""
     for entry in table(folder, "form_entries"):
-        found = {n: re.match(rf"[+-]?({DECIMAL}|Infinity)", (entry[n] or "").lstrip()) for n in FEATURES}
+        found = {
+            n: re.match(rf"[+-]?({DECIMAL}|Infinity)", (entry[n] or "").lstrip()) for n in FEATURES
+        }
         values = {name: float(match[0]) if match else 0.0 for name, match in found.items()}
         yield entry, values, list(found.values()).count(None)
 
@@ -338,7 +364,9 @@ def score_form_entries(folder):
     for entry, values, _ in typed_entries(folder):
         name = "stacking" if entry["model_name"] is None else entry["model_name"]
         threshold = 70 if entry["threshold"] is None else entry["threshold"]
-        result = verdict(None) | dict(model_used="error", reasoning="An error occurred during prediction")
+        result = verdict(None) | dict(
+            model_used="error", reasoning="An error occurred during prediction"
+        )
         if name in served(folder) and not any(map(math.isinf, values.values())):
             result = verdict(probability(folder, name, values), threshold) | {"model_used": name}
             result["reasoning"] = (
@@ -351,7 +379,9 @@ def score_form_entries(folder):
 def stream_form_gate_counts(folder):
     dated = [
         row | {"day": entry["submitted_at"] and entry["submitted_at"].date()}
-        for entry, row in zip(table(folder, "form_entries"), score_form_entries(folder), strict=True)
+        for entry, row in zip(
+            table(folder, "form_entries"), score_form_entries(folder), strict=True
+        )
     ]
     for key, own in grouped(dated, "day", "model_used", "classification"):
         mean = sum(row["confidence_score"] for row in own) / len(own)
@@ -372,6 +402,13 @@ def form_range_quarantine(folder):
         }
 
 
+def form_violation_counts(folder):
+    entries = [values for _, values, _ in typed_entries(folder)]
+    for name, spec in specs(folder).items():
+        below, above = zip(*(_is_outside(values[name], spec) for values in entries), strict=True)
+        yield {"feature": name, "n_below": sum(below), "n_above": sum(above)}
+
+
 def point_score(folder, values):
     flags = [values[flag] == 1 for flag in FLAGS]
     points = -2 * sum(flags)
@@ -399,12 +436,14 @@ def point_score_forms(folder):
 def rule_reasoning_forms(folder):
     phrases = ("not a transit", "stellar system issue", "contamination", "eclipsing binary")
     for entry, values, _ in typed_entries(folder):
-        indicators = ", ".join(p for flag, p in zip(FLAGS, phrases, strict=True) if values[flag] == 1)
+        indicators = ", ".join(
+            p for flag, p in zip(FLAGS, phrases, strict=True) if values[flag] == 1
+        )
         detection = "exceeds" if values["mes"] > 7.1 else "is below"
         quality = ("moderate", "good", "excellent")[(values["snr"] > 5) + (values["snr"] > 10)]
-        warning = f"False positive indicators detected: {indicators}. " if indicators else "(?!False)"
+        warning = indicators and f"False positive indicators detected: {indicators}. "
         outline = (
-            f"Based on comprehensive analysis of 21 astronomical parameters: {warning}"
+            f"Based on comprehensive analysis of 21 astronomical parameters: {warning}(?!False)"
             f".+{detection} the detection threshold.+{quality} detection quality."
         )
         yield {
@@ -451,7 +490,9 @@ def follow_up_shortlist(folder):
     candidates = [
         row | {"p_confirmed": p}
         for row in catalogs.survivors(folder)
-        if row["term"] in ("CANDIDATE", "PC") and (p := probability(folder, "stacking", row) or 0) >= 0.7
+        if row["term"] in ("CANDIDATE", "PC") and (
+            p := probability(folder, "stacking", row) or 0
+        ) >= 0.7
     ]
     candidates.sort(key=lambda row: (-row["p_confirmed"], row["object_id"]))
     for key, own in grouped(candidates, "mission"):

@@ -72,7 +72,7 @@ def _is_same(actual: object, expected: object) -> bool:
 
 
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict], key: Sequence[str]) -> None:
-    """Compare rows by key, doubles to nine digits. An expected value may be a test of the actual."""
+    """Compare rows by key, doubles to nine digits. An expected value may be a predicate."""
 
     def by_key(rows: Iterable[dict]) -> dict[tuple, dict]:
         rows = list(rows)
@@ -86,5 +86,7 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict], key: Sequ
     for identity, wanted in expected_rows.items():
         row = actual_rows[identity]
         assert row.keys() == wanted.keys(), f"columns {list(row)} instead of {list(wanted)}"
-        wrong = {name: (row[name], wanted[name]) for name in row if not _is_same(row[name], wanted[name])}
+        wrong = {
+            name: (row[name], wanted[name]) for name in row if not _is_same(row[name], wanted[name])
+        }
         assert not wrong, f"{identity} has, as (actual, expected): {wrong}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 import duckdb
@@ -92,6 +93,8 @@ JOBS = {
         serving.rule_classify_records: RECORD,
         serving.saved_model_importance: "model_name feature",
         serving.served_model_overview: "model_name",
+        serving.service_feature_guide: "feature",
+        forms.form_violation_counts: "feature",
         forms.score_form_entries: "entry_id",
         forms.form_range_quarantine: "entry_id",
         forms.point_score_forms: "entry_id",
@@ -109,13 +112,15 @@ KEYS = {job: key.split() for keys in JOBS.values() for job, key in keys.items()}
 
 @cache
 def result_of(job, spark, data_dir):
-    return rows_of(job(spark, data_dir))
+    """A job's rows and its physical plan."""
+    frame = job(spark, data_dir)
+    return rows_of(frame), frame._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("job", KEYS)
 def test_job_matches_brute_force(spark, data_dir, job):
     by_hand = next(getattr(module, job.__name__) for module in JOBS if job in JOBS[module])
-    assert_same_rows(result_of(job, spark, data_dir), by_hand(data_dir), KEYS[job])
+    assert_same_rows(result_of(job, spark, data_dir)[0], by_hand(data_dir), KEYS[job])
 
 
 @pytest.mark.parametrize("job", [job for job in KEYS if sql.has_statement(job.__name__)])
@@ -126,4 +131,11 @@ def test_job_matches_its_sql_statement(spark, data_dir, job):
         rows = database.execute(sql.statement(job.__name__)).fetchall()
         columns = [column[0] for column in database.description]
     expected = (dict(zip(columns, row, strict=True)) for row in rows)
-    assert_same_rows(result_of(job, spark, data_dir), expected, KEYS[job])
+    assert_same_rows(result_of(job, spark, data_dir)[0], expected, KEYS[job])
+
+
+@pytest.mark.parametrize("job", KEYS)
+def test_plan_has_no_cross_join_row_udf_or_global_window(spark, sample_dir, job):
+    plan = result_of(job, spark, sample_dir)[1]
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)

@@ -6,6 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from starsieve.ml import shards
 from starsieve.ml.adaboost import AdaBoost
@@ -14,11 +17,14 @@ from starsieve.ml.forests import ExtraTrees, RandomForest
 from starsieve.ml.gradient_boosting import BoostedTrees, staged_log_loss
 from starsieve.ml.logistic import fit_logistic
 from starsieve.ml.model import Batch
+from starsieve.ml.pipelines import cross_validate_estimator
+from starsieve.ml.preprocessing import NumericPreprocessor
 from starsieve.ml.stacking import Stacking
 from starsieve.ml.training import fit_folds, fit_models, out_of_fold_scores, trace_boosting
+from starsieve.operators.folds import shuffled_folds
 from starsieve.plans import studies, training
 from starsieve.plans.preparation import labelled_rows
-from starsieve.schema import FEATURES
+from starsieve.schema import FEATURES, FLAGS
 from starsieve.workspace import local_frame
 from tests.brute_force import evaluation, preparation, scoring
 from tests.brute_force.basics import grouped
@@ -35,7 +41,9 @@ SMALL_WITH_STACK = SMALL | {"stack": Stacking(tuple(SMALL.items()))}
 
 def training_frame(spark, rows):
     schema = "row_id bigint, label int, fold int, " + ", ".join(f"{f} double" for f in FEATURES)
-    cells = [(n, row["label"], row.get("fold", 0), *map(row.get, FEATURES)) for n, row in enumerate(rows)]
+    cells = [
+        (n, row["label"], row.get("fold", 0), *map(row.get, FEATURES)) for n, row in enumerate(rows)
+    ]
     return local_frame(spark, cells, schema)
 
 
@@ -86,7 +94,9 @@ def test_base_tree_has_exact_counts_and_is_nearly_the_best(spark, data_dir):
         return 2 * labels[mask].mean() * (1 - labels[mask].mean()) * mask.mean()
 
     total = 0.0
-    for node, mask in reached(rows_of(studies.fit_base_tree(spark, data_dir)), columns, len(labels)):
+    for node, mask in reached(
+        rows_of(studies.fit_base_tree(spark, data_dir)), columns, len(labels)
+    ):
         assert node["node"] < 16 and node["n_rows"] == mask.sum() > 0
         assert node["positives"] == labels[mask].sum()
         assert node["gini"] * mask.mean() == pytest.approx(impurity(mask))
@@ -138,18 +148,26 @@ def test_gradient_boosting_with_single_waves_is_newton_boosting(spark):
     for _ in range(5):
         p = 1 / (1 + np.exp(-margin))
         g, h = weights * (labels - p), weights * p * (1 - p)
-        for leaf in greedy_leaves(columns, labels >= 0, 2, lambda m: -g[m].sum() ** 2 / (h[m].sum() + 1)):
+        for leaf in greedy_leaves(
+            columns, labels >= 0, 2, lambda m: -g[m].sum() ** 2 / (h[m].sum() + 1)
+        ):
             margin[leaf] += 0.3 * g[leaf].sum() / (h[leaf].sum() + 1)
         losses.append(np.logaddexp(0, np.where(labels, -margin, margin)).mean())
     scores = Batch(columns, 400).probabilities(model)[:, 0]
     assert scores == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-6)
 
-    staged = staged_log_loss(training_frame(spark, rows).selectExpr("*", "true AS own"), model, "own")
-    assert [row.loss for row in staged.where("own").sort("round_no").collect()] == pytest.approx(losses)
+    staged = staged_log_loss(
+        training_frame(spark, rows).selectExpr("*", "true AS own"), model, "own"
+    )
+    assert [row.loss for row in staged.where("own").sort("round_no").collect()] == pytest.approx(
+        losses
+    )
 
 
 def test_bins_hold_equal_counts_of_the_training_rows_only(spark):
-    rows = [{"label": n % 2, "fold": int(n >= 1000), "snr": n**2, "mes": min(n, 1)} for n in range(1500)]
+    rows = [
+        {"label": n % 2, "fold": int(n >= 1000), "snr": n**2, "mes": min(n, 1)} for n in range(1500)
+    ]
     frame = training_frame(spark, rows).selectExpr("*", "0 AS inner_fold")
     binning = learn_binnings(frame, FEATURES, [Split(1)], 12)[Split(1)]
     assert (binning.negatives, binning.positives) == (500, 500)
@@ -162,10 +180,14 @@ def test_bins_hold_equal_counts_of_the_training_rows_only(spark):
 def test_a_held_out_fold_never_reaches_its_model(spark, tiny_dir):
     rows = [row | {"fold": n % 3} for n, row in enumerate(preparation.labelled(tiny_dir))]
     scrambled = [
-        row | dict.fromkeys(FEATURES, 1e6 + n) | {"label": 1 - row["label"]} if row["fold"] == 0 else row
+        row | dict.fromkeys(FEATURES, 1e6 + n) | {
+            "label": 1 - row["label"]
+        } if row["fold"] == 0 else row
         for n, row in enumerate(rows)
     ]
-    before, after = (fit_folds(training_frame(spark, r), SMALL_WITH_STACK, [0]) for r in (rows, scrambled))
+    before, after = (
+        fit_folds(training_frame(spark, r), SMALL_WITH_STACK, [0]) for r in (rows, scrambled)
+    )
     for name in SMALL_WITH_STACK:
         assert_same_model(before[name][0], after[name][0])
 
@@ -173,18 +195,42 @@ def test_a_held_out_fold_never_reaches_its_model(spark, tiny_dir):
 def test_shuffled_labels_cannot_be_learned(spark, sample_dir):
     rows = preparation.labelled(sample_dir)
     labels = random.Random(1).sample([row["label"] for row in rows], len(rows))
-    frame = training_frame(spark, [r | {"label": labels[n], "fold": n % 3} for n, r in enumerate(rows)])
+    frame = training_frame(
+        spark, [r | {"label": labels[n], "fold": n % 3} for n, r in enumerate(rows)]
+    )
     scored = rows_of(out_of_fold_scores(frame, fit_folds(frame, SMALL_WITH_STACK, range(3))))
     for name in SMALL_WITH_STACK:
         assert 0.45 < evaluation.roc_auc([row | {"score": row[name]} for row in scored]) < 0.55
 
 
-def test_forests_do_not_depend_on_how_rows_are_sliced_or_sums_are_added(spark, tiny_dir, monkeypatch):
-    rows, forests = labelled_rows(spark, tiny_dir), {name: SMALL[name] for name in ("forest", "extra")}
+def test_forest_is_as_good_as_that_of_mllib_on_the_same_folds(spark, sample_dir):
+    rows, columns = labelled_rows(spark, sample_dir), ["prad_re", "snr", "impact", *FLAGS]
+    stages = [
+        NumericPreprocessor(inputCols=columns),
+        VectorAssembler(inputCols=columns, outputCol="features"),
+        RandomForestClassifier(numTrees=40, maxDepth=5, seed=1),
+    ]
+    theirs = cross_validate_estimator(rows, Pipeline(stages=stages), n_folds=2)
+    folded, forest = shuffled_folds(rows, 2), RandomForest(n_trees=40, max_depth=5)
+    ours = out_of_fold_scores(folded, fit_folds(folded, {"oof_score": forest}, [0, 1], columns))
+    their_auc, our_auc = (
+        evaluation.roc_auc(rows_of(scored.selectExpr("label", "oof_score AS score")))
+        for scored in (theirs, ours)
+    )
+    assert their_auc > 0.85 and our_auc == pytest.approx(their_auc, abs=0.01)
+
+
+def test_forests_do_not_depend_on_how_rows_are_sliced_or_sums_are_added(
+    spark, tiny_dir, monkeypatch
+):
+    rows, forests = labelled_rows(spark, tiny_dir), {
+        name: SMALL[name] for name in ("forest", "extra")
+    }
     on_two_slices = fit_models(rows, forests)
     monkeypatch.setattr(shards, "BLOCK_ROWS", 1)
     monkeypatch.setattr(shards, "MAX_FETCHED_BYTES", 0)
     monkeypatch.setattr(shards, "FAN_IN", 3)
+    monkeypatch.setattr("starsieve.ml.forests.MAX_OPEN_NODES", 100)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         on_many_blocks = fit_models(rows, forests)
     for name in forests:
@@ -240,7 +286,11 @@ def test_importance_follows_names_and_spares_useless_features(spark, tiny_dir, t
 
 def test_top_model_is_at_the_optimum_of_the_ridge_loss(spark, sample_dir):
     members = [base["model_name"] for base in scoring.models(sample_dir)["stacking"]["bases"]]
-    rows = [r for r in evaluation.scored(table(sample_dir, "past_predictions")) if r["model_name"] in members]
+    rows = [
+        r
+        for r in evaluation.scored(table(sample_dir, "past_predictions"))
+        if r["model_name"] in members
+    ]
     inputs, labels = [], []
     for _, own in grouped(rows, "study_id", "object_no"):
         scores = [[row["score"] for row in own if row["model_name"] == name] for name in members]
@@ -257,13 +307,23 @@ def test_top_model_is_at_the_optimum_of_the_ridge_loss(spark, sample_dir):
 
 def test_top_model_has_no_coefficients_with_one_label(spark, tiny_dir, tmp_path):
     rows = [row | {"label": 1} for row in table(tiny_dir, "past_predictions")]
-    terms = rows_of(studies.fit_meta_learner(spark, with_tables(tiny_dir, tmp_path, past_predictions=rows)))
-    assert len(terms) == 5 and all(row["coefficient"] is None and row["n_examples"] for row in terms)
+    terms = rows_of(
+        studies.fit_meta_learner(spark, with_tables(tiny_dir, tmp_path, past_predictions=rows))
+    )
+    assert len(terms) == 5 and all(
+        row["coefficient"] is None and row["n_examples"] for row in terms
+    )
 
 
 def test_logistic_fit_converges_on_separable_groups_of_any_scale(spark):
-    rows = [(group, n % 2, scale * (n % 2 + n / 100)) for group, scale in enumerate((1, 1e4)) for n in range(40)]
-    fits = fit_logistic(local_frame(spark, rows, "group int, label int, x double"), ["x"], n_groups=3)
+    rows = [
+        (group, n % 2, scale * (n % 2 + n / 100))
+        for group, scale in enumerate((1, 1e4))
+        for n in range(40)
+    ]
+    fits = fit_logistic(
+        local_frame(spark, rows, "group int, label int, x double"), ["x"], n_groups=3
+    )
     for group, fit in enumerate(fits[:2]):
         _, labels, x = np.array([row for row in rows if row[0] == group]).T
         errors = 1 / (1 + np.exp(-fit.weights[0] - fit.weights[1] * x)) - labels

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from starsieve.operators import exports as export_operators
 from starsieve.operators.correlation import correlation_matrix
 from starsieve.operators.unify import map_catalogs
 from starsieve.plans import exports, preparation
+from starsieve.plans.catalogs import unified_catalogs
 from starsieve.plans.preparation import labelled_rows
 from starsieve.sources.settings import ColumnMap
 from starsieve.workspace import local_frame
@@ -39,7 +41,11 @@ def test_numbers_in_random_text(spark):
 
 @pytest.mark.parametrize(("mark", "name"), exports_by_hand.DELIMITERS.items())
 def test_every_short_line_and_a_very_long_one_split_as_by_hand(spark, mark, name):
-    lines = ["".join(chars) for size in range(7) for chars in itertools.product(f'" #{mark}', repeat=size)]
+    lines = [
+        "".join(chars)
+        for size in range(7)
+        for chars in itertools.product(f'" #{mark}', repeat=size)
+    ]
     lines.append(mark.join(['"' + 'a""' * 20_000 + '"', *['"b"'] * 20_000]))
     split = (
         local_frame(spark, [(line, name) for line in lines], "line string, delimiter string")
@@ -52,15 +58,27 @@ def test_every_short_line_and_a_very_long_one_split_as_by_hand(spark, mark, name
 def test_merged_evidence_settles_the_unit_like_the_exact_median(spark):
     values = [-1.0, 0.1, 0.2, 0.3, 0.31, 1.0, 9.0, 10.0, 11.0, 100.0, 101.0, math.inf, math.nan]
     groups = [group for size in (1, 2, 3, 4) for group in itertools.combinations(values, size)]
-    rows = [(number, part % 2, value) for number, group in enumerate(groups) for part, value in enumerate(group)]
-    evidence = depth.depth_evidence(local_frame(spark, rows, "id int, part int, depth_ppm double"), ["id", "part"])
+    rows = [
+        (number, part % 2, value)
+        for number, group in enumerate(groups)
+        for part, value in enumerate(group)
+    ]
+    evidence = depth.depth_evidence(
+        local_frame(spark, rows, "id int, part int, depth_ppm double"), ["id", "part"]
+    )
     units = depth.merge_evidence(evidence, ["id"]).select("id", depth.unit_from_evidence())
-    assert dict(units.collect()) == {n: catalogs.depth_unit(basics.finite(g))[0] for n, g in enumerate(groups)}
+    assert dict(units.collect()) == {
+        n: catalogs.depth_unit(basics.finite(g))[0] for n, g in enumerate(groups)
+    }
 
 
 def test_sketched_depth_units(spark, data_dir):
     found = {row["file_id"]: row for row in rows_of(exports.approx_depth_units(spark, data_dir))}
-    known = {file_id: np.array(own) for file_id, _, own in exports_by_hand.depths_by_file(data_dir) if own}
+    known = {
+        file_id: np.array(own)
+        for file_id, _, own in exports_by_hand.depths_by_file(data_dir)
+        if own
+    }
     assert found.keys() == known.keys()
     for file_id, depths in known.items():
         row, middle = found[file_id], found[file_id]["median_depth"]
@@ -73,12 +91,20 @@ def test_files_in_many_parts_and_headers_too_large_to_broadcast(spark, awkward_d
     monkeypatch.setattr(export_operators, "LINES_PER_PART", 3)
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 0)
     unified = rows_of(exports.unify_export_files(spark, awkward_dir))
-    assert_same_rows(unified, exports_by_hand.unify_export_files(awkward_dir), ["mission", "object_id"])
+    assert_same_rows(
+        unified, exports_by_hand.unify_export_files(awkward_dir), ["mission", "object_id"]
+    )
 
 
 def test_a_null_cell_falls_back_to_an_alias_only_on_request(spark):
-    raw = {"K2": local_frame(spark, [(1, None, "fp")], "row_no bigint, `first.try` string, second string")}
-    column_map, terms = ColumnMap({"K2": {"label": ["absent", "first.try", "second"]}}), {"K2": {"FP": 0}}
+    raw = {
+        "K2": local_frame(
+            spark, [(1, None, "fp")], "row_no bigint, `first.try` string, second string"
+        )
+    }
+    column_map, terms = ColumnMap({"K2": {"label": ["absent", "first.try", "second"]}}), {
+        "K2": {"FP": 0}
+    }
     assert map_catalogs(raw, column_map, terms).first().label is None
     assert map_catalogs(raw, column_map, terms, row_fallback=True).first().label == 0
 
@@ -89,8 +115,24 @@ def test_collecting_more_than_expected_is_an_error(spark):
         workspace.collect_bounded(spark.range(3), 2)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.new_folder(cluster, "scratch")
+
+
+def test_unification_reads_only_the_chosen_columns(spark, tiny_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        plan = unified_catalogs(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<koi_depth:string>" in plan
+    assert "koi_period" in plan and "_err1" not in plan and "refname" not in plan
+
+
 def test_slabbed_windows_equal_plain_ones(spark):
-    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id % 7) AS key", "id % 2 AS tied", "id")
+    rows = spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, NULL, id % 7) AS key", "id % 2 AS tied", "id"
+    )
     window = "OVER (PARTITION BY key ORDER BY tied, id)"
     plain = rows.selectExpr("id", f"row_number() {window} AS rank", f"lag(id) {window} AS before")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -98,7 +140,9 @@ def test_slabbed_windows_equal_plain_ones(spark):
     assert slabbed.where("key IS NULL").select(ordering.SLAB).distinct().count() > 2
     ranked = ordering.with_rank(slabbed, ["key"], ["tied", "id"])
     result = ordering.with_previous(ranked, ["key"], ["tied", "id"], ["id"])
-    assert_same_rows(rows_of(result.selectExpr("id", "rank", "previous.id AS before")), rows_of(plain), ["id"])
+    assert_same_rows(
+        rows_of(result.selectExpr("id", "rank", "previous.id AS before")), rows_of(plain), ["id"]
+    )
 
 
 def test_crowded_values_still_spread_over_all_slabs(spark):
@@ -124,8 +168,13 @@ def test_folds_are_balanced_shuffled_and_repeatable(spark, sample_dir):
 
 def test_correlation_ignores_a_large_offset_and_needs_variation(spark):
     rows = [(1, 2, 0.1), (2, 1, 0.1), (None, 5, 0.1), (4, 9, 0.1), (math.inf, 0, 0.1)] * 7
-    frame = local_frame(spark, rows, "a double, b double, c double").selectExpr("*", "a + 1e14 AS far")
-    found = {(row[0], row[1]): row.correlation for row in correlation_matrix(frame, frame.columns).collect()}
+    frame = local_frame(spark, rows, "a double, b double, c double").selectExpr(
+        "*", "a + 1e14 AS far"
+    )
+    found = {
+        (row[0], row[1]): row.correlation
+        for row in correlation_matrix(frame, frame.columns).collect()
+    }
     assert found["a", "b"] == pytest.approx(0.901127, abs=1e-6) and found["b", "c"] is None
     assert found["b", "far"] == pytest.approx(found["a", "b"], rel=1e-12)
 
@@ -141,7 +190,9 @@ def test_report_of_known_confusion_counts_has_no_areas_without_scores(spark):
     rows = local_frame(spark, counts, "label int, predicted int, n int").selectExpr(
         "*", "explode(sequence(1, n))", "'Boosted' AS title", "double(NULL) AS score"
     )
-    assert metrics.quality(rows, ["title"]).selectExpr(metrics.report_lines("title", "10")).first()[0] == [
+    assert metrics.quality(rows, ["title"]).selectExpr(
+        metrics.report_lines("title", "10")
+    ).first()[0] == [
         "Boosted OOF metrics (StratifiedKFold, K=10)",
         "Accuracy: 0.9267",
         "Precision: 0.9276",
@@ -161,7 +212,9 @@ def test_sketched_areas_keep_their_bounds_on_large_hard_runs(spark):
         "few_negatives": ("id % 9000 > 0", "noise + label"),
         "few_positives": ("id % 9000 = 0", "noise + 4 * label"),
     }
-    cases = {part: " ".join(f"WHEN '{n}' THEN {s[part]}" for n, s in shapes.items()) for part in (0, 1)}
+    cases = {
+        part: " ".join(f"WHEN '{n}' THEN {s[part]}" for n, s in shapes.items()) for part in (0, 1)
+    }
     rows = (
         spark.range(120_000)
         .select("id", F.randn(1).alias("noise"), F.explode(F.lit(list(shapes))).alias("run"))

@@ -66,22 +66,30 @@ def test_a_batch_that_spark_repeats_is_answered_once(spark, awkward_dir, tmp_pat
     for last_commit in tmp_path.glob("progress/commits/*2*"):
         last_commit.unlink()
     resumed = rows_of(streams.stream_score_requests(spark, awkward_dir, str(tmp_path)))
-    assert_same_rows(resumed, scoring.stream_score_requests(awkward_dir), ["request_id", "position"])
+    assert_same_rows(
+        resumed, scoring.stream_score_requests(awkward_dir), ["request_id", "position"]
+    )
 
 
 def test_a_download_that_arrives_again_is_not_counted_again(spark, awkward_dir, tmp_path):
     column_map, terms = read_column_map(spark, awkward_dir), read_label_terms(spark, awkward_dir)
-    tracker, inbox = DownloadTracker(spark, str(tmp_path), column_map, terms), str(tmp_path / "inbox")
+    tracker, inbox = DownloadTracker(spark, str(tmp_path), column_map, terms), str(
+        tmp_path / "inbox"
+    )
     lines = read_table(spark, awkward_dir, "export_lines")
     lines.where("file_id > 10").write.parquet(inbox)
-    query = tracker.start(spark.readStream.schema(SCHEMAS["export_lines"]).parquet(inbox), "1 second")
+    query = tracker.start(
+        spark.readStream.schema(SCHEMAS["export_lines"]).parquet(inbox), "1 second"
+    )
     try:
         query.processAllAvailable()
         lines.where("file_id < 20").write.mode("append").parquet(inbox)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(rows_of(tracker.result()), exports_by_hand.stream_export_upserts(awkward_dir), OBJECT)
+    assert_same_rows(
+        rows_of(tracker.result()), exports_by_hand.stream_export_upserts(awkward_dir), OBJECT
+    )
 
 
 def test_late_and_repeated_downloads_merge_to_the_same_table(spark, awkward_dir, tmp_path):
@@ -98,7 +106,9 @@ def test_a_stopped_upsert_leaves_the_previous_table(spark, tmp_path, monkeypatch
     def rows(*pairs):
         return local_frame(spark, pairs, "key string, version int")
 
-    stored = KeyedTable(spark, str(tmp_path), lambda all: last_per_key(all, ["key"], ["version"]), 2)
+    stored = KeyedTable(
+        spark, str(tmp_path), lambda all: last_per_key(all, ["key"], ["version"]), 2
+    )
     assert not stored.exists()
     stored.upsert(rows(("a", 1), (None, 1)))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -115,13 +125,19 @@ def test_a_stopped_upsert_leaves_the_previous_table(spark, tmp_path, monkeypatch
 
 def test_a_resumed_cross_validation_equals_one_that_never_stopped(spark, sample_dir, tmp_path):
     resumed = rows_of(training.resume_cross_validation(spark, sample_dir))
-    recipe = training.Recipe("forest", "Forest", training.COMPACT_LEARNERS["random_forest"], n_folds=10)
+    recipe = training.Recipe(
+        "forest", "Forest", training.COMPACT_LEARNERS["random_forest"], n_folds=10
+    )
     unbroken = rows_of(training.train(labelled_rows(spark, sample_dir), recipe))
-    assert_same_rows(resumed, (row | {"attempt": 1 + (row["fold"] > 2)} for row in unbroken), ["row_id"])
+    assert_same_rows(
+        resumed, (row | {"attempt": 1 + (row["fold"] > 2)} for row in unbroken), ["row_id"]
+    )
     assert evaluation.roc_auc([row | {"score": row["oof_score"]} for row in resumed]) >= 0.9
 
 
-def test_a_half_written_fold_is_redone_and_foreign_folds_are_refused(spark, tiny_dir, tmp_path, monkeypatch):
+def test_a_half_written_fold_is_redone_and_foreign_folds_are_refused(
+    spark, tiny_dir, tmp_path, monkeypatch
+):
     rows, forest = labelled_rows(spark, tiny_dir), RandomForest(n_trees=4, max_depth=2)
     validation = ResumableCrossValidation(rows, forest, str(tmp_path), n_folds=3, folds_at_once=1)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -129,11 +145,16 @@ def test_a_half_written_fold_is_redone_and_foreign_folds_are_refused(spark, tiny
         validation.run()
 
     fitted, fit_folds = [], resumable.fit_folds
-    monkeypatch.setattr(resumable, "fit_folds", lambda *given: fitted.append(given[2]) or fit_folds(*given))
+    monkeypatch.setattr(
+        resumable, "fit_folds", lambda *given: fitted.append(given[2]) or fit_folds(*given)
+    )
     validation.run()
     assert fitted == [[1], [2]] and validation.predictions().count() == rows.count()
     assert dict(validation.predictions().select("fold", "attempt").collect()) == {0: 1, 1: 2, 2: 2}
 
-    for other_rows, learner in [(rows.fillna(0.0), forest), (rows, RandomForest(n_trees=5, max_depth=2))]:
+    for other_rows, learner in [
+        (rows.fillna(0.0), forest),
+        (rows, RandomForest(n_trees=5, max_depth=2)),
+    ]:
         with pytest.raises(StaleFoldsError):
             ResumableCrossValidation(other_rows, learner, str(tmp_path), n_folds=3).run()

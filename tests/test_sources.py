@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import math
 import os
@@ -15,13 +16,15 @@ from starsieve import cli
 from starsieve.functions.column_kinds import LabelLeakError
 from starsieve.ml.model import Batch
 from starsieve.ml.preprocessing import NumericPreprocessor, NumericPreprocessorModel
-from starsieve.plans import exports, preparation, serving, training
+from starsieve.plans import catalogs, exports, preparation, serving, training
 from starsieve.schema import FEATURES
 from starsieve.sources.csv_folder import read_csv_folder
 from starsieve.sources.model_table import ModelLoadError, read_models
 from starsieve.sources.registry import ModelRegistry
+from starsieve.sources.settings import read_column_map, read_feature_specs, read_label_terms
 from starsieve.sources.training_csv import read_training_csv
 from starsieve.workspace import local_frame
+from tests.brute_force import catalogs as catalogs_by_hand
 from tests.brute_force import exports as exports_by_hand
 from tests.brute_force import preparation as preparation_by_hand
 from tests.brute_force.basics import grouped, only
@@ -32,12 +35,16 @@ def test_a_folder_of_csv_files_unifies_like_the_table_of_their_lines(spark, awkw
     lines = sorted(table(awkward_dir, "export_lines"), key=lambda line: line["line_no"])
     for file, own in grouped(lines, "file_id", "mission", "exported_at"):
         number, mission = file["file_id"], file["mission"]
-        path = tmp_path / "in" / (f"{mission}/{number}.csv" if number % 2 else f"{mission.lower()}_{number}")
+        path = tmp_path / "in" / (
+            f"{mission}/{number}.csv" if number % 2 else f"{mission.lower()}_{number}"
+        )
         path.parent.mkdir(parents=True, exist_ok=True)
         ending, encoding = ("\n", "utf-8") if number % 3 else ("\r\n", "utf-8-sig")
         path.write_bytes("".join(line["line"] + ending for line in own).encode(encoding))
         os.utime(path, (0, file["exported_at"].timestamp() + number))
-    unified = exports.unify_csv_folder(spark, str(tmp_path / "in"), awkward_dir, str(tmp_path / "out"))
+    unified = exports.unify_csv_folder(
+        spark, str(tmp_path / "in"), awkward_dir, str(tmp_path / "out")
+    )
     expected = [row | {"file_id": bool} for row in exports_by_hand.unify_export_files(awkward_dir)]
     assert_same_rows(rows_of(unified), expected, ["mission", "object_id"])
 
@@ -58,8 +65,28 @@ def test_a_file_without_a_mission_is_an_error(spark, tmp_path):
         read_csv_folder(spark, str(tmp_path))
 
 
+def test_imported_catalogs_unify_with_the_built_in_settings(spark, tiny_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, file in {"kepler": "cumulative_1", "k2": "k2pandc_1", "tess": "TOI_1"}.items():
+        rows = catalogs_by_hand.catalog(tiny_dir, name)
+        with open(tmp_path / "in" / f"{file}.csv", "w", encoding="utf-8", newline="") as text:
+            text.write("# A comment, as the archive writes them\n")
+            columns = list(rows[0])[1:]
+            writer = csv.DictWriter(text, columns, extrasaction="ignore", quoting=csv.QUOTE_ALL)
+            writer.writeheader()
+            writer.writerows(rows)
+    tables = str(tmp_path / "tables")
+    assert exports.import_catalogs(spark, str(tmp_path / "in"), tables).isEmpty()
+    for read in (read_column_map, read_label_terms, read_feature_specs):
+        assert read(spark, tables) == read(spark, tiny_dir)
+    unified = rows_of(catalogs.unify_catalogs(spark, tables))
+    assert_same_rows(unified, catalogs_by_hand.unify_catalogs(tiny_dir), ["mission", "object_id"])
+
+
 def test_training_csv_is_matched_by_header(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("snr,note,label,mes\n1.5,x,1.0,inf\nNA,y,NA,2\n,z,0,-Infinity\n")
+    (tmp_path / "t.csv").write_text(
+        "snr,note,label,mes\n1.5,x,1.0,inf\nNA,y,NA,2\n,z,0,-Infinity\n"
+    )
     rows = rows_of(read_training_csv(spark, str(tmp_path / "t.csv")).orderBy("row_id"))
     assert [tuple(only(row, "label", "snr", "mes", "ror").values()) for row in rows] == [
         ("1.0", 1.5, math.inf, None),
@@ -78,12 +105,17 @@ def test_training_from_csv_leaves_out_rows_without_label(spark, tmp_path):
     assert len(rows) == 100 and sum(row["oof_pred"] == row["label"] for row in rows) >= 97
 
 
-@pytest.mark.parametrize(("strategy", "fill"), [("median", 2.5), ("mean", 4.0), ("most_frequent", 1.0)])
+@pytest.mark.parametrize(
+    ("strategy", "fill"), [("median", 2.5), ("mean", 4.0), ("most_frequent", 1.0)]
+)
 def test_preprocessor_in_a_saved_pipeline(spark, tmp_path, strategy, fill):
     values = [1, 2, 3, 10, None, math.nan, math.inf]
     schema = "name string, label int, a double, empty double, b int"
     rows = local_frame(spark, [("x", 1, value, None, 7) for value in values], schema)
-    stages = [NumericPreprocessor(strategy=strategy), VectorAssembler(inputCols=["a", "b"], outputCol="v")]
+    stages = [
+        NumericPreprocessor(strategy=strategy),
+        VectorAssembler(inputCols=["a", "b"], outputCol="v"),
+    ]
     Pipeline(stages=stages).fit(rows).save(str(tmp_path / "pipeline"))
     other = local_frame(spark, [(5.0, -math.inf, "y")], "empty double, a double, name string")
     result = PipelineModel.load(str(tmp_path / "pipeline")).transform(other)
@@ -101,7 +133,9 @@ def test_registry_round_trip_and_replacement(spark, tiny_dir, tmp_path):
     given, registry = read_models(spark, tiny_dir), ModelRegistry(spark, str(tmp_path))
     registry.save({"../a b": given.load("adaboost"), "kept": given.load("three_class")})
     registry.save({"../a b": given.load("stacking")}, note="second")
-    assert registry.names() == ["../a b", "kept"] and registry.metadata("../a b")["note"] == "second"
+    assert registry.names() == ["../a b", "kept"] and registry.metadata(
+        "../a b"
+    )["note"] == "second"
     batch = Batch(dict(zip(FEATURES, np.random.default_rng(1).lognormal(size=(21, 50)))), 50)
     for copy, name in zip(registry.load("../a b", "kept").values(), ("stacking", "three_class")):
         assert np.array_equal(batch.probabilities(copy), batch.probabilities(given.load(name)))
@@ -119,7 +153,14 @@ def test_scoring_fails_early_if_a_served_model_cannot_be_loaded(spark, tiny_dir,
 
 def test_command_line_runs_a_job_with_options(spark, tiny_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    options = ["--data-dir", tiny_dir, "--per-mission", "2", "--save-result", str(tmp_path / "result")]
+    options = [
+        "--data-dir",
+        tiny_dir,
+        "--per-mission",
+        "2",
+        "--save-result",
+        str(tmp_path / "result"),
+    ]
     cli.main(["follow_up_shortlist", *options])
     assert sorted(row["place"] for row in stored_rows(tmp_path / "result")) == [1, 1, 1, 2, 2, 2]
     assert "p_confirmed" in capsys.readouterr().out

@@ -81,7 +81,9 @@ def test_registered_models_score_like_the_fitted_ones(spark, awkward_dir, tmp_pa
             "n_features": len(preparation.medians(labelled)),
             "random_state": 42,
             "is_primary": kind == "stacking",
-            "model_path": lambda path, kind=kind: stored_rows(path)[0]["model_name"].startswith(kind),
+            "model_path": lambda path, kind=kind: stored_rows(path)[0]["model_name"].startswith(
+                kind
+            ),
             "saved_at": bool,
             "reload_gap": 0.0,
         }
@@ -93,7 +95,9 @@ def test_registered_models_score_like_the_fitted_ones(spark, awkward_dir, tmp_pa
 
 
 def test_loss_curve_falls_and_marks_the_best_round(spark, sample_dir):
-    curve = sorted(rows_of(studies.boosting_loss_curve(spark, sample_dir)), key=lambda r: r["round_no"])
+    curve = sorted(
+        rows_of(studies.boosting_loss_curve(spark, sample_dir)), key=lambda r: r["round_no"]
+    )
     assert [point["round_no"] for point in curve] == list(range(1, 801))
     assert 0 < curve[-1]["train_loss"] < curve[0]["train_loss"] / 2
     best = min(curve, key=lambda point: point["validation_loss"])
@@ -126,12 +130,16 @@ def test_unlabelled_objects_get_verdicts_that_agree_with_the_archive(spark, samp
     expected = []
     for key, (first, *_), labelled in catalogs.objects(sample_dir):
         if not labelled:
-            p = scoring.probability(saved, "vetting", preparation.filled(first, dict.fromkeys(FEATURES)))
+            p = scoring.probability(
+                saved, "vetting", preparation.filled(first, dict.fromkeys(FEATURES))
+            )
             expected.append(key | only(first, "row_no") | scoring.verdict(p) | {"p_confirmed": p})
     assert_same_rows(rows, expected, ["mission", "object_id"])
 
     labels = {"CANDIDATE": 1, "FALSE POSITIVE": 0}
-    archive = {r["row_no"]: labels.get(r["koi_pdisposition"]) for r in table(sample_dir, "kepler_catalog")}
+    archive = {
+        r["row_no"]: labels.get(r["koi_pdisposition"]) for r in table(sample_dir, "kepler_catalog")
+    }
     kepler = [row | {"label": archive[row["row_no"]]} for row in rows if row["mission"] == "KEPLER"]
     assert auc_of(kepler, "p_confirmed") >= 0.88
 
@@ -142,7 +150,9 @@ def test_calls_are_answered_by_the_saved_model_they_name(spark, sample_dir, tmp_
     for key, request, record, _ in scoring.answers(sample_dir):
         name = request["model_name"]
         p = scoring.probability(str(tmp_path / "models" / f"model-{name}"), name, record)
-        expected.append(key | scoring.verdict(p) | dict(model_used=name, failed=p is None, p_confirmed=p))
+        expected.append(
+            key | scoring.verdict(p) | dict(model_used=name, failed=p is None, p_confirmed=p)
+        )
         if p is not None:
             scores.setdefault((name, 1 in map(record.get, FLAGS)), []).append(p)
     assert_same_rows(rows, expected, ["request_id", "position"])

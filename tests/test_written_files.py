@@ -12,7 +12,16 @@ import pytest
 
 from starsieve.functions.column_kinds import LabelLeakError
 from starsieve.operators.training_table import labelled
-from starsieve.plans import audits, catalogs, evaluation, exports, forms, preparation, requests, serving
+from starsieve.plans import (
+    audits,
+    catalogs,
+    evaluation,
+    exports,
+    forms,
+    preparation,
+    requests,
+    serving,
+)
 from starsieve.schema import FEATURES, UNIFIED_COLUMNS
 from starsieve.sources.training_csv import read_training_csv
 from tests.brute_force import catalogs as catalogs_by_hand
@@ -39,7 +48,9 @@ def test_a_rerun_replaces_the_unified_table_in_both_formats(spark, tiny_dir, awk
     assert_same_rows(stored_rows(tmp_path / "unified.parquet"), expected, OBJECT)
     written = list(csv_rows(tmp_path / "unified.csv"))
     assert tuple(written[0]) == UNIFIED_COLUMNS
-    typed = (row | {n: float(row[n]) if row[n] else None for n in UNIFIED_COLUMNS[3:]} for row in written)
+    typed = (
+        row | {n: float(row[n]) if row[n] else None for n in UNIFIED_COLUMNS[3:]} for row in written
+    )
     assert_same_rows(typed, expected, OBJECT)
 
 
@@ -54,27 +65,35 @@ def test_a_verdict_column_stops_the_job_before_it_writes(spark, tmp_path, name):
 def test_dropped_columns_files(spark, tiny_dir, tmp_path):
     catalogs.dropped_columns_report(spark, tiny_dir, str(tmp_path))
     text = (tmp_path / "dropped_columns_KEPLER.txt").read_text()
-    assert "[other/unmapped for v1] (3):\n  - koi_kepmag\n  - koi_score\n  - koi_tce_plnt_num\n" in text
+    others = "  - koi_kepmag\n  - koi_score\n  - koi_tce_plnt_num\n"
+    assert f"[other/unmapped for v1] (3):\n{others}" in text
     assert "[uncertainty/limits (excluded for v1)] (22):" in text
     assert text.endswith(
         "  - object_id: kepler_name, kepoi_name\n  - source_id_raw: kepler_name, kepoi_name\n"
     )
     assert "[other/unmapped for v1] (67):" in (tmp_path / "dropped_columns_K2.txt").read_text()
-    assert "[redundant/alternate encoding] (9):" in (tmp_path / "dropped_columns_TESS.txt").read_text()
+    assert "[redundant/alternate encoding] (9):" in (
+        tmp_path / "dropped_columns_TESS.txt"
+    ).read_text()
 
 
 def test_profile_text(spark, tiny_dir, tmp_path):
     catalogs.catalog_eda_report(spark, tiny_dir, str(tmp_path))
     text = (tmp_path / "eda_report.txt").read_text(encoding="utf-8")
     lines = [line.split() for line in text.splitlines()]
-    assert ["KEPLER/used", "17"] in lines and ["K2/total", "94"] in lines and ["ror", "1.000000"] in lines
+    assert ["KEPLER/used", "17"] in lines and ["K2/total", "94"] in lines and [
+        "ror",
+        "1.000000",
+    ] in lines
     assert ", ".join(UNIFIED_COLUMNS) in text
 
 
 def test_rationale_document(spark, awkward_dir, tmp_path):
     catalogs.feature_rationale_report(spark, awkward_dir, str(tmp_path))
     text = (tmp_path / "feature_rationale.md").read_text(encoding="utf-8")
-    assert tuple(line[4:-1] for line in text.splitlines() if line.startswith("## `")) == UNIFIED_COLUMNS
+    assert tuple(
+        line[4:-1] for line in text.splitlines() if line.startswith("## `")
+    ) == UNIFIED_COLUMNS
     assert "| KEPLER | `koi_depth` |  | fraction → ppm (×1,000,000) |" in text
     assert "## Label-only sources\n\n- KEPLER: koi_disposition, koi_pdisposition\n" in text
 
@@ -91,9 +110,13 @@ def test_cleaned_table_is_whole_scaled_and_fit_for_training(spark, data_dir, tmp
                 row[name] = value
     assert_same_rows(rows, expected, OBJECT)
     assert sorted(row["row_id"] for row in rows) == list(range(1, len(rows) + 1))
-    assert json.loads((tmp_path / "recipe.json").read_text())["dropped"]["ror"] == "more than 95% missing"
+    assert json.loads(
+        (tmp_path / "recipe.json").read_text()
+    )["dropped"]["ror"] == "more than 95% missing"
     loaded = labelled(read_training_csv(spark, str(tmp_path / "training.csv")))
-    through_csv = (dict.fromkeys(FEATURES) | row | {"object_id": row["object_id"] or None} for row in rows)
+    through_csv = (
+        dict.fromkeys(FEATURES) | row | {"object_id": row["object_id"] or None} for row in rows
+    )
     assert_same_rows(rows_of(loaded), through_csv, OBJECT)
 
 
@@ -104,13 +127,17 @@ def test_dropped_rows_name_the_row_kept_in_their_place(spark, awkward_dir, tmp_p
         for key, _, rows in catalogs_by_hand.objects(awkward_dir)
         for row in rows[1:]
     ]
-    assert_same_rows(stored_rows(tmp_path / "dropped_rows.parquet"), expected, ["mission", "row_no"])
+    assert_same_rows(
+        stored_rows(tmp_path / "dropped_rows.parquet"), expected, ["mission", "row_no"]
+    )
 
 
 @pytest.mark.parametrize("job", [exports.read_export_records, exports.unify_export_files])
 def test_malformed_lines_are_quarantined(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
-    texts = {(row["file_id"], row["line_no"]): row["line"] for row in table(awkward_dir, "export_lines")}
+    texts = {
+        (row["file_id"], row["line_no"]): row["line"] for row in table(awkward_dir, "export_lines")
+    }
     expected = [
         only(row, "file_id", "line_no", "verdict") | {"line": texts[row["file_id"], row["line_no"]]}
         for row in exports_by_hand.read_export_records(awkward_dir)
@@ -129,20 +156,29 @@ def test_loading_reports_the_rows_left_out(spark, awkward_dir, tmp_path):
 def test_each_run_gets_one_text_file(spark, awkward_dir, tmp_path):
     evaluation.run_report_text(spark, awkward_dir, str(tmp_path))
     written = [part.read_text(encoding="utf-8") for part in tmp_path.glob("reports/*/*/part-*")]
-    reports = [evaluation_by_hand.report(k["model_name"], r) for k, r in evaluation_by_hand.runs(awkward_dir)]
+    reports = [
+        evaluation_by_hand.report(k["model_name"], r)
+        for k, r in evaluation_by_hand.runs(awkward_dir)
+    ]
     assert sorted(written) == sorted("\n".join(lines) + "\n" for lines in reports)
 
 
 def test_accepted_records_and_refused_calls(spark, awkward_dir, tmp_path):
     requests.validate_requests(spark, awkward_dir, str(tmp_path))
     accepted = [
-        key | only(request, "received_at", "model_name") | {name: record.get(name) for name in FEATURES}
+        key | only(request, "received_at", "model_name") | {
+            name: record.get(name) for name in FEATURES
+        }
         for key, request, record, _ in scoring_by_hand.answers(awkward_dir)
     ]
     stored = rows_of(spark.read.parquet(str(tmp_path / "accepted_records.parquet")))
     assert_same_rows(stored, accepted, ["request_id", "position"])
     columns = ("request_id", "body", "verdict")
-    refused = [only(r, *columns) for r in scoring_by_hand.requests(awkward_dir) if r["verdict"] != "accepted"]
+    refused = [
+        only(r, *columns)
+        for r in scoring_by_hand.requests(awkward_dir)
+        if r["verdict"] != "accepted"
+    ]
     quarantined = [only(row, *columns) for row in stored_rows(tmp_path / "quarantine.parquet")]
     assert_same_rows(quarantined, refused, ["request_id"])
 
@@ -155,7 +191,7 @@ def assert_is_response_to(response, row, folder):
     assert response == only(row, "classification", "confidence_score", "model_used") | {
         "probabilities": probabilities if scored else {},
         "feature_importance": importances if scored else {},
-        "prediction_reasoning": row["reasoning"] if scored else f"{row['reasoning']} {row['cause']}",
+        "prediction_reasoning": row["reasoning"] + ("" if scored else f" {row['cause']}"),
     }
 
 
@@ -172,9 +208,15 @@ def test_single_responses(spark, awkward_dir, tmp_path):
 def test_batch_responses_come_in_record_order(spark, awkward_dir, tmp_path):
     rows = rows_of(serving.score_batch_requests(spark, awkward_dir, str(tmp_path)))
     calls = [call for call in scoring_by_hand.requests(awkward_dir) if call["endpoint"] == "batch"]
-    written = {line["request_id"]: line["responses"] for line in json_lines(tmp_path / "responses.json")}
-    sizes = {call["request_id"]: len(call["records"]) for call in calls if call["verdict"] == "accepted"}
-    assert {key: len(responses) for key, responses in written.items()} == sizes and 0 in sizes.values()
+    written = {
+        line["request_id"]: line["responses"] for line in json_lines(tmp_path / "responses.json")
+    }
+    sizes = {
+        call["request_id"]: len(call["records"]) for call in calls if call["verdict"] == "accepted"
+    }
+    assert {
+        key: len(responses) for key, responses in written.items()
+    } == sizes and 0 in sizes.values()
     for row in rows:
         assert_is_response_to(written[row["request_id"]][row["position"] - 1], row, awkward_dir)
     refused = [
