@@ -73,13 +73,12 @@ def _totals(parts: Iterable[tuple[Split, np.ndarray]]) -> dict[Split, np.ndarray
     return totals
 
 
-def _spread(rows: DataFrame, n_rows: int, n_models: int) -> tuple[DataFrame, int]:
+def _spread(rows: DataFrame, n_rows: int, n_models: int, cores: int) -> tuple[DataFrame, int]:
     """Partition rows for training, and tell into how many groups the models are divided.
 
     A large table stays where it is. A small one is cut into few slices, since each adds a partial
     sum per model; to still fill the cores, each slice is copied for every ``group`` of models.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     if n_rows >= max(cores, 2) * BLOCK_ROWS:
         return use_all_cores(rows).withColumn("group", F.lit(0)), 1
     to_fill_cores = min(math.ceil(cores / n_models), n_rows // MIN_SLICE_ROWS)
@@ -113,12 +112,16 @@ class Shards:
         self._updates = 0
 
     @classmethod
-    def build(cls, rows: DataFrame, binnings: Mapping[Split, Binning]) -> Shards:
+    def build(cls, rows: DataFrame, binnings: Mapping[Split, Binning], n_learners: int) -> Shards:
         """Bin rows that have ``key``, ``label``, ``fold``, ``inner_fold`` and the features."""
         shared_root(rows.sparkSession)
         ship_package(rows.sparkSession)
         n_rows = max(binning.n_rows for binning in binnings.values())
-        spread, groups = _spread(rows, n_rows, len(binnings))
+        # Learners run side by side, and each spends about half of its time between passes.
+        cores = math.ceil(
+            rows.sparkSession.sparkContext.defaultParallelism * min(2 / n_learners, 1)
+        )
+        spread, groups = _spread(rows, n_rows, len(binnings), cores)
         block_rows = BLOCK_ROWS
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +132,7 @@ class Shards:
         blocks = spread.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
         shards = cls(blocks, groups, binnings)
         shards._cache()
+        blocks.checkpoint()
         return shards
 
     def __enter__(self) -> Shards:

@@ -52,12 +52,6 @@ def _prepare(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _shard(
-    rows: DataFrame, features: Sequence[str], splits: Sequence[Split], n_bins: int
-) -> Shards:
-    return Shards.build(rows, learn_binnings(rows, features, splits, n_bins))
-
-
 def _fit_ensemble(ensemble: Ensemble, shards: Shards, splits: set[Split]) -> dict[Split, Model]:
     with shards.fork([split for split in sorted(splits) if shards.binnings[split].n_rows]) as own:
         return dict.fromkeys(splits, _UNINFORMED) | (ensemble.fit(own) if own.binnings else {})
@@ -80,7 +74,8 @@ def fit_folds(
             needs.setdefault(ensemble, set()).update(splits)
 
     prepared = _prepare(rows, features)
-    with _shard(prepared, features, sorted(set().union(*needs.values())), n_bins) as shards:
+    binnings = learn_binnings(prepared, features, sorted(set().union(*needs.values())), n_bins)
+    with Shards.build(prepared, binnings, len(needs)) as shards:
         fits = [
             partial(_fit_ensemble, ensemble, shards, splits) for ensemble, splits in needs.items()
         ]
@@ -98,8 +93,10 @@ def fit_models(
 
 def trace_boosting(rows: DataFrame, learner: AdaBoost, n_bins: int = DEFAULT_BINS) -> list[Node]:
     """The nodes of every round of adaptive boosting on all rows."""
-    with _shard(_prepare(rows, FEATURES), FEATURES, [Split()], n_bins) as shards:
-        return learner.trace(shards)[Split()] if shards.binnings[Split()].n_rows else []
+    prepared = _prepare(rows, FEATURES)
+    binnings = learn_binnings(prepared, FEATURES, [Split()], n_bins)
+    with Shards.build(prepared, binnings, n_learners=1) as shards:
+        return learner.trace(shards)[Split()] if binnings[Split()].n_rows else []
 
 
 def out_of_fold_scores(rows: DataFrame, models: Mapping[str, Mapping[int, Model]]) -> DataFrame:

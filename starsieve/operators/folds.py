@@ -32,8 +32,8 @@ def shuffled_folds(rows: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> D
 
 def ordered_folds(rows: DataFrame, n_folds: int) -> DataFrame:
     """Add ``fold`` by cutting each label's rows, in ``row_id`` order, into equal stretches."""
-    ranked = with_rank(value_slabs(rows, "row_id").transform(rows), ["label"], ["row_id"])
-    return ranked.selectExpr(
+    slabbed = rows.transform(value_slabs(rows, ["label"], "row_id"))
+    return with_rank(slabbed, ["label"], ["row_id"]).selectExpr(
         f"* EXCEPT ({SLAB}, rank, group_size)",
         f"int(({n_folds} * (rank - 1)) DIV group_size) AS fold",
     )

@@ -9,29 +9,28 @@ then runs per slab, and the result is the same as that of the plain window.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from typing import TYPE_CHECKING
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.workspace import materialize, shuffle_partitions
 
-if TYPE_CHECKING:
-    from pyspark.ml.feature import Bucketizer
-
 SLAB = "_slab"
 _CARRY = "_carry"
 _SLABS_PER_PARTITION = 4
+_MAX_SLABS = 20_000
 _CUT_SAMPLE = 0.03
 
 
 def slab_count(rows: DataFrame) -> int:
-    return _SLABS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return min(_SLABS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLABS)
 
 
-def value_slabs(rows: DataFrame, column: str) -> Bucketizer:
-    """A transformer that cuts a numeric column into slabs that hold equal shares of the rows.
+def value_slabs(
+    rows: DataFrame, keys: Sequence[str], column: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts the large groups into slabs by a numeric column; small ones stay whole.
 
     As in Spark's own range partitioning, the cuts are estimated from a sample. They only balance
     the work: every row gets a slab, and no result depends on where the cuts fall.
@@ -39,11 +38,20 @@ def value_slabs(rows: DataFrame, column: str) -> Bucketizer:
     # Imported here because Python workers load this module too, and MLlib takes seconds to import.
     from pyspark.ml.feature import Bucketizer
 
-    count = slab_count(rows)
+    count, group = slab_count(rows), f"hash({', '.join(['0', *keys])})"
     shares = [step / count for step in range(1, count)]
-    cuts = rows.sample(_CUT_SAMPLE, seed=0).approxQuantile(column, shares, 0.5 / count)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=SLAB)
+    cuts, groups = (
+        rows.selectExpr(column, f"{group} AS _group")
+        .sample(_CUT_SAMPLE, seed=0)
+        .approxQuantile([column, "_group"], shares, 0.5 / count)
+    )
+    buckets = Bucketizer(
+        splits=[-math.inf, *sorted({0.0, *cuts}), math.inf], inputCol=column, outputCol=SLAB
+    )
+    # A group that is larger than two slabs is bound to be among the quantiles of the groups.
+    may_be_large = f"{group} IN ({', '.join(str(int(one)) for one in {0, *groups})})"
+    slab = F.expr(f"IF({may_be_large}, int({SLAB}), 0)")
+    return lambda table: buckets.transform(table).withColumn(SLAB, slab)
 
 
 def with_range_slabs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -132,18 +140,17 @@ def with_previous(
 def cumulative_counts(
     rows: DataFrame,
     keys: Sequence[str],
+    value: str,
     conditions: Mapping[str, str],
-    slabs: Bucketizer,
     descending: bool = False,
 ) -> DataFrame:
-    """One row per group and distinct value of the slabbed column, with a count per condition.
+    """One row per group and distinct value, counting the rows that meet each named condition.
 
     Each name gets the count at the value, ``<name>_upto`` and ``<name>_total``. Equal values are
     counted before the shuffle, so heavy ties make the job smaller instead of skewed.
     """
-    value = slabs.getInputCol()
     counts = rows.groupBy(*keys, value).agg(
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
     )
-    slabbed = slabs.transform(counts)
+    slabbed = counts.transform(value_slabs(rows, keys, value))
     return running_totals(slabbed, keys, [value], list(conditions), descending).drop(SLAB)

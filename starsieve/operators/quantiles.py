@@ -38,7 +38,7 @@ def ranked_values(
     index), ``value``, its count ``n``, the count ``upto`` and including it, and the ``total``.
     """
     conditions = _numbered(subsets)
-    counts = cumulative_counts(cells, keys, conditions, value_slabs(cells, "value"))
+    counts = cumulative_counts(cells, keys, "value", conditions)
     ranks = _per_subset(conditions, n="{0}", upto="{0}_upto", total="{0}_total")
     return counts.selectExpr(*keys, "value", ranks).where("n > 0")
 
@@ -50,7 +50,7 @@ def column_medians(cells: DataFrame, subsets: Sequence[str] = ("true",)) -> Data
     their cells are shuffled and ranked.
     """
     conditions = _numbered(subsets)
-    slabbed = value_slabs(cells, "value").transform(cells)
+    slabbed = cells.transform(value_slabs(cells, ["column_no"], "value"))
     sizes = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
     slab_key, group = ["column_no", SLAB], "PARTITION BY column_no, subset"
     middle_slabs = (

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.schema import FEATURES
+from starsieve.workspace import run_concurrently
 
 CATALOG_TABLES = {"KEPLER": "kepler_catalog", "K2": "k2_catalog", "TESS": "tess_catalog"}
 
@@ -54,4 +57,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_catalogs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The raw catalog of each mission: ``row_no`` and the delivered columns as text."""
-    return {mission: read_table(spark, data_dir, name) for mission, name in CATALOG_TABLES.items()}
+    readers = [partial(read_table, spark, data_dir, name) for name in CATALOG_TABLES.values()]
+    return dict(zip(CATALOG_TABLES, run_concurrently(spark, readers), strict=True))

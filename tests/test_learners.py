@@ -24,7 +24,7 @@ from starsieve.ml.training import fit_folds, fit_models, out_of_fold_scores, tra
 from starsieve.operators.folds import shuffled_folds
 from starsieve.plans import studies, training
 from starsieve.plans.preparation import labelled_rows
-from starsieve.schema import FEATURES, FLAGS
+from starsieve.schema import FEATURES
 from starsieve.workspace import local_frame
 from tests.brute_force import evaluation, preparation, scoring
 from tests.brute_force.basics import grouped
@@ -204,7 +204,9 @@ def test_shuffled_labels_cannot_be_learned(spark, sample_dir):
 
 
 def test_forest_is_as_good_as_that_of_mllib_on_the_same_folds(spark, sample_dir):
-    rows, columns = labelled_rows(spark, sample_dir), ["prad_re", "snr", "impact", *FLAGS]
+    rows = labelled_rows(spark, sample_dir)
+    values = preparation.finite_values(preparation.labelled(sample_dir))
+    columns = [name for name in FEATURES if len(values[name]) > 20]
     stages = [
         NumericPreprocessor(inputCols=columns),
         VectorAssembler(inputCols=columns, outputCol="features"),

@@ -145,10 +145,13 @@ def test_slabbed_windows_equal_plain_ones(spark):
     )
 
 
-def test_crowded_values_still_spread_over_all_slabs(spark):
-    rows = spark.range(20_000).selectExpr("IF(id % 2 = 0, 0.5D + id * 1e-13, id) AS score")
-    sizes = ordering.value_slabs(rows, "score").transform(rows).groupBy(ordering.SLAB).count()
-    assert sizes.agg(F.max("count")).first()[0] <= 2 * 20_000 / ordering.slab_count(rows)
+def test_a_hot_group_of_crowded_values_is_spread_and_small_groups_stay_whole(spark):
+    rows = spark.range(60_000).selectExpr(
+        "IF(id % 3 = 0, NULL, id % 1000) AS run", "IF(id % 3 = 0, 0.5D + id * 1e-13, id) AS score"
+    )
+    slabbed = rows.transform(ordering.value_slabs(rows, ["run"], "score"))
+    sizes = [row["count"] for row in slabbed.groupBy("run", ordering.SLAB).count().collect()]
+    assert max(sizes) <= 2 * 60_000 / ordering.slab_count(rows) and len(sizes) < 2000
 
 
 def test_folds_are_balanced_shuffled_and_repeatable(spark, sample_dir):
