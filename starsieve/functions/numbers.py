@@ -30,7 +30,9 @@ def to_number(text: str) -> str:
 
 def leading_number(text: str) -> str:
     """The number that a typed text starts with, so that "3.5abc" is 3.5; null without one."""
-    return f"double(nullif(regexp_extract({text}, r'{_LEADING_NUMBER_PATTERN}', 1), ''))"
+    plain = rf"IF({text} RLIKE r'\A{_PLAIN_PATTERN}\z', try_cast({text} AS DOUBLE), NULL)"
+    leading = f"nullif(regexp_extract({text}, r'{_LEADING_NUMBER_PATTERN}', 1), '')"
+    return f"coalesce({plain}, double({leading}))"
 
 
 def in_wide_projection(value: str) -> str:

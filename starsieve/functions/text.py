@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SURROUNDING_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# All of Unicode's white space; the last is the ideographic space.
+_WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
 
 def quoted(name: str) -> str:
@@ -23,7 +24,7 @@ def nested_literal(value: Any, data_type: str) -> Column:
 
 def verdict_term(verdict: Column | str) -> Column:
     """A verdict in upper case without surrounding Unicode white space (``trim`` misses tabs)."""
-    return F.upper(F.regexp_replace(verdict, _SURROUNDING_SPACE, ""))
+    return F.upper(F.btrim(verdict, F.lit(_WHITE_SPACE)))
 
 
 def display_name(feature: Column | str) -> Column:

@@ -6,7 +6,7 @@ and bin edges from its own training rows, so nothing of a held-out fold reaches
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ DEFAULT_BINS = 32
 _UNINFORMED = Model(combine="logistic", fills={}, importances={}, n_rows=0)
 
 
-def only_finite(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def only_finite(rows: DataFrame, features: Collection[str] = FEATURES) -> DataFrame:
     """Blank the infinite features, so that a model fills them as it did in training."""
     return rows.selectExpr(
         *(

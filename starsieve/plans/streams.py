@@ -20,7 +20,7 @@ from starsieve.streaming.responder import Responder
 from starsieve.streaming.unification import CatalogUnifier, DownloadTracker
 from starsieve.workspace import output_folder
 
-# Copies of a request are told apart by their place in the stored file, so they can arrive apart.
+# Copies of a request are dealt out by their place in the file, so they swell no single batch.
 _EACH_DELIVERY = ("request_id", "_metadata.row_index")
 
 

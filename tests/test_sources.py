@@ -14,7 +14,9 @@ from pyspark.ml.feature import VectorAssembler
 
 from starsieve import cli
 from starsieve.functions.column_kinds import LabelLeakError
+from starsieve.ml.adaboost import AdaBoost
 from starsieve.ml.model import Batch
+from starsieve.ml.pipelines import EnsembleClassifier
 from starsieve.ml.preprocessing import NumericPreprocessor, NumericPreprocessorModel
 from starsieve.plans import catalogs, exports, preparation, serving, training
 from starsieve.schema import FEATURES
@@ -122,6 +124,14 @@ def test_preprocessor_in_a_saved_pipeline(spark, tmp_path, strategy, fill):
     assert result.columns == ["name", "a", "b", "v"] and list(result.first().v) == [fill, 7.0]
 
 
+def test_a_learner_in_a_saved_pipeline(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id AS row_id", "int(id >= 100) AS label", "id AS size")
+    stages = [NumericPreprocessor(), EnsembleClassifier(AdaBoost(), features=["size"])]
+    Pipeline(stages=stages).fit(rows).save(str(tmp_path / "pipeline"))
+    scored = PipelineModel.load(str(tmp_path / "pipeline")).transform(rows).collect()
+    assert all(row.prediction == row.label == round(row.probability[1]) for row in scored)
+
+
 def test_the_preprocessing_job_saves_the_training_medians(spark, awkward_dir, tmp_path):
     preparation.fit_preprocessor(spark, awkward_dir, str(tmp_path))
     fills = NumericPreprocessorModel.load(str(tmp_path / "preprocessor")).getFills()
