@@ -63,7 +63,11 @@ class Criterion(ABC):
 
 @dataclass(frozen=True, eq=False)
 class Router:
-    """The splits of a wave. Node ``t`` is the root of tree ``t``, and a leaf leads to itself."""
+    """The splits of a wave, in which node ``t`` is the root of tree ``t``.
+
+    A bin up to a node's ``cut`` leads to node ``low``, any other to the one after. A leaf leads to
+    itself.
+    """
 
     n_trees: int
     depth: int
@@ -97,6 +101,7 @@ class BestSplits:
     """The statistic that finds the best split of each open node among its candidate features.
 
     With ``cut_draws``, fractions between 0 and 1, each candidate may use only the cut they pick.
+    A node's *slot* is its place among the open nodes.
     """
 
     router: Router
@@ -197,6 +202,7 @@ class Wave:
         self.router = Router(
             n_trees, 0, np.zeros(n_trees, np.int16), np.full(n_trees, MAX_BINS, np.uint8), self.tree
         )
+        self.most_open_nodes = n_trees
         self.open_nodes = self.tree if len(binning.splittable) else self.tree[:0]
 
     @property
@@ -204,6 +210,8 @@ class Wave:
         return self.router.cut == MAX_BINS
 
     def next_level(self) -> BestSplits:
+        """Draw each open node's candidate features by lot, and ask for their best splits."""
+        self.most_open_nodes = max(self.most_open_nodes, len(self.open_nodes))
         features, tree = self.binning.splittable, self.tree[self.open_nodes]
         node_seeds = _scramble(self._seeds[tree] + self.heap[self.open_nodes].view(np.uint64))
         lots = _scramble(node_seeds[:, None] + np.arange(len(features), dtype=np.uint64))
@@ -229,6 +237,7 @@ class Wave:
         gain: np.ndarray,
         sums: np.ndarray,
     ) -> None:
+        """Split the open nodes as ``BestSplits`` found best, and open their children."""
         parents, old = self.open_nodes[slot], self.router
         children = len(self.tree) + np.arange(2 * len(parents), dtype=np.int32)
 

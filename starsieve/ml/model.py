@@ -107,6 +107,11 @@ class Model:
     def n_trees(self) -> int:
         return len(self.trees) + sum(base.model.n_trees for base in self.bases)
 
+    @property
+    def nbytes(self) -> int:
+        arrays = (self.trees.feature, self.trees.threshold, self.trees.children, self.trees.value)
+        return sum(part.nbytes for part in (*arrays, *(base.model for base in self.bases)))
+
     def matrix(self, columns: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
         """The model's features side by side, with its fills for absent and missing values."""
         values = np.empty((n_rows, len(self.fills)))

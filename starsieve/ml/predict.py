@@ -15,6 +15,9 @@ from starsieve.workspace import ship_package
 
 Routes = Mapping[Hashable, Sequence[Model]]
 
+# A model's size is bounded by its settings, not by its data: the default stack stays under 32 MB.
+MAX_BROADCAST_MODEL_BYTES = 1 << 30
+
 
 def _score(routes: Routes, route: pa.Array, columns: Mapping[str, np.ndarray]) -> pa.Array:
     scored_rows, results = [np.empty(0, np.intp)], [pa.array([], pa.list_(pa.float64()))]
@@ -39,6 +42,9 @@ def with_routed_probabilities(rows: DataFrame, route: Column | str, routes: Rout
     null for a row with an infinite value in a feature that the model reads, and the whole array is
     null for an unknown route.
     """
+    size = sum(model.nbytes for models in routes.values() for model in models)
+    if size > MAX_BROADCAST_MODEL_BYTES:
+        raise ValueError(f"{size} bytes of models are too many for one pass; score with fewer")
     spark = rows.sparkSession
     ship_package(spark)
     read = {name for models in routes.values() for model in models for name in model.fills}

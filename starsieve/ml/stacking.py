@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from starsieve.ml.logistic import LogisticFit, fit_logistic
 from starsieve.ml.model import Base, Model
 from starsieve.ml.predict import with_routed_probabilities
 from starsieve.operators.curves import IS_SCORED
-from starsieve.workspace import materialize, use_all_cores
+from starsieve.workspace import materialize
 
 INNER_FOLDS = 5
 
@@ -40,27 +42,17 @@ class Stacking(Learner):
 
     def assemble(self, rows: DataFrame, folds: Sequence[int], fitted: Fitted) -> dict[int, Model]:
         """Score each stack's training rows with the members that held them out, and fit its top."""
-        routes = {
-            group * INNER_FOLDS + inner: [
-                fitted[one][Split(fold, inner)] for _, one in self.members
-            ]
-            for group, fold in enumerate(folds)
-            for inner in range(INNER_FOLDS)
-        }
-        held_out = (
-            use_all_cores(rows)
-            .selectExpr(
-                "*", f"posexplode(array({', '.join(map(str, folds))})) AS (group, left_out)"
-            )
-            .where("fold != left_out")
-            .withColumn("route", F.expr(f"group * {INNER_FOLDS} + inner_fold"))
-            .sortWithinPartitions("route")
-        )
-        examples = materialize(
-            with_routed_probabilities(held_out, "route", routes).select(
-                "group", "label", "probabilities"
-            )
-        )
+
+        def examples_of(group: int, fold: int) -> DataFrame:
+            routes = {
+                inner: [fitted[ensemble][Split(fold, inner)] for _, ensemble in self.members]
+                for inner in range(INNER_FOLDS)
+            }
+            scored = with_routed_probabilities(rows.where(f"fold != {fold}"), "inner_fold", routes)
+            return scored.selectExpr(f"{group} AS group", "label", "probabilities")
+
+        # One branch per stack, so that a task loads only that stack's members.
+        examples = materialize(reduce(DataFrame.union, starmap(examples_of, enumerate(folds))))
         inputs = [f"probabilities[{index}]" for index in range(len(self.members))]
         tops = fit_logistic(examples, inputs, len(folds))
         return {

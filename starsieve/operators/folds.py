@@ -24,14 +24,21 @@ def with_shuffled_rank(
     return with_rank(shuffled, keys, ["_draw", *ids]).drop("_draw", SLAB, "group_size")
 
 
+def _check(n_folds: int) -> None:
+    if n_folds < 2:
+        raise ValueError(f"a cross-validation needs at least 2 folds, not {n_folds}")
+
+
 def shuffled_folds(rows: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold`` by dealing each label's shuffled rows in turn; sizes differ by at most one."""
+    _check(n_folds)
     ranked = with_shuffled_rank(rows, ["label"], ["row_id"], seed)
     return ranked.selectExpr("* EXCEPT (rank)", f"int((rank - 1) % {n_folds}) AS fold")
 
 
 def ordered_folds(rows: DataFrame, n_folds: int) -> DataFrame:
     """Add ``fold`` by cutting each label's rows, in ``row_id`` order, into equal stretches."""
+    _check(n_folds)
     slabbed = rows.transform(value_slabs(rows, ["label"], "row_id"))
     return with_rank(slabbed, ["label"], ["row_id"]).selectExpr(
         f"* EXCEPT ({SLAB}, rank, group_size)",

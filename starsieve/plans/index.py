@@ -52,6 +52,7 @@ JOBS = (
     training.train_extra_trees,
     training.train_stacking,
     training.train_from_csv,
+    training.score_csv,
     training.refit_and_register_models,
     training.resume_cross_validation,
     studies.fit_base_tree,

@@ -20,7 +20,6 @@ from starsieve.sources.tables import SCHEMAS, read_table
 from starsieve.workspace import collect_bounded
 
 MAX_MODELS = 1000
-MAX_MODEL_BYTES = 1 << 30
 
 _TREE_COMBINERS = ("mean", "logistic", "softmax")
 
@@ -30,12 +29,10 @@ class ModelLoadError(ValueError):
 
 
 class ModelTable:
-    """The models of a table, checked for size because scoring broadcasts them."""
+    """The models of a table, each decoded and checked when it is first asked for."""
 
     def __init__(self, rows: DataFrame) -> None:
         table = collect_bounded(rows, MAX_MODELS)
-        if table.nbytes > MAX_MODEL_BYTES:
-            raise ModelLoadError(f"{table.nbytes} bytes of models are too many to broadcast")
         self._trees = table["trees"]
         self._rows = {
             row["model_name"]: {**row, "index": index}

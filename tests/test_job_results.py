@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -110,32 +110,40 @@ JOBS = {
 KEYS = {job: key.split() for keys in JOBS.values() for job, key in keys.items()}
 
 
-@cache
-def result_of(job, spark, data_dir):
-    """A job's rows and its physical plan."""
-    frame = job(spark, data_dir)
-    return rows_of(frame), frame._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """Futures of the rows and physical plan of each selected job. They run side by side."""
+
+    def run(job):
+        frame = job(spark, data_dir)
+        return rows_of(frame), frame._jdf.queryExecution().executedPlan().toString()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["job"] for item in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in selected}
 
 
 @pytest.mark.parametrize("job", KEYS)
-def test_job_matches_brute_force(spark, data_dir, job):
+def test_job_matches_brute_force(outcomes, data_dir, job):
+    rows, _ = outcomes[job].result()
     by_hand = next(getattr(module, job.__name__) for module in JOBS if job in JOBS[module])
-    assert_same_rows(result_of(job, spark, data_dir)[0], by_hand(data_dir), KEYS[job])
+    assert_same_rows(rows, by_hand(data_dir), KEYS[job])
 
 
 @pytest.mark.parametrize("job", [job for job in KEYS if sql.has_statement(job.__name__)])
-def test_job_matches_its_sql_statement(spark, data_dir, job):
+def test_job_matches_its_sql_statement(outcomes, data_dir, job):
+    rows, _ = outcomes[job].result()
     with duckdb.connect() as database:
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        rows = database.execute(sql.statement(job.__name__)).fetchall()
+        stated = database.execute(sql.statement(job.__name__)).fetchall()
         columns = [column[0] for column in database.description]
-    expected = (dict(zip(columns, row, strict=True)) for row in rows)
-    assert_same_rows(result_of(job, spark, data_dir)[0], expected, KEYS[job])
+    assert_same_rows(rows, (dict(zip(columns, row, strict=True)) for row in stated), KEYS[job])
 
 
 @pytest.mark.parametrize("job", KEYS)
-def test_plan_has_no_cross_join_row_udf_or_global_window(spark, sample_dir, job):
-    plan = result_of(job, spark, sample_dir)[1]
+def test_plan_has_no_cross_join_row_udf_or_global_sort(outcomes, job):
+    _, plan = outcomes[job].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)

@@ -103,8 +103,14 @@ def test_training_csv_is_matched_by_header(spark, tmp_path):
 def test_training_from_csv_leaves_out_rows_without_label(spark, tmp_path):
     lines = ["label,snr", *(f"{('0', '1', 'NA')[n % 3]},{n % 3 + n / 1000}" for n in range(150))]
     (tmp_path / "t.csv").write_text("\n".join(lines))
-    rows = rows_of(training.train_from_csv(spark, str(tmp_path / "t.csv"), "extra_trees"))
+    path = str(tmp_path / "t.csv")
+    rows = rows_of(training.train_from_csv(spark, path, "extra_trees", str(tmp_path)))
     assert len(rows) == 100 and sum(row["oof_pred"] == row["label"] for row in rows) >= 97
+    scored = training.score_csv(spark, path, str(tmp_path / "models"), "extra_trees")
+    classes = [row["classification"] for row in rows_of(scored.orderBy("row_id"))]
+    assert len(classes) == 150 and classes[75:78] == ["False Positive", "Confirmed", "Confirmed"]
+    with pytest.raises(ValueError, match="random_forest"):
+        training.train_from_csv(spark, path, "forest")
 
 
 @pytest.mark.parametrize(
