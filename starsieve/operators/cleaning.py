@@ -5,11 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import double_literal, finite_or_null
 from starsieve.ml.preprocessing import NumericPreprocessorModel
 from starsieve.operators.audits import SPARSE_SHARE
 from starsieve.operators.folds import with_shuffled_rank
+from starsieve.operators.reshape import melt
 from starsieve.operators.training_table import feature_summary
 from starsieve.schema import OBJECT_KEY
 from starsieve.workspace import collect_bounded
@@ -30,31 +32,31 @@ def learn_recipe(unified: DataFrame) -> CleaningRecipe:
     """Drop features that are nearly empty, constant or copies; fill and standardise the others."""
     summary = collect_bounded(feature_summary(unified)).sort_by("column_no").to_pylist()
     filler = NumericPreprocessorModel.from_summary(summary, "median")
-    content = "bit_xor(xxhash64({name}, mission, object_id))"
-    moments = (
-        filler.transform(unified)
-        .selectExpr(
-            "count(*) AS n_rows",
-            *(
-                f"struct(avg({name}), stddev_pop({name}), {content.format(name=name)}) AS {name}"
-                for name in filler.getInputCols()
-            ),
-        )
-        .first()
+    names = filler.getInputCols()
+    cells = melt(filler.transform(unified), ["xxhash64(mission, object_id) AS object"], names)
+    moments = cells.groupBy("column_no").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("avg(value) AS mean"),
+        F.expr("stddev_pop(value) AS scale"),
+        F.expr("bit_xor(xxhash64(object, value)) AS content"),
     )
+    filled = {names[row["column_no"]]: row for row in collect_bounded(moments).to_pylist()}
+
     recipe, first_with_content = CleaningRecipe({}, {}), {}
     for row in summary:
-        name = row["feature"]
-        if not row["n_finite"] or moments.n_rows - row["n_finite"] > SPARSE_SHARE * moments.n_rows:
+        name, own = row["feature"], filled.get(row["feature"])
+        if not own or own["n_rows"] - row["n_finite"] > SPARSE_SHARE * own["n_rows"]:
             recipe.dropped[name] = f"more than {SPARSE_SHARE:.0%} missing"
-            continue
-        mean, scale, digest = moments[name]
-        if row["min_value"] == row["max_value"] or not scale:
+        elif row["min_value"] == row["max_value"] or not own["scale"]:
             recipe.dropped[name] = "constant"
-        elif first_with_content.setdefault(digest, name) != name:
-            recipe.dropped[name] = f"copy of {first_with_content[digest]}"
+        elif (original := first_with_content.setdefault(own["content"], name)) != name:
+            recipe.dropped[name] = f"copy of {original}"
         else:
-            recipe.kept[name] = {"fill": row["median_value"], "mean": mean, "scale": scale}
+            recipe.kept[name] = {
+                "fill": row["median_value"],
+                "mean": own["mean"],
+                "scale": own["scale"],
+            }
     return recipe
 
 

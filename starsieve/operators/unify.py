@@ -23,6 +23,13 @@ MISSING_ID = "nan"
 EPOCH_OFFSETS = {"KEPLER": 2454833.0}
 
 
+def chosen_columns(catalog: DataFrame, mission: str, column_map: ColumnMap) -> DataFrame:
+    """A catalog without the columns that unification does not read."""
+    columns = catalog.columns
+    read = {"row_no", *(column_map.chosen(mission, target, columns) for target in SOURCED_TARGETS)}
+    return catalog.selectExpr(*(quoted(name) for name in columns if name in read))
+
+
 def pick_sources(
     catalogs: Catalogs, column_map: ColumnMap, row_fallback: bool = False
 ) -> DataFrame:

@@ -6,9 +6,11 @@ progress and result in its output folder, where a live stream can carry on.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starsieve.operators.unify import map_catalogs
+from starsieve.operators.unify import chosen_columns, map_catalogs
 from starsieve.plans.catalogs import read_catalog_inputs
 from starsieve.sources.model_table import read_models, read_served_names
 from starsieve.sources.settings import read_column_map, read_label_terms
@@ -80,6 +82,8 @@ def stream_unify_catalogs(
     """Build the unified table from streams of catalog rows; it ends equal to the batch result."""
     job = CatalogUnifier(spark, output_folder(spark, output_dir, "stream_unify_catalogs"))
     catalogs, column_map, terms = read_catalog_inputs(spark, data_dir)
+    # Only the chosen columns are delivered; they are a fifth of the catalogs.
+    narrow = {name: chosen_columns(rows, name, column_map) for name, rows in catalogs.items()}
     return backfill(
-        job, catalogs, ["row_no"], lambda streams: map_catalogs(streams, column_map, terms)
+        job, narrow, ["row_no"], partial(map_catalogs, column_map=column_map, terms=terms)
     )

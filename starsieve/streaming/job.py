@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings while a stream starts and copies them, then unset them again."""
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
 
 class StreamingJob(ABC):
     """Started again on the same folder, a job goes on where it stopped and counts no row twice."""
@@ -30,14 +48,11 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, take in what has arrived and then stop."""
+        context, defaults = self.spark.sparkContext, dict(self.default_settings)
+        if context.master.startswith("local"):
+            # Streams cannot merge small partitions, and Spark's 200 are too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        conf = self.spark.conf
-        unset = [key for key in self.default_settings if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, self.default_settings[key])
+        with _with_defaults(self.spark, defaults):
             return writer.trigger(**trigger).start()
-        finally:
-            for key in unset:
-                conf.unset(key)

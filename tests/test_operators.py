@@ -18,11 +18,13 @@ from starsieve.functions.csv_lines import split_fields
 from starsieve.functions.numbers import to_number
 from starsieve.operators import curve_sketch, curves, depth, folds, metrics, ordering
 from starsieve.operators import exports as export_operators
+from starsieve.operators.cleaning import learn_recipe
 from starsieve.operators.correlation import correlation_matrix
 from starsieve.operators.unify import map_catalogs
 from starsieve.plans import exports, preparation
 from starsieve.plans.catalogs import unified_catalogs
 from starsieve.plans.preparation import labelled_rows
+from starsieve.schema import FEATURES
 from starsieve.sources.settings import ColumnMap
 from starsieve.workspace import local_frame
 from tests.brute_force import basics, catalogs
@@ -182,6 +184,21 @@ def test_correlation_ignores_a_large_offset_and_needs_variation(spark):
     assert found["b", "far"] == pytest.approx(found["a", "b"], rel=1e-12)
 
 
+def test_cleaning_drops_sparse_constant_and_copied_features(spark):
+    values = dict.fromkeys(FEATURES, "NULL") | {
+        "period_d": "id",
+        "dur_h": "id",
+        "depth_ppm": "99 - id",
+        "impact": "IF(id < 50, 0.1, NULL)",
+        "ror": "IF(id < 4, id, NULL)",
+        "prad_re": "IF(id < 5, id, NULL)",
+    }
+    features = (f"double({value}) AS {name}" for name, value in values.items())
+    recipe = learn_recipe(spark.range(100).selectExpr("'K2' mission", "id object_id", *features))
+    assert list(recipe.kept) == ["period_d", "depth_ppm", "prad_re"]
+    assert (recipe.dropped["dur_h"], recipe.dropped["impact"]) == ("copy of period_d", "constant")
+
+
 def test_areas_of_a_worked_example(spark):
     pairs = [(0.9, 1), (0.9, 0), (0.8, 1), (0.7, 0), (0.6, 1), (0.6, 0), (0.2, 0)]
     areas = curves.areas(local_frame(spark, pairs, "score double, label int"), []).first()
