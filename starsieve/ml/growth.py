@@ -115,11 +115,9 @@ class BestSplits:
     def nbytes(self) -> int:
         return (3 if self.criterion.whole_numbers else 8) * self.candidates.size * self.n_bins
 
-    def _open_pairs(self, shard: Shard) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _open_pairs(self, shard: Shard, amounts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For a group of trees at a time: each row in an open node, that node and its amounts."""
-        n_rows, (a, b) = len(shard.bins), self.criterion.amounts(shard)
-        # As one complex number, both amounts are moved and added in a single step.
-        amounts = a + 1j * b
+        n_rows = len(shard.bins)
         slot_of = np.full(len(self.router.low), -1)
         slot_of[self.open_nodes] = np.arange(len(self.open_nodes))
         groups = list(tree_groups(self.router.n_trees, n_rows))
@@ -137,15 +135,29 @@ class BestSplits:
                 own *= gather(draws, gather(pairs, live))
             yield row, gather(slot, live), own
 
-    def measure(self, shard: Shard) -> np.ndarray:
-        """Both amounts by candidate, open node and bin."""
+    def _root_sums(self, shard: Shard, amounts: np.ndarray) -> np.ndarray:
+        """Roots that all take every row once have the same sums, so each feature is added once."""
+        sums = np.zeros((shard.bins.shape[1], self.n_bins), complex)
+        for feature in np.unique(self.candidates):
+            np.add.at(sums[feature], shard.bins[:, feature], amounts)
+        return sums[self.candidates]
+
+    def _node_sums(self, shard: Shard, row_amounts: np.ndarray) -> np.ndarray:
         sums = np.zeros((*self.candidates.shape, self.n_bins), complex)
         cells, candidates = shard.bins.ravel(), self.candidates.astype(np.intp)
-        for row, slot, amounts in self._open_pairs(shard):
+        for row, slot, amounts in self._open_pairs(shard, row_amounts):
             row_starts, first_bin = row * shard.bins.shape[1], slot * self.n_bins
             for features, own_sums in zip(candidates, sums, strict=True):
                 place = first_bin + gather(cells, row_starts + gather(features, slot))
                 np.add.at(own_sums.ravel(), place, amounts)
+        return sums
+
+    def measure(self, shard: Shard) -> np.ndarray:
+        """Both amounts by candidate, open node and bin."""
+        a, b = self.criterion.amounts(shard)
+        alike = self.router.depth == 0 and self.criterion.draws(shard, slice(0, 1)) is None
+        # As one complex number, both amounts are moved and added in a single step.
+        sums = (self._root_sums if alike else self._node_sums)(shard, a + 1j * b)
         histogram = np.array([sums.real, sums.imag], np.float32)
         if self.criterion.whole_numbers:
             return histogram.astype(np.min_scalar_type(int(histogram.max())))

@@ -35,8 +35,9 @@ def backfill(
 
     Rows that agree in the ``together`` columns arrive in the same delivery. Each delivery lands in
     ``inbox/<table>`` of the job's folder and is taken in by a new start of the stream from its
-    saved progress, so a stopped backfill resumes when it is called again. With several tables,
-    ``combine`` makes the job's input from their streams.
+    saved progress, so a stopped backfill resumes when it is called again. The tables are read only
+    on the first call for a folder. With several tables, ``combine`` makes the job's input from
+    their streams.
     """
     spark, staging, inbox = job.spark, f"{job.folder}/staging", f"{job.folder}/inbox"
     if not files.exists(spark, f"{staging}/_STAGED"):
