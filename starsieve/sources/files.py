@@ -59,3 +59,16 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, destination)[1]):
         raise OSError(f"could not move {source} to {destination}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run has made."""
+    file_system, location = _locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run has made deleted when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)

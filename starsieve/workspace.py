@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -31,6 +32,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _PACKAGE_ARCHIVE = "starsieve-code.zip"
 _SHIPPING = threading.Lock()
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,12 +59,25 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return str(requested).rstrip("/") if requested else new_folder(spark, job)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a shared Parquet table, which cuts their lineage."""
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once into a shared Parquet table, which cuts their lineage.
+
+    The table is deleted by ``release``, or else when the application ends.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**options).parquet(path)
+    files.delete_at_exit(spark, path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for stored in tables:
+        if path := _SCRATCH_TABLES.pop(stored, None):
+            files.delete(stored.sparkSession, path)
 
 
 @contextmanager
