@@ -10,10 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsieve.llm.chat.formatting import format_conversations, with_text_parts
 from starsieve.llm.dedup.embeddings import embedding_groups
 from starsieve.llm.dedup.simhash import simhash_groups
+from starsieve.llm.html.extraction import extract_main_text, fit_block_model
 from starsieve.llm.language import identify_languages, learn_languages
+from starsieve.llm.licenses.scan import scan_licenses
+from starsieve.llm.licenses.templates import FAMILY_NAMES
+from starsieve.llm.mixing import schedule_sources, tempered_weights
 from starsieve.llm.packing.sequences import pack_sequences
+from starsieve.llm.pii.detector import find_personal_data, fit_detector
+from starsieve.llm.pii.practice import practice_documents
+from starsieve.llm.quality.perplexity import judge_quality
 from starsieve.sources.tables import read_table
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -37,8 +45,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a CRC-32 in place of their token ids."""
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, by which their token ids can be verified."""
     return pieces.selectExpr(
         "doc_id",
         "start",
@@ -48,6 +56,7 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "padding",
+        "token_bytes",
     )
 
 
@@ -56,8 +65,8 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack the documents, in the order of their ids, into sequences of 4096 tokens."""
     docs = read_table(spark, data_dir, "documents")
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    return piece_checksums(pack_sequences(docs, tokenizer_file, END_OF_DOCUMENT))
+    pieces = pack_sequences(docs, tokenizer_file or default_tokenizer(), END_OF_DOCUMENT)
+    return with_checksums(pieces).drop("token_bytes")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +76,74 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     profiles = learn_languages(docs.where("NOT held_out"))
     return identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document with the licences that it names or quotes.
+
+    The base columns cover the literal names of the four common families; ``labels`` and ``score``
+    cover all templates.
+    """
+    labels = "array_join(array_sort(array_distinct({}.label)), ',')".format
+    return (
+        scan_licenses(read_table(spark, data_dir, "documents"))
+        .selectExpr("*", f"filter(spans, span -> span.template < {len(FAMILY_NAMES)}) AS base")
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "bigint(size(base)) AS n_base",
+            "bigint(array_min(base.start)) AS first_word",
+            "bigint(array_max(base.start)) AS last_word",
+            f"{labels('base')} AS base_labels",
+            f"{labels('spans')} AS labels",
+            "coalesce(array_max(spans.score), 0D) AS score",
+        )
+    )
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format the conversations as training text, with a loss mask over what the assistant says."""
+    return format_conversations(with_text_parts(read_table(spark, data_dir, "conversations")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's article, without menus, adverts, comments or markup."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_model(pages)).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars"
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in each document, as ``kind:start:end``.
+
+    The counts and the digest cover the spans that their format proves; ``spans`` also has those
+    that the classifier selects.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')".format
+    return (
+        find_personal_data(docs, fit_detector(practice_documents(spark)))
+        .selectExpr("doc_id", "spans", "filter(spans, span -> span.certain) AS base")
+        .selectExpr(
+            "doc_id",
+            *(
+                f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}"
+                for kind in ("email", "ip", "card", "phone")
+            ),
+            f"sha2({listed('base')}, 256) AS base_sha256",
+            f"{listed('spans')} AS spans",
+        )
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reject the documents that are short, repetitive, or of unusual perplexity for their language."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its place in a mix that evens out the sources, and say if it is used."""
+    docs = read_table(spark, data_dir, "documents")
+    schedule = schedule_sources(docs, tempered_weights(docs), carry=["doc_id", "source"])
+    return schedule.select("document.*", *schedule.drop("document").columns)
