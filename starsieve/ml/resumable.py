@@ -56,15 +56,15 @@ class ResumableCrossValidation:
     def _begin_attempt(self) -> int:
         path, fingerprint = f"{self._folder}/progress.json", self._fingerprint()
         attempts = 0
-        if files.exists(self._spark, path):
-            progress = files.read_json(self._spark, path)
+        if progress := files.read_replaced_json(self._spark, path):
             attempts = progress["attempts"]
             is_own = progress["fingerprint"] == fingerprint
         else:
             is_own = not self.finished_folds()
         if not is_own:
             raise StaleFoldsError(f"{self._folder} holds folds of other data or settings")
-        files.write_json(self._spark, path, {"fingerprint": fingerprint, "attempts": attempts + 1})
+        progress = {"fingerprint": fingerprint, "attempts": attempts + 1}
+        files.replace_json(self._spark, path, progress)
         return attempts + 1
 
     def _fold_path(self, fold: int) -> str:

@@ -19,7 +19,13 @@ from starsieve.sources.keyed_table import KeyedTable
 from starsieve.sources.settings import read_column_map, read_label_terms
 from starsieve.sources.sinks import write_table
 from starsieve.sources.tables import CATALOG_TABLES, read_table
-from starsieve.workspace import collect_bounded, materialize, output_folder, run_concurrently
+from starsieve.workspace import (
+    collect_bounded,
+    materialize,
+    output_folder,
+    release,
+    run_concurrently,
+)
 
 
 def _with_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -184,12 +190,15 @@ def merge_export_updates(
 
     def read_offers() -> DataFrame:
         mapped = materialize(_mapped(_lines(spark, data_dir), data_dir))
-        return materialize(exports.file_offers(mapped))
+        offers = materialize(exports.file_offers(mapped))
+        release(mapped)
+        return offers
 
     _, offers = run_concurrently(
         spark, [lambda: store.start(unified_catalogs(spark, data_dir)), read_offers]
     )
     for mission in MISSIONS:
         store.merge(offers.where(F.col("mission") == mission))
+    release(offers)
     store.compact()
     return store.read()

@@ -26,4 +26,9 @@ def build_session(
     builder = SparkSession.builder.appName("starsieve")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        # Streams cannot merge small partitions, and Spark's 200 are too many for one machine.
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

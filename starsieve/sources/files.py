@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PENDING = ".pending"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -50,15 +53,29 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, destination)[1]):
-        raise OSError(f"could not move {source} to {destination}")
+def replace_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a document beside its old version and then switch to it, so a stop loses neither."""
+    write_json(spark, path + _PENDING, document)
+    (_, pending), (file_system, location) = _locate(spark, path + _PENDING), _locate(spark, path)
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+        file_system.getUri(), spark._jsc.hadoopConfiguration()
+    )
+    context.rename(pending, location, options)
+
+
+def read_replaced_json(spark: SparkSession, path: str) -> Any | None:
+    """The last whole document that ``replace_json`` wrote, or None.
+
+    Some file systems remove the old version just before the switch; the new one is whole by then.
+    """
+    if exists(spark, path):
+        return read_json(spark, path)
+    with suppress(json.JSONDecodeError):
+        return read_json(spark, path + _PENDING) if exists(spark, path + _PENDING) else None
+    return None
 
 
 def delete(spark: SparkSession, path: str) -> None:

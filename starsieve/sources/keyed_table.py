@@ -18,8 +18,9 @@ class KeyedTable:
     Each batch goes to a folder of its own, ``changes-<n>``, and counts once a marker is written
     after it. So a stop leaves the previous table readable, and a batch that is offered again is
     skipped. Reading applies ``merge``, which must reduce rows to one per key, to the last
-    ``snapshot-<n>`` and the changes since. Folders older than the last snapshot are never read
-    again and are left to the storage's retention rules. There must be one writer at a time.
+    ``snapshot-<n>`` and the changes since. A folder that two snapshots have superseded is deleted
+    if this object wrote it; those of earlier runs are left to the storage's retention rules. There
+    must be one writer at a time.
     """
 
     def __init__(
@@ -33,6 +34,7 @@ class KeyedTable:
         self._folder = folder
         self._merge = merge
         self._changes_per_snapshot = changes_per_snapshot
+        self._written: list[str] = []
 
     def _committed(self, kind: str) -> list[int]:
         markers = files.glob(self._spark, f"{self._folder}/{kind}-*/{_COMMITTED}")
@@ -44,6 +46,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str, batch: int) -> None:
         write_table(rows, self._path(kind, batch))
         files.write_text(self._spark, f"{self._path(kind, batch)}/{_COMMITTED}", "")
+        self._written.append(self._path(kind, batch))
 
     def _current(self) -> tuple[list[str], list[str]]:
         """The folder of the last snapshot, if any, and the folders of the changes after it."""
@@ -72,8 +75,15 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the pending changes into a snapshot, which any Parquet reader can use as it is."""
-        if self._current()[1]:
-            self._commit(self.read(), "snapshot", self.next_batch() - 1)
+        snapshot, changes = self._current()
+        if not changes:
+            return
+        # What is current up to now may still have readers.
+        unread = [path for path in self._written if path not in (*snapshot, *changes)]
+        self._commit(self.read(), "snapshot", self.next_batch() - 1)
+        for path in unread:
+            files.delete(self._spark, path)
+            self._written.remove(path)
 
     def read(self) -> DataFrame:
         snapshot, changes = self._current()

@@ -29,9 +29,7 @@ class ModelRegistry:
 
     def _manifest(self) -> dict[str, str]:
         """Each model's folder, relative to the registry so that this can be copied elsewhere."""
-        if not files.exists(self._spark, self._manifest_path):
-            return {}
-        return files.read_json(self._spark, self._manifest_path)
+        return files.read_replaced_json(self._spark, self._manifest_path) or {}
 
     def _locate(self, name: str) -> str:
         manifest = self._manifest()
@@ -43,8 +41,15 @@ class ModelRegistry:
         return sorted(self._manifest())
 
     def save(self, models: Mapping[str, Model], **details: Any) -> None:
-        """Store models with their preprocessing, replacing earlier ones of the same names."""
-        entries = {name: f"model-{quote(name, safe='')}" for name in models}
+        """Store models with their preprocessing, replacing earlier ones of the same names.
+
+        A name has two folders that take turns. The new model goes to the one not in use, and the
+        manifest is switched last, so a save that is stopped leaves the earlier models as they were.
+        """
+        manifest, entries = self._manifest(), {}
+        for name in models:
+            first = f"model-{quote(name, safe='')}"
+            entries[name] = f"second-{first}" if manifest.get(name) == first else first
         run_concurrently(
             self._spark,
             [
@@ -52,7 +57,7 @@ class ModelRegistry:
                 for name, entry in entries.items()
             ],
         )
-        files.write_json(self._spark, self._manifest_path, {**self._manifest(), **entries})
+        files.replace_json(self._spark, self._manifest_path, manifest | entries)
 
     def _write(self, name: str, model: Model, folder: str, details: Mapping[str, Any]) -> None:
         saved_at = datetime.now(UTC)

@@ -3,21 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.sources import files
+from starsieve.sources.sinks import write_table
 from starsieve.streaming.job import StreamingJob
-from starsieve.workspace import run_concurrently
+from starsieve.workspace import broadcast_if_small, run_concurrently
 
 DELIVERIES = 3
 
+_STAGED = "_STAGED"
+_FILE = "_metadata.file_path"
 
-def _stage(rows: DataFrame, together: Sequence[str], deliveries: int, path: str) -> None:
-    numbered = rows.withColumn("delivery", F.pmod(F.xxhash64(*together), F.lit(deliveries)))
-    numbered.write.mode("overwrite").partitionBy("delivery").parquet(path)
+
+class ChangedInputError(ValueError):
+    """A file that a job has taken in was changed or removed, so the job's result is out of date."""
+
+
+def _list_files(tables: Mapping[str, DataFrame]) -> DataFrame:
+    facts = (_FILE, "_metadata.file_size", "_metadata.file_modification_time")
+    return reduce(DataFrame.union, (rows.select(*facts) for rows in tables.values())).distinct()
+
+
+def _stage(
+    rows: DataFrame, wanted: DataFrame, together: Sequence[str], deliveries: int, path: str
+) -> None:
+    delivery = F.pmod(F.xxhash64(*together), F.lit(deliveries))
+    numbered = rows.withColumns({"delivery": delivery, "_file": F.col(_FILE)})
+    chosen = numbered.join(wanted, "_file", "left_semi").drop("_file")
+    chosen.write.mode("overwrite").partitionBy("delivery").parquet(path)
     first = f"{path}/delivery=0"
     if not files.exists(rows.sparkSession, first):
         # Even an empty table makes one batch, so that the job has a result.
@@ -33,33 +50,48 @@ def backfill(
 ) -> DataFrame:
     """Feed all rows of the tables to a job in several deliveries, and return its result.
 
-    Rows that agree in the ``together`` columns arrive in the same delivery. Each delivery lands in
-    ``inbox/<table>`` of the job's folder and is taken in by a new start of the stream from its
-    saved progress, so a stopped backfill resumes when it is called again. The tables are read only
-    on the first call for a folder. With several tables, ``combine`` makes the job's input from
+    Each call makes a *load*, in ``inbox`` of the job's folder, of the tables' files that no earlier
+    load has taken. It fails with ``ChangedInputError`` if one that was taken has since changed or
+    gone. Rows of a load that agree in the ``together`` columns arrive in the same delivery. Each
+    delivery is taken in by a new start of the stream from its saved progress, so a stopped backfill
+    resumes when it is called again. With several tables, ``combine`` makes the job's input from
     their streams.
     """
-    spark, staging, inbox = job.spark, f"{job.folder}/staging", f"{job.folder}/inbox"
-    if not files.exists(spark, f"{staging}/_STAGED"):
-        run_concurrently(
-            spark,
-            [
-                partial(_stage, tables[name], together, deliveries, f"{staging}/{name}")
-                for name in tables
-            ],
-        )
-        files.write_text(spark, f"{staging}/_STAGED", "")
-
-    streams = {}
-    for name, rows in tables.items():
-        files.make_folder(spark, f"{inbox}/{name}")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        streams[name] = reader.parquet(f"{inbox}/{name}")
-    stream = combine(streams) if combine else next(iter(streams.values()))
+    spark, inbox = job.spark, f"{job.folder}/inbox"
+
+    def deliver(load: int, delivery: int | str) -> None:
+        streams = {
+            name: spark.readStream.schema(rows.schema)
+            .option("recursiveFileLookup", True)
+            .parquet(f"{inbox}/load-{load}/{name}/{{delivery={delivery}}}")
+            for name, rows in tables.items()
+        }
+        job.start(combine(streams) if combine else next(iter(streams.values()))).awaitTermination()
+
+    load, new_files = len(files.glob(spark, f"{inbox}/load-*/{_STAGED}")), _list_files(tables)
+    if load:
+        taken = spark.read.parquet(*(f"{inbox}/load-{number}/files" for number in range(load)))
+        if changed := taken.subtract(new_files).first():
+            raise ChangedInputError(
+                f"{changed.file_path} has changed or gone since {job.folder} took it in; "
+                "start again in another folder"
+            )
+        deliver(load - 1, "*")
+        new_files = new_files.subtract(taken)
+        if new_files.isEmpty():
+            return job.result()
 
+    folder = f"{inbox}/load-{load}"
+    listed = write_table(new_files, f"{folder}/files")
+    wanted = broadcast_if_small(listed.selectExpr("file_path AS _file"))
+    run_concurrently(
+        spark,
+        [
+            partial(_stage, rows, wanted, together, deliveries, f"{folder}/{name}")
+            for name, rows in tables.items()
+        ],
+    )
+    files.write_text(spark, f"{folder}/{_STAGED}", "")
     for delivery in range(deliveries):
-        for name in tables:
-            if files.exists(spark, staged := f"{staging}/{name}/delivery={delivery}"):
-                files.move(spark, staged, f"{inbox}/{name}/delivery-{delivery}")
-        job.start(stream).awaitTermination()
+        deliver(load, delivery)
     return job.result()

@@ -48,11 +48,7 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, take in what has arrived and then stop."""
-        context, defaults = self.spark.sparkContext, dict(self.default_settings)
-        if context.master.startswith("local"):
-            # Streams cannot merge small partitions, and Spark's 200 are too many for one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        with _with_defaults(self.spark, defaults):
+        with _with_defaults(self.spark, self.default_settings):
             return writer.trigger(**trigger).start()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,10 +16,13 @@ from starsieve.plans import exports, streams, training
 from starsieve.plans.preparation import labelled_rows
 from starsieve.sources import files
 from starsieve.sources.keyed_table import KeyedTable
+from starsieve.sources.model_table import read_models
+from starsieve.sources.registry import ModelRegistry
 from starsieve.sources.settings import read_column_map, read_label_terms
 from starsieve.sources.tables import SCHEMAS, read_table
+from starsieve.streaming.backfill import ChangedInputError
 from starsieve.streaming.unification import DownloadTracker
-from starsieve.workspace import local_frame
+from starsieve.workspace import local_frame, materialize, release
 from tests.brute_force import catalogs, evaluation, scoring
 from tests.brute_force import exports as exports_by_hand
 from tests.helpers import assert_same_rows, rows_of, table, with_tables
@@ -46,6 +52,7 @@ def stop_at_marker(monkeypatch, suffix, after_writing):
     [
         (streams.stream_run_metrics, evaluation, ["study_id", "model_name"], False),
         (streams.stream_request_traffic, scoring, ["hour_start", "endpoint"], True),
+        (streams.stream_form_gate_counts, scoring, ["day", "model_used", "classification"], False),
         (streams.stream_unify_catalogs, catalogs, OBJECT, True),
         (streams.stream_export_upserts, exports_by_hand, OBJECT, True),
     ],
@@ -60,6 +67,57 @@ def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(
     assert_same_rows(rows_of(resumed), getattr(module, job.__name__)(awkward_dir), key)
 
 
+@pytest.mark.parametrize(
+    ("job", "module", "name", "key"),
+    [
+        (streams.stream_score_requests, scoring, "score_requests", "request_id position"),
+        (streams.stream_request_traffic, scoring, "score_requests", "hour_start endpoint"),
+        (streams.stream_run_metrics, evaluation, "past_predictions", "study_id model_name"),
+        (streams.stream_form_gate_counts, scoring, "form_entries", "day model_used classification"),
+        (streams.stream_unify_catalogs, catalogs, "kepler_catalog", "mission object_id"),
+        (streams.stream_export_upserts, exports_by_hand, "export_lines", "mission object_id"),
+    ],
+)
+def test_a_rerun_takes_in_added_files_and_refuses_changed_ones(
+    spark, awkward_dir, tmp_path, job, module, name, key
+):
+    folder, output = with_tables(awkward_dir, tmp_path / "in"), str(tmp_path / "out")
+    growing = Path(folder, f"{name}.parquet")
+    rows = pq.read_table(growing)
+    early = rows[0].to_numpy() % 2 == 0
+    growing.unlink()
+    growing.mkdir()
+    pq.write_table(rows.filter(early), growing / "early.parquet")
+    job(spark, folder, output)
+    pq.write_table(rows.filter(~early), growing / "late.parquet")
+    expected = getattr(module, job.__name__)(awkward_dir)
+    assert_same_rows(rows_of(job(spark, folder, output)), expected, key.split())
+    pq.write_table(rows, growing / "early.parquet")
+    with pytest.raises(ChangedInputError, match="early.parquet"):
+        job(spark, folder, output)
+
+
+@pytest.mark.parametrize("last_file", ["metadata.json", "manifest.json.pending"])
+def test_a_stopped_save_leaves_the_served_model(spark, tiny_dir, tmp_path, monkeypatch, last_file):
+    given, registry = read_models(spark, tiny_dir), ModelRegistry(spark, str(tmp_path))
+    registry.save({"served": given.load("random_forest")}, note="old")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at_marker(patch, last_file, after_writing=True)
+        registry.save({"served": given.load("stacking")}, note="new")
+    assert registry.load("served")["served"].combine == "mean"
+    assert registry.metadata("served")["note"] == "old"
+    registry.save({"served": given.load("stacking")})
+    assert registry.load("served")["served"].combine == "stack"
+
+
+def test_only_scratch_tables_can_be_released(spark, tiny_dir):
+    given = read_table(spark, tiny_dir, "label_terms")
+    scratch = materialize(given)
+    paths = [frame.inputFiles()[0] for frame in (given, scratch)]
+    release(given, scratch, scratch)
+    assert [files.exists(spark, path) for path in paths] == [True, False]
+
+
 def test_a_batch_that_spark_repeats_is_answered_once(spark, awkward_dir, tmp_path):
     streams.stream_score_requests(spark, awkward_dir, str(tmp_path))
     assert sorted(path.name for path in tmp_path.glob("progress/commits/[0-9]")) == ["0", "1", "2"]
@@ -121,6 +179,9 @@ def test_a_stopped_upsert_leaves_the_previous_table(spark, tmp_path, monkeypatch
     stored.upsert(rows(("b", 3)))
     assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-000000001"]
     assert dict(stored.read().collect()) == {"a": 1, None: 2, "b": 3}
+    stored.upsert(rows(("b", 4)))
+    assert sorted(path.name[-1] for path in tmp_path.glob("changes-*")) == ["2", "3"]
+    assert dict(stored.read().collect()) == {"a": 1, None: 2, "b": 4}
 
 
 def test_a_resumed_cross_validation_equals_one_that_never_stopped(spark, sample_dir, tmp_path):
