@@ -10,20 +10,18 @@ from typing import NamedTuple
 import numpy as np
 
 from starsieve.ml.binning import Split
-from starsieve.ml.blocks import Shard
 from starsieve.ml.ensemble import TINY, Draft, Ensemble, gini_cost
-from starsieve.ml.growth import Criterion, Router, Wave, grow
+from starsieve.ml.growth import FullTree, Router, grow_level
+from starsieve.ml.histograms import Criterion
 from starsieve.ml.model import Model
-from starsieve.ml.shards import Shards
+from starsieve.ml.shards import Shard, Shards
 
 # A leaf's share of a label is kept this far from 0 and 1.
 SHARE_CLIP = 2.0**-52
 
-# The joint table of a wave has a cell per combination of leaves: 2 to the power of at most this.
-_MAX_TABLE_BITS = 15
-
-# A tree that lowers the impurity by less than this is taken only if no better one can be grown.
-_LEAST_GAIN = 1e-7
+# Row weights sum to 1 and are added exactly, as whole multiples of these units. The first is enough
+# to choose splits; a leaf's value also needs the traces of weight that the others hold.
+_UNITS = 2.0 ** -np.array([52, 76, 100, 124, 148])
 
 
 class Node(NamedTuple):
@@ -46,9 +44,12 @@ class _WeightedGini(Criterion):
     log_scale: float
     min_class_weight: float
 
-    def amounts(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        weight = np.exp((1.0 - 2.0 * shard.label) * shard.margin - self.log_scale)
-        return weight * ~shard.label, weight * shard.label
+    def weights(self, shard: Shard, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.exp((1.0 - 2.0 * shard.label[rows]) * shard.margins(rows) - self.log_scale)
+
+    def amounts(self, shard: Shard, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weight = np.maximum(np.rint(self.weights(shard, rows) / _UNITS[0]), 1)
+        return weight * ~shard.label[rows], weight * shard.label[rows]
 
     def cost(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return gini_cost(a, b)
@@ -56,41 +57,25 @@ class _WeightedGini(Criterion):
     def is_large_enough(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         # A trace of one class would decide a leaf's value; a pure leaf must be heavy to be trusted.
         rarer = np.minimum(a, b)
-        return np.where(rarer > 0, rarer, (a + b) / 1000) > self.min_class_weight
+        return np.where(rarer > 0, rarer, (a + b) / 1000) > self.min_class_weight / _UNITS[0]
 
 
 @dataclass(frozen=True, eq=False)
-class _JointTable:
-    """The statistic of weights and counts per label and combination of a wave's leaves.
-
-    A round rescales rows by their leaf and label alone, so the table holds all that is needed to
-    play several rounds exactly.
-    """
+class _LeafSums:
+    """The statistic of a tree's leaves: by label and node, the rows and each unit of weight."""
 
     router: Router
-    cell_of_node: np.ndarray
-    n_cells: int
-    weights: _WeightedGini
-
-    @property
-    def nbytes(self) -> int:
-        return 32 * self.n_cells
+    criterion: _WeightedGini
 
     def measure(self, shard: Shard) -> np.ndarray:
-        cell = self.router.total(self.cell_of_node, shard.bins)
-        amounts = (*self.weights.amounts(shard), ~shard.label, shard.label)
-        return np.array([np.bincount(cell, amount, self.n_cells) for amount in amounts])
-
-    def finish(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cells with rows, and their weights of labels 0 and 1 followed by their counts."""
-        cells = np.flatnonzero(table[2] + table[3])
-        return cells, table.take(cells, axis=1)
-
-
-def _bottom_places(heap: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the places that each node covers on the bottom level of a full tree start and end."""
-    below = depth + 1 - np.frexp(heap)[1]
-    return (heap << below) - (1 << depth), ((heap + 1) << below) - (1 << depth)
+        n_nodes = len(self.router.low)
+        cell = shard.label * n_nodes + self.router.leaves(shard.bins)
+        rest, sums = self.criterion.weights(shard), [np.bincount(cell, minlength=2 * n_nodes)]
+        for unit in _UNITS:
+            whole = np.floor(rest / unit)
+            rest = rest - whole * unit
+            sums.append(np.bincount(cell, whole, 2 * n_nodes).astype(np.int64))
+        return np.reshape(sums, (-1, 2, n_nodes))
 
 
 def _half_log_odds(weights: np.ndarray) -> np.ndarray:
@@ -99,127 +84,118 @@ def _half_log_odds(weights: np.ndarray) -> np.ndarray:
     return np.log(shares[1] / shares[0]) / 2
 
 
+class _Round(NamedTuple):
+    """A tree, with the rows and the weights of labels 0 and 1 that reach each of its nodes."""
+
+    tree: FullTree
+    counts: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass
 class _Booster:
-    """The rounds of one model so far, each as its wave, its tree and the sums at its leaves.
+    """The rounds of one model so far.
 
-    ``log_scale`` is the logarithm of what makes the row weights sum to 1. The model is ``stalled``
-    if no tree of its last wave was of use; the next one is then grown without restrictions.
+    ``log_scale`` is the logarithm of what makes the row weights sum to 1, and ``flawless`` tells
+    that the last tree made no error.
     """
 
     draft: Draft
-    depth: int
-    rounds_left: int
     log_scale: float
-    stalled: bool = False
-    rounds: list[tuple[Wave, int, np.ndarray]] = field(default_factory=list)
-
-    def play(self, wave: Wave, cells: np.ndarray, table: np.ndarray) -> np.ndarray:
-        """Play a round with each useful tree; return what each node adds to the margin."""
-        width = 1 << self.depth
-        steps = np.zeros((wave.router.n_trees, width))
-        played = np.zeros(wave.router.n_trees, bool)
-        for tree in range(min(wave.router.n_trees, self.rounds_left)):
-            place = (cells >> (self.depth * tree)) & (width - 1)
-            sums = np.array([np.bincount(place, amount, width) for amount in table])
-            cost = gini_cost(*sums[:2]).sum()
-            if gini_cost(*sums[:2].sum(axis=1)) - cost < _LEAST_GAIN and not self.stalled:
-                continue
-            steps[tree], played[tree] = _half_log_odds(sums[:2]), True
-            factors = np.exp([steps[tree], -steps[tree]])
-            total = (sums[:2] * factors).sum()
-            table[:2] *= (factors / total).take(place, axis=1)
-            self.log_scale += np.log(total)
-            self.rounds.append((wave, tree, sums))
-            self.rounds_left -= 1
-            if cost == 0:
-                # Every leaf is pure: the tree makes no error.
-                self.rounds_left = 0
-            if ((sums[0] == 0) != (sums[1] == 0)).any():
-                # A pure leaf takes nearly all weight off its rows, which outdates the other trees.
-                break
-        self.stalled = not played.any()
-        values = steps[wave.tree, _bottom_places(wave.heap, self.depth)[0]]
-        # The margin is half the log-odds of a planet.
-        trees = wave.to_trees(2 * values, played)
-        self.draft.add(trees, wave.importances(wave.gain * played[wave.tree]))
-        return values
+    flawless: bool = False
+    rounds: list[_Round] = field(default_factory=list)
+
+    def play(self, tree: FullTree, leaf_sums: np.ndarray) -> np.ndarray:
+        """Take a tree as the next round, and return what each of its leaves adds to the margin."""
+        sums = leaf_sums.copy()
+        for node in np.flatnonzero(~tree.is_leaf)[::-1]:
+            sums[..., node] = sums[..., tree.router.low[node] :][..., :2].sum(axis=-1)
+        weights = (sums[1:] * _UNITS[:, None, None]).sum(axis=0)
+        steps = _half_log_odds(weights)
+        self.log_scale += np.log((weights * np.exp([steps, -steps]))[:, tree.is_leaf].sum())
+        self.flawless = not sums[0][:, tree.is_leaf].min(axis=0).any()
+        self.rounds.append(_Round(tree, sums[0], weights))
+        return steps
+
+    def finish(self) -> Model:
+        for tree, _, weights in self.rounds:
+            mean_log_odds = 2 * _half_log_odds(weights) / len(self.rounds)
+            self.draft.add(tree.to_trees(mean_log_odds), tree.importances())
+        return self.draft.finish("logistic")
 
     def trace(self) -> Iterator[Node]:
         names, edges = list(self.draft.binning.medians), self.draft.binning.edges
-        for round_no, (wave, tree, sums) in enumerate(self.rounds, 1):
-            starts, ends = _bottom_places(wave.heap, self.depth)
-            for node in np.flatnonzero(wave.tree == tree):
-                covered = sums[:, starts[node] : ends[node]]
-                negative, positive, negatives, positives = covered.sum(axis=1)
-                feature, cut = wave.router.feature[node], wave.router.cut[node]
+        for round_no, (tree, counts, weights) in enumerate(self.rounds, 1):
+            for node, is_leaf in enumerate(tree.is_leaf):
+                feature, cut = tree.router.feature[node], tree.router.cut[node]
                 yield Node(
                     round_no=round_no,
-                    node=int(wave.heap[node]),
-                    feature=None if wave.is_leaf[node] else names[feature],
-                    threshold=None if wave.is_leaf[node] else float(edges[feature, cut]),
-                    n_rows=int(negatives + positives),
-                    positives=int(positives),
-                    weight=float(negative + positive),
-                    positive_share=float(positive / (negative + positive)),
+                    node=int(tree.heap[node]),
+                    feature=None if is_leaf else names[feature],
+                    threshold=None if is_leaf else float(edges[feature, cut]),
+                    n_rows=int(counts[:, node].sum()),
+                    positives=int(counts[1, node]),
+                    weight=float(weights[:, node].sum()),
+                    positive_share=float(weights[1, node] / weights[:, node].sum()),
                 )
 
 
 @dataclass(frozen=True, kw_only=True)
 class AdaBoost(Ensemble):
-    """Each round adds a tree's half log-odds and moves weight onto the rows it got wrong.
+    """Each round fits one tree, over all features, to the weights that the rounds before it left.
 
-    A wave of ``wave_size`` trees is shaped at once, each node from a random ``feature_share`` of
-    the features. They then serve the next rounds in turn, each with leaf values from that round's
-    exact weights; one that no longer lowers the impurity is skipped. With a ``wave_size`` and
-    ``feature_share`` of 1, this is the textbook method. Boosting stops early only if a tree makes
-    no error.
+    It then moves weight onto the rows that the tree got wrong. Boosting stops early only if a tree
+    makes no error. The model's log-odds are the mean of the trees' log-odds, as in SAMME.R; their
+    sum would rank rows alike but claim near certainty for most of them.
+
+    A leaf needs ``min_class_weight`` of each class that it holds, unless no split would be left.
     """
 
     n_rounds: int = 200
     max_depth: int = 3
     min_class_weight: float = 1e-4
-    feature_share: float = 0.4
-    wave_size: int = 4
-
-    def _wave(self, booster: _Booster) -> Wave:
-        draft = booster.draft
-        if booster.stalled:
-            return Wave(draft.binning, _WeightedGini(booster.log_scale, 0.0), draft.seeds(1), 1.0)
-        weights = _WeightedGini(booster.log_scale, self.min_class_weight)
-        n_trees = max(min(self.wave_size, _MAX_TABLE_BITS // self.max_depth), 1)
-        return Wave(draft.binning, weights, draft.seeds(n_trees), self.feature_share)
-
-    def _joint_table(self, wave: Wave) -> _JointTable:
-        cell_of_node = _bottom_places(wave.heap, self.max_depth)[0] << (self.max_depth * wave.tree)
-        n_cells = 1 << (self.max_depth * wave.router.n_trees)
-        return _JointTable(wave.router, cell_of_node, n_cells, wave.criterion)
+
+    def _grow(self, shards: Shards, boosters: dict[Split, _Booster]) -> dict[Split, FullTree]:
+        trees: dict[Split, FullTree] = {}
+        for least in sorted({self.min_class_weight, 0.0}, reverse=True):
+            limits = self.max_depth, 1 << self.max_depth
+            unsplit = {
+                split: FullTree(one.draft.binning, _WeightedGini(one.log_scale, least), *limits)
+                for split, one in boosters.items()
+                if split not in trees or trees[split].is_leaf[0]
+            }
+            for _ in range(self.max_depth):
+                grow_level(shards, unsplit)
+            trees |= unsplit
+        return trees
 
     def _boost(self, shards: Shards) -> dict[Split, _Booster]:
         boosters = {
-            split: _Booster(draft, self.max_depth, self.n_rounds, np.log(draft.binning.n_rows))
+            split: _Booster(draft, np.log(draft.binning.n_rows))
             for split, draft in self.drafts(shards).items()
         }
-        while waves := {s: self._wave(one) for s, one in boosters.items() if one.rounds_left}:
-            grow(shards, waves, self.max_depth)
-            tables = shards.compute(
-                {split: self._joint_table(wave) for split, wave in waves.items()}
+        for _ in range(self.n_rounds):
+            trees = self._grow(shards, {s: one for s, one in boosters.items() if not one.flawless})
+            if not trees:
+                break
+            sums = shards.totals(
+                {split: _LeafSums(tree.router, tree.criterion) for split, tree in trees.items()}
             )
-            shards.update(
+            shards.advance(
                 {
-                    split: partial(wave.router.total, boosters[split].play(wave, *tables[split]))
-                    for split, wave in waves.items()
+                    split: partial(tree.router.values, boosters[split].play(tree, sums[split]))
+                    for split, tree in trees.items()
                 }
             )
         return boosters
 
     def fit(self, shards: Shards) -> dict[Split, Model]:
-        return {split: one.draft.finish("logistic") for split, one in self._boost(shards).items()}
+        return {split: booster.finish() for split, booster in self._boost(shards).items()}
 
     def trace(self, shards: Shards) -> dict[Split, list[Node]]:
         """Every round's tree, with the row weights that it was fitted under."""
         return {split: list(booster.trace()) for split, booster in self._boost(shards).items()}
 
 
-# One tree on equally weighted rows that weighs every feature at every node.
-BASE_TREE = AdaBoost(n_rounds=1, min_class_weight=0.0, feature_share=1.0, wave_size=1)
+# One tree on equally weighted rows.
+BASE_TREE = AdaBoost(n_rounds=1, min_class_weight=0.0)

@@ -19,14 +19,22 @@ MAX_BINS = 255
 
 @dataclass(frozen=True, order=True)
 class Split:
-    """The training rows of one model: all but one ``fold`` and, in a stack, one ``inner_fold``."""
+    """The training rows of one model: all but one ``fold`` and, in a stack, one ``inner_fold``.
+
+    Each stack deals its own training rows into inner folds, in the column ``inner_fold_column``.
+    """
 
     fold: int = NO_FOLD
     inner_fold: int = NO_FOLD
 
+    @property
+    def inner_fold_column(self) -> str:
+        return f"inner_fold_{self.fold + 1}"
+
     @property
     def condition(self) -> str:
-        return f"fold != {self.fold} AND inner_fold != {self.inner_fold}"
+        inner = f" AND {self.inner_fold_column} != {self.inner_fold}"
+        return f"fold != {self.fold}{inner if self.inner_fold != NO_FOLD else ''}"
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,10 +53,6 @@ class Binning:
     def n_rows(self) -> int:
         return self.negatives + self.positives
 
-    @property
-    def n_bins(self) -> int:
-        return self.edges.shape[1]
-
     @property
     def splittable(self) -> np.ndarray:
         """The numbers of the features that are not constant."""
@@ -71,7 +75,8 @@ def learn_binnings(
     if not 4 <= n_bins <= MAX_BINS:
         raise ValueError(f"the number of bins must be between 4 and {MAX_BINS}")
     columns = [*features, "label"]
-    cells = finite_cells(rows, ["fold", "inner_fold"], columns)
+    inner = {split.inner_fold_column for split in splits if split.inner_fold != NO_FOLD}
+    cells = finite_cells(rows, ["fold", *sorted(inner)], columns)
     below, above = quantiles.cut_points(n_bins - 2)
     summaries = (
         quantiles.ranked_values(cells, ["column_no"], [split.condition for split in splits])

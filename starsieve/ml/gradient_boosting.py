@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.text import quoted
 from starsieve.ml.binning import Binning, Split
-from starsieve.ml.blocks import Shard
 from starsieve.ml.ensemble import Ensemble
-from starsieve.ml.growth import Criterion, Router, Wave, grow
+from starsieve.ml.growth import FullTree, grow_level
+from starsieve.ml.histograms import Criterion
 from starsieve.ml.model import Model, sigmoid
-from starsieve.ml.shards import Shards
+from starsieve.ml.shards import Shard, Shards
 from starsieve.operators.folds import POSITIVE_WEIGHT_EPSILON
 from starsieve.workspace import ship_package
 
+# Residuals and curvatures are added as whole multiples of this.
+_UNIT = 2.0**-20
+
 
 @dataclass(frozen=True)
 class _LogLoss(Criterion):
@@ -32,68 +35,39 @@ class _LogLoss(Criterion):
     l2: float
     min_leaf_curvature: float
 
-    def amounts(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        p = sigmoid(self.intercept + shard.margin)
-        weight = 1.0 + (self.positive_weight - 1.0) * shard.label
-        return weight * (shard.label - p), weight * p * (1 - p)
+    def amounts(self, shard: Shard, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        p, label = sigmoid(self.intercept + shard.margins(rows)), shard.label[rows]
+        weight = np.where(label, self.positive_weight / _UNIT, 1 / _UNIT)
+        return np.rint(weight * (label - p)), np.rint(weight * p * (1 - p))
 
     def cost(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a * a / (-self.l2 - b)
+        return a * a / (-self.l2 / _UNIT - b)
+
+    def newton_step(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return a / (b + self.l2 / _UNIT)
 
     def is_large_enough(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return b > self.min_leaf_curvature
+        return b > self.min_leaf_curvature / _UNIT
 
     def may_split(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return b > 2 * self.min_leaf_curvature
-
-
-@dataclass(frozen=True, eq=False)
-class _LineSearch:
-    """The statistic that gives each tree of a wave its step, after the steps of those before it."""
-
-    router: Router
-    leaf_values: np.ndarray
-    penalties: np.ndarray
-    loss: _LogLoss
-    learning_rate: float
-
-    @property
-    def nbytes(self) -> int:
-        return 8 * (self.router.n_trees + 1) * self.router.n_trees
-
-    def measure(self, shard: Shard) -> np.ndarray:
-        outputs = self.router.values(self.leaf_values, shard.bins)
-        residual, curvature = self.loss.amounts(shard)
-        return np.vstack([outputs @ residual, (outputs * curvature) @ outputs.T])
-
-    def finish(self, total: np.ndarray) -> np.ndarray:
-        slopes, overlaps = total[0], total[1:]
-        steps = np.zeros(len(slopes))
-        for tree, curvature in enumerate(overlaps.diagonal() + self.penalties):
-            if curvature > 0:
-                slope_left = slopes[tree] - overlaps[tree] @ steps
-                steps[tree] = self.learning_rate * slope_left / curvature
-        return steps
+        return self.is_large_enough(a / 2, b / 2)
 
 
 @dataclass(frozen=True, kw_only=True)
 class BoostedTrees(Ensemble):
-    """Each round adds a tree, scaled by a line search and the learning rate (Friedman, 2001).
+    """Newton boosting: each round fits one tree, over all features, to the current residuals.
 
-    Searching splits takes a pass per level, so the trees of ``wave_size`` rounds are shaped in
-    the same passes, each node from a random ``feature_share`` of the features. Their line
-    searches still run one after the other, so a round corrects only what the rounds before it
-    left. A ``wave_size`` of 1 is plain Newton boosting. Depth 5 allows 32 leaves.
+    A round takes one pass over the rows per level of its tree, usually six or seven until it has
+    ``max_leaves`` leaves. Models share the passes, but none waits for another to end its round.
     """
 
     n_rounds: int = 800
     learning_rate: float = 0.05
-    max_depth: int = 5
+    max_leaves: int = 31
+    max_depth: int = 12
     balance_classes: bool = True
     l2: float = 1.0
-    min_leaf_curvature: float = 0.1
-    feature_share: float = 0.2
-    wave_size: int = 32
+    min_leaf_curvature: float = 0.001
 
     def _loss(self, binning: Binning) -> _LogLoss:
         weight = 1.0
@@ -102,30 +76,23 @@ class BoostedTrees(Ensemble):
         odds = (weight * binning.positives + 0.5) / (binning.negatives + 0.5)
         return _LogLoss(math.log(odds), weight, self.l2, self.min_leaf_curvature)
 
-    def _line_search(self, wave: Wave) -> _LineSearch:
-        values = wave.is_leaf * wave.sums[0] / (wave.sums[1] + self.l2)
-        penalties = self.l2 * np.bincount(wave.tree, values**2)
-        return _LineSearch(wave.router, values, penalties, wave.criterion, self.learning_rate)
-
     def fit(self, shards: Shards) -> dict[Split, Model]:
         drafts = self.drafts(shards)
         losses = {split: self._loss(draft.binning) for split, draft in drafts.items()}
-        for done in range(0, self.n_rounds, self.wave_size):
-            n_trees = min(self.wave_size, self.n_rounds - done)
-            waves = {
-                split: Wave(draft.binning, losses[split], draft.seeds(n_trees), self.feature_share)
-                for split, draft in drafts.items()
-            }
-            grow(shards, waves, self.max_depth)
-            searches = {split: self._line_search(wave) for split, wave in waves.items()}
-            updates = {}
-            for split, steps in shards.compute(searches).items():
-                wave = waves[split]
-                values = searches[split].leaf_values * steps[wave.tree]
-                gains = wave.gain * steps[wave.tree] ** 2
-                drafts[split].add(wave.to_trees(values), wave.importances(gains))
-                updates[split] = partial(wave.router.total, values)
-            shards.update(updates)
+        trees: dict[Split, FullTree] = {}
+        while unfinished := [split for split in drafts if len(drafts[split].parts) < self.n_rounds]:
+            for split in unfinished:
+                if split not in trees:
+                    limits = self.max_depth, self.max_leaves
+                    trees[split] = FullTree(drafts[split].binning, losses[split], *limits)
+            grow_level(shards, trees)
+            steps = {}
+            for split in [split for split, tree in trees.items() if tree.is_grown]:
+                tree = trees.pop(split)
+                values = self.learning_rate * losses[split].newton_step(*tree.sums)
+                drafts[split].add(tree.to_trees(values), tree.importances())
+                steps[split] = partial(tree.router.values, values)
+            shards.advance(steps)
         return {
             split: draft.finish("logistic", losses[split].intercept)
             for split, draft in drafts.items()

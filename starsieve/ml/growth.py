@@ -1,27 +1,20 @@
 """Growing trees level by level from histograms that Spark adds up over all training rows.
 
-This is the scheme of PLANET (Panda et al., VLDB 2009). A *wave* is a number of trees that are
-grown together; one pass over the shards deepens every tree of every model's wave by one level.
+This is the scheme of PLANET (Panda et al., VLDB 2009): one pass over the shards deepens the trees
+of all models by one level.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from starsieve.ml.binning import MAX_BINS, Binning, Split
-from starsieve.ml.blocks import Shard
-from starsieve.ml.model import LEAF, Trees, gather, tree_groups
-from starsieve.ml.shards import Shards
-
-# A split must gain more than this share of its node's cost, so that rounding causes none.
-_LEAST_GAIN = 1e-9
-
-# Splits are searched for so many nodes at a time that the work fits the processor's cache.
-_NODES_AT_ONCE = 64
+from starsieve.ml.histograms import BIN_BITS, Criterion, Histogram, Splits, best_splits
+from starsieve.ml.model import LEAF, Trees, gather
+from starsieve.ml.shards import Shard, Shards
 
 
 def _scramble(numbers: np.ndarray) -> np.ndarray:
@@ -31,39 +24,9 @@ def _scramble(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> 31)
 
 
-class Criterion(ABC):
-    """What makes a good split, in terms of two amounts ``a`` and ``b`` that add up over rows.
-
-    With ``random_cuts``, a node tries one random cut per feature instead of all. Sums that are
-    ``whole_numbers`` are sent in the narrowest type that holds them.
-    """
-
-    random_cuts = False
-    whole_numbers = False
-
-    @abstractmethod
-    def amounts(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's two amounts."""
-
-    def draws(self, shard: Shard, trees: slice) -> np.ndarray | None:
-        """How often each tree takes each row; None for once."""
-        return None
-
-    @abstractmethod
-    def cost(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The cost of a node; a split gains its node's cost less that of its two children."""
-
-    @abstractmethod
-    def is_large_enough(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether a node may exist. It must be false for an empty one."""
-
-    def may_split(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return self.is_large_enough(a / 2, b / 2) & (self.cost(a, b) != 0)
-
-
 @dataclass(frozen=True, eq=False)
 class Router:
-    """The splits of a wave, in which node ``t`` is the root of tree ``t``.
+    """The splits of some trees, in which node ``t`` is the root of tree ``t``.
 
     A bin up to a node's ``cut`` leads to node ``low``, any other to the one after. A leaf leads to
     itself.
@@ -84,129 +47,63 @@ class Router:
             node = np.add(gather(self.low, node), is_high, dtype=np.intp)
         return node
 
-    def values(self, node_values: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        """The value at the node that each row has reached, with one line per tree."""
-        reached = np.empty((self.n_trees, len(bins)), node_values.dtype)
-        rows, roots = np.arange(len(bins)), np.arange(self.n_trees)[:, None]
-        for trees in tree_groups(self.n_trees, len(bins)):
-            reached[trees] = gather(node_values, self.descend(bins, rows, roots[trees]))
-        return reached
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The node of the first tree that each row has reached."""
+        return self.descend(bins, np.arange(len(bins)), np.zeros(len(bins), np.intp))
 
-    def total(self, node_values: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        return self.values(node_values, bins).sum(axis=0)
+    def values(self, node_values: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        return gather(node_values, self.leaves(bins))
 
 
 @dataclass(frozen=True, eq=False)
-class BestSplits:
-    """The statistic that finds the best split of each open node among its candidate features.
+class NodeHistograms:
+    """The statistic of the histograms of some ``nodes``; a node's place among them is its *slot*.
 
-    With ``cut_draws``, fractions between 0 and 1, each candidate may use only the cut they pick.
-    A node's *slot* is its place among the open nodes.
+    ``candidates`` has a row of features for each node, or is None for all features.
     """
 
     router: Router
     criterion: Criterion
-    open_nodes: np.ndarray
-    candidates: np.ndarray
-    n_bins: int
-    cut_draws: np.ndarray | None
-
-    @property
-    def nbytes(self) -> int:
-        return (3 if self.criterion.whole_numbers else 8) * self.candidates.size * self.n_bins
-
-    def _open_pairs(self, shard: Shard, amounts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For a group of trees at a time: each row in an open node, that node and its amounts."""
-        n_rows = len(shard.bins)
+    nodes: np.ndarray
+    candidates: np.ndarray | None = None
+    cut_draws: np.ndarray | None = None
+
+    def measure(self, shard: Shard) -> Histogram:
+        n_rows, n_features = shard.bins.shape
+        draws = self.criterion.draws(shard)
+        pairs = np.arange(self.router.n_trees * n_rows) if draws is None else np.flatnonzero(draws)
+        tree = pairs // n_rows
+        row = pairs - tree * n_rows
         slot_of = np.full(len(self.router.low), -1)
-        slot_of[self.open_nodes] = np.arange(len(self.open_nodes))
-        groups = list(tree_groups(self.router.n_trees, n_rows))
-        all_trees, all_rows = np.divmod(np.arange(groups[0].stop * n_rows), n_rows)
-        for trees in groups:
-            draws = self.criterion.draws(shard, trees)
-            n_pairs = (trees.stop - trees.start) * n_rows
-            pairs = slice(n_pairs) if draws is None else np.flatnonzero(draws > 0)
-            row, tree = all_rows[pairs], all_trees[pairs] + trees.start
-            slot = gather(slot_of, self.router.descend(shard.bins, row, tree))
-            live = np.flatnonzero(slot >= 0)
-            row = gather(row, live)
-            own = gather(amounts, row)
-            if draws is not None:
-                own *= gather(draws, gather(pairs, live))
-            yield row, gather(slot, live), own
-
-    def _root_sums(self, shard: Shard, amounts: np.ndarray) -> np.ndarray:
-        """Roots that all take every row once have the same sums, so each feature is added once."""
-        sums = np.zeros((shard.bins.shape[1], self.n_bins), complex)
-        for feature in np.unique(self.candidates):
-            np.add.at(sums[feature], shard.bins[:, feature], amounts)
-        return sums[self.candidates]
-
-    def _node_sums(self, shard: Shard, row_amounts: np.ndarray) -> np.ndarray:
-        sums = np.zeros((*self.candidates.shape, self.n_bins), complex)
-        cells, candidates = shard.bins.ravel(), self.candidates.astype(np.intp)
-        for row, slot, amounts in self._open_pairs(shard, row_amounts):
-            row_starts, first_bin = row * shard.bins.shape[1], slot * self.n_bins
-            for features, own_sums in zip(candidates, sums, strict=True):
-                place = first_bin + gather(cells, row_starts + gather(features, slot))
-                np.add.at(own_sums.ravel(), place, amounts)
-        return sums
-
-    def measure(self, shard: Shard) -> np.ndarray:
-        """Both amounts by candidate, open node and bin."""
-        a, b = self.criterion.amounts(shard)
-        alike = self.router.depth == 0 and self.criterion.draws(shard, slice(0, 1)) is None
-        # As one complex number, both amounts are moved and added in a single step.
-        sums = (self._root_sums if alike else self._node_sums)(shard, a + 1j * b)
-        histogram = np.array([sums.real, sums.imag], np.float32)
-        if self.criterion.whole_numbers:
-            return histogram.astype(np.min_scalar_type(int(histogram.max())))
-        return histogram
-
-    def finish(self, histogram: np.ndarray) -> list[np.ndarray]:
-        """For the open nodes worth splitting: slot, feature, cut, gain and children's sums."""
-        starts = range(0, len(self.open_nodes), _NODES_AT_ONCE)
-        found = [self._search(histogram[:, :, at : at + _NODES_AT_ONCE], at) for at in starts]
-        return [np.concatenate(parts, axis=-1) for parts in zip(*found, strict=True)]
-
-    def _search(self, histogram: np.ndarray, first_slot: int) -> tuple[np.ndarray, ...]:
-        low = histogram.cumsum(axis=-1)
-        whole = low[..., -1:]
-        # Summed from the other end, because a difference would round a trace of weight to zero.
-        high = np.zeros_like(low)
-        high[..., -2::-1] = histogram[..., :0:-1].cumsum(axis=-1)
-        allowed = self.criterion.is_large_enough(*low) & self.criterion.is_large_enough(*high)
-        if self.cut_draws is not None:
-            draw = self.cut_draws[:, first_slot : first_slot + allowed.shape[1]]
-            drawn = allowed.argmax(axis=-1) + (draw * allowed.sum(axis=-1)).astype(int)
-            allowed &= np.arange(self.n_bins) == drawn[..., None]
-        cost = self.criterion.cost(*whole)
-        gain = cost - self.criterion.cost(*low) - self.criterion.cost(*high)
-        gain *= allowed & (gain > _LEAST_GAIN * np.abs(cost))
-
-        gain = gain.transpose(1, 0, 2).reshape(gain.shape[1], -1)
-        best = gain.argmax(axis=1)
-        best_gain = gain[np.arange(len(gain)), best]
-        slot = np.flatnonzero(best_gain > 0)
-        turn, cut = np.divmod(best[slot], self.n_bins)
-        sums = np.stack([low[:, turn, slot, cut], high[:, turn, slot, cut]], axis=-1).reshape(2, -1)
-        feature = self.candidates[turn, first_slot + slot]
-        return first_slot + slot, feature, cut, best_gain[slot], sums
-
-
-class Wave:
-    """Trees of one model that grow together, with each node's tree, heap number, sums and gain.
-
-    A node's random choices follow from its tree's seed and its own place, so a tree comes out the
-    same in whichever wave it grows.
-    """
-
-    def __init__(
-        self, binning: Binning, criterion: Criterion, seeds: np.ndarray, feature_share: float
-    ) -> None:
-        n_trees = len(seeds)
-        self.binning, self.criterion, self._seeds = binning, criterion, seeds
-        self._n_candidates = max(round(feature_share * len(binning.splittable)), 1)
+        slot_of[self.nodes] = np.arange(len(self.nodes))
+        slot = gather(slot_of, self.router.descend(shard.bins, row, tree))
+        live = np.flatnonzero(slot >= 0)
+        row, slot = gather(row, live), gather(slot, live)
+        amounts = self.criterion.amounts(shard, row)
+        if draws is not None:
+            times = gather(draws, gather(pairs, live))
+            amounts = tuple(amount * times for amount in amounts)
+        if self.candidates is None:
+            bins = shard.bins.take(row, axis=0)
+        else:
+            features = self.candidates.take(slot, axis=0)
+            bins = gather(shard.bins, (row * n_features).repeat(features.shape[1]) + features.ravel())
+        width = n_features if self.candidates is None else self.candidates.shape[1]
+        first_cells = np.arange(len(self.nodes) * width).reshape(-1, width) << BIN_BITS
+        cells = first_cells.take(slot, axis=0)
+        cells += bins.reshape(cells.shape)
+        return Histogram.count(cells, amounts, first_cells.size << BIN_BITS)
+
+    def search(self, histogram: Histogram) -> Splits:
+        width = self.candidates.shape[1]
+        return best_splits(histogram.cells, histogram.sums, width, self.criterion, self.cut_draws)
+
+
+class Grove:
+    """Growing trees of one model, with each node's tree, heap number, sums and gain."""
+
+    def __init__(self, binning: Binning, criterion: Criterion, n_trees: int = 1) -> None:
+        self.binning, self.criterion = binning, criterion
         self.tree = np.arange(n_trees, dtype=np.int32)
         self.heap = np.ones(n_trees, np.int64)
         self.sums = np.zeros((2, n_trees))
@@ -214,47 +111,19 @@ class Wave:
         self.router = Router(
             n_trees, 0, np.zeros(n_trees, np.int16), np.full(n_trees, MAX_BINS, np.uint8), self.tree
         )
-        self.most_open_nodes = n_trees
         self.open_nodes = self.tree if len(binning.splittable) else self.tree[:0]
 
     @property
     def is_leaf(self) -> np.ndarray:
         return self.router.cut == MAX_BINS
 
-    def next_level(self) -> BestSplits:
-        """Draw each open node's candidate features by lot, and ask for their best splits."""
-        self.most_open_nodes = max(self.most_open_nodes, len(self.open_nodes))
-        features, tree = self.binning.splittable, self.tree[self.open_nodes]
-        node_seeds = _scramble(self._seeds[tree] + self.heap[self.open_nodes].view(np.uint64))
-        lots = _scramble(node_seeds[:, None] + np.arange(len(features), dtype=np.uint64))
-        winners = lots.argsort(axis=1)[:, : self._n_candidates]
-        cut_draws = None
-        if self.criterion.random_cuts:
-            last_bytes = np.take_along_axis(lots, winners, axis=1).T.astype(np.uint8)
-            cut_draws = last_bytes / np.float16(256)
-        return BestSplits(
-            self.router,
-            self.criterion,
-            self.open_nodes,
-            np.ascontiguousarray(features[winners.T]),
-            self.binning.n_bins,
-            cut_draws,
-        )
-
-    def deepen(
-        self,
-        slot: np.ndarray,
-        feature: np.ndarray,
-        cut: np.ndarray,
-        gain: np.ndarray,
-        sums: np.ndarray,
-    ) -> None:
-        """Split the open nodes as ``BestSplits`` found best, and open their children."""
-        parents, old = self.open_nodes[slot], self.router
+    def deepen(self, parents: np.ndarray, feature: np.ndarray, splits: Splits) -> np.ndarray:
+        """Split the given nodes, and open those of their children, returned, that may be split."""
+        old, sums = self.router, splits.sums.reshape(2, -1)
         children = len(self.tree) + np.arange(2 * len(parents), dtype=np.int32)
 
         def extended(values: np.ndarray, of_parents: np.ndarray, of_children: object) -> np.ndarray:
-            longer = np.append(values, np.full(len(children), of_children, values.dtype))
+            longer = np.concatenate([values, np.full(len(children), of_children, values.dtype)])
             longer[parents] = of_parents
             return longer
 
@@ -262,25 +131,24 @@ class Wave:
             old.n_trees,
             old.depth + 1,
             extended(old.feature, feature, 0),
-            extended(old.cut, cut, MAX_BINS),
+            extended(old.cut, splits.cut, MAX_BINS),
             extended(old.low, children[::2], children),
         )
-        self.gain = extended(self.gain, gain, 0)
-        self.tree = np.append(self.tree, self.tree[parents].repeat(2))
-        self.heap = np.append(self.heap, 2 * self.heap[parents, None] + [0, 1])
-        self.sums = np.hstack([self.sums, sums])
+        self.gain = extended(self.gain, splits.gain, 0)
+        self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
+        self.heap = np.concatenate([self.heap, (2 * self.heap[parents, None] + [0, 1]).ravel()])
+        self.sums = np.concatenate([self.sums, sums], axis=1)
         self.open_nodes = children[self.criterion.may_split(*sums)]
+        return children
 
-    def importances(self, gain: np.ndarray) -> np.ndarray:
-        """The given gains of all splits, summed per feature."""
+    def importances(self) -> np.ndarray:
+        """The gains of all splits, summed per feature."""
         inner = ~self.is_leaf
-        return np.bincount(self.router.feature[inner], gain[inner], len(self.binning.medians))
+        return np.bincount(self.router.feature[inner], self.gain[inner], len(self.binning.medians))
 
-    def to_trees(self, values: np.ndarray, kept: np.ndarray | None = None) -> Trees:
-        """The trees, or those that a mask keeps, with thresholds for bins and these leaf values."""
+    def to_trees(self, values: np.ndarray) -> Trees:
+        """The trees, with thresholds for bins and these values at their leaves."""
         nodes = self.tree.argsort(kind="stable")
-        if kept is not None:
-            nodes = nodes[kept[self.tree[nodes]]]
         place = np.empty(len(self.tree), np.int32)
         place[nodes] = np.arange(len(nodes))
         inner = ~self.is_leaf[nodes]
@@ -296,11 +164,90 @@ class Wave:
         )
 
 
-def grow(shards: Shards, waves: Mapping[Split, Wave], depth: int) -> None:
-    """Grow every model's wave to the given depth, with one pass over the shards per level."""
+class RandomGrove(Grove):
+    """Trees whose nodes each choose among a few features.
+
+    A node's random choices follow from its tree's seed and its own place, so a tree comes out the
+    same in whichever grove it grows.
+    """
+
+    def __init__(
+        self, binning: Binning, criterion: Criterion, seeds: np.ndarray, n_candidates: int
+    ) -> None:
+        super().__init__(binning, criterion, len(seeds))
+        self._seeds, self._n_candidates = seeds, n_candidates
+
+    def next_level(self) -> NodeHistograms:
+        """Draw each open node's candidate features by lot, and ask for their histograms."""
+        features, tree = self.binning.splittable, self.tree[self.open_nodes]
+        node_seeds = _scramble(self._seeds[tree] + self.heap[self.open_nodes].view(np.uint64))
+        lots = _scramble(node_seeds[:, None] + np.arange(len(features), dtype=np.uint64))
+        winners = lots.argsort(axis=1)[:, : self._n_candidates]
+        cut_draws = None
+        if self.criterion.random_cuts:
+            last_bits = np.take_along_axis(lots, winners, axis=1).astype(np.uint16)
+            cut_draws = last_bits / np.float32(1 << 16)
+        return NodeHistograms(
+            self.router, self.criterion, self.open_nodes, features[winners], cut_draws
+        )
+
+
+def grow_groves(shards: Shards, groves: Sequence[tuple[Split, RandomGrove]], depth: int) -> None:
+    """Grow many trees at once. Their histograms are added up and searched across the cluster."""
     for _ in range(depth):
-        levels = {split: wave.next_level() for split, wave in waves.items() if len(wave.open_nodes)}
-        if not levels:
+        groves = [(split, grove) for split, grove in groves if len(grove.open_nodes)]
+        if not groves:
             return
-        for split, best in shards.compute(levels).items():
-            waves[split].deepen(*best)
+        levels = [(split, grove.next_level()) for split, grove in groves]
+        found = shards.summaries(levels, NodeHistograms.search)
+        for (_, grove), (_, level), best in zip(groves, levels, found, strict=True):
+            grove.deepen(level.nodes[best.slot], level.candidates[best.slot, best.turn], best)
+
+
+class FullTree(Grove):
+    """One tree that weighs every feature at every node, up to ``max_leaves`` and ``max_depth``.
+
+    Of two siblings only the lighter is measured; the other's histogram is their parent's less that.
+    Where a level would give too many leaves, the splits with the highest gains are made.
+    """
+
+    def __init__(
+        self, binning: Binning, criterion: Criterion, max_depth: int, max_leaves: int
+    ) -> None:
+        super().__init__(binning, criterion)
+        self._levels_left, self._splits_left = max_depth, max_leaves - 1
+        self._measured, self._derived = self.tree, self.tree[:0]
+        self._parent_sums: np.ndarray | int = 0
+
+    @property
+    def is_grown(self) -> bool:
+        return not (len(self.open_nodes) and self._splits_left and self._levels_left)
+
+    def next_level(self) -> NodeHistograms:
+        return NodeHistograms(self.router, self.criterion, self._measured)
+
+    def grow(self, measured: Histogram) -> None:
+        nodes, cells = np.concatenate([self._measured, self._derived]), measured.cells
+        n_features, n_measured = len(self.binning.medians), len(self._measured)
+        sums = np.zeros((2, len(nodes), n_features << BIN_BITS), np.int64)
+        flat = sums.reshape(2, -1)
+        flat[0, cells], flat[1, cells] = measured.sums
+        np.subtract(self._parent_sums, sums[:, : len(self._derived)], sums[:, n_measured:])
+        cells = np.flatnonzero((flat[0] | flat[1]) != 0)
+        found = best_splits(cells, flat.take(cells, axis=1), n_features, self.criterion)
+
+        made = np.lexsort((nodes[found.slot], -found.gain))[: self._splits_left]
+        best = Splits(*(part[made] for part in found[:-1]), found.sums[:, made])
+        children = self.deepen(nodes[best.slot], best.turn, best)
+        self._levels_left, self._splits_left = self._levels_left - 1, self._splits_left - len(made)
+        sizes = np.abs(best.sums).sum(axis=0)
+        lighter = sizes[:, 1] < sizes[:, 0]
+        self._measured, self._derived = children[::2] + lighter, children[1::2] - lighter
+        self._parent_sums = 0 if self.is_grown else sums.take(best.slot, axis=1)
+
+
+def grow_level(shards: Shards, trees: Mapping[Split, FullTree]) -> None:
+    """Deepen each model's tree that is still growing, all in one pass over the shards."""
+    if levels := {split: tree.next_level() for split, tree in trees.items() if not tree.is_grown}:
+        for split, histogram in shards.totals(levels).items():
+            trees[split].grow(histogram)

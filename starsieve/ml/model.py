@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -112,6 +112,15 @@ class Model:
         arrays = (self.trees.feature, self.trees.threshold, self.trees.children, self.trees.value)
         return sum(part.nbytes for part in (*arrays, *(base.model for base in self.bases)))
 
+    def renamed(self, names: Mapping[str, str]) -> Model:
+        """The same model, reading each feature under the name that it maps to."""
+        return replace(
+            self,
+            fills={names[name]: fill for name, fill in self.fills.items()},
+            importances={names[name]: share for name, share in self.importances.items()},
+            bases=[replace(base, model=base.model.renamed(names)) for base in self.bases],
+        )
+
     def matrix(self, columns: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
         """The model's features side by side, with its fills for absent and missing values."""
         values = np.empty((n_rows, len(self.fills)))

@@ -7,9 +7,11 @@ from collections.abc import Hashable, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve.functions.text import quoted
 from starsieve.ml.model import Batch, Model
 from starsieve.workspace import ship_package
 
@@ -35,6 +37,15 @@ def _score(routes: Routes, route: pa.Array, columns: Mapping[str, np.ndarray]) -
     return pa.concat_arrays(results).take(pa.array(place, mask=place < 0))
 
 
+def broadcast_routes(spark: SparkSession, routes: Routes) -> Broadcast:
+    """Send models to the executors, unless they are too large."""
+    size = sum(model.nbytes for models in routes.values() for model in models)
+    if size > MAX_BROADCAST_MODEL_BYTES:
+        raise ValueError(f"{size} bytes of models are too many for one pass; score with fewer")
+    ship_package(spark)
+    return spark.sparkContext.broadcast(dict(routes))
+
+
 def with_routed_probabilities(rows: DataFrame, route: Column | str, routes: Routes) -> DataFrame:
     """Add ``probabilities``: an array of what the models listed for each row's route give.
 
@@ -42,14 +53,9 @@ def with_routed_probabilities(rows: DataFrame, route: Column | str, routes: Rout
     null for a row with an infinite value in a feature that the model reads, and the whole array is
     null for an unknown route.
     """
-    size = sum(model.nbytes for models in routes.values() for model in models)
-    if size > MAX_BROADCAST_MODEL_BYTES:
-        raise ValueError(f"{size} bytes of models are too many for one pass; score with fewer")
-    spark = rows.sparkSession
-    ship_package(spark)
     read = {name for models in routes.values() for model in models for name in model.fills}
     names = [name for name in rows.columns if name in read]
-    shared = spark.sparkContext.broadcast(dict(routes))
+    shared = broadcast_routes(rows.sparkSession, routes)
 
     def score(*arrays: pa.Array) -> pa.Array:
         columns = [array.to_numpy(zero_copy_only=False) for array in arrays[1:]]
@@ -57,7 +63,7 @@ def with_routed_probabilities(rows: DataFrame, route: Column | str, routes: Rout
 
     # Declared nondeterministic so that a filter on the result does not score every row again.
     scorer = F.arrow_udf(score, "array<double>").asNondeterministic()
-    return rows.withColumn("probabilities", scorer(route, *names))
+    return rows.withColumn("probabilities", scorer(route, *map(quoted, names)))
 
 
 def with_probabilities(rows: DataFrame, models: Sequence[Model]) -> DataFrame:

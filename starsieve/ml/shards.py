@@ -1,203 +1,202 @@
-"""Binned training rows spread over the cluster, and sums over them.
+"""Binned training rows, cached on Spark's own partitions, and sums over them.
 
-Rows are cached in *blocks*, never all in one. A *shard* is one model's view of a block: its own
-training rows in its own bins. Learners do not touch rows. They ask for additive statistics, which
-each shard measures and Spark adds up, and all models of a cross-validation share each such pass.
+A *shard* is one model's training rows within a stretch of a partition, in that model's own bins.
+Learners do not touch rows. They ask for statistics that each shard measures and Spark adds up, and
+all models of a cross-validation share each such pass. All sums are of whole numbers, so a model
+does not depend on how the rows are partitioned or in which order the parts are added.
 
-Training makes hundreds of short passes over cached state. That is the one place where this
+Training makes thousands of short passes over cached state. That is the one place where this
 library uses an RDD: a pass over it has about half the fixed cost of a DataFrame query.
 """
 
 from __future__ import annotations
 
-import gc
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
+import operator
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import islice
 from typing import Any, Protocol
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from starsieve.ml.binning import Binning, Split
-from starsieve.ml.blocks import Block, Shard
-from starsieve.workspace import shared_root, ship_package, use_all_cores
+from starsieve.sources import files
+from starsieve.workspace import shared_root, ship_package
 
-BLOCK_ROWS = 100_000
-MIN_SLICE_ROWS = 5_000
+SHARD_ROWS = 50_000
 
-# Partial sums up to this size in all are fetched and added directly; larger ones are shuffled.
-MAX_FETCHED_BYTES = 12 << 20
+# A table with fewer partitions than there are cores is spread, down to this many rows a task.
+MIN_TASK_ROWS = 5_000
 
-# The most partial sums that one task adds up for one model.
+# How many partial sums are added in one place; it sets the depth of Spark's tree aggregation.
 FAN_IN = 64
 
-UPDATES_PER_CHECKPOINT = 16
+STEPS_PER_CACHE = 4
+CACHES_PER_CHECKPOINT = 16
 
+Step = Callable[[np.ndarray], np.ndarray]
 
-class Statistic(Protocol):
-    """Something to add up over all shards of one model."""
 
-    @property
-    def nbytes(self) -> int:
-        """About how large one shard's part is."""
+@dataclass(frozen=True, eq=False)
+class Shard:
+    """Rows with their bins, labels and random keys, and the margins that a model gives them.
 
-    def measure(self, shard: Shard) -> np.ndarray:
-        """One shard's part of the sum."""
+    A margin is the ``stored_margin`` plus the ``steps`` taken since, each a function of the bins.
+    """
 
-    def finish(self, total: np.ndarray) -> Any:
-        """Reduce the sum to what the learner needs from it."""
+    bins: np.ndarray
+    label: np.ndarray
+    key: np.ndarray
+    stored_margin: np.ndarray | None = None
+    steps: Sequence[Step] = ()
 
+    def margins(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        bins = self.bins[rows]
+        margin = np.zeros(len(bins)) if self.stored_margin is None else self.stored_margin[rows]
+        for step in self.steps:
+            margin = margin + step(bins)
+        return margin
 
-@cache
-def _settle_worker() -> None:
-    """Spare the imported modules from the full garbage collection that follows every task.
 
-    That collection would otherwise take longer than a short pass itself.
-    """
-    gc.freeze()
+Block = Mapping[Split, Shard]
 
 
-def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.add(left, right, dtype=np.float64)
+class Statistic(Protocol):
+    """Something to add up over all shards of one model."""
 
+    def measure(self, shard: Shard) -> Any:
+        """One shard's part of the sum. Adding parts must be exact."""
 
-def _totals(parts: Iterable[tuple[Split, np.ndarray]]) -> dict[Split, np.ndarray]:
-    totals: dict[Split, np.ndarray] = {}
-    for split, part in parts:
-        totals[split] = _add(totals[split], part) if split in totals else part
-    return totals
 
+def _to_block(rows: Sequence[Row], names: Sequence[str], binnings: Mapping[Split, Binning]) -> Block:
+    key, label, trains, *columns = zip(*rows, strict=True)
+    key, label = np.array(key, np.int64).view(np.uint64), np.array(label) == 1
+    values = dict(zip(names, np.array(columns, float), strict=True))
+    block = {}
+    for (split, binning), own in zip(binnings.items(), np.array(trains).T, strict=True):
+        if own.any():
+            bins = np.empty((own.sum(), len(binning.medians)), np.uint8)
+            for slot, (name, median) in enumerate(binning.medians.items()):
+                filled = np.nan_to_num(values[name][own], nan=median)
+                bins[:, slot] = binning.edges[slot].searchsorted(filled)
+            block[split] = Shard(bins, label[own], key[own])
+    return block
 
-def _spread(rows: DataFrame, n_rows: int, n_models: int, cores: int) -> tuple[DataFrame, int]:
-    """Partition rows for training, and tell into how many groups the models are divided.
 
-    A large table stays where it is. A small one is cut into few slices, since each adds a partial
-    sum per model; to still fill the cores, each slice is copied for every ``group`` of models.
-    """
-    if n_rows >= max(cores, 2) * BLOCK_ROWS:
-        return use_all_cores(rows).withColumn("group", F.lit(0)), 1
-    to_fill_cores = min(math.ceil(cores / n_models), n_rows // MIN_SLICE_ROWS)
-    groups = min(max(cores // max(2, n_rows // BLOCK_ROWS, to_fill_cores), 1), n_models)
-    slices = max(2, min(cores // groups, n_rows // MIN_SLICE_ROWS))
-    copies = rows.withColumn("group", F.expr(f"explode(sequence(0, {groups - 1}))"))
-    task = F.expr(f"int(pmod(key, {slices}) * {groups} + group)")
-    return copies.repartitionById(slices * groups, task), groups
-
-
-def _in_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= block_rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
+def _with_steps(block: Block, steps: Mapping[Split, Sequence[Step]]) -> Block:
+    return {split: replace(block[split], steps=steps[split]) for split in steps if split in block}
+
+
+def _added(sums: dict, parts: Mapping) -> dict:
+    return sums | {key: sums[key] + part if key in sums else part for key, part in parts.items()}
 
 
 class Shards:
-    """The shards of several models. ``update`` changes this object only, not its forks."""
+    """The shards of several models. ``advance`` changes this object only, not its forks."""
 
-    def __init__(self, blocks: RDD, n_groups: int, binnings: Mapping[Split, Binning]) -> None:
+    def __init__(self, spark: SparkSession, blocks: RDD, binnings: Mapping[Split, Binning]) -> None:
         self.binnings = binnings
-        self._blocks = blocks
-        self._n_groups = n_groups
-        self._n_slices = blocks.getNumPartitions() // n_groups
+        self._spark, self._blocks = spark, blocks
+        self._depth = max(math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)), 1)
+        self._steps: dict[Split, list[Step]] = {split: [] for split in binnings}
+        self._caches = 0
         self._cached: list[RDD] = []
-        self._updates = 0
+        self._checkpointed: list[RDD] = []
 
     @classmethod
-    def build(cls, rows: DataFrame, binnings: Mapping[Split, Binning], n_learners: int) -> Shards:
-        """Bin rows that have ``key``, ``label``, ``fold``, ``inner_fold`` and the features."""
-        shared_root(rows.sparkSession)
-        ship_package(rows.sparkSession)
+    def build(cls, rows: DataFrame, binnings: Mapping[Split, Binning]) -> Shards:
+        """Bin rows that have ``key``, ``label``, the features and what the splits refer to."""
+        spark = rows.sparkSession
+        shared_root(spark)
+        ship_package(spark)
+        names = sorted({name for binning in binnings.values() for name in binning.medians})
+        trains = f"array({', '.join(split.condition for split in binnings)})"
+        rows = rows.selectExpr("key", "label", trains, *names)
         n_rows = max(binning.n_rows for binning in binnings.values())
-        # Learners run side by side, and each spends about half of its time between passes.
-        cores = math.ceil(
-            rows.sparkSession.sparkContext.defaultParallelism * min(2 / n_learners, 1)
-        )
-        spread, groups = _spread(rows, n_rows, len(binnings), cores)
-        block_rows = BLOCK_ROWS
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _in_blocks(batches, block_rows):
-                own = dict(list(binnings.items())[table["group"][0].as_py() :: groups])
-                yield pa.record_batch({"block": [pickle.dumps(Block.pack(table, own))]})
-
-        blocks = spread.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
-        shards = cls(blocks, groups, binnings)
-        shards._cache()
-        blocks.checkpoint()
+        tasks = max(min(spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS), 2)
+        records = rows.rdd if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks).rdd
+        shard_rows = SHARD_ROWS
+
+        def to_blocks(partition: Iterator[Row]) -> Iterator[Block]:
+            while stretch := list(islice(partition, shard_rows)):
+                yield _to_block(stretch, names, binnings)
+
+        shards = cls(spark, records.mapPartitions(to_blocks), binnings)
+        shards._cache(checkpoint=True)
         return shards
 
     def __enter__(self) -> Shards:
         return self
 
     def __exit__(self, *_: object) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
-
-    @property
-    def models_per_task(self) -> int:
-        return math.ceil(len(self.binnings) / self._n_groups)
+        self._free(keep=0)
 
     def fork(self, splits: Sequence[Split]) -> Shards:
-        """A view of the same cached blocks, for one learner and the splits that it is to fit."""
-        binnings = {split: self.binnings[split] for split in splits}
-        return Shards(self._blocks, self._n_groups, binnings)
+        """A view of the same cached rows, for one learner and the splits that it is to fit."""
+        return Shards(self._spark, self._blocks, {split: self.binnings[split] for split in splits})
 
-    def _cache(self) -> None:
+    def _cache(self, checkpoint: bool) -> None:
         self._cached.append(self._blocks.persist(StorageLevel.MEMORY_AND_DISK))
-        if len(self._cached) > 2:
-            self._cached.pop(0).unpersist()
-
-    def update(self, steps: Mapping[Split, Callable[[np.ndarray], np.ndarray]]) -> None:
-        """Add a function of the bins to each model's margins, as part of the next pass."""
-        shared = self._blocks.context.broadcast(steps)
-        self._blocks = self._blocks.map(lambda block: block.advanced(shared.value))
-        self._cache()
-        self._updates += 1
-        if self._updates % UPDATES_PER_CHECKPOINT == 0:
+        if checkpoint:
             self._blocks.checkpoint()
+            self._checkpointed.append(self._blocks)
+        # The newest is filled by the next pass, from the one before it.
+        self._free(keep=2)
 
-    def compute(self, statistics: Mapping[Split, Statistic]) -> dict[Split, Any]:
-        """Add up one statistic per model, in one pass over the blocks."""
-        groups = self._n_groups
-
-        def measure(task: int, blocks: Iterator[Block]) -> Iterator[tuple]:
-            _settle_worker()
-            totals = _totals(
-                (split, statistics[split].measure(shard))
-                for block in blocks
-                for split, shard in block.shards(statistics)
-            )
-            return (((split, task // groups), total) for split, total in totals.items())
-
-        def finish(split: Split, total: np.ndarray) -> tuple[Split, Any]:
-            return split, statistics[split].finish(np.asarray(total, np.float64))
-
-        parts = self._blocks.mapPartitionsWithIndex(measure)
-        if self._n_slices * sum(one.nbytes for one in statistics.values()) <= MAX_FETCHED_BYTES:
-            totals = _totals((split, part) for (split, _), part in parts.collect())
-            return dict(finish(*entry) for entry in totals.items())
-        sums = self._tree_sum(parts, list(statistics))
-        return sums.map(lambda entry: finish(entry[0][0], entry[1])).collectAsMap()
-
-    def _tree_sum(self, parts: RDD, splits: list[Split]) -> RDD:
-        """Add parts keyed by split and slice, in as many shuffles as ``FAN_IN`` calls for."""
-        numbers = {split: number for number, split in enumerate(splits)}
-        remaining, fan_in = self._n_slices, FAN_IN
-        while remaining > 1:
-            remaining = math.ceil(remaining / fan_in)
-            merged = parts.map(lambda entry: ((entry[0][0], entry[0][1] // fan_in), entry[1]))
-            parts = merged.reduceByKey(
-                _add,
-                min(len(splits), parts.context.defaultParallelism) * remaining,
-                lambda key: key[1] * len(numbers) + numbers[key[0]],
+    def _free(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            if folder := self._checkpointed.pop(0).getCheckpointFile():
+                files.delete(self._spark, folder)
+
+    def advance(self, steps: Mapping[Split, Step]) -> None:
+        """Add a function of the bins to the margins of each of the given models."""
+        for split, step in steps.items():
+            self._steps[split].append(step)
+
+    def _pending_steps(self) -> Mapping[Split, Sequence[Step]]:
+        """The steps that the next pass must apply. Once there are several, they are stored instead."""
+        steps = self._steps
+        if max(map(len, steps.values())) >= STEPS_PER_CACHE:
+            self._blocks = self._blocks.map(
+                lambda block: {
+                    split: replace(block[split], stored_margin=shard.margins())
+                    for split, shard in _with_steps(block, steps).items()
+                }
             )
-        return parts
+            self._steps = {split: [] for split in steps}
+            self._caches += 1
+            self._cache(checkpoint=self._caches % CACHES_PER_CHECKPOINT == 0)
+        return self._steps
+
+    def totals(self, statistics: Mapping[Split, Statistic]) -> dict[Split, Any]:
+        """Add up one statistic of bounded size per model, in one pass."""
+        steps = self._pending_steps()
+
+        def add(totals: dict, block: Block) -> dict:
+            shards = _with_steps(block, steps)
+            wanted = [split for split in statistics if split in shards]
+            return _added(totals, {one: statistics[one].measure(shards[one]) for one in wanted})
+
+        return self._blocks.treeAggregate({}, add, _added, self._depth)
+
+    def summaries(
+        self, statistics: Sequence[tuple[Split, Statistic]], summarise: Callable[[Any, Any], Any]
+    ) -> list:
+        """Add up many statistics in one pass, and fetch only ``summarise(statistic, total)``."""
+        steps = self._pending_steps()
+
+        def measure(block: Block) -> Iterator[tuple[int, Any]]:
+            shards = _with_steps(block, steps)
+            for number, (split, statistic) in enumerate(statistics):
+                if split in shards:
+                    yield number, statistic.measure(shards[split])
+
+        tasks = min(len(statistics), self._spark.sparkContext.defaultParallelism)
+        totals = self._blocks.flatMap(measure).reduceByKey(operator.add, tasks)
+        found = totals.map(lambda pair: (pair[0], summarise(statistics[pair[0]][1], pair[1])))
+        return [summary for _, summary in sorted(found.collect(), key=operator.itemgetter(0))]

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.functions.text import nested_literal
 from starsieve.ml.adaboost import AdaBoost
 from starsieve.ml.binning import NO_FOLD, Split
 from starsieve.ml.ensemble import Ensemble, Fitted, Learner
@@ -20,11 +21,37 @@ from starsieve.ml.logistic import LogisticFit, fit_logistic
 from starsieve.ml.model import Base, Model
 from starsieve.ml.predict import with_routed_probabilities
 from starsieve.operators.curves import IS_SCORED
-from starsieve.workspace import materialize
+from starsieve.operators.folds import with_shuffled_rank
+from starsieve.workspace import collect_bounded, materialize, release
 
 INNER_FOLDS = 5
 
 
+def with_inner_folds(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
+    """For the stack that holds out each fold, deal its training rows into stratified inner folds.
+
+    The rows of each label and fold are shuffled once. A stack then deals them in turn, fold after
+    fold, so its inner folds differ by at most one row per label.
+    """
+    sizes = collect_bounded(rows.groupBy("label", "fold").count()).to_pylist()
+
+    def inner_fold(held_out: int) -> Column:
+        dealt_before = {
+            f"{own['label']} {own['fold']}": sum(
+                other["count"]
+                for other in sizes
+                if other["label"] == own["label"] and held_out != other["fold"] < own["fold"]
+            )
+            for own in sizes
+        }
+        start = nested_literal(dealt_before, "map<string, long>")[F.concat_ws(" ", "label", "fold")]
+        return ((start + F.col("rank")) % INNER_FOLDS).cast("int")
+
+    ranked = with_shuffled_rank(rows, ["label", "fold"], ["key"])
+    columns = {Split(fold).inner_fold_column: inner_fold(fold) for fold in folds}
+    return ranked.withColumns(columns).drop("rank")
+
+
 @dataclass(frozen=True)
 class Stacking(Learner):
     """The top model learns from five-fold held-out scores; the members are then refitted."""
@@ -48,13 +75,16 @@ class Stacking(Learner):
                 inner: [fitted[ensemble][Split(fold, inner)] for _, ensemble in self.members]
                 for inner in range(INNER_FOLDS)
             }
-            scored = with_routed_probabilities(rows.where(f"fold != {fold}"), "inner_fold", routes)
+            stack = Split(fold)
+            own_rows = rows.where(stack.condition)
+            scored = with_routed_probabilities(own_rows, stack.inner_fold_column, routes)
             return scored.selectExpr(f"{group} AS group", "label", "probabilities")
 
         # One branch per stack, so that a task loads only that stack's members.
         examples = materialize(reduce(DataFrame.union, starmap(examples_of, enumerate(folds))))
         inputs = [f"probabilities[{index}]" for index in range(len(self.members))]
         tops = fit_logistic(examples, inputs, len(folds))
+        release(examples)
         return {
             fold: self._stack(top, [fitted[one][Split(fold)] for _, one in self.members])
             for fold, top in zip(folds, tops, strict=True)
@@ -94,4 +124,7 @@ def fit_top_model(predictions: DataFrame, members: Sequence[str]) -> LogisticFit
         .dropna(subset=inputs)
         .selectExpr("0 AS group", "label", *inputs)
     )
-    return fit_logistic(materialize(examples), inputs)[0]
+    stored = materialize(examples)
+    fit = fit_logistic(stored, inputs)[0]
+    release(stored)
+    return fit

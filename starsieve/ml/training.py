@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from starsieve.functions.numbers import finite_or_null
 from starsieve.functions.text import quoted
 from starsieve.ml.adaboost import AdaBoost, Node
-from starsieve.ml.binning import NO_FOLD, Split, learn_binnings
+from starsieve.ml.binning import MAX_BINS, NO_FOLD, Split, learn_binnings
 from starsieve.ml.ensemble import Ensemble, Learner
 from starsieve.ml.model import Model
 from starsieve.ml.predict import with_routed_probabilities
 from starsieve.ml.shards import Shards
-from starsieve.ml.stacking import INNER_FOLDS
+from starsieve.ml.stacking import with_inner_folds
 from starsieve.schema import FEATURES
-from starsieve.workspace import run_concurrently, use_all_cores
-
-DEFAULT_BINS = 32
+from starsieve.workspace import materialize, release, run_concurrently, use_all_cores
 
 # What is known without a single training row.
 _UNINFORMED = Model(combine="logistic", fills={}, importances={}, n_rows=0)
@@ -42,14 +40,16 @@ def only_finite(rows: DataFrame, features: Collection[str] = FEATURES) -> DataFr
     )
 
 
-def _prepare(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return only_finite(rows, features).selectExpr(
+def _prepare(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with their features under aliases that clash with nothing, and each alias's name."""
+    names = {f"feature_{number}": name for number, name in enumerate(features)}
+    prepared = rows.selectExpr(
         "xxhash64(row_id) AS key",
         "label",
         "fold" if "fold" in rows.columns else "0 AS fold",
-        f"pmod(hash(row_id), {INNER_FOLDS}) AS inner_fold",
-        *map(quoted, features),
+        *(f"{finite_or_null(f'double({quoted(names[alias])})')} AS {alias}" for alias in names),
     )
+    return prepared, names
 
 
 def _fit_ensemble(ensemble: Ensemble, shards: Shards, splits: set[Split]) -> dict[Split, Model]:
@@ -62,7 +62,7 @@ def fit_folds(
     learners: Mapping[str, Learner],
     folds: Sequence[int],
     features: Sequence[str] = FEATURES,
-    n_bins: int = DEFAULT_BINS,
+    n_bins: int = MAX_BINS,
 ) -> dict[str, dict[int, Model]]:
     """Per learner and fold, the model fitted on all other folds; ``NO_FOLD`` gives one on all rows.
 
@@ -73,30 +73,39 @@ def fit_folds(
         for ensemble, splits in learner.needs(folds).items():
             needs.setdefault(ensemble, set()).update(splits)
 
-    prepared = _prepare(rows, features)
-    binnings = learn_binnings(prepared, features, sorted(set().union(*needs.values())), n_bins)
-    with Shards.build(prepared, binnings, len(needs)) as shards:
-        fits = [
-            partial(_fit_ensemble, ensemble, shards, splits) for ensemble, splits in needs.items()
-        ]
+    splits = sorted(set().union(*needs.values()))
+    prepared, names = _prepare(rows, features)
+    if stacked := sorted({split.fold for split in splits if split.inner_fold != NO_FOLD}):
+        prepared = materialize(with_inner_folds(prepared, stacked))
+    with Shards.build(prepared, learn_binnings(prepared, list(names), splits, n_bins)) as shards:
+        fits = [partial(_fit_ensemble, ensemble, shards, own) for ensemble, own in needs.items()]
         fitted = dict(zip(needs, run_concurrently(rows.sparkSession, fits), strict=True))
-    return {name: learner.assemble(prepared, folds, fitted) for name, learner in learners.items()}
+    models = {name: learner.assemble(prepared, folds, fitted) for name, learner in learners.items()}
+    release(prepared)
+    return {
+        name: {fold: model.renamed(names) for fold, model in by_fold.items()}
+        for name, by_fold in models.items()
+    }
 
 
 def fit_models(
-    rows: DataFrame, learners: Mapping[str, Learner], features: Sequence[str] = FEATURES
+    rows: DataFrame,
+    learners: Mapping[str, Learner],
+    features: Sequence[str] = FEATURES,
+    n_bins: int = MAX_BINS,
 ) -> dict[str, Model]:
     """Each learner's model on all rows."""
-    fitted = fit_folds(rows, learners, [NO_FOLD], features)
+    fitted = fit_folds(rows, learners, [NO_FOLD], features, n_bins)
     return {name: models[NO_FOLD] for name, models in fitted.items()}
 
 
-def trace_boosting(rows: DataFrame, learner: AdaBoost, n_bins: int = DEFAULT_BINS) -> list[Node]:
+def trace_boosting(rows: DataFrame, learner: AdaBoost, n_bins: int = MAX_BINS) -> list[Node]:
     """The nodes of every round of adaptive boosting on all rows."""
-    prepared = _prepare(rows, FEATURES)
-    binnings = learn_binnings(prepared, FEATURES, [Split()], n_bins)
-    with Shards.build(prepared, binnings, n_learners=1) as shards:
-        return learner.trace(shards)[Split()] if binnings[Split()].n_rows else []
+    prepared, names = _prepare(rows, FEATURES)
+    binnings = learn_binnings(prepared, list(names), [Split()], n_bins)
+    with Shards.build(prepared, binnings) as shards:
+        nodes = learner.trace(shards)[Split()] if binnings[Split()].n_rows else []
+    return [node._replace(feature=names.get(node.feature)) for node in nodes]
 
 
 def out_of_fold_scores(rows: DataFrame, models: Mapping[str, Mapping[int, Model]]) -> DataFrame:

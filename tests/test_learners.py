@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -19,7 +21,7 @@ from starsieve.ml.logistic import fit_logistic
 from starsieve.ml.model import Batch
 from starsieve.ml.pipelines import cross_validate_estimator
 from starsieve.ml.preprocessing import NumericPreprocessor
-from starsieve.ml.stacking import Stacking
+from starsieve.ml.stacking import Stacking, with_inner_folds
 from starsieve.ml.training import fit_folds, fit_models, out_of_fold_scores, trace_boosting
 from starsieve.operators.folds import shuffled_folds
 from starsieve.plans import studies, training
@@ -28,10 +30,10 @@ from starsieve.schema import FEATURES
 from starsieve.workspace import local_frame
 from tests.brute_force import evaluation, preparation, scoring
 from tests.brute_force.basics import grouped
-from tests.helpers import rows_of, settings, table, with_tables
+from tests.helpers import rows_of, table, with_tables
 
 SMALL = {
-    "boosted": BoostedTrees(n_rounds=16, wave_size=8, max_depth=3),
+    "boosted": BoostedTrees(n_rounds=16, max_depth=3),
     "adaboost": AdaBoost(n_rounds=8),
     "forest": RandomForest(n_trees=10, max_depth=5),
     "extra": ExtraTrees(n_trees=10, max_depth=5),
@@ -85,6 +87,7 @@ def assert_same_model(one, other):
         assert np.array_equal(getattr(one.trees, field), getattr(other.trees, field))
     for mine, theirs in zip(one.bases, other.bases, strict=True):
         assert mine.weight == pytest.approx(theirs.weight, rel=1e-9)
+        assert_same_model(mine.model, theirs.model)
 
 
 def test_base_tree_has_exact_counts_and_is_nearly_the_best(spark, data_dir):
@@ -135,12 +138,12 @@ def test_boosting_stops_early_only_for_a_flawless_tree(spark):
     assert [node.positive_share for node in nodes] == pytest.approx([1 / 3] + [0.5] * 5)
 
 
-def test_gradient_boosting_with_single_waves_is_newton_boosting(spark):
+def test_gradient_boosting_is_newton_boosting(spark):
     draw = np.random.default_rng(3)
     columns = {name: draw.integers(0, 6, 400).astype(float) for name in ("snr", "mes", "impact")}
     labels = (columns["snr"] - columns["mes"] + draw.normal(0, 2, 400) > -1).astype(int)
     rows = [{"label": y, **{n: v[i] for n, v in columns.items()}} for i, y in enumerate(labels)]
-    learner = BoostedTrees(n_rounds=5, learning_rate=0.3, max_depth=2, feature_share=1, wave_size=1)
+    learner = BoostedTrees(n_rounds=5, learning_rate=0.3, max_depth=2)
     model = fit_models(training_frame(spark, rows), {"model": learner})["model"]
 
     weights = np.where(labels, (1 - labels).sum() / labels.sum(), 1.0)
@@ -164,11 +167,90 @@ def test_gradient_boosting_with_single_waves_is_newton_boosting(spark):
     )
 
 
+def best_gain(columns, edges, mask, a, b, cost, is_allowed):
+    """The highest gain of any split of the masked rows, over all features and all bin edges."""
+    low = np.vstack([values[mask] <= cuts[:, None] for values, cuts in zip(columns.values(), edges)])
+    sides = [(side @ a[mask], side @ b[mask]) for side in (low, ~low)]
+    gains = cost(a[mask].sum(), b[mask].sum()) - cost(*sides[0]) - cost(*sides[1])
+    return gains.max(initial=0, where=is_allowed(*sides[0]) & is_allowed(*sides[1]))
+
+
+def test_each_round_of_the_served_booster_is_greedy_for_its_own_residuals(spark, sample_dir):
+    rows = preparation.labelled(sample_dir)
+    (columns, labels), frame = filled_columns(rows), training_frame(spark, rows)
+    learner = replace(training.RECIPES["boosted_trees"].learner, n_rounds=6)
+    model = fit_models(frame, {"model": learner})["model"]
+    edges = learn_binnings(frame, FEATURES, [Split()], 255)[Split()].edges
+    trees, margin = model.trees, np.full(len(labels), model.intercept)
+    weights = np.where(labels, (1 - labels).sum() / labels.sum(), 1.0)
+
+    def cost(g, h):
+        return -(g**2) / (h + learner.l2)
+
+    for root in trees.roots:
+        p = 1 / (1 + np.exp(-margin))
+        g, h = weights * (labels - p), weights * p * (1 - p)
+        waiting, leaves = [(root, labels >= 0)], 0
+        for node, mask in waiting:
+            if trees.feature[node] < 0:
+                step = 0.05 * g[mask].sum() / (h[mask].sum() + learner.l2)
+                assert trees.value[node] == pytest.approx(step, abs=1e-6)
+                margin[mask] += trees.value[node]
+                leaves += 1
+                continue
+            low = list(columns.values())[trees.feature[node]] <= trees.threshold[node]
+            sides = mask & low, mask & ~low
+            costs = [cost(g[own].sum(), h[own].sum()) for own in (mask, *sides)]
+            best = best_gain(
+                columns, edges, mask, g, h, cost, lambda _, h: h > learner.min_leaf_curvature
+            )
+            assert costs[0] - costs[1] - costs[2] == pytest.approx(best, rel=1e-4, abs=1e-6)
+            waiting += zip(trees.children[node], sides)
+        assert leaves == 31
+
+
+def test_each_adaboost_tree_is_greedy_for_the_weights_of_its_round(spark, tiny_dir):
+    rows = preparation.labelled(tiny_dir)
+    (columns, labels), frame = filled_columns(rows), training_frame(spark, rows)
+    edges = learn_binnings(frame, FEATURES, [Split()], 255)[Split()].edges
+    trace = [node._asdict() for node in trace_boosting(frame, AdaBoost(n_rounds=10))]
+    weights = np.full(len(labels), 1 / len(labels))
+
+    def cost(a, b):
+        return 2 * a * b / (a + b + 1e-300)
+
+    def is_allowed(a, b):
+        return np.where(a * b > 0, np.minimum(a, b), (a + b) / 1000) > AdaBoost.min_class_weight
+
+    for _, nodes in grouped(trace, "round_no"):
+        a, b = weights * (1 - labels), weights * labels
+        for node, mask in reached(nodes, columns, len(labels)):
+            if node["feature"] is None:
+                share = np.where(labels, node["positive_share"], 1 - node["positive_share"])[mask]
+                share = share.clip(2.0**-52, 1 - 2.0**-52)
+                weights[mask] *= np.sqrt((1 - share) / share)
+                continue
+            low = columns[node["feature"]] <= node["threshold"]
+            costs = [cost(a[own].sum(), b[own].sum()) for own in (mask, mask & low, mask & ~low)]
+            best = best_gain(columns, edges, mask, a, b, cost, is_allowed)
+            assert costs[0] - costs[1] - costs[2] == pytest.approx(best, rel=1e-6, abs=1e-12)
+        weights /= weights.sum()
+
+
+def test_inner_folds_of_every_stack_are_stratified(spark):
+    rows = spark.range(503).selectExpr("id AS key", "int(id % 7 < 2) AS label", "id % 11 % 3 AS fold")
+    dealt = rows_of(with_inner_folds(rows, [-1, 0, 1, 2]))
+    for fold in (-1, 0, 1, 2):
+        for _, own in grouped([row for row in dealt if row["fold"] != fold], "label"):
+            sizes = Counter(row[Split(fold).inner_fold_column] for row in own)
+            assert set(sizes) == set(range(5)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
 def test_bins_hold_equal_counts_of_the_training_rows_only(spark):
     rows = [
         {"label": n % 2, "fold": int(n >= 1000), "snr": n**2, "mes": min(n, 1)} for n in range(1500)
     ]
-    frame = training_frame(spark, rows).selectExpr("*", "0 AS inner_fold")
+    frame = training_frame(spark, rows)
     binning = learn_binnings(frame, FEATURES, [Split(1)], 12)[Split(1)]
     assert (binning.negatives, binning.positives) == (500, 500)
     assert binning.medians == {"mes": 1.0, "snr": (499**2 + 500**2) / 2}
@@ -222,35 +304,34 @@ def test_forest_is_as_good_as_that_of_mllib_on_the_same_folds(spark, sample_dir)
     assert their_auc > 0.85 and our_auc == pytest.approx(their_auc, abs=0.01)
 
 
-def test_forests_do_not_depend_on_how_rows_are_sliced_or_sums_are_added(
+def test_no_learner_depends_on_how_rows_are_partitioned_or_sums_are_added(
     spark, tiny_dir, monkeypatch
 ):
-    rows, forests = labelled_rows(spark, tiny_dir), {
-        name: SMALL[name] for name in ("forest", "extra")
-    }
-    on_two_slices = fit_models(rows, forests)
-    monkeypatch.setattr(shards, "BLOCK_ROWS", 1)
-    monkeypatch.setattr(shards, "MAX_FETCHED_BYTES", 0)
+    rows = labelled_rows(spark, tiny_dir)
+    on_two, on_three = (fit_models(rows.repartition(n), SMALL_WITH_STACK) for n in (2, 3))
+    monkeypatch.setattr(shards, "SHARD_ROWS", 20)
     monkeypatch.setattr(shards, "FAN_IN", 3)
-    monkeypatch.setattr("starsieve.ml.forests.MAX_OPEN_NODES", 100)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        on_many_blocks = fit_models(rows, forests)
-    for name in forests:
-        assert_same_model(on_many_blocks[name], on_two_slices[name])
+    monkeypatch.setattr(shards, "STEPS_PER_CACHE", 3)
+    monkeypatch.setattr("starsieve.ml.forests.MAX_OPEN_NODES", 600)
+    monkeypatch.setattr("starsieve.ml.forests.TREES_PER_GROVE", 3)
+    on_eight = fit_models(rows.repartition(8), SMALL_WITH_STACK)
+    for name in SMALL_WITH_STACK:
+        assert_same_model(on_three[name], on_two[name])
+        assert_same_model(on_eight[name], on_two[name])
 
 
 def test_training_survives_the_loss_of_all_cached_state(spark, tiny_dir, monkeypatch):
     rows, learners = labelled_rows(spark, tiny_dir), {"model": AdaBoost(n_rounds=20)}
     undisturbed = fit_models(rows, learners)["model"]
-    compute = shards.Shards.compute
+    totals = shards.Shards.totals
 
     def forgetful(self, statistics):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return compute(self, statistics)
+        return totals(self, statistics)
 
-    monkeypatch.setattr(shards.Shards, "compute", forgetful)
-    monkeypatch.setattr(shards, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(shards.Shards, "totals", forgetful)
+    monkeypatch.setattr(shards, "CACHES_PER_CHECKPOINT", 2)
     assert_same_model(fit_models(rows, learners)["model"], undisturbed)
 
 
