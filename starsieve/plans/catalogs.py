@@ -18,7 +18,14 @@ from starsieve.sources import documents, files
 from starsieve.sources.settings import ColumnMap, LabelTerms, read_column_map, read_label_terms
 from starsieve.sources.sinks import write_csv, write_table
 from starsieve.sources.tables import read_catalogs, read_table
-from starsieve.workspace import collect_bounded, materialize, output_folder, run_concurrently
+from starsieve.sources.training_csv import write_scaling
+from starsieve.workspace import (
+    collect_bounded,
+    materialize,
+    output_folder,
+    release,
+    run_concurrently,
+)
 
 
 def read_catalog_inputs(
@@ -128,6 +135,7 @@ def clean_training_table(
     """Make the training file: useless features dropped, gaps filled, the rest standardised.
 
     Writes ``training.csv``, ``training.parquet`` and ``recipe.json``, which tells what was done.
+    The CSV folder also records its scaling, which a model trained from it takes along.
     """
     folder = output_folder(spark, output_dir, "clean_training_table")
     unified = materialize(unified_catalogs(spark, data_dir))
@@ -135,6 +143,8 @@ def clean_training_table(
     cleaned = cleaning.apply_recipe(unified, recipe)
     refuse_verdict_columns(cleaned.columns)
     stored = write_table(cleaned, f"{folder}/training.parquet")
+    release(unified)
     write_csv(stored, f"{folder}/training.csv")
+    write_scaling(spark, f"{folder}/training.csv", recipe.kept)
     files.write_json(spark, f"{folder}/recipe.json", asdict(recipe))
     return stored

@@ -1,30 +1,59 @@
-"""The training table in its CSV form."""
+"""Tables to train on or to score, in their CSV form."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsieve.functions.column_kinds import refuse_verdict_columns
+from starsieve.sources import files
 from starsieve.sources.sinks import CSV_OPTIONS
 from starsieve.sources.tables import SCHEMAS
 from starsieve.workspace import materialize
 
+# Lies among the parts of a standardised table. Spark's readers pass over it for its underscore.
+_SCALING_FILE = "_scaling.json"
+
+
+def has_multi_line_cells(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes. This scan can split a large file between tasks."""
+    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
 
-def read_training_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a CSV file or folder into the layout of ``training_rows``, with declared types.
 
-    Columns are matched by their names in the header; an absent one is null, as is a feature cell
-    that is no number. Rows are numbered if the file has no ``row_id``. Turn ``multi_line`` off
-    if no cell holds a line break: only then can Spark split one large file between tasks.
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or folder with all its columns, and number its rows if it has no ``row_id``.
+
+    The columns of ``training_rows`` get their declared types, in which a cell that is no number is
+    null; all others are text. A large file is split between tasks unless a cell holds a line break.
     """
-    options = {**CSV_OPTIONS, "multiLine": multi_line, "positiveInf": "inf", "negativeInf": "-inf"}
+    options = {**CSV_OPTIONS, "positiveInf": "inf", "negativeInf": "-inf"}
+    options["multiLine"] = has_multi_line_cells(spark, path)
     declared = StructType.fromDDL(SCHEMAS["training_rows"])
     header = spark.read.options(**options).csv(path).schema
-    refuse_verdict_columns(header.names)
     schema = StructType([declared[f.name] if f.name in declared.names else f for f in header])
     rows = spark.read.options(**options, enforceSchema=False).schema(schema).csv(path)
-    if "row_id" not in header.names:
-        rows = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-    return rows.to(declared)
+    if "row_id" in header.names:
+        return rows
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV table into the layout of ``training_rows``; an absent column is null."""
+    rows = read_csv_table(spark, path)
+    refuse_verdict_columns(rows.columns)
+    return rows.to(StructType.fromDDL(SCHEMAS["training_rows"]))
+
+
+def write_scaling(spark: SparkSession, path: str, scaling: Mapping) -> None:
+    """Record in a CSV folder how its features were standardised."""
+    files.write_json(spark, f"{path}/{_SCALING_FILE}", scaling)
+
+
+def read_scaling(spark: SparkSession, path: str) -> dict:
+    """How a CSV folder, or the one that holds a part file, was standardised; empty if it is raw."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    note = f"{folder if name.startswith('part-') else path}/{_SCALING_FILE}"
+    return files.read_json(spark, note) if files.exists(spark, note) else {}

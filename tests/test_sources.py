@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import json
 import gzip
 import math
 import os
@@ -18,13 +19,15 @@ from starsieve.ml.adaboost import AdaBoost
 from starsieve.ml.model import Batch
 from starsieve.ml.pipelines import EnsembleClassifier
 from starsieve.ml.preprocessing import NumericPreprocessor, NumericPreprocessorModel
+from starsieve.ml.rescaling import for_raw_rows, for_standardised_rows
+from starsieve.operators.column_choice import NoUsableColumnError
 from starsieve.plans import catalogs, exports, preparation, serving, training
 from starsieve.schema import FEATURES
 from starsieve.sources.csv_folder import read_csv_folder
 from starsieve.sources.model_table import ModelLoadError, read_models
 from starsieve.sources.registry import ModelRegistry
 from starsieve.sources.settings import read_column_map, read_feature_specs, read_label_terms
-from starsieve.sources.training_csv import read_training_csv
+from starsieve.sources.training_csv import read_csv_table, read_training_csv
 from starsieve.workspace import local_frame
 from tests.brute_force import catalogs as catalogs_by_hand
 from tests.brute_force import exports as exports_by_hand
@@ -113,6 +116,68 @@ def test_training_from_csv_leaves_out_rows_without_label(spark, tmp_path):
         training.train_from_csv(spark, path, "forest")
 
 
+def test_training_from_csv_finds_the_numeric_columns(spark, tmp_path):
+    lines = ["label,fold,Peak Size.1,word,blank,koi_disposition"]
+    lines += [f"{n % 2},{n % 5 or 'N/A'},{n % 2 + n / 1000},{n or 'x'},inf,1" for n in range(100)]
+    path, output = tmp_path / "t.csv", tmp_path / "out"
+    path.write_text("\n".join(lines))
+    rows = rows_of(training.train_from_csv(spark, str(path), "adaboost", str(output)))
+    assert sum(row["oof_pred"] == row["label"] for row in rows) >= 98
+    columns = json.loads((output / "columns.json").read_text())
+    assert columns["used"] == ["fold", "Peak Size.1"]
+    assert set(columns["left_out"]) == {"label", "word", "blank", "koi_disposition", "row_id"}
+
+    (tmp_path / "new.csv").write_text("other,Peak Size.1\nx,0.01\ny,1.05\n")
+    scored = training.score_csv(spark, str(tmp_path / "new.csv"), f"{output}/models", "adaboost")
+    assert [row.classification for row in scored.collect()] == ["False Positive", "Confirmed"]
+
+    with pytest.raises(NoUsableColumnError, match="no finite value"):
+        training.train_from_csv(spark, str(path), "adaboost", f"{tmp_path}/none", "word,blank")
+    assert not (tmp_path / "none" / "models").exists()
+    with pytest.raises(ValueError, match="has no column absent"):
+        training.train_from_csv(spark, str(path), "adaboost", features="fold,absent")
+
+
+def test_one_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path):
+    lines = "row_id,label,note\n" + "".join(f'{n},1,"a ""b"""\n' for n in range(3000))
+    (tmp_path / "plain.csv").write_text(lines)
+    (tmp_path / "spanning.csv").write_text(lines + '3000,0,"two\nlines"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        plain, spanning = (read_csv_table(spark, f"{tmp_path}/{n}.csv") for n in ("plain", "spanning"))
+        assert plain.rdd.getNumPartitions() > 3 and plain.count() == 3000
+        assert spanning.count() == 3001 and spanning.tail(1)[0].note == "two\nlines"
+
+
+def test_a_model_of_the_cleaned_table_scores_raw_rows_alike(spark, tiny_dir, tmp_path):
+    catalogs.unify_catalogs(spark, tiny_dir, f"{tmp_path}/unified")
+    catalogs.clean_training_table(spark, tiny_dir, f"{tmp_path}/clean")
+    training.train_from_csv(spark, f"{tmp_path}/clean/training.csv", "random_forest", str(tmp_path))
+    raw, cleaned = (
+        training.score_csv(spark, f"{tmp_path}/{path}", f"{tmp_path}/models", "random_forest")
+        for path in ("unified/unified.csv", "clean/training.csv")
+    )
+    raw = rows_of(raw.drop("row_id"))
+    assert_same_rows(raw, rows_of(cleaned.drop("row_id")), ["mission", "object_id"])
+    labels = {
+        (row["mission"], row["object_id"]): row["label"]
+        for row in catalogs_by_hand.unify_catalogs(tiny_dir)
+    }
+    right = [(row["p_confirmed"] > 0.5) == labels[row["mission"], row["object_id"]] for row in raw]
+    assert np.mean(right) > 0.8
+
+
+def test_folding_a_scaling_into_a_model_changes_no_probability(spark, tiny_dir):
+    model, draw = read_models(spark, tiny_dir).load("stacking"), np.random.default_rng(0)
+    scaling = {name: {"fill": 0.7, "mean": -0.3, "scale": 1 / 3} for name in FEATURES}
+    thresholds = model.bases[0].model.trees.threshold
+    raw = {name: draw.choice([np.nan, *(thresholds / 3 - 0.3)], 2000) for name in FEATURES}
+    scaled = {name: (np.nan_to_num(raw[name], nan=0.7) + 0.3) / (1 / 3) for name in FEATURES}
+    for_raw, expected = for_raw_rows(model, scaling), Batch(scaled, 2000).probabilities(model)
+    assert np.array_equal(Batch(raw, 2000).probabilities(for_raw), expected)
+    back = for_standardised_rows(for_raw, scaling)
+    assert np.array_equal(Batch(scaled, 2000).probabilities(back), expected)
+
+
 @pytest.mark.parametrize(
     ("strategy", "fill"), [("median", 2.5), ("mean", 4.0), ("most_frequent", 1.0)]
 )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import json
+import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -13,8 +15,8 @@ from starsieve.plans import serving, studies, training, vetting
 from starsieve.schema import FEATURES, FLAGS, MISSIONS
 from starsieve.sources.registry import ModelRegistry
 from tests.brute_force import catalogs, evaluation, preparation, scoring
-from tests.brute_force.basics import grouped, only
-from tests.helpers import assert_same_rows, rows_of, stored_rows, table
+from tests.brute_force.basics import grouped, number, only
+from tests.helpers import assert_same_rows, rows_of, stored_rows, table, with_tables
 
 
 def auc_of(rows, score="oof_score"):
@@ -32,6 +34,24 @@ def assert_is_cross_validation(rows, folder, n_folds):
     assert all(row["oof_pred"] == (row["oof_score"] > 0.5) for row in rows)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, awkward_dir, tmp_path_factory):
+    """Futures of each selected job's rows and output folder.
+
+    Boosting mostly waits between its thousands of short passes, so the jobs run side by side.
+    """
+
+    def run(job, folder):
+        data_dir = awkward_dir if job is training.refit_and_register_models else sample_dir
+        output = [str(folder)] if "output_dir" in job.__annotations__ else []
+        return rows_of(job(spark, data_dir, *output)), folder
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["job"] for item in tests if "job" in item.fixturenames]
+    with ThreadPoolExecutor(len(selected)) as pool:
+        yield {job: pool.submit(run, job, tmp_path_factory.mktemp("job")) for job in selected}
+
+
 @pytest.mark.parametrize(
     ("job", "kind", "n_folds", "n_trees", "least_auc"),
     [
@@ -41,25 +61,29 @@ def assert_is_cross_validation(rows, folder, n_folds):
         (training.train_extra_trees, "extra_trees", 5, 200, 0.90),
     ],
 )
-def test_training_job(spark, sample_dir, tmp_path, job, kind, n_folds, n_trees, least_auc):
-    rows = rows_of(job(spark, sample_dir, str(tmp_path)))
+def test_training_job(spark, sample_dir, outcomes, job, kind, n_folds, n_trees, least_auc):
+    rows, output = outcomes[job].result()
     assert_is_cross_validation(rows, sample_dir, n_folds)
     assert auc_of(rows) >= least_auc
+    assert -np.mean([np.log(abs(1 - row["label"] - row["oof_score"])) for row in rows]) < np.log(2)
 
     judged = [row | {"predicted": row["oof_pred"], "score": row["oof_score"]} for row in rows]
     report = evaluation.report(training.RECIPES[kind].title, judged)
-    assert (tmp_path / "report.txt").read_text() == "\n".join(report) + "\n"
-    parts = (tmp_path / "oof.csv").glob("part-*")
+    assert (output / "report.txt").read_text() == "\n".join(report) + "\n"
+    parts = (output / "oof.csv").glob("part-*")
     assert sum(len(list(csv.DictReader(p.read_text().splitlines()))) for p in parts) == len(rows)
 
-    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    registry = ModelRegistry(spark, str(output / "models"))
     assert registry.load(kind)[kind].n_trees == n_trees
+    if kind == "boosted_trees":
+        assert 30 * n_trees <= (registry.load(kind)[kind].trees.feature < 0).sum() <= 31 * n_trees
     wanted = {"model_name": kind, "n_rows": len(rows), "n_splits": n_folds, "random_state": 42}
     assert only(registry.metadata(kind), *wanted) == wanted
 
 
-def test_stack_is_logistic_in_its_members(spark, sample_dir, tmp_path):
-    rows = rows_of(training.train_stacking(spark, sample_dir, str(tmp_path)))
+@pytest.mark.parametrize("job", [training.train_stacking])
+def test_stack_is_logistic_in_its_members(spark, sample_dir, outcomes, job):
+    rows, output = outcomes[job].result()
     assert_is_cross_validation(rows, sample_dir, 5)
     members = ["boosted_score", "forest_score", "adaboost_score", "extra_score"]
     assert auc_of(rows) >= max(0.91, min(auc_of(rows, member) for member in members))
@@ -67,12 +91,13 @@ def test_stack_is_logistic_in_its_members(spark, sample_dir, tmp_path):
         inputs = np.array([[1.0, *(row[member] for member in members)] for row in own])
         log_odds = np.array([np.log(row["oof_score"] / (1 - row["oof_score"])) for row in own])
         assert inputs @ np.linalg.lstsq(inputs, log_odds)[0] == pytest.approx(log_odds, abs=1e-8)
-    stack = ModelRegistry(spark, str(tmp_path / "models")).load("stacking")["stacking"]
+    stack = ModelRegistry(spark, str(output / "models")).load("stacking")["stacking"]
     assert [base.model.n_trees for base in stack.bases] == [500, 300, 200, 200]
 
 
-def test_registered_models_score_like_the_fitted_ones(spark, awkward_dir, tmp_path):
-    rows = rows_of(training.refit_and_register_models(spark, awkward_dir, str(tmp_path)))
+@pytest.mark.parametrize("job", [training.refit_and_register_models])
+def test_registered_models_score_like_the_fitted_ones(awkward_dir, outcomes, job):
+    rows, output = outcomes[job].result()
     labelled = preparation.labelled(awkward_dir)
     expected = [
         {
@@ -90,14 +115,33 @@ def test_registered_models_score_like_the_fitted_ones(spark, awkward_dir, tmp_pa
         for kind in training.SERVED_KINDS
     ]
     assert_same_rows(rows, expected, ["model_kind"])
-    manifest = json.loads((tmp_path / "models" / "manifest.json").read_text())
+    manifest = json.loads((output / "models" / "manifest.json").read_text())
     assert set(manifest) == set(training.SERVED_KINDS)
 
 
-def test_loss_curve_falls_and_marks_the_best_round(spark, sample_dir):
-    curve = sorted(
-        rows_of(studies.boosting_loss_curve(spark, sample_dir)), key=lambda r: r["round_no"]
-    )
+@pytest.mark.parametrize("job", [training.train_on_numeric_columns])
+def test_each_mission_is_trained_on_its_own_numeric_columns(sample_dir, outcomes, job):
+    rows, output = outcomes[job].result()
+    survivors, key = catalogs.survivors(sample_dir), ["mission", "object_id"]
+    assert_same_rows(*([only(row, *key, "label") for row in one] for one in (rows, survivors)), key)
+    gaps = {None, "", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"}
+    for mission in MISSIONS:
+        kept = {row["row_no"] for row in survivors if row["mission"] == mission}
+        raw = [r for r in table(sample_dir, f"{mission.lower()}_catalog") if r["row_no"] in kept]
+        values = {name: [number(r[name]) for r in raw if r[name] not in gaps] for name in [*raw[0]][1:]}
+        numeric = [
+            name
+            for name, own in values.items()
+            if name != "koi_score" and None not in own and any(map(math.isfinite, own))
+        ]
+        assert json.loads((output / mission / "columns.json").read_text())["used"] == numeric
+        own = [row for row in rows if row["mission"] == mission]
+        assert {row["n_features"] for row in own} == {len(numeric)} and auc_of(own) >= 0.7
+
+
+@pytest.mark.parametrize("job", [studies.boosting_loss_curve])
+def test_loss_curve_falls_and_marks_the_best_round(outcomes, job):
+    curve = sorted(outcomes[job].result()[0], key=lambda point: point["round_no"])
     assert [point["round_no"] for point in curve] == list(range(1, 801))
     assert 0 < curve[-1]["train_loss"] < curve[0]["train_loss"] / 2
     best = min(curve, key=lambda point: point["validation_loss"])
@@ -105,13 +149,14 @@ def test_loss_curve_falls_and_marks_the_best_round(spark, sample_dir):
     assert best["train_loss"] < best["validation_loss"] <= 0.4
 
 
-def test_comparison_follows_from_the_stored_predictions(spark, sample_dir, tmp_path):
-    rows = rows_of(studies.compare_trained_models(spark, sample_dir, str(tmp_path)))
+@pytest.mark.parametrize("job", [studies.compare_trained_models])
+def test_comparison_follows_from_the_stored_predictions(sample_dir, outcomes, job):
+    rows, output = outcomes[job].result()
     labels = [row["label"] for row in preparation.labelled(sample_dir)]
     sizes = {"positives": labels.count(1), "negatives": labels.count(0)}
     kinds = [
         key | sizes | evaluation.confusion(own) | {"roc_auc": evaluation.roc_auc(own)}
-        for key, own in grouped(stored_rows(tmp_path / "predictions.parquet"), "model_kind")
+        for key, own in grouped(stored_rows(output / "predictions.parquet"), "model_kind")
     ]
     kinds.sort(key=lambda kind: (-kind["f1"], kind["model_kind"]))
     assert_same_rows(rows, (kind | {"place": n} for n, kind in enumerate(kinds, 1)), ["model_kind"])
@@ -144,12 +189,13 @@ def test_unlabelled_objects_get_verdicts_that_agree_with_the_archive(spark, samp
     assert auc_of(kepler, "p_confirmed") >= 0.88
 
 
-def test_calls_are_answered_by_the_saved_model_they_name(spark, sample_dir, tmp_path):
-    rows = rows_of(serving.score_requests_trained_models(spark, sample_dir, str(tmp_path)))
+@pytest.mark.parametrize("job", [serving.score_requests_trained_models])
+def test_calls_are_answered_by_the_saved_model_they_name(sample_dir, outcomes, job):
+    rows, output = outcomes[job].result()
     expected, scores = [], {}
     for key, request, record, _ in scoring.answers(sample_dir):
         name = request["model_name"]
-        p = scoring.probability(str(tmp_path / "models" / f"model-{name}"), name, record)
+        p = scoring.probability(str(output / "models" / f"model-{name}"), name, record)
         expected.append(
             key | scoring.verdict(p) | dict(model_used=name, failed=p is None, p_confirmed=p)
         )
@@ -158,3 +204,11 @@ def test_calls_are_answered_by_the_saved_model_they_name(spark, sample_dir, tmp_
     assert_same_rows(rows, expected, ["request_id", "position"])
     for name in scoring.served(sample_dir):
         assert np.mean(scores[name, True]) < np.mean(scores[name, False])
+
+
+@pytest.mark.parametrize("n_rows", [0, 60])
+def test_absence_impact_matches_brute_force(spark, awkward_dir, tmp_path, n_rows):
+    rows = table(awkward_dir, "training_rows")[:n_rows]
+    folder = with_tables(awkward_dir, tmp_path, training_rows=rows)
+    found = rows_of(serving.feature_absence_impact(spark, folder))
+    assert_same_rows(found, scoring.feature_absence_impact(folder), ["model_name", "feature"])
