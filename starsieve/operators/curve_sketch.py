@@ -1,83 +1,49 @@
-"""ROC and precision-recall areas estimated from quantile sketches, without sorting the scores."""
+"""ROC and precision-recall areas estimated from bands of scores, without sorting the scores."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.operators import curves
-from starsieve.workspace import broadcast_if_small, materialize, ship_package
+from starsieve.workspace import broadcast_if_small, materialize
+
+# The positives of a group are cut into this many parts of equal count; a power of two.
+PARTS = 1024
 
 # The sketch's rank error is at most one part in this many, and nil for fewer rows than this.
 SKETCH_ACCURACY = 20_000
 
-# Each class is described by one score per band of its ranks. The bands narrow towards the high
-# scores, where a few rows move the precision most.
-_BAND_EDGES = 1.0 - np.linspace(1.0, 0.0, 1025) ** 2
-_BAND_MIDDLES = (_BAND_EDGES[:-1] + _BAND_EDGES[1:]) / 2
-
-# With more negatives per positive, the negatives' rank error could shift PR AUC by over 0.01.
-MAX_IMBALANCE = 10
-
-
-def _areas(
-    positives: int, negatives: int, pos_scores: np.ndarray | None, neg_scores: np.ndarray | None
-) -> tuple[float | None, float | None]:
-    if not positives or not negatives:
-        return None, 1.0 if positives else None
-    cutoffs, point = np.unique(-np.concatenate([pos_scores, neg_scores]), return_inverse=True)
-    pos, neg = (
-        np.bincount(points, np.diff(np.round(_BAND_EDGES * size)), len(cutoffs))
-        for points, size in zip(np.split(point, 2), (positives, negatives), strict=True)
-    )
-    pos, neg = pos[pos + neg > 0], neg[pos + neg > 0]
-    tp, fp = pos.cumsum(), neg.cumsum()
-    roc_auc = neg @ (tp - pos / 2) / positives / negatives
-    pr_auc = np.trapezoid(np.r_[1.0, tp / (tp + fp)], np.r_[0.0, tp]) / positives
-    return min(roc_auc, 1.0), min(pr_auc, 1.0)
-
-
-def _estimate(sketches: pd.DataFrame) -> pd.DataFrame:
-    estimates = [_areas(*sketch) for sketch in sketches.itertuples(index=False)]
-    return pd.DataFrame(estimates, columns=["roc_auc", "pr_auc"], dtype=float)
-
 
 def sketched_areas(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: exact class sizes, ``roc_auc`` within 0.005 and ``pr_auc`` within 0.01.
 
-    One aggregation sketches each class's scores. Sketches follow ranks, so ties and crowded
-    scores cost no accuracy. Groups too unbalanced for the bound are computed exactly instead.
+    One pass sketches the quantiles of each group's positive scores. A second counts both classes
+    exactly at each quantile and between neighbouring ones, and each such band becomes one point of
+    the curves. Only the order within a band is lost. A band of unequal scores holds about one
+    positive in ``PARTS``, which bounds both errors however the classes are balanced.
     """
-    bands = F.expr(f"array({', '.join(f'{middle!r}D' for middle in _BAND_MIDDLES.tolist())})")
-    classes = predictions.selectExpr(
-        *keys,
-        f"IF({curves.IS_SCORED} AND label = 1, score, NULL) AS pos",
-        f"IF({curves.IS_SCORED} AND label = 0, score, NULL) AS neg",
-    )
-    sketches = classes.groupBy(*keys).agg(
-        F.count("pos").alias("positives"),
-        F.count("neg").alias("negatives"),
-        F.percentile_approx("pos", bands, SKETCH_ACCURACY).alias("pos_scores"),
-        F.percentile_approx("neg", bands, SKETCH_ACCURACY).alias("neg_scores"),
-    )
-    ship_package(predictions.sparkSession)
-    estimate = F.pandas_udf(_estimate, "roc_auc double, pr_auc double")
-    estimates = materialize(
-        sketches.withColumn(
-            "areas", estimate(F.struct("positives", "negatives", "pos_scores", "neg_scores"))
-        ).select(*keys, "positives", "negatives", "areas.*")
-    )
-
-    is_unbalanced = F.expr(f"positives > 0 AND negatives > {MAX_IMBALANCE} * positives")
-    unbalanced = estimates.where(is_unbalanced).select(F.struct(*keys).alias("_group"))
-    if unbalanced.isEmpty():
-        return estimates
-    their_rows = predictions.withColumn("_group", F.struct(*keys)).join(
-        broadcast_if_small(unbalanced), "_group", "left_semi"
+    score = f"IF({curves.IS_SCORED}, score, NULL) AS score"
+    scores = predictions.selectExpr(f"struct({', '.join(keys)}) AS _group", "label", score)
+    shares = ", ".join(f"{part / PARTS!r}D" for part in range(PARTS + 1))
+    quantiles = f"array_distinct(percentile_approx(score, array({shares}), {SKETCH_ACCURACY}))"
+    positives = scores.where("label = 1").groupBy("_group")
+    cuts = materialize(positives.agg(F.expr(quantiles).alias("cuts")))
+    banded = scores.join(broadcast_if_small(cuts), "_group", "left").withColumn("below", F.lit(0))
+    # A binary search, step by step, for the number of cuts below each score.
+    for step in (PARTS >> halvings for halvings in range(PARTS.bit_length())):
+        further = f"IF(get(cuts, below + {step - 1}) < score, below + {step}, below)"
+        banded = banded.withColumn("below", F.expr(further))
+    band = "2 * below + int(nvl(get(cuts, below), double('nan')) = score) AS cutoff"
+    so_far = "OVER (PARTITION BY _group ORDER BY cutoff DESC ROWS UNBOUNDED PRECEDING)"
+    points = (
+        banded.groupBy("_group", F.expr(band))
+        .agg(
+            F.expr("count_if(label = 1 AND score IS NOT NULL) AS pos"),
+            F.expr("count_if(label = 0 AND score IS NOT NULL) AS neg"),
+        )
+        .selectExpr("*", "_group.*", f"sum(pos) {so_far} AS tp", f"sum(neg) {so_far} AS fp")
     )
-    exact = curves.areas(their_rows, keys).select(estimates.columns)
-    return estimates.where(~is_unbalanced).unionByName(exact)
+    return curves.areas_under(points, keys).drop("n_points")

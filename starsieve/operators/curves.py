@@ -34,17 +34,18 @@ def areas(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``roc_auc`` counts a tied pair as half. ``pr_auc`` joins the points with straight lines from
     recall 0 and precision 1, which is neither average precision nor MLlib's ``areaUnderPR``.
     """
+    return areas_under(curve_points(predictions, keys), keys)
+
+
+def areas_under(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``areas``, from points that have ``cutoff``, ``pos``, ``neg``, ``tp`` and ``fp``."""
     precision_before = "coalesce(try_divide(tp - pos, tp - pos + fp - neg), 1D)"
-    sums = (
-        curve_points(predictions, keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(pos) AS positives"),
-            F.expr("sum(neg) AS negatives"),
-            F.expr("count(cutoff) AS n_points"),
-            F.expr("sum(neg * (tp - pos / 2)) AS pairs_won"),
-            F.expr(f"sum(pos * (try_divide(tp, tp + fp) + {precision_before}) / 2) AS precisions"),
-        )
+    sums = points.groupBy(*keys).agg(
+        F.expr("sum(pos) AS positives"),
+        F.expr("sum(neg) AS negatives"),
+        F.expr("count(cutoff) AS n_points"),
+        F.expr("sum(neg * (tp - pos / 2)) AS pairs_won"),
+        F.expr(f"sum(pos * (try_divide(tp, tp + fp) + {precision_before}) / 2) AS precisions"),
     )
     return sums.selectExpr(
         "* EXCEPT (pairs_won, precisions)",
@@ -106,3 +107,28 @@ def gate_sweep(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr(f"try_divide({passing('correct')}, {passing('n')}) AS accuracy"),
         )
     )
+
+
+def calibration(predictions: DataFrame, keys: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """Per group and band of probabilities, the claimed and the observed share of planets.
+
+    The group's ``log_loss`` and its ``calibration_error``, the mean gap between the two shares, are
+    repeated on each of its bands. Scores outside 0 to 1 are no probabilities and are left out.
+    """
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    gap = "n_rows * abs(mean_score - positive_share)"
+    return (
+        predictions.where("label IN (0, 1) AND score BETWEEN 0 AND 1")
+        .groupBy(*keys, F.expr(f"int(least(floor({n_bands} * score), {n_bands - 1})) AS band"))
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("avg(score) AS mean_score"),
+            F.expr("avg(label) AS positive_share"),
+            F.expr("-sum(ln(greatest(IF(label = 1, score, 1 - score), pow(2, -52)))) AS loss"),
+        )
+        .selectExpr(
+            "* EXCEPT (loss)",
+            f"sum(loss) {group} / sum(n_rows) {group} AS log_loss",
+            f"sum({gap}) {group} / sum(n_rows) {group} AS calibration_error",
+        )
+    )

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import statistics
 from collections import Counter
 from decimal import ROUND_HALF_EVEN, Decimal
@@ -234,3 +235,23 @@ def confidence_gate_sweep(folder):
                 "coverage": len(rest) / len(rows),
                 "accuracy": ratio(sum((r["score"] > 0.5) == r["label"] for r in rest), len(rest)),
             }
+
+
+def run_calibration(folder):
+    usable = [
+        row | {"band": min(int(10 * row["score"]), 9)}
+        for row in scored(table(folder, "past_predictions"))
+        if 0 <= row["score"] <= 1
+    ]
+    for run, rows in grouped(usable, "study_id", "model_name"):
+        chances = [row["score"] if row["label"] else 1 - row["score"] for row in rows]
+        loss = sum(-math.log(max(chance, 2**-52)) for chance in chances)
+        bands = [
+            band
+            | {"n_rows": len(own), "mean_score": sum(row["score"] for row in own) / len(own)}
+            | {"positive_share": sum(row["label"] for row in own) / len(own)}
+            for band, own in grouped(rows, "band")
+        ]
+        gap = sum(one["n_rows"] * abs(one["mean_score"] - one["positive_share"]) for one in bands)
+        for band in bands:
+            yield run | band | {"log_loss": loss / len(rows), "calibration_error": gap / len(rows)}

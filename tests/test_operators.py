@@ -230,6 +230,7 @@ def test_sketched_areas_keep_their_bounds_on_large_hard_runs(spark):
         "tied": ("id % 2 = 0", "round(noise + label)"),
         "uneven": ("id % 11 = 0", "noise + 3 * label"),
         "few_negatives": ("id % 9000 > 0", "noise + label"),
+        "rare": ("id % 40 = 0", "noise + 2 * label"),
         "few_positives": ("id % 9000 = 0", "noise + 4 * label"),
     }
     cases = {
