@@ -10,49 +10,49 @@ from starsieve.workspace import local_frame
 
 # The archive's id and verdict columns per mission, best first.
 _ID_COLUMNS = {
-    "KEPLER": "kepid kepoi_name kepler_name",
-    "K2": "pl_name hostname",
-    "TESS": "toi tid",
+    "KEPLER": ["kepid", "kepoi_name", "kepler_name"],
+    "K2": ["pl_name", "hostname"],
+    "TESS": ["toi", "tid"],
 }
 _VERDICT_COLUMNS = {
-    "KEPLER": "koi_disposition koi_pdisposition",
-    "K2": "disposition",
-    "TESS": "tfopwg_disp",
+    "KEPLER": ["koi_disposition", "koi_pdisposition"],
+    "K2": ["disposition"],
+    "TESS": ["tfopwg_disp"],
 }
 
 # The archive's measurement columns for KEPLER, K2 and TESS, best first.
 _MEASUREMENT_COLUMNS = {
-    "period_d": ("koi_period", "pl_orbper", "pl_orbper"),
-    "dur_h": ("koi_duration", "pl_trandur pl_trandurh", "pl_trandurh pl_trandur"),
-    "depth_ppm": ("koi_depth", "pl_trandep", "pl_trandep"),
-    "impact": ("koi_impact", "pl_imppar", "pl_imppar"),
-    "ror": ("koi_ror", "pl_ratror", "pl_ratror pl_ratdor"),
-    "prad_re": ("koi_prad", "pl_rade", "pl_rade"),
-    "a_au": ("koi_sma", "pl_orbsmax", "pl_orbsmax"),
-    "a_over_rstar": ("koi_dor", "pl_ratdor", "pl_ratdor"),
-    "insol_earth": ("koi_insol", "pl_insol", "pl_insol"),
-    "teq_k": ("koi_teq", "pl_eqt", "pl_eqt"),
-    "teff_k": ("koi_steff", "st_teff", "st_teff"),
-    "logg_cgs": ("koi_slogg", "st_logg", "st_logg"),
-    "radius_rsun": ("koi_srad", "st_rad", "st_rad"),
-    "mass_msun": ("koi_smass", "st_mass", "st_mass"),
-    "feh_dex": ("koi_smet", "st_met", "st_met"),
-    "mes": ("koi_max_mult_ev", "mes", "mes"),
-    "snr": ("koi_model_snr", "snr", "snr"),
-    **{flag: (f"koi_{flag}", flag, flag) for flag in FLAGS},
-    "epoch_bjd_raw": ("koi_time0bk", "pl_tranmid", "pl_tranmid"),
+    "period_d": (["koi_period"], ["pl_orbper"], ["pl_orbper"]),
+    "dur_h": (["koi_duration"], ["pl_trandur", "pl_trandurh"], ["pl_trandurh", "pl_trandur"]),
+    "depth_ppm": (["koi_depth"], ["pl_trandep"], ["pl_trandep"]),
+    "impact": (["koi_impact"], ["pl_imppar"], ["pl_imppar"]),
+    "ror": (["koi_ror"], ["pl_ratror"], ["pl_ratror", "pl_ratdor"]),
+    "prad_re": (["koi_prad"], ["pl_rade"], ["pl_rade"]),
+    "a_au": (["koi_sma"], ["pl_orbsmax"], ["pl_orbsmax"]),
+    "a_over_rstar": (["koi_dor"], ["pl_ratdor"], ["pl_ratdor"]),
+    "insol_earth": (["koi_insol"], ["pl_insol"], ["pl_insol"]),
+    "teq_k": (["koi_teq"], ["pl_eqt"], ["pl_eqt"]),
+    "teff_k": (["koi_steff"], ["st_teff"], ["st_teff"]),
+    "logg_cgs": (["koi_slogg"], ["st_logg"], ["st_logg"]),
+    "radius_rsun": (["koi_srad"], ["st_rad"], ["st_rad"]),
+    "mass_msun": (["koi_smass"], ["st_mass"], ["st_mass"]),
+    "feh_dex": (["koi_smet"], ["st_met"], ["st_met"]),
+    "mes": (["koi_max_mult_ev"], ["mes"], ["mes"]),
+    "snr": (["koi_model_snr"], ["snr"], ["snr"]),
+    **{flag: ([f"koi_{flag}"], [flag], [flag]) for flag in FLAGS},
+    "epoch_bjd_raw": (["koi_time0bk"], ["pl_tranmid"], ["pl_tranmid"]),
 }
 
 # The verdict words of each mission, by label.
 _VERDICT_WORDS = {
-    "KEPLER": {1: "CONFIRMED, CANDIDATE, KOI, PC", 0: "FALSE POSITIVE, FP, REFUTED"},
+    "KEPLER": {1: ["CONFIRMED", "CANDIDATE", "KOI", "PC"], 0: ["FALSE POSITIVE", "FP", "REFUTED"]},
     "K2": {
-        1: "CONFIRMED, CANDIDATE, PC, KP, KNOWN PLANET",
-        0: "FALSE POSITIVE, FP, REFUTED, FA, FALSE ALARM",
+        1: ["CONFIRMED", "CANDIDATE", "PC", "KP", "KNOWN PLANET"],
+        0: ["FALSE POSITIVE", "FP", "REFUTED", "FA", "FALSE ALARM"],
     },
     "TESS": {
-        1: "CP, KP, PC, CONFIRMED, CANDIDATE, KNOWN PLANET",
-        0: "FP, FA, FALSE POSITIVE, FALSE ALARM, REFUTED",
+        1: ["CP", "KP", "PC", "CONFIRMED", "CANDIDATE", "KNOWN PLANET"],
+        0: ["FP", "FA", "FALSE POSITIVE", "FALSE ALARM", "REFUTED"],
     },
 }
 
@@ -88,7 +88,16 @@ _DOCUMENTATION = {
 }
 
 # The features that the service asks for.
-_REQUIRED = "period_d depth_ppm prad_re insol_earth teq_k teff_k radius_rsun snr".split()
+_REQUIRED = (
+    "period_d",
+    "depth_ppm",
+    "prad_re",
+    "insol_earth",
+    "teq_k",
+    "teff_k",
+    "radius_rsun",
+    "snr",
+)
 
 # Per feature: the form's range, the range of the point-score test, and the points it gives.
 _BOUNDS = {
@@ -124,7 +133,7 @@ def _column_map() -> list[tuple]:
             **{target: columns[index] for target, columns in _MEASUREMENT_COLUMNS.items()},
         }
         for target, names in listed.items():
-            rows += [(mission, target, *source) for source in enumerate(names.split(), 1)]
+            rows += [(mission, target, *source) for source in enumerate(names, 1)]
     return rows
 
 
@@ -133,7 +142,7 @@ def _label_terms() -> list[tuple]:
         (mission, term, label)
         for mission, by_label in _VERDICT_WORDS.items()
         for label, terms in by_label.items()
-        for term in terms.split(", ")
+        for term in terms
     ]
 
 
