@@ -1,91 +1,76 @@
-"""Checking the JSON body of a scoring call and reading its records.
+"""Checking the JSON body of a scoring call and reading its records, as SQL over ``VARIANT``.
 
-This runs as an Arrow UDF because Spark's own JSON readers accept text after the closing brace,
-and either reject or keep a repeated name, where the service lets the last one count.
+Spark's parser sets the limits: a body that is nested about 1,000 deep, holds a number of over
+1,000 digits or exceeds 128 MiB once parsed counts as not JSON.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from itertools import repeat
-from typing import Any
-
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
 from starsieve.functions.numbers import NUMBER_PATTERN
+from starsieve.functions.text import let
 from starsieve.schema import DEFAULT_MODEL, FEATURES
 
-_RECORD = pa.struct(
-    {"features": pa.list_(pa.float64()), "strays": pa.map_(pa.string(), pa.float64())}
-)
-_RESULT = pa.struct({"fault": pa.string(), "model_name": pa.string(), "records": pa.list_(_RECORD)})
-
-_NUMBER = re.compile(NUMBER_PATTERN, re.ASCII)
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
-_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not standard JSON")
-
-
-_DECODER = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
-
-
-def _number(value: Any) -> float:
-    if isinstance(value, (float, bool)) or (isinstance(value, str) and _NUMBER.fullmatch(value)):
-        return float(value)
-    raise ValueError("not a number")
-
-
-def _encodable(text: str) -> str:
-    return _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
-
-
-def read_body(endpoint: str, body: str | None) -> tuple[str | None, str | None, list | None]:
-    """A body's fault, or else the model it names and its records."""
-    try:
-        request = _DECODER.decode(body or "")
-    except (ValueError, RecursionError):
-        return "not_json", None, None
-
-    if not isinstance(request, dict):
-        return "bad_shape", None, None
-    model_name = request.get("model_name", DEFAULT_MODEL)
-    records = {"single": [request.get("features")], "batch": request.get("data")}.get(endpoint)
-    if not (
-        isinstance(records, list)
-        and all(isinstance(record, dict) for record in records)
-        and isinstance(model_name, str | None)
-    ):
-        return "bad_shape", None, None
+# With this setting, the last of a name that is repeated in an object counts.
+LAST_NAME_COUNTS = "spark.sql.variant.allowDuplicateKeys"
 
-    try:
-        for record in records:
-            if not set(map(type, record.values())) <= {float}:
-                record.update({name: _number(value) for name, value in record.items()})
-    except ValueError:
-        return "bad_value", None, None
+_HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_LONE_HALF = f"{_HIGH_HALF}(?!{_LOW_HALF})|(?<!{_HIGH_HALF}){_LOW_HALF}"
 
-    if _SURROGATE_ESCAPE.search(body):
-        model_name = model_name and _encodable(model_name)
-        records = [{_encodable(name): record[name] for name in record} for record in records]
-    return None, model_name, [(list(map(r.pop, FEATURES, repeat(None))), r) for r in records]
+# A cast to a number takes more spellings than the service does, such as "nan" and "1.0d".
+_IS_ALLOWED = rf"value IS NOT NULL AND spelling RLIKE r'\A(?:{NUMBER_PATTERN}|true|false)\z'"
 
 
-def _read_bodies(endpoints: pa.Array, bodies: pa.Array) -> pa.Array:
-    return pa.array(map(read_body, endpoints.to_pylist(), bodies.to_pylist()), _RESULT)
+def _encodable(body: str) -> str:
+    """The body with the replacement character for each escaped half of a surrogate pair."""
+    backslash = "chr(92)"
+    plain = f"replace({body}, repeat({backslash}, 2), {backslash} || 'u005c')"
+    mended = f"regexp_replace({plain}, r'{_LONE_HALF}', '\N{REPLACEMENT CHARACTER}')"
+    return f"IF(contains({body}, {backslash}), {mended}, {body})"
 
 
-def parse_body(endpoint: Column | str, body: Column | str) -> Column:
-    """A struct of ``fault``, ``model_name`` and ``records``.
+def parse_body(endpoint: str, body: str) -> str:
+    """SQL for a struct of ``fault``, ``model_name``, ``records`` and ``bad_names``.
 
     The fault is ``not_json``, ``bad_shape`` or ``bad_value``, and null for a valid request. A
     record has its ``features`` in their usual order, null if absent, and other names in ``strays``.
+    For ``bad_value``, ``bad_names`` lists the members at fault in each record. The session must
+    have ``LAST_NAME_COUNTS`` set.
     """
-    # Declared nondeterministic so that a filter on the result does not parse every body again.
-    return F.arrow_udf(_read_bodies, from_arrow_type(_RESULT)).asNondeterministic()(endpoint, body)
+    names = ", ".join(f"'{feature}'" for feature in FEATURES)
+    record = f"""struct(
+        transform(array({names}), name -> one[name]) AS features,
+        map_filter(one, (name, value) -> name NOT IN ({names})) AS strays
+    )"""
+    at_fault = let(
+        "filter(map_keys(one), (name, at) -> NOT allowed[at])",
+        allowed=f"zip_with(map_values(one), map_values(spelt), (value, spelling) -> {_IS_ALLOWED})",
+    )
+
+    def records_as(value_type: str) -> str:
+        return f"""CASE {endpoint}
+            WHEN 'single' THEN array(try_cast(members['features'] AS map<string, {value_type}>))
+            WHEN 'batch' THEN try_cast(members['data'] AS array<map<string, {value_type}>>)
+        END"""
+
+    return let(
+        f"""struct(
+            fault AS fault,
+            IF(fault IS NULL, nvl2(model, string(model), '{DEFAULT_MODEL}'), NULL) AS model_name,
+            IF(fault IS NULL, transform(numbers, one -> {record}), NULL) AS records,
+            IF(fault = 'bad_value', offenders, NULL) AS bad_names
+        )""",
+        # The parser ignores text after a value. So the body is read as the first item of a list,
+        # and is whole only if its own digest, which it cannot hold, comes as the second.
+        digest=f"md5({body})",
+        items=f"""try_parse_json('[' || {_encodable(body)} || ',"' || digest || '"]')""",
+        members="try_variant_get(items, '$[0]', 'map<string, variant>')",
+        model="members['model_name']",
+        numbers=records_as("double"),
+        offenders=f"zip_with(numbers, {records_as('string')}, (one, spelt) -> {at_fault})",
+        fault="""CASE
+            WHEN NOT try_variant_get(items, '$[1]', 'string') <=> nvl(digest, '') THEN 'not_json'
+            WHEN numbers IS NULL OR exists(numbers, one -> one IS NULL)
+                OR schema_of_variant(model) NOT IN ('STRING', 'VOID') THEN 'bad_shape'
+            WHEN exists(offenders, one -> size(one) > 0) THEN 'bad_value'
+        END""",
+    )

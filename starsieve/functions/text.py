@@ -1,4 +1,4 @@
-"""Quoting, verdict words and display names."""
+"""Building SQL text, verdict words and display names."""
 
 from __future__ import annotations
 
@@ -17,6 +17,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def let(body: str, **values: str) -> str:
+    """Name values, in order, for use in ``body``.
+
+    Spark evaluates an expression anew for each element of an array whose lambda mentions it. A
+    value that is named here is evaluated once.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def nested_literal(value: Any, data_type: str) -> Column:
     """Nested lists and dicts as one constant, which the optimizer folds before the job runs."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import finite_or_null
-from starsieve.functions.request_body import parse_body
+from starsieve.functions.request_body import LAST_NAME_COUNTS, parse_body
 from starsieve.functions.text import nested_literal
 from starsieve.functions.times import utc_day
 from starsieve.operators.reshape import melt
 from starsieve.schema import FEATURES
 from starsieve.sources.settings import FeatureSpec
-from starsieve.workspace import materialize, ship_package
+from starsieve.workspace import materialize
 
 RECORD_KEY = ("request_id", "position")
 IS_ACCEPTED = "verdict = 'accepted'"
@@ -28,25 +28,31 @@ def distinct_requests(deliveries: DataFrame) -> DataFrame:
 
 
 def validate(requests: DataFrame, served: Collection[str] = ()) -> DataFrame:
-    """Add ``verdict``, and for a valid request ``model_name``, ``records`` and ``n_records``."""
-    ship_package(requests.sparkSession)
-    known = F.when(F.col("parsed.model_name").isin(list(served)), "accepted")
-    return requests.withColumn("parsed", parse_body("endpoint", "body")).select(
-        *requests.columns,
-        F.coalesce("parsed.fault", known, F.lit("unknown_model")).alias("verdict"),
-        "parsed.model_name",
-        "parsed.records",
-        F.array_size("parsed.records").alias("n_records"),
-    )
-
+    """Add ``verdict``, and for a valid request ``model_name``, ``records`` and ``n_records``.
 
-def _explode(validated: DataFrame, generator: str) -> DataFrame:
-    return validated.selectExpr(
-        "* EXCEPT (body, records)", f"{generator} AS (record_no, record)"
-    ).selectExpr(
-        "* EXCEPT (record_no)",
-        "coalesce(record_no + 1, 0) AS position",
-        *(f"record.features[{index}] AS {name}" for index, name in enumerate(FEATURES)),
+    A request with a bad value gets ``bad_names`` instead, a list for each record. This turns on the
+    session's setting ``LAST_NAME_COUNTS``, which Spark reads only when the result is computed.
+    """
+    requests.sparkSession.conf.set(LAST_NAME_COUNTS, True)
+    known = F.when(F.col("model_name").isin(list(served)), "accepted")
+    # Unpacked by a generator, so that a filter on the result does not parse every body again.
+    parsed = requests.selectExpr("*", f"inline(array({parse_body('endpoint', 'body')}))")
+    return parsed.withColumns(
+        {
+            "verdict": F.coalesce("fault", known, F.lit("unknown_model")),
+            "n_records": F.array_size("records"),
+        }
+    ).drop("fault")
+
+
+def _explode(validated: DataFrame, generator: str, spread: bool) -> DataFrame:
+    records = validated.selectExpr(
+        "* EXCEPT (body, records, bad_names)", f"{generator} AS (record_no, record)"
+    ).selectExpr("* EXCEPT (record_no)", "coalesce(record_no + 1, 0) AS position")
+    if spread:
+        records = records.repartition(*RECORD_KEY)
+    return records.selectExpr(
+        "*", *(f"record.features[{index}] AS {name}" for index, name in enumerate(FEATURES))
     )
 
 
@@ -56,18 +62,21 @@ def record_as_map() -> Column:
     return F.map_concat(F.map_filter(features, lambda _, value: value.isNotNull()), "record.strays")
 
 
-def valid_records(deliveries: DataFrame) -> DataFrame:
-    """One row per ``record`` of each valid request, with its ``position`` and its features."""
-    return _explode(validate(distinct_requests(deliveries)), "posexplode(records)")
+def valid_records(deliveries: DataFrame, spread: bool = False) -> DataFrame:
+    """One row per ``record`` of each valid request, with its ``position`` and its features.
+
+    Ahead of heavy work, ``spread`` deals the records of a long batch out over all tasks.
+    """
+    return _explode(validate(distinct_requests(deliveries)), "posexplode(records)", spread)
 
 
-def accepted_records(validated: DataFrame) -> DataFrame:
+def accepted_records(validated: DataFrame, spread: bool = False) -> DataFrame:
     """Like ``valid_records``, for accepted requests; any other one has a row at position 0.
 
     So does an empty batch. A refused request keeps its text in ``refused_body``.
     """
     marked = validated.selectExpr("*", f"IF({IS_ACCEPTED}, NULL, body) AS refused_body")
-    return _explode(marked, f"posexplode_outer(IF({IS_ACCEPTED}, records, NULL))")
+    return _explode(marked, f"posexplode_outer(IF({IS_ACCEPTED}, records, NULL))", spread)
 
 
 def feature_coverage(records: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:

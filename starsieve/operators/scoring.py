@@ -12,7 +12,7 @@ from starsieve.functions.text import display_name, nested_literal
 from starsieve.ml.model import Model
 from starsieve.ml.predict import with_planet_probability, with_probabilities
 from starsieve.operators.forms import typed_entries
-from starsieve.operators.requests import REFUSAL_STATUS, accepted_records
+from starsieve.operators.requests import IS_ACCEPTED, REFUSAL_STATUS, accepted_records
 from starsieve.schema import FEATURES
 
 Models = Mapping[str, Model]
@@ -37,7 +37,11 @@ def _features_where(models: Models, test: Callable[[Column], Column]) -> Column:
     }
     passing = F.filter(_of_model(read, "array<int>"), lambda at: test(F.col("record.features")[at]))
     names = nested_literal(FEATURES, "array<string>")
-    return F.array_join(F.transform(passing, lambda at: names[at]), ", ")
+    return F.transform(passing, lambda at: names[at])
+
+
+def _infinite_features(models: Models) -> Column:
+    return _features_where(models, lambda value: F.abs(value) == float("inf"))
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:
@@ -55,7 +59,7 @@ def answer_requests(validated: DataFrame, models: Models) -> DataFrame:
     ``status`` is 422 for an invalid request, 400 for an unknown model, 500 for a record that the
     model cannot score, else 200.
     """
-    scored = with_planet_probability(accepted_records(validated), models)
+    scored = with_planet_probability(accepted_records(validated, spread=True), models)
     answer = {
         "model_used": "model_name",
         "classification": "classification",
@@ -68,16 +72,49 @@ def answer_requests(validated: DataFrame, models: Models) -> DataFrame:
         "request_id",
         "position",
         "record",
+        "verdict",
+        "n_records",
         f"coalesce({REFUSAL_STATUS}, IF(position > 0 AND p_confirmed IS NULL, 500, 200)) AS status",
         *(f"IF(position > 0, {value}, NULL) AS {name}" for name, value in answer.items()),
     )
 
 
 def with_cause(answers: DataFrame, models: Models) -> DataFrame:
-    """Add ``cause``, which names the infinite features that made a record unscorable."""
-    infinite = _features_where(models, lambda value: F.abs(value) == float("inf"))
-    cause = F.concat(F.lit("infinite value in "), infinite)
-    return answers.withColumn("cause", F.when(F.col("status") == 500, cause))
+    """Add ``cause``: the verdict on a refused call, or the features that spoil a record."""
+    infinite = F.concat(F.lit("infinite value in "), F.array_join(_infinite_features(models), ", "))
+    refusal = F.nullif("verdict", F.lit("accepted"))
+    return answers.withColumn("cause", F.when(F.col("status") == 500, infinite).otherwise(refusal))
+
+
+def failures(validated: DataFrame, models: Models) -> DataFrame:
+    """One row per failure, with its ``status``, ``cause``, ``message`` and the ``names`` at fault.
+
+    A record with a bad or an infinite value has its position; a call refused as a whole has 0. An
+    unscorable record of a batch has the status 200, since the batch is still answered.
+    """
+    is_single = "endpoint = 'single'"
+    entries = """CASE verdict
+        WHEN 'accepted' THEN transform(records, one -> struct(one AS record, NULL AS names))
+        WHEN 'bad_value' THEN transform(bad_names, one -> struct(NULL AS record, one AS names))
+    END"""
+    return (
+        validated.selectExpr("*", f"posexplode_outer({entries}) AS (record_no, entry)")
+        .selectExpr("*", "entry.*", "model_name AS model_used")
+        .withColumn("names", F.array_sort(F.coalesce("names", _infinite_features(models))))
+        .where(f"nvl2(record_no, size(names) > 0, NOT {IS_ACCEPTED})")
+        .selectExpr(
+            "request_id",
+            "coalesce(record_no + 1, 0) AS position",
+            "endpoint",
+            f"coalesce({REFUSAL_STATUS}, IF({is_single}, 500, 200)) AS status",
+            f"IF({IS_ACCEPTED}, 'unscorable', verdict) AS cause",
+            "nvl2(record_no, names, NULL) AS names",
+            f"""CASE verdict
+                WHEN 'unknown_model' THEN concat('Model ', nvl(model_name, 'None'), ' not found')
+                WHEN 'accepted' THEN 'Prediction failed' || IF({is_single}, '', ' for this entry')
+            END AS message""",
+        )
+    )
 
 
 def explain(answers: DataFrame, models: Models) -> DataFrame:
@@ -93,7 +130,7 @@ def explain(answers: DataFrame, models: Models) -> DataFrame:
         .withColumns(
             {
                 "top_features": F.array_join(top, ", "),
-                "filled_features": _features_where(models, F.isnull),
+                "filled_features": F.array_join(_features_where(models, F.isnull), ", "),
                 "reasoning": F.expr(
                     verdicts.reasoning("classification", "confidence_score", "top_name")
                 ),

@@ -52,6 +52,7 @@ JOBS = (
     training.train_extra_trees,
     training.train_stacking,
     training.train_from_csv,
+    training.train_on_numeric_columns,
     training.score_csv,
     training.refit_and_register_models,
     training.resume_cross_validation,
@@ -75,17 +76,20 @@ JOBS = (
     evaluation.recall_target_cutoffs,
     evaluation.model_disagreement,
     evaluation.confidence_gate_sweep,
+    evaluation.run_calibration,
     requests.validate_requests,
     requests.request_feature_coverage,
     requests.request_feature_drift,
     requests.align_records_to_training,
     serving.score_single_requests,
     serving.score_batch_requests,
+    serving.failed_request_causes,
     serving.explain_predictions,
     serving.score_three_class_records,
     serving.rule_classify_records,
     serving.score_requests_trained_models,
     serving.saved_model_importance,
+    serving.feature_absence_impact,
     serving.served_model_overview,
     serving.service_feature_guide,
     forms.score_form_entries,

@@ -17,8 +17,8 @@ from starsieve.sources.tables import read_table
 from starsieve.workspace import materialize, output_folder
 
 
-def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.valid_records(read_table(spark, data_dir, "score_requests"))
+def valid_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return requests.valid_records(read_table(spark, data_dir, "score_requests"), spread)
 
 
 def validated_requests(spark: SparkSession, data_dir: str, served: list[str]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions import verdicts
 from starsieve.functions.text import display_name
 from starsieve.ml.training import fit_models
 from starsieve.operators import metrics, requests, rules, scoring
+from starsieve.operators.absence import absence_impact
 from starsieve.operators.importance import importance_shares
 from starsieve.operators.requests import IS_ACCEPTED, RECORD_KEY
 from starsieve.operators.training_table import feature_summary
@@ -19,7 +20,7 @@ from starsieve.schema import DEFAULT_MODEL, DEFAULT_SEED
 from starsieve.sources import files
 from starsieve.sources.model_table import read_models, read_served_names
 from starsieve.sources.registry import ModelRegistry
-from starsieve.sources.sinks import write_json_lines, write_table
+from starsieve.sources.sinks import write_json_lines, write_json_lists, write_table
 from starsieve.sources.tables import read_table
 from starsieve.workspace import collect_bounded, local_frame, materialize, output_folder
 
@@ -37,13 +38,13 @@ _THREE_PROBABILITIES = (
 )
 
 
-def _answers(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    """The stored answers to one endpoint's calls, each also as the service's ``response``."""
+def _answers(spark: SparkSession, data_dir: str, endpoint: str) -> tuple[DataFrame, Column]:
+    """The stored answers to one endpoint's calls, and an answer as the service's response."""
     models = read_models(spark, data_dir).served()
     calls = read_table(spark, data_dir, "score_requests").where(F.col("endpoint") == endpoint)
     validated = requests.validate(requests.distinct_requests(calls), models)
     answers = scoring.with_cause(scoring.answer_requests(validated, models), models)
-    return materialize(answers.drop("record")).withColumn("response", scoring.response(models))
+    return materialize(answers.drop("record")), scoring.response(models)
 
 
 def score_single_requests(
@@ -51,16 +52,17 @@ def score_single_requests(
 ) -> DataFrame:
     """Answer each single-record call with the model it names, or with an error status.
 
-    Writes ``responses.json``.
+    Writes ``responses.json``, in which a failed call has its cause instead of a response.
     """
     folder = output_folder(spark, output_dir, "score_single_requests")
-    answers = _answers(spark, data_dir, "single").selectExpr(
-        "request_id",
-        "status",
-        *(f"IF(status = 200, {name}, NULL) AS {name}" for name in (*_ANSWER, "response")),
+    answers, response = _answers(spark, data_dir, "single")
+    response = F.when(F.col("status") == 200, response).alias("response")
+    write_json_lines(
+        answers.select("request_id", "status", response, "cause"), f"{folder}/responses.json"
+    )
+    return answers.selectExpr(
+        "request_id", "status", *(f"IF(status = 200, {name}, NULL) AS {name}" for name in _ANSWER)
     )
-    write_json_lines(answers.select("request_id", "status", "response"), f"{folder}/responses.json")
-    return answers.drop("response")
 
 
 def score_batch_requests(
@@ -71,23 +73,29 @@ def score_batch_requests(
     Writes a list per accepted call to ``responses.json``, and the others to ``refused.json``.
     """
     folder = output_folder(spark, output_dir, "score_batch_requests")
-    answers = _answers(spark, data_dir, "batch")
+    answers, response = _answers(spark, data_dir, "batch")
     refused = answers.where("status IN (400, 422)").select("request_id", "status")
     write_json_lines(refused, f"{folder}/refused.json")
-    # A call's records came in one row, so its list of responses fits in one too.
-    lists = (
-        answers.where("status IN (200, 500)")
-        .groupBy("request_id")
-        .agg(F.expr("collect_list(IF(position > 0, struct(position, response), NULL)) AS listed"))
-        .selectExpr(
-            "request_id",
-            "array_sort(listed, (a, b) -> a.position - b.position).response AS responses",
-        )
-    )
-    write_json_lines(lists, f"{folder}/responses.json")
+    listed = answers.where("status IN (200, 500)").withColumnRenamed("n_records", "list_size")
+    write_json_lists(listed, "request_id", "responses", response, f"{folder}/responses.json")
     return answers.where("position > 0").select(*RECORD_KEY, *_ANSWER, "cause")
 
 
+def failed_request_causes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tell why each failed call or record failed: its status, its cause and the names at fault.
+
+    Writes each failure as an error response to ``errors.json``.
+    """
+    folder = output_folder(spark, output_dir, "failed_request_causes")
+    models = read_models(spark, data_dir).served()
+    failed = materialize(scoring.failures(validated_requests(spark, data_dir, list(models)), models))
+    detail = F.struct("position", "cause", "names", "message").alias("detail")
+    write_json_lines(failed.select("request_id", "status", detail), f"{folder}/errors.json")
+    return failed
+
+
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each prediction by the model's top features and those that it had to fill in."""
     models = read_models(spark, data_dir).served()
@@ -109,7 +117,7 @@ def score_three_class_records(
     shares = importance_shares(read_table(spark, data_dir, "saved_models"))
     own = collect_bounded(shares.where(F.col("model_name") == THREE_CLASS_MODEL)).to_pydict()
     files.write_json(spark, f"{folder}/importances.json", dict(zip(own["feature"], own["share"])))
-    graded = scoring.grade(rules.zero_filled(valid_records(spark, data_dir)), model)
+    graded = scoring.grade(rules.zero_filled(valid_records(spark, data_dir, spread=True)), model)
     return write_table(
         graded.selectExpr(*RECORD_KEY, *_VERDICT, *_THREE_PROBABILITIES), f"{folder}/grades.parquet"
     )
@@ -180,6 +188,11 @@ def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_absence_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each served model loses without each feature, to show what callers must send."""
+    return absence_impact(labelled_rows(spark, data_dir), read_models(spark, data_dir).served())
+
+
 def served_model_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the served models with their size, their latest measured quality and their demand."""
     models = read_models(spark, data_dir).served()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # RFC 4180 quoting, with white space kept as it is.
 CSV_OPTIONS = {
@@ -14,6 +15,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_JSON_OPTIONS = {"ignoreNullFields": "false"}
+
+# Spark numbers the rows of each partition from a multiple of this.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -28,4 +33,24 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    rows.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
+
+
+def write_json_lists(items: DataFrame, key: str, name: str, item: Column, path: str) -> None:
+    """Write one JSON line per ``key``, with its items as the list ``name``, however long that is.
+
+    ``items`` has a row per item with its ``position`` from 1 and the ``list_size``, or one row with
+    both 0 for an empty list. A line is streamed out piece by piece and is never held in one row.
+    ``item`` is evaluated after the shuffle that brings a list's rows together.
+    """
+    starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    key_member = F.regexp_replace(F.to_json(F.struct(key), _JSON_OPTIONS), r"\}\z", "")
+    opening = F.concat(F.when(starts_file, "").otherwise("\n"), key_member, F.lit(f',"{name}":['))
+    piece = F.concat_ws(
+        "",
+        F.when(F.col("position") <= 1, opening),
+        F.when(F.col("position") > 0, F.to_json(item, _JSON_OPTIONS)),
+        F.expr("IF(position = list_size, ']}', ',')"),
+    )
+    pieces = items.repartition(key).sortWithinPartitions(key, "position").select(piece)
+    pieces.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=" ")

@@ -499,3 +499,51 @@ def follow_up_shortlist(folder):
         for place, row in enumerate(own[:100], 1):
             values = only(row, "object_id", "p_confirmed", "period_d", "prad_re", "epoch_bjd")
             yield key | values | {"place": place}
+
+
+def failed_request_causes(folder):
+    def failure(request, position, status, cause, names=None, message=None):
+        facts = dict(position=position, status=status, cause=cause, names=names, message=message)
+        return only(request, "request_id", "endpoint") | facts
+
+    for request in requests(folder):
+        cause = request["verdict"]
+        if cause == "unknown_model":
+            yield failure(request, 0, 400, cause, message=f"Model {request['model_name']} not found")
+        elif cause == "bad_value":
+            call = json.loads(request["body"])
+            sent = [call["features"]] if request["endpoint"] == "single" else call["data"]
+            for position, record in enumerate(sent, 1):
+                if names := sorted(name for name in record if _value(record[name]) is None):
+                    yield failure(request, position, 422, cause, names)
+        elif cause != "accepted":
+            yield failure(request, 0, 422, cause)
+    for key, request, record, p in answers(folder):
+        if p is None:
+            read = (one["name"] for one in models(folder)[request["model_name"]]["features"])
+            names = sorted(name for name in read if math.isinf(record.get(name, 0)))
+            status, ending = (500, "") if request["endpoint"] == "single" else (200, " for this entry")
+            message = f"Prediction failed{ending}"
+            yield failure(request, key["position"], status, "unscorable", names, message)
+
+
+def feature_absence_impact(folder):
+    for name in served(folder):
+        rows = [(row, probability(folder, name, row)) for row in preparation.labelled(folder)]
+        rows, impacts = [(row, p) for row, p in rows if p is not None], []
+        for feature in FEATURES:
+            pairs = [(row, p, probability(folder, name, row | {feature: None})) for row, p in rows]
+            calls = [((p > 0.5) == row["label"], (q > 0.5) == row["label"]) for row, p, q in pairs]
+            impacts.append(
+                {
+                    "model_name": name,
+                    "feature": feature,
+                    "n_rows": len(rows),
+                    "n_present": len(finite(row[feature] for row, _ in rows)),
+                    "mean_shift": sum(abs(p - q) for _, p, q in pairs) / len(rows) if rows else None,
+                    "spoiled": calls.count((True, False)),
+                    "mended": calls.count((False, True)),
+                }
+            )
+        impacts.sort(key=lambda impact: impact["mended"] - impact["spoiled"])
+        yield from (impact | {"place": place} for place, impact in enumerate(impacts, 1))

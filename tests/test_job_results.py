@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starsieve.plans import (
     audits,
@@ -79,6 +81,7 @@ JOBS = {
         evaluation.recall_target_cutoffs: f"{RUN} target_permille",
         evaluation.model_disagreement: "study_id model_a model_b",
         evaluation.confidence_gate_sweep: "model_name threshold",
+        evaluation.run_calibration: f"{RUN} band",
         streams.stream_run_metrics: RUN,
     },
     scoring_by_hand: {
@@ -88,6 +91,7 @@ JOBS = {
         requests.align_records_to_training: RECORD,
         serving.score_single_requests: "request_id",
         serving.score_batch_requests: RECORD,
+        serving.failed_request_causes: RECORD,
         serving.explain_predictions: RECORD,
         serving.score_three_class_records: RECORD,
         serving.rule_classify_records: RECORD,
@@ -112,15 +116,31 @@ KEYS = {job: key.split() for keys in JOBS.values() for job, key in keys.items()}
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
-    """Futures of the rows and physical plan of each selected job. They run side by side."""
+    """Futures of each selected job's rows, and of the plans of all that it writes or returns.
+
+    The jobs run side by side.
+    """
+    plans, make_writer = defaultdict(list), DataFrameWriter.__init__
+
+    def record(frame):
+        name = spark.sparkContext.getLocalProperty("tested_job")
+        plans[name].append(frame._jdf.queryExecution().executedPlan().toString())
+
+    def recording_writer(writer, frame):
+        record(frame)
+        make_writer(writer, frame)
 
     def run(job):
+        spark.sparkContext.setLocalProperty("tested_job", job.__name__)
         frame = job(spark, data_dir)
-        return rows_of(frame), frame._jdf.queryExecution().executedPlan().toString()
+        rows = rows_of(frame)
+        record(frame)
+        return rows, "\n".join(plans[job.__name__])
 
     tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["job"] for item in tests)
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", recording_writer)
         return {job: pool.submit(run, job) for job in selected}
 
 
@@ -147,3 +167,13 @@ def test_plan_has_no_cross_join_row_udf_or_global_sort(outcomes, job):
     _, plan = outcomes[job].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)
+
+
+@pytest.mark.parametrize("job", [catalogs.unify_catalogs, streams.stream_unify_catalogs])
+def test_recorded_plans_hold_the_work_behind_a_stored_result(outcomes, job):
+    assert "min_by" in outcomes[job].result()[1]
+
+
+@pytest.mark.parametrize("job", [requests.validate_requests, serving.failed_request_causes])
+def test_bodies_are_parsed_without_python(outcomes, job):
+    assert not re.search("Python|Arrow", outcomes[job].result()[1])

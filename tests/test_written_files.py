@@ -30,7 +30,15 @@ from tests.brute_force import exports as exports_by_hand
 from tests.brute_force import preparation as preparation_by_hand
 from tests.brute_force import scoring as scoring_by_hand
 from tests.brute_force.basics import only
-from tests.helpers import assert_same_rows, json_lines, rows_of, stored_rows, table
+from tests.helpers import (
+    assert_same_rows,
+    json_lines,
+    rows_of,
+    settings,
+    stored_rows,
+    table,
+    with_tables,
+)
 
 OBJECT = ["mission", "object_id"]
 
@@ -201,6 +209,7 @@ def test_single_responses(spark, awkward_dir, tmp_path):
     assert {row["status"] for row in rows} == {200, 400, 422, 500} and len(written) == len(rows)
     for row in rows:
         assert written[row["request_id"]]["status"] == row["status"]
+        assert bool(written[row["request_id"]]["cause"]) == (row["status"] != 200)
         if row["status"] == 200:
             assert_is_response_to(written[row["request_id"]]["response"], row, awkward_dir)
 
@@ -227,6 +236,31 @@ def test_batch_responses_come_in_record_order(spark, awkward_dir, tmp_path):
     assert_same_rows(json_lines(tmp_path / "refused.json"), refused, ["request_id"])
 
 
+def test_a_long_batch_is_spread_for_scoring_and_written_as_one_list(spark, tiny_dir, tmp_path):
+    records = [{"snr": n % 50, "mes": 7} for n in range(20_000)]
+    bodies = [
+        json.dumps({"data": records, "model_name": "adaboost", "notes": ["x" * 10**6] * 20}),
+        # Made up: halves of surrogate pairs, which are no characters.
+        '{"data": [{"\\ud800": 1, "\\udc00": 2, "?": 3}]}',
+    ]
+    calls = [{"request_id": n, "endpoint": "batch", "body": body} for n, body in enumerate(bodies)]
+    folder = with_tables(tiny_dir, tmp_path / "in", score_requests=calls)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        answers = serving.score_batch_requests(spark, folder, str(tmp_path))
+    assert len(answers.inputFiles()) > 4
+    lists = {one["request_id"]: one["responses"] for one in json_lines(tmp_path / "responses.json")}
+    ordered = rows_of(answers.where("request_id = 0").orderBy("position"))
+    assert len(ordered) == len(records) and len(lists[1]) == 1
+    assert [one["confidence_score"] for one in lists[0]] == [r["confidence_score"] for r in ordered]
+    assert serving.rule_classify_records(spark, folder).count() == len(records) + 1
+
+
+def test_error_responses_give_each_failure(spark, awkward_dir, tmp_path):
+    rows = rows_of(serving.failed_request_causes(spark, awkward_dir, str(tmp_path)).drop("endpoint"))
+    written = [line.pop("detail") | line for line in json_lines(tmp_path / "errors.json")]
+    assert_same_rows(written, rows, ["request_id", "position"])
+
+
 def test_three_class_importances_sum_to_one(spark, tiny_dir, tmp_path):
     serving.score_three_class_records(spark, tiny_dir, str(tmp_path))
     shares = json.loads((tmp_path / "importances.json").read_text())
