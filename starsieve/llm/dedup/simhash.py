@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.text import quoted
+from starsieve.functions.text import let, quoted
 from starsieve.llm.arrays import list_lengths, list_values, owners_of
 from starsieve.llm.dedup.components import LINKS, connected_components, star_links, unite
 from starsieve.llm.dedup.gray_index import GrayIndex
-from starsieve.llm.expressions import let, lowered_words, text_or_empty
+from starsieve.llm.expressions import lowered_words, text_or_empty
 from starsieve.llm.frames import hash_buckets, salted_lookup
 from starsieve.workspace import broadcast_if_small, materialize, ship_package
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from starsieve.functions.text import quoted
+from starsieve.functions.text import let, quoted
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -19,17 +19,6 @@ def lowered_words(text: str, word: str = WORD) -> str:
     return f"regexp_extract_all({lowered}, r'{word}', 0)"
 
 
-def let(body: str, **values: str) -> str:
-    """Name values, in order, for use in ``body``.
-
-    Spark evaluates an expression anew for each element of an array whose lambda mentions it. A
-    value that is named here is evaluated once.
-    """
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
 def running(values: str, combine: str = "{} + {}") -> str:
     """The running totals of an array, by doubling, so that n elements take n log n steps."""
     step = combine.format("_own", "_totals[_at - _reach]")

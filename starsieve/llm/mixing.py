@@ -18,8 +18,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.functions.text import nested_literal, quoted
-from starsieve.llm.expressions import let, text_or_empty
+from starsieve.functions.text import let, nested_literal, quoted
+from starsieve.llm.expressions import text_or_empty
 from starsieve.operators.ordering import SLAB, running_totals, slab_count
 
 MAX_PERIOD = 2000

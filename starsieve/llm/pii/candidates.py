@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from starsieve.llm.expressions import let, running
+from starsieve.functions.text import let
+from starsieve.llm.expressions import running
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 

@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.text import quoted
-from starsieve.llm.expressions import let, running, text_or_empty
+from starsieve.functions.text import let, quoted
+from starsieve.llm.expressions import running, text_or_empty
 from starsieve.llm.frames import bounded_sample
 from starsieve.llm.pii.boosting import BoostedTrees
 from starsieve.llm.pii.candidates import KINDS, candidates

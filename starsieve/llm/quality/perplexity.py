@@ -70,6 +70,12 @@ def language_texts(
     )
 
 
+def _by_half(texts: DataFrame, other: bool) -> DataFrame:
+    """Divide each language in two by the hash of the text, and name a text's own or other half."""
+    half = f"pmod(xxhash64(text), 2) = {int(other)}"
+    return texts.withColumn("language", F.expr(f"xxhash64(language, {half})"))
+
+
 def _measure(texts: DataFrame, shared: Broadcast | None) -> DataFrame:
     """Replace ``text`` by its ``COUNTS`` and, given broadcast ``HashArrays``, its ``cost``."""
 
@@ -176,22 +182,24 @@ def judge_quality(
 
     ``perplexity`` is per byte, and ``min_perplexity`` and ``max_perplexity`` give the band of the
     row's language. It is set by all distinct texts that pass the basic rules, and a text right on a
-    bound is kept. Without a ``model``, one is trained on all of ``docs``.
+    bound is kept.
+
+    Without a ``model``, all of ``docs`` are counted. A model finds even gibberish familiar once it
+    has seen it, so each language is then divided into two halves, with copies in the same one. Each
+    half is scored by the model of the other, and has its own band.
 
     A null text is empty, and so fails the basic rules. Rows without a language form a language of
     their own. Repeated rows get the same verdict, other columns are ignored, and an empty table
     gives an empty result.
     """
     texts = language_texts(docs, id_column, text_column, lang_column)
+    if model is None:
+        model, texts = train_kneser_ney(_by_half(texts, other=False)), _by_half(texts, other=True)
     failed = (
         f"n_words < {rules.min_words} "
         f"OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     )
-    measured = materialize(
-        measure_texts(texts, model or train_kneser_ney(texts)).withColumn(
-            "base_failed", F.expr(failed)
-        )
-    )
+    measured = materialize(measure_texts(texts, model).withColumn("base_failed", F.expr(failed)))
     bands = _bands(measured.where("NOT base_failed"), rules)
     reason = f"""CASE
         WHEN base_failed THEN 'basic_rules'

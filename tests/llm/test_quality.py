@@ -91,12 +91,13 @@ def test_model_matches_the_textbook_whether_broadcast_or_joined(spark, texts):
 def test_bands_keep_clean_text_and_reject_both_extremes(spark, sample_dir, sample_docs):
     random = Random(0)
     french = next(doc["text"] for doc in sample_docs if doc["lang"] == "fr" and doc["n_chars"] > 900)
-    easy = ["the", "of", "and", "that", "with", "this"]
-    planted = [
-        (-1, " ".join("".join(random.choices("abcdefghijklmnop", k=6)) for _ in range(90)), "en"),
-        (-2, french, "en"),
-        (-3, " ".join(f"{'=' * 40}{random.choice(easy)}" for _ in range(55)), "en"),
-    ]
+    # Made up: gibberish, text under the wrong language, and a form letter sent many times.
+    gibberish, form = (
+        " ".join("".join(random.choices("abcdefghijklmnop", k=6)) for _ in range(90))
+        for _ in range(2)
+    )
+    planted = [(-1, gibberish, "en"), (-2, french, "en")]
+    planted += [(-3 - number, f"{form} {number}", "en") for number in range(20)]
     rows = [(doc["doc_id"], doc["text"], doc["lang"]) for doc in sample_docs]
     docs = local_frame(spark, rows + planted, "doc_id long, text string, lang string")
     found = by_id(judge_quality(with_clashing_columns(docs)))
