@@ -58,7 +58,7 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and typed ``parts`` as described in ``markup``.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and typed ``parts`` with the ``markup``.
 
     There is a row per ``conv_id`` and ``segment``, a stretch of ``turns_per_segment`` turn numbers,
     so that an endless conversation never has to fit in one task. Segments in order join up to the

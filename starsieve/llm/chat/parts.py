@@ -23,7 +23,7 @@ _TEXT_TOKEN = r"[\p{L}\p{M}]{1,4}|\S"
 
 
 def part(kind: str, **fields: Column) -> Column:
-    """A content part of the given type, such as ``part("image", uri=..., width=..., height=...)``."""
+    """A content part of the given type, such as ``part("image", uri=..., width=...)``."""
     if unknown := fields.keys() - PART_FIELDS.keys():
         raise ValueError(f"a part has no fields {sorted(unknown)}")
     values = {**fields, "type": F.lit(kind)}
@@ -60,7 +60,7 @@ class PartVisitor:
         )
 
     def visit_text(self, content: Column) -> Column:
-        """Text stays in place. Its tokens are estimated: four letters or any other sign make one."""
+        """Text stays in place. As an estimate, four letters or any other sign make a token."""
         tokens = F.coalesce(F.regexp_count(content["text"], F.lit(_TEXT_TOKEN)), F.lit(0))
         return self.flattened("text", content, tokens)
 

@@ -15,7 +15,7 @@ _BUCKET_LINKS = 500_000
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Union-find over whole arrays: after linking the pairs, each place's smallest reachable one."""
+    """Union-find over whole arrays: link the pairs, and give each place its smallest reachable."""
     roots = roots.copy()
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

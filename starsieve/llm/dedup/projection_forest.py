@@ -44,7 +44,7 @@ class ProjectionForest:
     def sized_for(
         cls, vectors: int, cosine: float, recall: float, leaf_size: int, spill: float, seed: int
     ) -> ProjectionForest:
-        """Deep enough for leaves of ``leaf_size``, with enough trees for ``recall`` at ``cosine``."""
+        """Deep enough for ``leaf_size``, with enough trees for ``recall`` at ``cosine``."""
         shrinkage = 2 / (1 + math.erf(spill / math.sqrt(2)))
         depth = max(math.ceil(math.log(max(vectors / leaf_size, 1), shrinkage)), _MIN_DEPTH)
         missed = max(1 - (1 - separation_chance(cosine, spill)) ** depth, 1e-12)

@@ -47,7 +47,9 @@ def _mark(tag: str, attributes: dict[str, str]) -> str | None:
     role = attributes.get("role", "").lower()
     if tag == "main" or role == "main":
         return "main"
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    # The id of a heading is usually made from its words, as in "related-work".
+    own_id = "" if tag in tags.HEADINGS else attributes.get("id", "")
+    names = f"{attributes.get('class', '')} {own_id}".split()
     for name in names if tag not in tags.WHOLE_PAGE else ():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if tags.BOILERPLATE_NAMES.intersection(words) and not tags.QUALIFIERS.intersection(words):

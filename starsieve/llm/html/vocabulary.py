@@ -9,8 +9,10 @@ BLOCK = {
     "thead", "tr", "ul",
 }
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 # Blocks of running text, which belong together with their siblings.
-PROSE = {"blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"}
+PROSE = {*HEADINGS, "blockquote", "p", "pre"}
 
 # Inline elements whose stray end tag does not close the blocks opened since their start.
 PHRASING = {"b", "code", "em", "font", "i", "s", "small", "span", "strong", "sub", "sup", "u"}

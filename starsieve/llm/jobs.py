@@ -138,7 +138,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reject the documents that are short, repetitive, or of unusual perplexity for their language."""
+    """Reject documents that are short, repetitive or of unusual perplexity for their language."""
     return judge_quality(read_table(spark, data_dir, "documents"))
 
 
@@ -147,3 +147,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     schedule = schedule_sources(docs, tempered_weights(docs), carry=["doc_id", "source"])
     return schedule.select("document.*", *schedule.drop("document").columns)
+
+
+JOBS = (
+    embedding_duplicates,
+    simhash_duplicates,
+    document_licenses,
+    packed_sequences,
+    document_languages,
+    formatted_conversations,
+    page_texts,
+    personal_data,
+    document_quality,
+    source_mix,
+)

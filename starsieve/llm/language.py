@@ -73,7 +73,7 @@ class HyperSpace:
             raise ValueError("dimensions must be a multiple of 64, and at least 256")
 
     def bind(self, trigrams: np.ndarray) -> np.ndarray:
-        """A row of signs per trigram. Signs are held as bits until the end, so products are XORs."""
+        """A row of signs per trigram. Until the end they are bits, so products are XORs."""
         words = scramble(np.arange(self.dimensions // 64) + (self.seed << 32))
         bound = np.zeros((len(trigrams), len(words)), np.uint64)
         for place in range(3):

@@ -105,7 +105,7 @@ def scan_licenses(
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A span
     has a ``start`` and an exclusive ``stop`` in words from 0, the ``template``'s number and
-    ``label``, and a ``score``: the matched words as a share of the template or, if longer, the span.
+    ``label``, and a ``score``: the matched words as a share of the longer of template and span.
     Exact templates need all their words, others ``min_coverage`` on diagonals at most ``max_drift``
     apart. Only hits are shuffled, never text.
 

@@ -6,7 +6,7 @@ released block with the earliest deadline. After any number t of slots, each sou
 w * t blocks, give or take less than one.
 
 Weights are fractions with a common denominator, after which the order repeats. Only one such period
-is worked out step by step; a block's slot then follows by a lookup, whatever the size of the corpus.
+is worked out step by step; a block's slot then follows by a lookup, however large the corpus.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def tempered_weights(
     if not largest or not largest[0].size:
         return {}
     enough = min_share * largest[0].size
-    sizes = {row.source: row.size for row in largest if row.source is not None and row.size >= enough}
+    sizes = {source: size for source, size, _ in largest if source is not None and size >= enough}
     if rest := largest[0].size - sum(sizes.values()):
         sizes[None] = rest + (sizes.popitem()[1] if rest < enough else 0)
     blocks = {source: math.ceil(size / block_chars) for source, size in sizes.items()}
@@ -92,7 +92,8 @@ def slots_per_period(weights: Weights) -> dict[str | None, int]:
     fractions = [Fraction(share).limit_denominator(MAX_PERIOD**2) for share in shares]
     period = min(math.lcm(*(fraction.denominator for fraction in fractions)), MAX_PERIOD)
     period = period if all(fractions) else MAX_PERIOD
-    return {name: max(round(share * period), 1) for name, share in zip(sources, shares, strict=True)}
+    slots = (max(round(share * period), 1) for share in shares)
+    return dict(zip(sources, slots, strict=True))
 
 
 def earliest_deadline_period(spark: SparkSession, quotas: list[int]) -> DataFrame:
@@ -117,14 +118,12 @@ def earliest_deadline_period(spark: SparkSession, quotas: list[int]) -> DataFram
         CAST(array() AS array<struct<due: bigint, stream: int, turn: int>>) AS picks
     )"""
     slots = f"slice(sequence(0, {period}), 1, {period})"
+    picks = f"aggregate({slots}, {start}, (state, slot) -> {pick}).picks"
     return (
         spark.range(1, numPartitions=1)
         .select(nested_literal(quotas, "array<int>").alias("quotas"))
-        .selectExpr(
-            "quotas",
-            f"posexplode(aggregate({slots}, {start}, (state, slot) -> {pick}).picks) AS (phase, to)",
-        )
-        .selectExpr("to.stream AS stream", "to.turn AS turn", "phase")
+        .selectExpr(f"posexplode({picks}) AS (phase, pick)")
+        .select("pick.stream", "pick.turn", "phase")
     )
 
 

@@ -57,7 +57,7 @@ class Detector:
             ))""",
             reached=running("chosen.reach", "least({}, {})"),
             outermost="""transform(
-                filter(chosen, (one, at) -> at = 0 OR NOT one.doubtful OR one.reach < reached[at - 1]),
+                filter(chosen, (one, i) -> i = 0 OR NOT one.doubtful OR one.reach < reached[i - 1]),
                 one -> struct(
                     one.start AS start, one.kind AS kind, -one.reach AS stop,
                     NOT one.doubtful AS certain, 1 - one.doubt AS score
@@ -130,7 +130,7 @@ def redact_personal_data(
 
     Overlapping spans get one replacement, that of the first. A null text stays null.
     """
-    # Text is taken from short strips, since finding a code point means reading all that precedes it.
+    # Text is taken from short strips, since finding a code point means reading all before it.
     between = let(
         f"""substr(
             array_join(slice(strips, first + 1, until div {_STRIP_CHARS} - first + 1), ''),

@@ -39,10 +39,10 @@ CLASHING_NAMES = (
 def document_frame(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Documents numbered from 0, of which some lack a language or a source."""
     rows = [
-        (at, text, "en" if at % 5 else None, f"s{at % 3}" if at % 7 else None, text and len(text))
+        (at, text, "en" if at % 5 else None, f"s{at % 3}" if at % 7 else None, len(text or ""))
         for at, text in enumerate(texts)
     ]
-    return local_frame(spark, [(*row[:4], row[4] or None) for row in rows], DOCUMENTS)
+    return local_frame(spark, rows, DOCUMENTS)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -30,12 +30,14 @@ def plain_digests(turns):
     ordered = sorted(turns, key=lambda turn: [(part is not None, part) for part in turn[1:]])
     said = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in ordered)
     loss = "".join(text or "" for _, _, role, text in ordered if role == "assistant")
-    return len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+    said_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (said, loss))
+    return len(turns), said_digest, len(loss), loss_digest
 
 
 def test_every_turn_and_the_loss_mask_survive_a_round_trip(spark, tiny_dir):
     random, roles = Random(0), ["user", "assistant", "assistant", None, "<body>", "Assistant"]
-    rows = [tuple(row.values()) for row in pq.read_table(f"{tiny_dir}/conversations.parquet").to_pylist()]
+    sample = pq.read_table(f"{tiny_dir}/conversations.parquet").to_pylist()
+    rows = [tuple(row.values()) for row in sample]
     rows += [(-1, at, "assistant", text) for at, text in enumerate(ODD_TEXTS)]
     rows += [(-2, at, random.choice(roles), hostile_text(random)) for at in range(-3, 900)]
     rows += [(-3, 1, "user", "b"), (-3, 1, "user", "a"), (-3, 1, "user", "a"), (-3, None, "x", "c")]
@@ -95,7 +97,8 @@ def test_long_conversations_are_cut_into_segments(spark):
     table = local_frame(spark, rows, TYPED_TURNS)
     segments = format_conversations(table, turns_per_segment=10).orderBy("segment").collect()
     assert [one.n_turns for one in segments] == [10, 10, 5]
-    assert "".join(one.formatted for one in segments) == format_conversations(table).first().formatted
+    whole = format_conversations(table).first().formatted
+    assert "".join(one.formatted for one in segments) == whole
 
 
 def test_job_is_native_with_one_shuffle_and_takes_an_empty_table(spark, tiny_dir):

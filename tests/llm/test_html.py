@@ -24,6 +24,7 @@ SECOND = "The second paragraph goes on about the same matter, and at similar len
 ASIDE = "This remark also reads like a sentence, though it is no part of the article."
 BODY, TEXT = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{at}">Link {at}</a>' for at in range(6))
+SOUP = [*'<>/&#;![- "x0', "p", "div", "<article>", "<h1>", "</b>", "<b>"]
 
 CASES = {
     None: "",
@@ -105,7 +106,7 @@ def test_cut_is_minimal(terminals, edges):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&#;![- \"x0", "p", "div", "<article>", "<h1>", "</b>", "<b>"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_can_be_split(pieces):
     assert all(text == " ".join(text.split()) != "" for text, *_ in split_blocks("".join(pieces)))
 

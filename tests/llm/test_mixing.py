@@ -29,7 +29,7 @@ def one_block_each(spark, **sizes):
 def plain_order(quotas):
     weights, done, order = [Fraction(q, sum(quotas)) for q in quotas], [0] * len(quotas), []
     for slot in range(sum(quotas)):
-        released = [at for at, weight in enumerate(weights) if math.floor(done[at] / weight) <= slot]
+        released = [at for at, weight in enumerate(weights) if done[at] // weight <= slot]
         order.append(min(released, key=lambda at: math.ceil((done[at] + 1) / weights[at])))
         done[order[-1]] += 1
     return order

@@ -90,7 +90,7 @@ def test_model_matches_the_textbook_whether_broadcast_or_joined(spark, texts):
 
 def test_bands_keep_clean_text_and_reject_both_extremes(spark, sample_dir, sample_docs):
     random = Random(0)
-    french = next(doc["text"] for doc in sample_docs if doc["lang"] == "fr" and doc["n_chars"] > 900)
+    french = next(d["text"] for d in sample_docs if d["lang"] == "fr" and d["n_chars"] > 900)
     # Made up: gibberish, text under the wrong language, and a form letter sent many times.
     gibberish, form = (
         " ".join("".join(random.choices("abcdefghijklmnop", k=6)) for _ in range(90))
