@@ -33,11 +33,13 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable[..., DataFrame]
     command.set_defaults(job=job)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS
+) -> None:
     """Run one job and show the first rows of its result."""
     parser = argparse.ArgumentParser(prog="starsieve", description=main.__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         _add_job(commands, job)
     options = vars(parser.parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("save_result")

@@ -83,12 +83,12 @@ class NodeHistograms:
         if draws is not None:
             times = gather(draws, gather(pairs, live))
             amounts = tuple(amount * times for amount in amounts)
+        width = n_features if self.candidates is None else self.candidates.shape[1]
         if self.candidates is None:
             bins = shard.bins.take(row, axis=0)
         else:
-            features = self.candidates.take(slot, axis=0)
-            bins = gather(shard.bins, (row * n_features).repeat(features.shape[1]) + features.ravel())
-        width = n_features if self.candidates is None else self.candidates.shape[1]
+            features = self.candidates.take(slot, axis=0).ravel()
+            bins = gather(shard.bins, (row * n_features).repeat(width) + features)
         first_cells = np.arange(len(self.nodes) * width).reshape(-1, width) << BIN_BITS
         cells = first_cells.take(slot, axis=0)
         cells += bins.reshape(cells.shape)

@@ -71,7 +71,7 @@ class Statistic(Protocol):
         """One shard's part of the sum. Adding parts must be exact."""
 
 
-def _to_block(rows: Sequence[Row], names: Sequence[str], binnings: Mapping[Split, Binning]) -> Block:
+def _to_block(rows: list[Row], names: Sequence[str], binnings: Mapping[Split, Binning]) -> Block:
     key, label, trains, *columns = zip(*rows, strict=True)
     key, label = np.array(key, np.int64).view(np.uint64), np.array(label) == 1
     values = dict(zip(names, np.array(columns, float), strict=True))
@@ -159,7 +159,7 @@ class Shards:
             self._steps[split].append(step)
 
     def _pending_steps(self) -> Mapping[Split, Sequence[Step]]:
-        """The steps that the next pass must apply. Once there are several, they are stored instead."""
+        """The steps for the next pass to apply. Once there are several, they are stored."""
         steps = self._steps
         if max(map(len, steps.values())) >= STEPS_PER_CACHE:
             self._blocks = self._blocks.map(

@@ -90,7 +90,8 @@ def failed_request_causes(
     """
     folder = output_folder(spark, output_dir, "failed_request_causes")
     models = read_models(spark, data_dir).served()
-    failed = materialize(scoring.failures(validated_requests(spark, data_dir, list(models)), models))
+    validated = validated_requests(spark, data_dir, list(models))
+    failed = materialize(scoring.failures(validated, models))
     detail = F.struct("position", "cause", "names", "message").alias("detail")
     write_json_lines(failed.select("request_id", "status", detail), f"{folder}/errors.json")
     return failed

@@ -48,8 +48,10 @@ ODD_BODIES = [
     '{"data":[{"fpflag_nt":-1,"fpflag_ec":1}]}',
     '{"features":{"\\u0073nr":7,"":3,"SNR":-7,"é":7},"data":[{"\\ud83d\\ude00":2,"\\uffee":-2}]}',
     *('{"features":{},"data":[]}]', '{"features":{},"data":[]},{}', '{"features":{},"data":[]},"'),
-    '{"features":{"b":"1.0d","a":"0x10","snr":"5.","c":"yes"},"data":[{},{"z":"","y":"1f"},{"a":[]}]}',
-    '{"features":{"snr":"\\u000b.5e1\\f","\\\\ud800":1E+2},"data":[{"snr":0.30000000000000004441}]}',
+    '{"features":{"b":"1.0d","a":"0x10","snr":"5.","c":"yes"}}',
+    '{"data":[{},{"z":"","y":"1f"},{"a":[]}]}',
+    '{"features":{"snr":"\\u000b.5e1\\f","\\\\ud800":1E+2}}',
+    '{"data":[{"snr":0.30000000000000004441}]}',
     '{"features":"{}","data":["{}"]}',
     '{"features":{},"data":[],"model_name":true}',
     '{"features":{},"data":[],"deep":' + "[" * 900 + "]" * 900 + "}",

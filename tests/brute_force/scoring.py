@@ -509,7 +509,8 @@ def failed_request_causes(folder):
     for request in requests(folder):
         cause = request["verdict"]
         if cause == "unknown_model":
-            yield failure(request, 0, 400, cause, message=f"Model {request['model_name']} not found")
+            message = f"Model {request['model_name']} not found"
+            yield failure(request, 0, 400, cause, message=message)
         elif cause == "bad_value":
             call = json.loads(request["body"])
             sent = [call["features"]] if request["endpoint"] == "single" else call["data"]
@@ -522,8 +523,9 @@ def failed_request_causes(folder):
         if p is None:
             read = (one["name"] for one in models(folder)[request["model_name"]]["features"])
             names = sorted(name for name in read if math.isinf(record.get(name, 0)))
-            status, ending = (500, "") if request["endpoint"] == "single" else (200, " for this entry")
-            message = f"Prediction failed{ending}"
+            status, message = 200, "Prediction failed for this entry"
+            if request["endpoint"] == "single":
+                status, message = 500, "Prediction failed"
             yield failure(request, key["position"], status, "unscorable", names, message)
 
 
@@ -534,13 +536,14 @@ def feature_absence_impact(folder):
         for feature in FEATURES:
             pairs = [(row, p, probability(folder, name, row | {feature: None})) for row, p in rows]
             calls = [((p > 0.5) == row["label"], (q > 0.5) == row["label"]) for row, p, q in pairs]
+            shift = sum(abs(p - q) for _, p, q in pairs)
             impacts.append(
                 {
                     "model_name": name,
                     "feature": feature,
                     "n_rows": len(rows),
                     "n_present": len(finite(row[feature] for row, _ in rows)),
-                    "mean_shift": sum(abs(p - q) for _, p, q in pairs) / len(rows) if rows else None,
+                    "mean_shift": shift / len(rows) if rows else None,
                     "spoiled": calls.count((True, False)),
                     "mended": calls.count((False, True)),
                 }

@@ -169,7 +169,7 @@ def test_gradient_boosting_is_newton_boosting(spark):
 
 def best_gain(columns, edges, mask, a, b, cost, is_allowed):
     """The highest gain of any split of the masked rows, over all features and all bin edges."""
-    low = np.vstack([values[mask] <= cuts[:, None] for values, cuts in zip(columns.values(), edges)])
+    low = np.vstack([one[mask] <= cuts[:, None] for one, cuts in zip(columns.values(), edges)])
     sides = [(side @ a[mask], side @ b[mask]) for side in (low, ~low)]
     gains = cost(a[mask].sum(), b[mask].sum()) - cost(*sides[0]) - cost(*sides[1])
     return gains.max(initial=0, where=is_allowed(*sides[0]) & is_allowed(*sides[1]))
@@ -238,7 +238,8 @@ def test_each_adaboost_tree_is_greedy_for_the_weights_of_its_round(spark, tiny_d
 
 
 def test_inner_folds_of_every_stack_are_stratified(spark):
-    rows = spark.range(503).selectExpr("id AS key", "int(id % 7 < 2) AS label", "id % 11 % 3 AS fold")
+    columns = ("id AS key", "int(id % 7 < 2) AS label", "id % 11 % 3 AS fold")
+    rows = spark.range(503).selectExpr(*columns)
     dealt = rows_of(with_inner_folds(rows, [-1, 0, 1, 2]))
     for fold in (-1, 0, 1, 2):
         for _, own in grouped([row for row in dealt if row["fold"] != fold], "label"):

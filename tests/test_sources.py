@@ -143,7 +143,8 @@ def test_one_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path):
     (tmp_path / "plain.csv").write_text(lines)
     (tmp_path / "spanning.csv").write_text(lines + '3000,0,"two\nlines"\n')
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        plain, spanning = (read_csv_table(spark, f"{tmp_path}/{n}.csv") for n in ("plain", "spanning"))
+        plain = read_csv_table(spark, f"{tmp_path}/plain.csv")
+        spanning = read_csv_table(spark, f"{tmp_path}/spanning.csv")
         assert plain.rdd.getNumPartitions() > 3 and plain.count() == 3000
         assert spanning.count() == 3001 and spanning.tail(1)[0].note == "two\nlines"
 

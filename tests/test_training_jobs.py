@@ -128,7 +128,8 @@ def test_each_mission_is_trained_on_its_own_numeric_columns(sample_dir, outcomes
     for mission in MISSIONS:
         kept = {row["row_no"] for row in survivors if row["mission"] == mission}
         raw = [r for r in table(sample_dir, f"{mission.lower()}_catalog") if r["row_no"] in kept]
-        values = {name: [number(r[name]) for r in raw if r[name] not in gaps] for name in [*raw[0]][1:]}
+        _, *names = raw[0]
+        values = {name: [number(r[name]) for r in raw if r[name] not in gaps] for name in names}
         numeric = [
             name
             for name, own in values.items()

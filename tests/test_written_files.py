@@ -256,9 +256,9 @@ def test_a_long_batch_is_spread_for_scoring_and_written_as_one_list(spark, tiny_
 
 
 def test_error_responses_give_each_failure(spark, awkward_dir, tmp_path):
-    rows = rows_of(serving.failed_request_causes(spark, awkward_dir, str(tmp_path)).drop("endpoint"))
+    failed = serving.failed_request_causes(spark, awkward_dir, str(tmp_path))
     written = [line.pop("detail") | line for line in json_lines(tmp_path / "errors.json")]
-    assert_same_rows(written, rows, ["request_id", "position"])
+    assert_same_rows(written, rows_of(failed.drop("endpoint")), ["request_id", "position"])
 
 
 def test_three_class_importances_sum_to_one(spark, tiny_dir, tmp_path):
