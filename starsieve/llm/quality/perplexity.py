@@ -42,7 +42,8 @@ class QualityRules:
     The basic rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` lie in
     repeated windows. A language's band reaches ``below`` and ``above`` interquartile ranges beyond
     the quartiles of its log perplexities. The range counts as at least ``min_spread`` bits per
-    byte, so that a language of few or very similar documents does not get a band of no width.
+    byte. Among very similar documents, one foreign line or one long number would otherwise be
+    enough to put a sound text out of the band.
 
     A model of the corpus finds nothing surprising in symbol spam that is common in that corpus, so
     a text within its band must also keep to ``max_symbols_per_word``.
@@ -51,8 +52,8 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     below: float = 3.0
-    above: float = 3.0
-    min_spread: float = 0.05
+    above: float = 5.0
+    min_spread: float = 0.3
     max_symbols_per_word: float = 0.1
 
 
