@@ -100,7 +100,7 @@ class Shards:
     def __init__(self, spark: SparkSession, blocks: RDD, binnings: Mapping[Split, Binning]) -> None:
         self.binnings = binnings
         self._spark, self._blocks = spark, blocks
-        self._depth = max(math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)), 1)
+        self._depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), FAN_IN))
         self._steps: dict[Split, list[Step]] = {split: [] for split in binnings}
         self._caches = 0
         self._cached: list[RDD] = []

@@ -1,27 +1,20 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import pytest
 
-from starsieve.session import build_session
+from starsieve.plans.training import refit_and_register_models
 from tests.awkward_tables import write_awkward_tables
+from tests.sessions import run_job, start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # Not UTC, so that a job that leans on the session's time zone is caught.
-            "spark.sql.session.timeZone": "Asia/Kolkata",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session(tmp_path_factory.mktemp("shared"))
     yield session
     session.stop()
 
@@ -46,3 +39,27 @@ def awkward_dir(tmp_path_factory, tiny_dir) -> str:
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def trainings(request, sample_dir, awkward_dir, tmp_path_factory):
+    """Futures of the rows and the output folder of each training ``job`` that a test asks for.
+
+    Boosting mostly waits between its thousands of short passes. So these jobs run side by side in
+    processes of their own, while the other tests go on.
+    """
+    tests = [item for item in request.session.items if "trainings" in item.fixturenames]
+    shared_dir, futures = tmp_path_factory.mktemp("shared"), {}
+    with ProcessPoolExecutor(4, get_context("spawn")) as pool:
+        for job in (item.callspec.params["job"] for item in tests):
+            tables = awkward_dir if job is refit_and_register_models else sample_dir
+            output_dir = tmp_path_factory.mktemp(job.__name__)
+            futures[job] = pool.submit(run_job, job, tables, shared_dir, output_dir)
+        yield futures
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_trainings_early(request):
+    if any("trainings" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("trainings")

@@ -6,7 +6,6 @@ import csv
 import json
 import math
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -34,24 +33,6 @@ def assert_is_cross_validation(rows, folder, n_folds):
     assert all(row["oof_pred"] == (row["oof_score"] > 0.5) for row in rows)
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, sample_dir, awkward_dir, tmp_path_factory):
-    """Futures of each selected job's rows and output folder.
-
-    Boosting mostly waits between its thousands of short passes, so the jobs run side by side.
-    """
-
-    def run(job, folder):
-        data_dir = awkward_dir if job is training.refit_and_register_models else sample_dir
-        output = [str(folder)] if "output_dir" in job.__annotations__ else []
-        return rows_of(job(spark, data_dir, *output)), folder
-
-    tests = [item for item in request.session.items if item.module is request.module]
-    selected = [item.callspec.params["job"] for item in tests if "job" in item.fixturenames]
-    with ThreadPoolExecutor(len(selected)) as pool:
-        yield {job: pool.submit(run, job, tmp_path_factory.mktemp("job")) for job in selected}
-
-
 @pytest.mark.parametrize(
     ("job", "kind", "n_folds", "n_trees", "least_auc"),
     [
@@ -61,8 +42,8 @@ def outcomes(request, spark, sample_dir, awkward_dir, tmp_path_factory):
         (training.train_extra_trees, "extra_trees", 5, 200, 0.90),
     ],
 )
-def test_training_job(spark, sample_dir, outcomes, job, kind, n_folds, n_trees, least_auc):
-    rows, output = outcomes[job].result()
+def test_training_job(spark, sample_dir, trainings, job, kind, n_folds, n_trees, least_auc):
+    rows, output = trainings[job].result()
     assert_is_cross_validation(rows, sample_dir, n_folds)
     assert auc_of(rows) >= least_auc
     assert -np.mean([np.log(abs(1 - row["label"] - row["oof_score"])) for row in rows]) < np.log(2)
@@ -82,8 +63,8 @@ def test_training_job(spark, sample_dir, outcomes, job, kind, n_folds, n_trees,
 
 
 @pytest.mark.parametrize("job", [training.train_stacking])
-def test_stack_is_logistic_in_its_members(spark, sample_dir, outcomes, job):
-    rows, output = outcomes[job].result()
+def test_stack_is_logistic_in_its_members(spark, sample_dir, trainings, job):
+    rows, output = trainings[job].result()
     assert_is_cross_validation(rows, sample_dir, 5)
     members = ["boosted_score", "forest_score", "adaboost_score", "extra_score"]
     assert auc_of(rows) >= max(0.91, min(auc_of(rows, member) for member in members))
@@ -96,8 +77,8 @@ def test_stack_is_logistic_in_its_members(spark, sample_dir, outcomes, job):
 
 
 @pytest.mark.parametrize("job", [training.refit_and_register_models])
-def test_registered_models_score_like_the_fitted_ones(awkward_dir, outcomes, job):
-    rows, output = outcomes[job].result()
+def test_registered_models_score_like_the_fitted_ones(awkward_dir, trainings, job):
+    rows, output = trainings[job].result()
     labelled = preparation.labelled(awkward_dir)
     expected = [
         {
@@ -120,8 +101,8 @@ def test_registered_models_score_like_the_fitted_ones(awkward_dir, outcomes, job
 
 
 @pytest.mark.parametrize("job", [training.train_on_numeric_columns])
-def test_each_mission_is_trained_on_its_own_numeric_columns(sample_dir, outcomes, job):
-    rows, output = outcomes[job].result()
+def test_each_mission_is_trained_on_its_own_numeric_columns(sample_dir, trainings, job):
+    rows, output = trainings[job].result()
     survivors, key = catalogs.survivors(sample_dir), ["mission", "object_id"]
     assert_same_rows(*([only(row, *key, "label") for row in one] for one in (rows, survivors)), key)
     gaps = {None, "", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"}
@@ -141,8 +122,8 @@ def test_each_mission_is_trained_on_its_own_numeric_columns(sample_dir, outcomes
 
 
 @pytest.mark.parametrize("job", [studies.boosting_loss_curve])
-def test_loss_curve_falls_and_marks_the_best_round(outcomes, job):
-    curve = sorted(outcomes[job].result()[0], key=lambda point: point["round_no"])
+def test_loss_curve_falls_and_marks_the_best_round(trainings, job):
+    curve = sorted(trainings[job].result()[0], key=lambda point: point["round_no"])
     assert [point["round_no"] for point in curve] == list(range(1, 801))
     assert 0 < curve[-1]["train_loss"] < curve[0]["train_loss"] / 2
     best = min(curve, key=lambda point: point["validation_loss"])
@@ -151,8 +132,8 @@ def test_loss_curve_falls_and_marks_the_best_round(outcomes, job):
 
 
 @pytest.mark.parametrize("job", [studies.compare_trained_models])
-def test_comparison_follows_from_the_stored_predictions(sample_dir, outcomes, job):
-    rows, output = outcomes[job].result()
+def test_comparison_follows_from_the_stored_predictions(sample_dir, trainings, job):
+    rows, output = trainings[job].result()
     labels = [row["label"] for row in preparation.labelled(sample_dir)]
     sizes = {"positives": labels.count(1), "negatives": labels.count(0)}
     kinds = [
@@ -191,8 +172,8 @@ def test_unlabelled_objects_get_verdicts_that_agree_with_the_archive(spark, samp
 
 
 @pytest.mark.parametrize("job", [serving.score_requests_trained_models])
-def test_calls_are_answered_by_the_saved_model_they_name(sample_dir, outcomes, job):
-    rows, output = outcomes[job].result()
+def test_calls_are_answered_by_the_saved_model_they_name(sample_dir, trainings, job):
+    rows, output = trainings[job].result()
     expected, scores = [], {}
     for key, request, record, _ in scoring.answers(sample_dir):
         name = request["model_name"]
