@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.text import quoted
-from starsieve.llm.arrays import list_lengths, list_values, owners_of, to_lists
+from starsieve.llm.arrays import list_lengths, list_values, to_lists
 from starsieve.llm.dedup.components import connected_components, unite
 from starsieve.llm.dedup.projection_forest import ProjectionForest
 from starsieve.llm.frames import bounded_sample
@@ -38,13 +38,16 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
+def _units(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length that occurs, the places of its vectors and their unit vectors."""
     lengths = list_lengths(vectors)
     for length in np.unique(lengths):
         places = np.flatnonzero(lengths == length)
-        rows = _matrix(vectors.take(places))
-        yield places, rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        yield places, _units(_matrix(vectors.take(places)))
 
 
 def _clique_centres(sample: pa.Array, threshold: float) -> list[np.ndarray]:
@@ -91,7 +94,7 @@ def _tiles(routed: DataFrame, slice_size: int) -> DataFrame:
 
     A leaf's largest clique gets slices of its own, which are not paired with each other.
     """
-    members = routed.withColumn("leaf", F.explode("leaves"))
+    members = routed.withColumn("leaf", F.explode("leaves")).drop("leaves")
     crowded = materialize(
         members.groupBy("leaf", "clique")
         .agg(F.expr("count(*) AS size"), F.expr(f"count_if(clique != {_NO_CLIQUE}) AS bound"))
@@ -116,8 +119,7 @@ def _tiles(routed: DataFrame, slice_size: int) -> DataFrame:
                 AS partner""",
         )
         .selectExpr(
-            *routed.columns,
-            "leaf",
+            *members.columns,
             "slice",
             "least(slice, partner) AS low",
             "greatest(slice, partner) AS high",
@@ -125,23 +127,29 @@ def _tiles(routed: DataFrame, slice_size: int) -> DataFrame:
     )
 
 
-def _met_before(leaves: pa.ChunkedArray, leaf: int, left: np.ndarray, right: np.ndarray):
-    """For each pair of a ``left`` and a ``right`` row, whether both reach a lower leaf too."""
-    leaves = leaves.take(np.concatenate([left, right]))
-    reached, rows = list_values(leaves), owners_of(list_lengths(leaves))
+def _met_before(
+    forest: ProjectionForest, leaf: int, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """For each pair of a ``left`` and a ``right`` vector, whether both reach a lower leaf too.
+
+    Routing these few vectors again is cheaper than shuffling every vector's list of leaves.
+    """
+    rows, reached = forest.route(_units(np.vstack([left, right])))
     names, columns = np.unique(reached[reached < leaf], return_inverse=True)
     rows = rows[reached < leaf]
     met = np.zeros((len(left), len(right)), bool)
     for start in range(0, len(names), _LEAVES_AT_ONCE):
         chosen = (columns >= start) & (columns < start + _LEAVES_AT_ONCE)
-        member = np.zeros((len(leaves), min(_LEAVES_AT_ONCE, len(names))), np.float32)
+        member = np.zeros((len(left) + len(right), min(_LEAVES_AT_ONCE, len(names))), np.float32)
         member[rows[chosen], columns[chosen] - start] = 1
         met |= member[: len(left)] @ member[len(left) :].T > 0
     return met
 
 
-def _verify(tile: pa.Table, threshold: float) -> pa.Table:
+def _verify(tile: pa.Table, forest: ProjectionForest, threshold: float) -> pa.Table:
     """Per vector with links that first show in this tile: their number, and its local root."""
+    # Sorted so that a root is the smallest id, and links point away from the many to the few.
+    tile = tile.sort_by("vec_id")
     leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
     ids, cliques, slices = (tile[name].to_numpy() for name in ("vec_id", "clique", "slice"))
     left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
@@ -154,7 +162,7 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
         linked = np.triu(linked, 1)
     has_left, has_right = linked.any(axis=1), linked.any(axis=0)
     left, right, linked = left[has_left], right[has_right], linked[has_left][:, has_right]
-    first, second = np.nonzero(linked & ~_met_before(tile["leaves"], leaf, left, right))
+    first, second = np.nonzero(linked & ~_met_before(forest, leaf, rows[left], rows[right]))
     first, second = left[first], right[second]
     counts = np.bincount(np.concatenate([first, second]), minlength=len(ids))
     roots = unite(np.arange(len(ids)), first, second)
@@ -199,7 +207,7 @@ def embedding_groups(
     routed = materialize(_route(usable, forest, _clique_centres(sample, threshold), threshold))
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, threshold)
+        return _verify(tile, forest, threshold)
 
     compared = (
         _tiles(routed, slice_size)

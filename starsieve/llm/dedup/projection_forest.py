@@ -9,16 +9,30 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
 from starsieve.llm.arrays import scramble
 
 _DIRECTIONS = 1024
+_GRID = 2.0**-16
 _MIN_DEPTH = 2
 _MIN_TREES = 8
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _GRID) * _GRID
+
+
+@lru_cache(maxsize=4)
+def _random_choices(seed: int, width: int, trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """The directions that nodes choose among, and the name of each tree's root."""
+    random = np.random.default_rng([seed, width])
+    directions = _on_grid(random.standard_normal((width, _DIRECTIONS)))
+    return directions, random.integers(1 << 63, size=trees, dtype=np.uint64)
+
+
 def separation_chance(cosine: float, spill: float) -> float:
     """The chance that one split leaves a pair of this cosine with no side in common.
 
@@ -53,14 +67,13 @@ class ProjectionForest:
     def route(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a row of ``units`` and a leaf that it reaches, as two arrays.
 
-        Vectors of different lengths never share a leaf.
+        Vectors of different lengths never share a leaf. Projections are rounded so that they add up
+        exactly, and a vector reaches the same leaves whichever others it is routed with.
         """
         count, width = units.shape
-        random = np.random.default_rng([self.seed, width])
-        directions = random.standard_normal((width, _DIRECTIONS), np.float32)
-        projections = units.astype(np.float32) @ directions
-        rows = np.repeat(np.arange(count), self.trees)
-        nodes = np.tile(random.integers(1 << 63, size=self.trees, dtype=np.uint64), count)
+        directions, roots = _random_choices(self.seed, width, self.trees)
+        projections = _on_grid(units) @ directions
+        rows, nodes = np.repeat(np.arange(count), self.trees), np.tile(roots, count)
         for _ in range(self.depth):
             heights = projections[rows, nodes % _DIRECTIONS]
             low, high = heights <= self.spill, heights > -self.spill
