@@ -118,7 +118,8 @@ def group_fingerprints(
     """
 
     def search(cell: pa.Table) -> pa.Table:
-        roots = np.arange(cell.num_rows)
+        # Sorted so that a root is the smallest id, and links point away from the many to the few.
+        cell, roots = cell.sort_by("node"), np.arange(cell.num_rows)
         for left, right in GrayIndex(cell["fingerprint"].to_numpy()).close_pairs(max_distance):
             roots = unite(roots, left, right)
         return star_links(cell["node"].to_numpy(), roots)
