@@ -1,4 +1,8 @@
-"""The training jobs at their full sizes, judged by held-out quality and by what they write."""
+"""The training jobs, judged by held-out quality and by what they write.
+
+The four with hundreds of rounds of gradient boosting take many minutes each. They run a twentieth
+of their rounds unless pytest is given ``--full-boosting``.
+"""
 
 from __future__ import annotations
 
@@ -42,7 +46,9 @@ def assert_is_cross_validation(rows, folder, n_folds):
         (training.train_extra_trees, "extra_trees", 5, 200, 0.90),
     ],
 )
-def test_training_job(spark, sample_dir, trainings, job, kind, n_folds, n_trees, least_auc):
+def test_training_job(
+    spark, sample_dir, trainings, round_divisor, job, kind, n_folds, n_trees, least_auc
+):
     rows, output = trainings[job].result()
     assert_is_cross_validation(rows, sample_dir, n_folds)
     assert auc_of(rows) >= least_auc
@@ -55,15 +61,16 @@ def test_training_job(spark, sample_dir, trainings, job, kind, n_folds, n_trees,
     assert sum(len(list(csv.DictReader(p.read_text().splitlines()))) for p in parts) == len(rows)
 
     registry = ModelRegistry(spark, str(output / "models"))
-    assert registry.load(kind)[kind].n_trees == n_trees
     if kind == "boosted_trees":
+        n_trees //= round_divisor
         assert 30 * n_trees <= (registry.load(kind)[kind].trees.feature < 0).sum() <= 31 * n_trees
+    assert registry.load(kind)[kind].n_trees == n_trees
     wanted = {"model_name": kind, "n_rows": len(rows), "n_splits": n_folds, "random_state": 42}
     assert only(registry.metadata(kind), *wanted) == wanted
 
 
 @pytest.mark.parametrize("job", [training.train_stacking])
-def test_stack_is_logistic_in_its_members(spark, sample_dir, trainings, job):
+def test_stack_is_logistic_in_its_members(spark, sample_dir, trainings, round_divisor, job):
     rows, output = trainings[job].result()
     assert_is_cross_validation(rows, sample_dir, 5)
     members = ["boosted_score", "forest_score", "adaboost_score", "extra_score"]
@@ -73,7 +80,8 @@ def test_stack_is_logistic_in_its_members(spark, sample_dir, trainings, job):
         log_odds = np.array([np.log(row["oof_score"] / (1 - row["oof_score"])) for row in own])
         assert inputs @ np.linalg.lstsq(inputs, log_odds)[0] == pytest.approx(log_odds, abs=1e-8)
     stack = ModelRegistry(spark, str(output / "models")).load("stacking")["stacking"]
-    assert [base.model.n_trees for base in stack.bases] == [500, 300, 200, 200]
+    sizes = [500 // round_divisor, 300, 200 // round_divisor, 200]
+    assert [base.model.n_trees for base in stack.bases] == sizes
 
 
 @pytest.mark.parametrize("job", [training.refit_and_register_models])
