@@ -130,9 +130,9 @@ def test_each_mission_is_trained_on_its_own_numeric_columns(sample_dir, training
 
 
 @pytest.mark.parametrize("job", [studies.boosting_loss_curve])
-def test_loss_curve_falls_and_marks_the_best_round(trainings, job):
+def test_loss_curve_falls_and_marks_the_best_round(trainings, round_divisor, job):
     curve = sorted(trainings[job].result()[0], key=lambda point: point["round_no"])
-    assert [point["round_no"] for point in curve] == list(range(1, 801))
+    assert [point["round_no"] for point in curve] == list(range(1, 800 // round_divisor + 1))
     assert 0 < curve[-1]["train_loss"] < curve[0]["train_loss"] / 2
     best = min(curve, key=lambda point: point["validation_loss"])
     assert [point for point in curve if point["best"]] == [best]
