@@ -131,3 +131,29 @@ def pack_sequences(
         f"substring(token_bytes, start * {ID_BYTES} + 1, length * {ID_BYTES}) AS token_bytes",
         f"IF(offset + length = filled AND bit_count(filled) > 1, {window} - filled, 0) AS padding",
     )
+
+
+def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
+    """Join the pieces of ``pack_sequences`` into the rows that a training loop reads.
+
+    Per ``sequence_id``: ``token_bytes``, with ``pad_id`` after the first ``n_tokens`` ids, and the
+    ``doc_ids`` and ``offsets`` of its pieces, by which attention can be kept within a document. A
+    group never holds more than one window. No pieces give no sequences.
+    """
+    pad = pad_id.to_bytes(ID_BYTES, "little").hex()
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(
+            F.expr("listagg(token_bytes) WITHIN GROUP (ORDER BY offset) AS content"),
+            F.expr("sort_array(collect_list(struct(offset, doc_id))) AS starts"),
+            F.expr("sum(length) AS n_tokens"),
+            F.expr("int(sum(padding)) AS padding"),
+        )
+        .selectExpr(
+            "sequence_id",
+            f"concat(content, unhex(repeat('{pad}', padding))) AS token_bytes",
+            "n_tokens",
+            "starts.doc_id AS doc_ids",
+            "starts.offset AS offsets",
+        )
+    )

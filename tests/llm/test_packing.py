@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from starsieve.llm import jobs
 from starsieve.llm.packing import tokens
 from starsieve.llm.packing.cuts import CutCosts, cheapest_cuts
-from starsieve.llm.packing.sequences import pack_sequences
+from starsieve.llm.packing.sequences import assemble_sequences, pack_sequences
 from starsieve.workspace import local_frame
 from tests.llm.tables import ODD_TEXTS, document_frame, with_clashing_columns
 
@@ -66,6 +66,19 @@ def test_result_does_not_depend_on_partitioning(spark, texts):
     assert unpacked(b"".join(piece.token_bytes for piece in one)) == sum(plain_ids(texts[:60]), [])
 
 
+def test_assembled_sequences_are_padded_and_give_the_documents_back(spark, texts):
+    own, pad_id = [*texts[:20], None, ""], 70_000
+    pieces = pack_sequences(document_frame(spark, own), jobs.default_tokenizer(), 2, 96)
+    documents = [[] for _ in own]
+    for sequence in assemble_sequences(pieces, pad_id).orderBy("sequence_id").collect():
+        ids, filled = unpacked(sequence.token_bytes), sequence.n_tokens
+        assert ids[filled:] == [pad_id] * (0 if filled.bit_count() == 1 else 96 - filled)
+        for doc_id, (start, stop) in zip(sequence.doc_ids, pairwise([*sequence.offsets, filled])):
+            documents[doc_id] += ids[start:stop]
+    assert documents == plain_ids(own)
+    assert assemble_sequences(pieces.limit(0), pad_id).collect() == []
+
+
 def test_order_ties_null_ids_and_repeated_rows(spark):
     rows = [(1, "last", 2), (2, "twice", 1), (2, "twice", 1), (None, "no id", 1), (3, None, None)]
     docs = local_frame(spark, rows, "doc_id long, text string, turn int")
