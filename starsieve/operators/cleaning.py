@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import double_literal, finite_or_null
-from starsieve.ml.preprocessing import NumericPreprocessorModel
 from starsieve.operators.audits import SPARSE_SHARE
 from starsieve.operators.folds import with_shuffled_rank
-from starsieve.operators.reshape import melt
-from starsieve.operators.training_table import feature_summary
-from starsieve.schema import OBJECT_KEY
+from starsieve.operators.quantiles import column_medians
+from starsieve.operators.reshape import finite_cells, melt
+from starsieve.schema import FEATURES, OBJECT_KEY
 from starsieve.workspace import collect_bounded
 
 
@@ -28,35 +27,54 @@ class CleaningRecipe:
     dropped: dict[str, str]
 
 
-def learn_recipe(unified: DataFrame) -> CleaningRecipe:
-    """Drop features that are nearly empty, constant or copies; fill and standardise the others."""
-    summary = collect_bounded(feature_summary(unified)).sort_by("column_no").to_pylist()
-    filler = NumericPreprocessorModel.from_summary(summary, "median")
-    names = filler.getInputCols()
-    cells = melt(filler.transform(unified), ["xxhash64(mission, object_id) AS object"], names)
-    moments = cells.groupBy("column_no").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("avg(value) AS mean"),
-        F.expr("stddev_pop(value) AS scale"),
-        F.expr("bit_xor(xxhash64(object, value)) AS content"),
+def _filled_summary(unified: DataFrame) -> DataFrame:
+    """What each feature with a finite value will be like once its median fills the gaps.
+
+    This follows from the finite values and the number of gaps, so the filled table is never read.
+    So does ``content``, a hash of which object has which value, since AND distributes over XOR.
+    """
+    known = (
+        melt(unified, ["xxhash64(mission, object_id) AS object"], FEATURES)
+        .withColumn("value", F.expr(finite_or_null("value")))
+        .groupBy("column_no")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(value IS NULL) AS n_gaps"),
+            F.expr("min(value) = max(value) AS is_constant"),
+            F.expr("avg(value) AS known_mean"),
+            F.expr("var_pop(value) AS known_variance"),
+            F.expr("bit_xor(nvl2(value, object & xxhash64(value), 0)) AS known_content"),
+            F.expr("bit_xor(nvl2(value, 0, object)) AS gap_objects"),
+        )
     )
-    filled = {names[row["column_no"]]: row for row in collect_bounded(moments).to_pylist()}
+    medians = column_medians(finite_cells(unified, [], FEATURES))
+    share, shift = "n_gaps / n_rows", "(median - known_mean)"
+    return known.join(medians, "column_no").selectExpr(
+        "column_no",
+        "is_constant",
+        f"n_gaps > {double_literal(SPARSE_SHARE)} * n_rows AS is_sparse",
+        "median AS fill",
+        f"known_mean + {share} * {shift} AS mean",
+        f"sqrt((1 - {share}) * (known_variance + {share} * {shift} * {shift})) AS scale",
+        "known_content ^ (gap_objects & xxhash64(median)) AS content",
+    )
+
 
+def learn_recipe(unified: DataFrame) -> CleaningRecipe:
+    """Drop features that are nearly empty, constant or copies; fill and standardise the others."""
+    summary = collect_bounded(_filled_summary(unified)).to_pylist()
+    filled = {FEATURES[row["column_no"]]: row for row in summary}
     recipe, first_with_content = CleaningRecipe({}, {}), {}
-    for row in summary:
-        name, own = row["feature"], filled.get(row["feature"])
-        if not own or own["n_rows"] - row["n_finite"] > SPARSE_SHARE * own["n_rows"]:
+    for name in FEATURES:
+        own = filled.get(name)
+        if not own or own["is_sparse"]:
             recipe.dropped[name] = f"more than {SPARSE_SHARE:.0%} missing"
-        elif row["min_value"] == row["max_value"] or not own["scale"]:
+        elif own["is_constant"] or not own["scale"]:
             recipe.dropped[name] = "constant"
         elif (original := first_with_content.setdefault(own["content"], name)) != name:
             recipe.dropped[name] = f"copy of {original}"
         else:
-            recipe.kept[name] = {
-                "fill": row["median_value"],
-                "mean": own["mean"],
-                "scale": own["scale"],
-            }
+            recipe.kept[name] = {key: own[key] for key in ("fill", "mean", "scale")}
     return recipe
 
 

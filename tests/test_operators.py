@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import statistics
 from collections import Counter
 from unittest.mock import Mock
 
@@ -199,6 +200,20 @@ def test_cleaning_drops_sparse_constant_and_copied_features(spark):
     assert (recipe.dropped["dur_h"], recipe.dropped["impact"]) == ("copy of period_d", "constant")
 
 
+def test_cleaning_describes_features_as_they_are_after_filling(spark):
+    values = dict.fromkeys(FEATURES, "NULL") | {
+        "dur_h": "IF(id < 90, IF(id < 30, id, 50), IF(id < 95, double('inf'), NULL))",
+        "depth_ppm": "IF(id < 30, 29 - id, 50)",
+        "impact": "IF(id < 30, id, 50)",
+    }
+    features = (f"double({value}) AS {name}" for name, value in values.items())
+    recipe = learn_recipe(spark.range(100).selectExpr("'K2' mission", "id object_id", *features))
+    filled = [*range(30), *[50] * 70]
+    expected = {"fill": 50, "mean": statistics.mean(filled), "scale": statistics.pstdev(filled)}
+    assert recipe.kept == dict.fromkeys(["dur_h", "depth_ppm"], pytest.approx(expected))
+    assert recipe.dropped["impact"] == "copy of dur_h"
+
+
 def test_areas_of_a_worked_example(spark):
     pairs = [(0.9, 1), (0.9, 0), (0.8, 1), (0.7, 0), (0.6, 1), (0.6, 0), (0.2, 0)]
     areas = curves.areas(local_frame(spark, pairs, "score double, label int"), []).first()
