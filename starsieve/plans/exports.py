@@ -163,9 +163,11 @@ class UnifiedStore:
         origin = ("timestamp(NULL) AS exported_at", "bigint(NULL) AS file_id", "true AS in_catalog")
         self._table.upsert(unified.selectExpr(*UNIFIED_COLUMNS, *origin), batch=0)
 
-    def merge(self, offers: DataFrame) -> None:
-        """Apply the result of ``exports.file_offers``."""
-        self._table.upsert(offers.selectExpr(*self._COLUMNS, "false AS in_catalog"))
+    def merge(self, *offers: DataFrame) -> None:
+        """Apply results of ``exports.file_offers``, each as a batch of its own."""
+        self._table.upsert_each(
+            [batch.selectExpr(*self._COLUMNS, "false AS in_catalog") for batch in offers]
+        )
 
     def compact(self) -> None:
         self._table.compact()
@@ -188,17 +190,13 @@ def merge_export_updates(
     folder = output_folder(spark, output_dir, "merge_export_updates")
     store = UnifiedStore(spark, f"{folder}/unified")
 
-    def read_offers() -> DataFrame:
-        mapped = materialize(_mapped(_lines(spark, data_dir), data_dir))
-        offers = materialize(exports.file_offers(mapped))
-        release(mapped)
-        return offers
+    def read_downloads() -> DataFrame:
+        return materialize(_mapped(_lines(spark, data_dir), data_dir), partition_by="mission")
 
-    _, offers = run_concurrently(
-        spark, [lambda: store.start(unified_catalogs(spark, data_dir)), read_offers]
+    _, mapped = run_concurrently(
+        spark, [lambda: store.start(unified_catalogs(spark, data_dir)), read_downloads]
     )
-    for mission in MISSIONS:
-        store.merge(offers.where(F.col("mission") == mission))
-    release(offers)
+    store.merge(*(exports.file_offers(mapped.where(F.col("mission") == one)) for one in MISSIONS))
+    release(mapped)
     store.compact()
     return store.read()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.sources import files
 from starsieve.sources.sinks import write_table
+from starsieve.workspace import run_concurrently
 
 _COMMITTED = "_COMMITTED"
 
@@ -43,10 +45,17 @@ class KeyedTable:
     def _path(self, kind: str, batch: int) -> str:
         return f"{self._folder}/{kind}-{batch:09d}"
 
-    def _commit(self, rows: DataFrame, kind: str, batch: int) -> None:
-        write_table(rows, self._path(kind, batch))
-        files.write_text(self._spark, f"{self._path(kind, batch)}/{_COMMITTED}", "")
-        self._written.append(self._path(kind, batch))
+    def _commit(self, batches: Sequence[DataFrame], kind: str, first: int) -> None:
+        paths = {self._path(kind, number): rows for number, rows in enumerate(batches, first)}
+        run_concurrently(self._spark, [partial(write_table, paths[path], path) for path in paths])
+        for path in paths:
+            files.write_text(self._spark, f"{path}/{_COMMITTED}", "")
+            self._written.append(path)
+
+    def _add(self, batches: Sequence[DataFrame], first: int) -> None:
+        self._commit(batches, "changes", first)
+        if len(self._current()[1]) >= self._changes_per_snapshot:
+            self.compact()
 
     def _current(self) -> tuple[list[str], list[str]]:
         """The folder of the last snapshot, if any, and the folders of the changes after it."""
@@ -68,11 +77,13 @@ class KeyedTable:
         next_batch = self.next_batch()
         if batch is not None and batch < next_batch:
             return False
-        self._commit(changes, "changes", next_batch if batch is None else batch)
-        if len(self._current()[1]) >= self._changes_per_snapshot:
-            self.compact()
+        self._add([changes], next_batch if batch is None else batch)
         return True
 
+    def upsert_each(self, batches: Sequence[DataFrame]) -> None:
+        """Add the next batches. They are written side by side and then committed in order."""
+        self._add(batches, self.next_batch())
+
     def compact(self) -> None:
         """Fold the pending changes into a snapshot, which any Parquet reader can use as it is."""
         snapshot, changes = self._current()
@@ -80,7 +91,7 @@ class KeyedTable:
             return
         # What is current up to now may still have readers.
         unread = [path for path in self._written if path not in (*snapshot, *changes)]
-        self._commit(self.read(), "snapshot", self.next_batch() - 1)
+        self._commit([self.read()], "snapshot", self.next_batch() - 1)
         for path in unread:
             files.delete(self._spark, path)
             self._written.remove(path)

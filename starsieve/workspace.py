@@ -59,14 +59,14 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return str(requested).rstrip("/") if requested else new_folder(spark, job)
 
 
-def materialize(rows: DataFrame, **options: str) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Compute rows once into a shared Parquet table, which cuts their lineage.
 
     The table is deleted by ``release``, or else when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     files.delete_at_exit(spark, path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _SCRATCH_TABLES[stored] = path
@@ -126,8 +126,10 @@ def use_all_cores(stored: DataFrame) -> DataFrame:
 
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that one's idle cores serve another."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]
 
