@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.llm.chat.formatting import format_conversations, segment_of_turn, with_text_parts
+from starsieve.llm.chat.formatting import format_sections, in_sections, with_text_parts
 from starsieve.llm.chat.markup import masked_text, parse_turns
 from starsieve.workspace import broadcast_if_small, materialize
 
 
 def _digest(column: str) -> Column:
-    whole = f"array_join(sort_array(collect_list(struct(segment, {column}))).{column}, '')"
+    sections = f"sort_array(collect_list(struct(segment, section, {column})))"
+    whole = f"array_join({sections}.{column}, '')"
     return F.expr(f"IF(bool_or(continued), sha2({whole}, 256), {whole})")
 
 
@@ -20,15 +21,16 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     Per conversation: ``n_turns``, ``turns_sha256`` (of role, line break, text and line break per
     turn), ``loss_chars`` and ``loss_sha256`` (of the text under the loss mask), ``formatted_chars``
-    and ``n_tokens``. A conversation of one segment is digested where it was formatted. SHA-256
+    and ``n_tokens``. A conversation of one section is digested where it was formatted. SHA-256
     cannot be merged from parts, so the text of a longer one is brought together for this check.
     """
+    sections = in_sections(with_text_parts(turns))
     continued = materialize(
-        turns.where(segment_of_turn() > 0).selectExpr("conv_id AS long_id").distinct()
+        sections.where("segment > 0 OR section > 0").selectExpr("conv_id AS long_id").distinct()
     )
     formatted, lines = F.col("formatted"), F.lit("\n")
     return (
-        format_conversations(with_text_parts(turns))
+        format_sections(sections)
         .withColumns(
             {"turns": parse_turns(formatted), "loss": masked_text(formatted, F.col("loss_spans"))}
         )
@@ -46,6 +48,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         .selectExpr(
             "conv_id",
             "segment",
+            "section",
             "continued",
             "n_tokens",
             "size(turns) AS n_turns",

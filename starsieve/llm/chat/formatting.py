@@ -1,4 +1,4 @@
-"""Conversations as training text with a loss mask, in Spark SQL alone and with one shuffle."""
+"""Conversations as training text with a loss mask, in Spark SQL alone. Text is shuffled once."""
 
 from __future__ import annotations
 
@@ -10,31 +10,59 @@ from pyspark.sql import functions as F
 from starsieve.functions.text import quoted
 from starsieve.llm.chat.markup import BODY_START, TURN_END, TURN_START, escape, placeholder
 from starsieve.llm.chat.parts import PartVisitor, part
+from starsieve.operators.ordering import with_range_slabs, with_rank
+from starsieve.workspace import broadcast_if_small, materialize, release
 
 TURNS_PER_SEGMENT = 256
 
+_SEGMENT = ("conv_id", "segment")
+_SECTION = (*_SEGMENT, "section")
+_TURN_ORDER = ("turn", "role", "parts")
+
 
 def with_text_parts(turns: DataFrame, text_column: str = "text") -> DataFrame:
     """Add or replace ``parts`` for a table whose turns are plain text."""
     return turns.withColumn("parts", F.array(part("text", text=F.col(quoted(text_column)))))
 
 
-def segment_of_turn(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
-    return F.expr(f"greatest(turn, 0) div {turns_per_segment}")
+def in_sections(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:
+    """Give each turn its ``segment`` and ``section``, which holds at most ``turns_per_segment``.
+
+    The segment follows from the turn's number. Only where missing or repeated numbers overfill one
+    are its turns ranked, by a distributed sort, and dealt into further sections.
+    """
+    segmented = turns.selectExpr(
+        "conv_id", f"greatest(turn, 0) div {turns_per_segment} AS segment", *_TURN_ORDER
+    ).withColumn("section", F.expr("0L"))
+    # Segments that share a hash are at worst ranked without need.
+    keyed = segmented.withColumn("key", F.xxhash64(*_SEGMENT))
+    crowded = materialize(keyed.groupBy("key").count().where(f"count > {turns_per_segment}"))
+    if crowded.isEmpty():
+        release(crowded)
+        return segmented
+    crowded, order = broadcast_if_small(crowded), [*_TURN_ORDER, "copy"]
+    numbered = materialize(
+        keyed.join(crowded, "key", "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    )
+    ranked = with_rank(with_range_slabs(numbered, [*_SEGMENT, *order]), _SEGMENT, order)
+    release(numbered)
+    dealt = ranked.withColumn("section", F.expr(f"(rank - 1) div {turns_per_segment}"))
+    others = keyed.join(crowded, "key", "left_anti")
+    return others.select(segmented.columns).union(dealt.select(segmented.columns))
 
 
 def _pieces(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
     """One row per part: its ``body``, the body's ``start``, and the ``piece`` with turn markers."""
-    segment = Window.partitionBy("conv_id", "segment")
-    so_far = segment.orderBy("rank", "part_no").rowsBetween(Window.unboundedPreceding, 0)
+    section = Window.partitionBy(*_SECTION)
+    so_far = section.orderBy("rank", "part_no").rowsBetween(Window.unboundedPreceding, 0)
     is_text, part_no = F.col("kind") == "text", F.coalesce("part_no", F.lit(0))
     opening = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(BODY_START))
     return (
-        turns.withColumn("rank", F.row_number().over(segment.orderBy("turn", "role", "parts")))
+        turns.withColumn("rank", F.row_number().over(section.orderBy(*_TURN_ORDER)))
         .withColumn("n_parts", F.coalesce(F.array_size("parts"), F.lit(0)))
         .select("*", F.posexplode_outer("parts").alias("part_no", "part"))
         .withColumn("part", visitor.visit(F.col("part")))
-        .select("conv_id", "segment", "rank", "turn", "role", "n_parts", "part_no", "part.*")
+        .select(*_SECTION, "rank", "turn", "role", "n_parts", "part_no", "part.*")
         .withColumn("number", F.count_if(~is_text).over(so_far))
         .withColumns(
             {
@@ -61,8 +89,9 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and typed ``parts`` with the ``markup``.
 
     There is a row per ``conv_id`` and ``segment``, a stretch of ``turns_per_segment`` turn numbers,
-    so that an endless conversation never has to fit in one task. Segments in order join up to the
-    whole conversation. Each has:
+    so that an endless conversation never has to fit in one task. A segment with more turns than
+    that, through missing or repeated numbers, has a row per ``section``; otherwise this is 0. In
+    the order of segment and section, the rows join up to the whole conversation. Each has:
 
     - ``formatted``, the text, and ``n_turns``;
     - ``loss_spans``: ``start`` and exclusive ``stop``, in code points, of each text part of a
@@ -76,19 +105,25 @@ def format_conversations(
     all kept. A null ``conv_id`` is one conversation. Other columns are ignored, and an empty table
     gives an empty result.
     """
+    return format_sections(in_sections(turns, turns_per_segment), visitor, trained_roles)
+
+
+def format_sections(
+    sections: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    trained_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """Like ``format_conversations``, for turns that are ``in_sections`` already."""
 
     def in_order(condition: Column, *fields: str | Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
 
-    segmented = turns.select(
-        "conv_id", segment_of_turn(turns_per_segment).alias("segment"), "turn", "role", "parts"
-    )
     is_text, stop = F.col("kind") == "text", (F.col("start") + F.length("body")).alias("stop")
     is_trained = is_text & F.col("role").isin(*trained_roles) & (F.col("body") != "")
     attachment = ("number", "kind", "uri", "turn", "start", "tokens")
     return (
-        _pieces(segmented, visitor)
-        .groupBy("conv_id", "segment")
+        _pieces(sections, visitor)
+        .groupBy(*_SECTION)
         .agg(
             F.array_join(in_order(F.lit(True), "rank", "part_no", "piece")["piece"], "").alias(
                 "formatted"

@@ -42,6 +42,7 @@ def test_every_turn_and_the_loss_mask_survive_a_round_trip(spark, tiny_dir):
     rows += [(-2, at, random.choice(roles), hostile_text(random)) for at in range(-3, 900)]
     rows += [(-3, 1, "user", "b"), (-3, 1, "user", "a"), (-3, 1, "user", "a"), (-3, None, "x", "c")]
     rows += [(None, 0, "user", "a"), (None, 300, "assistant", "b"), (-4, 10**12, "assistant", "c")]
+    rows += [(-5, 0, "assistant", hostile_text(random)) for _ in range(600)]
     digests = conversation_digests(with_clashing_columns(local_frame(spark, rows, TURNS)))
     conversations = groupby(sorted(rows, key=lambda row: str(row[0])), lambda row: row[0])
     assert {at: row[1:5] for at, row in by_id(digests, "conv_id").items()} == {
@@ -101,6 +102,18 @@ def test_long_conversations_are_cut_into_segments(spark):
     assert "".join(one.formatted for one in segments) == whole
 
 
+def test_turns_that_share_a_number_are_cut_into_sections(spark):
+    rows = [(None, at % 2 or None, "user", [{"text": str(at % 3)}]) for at in range(45)]
+    table = local_frame(spark, [*rows, (1, 0, "user", [{"text": "alone"}])], TYPED_TURNS)
+    chats = format_conversations(table, turns_per_segment=10)
+    *sections, alone = chats.orderBy("conv_id", "segment", "section").collect()
+    assert [one.n_turns for one in sections] == [10, 10, 10, 10, 5]
+    assert (alone.conv_id, alone.section, alone.n_turns) == (1, 0, 1)
+    whole = format_conversations(table).where("conv_id IS NULL").first().formatted
+    assert "".join(one.formatted for one in sections) == whole
+    assert is_native(chats)
+
+
 def test_job_is_native_with_one_shuffle_and_takes_an_empty_table(spark, tiny_dir):
     chats = jobs.formatted_conversations(spark, tiny_dir)
     assert is_native(chats) and plan_of(chats).count("Exchange") == 1
