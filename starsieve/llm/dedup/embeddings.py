@@ -1,16 +1,18 @@
 """Groups of near-duplicate vectors, by cosine within the leaves of a ``ProjectionForest``.
 
-No pair ever leaves a task. A link is counted in the first leaf that its two vectors share, and a
-task returns only a count and a local root per vector. Two things keep large groups of copies
-affordable without losing a link. Vectors within half the linking angle of a common centre form a
-*clique*: they are all linked by the triangle inequality, so they are counted and not compared. And
-a crowded leaf is cut into slices that are compared two at a time.
+Vectors are shuffled to the forest's forks, and a task searches all leaves below one. No pair ever
+leaves a task. A link is counted in the first leaf that its two vectors share, and a task returns
+only a count and a local root per vector. Two things keep large groups of copies affordable without
+losing a link. Vectors within half the linking angle of a common centre form a *clique*: they are
+all linked by the triangle inequality, so they are counted and not compared. And a crowded fork is
+cut into slices that are searched two at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ _NO_CLIQUE = -1
 _MIN_SAMPLED_CLIQUE = 8
 _ROUNDING_MARGIN = 1e-9
 _LEAVES_AT_ONCE = 1024
+_BLOCK_VECTORS = 1024
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -69,47 +72,47 @@ def _clique_centres(sample: pa.Array, threshold: float) -> list[np.ndarray]:
 def _route(
     vectors: DataFrame, forest: ProjectionForest, centres: list[np.ndarray], threshold: float
 ) -> DataFrame:
-    """Add each vector's ``clique`` and the ``leaves`` that it reaches in all trees."""
+    """Add each vector's ``clique`` and the ``forks`` that it reaches in all trunks."""
     within = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cliques, rows, leaves = np.full(len(batch), _NO_CLIQUE), [], []
+            cliques, rows, forks = np.full(len(batch), _NO_CLIQUE), [], []
             for places, units in _units_by_length(batch["vector"]):
                 for number, centre in reversed(list(enumerate(centres))):
                     if len(centre) == units.shape[1]:
                         cliques[places[units @ centre >= within]] = number
-                routed, reached = forest.route(units)
+                routed, reached = forest.forks(units)
                 rows.append(places[routed])
-                leaves.append(reached)
-            rows, leaves = np.concatenate(rows), np.concatenate(leaves)
-            lists = to_lists(leaves[np.argsort(rows, kind="stable")], np.bincount(rows))
-            yield batch.append_column("clique", pa.array(cliques)).append_column("leaves", lists)
+                forks.append(reached)
+            rows, forks = np.concatenate(rows), np.concatenate(forks)
+            lists = to_lists(forks[np.argsort(rows, kind="stable")], np.bincount(rows))
+            yield batch.append_column("clique", pa.array(cliques)).append_column("forks", lists)
 
-    return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, clique long, leaves array<long>")
+    return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, clique long, forks array<long>")
 
 
 def _tiles(routed: DataFrame, slice_size: int) -> DataFrame:
-    """One row per vector, ``leaf`` and pair of slices, ``low`` and ``high``, that it is part of.
+    """One row per vector, ``fork`` and pair of slices, ``low`` and ``high``, that it is part of.
 
-    A leaf's largest clique gets slices of its own, which are not paired with each other.
+    A fork's largest clique gets slices of its own, which are not paired with each other.
     """
-    members = routed.withColumn("leaf", F.explode("leaves")).drop("leaves")
+    members = routed.withColumn("fork", F.explode("forks")).drop("forks")
     crowded = materialize(
-        members.groupBy("leaf", "clique")
+        members.groupBy("fork", "clique")
         .agg(F.expr("count(*) AS size"), F.expr(f"count_if(clique != {_NO_CLIQUE}) AS bound"))
-        .groupBy("leaf")
+        .groupBy("fork")
         .agg(F.expr("sum(size) AS size"), F.expr("max(struct(bound, clique)) AS main"))
         .where(f"size > {slice_size}")
         .selectExpr(
-            "leaf",
+            "fork",
             f"nullif(main.clique, {_NO_CLIQUE}) AS main_clique",
             f"ceil(main.bound / {slice_size}) AS main_slices",
             f"greatest(ceil((size - main.bound) / {slice_size}), 1) AS other_slices",
         )
     )
     return (
-        members.join(broadcast_if_small(crowded), "leaf", "left")
+        members.join(broadcast_if_small(crowded), "fork", "left")
         .fillna({"main_slices": 0, "other_slices": 1})
         .selectExpr(
             "*",
@@ -146,26 +149,60 @@ def _met_before(
     return met
 
 
+def _blocks(members: np.ndarray, cliques: np.ndarray) -> list[np.ndarray]:
+    """Cut the members of a leaf into blocks, with their largest clique in blocks of its own."""
+    own = cliques[members]
+    is_main = own == np.bincount(own[own != _NO_CLIQUE], minlength=1).argmax()
+    return [
+        part[start : start + _BLOCK_VECTORS]
+        for part in (members[is_main], members[~is_main])
+        for start in range(0, len(part), _BLOCK_VECTORS)
+    ]
+
+
+def _comparisons(
+    tile: pa.Table, rows: np.ndarray, forest: ProjectionForest
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each leaf below a tile's fork, with every pair of its blocks that is not within a clique."""
+    fork, low, high = (tile[name][0].as_py() for name in ("fork", "low", "high"))
+    cliques, slices = tile["clique"].to_numpy(), tile["slice"].to_numpy()
+    places, reached = forest.leaves_below(fork, _units(rows))
+    order = np.argsort(reached)
+    leaves, starts = np.unique(reached[order], return_index=True)
+    for leaf, members in zip(leaves, np.split(places[order], starts[1:]), strict=True):
+        lows = _blocks(members[slices[members] == low], cliques)
+        if low == high:
+            pairs = combinations_with_replacement(lows, 2)
+        else:
+            pairs = product(lows, _blocks(members[slices[members] == high], cliques))
+        for left, right in pairs:
+            both = cliques[np.concatenate([left, right])]
+            if not both.min() == both.max() != _NO_CLIQUE:
+                yield leaf, left, right
+
+
 def _verify(tile: pa.Table, forest: ProjectionForest, threshold: float) -> pa.Table:
     """Per vector with links that first show in this tile: their number, and its local root."""
     # Sorted so that a root is the smallest id, and links point away from the many to the few.
     tile = tile.sort_by("vec_id")
-    leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
-    ids, cliques, slices = (tile[name].to_numpy() for name in ("vec_id", "clique", "slice"))
-    left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
+    ids, cliques = tile["vec_id"].to_numpy(), tile["clique"].to_numpy()
     rows = _matrix(tile["vector"])
     squares = np.einsum("ij,ij->i", rows, rows)
-    norms = np.sqrt(np.outer(squares[left], squares[right]))
-    linked = rows[left] @ rows[right].T / norms >= threshold
-    linked &= (cliques[left, None] != cliques[right]) | (cliques[right] == _NO_CLIQUE)
-    if low == high:
-        linked = np.triu(linked, 1)
-    has_left, has_right = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[has_left], right[has_right], linked[has_left][:, has_right]
-    first, second = np.nonzero(linked & ~_met_before(forest, leaf, rows[left], rows[right]))
-    first, second = left[first], right[second]
-    counts = np.bincount(np.concatenate([first, second]), minlength=len(ids))
-    roots = unite(np.arange(len(ids)), first, second)
+    counts, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for leaf, left, right in _comparisons(tile, rows, forest):
+        norms = np.sqrt(np.outer(squares[left], squares[right]))
+        linked = rows[left] @ rows[right].T / norms >= threshold
+        linked &= (cliques[left, None] != cliques[right]) | (cliques[right] == _NO_CLIQUE)
+        if left is right:
+            linked = np.triu(linked, 1)
+        if not linked.any():
+            continue
+        has_left, has_right = linked.any(axis=1), linked.any(axis=0)
+        left, right, linked = left[has_left], right[has_right], linked[has_left][:, has_right]
+        first, second = np.nonzero(linked & ~_met_before(forest, leaf, rows[left], rows[right]))
+        first, second = left[first], right[second]
+        counts += np.bincount(np.concatenate([first, second]), minlength=len(ids))
+        roots = unite(roots, first, second)
     return pa.table({"node": ids, "root": ids[roots], "n_links": counts}).filter(counts > 0)
 
 
@@ -175,7 +212,7 @@ def embedding_groups(
     recall: float = 0.999,
     leaf_size: int = 256,
     spill: float = 0.1,
-    slice_size: int = 1024,
+    slice_size: int = 16_384,
     centre_sample: int = 4096,
     seed: int = 0,
     id_column: str = "vec_id",
@@ -186,7 +223,8 @@ def embedding_groups(
     Every link has a cosine of at least ``threshold`` in double precision. The forest grows with the
     table so that a pair right at the threshold is found with the chance ``recall``; closer pairs
     are found more surely. ``spill`` is the overlap of a split, in standard deviations. Cliques are
-    sought among ``centre_sample`` vectors; all other groups are compared, ``slice_size`` at a time.
+    sought among ``centre_sample`` vectors; all other groups are compared. A task holds at most two
+    slices of about ``slice_size`` vectors, which has no effect on the result.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     nor do vectors of different lengths. A row without an id has no component and is kept. Rows that
@@ -211,7 +249,7 @@ def embedding_groups(
 
     compared = (
         _tiles(routed, slice_size)
-        .groupBy("leaf", "low", "high")
+        .groupBy("fork", "low", "high")
         .applyInArrow(verify, "node long, root long, n_links long")
     )
     bound = routed.where(f"clique != {_NO_CLIQUE}").selectExpr("vec_id AS node", "clique")

@@ -3,11 +3,15 @@
 A node splits its vectors by a random hyperplane through the origin; those close to the plane spill
 to both sides. The planes follow from the seed and the node's path, so any task can route any vector
 without a stored tree, and the chance that a pair stays together depends only on its angle.
+
+Several trees share their upper levels, a *trunk*. Below each of its ends, a *fork*, they go on as
+separate *crowns*. A vector therefore has to travel only to its forks, not to each of its leaves.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -19,6 +23,9 @@ _DIRECTIONS = 1024
 _GRID = 2.0**-16
 _MIN_DEPTH = 2
 _MIN_TREES = 8
+_CROWNS = 3
+_CROWN_DEPTH = 5
+_ROWS_AT_ONCE = 2048
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:
@@ -26,11 +33,11 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _random_choices(seed: int, width: int, trees: int) -> tuple[np.ndarray, np.ndarray]:
-    """The directions that nodes choose among, and the name of each tree's root."""
+def _random_choices(seed: int, width: int, trunks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The directions that nodes choose among, and the name of each trunk's root."""
     random = np.random.default_rng([seed, width])
     directions = _on_grid(random.standard_normal((width, _DIRECTIONS)))
-    return directions, random.integers(1 << 63, size=trees, dtype=np.uint64)
+    return directions, random.integers(1 << 63, size=trunks, dtype=np.uint64)
 
 
 def separation_chance(cosine: float, spill: float) -> float:
@@ -47,10 +54,35 @@ def separation_chance(cosine: float, spill: float) -> float:
     return float(density @ beyond) * step
 
 
+# All pairs of a row and a node that it has reached, as two arrays.
+Routes = tuple[np.ndarray, np.ndarray]
+
+
+def _from_each(count: int, nodes: np.ndarray) -> Routes:
+    return np.repeat(np.arange(count), len(nodes)), np.tile(nodes, count)
+
+
+def _joined(stretches: Iterator[Routes]) -> Routes:
+    """The routes of consecutive stretches of rows as one, with nodes as signed numbers."""
+    rows, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for number, (own_rows, own_nodes) in enumerate(stretches):
+        rows.append(own_rows + number * _ROWS_AT_ONCE)
+        nodes.append(own_nodes)
+    return np.concatenate(rows), np.concatenate(nodes).view(np.int64)
+
+
 @dataclass(frozen=True)
 class ProjectionForest:
-    trees: int
-    depth: int
+    """Routes unit vectors. Those of different lengths never share a node.
+
+    Projections are rounded so that they add up exactly, and a vector reaches the same nodes
+    whichever others it is routed with.
+    """
+
+    trunks: int
+    trunk_depth: int
+    crowns: int
+    crown_depth: int
     spill: float
     seed: int
 
@@ -61,22 +93,52 @@ class ProjectionForest:
         """Deep enough for ``leaf_size``, with enough trees for ``recall`` at ``cosine``."""
         shrinkage = 2 / (1 + math.erf(spill / math.sqrt(2)))
         depth = max(math.ceil(math.log(max(vectors / leaf_size, 1), shrinkage)), _MIN_DEPTH)
-        missed = max(1 - (1 - separation_chance(cosine, spill)) ** depth, 1e-12)
-        return cls(max(math.ceil(math.log(1 - recall, missed)), _MIN_TREES), depth, spill, seed)
-
-    def route(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a row of ``units`` and a leaf that it reaches, as two arrays.
-
-        Vectors of different lengths never share a leaf. Projections are rounded so that they add up
-        exactly, and a vector reaches the same leaves whichever others it is routed with.
-        """
-        count, width = units.shape
-        directions, roots = _random_choices(self.seed, width, self.trees)
-        projections = _on_grid(units) @ directions
-        rows, nodes = np.repeat(np.arange(count), self.trees), np.tile(roots, count)
-        for _ in range(self.depth):
+        crown_depth = min(depth - _MIN_DEPTH, _CROWN_DEPTH)
+        trunk_depth, crowns = depth - crown_depth, _CROWNS if crown_depth else 1
+        together = 1 - separation_chance(cosine, spill)
+        found = together**trunk_depth * (1 - (1 - together**crown_depth) ** crowns)
+        trunks = max(math.log(1 - recall, max(1 - found, 1e-12)), _MIN_TREES / crowns)
+        return cls(math.ceil(trunks), trunk_depth, crowns, crown_depth, spill, seed)
+
+    def _projections(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        directions, _ = _random_choices(self.seed, units.shape[1], self.trunks)
+        for start in range(0, len(units), _ROWS_AT_ONCE):
+            yield _on_grid(units[start : start + _ROWS_AT_ONCE]) @ directions
+
+    def _descend(self, projections: np.ndarray, routes: Routes, levels: int) -> Routes:
+        rows, nodes = routes
+        for _ in range(levels):
             heights = projections[rows, nodes % _DIRECTIONS]
             low, high = heights <= self.spill, heights > -self.spill
             rows = np.concatenate([rows[low], rows[high]])
             nodes = scramble(np.concatenate([nodes[low], ~nodes[high]]))
-        return rows, nodes.view(np.int64)
+        return rows, nodes
+
+    def _through_trunks(self, projections: np.ndarray, width: int) -> Routes:
+        _, roots = _random_choices(self.seed, width, self.trunks)
+        return self._descend(projections, _from_each(len(projections), roots), self.trunk_depth)
+
+    def _through_crowns(self, projections: np.ndarray, routes: Routes) -> Routes:
+        rows, forks = routes
+        tops = scramble(forks[:, None] + np.arange(self.crowns, dtype=np.uint64)).ravel()
+        return self._descend(projections, (rows.repeat(self.crowns), tops), self.crown_depth)
+
+    def forks(self, units: np.ndarray) -> Routes:
+        """The forks that each row reaches."""
+        width = units.shape[1]
+        return _joined(self._through_trunks(part, width) for part in self._projections(units))
+
+    def leaves_below(self, fork: int, units: np.ndarray) -> Routes:
+        """The leaves that each row reaches from one fork."""
+        start = np.array([fork], np.int64).view(np.uint64)
+        return _joined(
+            self._through_crowns(part, _from_each(len(part), start))
+            for part in self._projections(units)
+        )
+
+    def route(self, units: np.ndarray) -> Routes:
+        """The leaves that each row reaches in the whole forest."""
+        return _joined(
+            self._through_crowns(part, self._through_trunks(part, units.shape[1]))
+            for part in self._projections(units)
+        )

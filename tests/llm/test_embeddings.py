@@ -24,6 +24,16 @@ def at_cosine(random, rows, cosine):
     return cosine * rows + math.sqrt(1 - cosine**2) * across
 
 
+def assert_groups_match_brute_force(spark, rows, **options):
+    links = np.argwhere(np.triu(units(rows) @ units(rows).T >= 0.9, 1)).tolist()
+    counts = Counter(node for link in links for node in link)
+    groups = smallest_reachable(range(len(rows)), links)
+    table = local_frame(spark, enumerate(rows.tolist()), VECTORS)
+    assert sorted(map(tuple, embedding_groups(table, **options).collect())) == [
+        (at, counts[at], root, at == root) for at, root in groups.items()
+    ]
+
+
 def test_groups_match_brute_force_with_crowded_leaves(spark):
     random = np.random.default_rng(0)
     lone = units(random.standard_normal((300, 32)))
@@ -38,14 +48,27 @@ def test_groups_match_brute_force_with_crowded_leaves(spark):
             lone[[202] * 40] * 3,
         ]
     )
-    links = np.argwhere(np.triu(units(rows) @ units(rows).T >= 0.9, 1)).tolist()
-    counts = Counter(node for link in links for node in link)
-    groups = smallest_reachable(range(len(rows)), links)
-    table = local_frame(spark, enumerate(rows.tolist()), VECTORS)
-    found = embedding_groups(table, recall=0.999999, leaf_size=64, slice_size=100)
-    assert sorted(map(tuple, found.collect())) == [
-        (at, counts[at], root, at == root) for at, root in groups.items()
-    ]
+    assert_groups_match_brute_force(spark, rows, recall=0.999999, leaf_size=64, slice_size=100)
+
+
+def test_leaves_of_several_blocks_lose_no_link(spark):
+    random = np.random.default_rng(2)
+    centre = units(random.standard_normal((1, 32)))
+    rows = np.vstack([at_cosine(random, centre[[0] * 30], 0.91), centre[[0] * 1100]])
+    assert_groups_match_brute_force(spark, rows, recall=0.999999)
+
+
+def test_the_leaves_below_the_forks_are_those_of_the_whole_forest():
+    rows = units(np.random.default_rng(3).standard_normal((9000, 8)))
+    forest = ProjectionForest.sized_for(len(rows), 0.9, 0.99, 256, 0.1, seed=0)
+    places, forks = forest.forks(rows)
+    below = set()
+    for fork in np.unique(forks):
+        members = places[forks == fork]
+        routed, leaves = forest.leaves_below(fork, rows[members])
+        below.update(zip(members[routed], leaves))
+    assert below == set(zip(*forest.route(rows)))
+    assert len(forks) < len(below) / 3
 
 
 @pytest.mark.parametrize("table_size", [10**3, 10**6, 10**8])
