@@ -83,16 +83,14 @@ class NodeHistograms:
         if draws is not None:
             times = gather(draws, gather(pairs, live))
             amounts = tuple(amount * times for amount in amounts)
-        width = n_features if self.candidates is None else self.candidates.shape[1]
         if self.candidates is None:
-            bins = shard.bins.take(row, axis=0)
+            bins = shard.bins.take(row, axis=0).T
         else:
-            features = self.candidates.take(slot, axis=0).ravel()
-            bins = gather(shard.bins, (row * n_features).repeat(width) + features)
-        first_cells = np.arange(len(self.nodes) * width).reshape(-1, width) << BIN_BITS
-        cells = first_cells.take(slot, axis=0)
-        cells += bins.reshape(cells.shape)
-        return Histogram.count(cells, amounts, first_cells.size << BIN_BITS)
+            bins = gather(shard.bins, row * n_features + self.candidates.T.take(slot, axis=1))
+        node_size = len(bins) << BIN_BITS
+        cells = slot * node_size + (np.arange(len(bins))[:, None] << BIN_BITS)
+        cells += bins
+        return Histogram.count(cells, amounts, len(self.nodes) * node_size)
 
     def search(self, histogram: Histogram) -> Splits:
         width = self.candidates.shape[1]
