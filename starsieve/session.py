@@ -16,6 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Over TCP, each Python task waits about 40 ms, which adds up over the passes of a training.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Workers keep up to 128 MiB of freed memory. Handing each array back to the system and faulting
+    # it in again takes as long as a forest's arithmetic.
+    "spark.executorEnv.GLIBC_TUNABLES": (
+        f"glibc.malloc.mmap_threshold={32 << 20}:glibc.malloc.trim_threshold={128 << 20}"
+    ),
 }
 
 
