@@ -5,8 +5,9 @@ is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Every sl
 released block with the earliest deadline. After any number t of slots, each source has then had
 w * t blocks, give or take less than one.
 
-Weights are fractions with a common denominator, after which the order repeats. Only one such period
-is worked out step by step; a block's slot then follows by a lookup, however large the corpus.
+Weights are fractions with a common denominator, after which the order repeats. That period grows
+with the number of sources and the spread of their weights. Only one period is worked out, as a
+table; a block's slot then follows by a lookup, however large the corpus.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.functions.text import let, nested_literal, quoted
+from starsieve.functions.text import quoted
 from starsieve.llm.expressions import text_or_empty
-from starsieve.operators.ordering import SLAB, running_totals, slab_count
+from starsieve.operators.ordering import SLAB, running_totals, slab_count, with_rank
+from starsieve.workspace import broadcast_if_small, local_frame, materialize, release
 
-MAX_PERIOD = 2000
-MAX_STREAMS = 500
 BLOCK_CHARS = 16_384
 
+# Slots per period of the lightest source where weights are rounded. None is then off by 0.1%.
+LIGHTEST_QUOTA = 1200
+
+# One task orders a stretch of 2 ** _STRETCH_BITS slots.
+_STRETCH_BITS = 16
+
 # Weights by source. The key None stands for all sources that are not named, and for null.
 Weights = Mapping[str | None, float]
 
@@ -39,61 +45,149 @@ def _sizes(docs: DataFrame, source_column: str, text_column: str, *more: str) ->
     )
 
 
+def _source_totals(sized: DataFrame, block_chars: int) -> DataFrame:
+    """Each ``source`` with its ``size`` and its number of ``blocks``."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("size"))
+    return totals.withColumn("blocks", F.expr(f"(size + {block_chars - 1}) div {block_chars}"))
+
+
 def tempered_weights(
     docs: DataFrame,
     exponent: float = 0.5,
     max_boost: float = 1.25,
-    min_share: float = 0.01,
     block_chars: int = BLOCK_CHARS,
     source_column: str = "source",
     text_column: str = "text",
-) -> dict[str | None, float]:
-    """Target weights that favour small sources: their blocks to the power ``exponent``.
+) -> DataFrame:
+    """A target ``weight`` for every ``source``, null included, that favours the small ones.
 
-    No source gets more than ``max_boost`` times its share of the corpus, so that a mix without
-    repeats keeps about ``1 / max_boost`` of the corpus at least. Sources below ``min_share`` are
-    pooled under the key None, and a pool that is itself that small takes in the smallest source.
-    An empty table has no weights.
+    A source's part of the mixed text follows its size to the power ``exponent``. No source gets
+    more than ``max_boost`` times its share of the corpus, so that a mix without repeats keeps about
+    ``1 / max_boost`` of the corpus at least. The weight is the share of slots that this part needs:
+    a source that fills a tenth of its only block still takes a whole slot. An empty table has no
+    weights.
     """
-    totals = _sizes(docs, source_column, text_column).rollup("source")
-    # There can be no more sources of ``min_share`` than this; the first row is the grand total.
-    largest = (
-        totals.agg(F.sum("size").alias("size"), F.grouping("source").alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("size"), "source")
-        .take(math.ceil(1 / min_share) + 1)
-    )
-    if not largest or not largest[0].size:
-        return {}
-    enough = min_share * largest[0].size
-    sizes = {source: size for source, size, _ in largest if source is not None and size >= enough}
-    if rest := largest[0].size - sum(sizes.values()):
-        sizes[None] = rest + (sizes.popitem()[1] if rest < enough else 0)
-    blocks = {source: math.ceil(size / block_chars) for source, size in sizes.items()}
-    weights, free, wanted = {}, 1.0, sum(count**exponent for count in blocks.values())
-    for source, count in sorted(blocks.items(), key=lambda item: item[1]):
-        limit = max_boost * count / sum(blocks.values())
-        weights[source] = min(free * count**exponent / wanted, limit)
-        free, wanted = free - weights[source], wanted - count**exponent
-    return weights
+    totals = materialize(_source_totals(_sizes(docs, source_column, text_column), block_chars))
+    corpus = totals.agg(F.sum("size")).first()[0] or 1
+    wanted, limit = f"pow(size, {exponent}D)", f"({max_boost}D * size / {corpus})"
+    # Sources reach their limit in this order, and the later ones share what those leave.
+    order = f"ORDER BY {limit} / {wanted}, size ROWS BETWEEN"
+    before = f"OVER ({order} UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    overall = f"OVER ({order} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    free = f"1 - coalesce(sum(count * {limit}) {before}, 0)"
+    sharing = f"sum(count * {wanted}) {overall} - coalesce(sum(count * {wanted}) {before}, 0)"
+    scales = totals.groupBy("size").count().selectExpr(f"try_divide({free}, {sharing}) AS scale")
+    scale = scales.agg(F.max("scale")).first()[0] or 1
+    slots = F.expr(f"least({scale}D * {wanted}, {limit}) * blocks / size")
+    all_slots = totals.agg(F.sum(slots)).first()[0] or 1
+    return totals.select("source", (slots / all_slots).alias("weight"))
 
 
 def slots_per_period(weights: Weights) -> dict[str | None, int]:
     """Whole numbers in the proportions of the positive weights, in the order of the sources' names.
 
-    They are exact if a period of at most ``MAX_PERIOD`` allows it. Otherwise they are rounded to a
-    period of about that length, in which each source has a slot at least.
+    They are exact if the lightest source needs at most ``LIGHTEST_QUOTA`` slots for that. Otherwise
+    it gets that many, and the others are rounded.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     sources = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
-    if len(sources) > MAX_STREAMS:
-        raise ValueError(f"give at most {MAX_STREAMS} weights, and pool the other sources as None")
-    shares = [weights[source] / sum(weights.values()) for source in sources]
-    fractions = [Fraction(share).limit_denominator(MAX_PERIOD**2) for share in shares]
-    period = min(math.lcm(*(fraction.denominator for fraction in fractions)), MAX_PERIOD)
-    period = period if all(fractions) else MAX_PERIOD
-    slots = (max(round(share * period), 1) for share in shares)
-    return dict(zip(sources, slots, strict=True))
+    lightest = min(filter(None, weights.values()), default=1)
+    ratios = [weights[source] / lightest for source in sources]
+    fractions = [Fraction(ratio).limit_denominator(LIGHTEST_QUOTA**2) for ratio in ratios]
+    unit = min(math.lcm(*{fraction.denominator for fraction in fractions}), LIGHTEST_QUOTA)
+    return {source: round(ratio * unit) for source, ratio in zip(sources, ratios, strict=True)}
+
+
+def _streams(totals: DataFrame, weights: Weights | DataFrame) -> DataFrame:
+    """Store each ``stream`` that has rows and weight, with its ``quota`` and its ``blocks``."""
+    totals = totals.selectExpr("source AS stream", "blocks")
+    if not isinstance(weights, DataFrame):
+        # At most one row for each of the caller's weights, and one for the pool.
+        blocks = dict(totals.collect())
+        quotas = slots_per_period({name: one for name, one in weights.items() if name in blocks})
+        rows = [(name, quota, blocks[name]) for name, quota in quotas.items()]
+        schema = "stream string, quota long, blocks long"
+        return materialize(local_frame(totals.sparkSession, rows, schema))
+    given = weights.groupBy(F.expr("string(source) AS source")).agg(
+        F.expr("sum(double(weight)) AS weight"),
+        F.expr("every(weight >= 0 AND weight < double('inf')) AS valid"),
+    )
+    present = materialize(totals.join(given, F.expr("source <=> stream")))
+    lightest, invalid = present.selectExpr("min(nullif(weight, 0))", "any(NOT valid)").first()
+    if invalid:
+        raise ValueError("weights must be finite and not negative")
+    quota = f"bigint(rint(weight / {lightest or 1}D * {LIGHTEST_QUOTA})) AS quota"
+    streams = materialize(present.where("weight > 0").selectExpr("stream", quota, "blocks"))
+    release(present)
+    return streams
+
+
+def _window(block: str, period: int) -> tuple[str, str]:
+    """SQL for a block's ``release`` and ``deadline``. The products can outgrow a long."""
+    start = f"CAST({block} AS decimal(19)) * {period}"
+    end = f"{start} + {period}"
+    return f"{start} div quota AS release", f"({end} + quota - 1) div quota AS deadline"
+
+
+def _place_by_deadline(turns: DataFrame, period: int) -> DataFrame:
+    """Store the ``phase`` that earliest-deadline order gives each ``stream``'s ``turn``.
+
+    This is Dekel and Sahni's method, which gets the same order as a walk through the slots from two
+    rankings per level of a binary tree over them. Going up, each bit of ``fits`` records whether a
+    turn would be served within the node of its release if nothing were waiting from before. Going
+    down, what does wait competes with those turns for each node's first half.
+    """
+    stored = []
+
+    def contest(rows: DataFrame, slot: str, level: int, enters: str) -> DataFrame:
+        """Add whether a row ``enters`` for half the slots of its node, and whether it ``wins``."""
+        rows = rows.withColumns({"node": F.shiftright(slot, level), "enters": F.expr(enters)})
+        order = ["deadline", "stream IS NULL", "stream"]
+        if level <= _STRETCH_BITS:
+            over = f"PARTITION BY stretch, node, enters ORDER BY {', '.join(order)}"
+            rows = rows.withColumn("rank", F.expr(f"row_number() OVER ({over})"))
+        else:
+            slabbed = rows.withColumn(SLAB, F.shiftright("deadline", _STRETCH_BITS))
+            rows = materialize(with_rank(slabbed, ["node", "enters"], order))
+            release(*stored)
+            stored.append(rows)
+        return rows.selectExpr(*kept, "enters", f"enters AND rank <= {2**level // 2 or 1} AS wins")
+
+    def by_stretch(rows: DataFrame, slot: str) -> DataFrame:
+        return rows.withColumn("stretch", F.shiftright(slot, _STRETCH_BITS)).repartition("stretch")
+
+    height = (period - 1).bit_length()
+    turns = by_stretch(turns.selectExpr("*", "0L AS fits", "0L AS phase"), "release")
+    kept = turns.columns
+    for level in range(height):
+        # What is left over from the first half competes with what fitted into the second.
+        fitted = f"getbit(fits, {level - 1})" if level else "0"
+        enters = f"getbit(release, {level - 1}) = {fitted}" if level else "true"
+        fits = f"fits + IF(enters, int(wins), {fitted}) * {2**level}L"
+        turns = contest(turns, "release", level, enters).withColumn("fits", F.expr(fits))
+    for level in range(height, 0, -1):
+        if level == _STRETCH_BITS < height:
+            turns = by_stretch(turns, "phase")
+        half = 2 ** (level - 1)
+        enters = f"release < phase OR release < phase + {half} AND getbit(fits, {level - 1}) = 1"
+        phase = f"phase + IF(wins, 0, {half})"
+        turns = contest(turns, "phase", level, enters).withColumn("phase", F.expr(phase))
+    placed = materialize(turns.select("stream", "turn", "phase"))
+    release(*stored)
+    return placed
+
+
+def _period_phases(streams: DataFrame, period: int, needed: str = "quota") -> DataFrame:
+    """Store the ``phase`` of each ``stream``'s first ``needed`` turns in a period."""
+    step = 2**_STRETCH_BITS
+    turns = (
+        streams.withColumn("start", F.expr(f"explode(sequence(0L, {needed} - 1, {step}))"))
+        .repartition("stream", "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {step}, {needed}) - 1)) AS turn")
+        .selectExpr("stream", "turn", *_window("turn", period))
+    )
+    return _place_by_deadline(turns, period)
 
 
 def earliest_deadline_period(spark: SparkSession, quotas: list[int]) -> DataFrame:
@@ -101,35 +195,13 @@ def earliest_deadline_period(spark: SparkSession, quotas: list[int]) -> DataFram
 
     Equal deadlines go to the first stream.
     """
-    period = sum(quotas)
-    pick = let(
-        """struct(
-            transform(state.done, (n, stream) -> n + int(stream = next.stream)) AS done,
-            concat(state.picks, array(next)) AS picks
-        )""",
-        next=f"""array_min(transform(state.done, (n, stream) -> IF(
-            n * {period} div quotas[stream] <= slot,
-            struct(ceil((n + 1) * {period} / quotas[stream]) AS due, stream AS stream, n AS turn),
-            NULL
-        )))""",
-    )
-    start = """struct(
-        array_repeat(0, size(quotas)) AS done,
-        CAST(array() AS array<struct<due: bigint, stream: int, turn: int>>) AS picks
-    )"""
-    slots = f"slice(sequence(0, {period}), 1, {period})"
-    picks = f"aggregate({slots}, {start}, (state, slot) -> {pick}).picks"
-    return (
-        spark.range(1, numPartitions=1)
-        .select(nested_literal(quotas, "array<int>").alias("quotas"))
-        .selectExpr(f"posexplode({picks}) AS (phase, pick)")
-        .select("pick.stream", "pick.turn", "phase")
-    )
+    streams = local_frame(spark, enumerate(quotas), "stream int, quota long")
+    return _period_phases(streams, max(sum(quotas), 1))
 
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_chars: int = BLOCK_CHARS,
     max_epochs: int = 1,
     seed: int = 0,
@@ -140,6 +212,9 @@ def schedule_sources(
 ) -> DataFrame:
     """The place of each row in the mix, with the columns to ``carry``, or all, as ``document``.
 
+    ``weights`` is a mapping, or a table of ``source`` and ``weight`` of any length. Only a
+    mapping's key None pools sources; in a table, null is a source like any other.
+
     A row belongs to the ``block`` of its ``stream`` (its source, or null for the pool) in which it
     starts, at ``offset`` characters. The block has the stream's ``target_weight``, a ``release``,
     a ``deadline`` and a ``slot`` between them. Sorting by slot and offset gives the mix. It ends
@@ -161,49 +236,40 @@ def schedule_sources(
         f"shiftrightunsigned(xxhash64({quoted(id_column)}, {seed}), 1) AS draw",
         f"xxhash64({quoted(text_column)}) AS content",
     )
-    named = [source for source in weights if source is not None]
-    sized = sized.withColumn("source", F.when(F.col("source").isin(named), F.col("source")))
-    # At most one row for each of the weights.
-    totals = dict(sized.groupBy("source").agg(F.sum("size")).collect())
-    quotas = slots_per_period({name: weight for name, weight in weights.items() if name in totals})
-    period = max(sum(quotas.values()), 1)
-    streams = [
-        {"source": source, "quota": quota, "blocks": -(-totals[source] // block_chars)}
-        for source, quota in quotas.items()
-    ]
-    facts = nested_literal(streams, "array<struct<source: string, quota: long, blocks: long>>")
+    if not isinstance(weights, DataFrame):
+        named = [source for source in weights if source is not None]
+        sized = sized.withColumn("source", F.when(F.col("source").isin(named), F.col("source")))
+    streams = _streams(_source_totals(sized, block_chars), weights)
+    period = streams.agg(F.sum("quota")).first()[0] or 1
+    # The first block that a stream lacks ends the mix, so its later turns need no place.
     last = f"blocks * {max_epochs}"
-    turns = (
-        earliest_deadline_period(docs.sparkSession, list(quotas.values()))
-        .select("turn", "phase", facts[F.col("stream")].alias("facts"))
-        .selectExpr("turn", "phase", "facts.source AS stream", "facts.quota", "facts.blocks")
-        .selectExpr(
-            "*",
-            f"""min(IF(turn = {last} % quota, {last} div quota * {period} + phase, NULL)) OVER ()
-                AS horizon""",
-        )
-        .groupBy("stream", "quota", "blocks", "horizon")
-        .agg(F.expr("sort_array(collect_list(phase)) AS phases"))
-    )
+    phases = _period_phases(streams, period, needed=f"least(quota, {last} + 1)")
+    phases = broadcast_if_small(phases.withColumnRenamed("stream", "owner"))
+
+    def with_slot(blocks: DataFrame) -> DataFrame:
+        placed = blocks.join(phases, F.expr("stream <=> owner AND block % quota = turn"), "left")
+        return placed.withColumn("slot", F.expr(f"block div quota * {period} + phase"))
+
+    ends = with_slot(streams.withColumn("block", F.expr(last)))
+    horizon = ends.agg(F.min("slot")).first()[0] or 0
 
     shuffled = sized.withColumn(SLAB, F.expr(f"draw div {2**63 // slab_count(docs) + 1}"))
     return (
         running_totals(shuffled, ["source"], ["draw", "content"], ["size"])
-        .join(F.broadcast(turns), F.expr("source <=> stream"), "left")
+        .join(broadcast_if_small(streams), F.expr("source <=> stream"), "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", F.expr(f"epoch * blocks + (size_upto - size) div {block_chars}"))
-        .withColumn("slot", F.expr(f"block div quota * {period} + phases[int(block % quota)]"))
+        .transform(with_slot)
         .selectExpr(
             "document",
             "stream",
             f"quota / {period} AS target_weight",
             "epoch",
             "block",
-            f"block * {period} div quota AS release",
-            f"((block + 1) * {period} + quota - 1) div quota AS deadline",
+            *_window("block", period),
             "slot",
             f"IF(slot IS NULL, NULL, (size_upto - size) % {block_chars}) AS offset",
-            "coalesce(slot < horizon, false) AS selected",
+            f"coalesce(slot < {horizon}, false) AS selected",
         )
         .where("selected OR epoch = 0")
     )

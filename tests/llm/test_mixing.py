@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from starsieve.llm import jobs
+from starsieve.llm import jobs, mixing
 from starsieve.llm.mixing import (
     earliest_deadline_period,
     mixed_documents,
@@ -41,6 +41,13 @@ def test_period_is_earliest_deadline_first(spark, quotas):
     assert [row.stream for row in period] == plain_order(quotas)
 
 
+def test_period_is_the_same_when_spread_over_stretches(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_STRETCH_BITS", 5)
+    quotas = [97, 89, 13, 7, *[2, 1] * 10]
+    period = earliest_deadline_period(spark, quotas).orderBy("phase").collect()
+    assert [(row.phase, row.stream) for row in period] == list(enumerate(plain_order(quotas)))
+
+
 def test_every_prefix_is_within_one_block_of_its_target(spark):
     weights = {"hot": 10, **{f"s{at}": 1 for at in range(7)}}
     docs = with_clashing_columns(one_block_each(spark, **dict.fromkeys(weights, 20) | {"hot": 400}))
@@ -65,16 +72,43 @@ def test_small_sources_repeat_and_unweighted_ones_are_left_out(spark):
     assert [row.slot for row in rows if row.document.source == "unwanted"] == [None] * 3
 
 
-def test_weights_are_tempered_capped_and_pooled(spark):
+def test_weights_are_tempered_and_capped_for_every_source(spark):
     docs = one_block_each(spark, hot=700, middle=200, small=97, rare=2, rarer=1)
     weights = tempered_weights(docs, block_chars=10)
-    assert weights == pytest.approx({"hot": 0.625, "middle": 0.25, None: 0.125})
+    assert dict(weights.collect()) == pytest.approx(
+        {"hot": 0.625, "middle": 0.25, "small": 0.12125, "rare": 0.0025, "rarer": 0.00125}
+    )
     assert 800 <= schedule_sources(docs, weights, block_chars=10).where("selected").count() < 810
 
 
+def test_hot_source_gives_way_to_hundreds_of_small_ones(spark):
+    small = {f"s{at}": 4 for at in range(600)}
+    docs = one_block_each(spark, hot=1200, **small)
+    rows = schedule_sources(docs, tempered_weights(docs, block_chars=10), block_chars=10).collect()
+    quotas, period = {"hot": 120, **dict.fromkeys(small, 1)}, 720
+    assert all(row.stream == row.document.source for row in rows) and len(rows) == 3600
+    assert all(row.target_weight == pytest.approx(quotas[row.stream] / period) for row in rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    chosen, seen = sorted((row.slot, row.stream) for row in rows if row.selected), Counter()
+    for slots, (slot, stream) in enumerate(chosen, 1):
+        seen[stream] += 1
+        assert slot == slots - 1
+        assert all(abs(seen[name] * period - one * slots) < period for name, one in quotas.items())
+    assert seen.pop("hot") in (480, 481) and seen == small
+
+
+def test_sources_far_below_a_block_do_not_crowd_out_the_text(spark):
+    rows = [(at, "x" * 999, "hot") for at in range(100)]
+    rows += [(at, "x", f"s{at}") for at in range(100, 700)]
+    docs = local_frame(spark, rows, SOURCED)
+    schedule = schedule_sources(docs, tempered_weights(docs, block_chars=1000), block_chars=1000)
+    seen = Counter(row.stream for row in schedule.where("selected").collect())
+    assert seen.pop("hot") in (79, 80, 81) and len(seen) == 600
+
+
 def test_slots_per_period():
     assert slots_per_period({"b": 0.3, None: 0.1, "a": 0.6, "c": 0}) == {"a": 6, "b": 3, None: 1}
-    assert slots_per_period({"a": 1, "b": 1e-12}) == {"a": 2000, "b": 1}
+    assert slots_per_period({"a": 1, "b": 1e-12}) == {"a": 10**12, "b": 1}
     with pytest.raises(ValueError, match="finite"):
         slots_per_period({"a": math.nan})
 
