@@ -43,7 +43,7 @@ class QualityRules:
     repeated windows. A language's band reaches ``below`` and ``above`` interquartile ranges beyond
     the quartiles of its log perplexities. The range counts as at least ``min_spread`` bits per
     byte. Among very similar documents, one foreign line or one long number would otherwise be
-    enough to put a sound text out of the band.
+    enough to put a sound text out of the band. A much higher floor lets partly garbled texts in.
 
     A model of the corpus finds nothing surprising in symbol spam that is common in that corpus, so
     a text within its band must also keep to ``max_symbols_per_word``.
@@ -53,7 +53,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     below: float = 3.0
     above: float = 5.0
-    min_spread: float = 0.3
+    min_spread: float = 0.1
     max_symbols_per_word: float = 0.1
 
 

@@ -110,6 +110,25 @@ def test_bands_keep_clean_text_and_reject_both_extremes(spark, sample_dir, sampl
     assert np.mean([row.kept for row in junk]) < 0.2
 
 
+def test_bands_reject_partly_garbled_texts(spark, sample_dir, sample_docs):
+    random = Random(0)
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
+    clean = {one["doc_id"] for one in labels if one["quality"] == 1}
+    long = [doc for doc in sample_docs if doc["doc_id"] in clean and doc["n_chars"] > 900]
+    english, french = ([d["text"] for d in long if d["lang"] == lang] for lang in ("en", "fr"))
+    # Made up: sound texts of which a fifth is random letters, or three tenths another language.
+    noise = [
+        " ".join("".join(random.choices("abcdefghijklmnop", k=6)) for _ in range(25))
+        for _ in range(3)
+    ]
+    endings = [*noise, *(text[:300] for text in french[:3])]
+    planted = [(-1 - at, f"{english[at][:700]} {end}", "en") for at, end in enumerate(endings)]
+    rows = [(doc["doc_id"], doc["text"], doc["lang"]) for doc in sample_docs]
+    docs = local_frame(spark, rows + planted, "doc_id long, text string, lang string")
+    found = by_id(judge_quality(docs))
+    assert [found[at].reason for at, _, _ in planted] == ["high_perplexity"] * 6
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark, texts):
     docs = local_frame(spark, [(None, texts[0], None)] * 2, "doc_id long, text string, lang string")
     assert [row.kept for row in judge_quality(docs).collect()] == [True, True]
