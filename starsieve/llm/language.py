@@ -15,7 +15,7 @@ import math
 import sys
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -36,6 +36,7 @@ _CODE_BITS = 21
 _CHUNK_BYTES = 1 << 20
 _CHUNK_TEXTS = 512
 _TRIGRAMS_AT_ONCE = 2048
+_LENGTH_CLASSES = 64
 
 
 @cache
@@ -57,6 +58,16 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed[centred], owners_of(pc.utf8_length(texts).to_numpy() + 1)[centred]
 
 
+def _lengths(texts: pa.Array) -> np.ndarray:
+    """Each text's distinct trigrams, on a scale that rises by 2 when they double.
+
+    Repeating a passage makes a text no more like its language, and by this measure no longer.
+    """
+    trigrams, owners = _trigrams(texts)
+    cells = pc.unique(owners.astype(np.int64) << 32 | factorize(trigrams)[1]).to_numpy()
+    return 2 * np.log2(np.bincount(cells >> 32, minlength=len(texts)).clip(1))
+
+
 def _weights(counts: np.ndarray) -> np.ndarray:
     return np.rint(4 * np.sqrt(counts))
 
@@ -104,11 +115,15 @@ def _unit_rows(rows: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class LanguageProfiles:
-    """One prototype, a row of unit length, for each of the sorted ``languages``."""
+    """One prototype, a row of unit length, for each of the sorted ``languages``.
+
+    ``calibrate_languages`` adds a row of ``thresholds`` for each, with one per class of length.
+    """
 
     space: HyperSpace
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    thresholds: np.ndarray | None = None
 
     @property
     def chance_score(self) -> float:
@@ -125,6 +140,17 @@ class LanguageProfiles:
         scores = pa.array(cosines.max(axis=1).clip(0, 1))
         return pa.StructArray.from_arrays([names, scores], ["lang", "score"])
 
+    def knows(self, texts: pa.Array) -> pa.Array:
+        """Whether each text scores above chance, and above its best language's threshold."""
+        names, scores = (one.to_numpy(False) for one in self.classify(texts).flatten())
+        known = scores > self.chance_score
+        if self.thresholds is not None:
+            lengths = _lengths(texts)
+            for name in set(names[known]):
+                own, row = names == name, self.thresholds[self.languages.index(name)]
+                known[own] &= scores[own] > np.interp(lengths[own], np.arange(len(row)), row)
+        return pa.array(known)
+
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
     for batch in batches:
@@ -140,6 +166,12 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"lang": names, "trigram": trigrams, "n": counts})
 
 
+def _labelled(docs: DataFrame, text_column: str, lang_column: str) -> DataFrame:
+    return docs.selectExpr(
+        f"string({quoted(lang_column)}) AS lang", f"{text_or_empty(text_column)} AS text"
+    ).where("lang IS NOT NULL")
+
+
 def learn_languages(
     docs: DataFrame,
     space: HyperSpace = HyperSpace(),
@@ -163,10 +195,7 @@ def learn_languages(
             yield pa.record_batch({"lang": names, "axis": axes, "total": total})
 
     learned = collect_bounded(
-        docs.selectExpr(
-            f"string({quoted(lang_column)}) AS lang", f"{text_or_empty(text_column)} AS text"
-        )
-        .where("lang IS NOT NULL")
+        _labelled(docs, text_column, lang_column)
         .mapInArrow(_count_trigrams, "lang string, trigram long, n long")
         .groupBy("lang", "trigram")
         .agg(F.sum("n").alias("n"))
@@ -181,6 +210,55 @@ def learn_languages(
     return LanguageProfiles(space, tuple(learned["lang"].to_pylist()), _unit_rows(prototypes))
 
 
+def calibrate_languages(
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    min_ratio: float = 0.75,
+    text_column: str = "text",
+    lang_column: str = "lang",
+) -> LanguageProfiles:
+    """Add thresholds, from how all labelled rows with a letter score in their own language.
+
+    Languages of one script share many trigrams, and short texts score low in any language. So the
+    threshold is ``min_ratio`` of the median score at the same length, less the noise of the random
+    vectors. It never falls as texts get longer. Below the shortest labelled text, the median is
+    taken to follow the square root of the number of trigrams.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned = shared.value
+        for language, rows in _by_language(batches):
+            prototype = learned.prototypes[learned.languages.index(language.as_py())]
+            for texts in text_chunks(rows["text"], _CHUNK_BYTES, _CHUNK_TEXTS):
+                vectors = _unit_rows(learned.space.profiles(texts))
+                columns = {
+                    "lang": pa.repeat(language, len(texts)),
+                    "length": np.rint(_lengths(texts)),
+                    # Rounded, so that the exact median needs only a small histogram.
+                    "score": (vectors @ prototype).round(3),
+                }
+                yield pa.record_batch(columns).filter(vectors.any(axis=1))
+
+    medians = collect_bounded(
+        _labelled(docs, text_column, lang_column)
+        .where(F.col("lang").isin(*profiles.languages))
+        .mapInArrow(score, "lang string, length double, score double")
+        .groupBy("lang", "length")
+        .agg(F.median("score").alias("score")),
+        MAX_LANGUAGES * _LENGTH_CLASSES,
+    ).sort_by("length")
+    classes = np.arange(_LENGTH_CLASSES)
+    usual = np.zeros((len(profiles.languages), _LENGTH_CLASSES))
+    for at, language in enumerate(profiles.languages):
+        if own := medians.filter(pc.equal(medians["lang"], language)):
+            lengths, scores = own["length"].to_numpy(), own["score"].to_numpy()
+            shorter = 2 ** (np.minimum(classes - lengths[0], 0) / 4)
+            usual[at] = np.interp(classes, lengths, np.maximum.accumulate(scores)) * shorter
+    return replace(profiles, thresholds=min_ratio * usual - profiles.chance_score)
+
+
 def _prediction(docs: DataFrame, profiles: LanguageProfiles, text_column: str) -> Column:
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
@@ -211,8 +289,17 @@ def identify_languages(
 def keep_known_languages(
     docs: DataFrame, profiles: LanguageProfiles, text_column: str = "text"
 ) -> DataFrame:
-    """Keep, unchanged, the rows that resemble a learned language more than chance would."""
-    wrapped = docs.selectExpr("struct(*) AS doc")
-    texts = wrapped.selectExpr("doc", f"doc.{quoted(text_column)} AS text")
-    known = identify_languages(texts, profiles).where(F.col("score") > profiles.chance_score)
-    return known.select("doc.*")
+    """Keep, unchanged, the rows that resemble a learned language about as its own texts do.
+
+    That takes the thresholds of ``calibrate_languages``. Without them a text need only score more
+    than chance would, which tells scripts apart but not languages.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks(texts, _CHUNK_BYTES, _CHUNK_TEXTS)
+        return pa.concat_arrays([shared.value.knows(chunk) for chunk in chunks])
+
+    return docs.where(known.asNondeterministic()(F.expr(text_or_empty(text_column))))
