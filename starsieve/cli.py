@@ -13,7 +13,7 @@ from starsieve.session import build_session
 from starsieve.sources.sinks import write_table
 
 # The types of parameters that can be given as options; the others keep their defaults.
-_OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
+_OPTION_TYPES = {"str": str, "str | None": str, "int": int, "int | None": int, "float": float}
 
 
 def _add_job(commands: argparse._SubParsersAction, job: Callable[..., DataFrame]) -> None:

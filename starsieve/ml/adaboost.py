@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import partial
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from starsieve.ml.binning import Split
-from starsieve.ml.ensemble import TINY, Draft, Ensemble, gini_cost
-from starsieve.ml.growth import FullTree, Router, grow_level
-from starsieve.ml.histograms import Criterion
-from starsieve.ml.model import Model
-from starsieve.ml.shards import Shard, Shards
+from starsieve.ml.boosting import Booster, Loss, Rounds
+from starsieve.ml.codes import View
+from starsieve.ml.ensemble import finished_model, gini_cost
+from starsieve.ml.growth import Criterion
+from starsieve.ml.model import LEAF, Model
 
 # A leaf's share of a label is kept this far from 0 and 1.
 SHARE_CLIP = 2.0**-52
 
-# Row weights sum to 1 and are added exactly, as whole multiples of these units. The first is enough
-# to choose splits; a leaf's value also needs the traces of weight that the others hold.
+# Row weights sum to 1 and are added exactly, as whole multiples of these units. A leaf's value
+# depends on even the faintest trace of its rarer label.
 _UNITS = 2.0 ** -np.array([52, 76, 100, 124, 148])
 
+# Added to a divisor that may be zero.
+_TINY = float(np.finfo(float).tiny)
+
+_MAX_DEPTH = 10
+
 
 class Node(NamedTuple):
     """A node of a round's tree. The root is 1, and node ``k`` leads to ``2k`` and ``2k + 1``."""
@@ -39,109 +44,64 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True)
 class _WeightedGini(Criterion):
-    """Gini impurity of the weights of both classes, which follow from the rows' margins."""
+    """Gini impurity; the amounts are the weights of labels 0 and 1."""
 
-    log_scale: float
     min_class_weight: float
 
-    def weights(self, shard: Shard, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-        return np.exp((1.0 - 2.0 * shard.label[rows]) * shard.margins(rows) - self.log_scale)
-
-    def amounts(self, shard: Shard, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weight = np.maximum(np.rint(self.weights(shard, rows) / _UNITS[0]), 1)
-        return weight * ~shard.label[rows], weight * shard.label[rows]
-
     def cost(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return gini_cost(a, b)
 
     def is_large_enough(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         # A trace of one class would decide a leaf's value; a pure leaf must be heavy to be trusted.
-        rarer = np.minimum(a, b)
-        return np.where(rarer > 0, rarer, (a + b) / 1000) > self.min_class_weight / _UNITS[0]
+        rarer, least = np.minimum(a, b), self.min_class_weight
+        return (rarer > least) | ((rarer == 0) & (a + b > 1000 * least))
 
 
-@dataclass(frozen=True, eq=False)
-class _LeafSums:
-    """The statistic of a tree's leaves: by label and node, the rows and each unit of weight."""
-
-    router: Router
-    criterion: _WeightedGini
-
-    def measure(self, shard: Shard) -> np.ndarray:
-        n_nodes = len(self.router.low)
-        cell = shard.label * n_nodes + self.router.leaves(shard.bins)
-        rest, sums = self.criterion.weights(shard), [np.bincount(cell, minlength=2 * n_nodes)]
-        for unit in _UNITS:
-            whole = np.floor(rest / unit)
-            rest = rest - whole * unit
-            sums.append(np.bincount(cell, whole, 2 * n_nodes).astype(np.int64))
-        return np.reshape(sums, (-1, 2, n_nodes))
+def _weights(sums: np.ndarray) -> np.ndarray:
+    """The weights by label and node, from the sums of the terms of ``_ExponentialLoss``."""
+    return (sums[1:] * _UNITS[:, None, None]).sum(axis=0)
 
 
 def _half_log_odds(weights: np.ndarray) -> np.ndarray:
     """What a leaf adds to the margin, given its weights of labels 0 and 1."""
-    shares = np.clip(weights / (weights.sum(axis=0) + TINY), SHARE_CLIP, 1 - SHARE_CLIP)
+    shares = np.clip(weights / (weights.sum(axis=0) + _TINY), SHARE_CLIP, 1 - SHARE_CLIP)
     return np.log(shares[1] / shares[0]) / 2
 
 
-class _Round(NamedTuple):
-    """A tree, with the rows and the weights of labels 0 and 1 that reach each of its nodes."""
+@dataclass(frozen=True, kw_only=True)
+class _ExponentialLoss(Loss):
+    """Row weights follow from margins; ``log_scale`` is the logarithm of their sum before scaling.
+
+    The terms are 1, to count rows, and then the weight in each of the units.
+    """
 
-    tree: FullTree
-    counts: np.ndarray
-    weights: np.ndarray
+    log_scale: float
+    is_done: bool = False
 
+    def _row_weights(self, label: np.ndarray, margin: np.ndarray) -> np.ndarray:
+        return np.exp((1.0 - 2.0 * label) * margin - self.log_scale)
 
-@dataclass
-class _Booster:
-    """The rounds of one model so far.
+    def amounts(self, label: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weight = self._row_weights(label, margin) + _TINY
+        weight /= weight.sum()
+        return weight * ~label, weight * label
 
-    ``log_scale`` is the logarithm of what makes the row weights sum to 1, and ``flawless`` tells
-    that the last tree made no error.
-    """
+    def terms(self, label: np.ndarray, margin: np.ndarray) -> Iterable[np.ndarray]:
+        rest = self._row_weights(label, margin)
+        yield np.ones(len(rest))
+        for unit in _UNITS:
+            yield (whole := np.floor(rest * (1 / unit)))
+            rest = rest - whole * unit
 
-    draft: Draft
-    log_scale: float
-    flawless: bool = False
-    rounds: list[_Round] = field(default_factory=list)
-
-    def play(self, tree: FullTree, leaf_sums: np.ndarray) -> np.ndarray:
-        """Take a tree as the next round, and return what each of its leaves adds to the margin."""
-        sums = leaf_sums.copy()
-        for node in np.flatnonzero(~tree.is_leaf)[::-1]:
-            sums[..., node] = sums[..., tree.router.low[node] :][..., :2].sum(axis=-1)
-        weights = (sums[1:] * _UNITS[:, None, None]).sum(axis=0)
+    def settle(self, sums: np.ndarray) -> tuple[np.ndarray, Loss]:
+        weights = _weights(sums)
         steps = _half_log_odds(weights)
-        self.log_scale += np.log((weights * np.exp([steps, -steps]))[:, tree.is_leaf].sum())
-        self.flawless = not sums[0][:, tree.is_leaf].min(axis=0).any()
-        self.rounds.append(_Round(tree, sums[0], weights))
-        return steps
-
-    def finish(self) -> Model:
-        for tree, _, weights in self.rounds:
-            mean_log_odds = 2 * _half_log_odds(weights) / len(self.rounds)
-            self.draft.add(tree.to_trees(mean_log_odds), tree.importances())
-        return self.draft.finish("logistic")
-
-    def trace(self) -> Iterator[Node]:
-        names, edges = list(self.draft.binning.medians), self.draft.binning.edges
-        for round_no, (tree, counts, weights) in enumerate(self.rounds, 1):
-            for node, is_leaf in enumerate(tree.is_leaf):
-                feature, cut = tree.router.feature[node], tree.router.cut[node]
-                yield Node(
-                    round_no=round_no,
-                    node=int(tree.heap[node]),
-                    feature=None if is_leaf else names[feature],
-                    threshold=None if is_leaf else float(edges[feature, cut]),
-                    n_rows=int(counts[:, node].sum()),
-                    positives=int(counts[1, node]),
-                    weight=float(weights[:, node].sum()),
-                    positive_share=float(weights[1, node] / weights[:, node].sum()),
-                )
+        log_scale = self.log_scale + math.log((weights * np.exp([steps, -steps])).sum())
+        return steps, _ExponentialLoss(log_scale=log_scale, is_done=not sums[0].min(axis=0).any())
 
 
 @dataclass(frozen=True, kw_only=True)
-class AdaBoost(Ensemble):
+class AdaBoost(Booster):
     """Each round fits one tree, over all features, to the weights that the rounds before it left.
 
     It then moves weight onto the rows that the tree got wrong. Boosting stops early only if a tree
@@ -155,47 +115,49 @@ class AdaBoost(Ensemble):
     max_depth: int = 3
     min_class_weight: float = 1e-4
 
-    def _grow(self, shards: Shards, boosters: dict[Split, _Booster]) -> dict[Split, FullTree]:
-        trees: dict[Split, FullTree] = {}
-        for least in sorted({self.min_class_weight, 0.0}, reverse=True):
-            limits = self.max_depth, 1 << self.max_depth
-            unsplit = {
-                split: FullTree(one.draft.binning, _WeightedGini(one.log_scale, least), *limits)
-                for split, one in boosters.items()
-                if split not in trees or trees[split].is_leaf[0]
-            }
-            for _ in range(self.max_depth):
-                grow_level(shards, unsplit)
-            trees |= unsplit
-        return trees
-
-    def _boost(self, shards: Shards) -> dict[Split, _Booster]:
-        boosters = {
-            split: _Booster(draft, np.log(draft.binning.n_rows))
-            for split, draft in self.drafts(shards).items()
-        }
-        for _ in range(self.n_rounds):
-            trees = self._grow(shards, {s: one for s, one in boosters.items() if not one.flawless})
-            if not trees:
-                break
-            sums = shards.totals(
-                {split: _LeafSums(tree.router, tree.criterion) for split, tree in trees.items()}
-            )
-            shards.advance(
-                {
-                    split: partial(tree.router.values, boosters[split].play(tree, sums[split]))
-                    for split, tree in trees.items()
-                }
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.max_depth > _MAX_DEPTH:
+            raise ValueError(f"max_depth must be at most {_MAX_DEPTH}, not {self.max_depth}")
+
+    @property
+    def leaf_limit(self) -> int:
+        return 1 << self.max_depth
+
+    def criteria(self) -> Sequence[Criterion]:
+        return [_WeightedGini(least) for least in sorted({self.min_class_weight, 0.0})[::-1]]
+
+    def first_loss(self, view: View) -> Loss:
+        return _ExponentialLoss(log_scale=math.log(view.binning.n_rows))
+
+    def finish(self, view: View, rounds: Rounds) -> Model:
+        trees, weights = rounds.trees, _weights(rounds.sums)
+        mean_log_odds = 2 * _half_log_odds(weights) / len(trees.roots)
+        gains = trees.gains(gini_cost(*weights), len(view.edges))
+        return finished_model(view, "logistic", trees.with_thresholds(view, mean_log_odds), gains)
+
+
+def traced_nodes(view: View, rounds: Rounds) -> Iterator[Node]:
+    """Every round's tree, with the row weights that it was fitted under."""
+    counts, weights, names = rounds.sums[0], _weights(rounds.sums), list(view.binning.medians)
+    trees = rounds.trees.with_thresholds(view, _half_log_odds(weights))
+    for round_no, (root, end) in enumerate(pairwise([*trees.roots, len(trees.feature)]), 1):
+        numbers = {root: 1}
+        for node in range(root, end):
+            number, is_leaf = numbers[node], trees.feature[node] == LEAF
+            if not is_leaf:
+                numbers |= zip(trees.children[node], (2 * number, 2 * number + 1), strict=True)
+            yield Node(
+                round_no=round_no,
+                node=number,
+                feature=None if is_leaf else names[trees.feature[node]],
+                threshold=None if is_leaf else float(trees.threshold[node]),
+                n_rows=int(counts[:, node].sum()),
+                positives=int(counts[1, node]),
+                weight=float(weights[:, node].sum()),
+                positive_share=float(weights[1, node] / (weights[:, node].sum() + _TINY)),
             )
-        return boosters
-
-    def fit(self, shards: Shards) -> dict[Split, Model]:
-        return {split: booster.finish() for split, booster in self._boost(shards).items()}
-
-    def trace(self, shards: Shards) -> dict[Split, list[Node]]:
-        """Every round's tree, with the row weights that it was fitted under."""
-        return {split: list(booster.trace()) for split, booster in self._boost(shards).items()}
 
 
-# One tree on equally weighted rows.
-BASE_TREE = AdaBoost(n_rounds=1, min_class_weight=0.0)
+# One tree on equally weighted rows. With a single round, it can afford to draw many more of them.
+BASE_TREE = AdaBoost(n_rounds=1, min_class_weight=0.0, split_rows=1 << 17)

@@ -53,11 +53,6 @@ class Binning:
     def n_rows(self) -> int:
         return self.negatives + self.positives
 
-    @property
-    def splittable(self) -> np.ndarray:
-        """The numbers of the features that are not constant."""
-        return np.flatnonzero(np.isfinite(self.edges[:, 0])).astype(np.int16)
-
 
 def _edges(feature: Mapping, n_bins: int) -> np.ndarray:
     """Equal-count cuts, and two that give the median, which all gaps take, a bin of its own."""

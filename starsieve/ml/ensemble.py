@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, fields, replace
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from starsieve.ml.binning import Binning, Split
-from starsieve.ml.model import Model, Trees
-from starsieve.ml.shards import Shards
+from starsieve.ml.binning import MAX_BINS, Split
+from starsieve.ml.codes import View
+from starsieve.ml.journal import Entry
+from starsieve.ml.model import LEAF, Model, Trees
+from starsieve.ml.passes import Fit, Passes
 from starsieve.schema import DEFAULT_SEED
 
-# Added to a divisor that may be zero.
-TINY = float(np.finfo(float).tiny)
+# Stands where there is no split: no bin lies above it.
+NO_CUT = MAX_BINS
+
+# A split must gain more than this share of its node's cost, so that rounding causes none.
+LEAST_GAIN = 1e-9
 
 
 class Learner(ABC):
@@ -29,6 +35,21 @@ class Learner(ABC):
     def assemble(self, rows: DataFrame, folds: Sequence[int], fitted: Fitted) -> dict[int, Model]:
         """Each fold's model, once the ensembles that it needs are fitted."""
 
+    @abstractmethod
+    def settings(self) -> dict[str, Any]:
+        """All settings by name, as plain values."""
+
+    @abstractmethod
+    def _with(self, settings: Mapping[str, Any]) -> Learner:
+        """A learner of this kind with a full set of settings."""
+
+    def tuned(self, settings: Mapping[str, Any]) -> Learner:
+        """The same learner with some settings changed."""
+        own = self.settings()
+        if unknown := sorted(settings.keys() - own.keys()):
+            raise ValueError(f"there is no setting {unknown[0]!r}; there are {', '.join(own)}")
+        return self._with(own | dict(settings))
+
 
 @dataclass(frozen=True, kw_only=True)
 class Ensemble(Learner):
@@ -37,8 +58,13 @@ class Ensemble(Learner):
     seed: int = DEFAULT_SEED
 
     @abstractmethod
-    def fit(self, shards: Shards) -> dict[Split, Model]:
-        """One model per split of the shards, all fitted in the same passes."""
+    def fit(
+        self, passes: Passes, views: Mapping[Split, View], log: list[Entry]
+    ) -> Fit[dict[Split, Model]]:
+        """One model per view, all fitted in the same passes.
+
+        Finished trees are appended to ``log``. Those that it holds already are not fitted again.
+        """
 
     def needs(self, folds: Sequence[int]) -> dict[Ensemble, list[Split]]:
         return {self: [Split(fold) for fold in folds]}
@@ -46,52 +72,86 @@ class Ensemble(Learner):
     def assemble(self, rows: DataFrame, folds: Sequence[int], fitted: Fitted) -> dict[int, Model]:
         return {fold: fitted[self][Split(fold)] for fold in folds}
 
-    def drafts(self, shards: Shards) -> dict[Split, Draft]:
-        """An empty model per split, with random numbers that do not depend on the other splits."""
-        return {
-            split: Draft(
-                binning, np.random.default_rng([self.seed, split.fold + 1, split.inner_fold + 1])
-            )
-            for split, binning in shards.binnings.items()
-        }
+    def settings(self) -> dict[str, Any]:
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
+    def _with(self, settings: Mapping[str, Any]) -> Ensemble:
+        return replace(self, **settings)
+
+    def _require(self, least: int, *names: str) -> None:
+        for name in names:
+            if getattr(self, name) < least:
+                raise ValueError(f"{name} must be at least {least}, not {getattr(self, name)}")
 
 
 Fitted = Mapping[Ensemble, Mapping[Split, Model]]
 
 
-@dataclass
-class Draft:
-    """A model while its trees are being added."""
-
-    binning: Binning
-    random: np.random.Generator
-    parts: list[Trees] = field(default_factory=list)
-    gains: list[np.ndarray] = field(default_factory=list)
-
-    def seeds(self, n_trees: int) -> np.ndarray:
-        """An odd random number for each of the next trees."""
-        return self.random.integers(1 << 64, size=n_trees, dtype=np.uint64) | 1
-
-    def add(self, trees: Trees, gain_per_feature: np.ndarray) -> None:
-        self.parts.append(trees)
-        self.gains.append(gain_per_feature)
-
-    def finish(self, combine: str, intercept: float = 0.0) -> Model:
-        """The model, with each feature's share of the gain of all splits as its importance."""
-        names = list(self.binning.medians)
-        gains = sum(self.gains, np.zeros(len(names)))
-        if not gains.any():
-            gains[self.binning.splittable] = 1.0
-        return Model(
-            combine=combine,
-            fills=self.binning.medians,
-            importances=dict(zip(names, (gains / (gains.sum() or 1.0)).tolist(), strict=True)),
-            n_rows=self.binning.n_rows,
-            trees=Trees.concatenate(self.parts),
-            intercept=intercept,
+class BinnedTrees(NamedTuple):
+    """The nodes of trees, tree after tree, that split columns between bins.
+
+    A bin up to a node's ``cut`` leads to node ``low``, any other to the one after it. A leaf has
+    ``NO_CUT`` and leads to itself.
+    """
+
+    roots: np.ndarray
+    column: np.ndarray
+    cut: np.ndarray
+    low: np.ndarray
+
+    @property
+    def is_inner(self) -> np.ndarray:
+        return self.cut != NO_CUT
+
+    def gains(self, cost: np.ndarray, n_columns: int) -> np.ndarray:
+        """By how much the splits on each column lower the cost, given that of every node."""
+        inner = np.flatnonzero(self.is_inner)
+        gain = cost[inner] - cost[self.low[inner]] - cost[self.low[inner] + 1]
+        return np.bincount(self.column[inner], gain.clip(0), n_columns)
+
+    def with_thresholds(self, view: View, values: np.ndarray) -> Trees:
+        """The trees over a model's own features, with these values at their leaves."""
+        inner = self.is_inner
+        threshold = np.zeros(len(inner))
+        threshold[inner] = view.edges[self.column[inner], self.cut[inner]]
+        return Trees(
+            roots=self.roots.astype(np.int32),
+            feature=np.where(inner, view.columns.searchsorted(self.column), LEAF).astype(np.int32),
+            threshold=threshold,
+            children=np.column_stack([self.low, self.low + inner]).astype(np.int32),
+            value=np.where(inner, 0.0, values),
         )
 
 
+def finished_model(
+    view: View, combine: str, trees: Trees, gains: np.ndarray, intercept: float = 0.0
+) -> Model:
+    """A model with each feature's share of the gain of all splits as its importance."""
+    if not gains.any():
+        gains = np.bincount(view.splittable, minlength=len(gains))
+    shares = gains[view.columns] / (gains.sum() or 1.0)
+    return Model(
+        combine=combine,
+        fills=view.binning.medians,
+        importances=dict(zip(view.binning.medians, shares.tolist(), strict=True)),
+        n_rows=view.binning.n_rows,
+        trees=trees,
+        intercept=intercept,
+    )
+
+
 def gini_cost(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
-    """A node's Gini impurity times its weight."""
-    return 2 * negative * positive / (negative + positive + TINY)
+    """A node's Gini impurity times its weight; 0 for an empty node."""
+    return 2 * negative * positive / (negative + positive + float(np.finfo(np.float32).tiny))
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """A well-mixed 64-bit hash of each number (the finaliser of SplitMix64)."""
+    numbers = (numbers ^ (numbers >> 30)) * 0xBF58476D1CE4E5B9
+    numbers = (numbers ^ (numbers >> 27)) * 0x94D049BB133111EB
+    return numbers ^ (numbers >> 31)
+
+
+def fractions(numbers: np.ndarray) -> np.ndarray:
+    """For each 64-bit number, a fixed random draw from [0, 1)."""
+    return (scramble(numbers) >> 11) * 2.0**-53

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.text import quoted
-from starsieve.ml.binning import Binning, Split
-from starsieve.ml.ensemble import Ensemble
-from starsieve.ml.growth import FullTree, grow_level
-from starsieve.ml.histograms import Criterion
+from starsieve.ml.boosting import Booster, Loss, Rounds
+from starsieve.ml.codes import View
+from starsieve.ml.ensemble import finished_model
+from starsieve.ml.growth import Criterion
 from starsieve.ml.model import Model, sigmoid
-from starsieve.ml.shards import Shard, Shards
 from starsieve.operators.folds import POSITIVE_WEIGHT_EPSILON
 from starsieve.workspace import ship_package
 
@@ -27,39 +25,41 @@ _UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
-class _LogLoss(Criterion):
+class _NewtonCost(Criterion):
     """The second-order expansion of the loss; the amounts are residuals and curvatures."""
 
-    intercept: float
-    positive_weight: float
     l2: float
     min_leaf_curvature: float
 
-    def amounts(self, shard: Shard, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        p, label = sigmoid(self.intercept + shard.margins(rows)), shard.label[rows]
-        weight = np.where(label, self.positive_weight / _UNIT, 1 / _UNIT)
-        return np.rint(weight * (label - p)), np.rint(weight * p * (1 - p))
-
     def cost(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a * a / (-self.l2 / _UNIT - b)
-
-    def newton_step(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a / (b + self.l2 / _UNIT)
+        return a * a / (-self.l2 - b)
 
     def is_large_enough(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return b > self.min_leaf_curvature / _UNIT
-
-    def may_split(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return self.is_large_enough(a / 2, b / 2)
+        return b > self.min_leaf_curvature
 
 
 @dataclass(frozen=True, kw_only=True)
-class BoostedTrees(Ensemble):
-    """Newton boosting: each round fits one tree, over all features, to the current residuals.
+class _LogLoss(Loss):
+    start: float
+    positive_weight: float
+    learning_rate: float
+    l2: float
 
-    A round takes one pass over the rows per level of its tree, usually six or seven until it has
-    ``max_leaves`` leaves. Models share the passes, but none waits for another to end its round.
-    """
+    def amounts(self, label: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        p, weight = sigmoid(margin), label * (self.positive_weight - 1) + 1
+        return weight * (label - p), weight * p * (1 - p)
+
+    def terms(self, label: np.ndarray, margin: np.ndarray) -> Iterable[np.ndarray]:
+        return (np.rint(amount * (1 / _UNIT)) for amount in self.amounts(label, margin))
+
+    def settle(self, sums: np.ndarray) -> tuple[np.ndarray, Loss]:
+        residual, curvature = sums.sum(axis=1) * _UNIT
+        return self.learning_rate * residual / (curvature + self.l2), self
+
+
+@dataclass(frozen=True, kw_only=True)
+class BoostedTrees(Booster):
+    """Newton boosting: each round fits one tree, over all features, to the current residuals."""
 
     n_rounds: int = 800
     learning_rate: float = 0.05
@@ -69,38 +69,45 @@ class BoostedTrees(Ensemble):
     l2: float = 1.0
     min_leaf_curvature: float = 0.001
 
-    def _loss(self, binning: Binning) -> _LogLoss:
-        weight = 1.0
-        if self.balance_classes and binning.negatives:
-            weight = binning.negatives / (binning.positives + POSITIVE_WEIGHT_EPSILON)
-        odds = (weight * binning.positives + 0.5) / (binning.negatives + 0.5)
-        return _LogLoss(math.log(odds), weight, self.l2, self.min_leaf_curvature)
-
-    def fit(self, shards: Shards) -> dict[Split, Model]:
-        drafts = self.drafts(shards)
-        losses = {split: self._loss(draft.binning) for split, draft in drafts.items()}
-        trees: dict[Split, FullTree] = {}
-        while unfinished := [split for split in drafts if len(drafts[split].parts) < self.n_rounds]:
-            for split in unfinished:
-                if split not in trees:
-                    limits = self.max_depth, self.max_leaves
-                    trees[split] = FullTree(drafts[split].binning, losses[split], *limits)
-            grow_level(shards, trees)
-            steps = {}
-            for split in [split for split, tree in trees.items() if tree.is_grown]:
-                tree = trees.pop(split)
-                values = self.learning_rate * losses[split].newton_step(*tree.sums)
-                drafts[split].add(tree.to_trees(values), tree.importances())
-                steps[split] = partial(tree.router.values, values)
-            shards.advance(steps)
-        return {
-            split: draft.finish("logistic", losses[split].intercept)
-            for split, draft in drafts.items()
-        }
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._require(2, "max_leaves")
+        self._require(0, "learning_rate", "l2", "min_leaf_curvature")
+
+    @property
+    def leaf_limit(self) -> int:
+        return min(self.max_leaves, 1 << self.max_depth)
+
+    @property
+    def _ridge(self) -> float:
+        """Never quite 0, so that a leaf without curvature has a value."""
+        return max(self.l2, _UNIT)
+
+    def criteria(self) -> Sequence[Criterion]:
+        return [_NewtonCost(self._ridge, self.min_leaf_curvature)]
+
+    def first_loss(self, view: View) -> Loss:
+        negatives, positives, weight = view.binning.negatives, view.binning.positives, 1.0
+        if self.balance_classes and negatives:
+            weight = negatives / (positives + POSITIVE_WEIGHT_EPSILON)
+        return _LogLoss(
+            start=math.log((weight * positives + 0.5) / (negatives + 0.5)),
+            positive_weight=weight,
+            learning_rate=self.learning_rate,
+            l2=self._ridge,
+        )
+
+    def finish(self, view: View, rounds: Rounds) -> Model:
+        loss, (trees, sums) = self.first_loss(view), rounds
+        values, _ = loss.settle(sums)
+        gains = trees.gains(self.criteria()[0].cost(*sums.sum(axis=1) * _UNIT), len(view.edges))
+        return finished_model(
+            view, "logistic", trees.with_thresholds(view, values), gains, loss.start
+        )
 
 
 def staged_log_loss(rows: DataFrame, model: Model, group: str) -> DataFrame:
-    """The mean ``loss`` of a boosted model after each round, per value of a boolean column."""
+    """Per value of a boolean column: ``n_rows``, and a booster's mean ``loss`` after each round."""
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
@@ -125,5 +132,5 @@ def staged_log_loss(rows: DataFrame, model: Model, group: str) -> DataFrame:
         .mapInArrow(sum_losses, f"{group} boolean, n bigint, losses array<double>")
         .selectExpr(group, "n", "posexplode(losses) AS (earlier, loss)")
         .groupBy(group, F.expr("earlier + 1 AS round_no"))
-        .agg(F.expr("try_divide(sum(loss), sum(n)) AS loss"))
+        .agg(F.expr("sum(n) AS n_rows"), F.expr("try_divide(sum(loss), sum(n)) AS loss"))
     )

@@ -1,251 +1,208 @@
-"""Growing trees level by level from histograms that Spark adds up over all training rows.
+"""Choosing the splits of boosted trees on a bounded sample of rows.
 
-This is the scheme of PLANET (Panda et al., VLDB 2009): one pass over the shards deepens the trees
-of all models by one level.
+Several models' trees grow side by side, level by level. Each open node has a line of *cells*, one
+per feature and bin, with the sums of two amounts over the node's rows up to that bin. Of two
+siblings only the smaller is counted; the other's line is their parent's less that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from starsieve.ml.binning import MAX_BINS, Binning, Split
-from starsieve.ml.histograms import BIN_BITS, Criterion, Histogram, Splits, best_splits
-from starsieve.ml.model import LEAF, Trees, gather
-from starsieve.ml.shards import Shard, Shards
+from starsieve.ml.codes import Lookup
+from starsieve.ml.ensemble import LEAST_GAIN, NO_CUT
+from starsieve.ml.model import gather
 
+# Each amount of a tree's rows is scaled to sum to this, so that both fit in one 64-bit number.
+_TOTAL = 1 << 30
 
-def _scramble(numbers: np.ndarray) -> np.ndarray:
-    """A well-mixed 64-bit hash of each number (the finaliser of SplitMix64)."""
-    numbers = (numbers ^ (numbers >> 30)) * 0xBF58476D1CE4E5B9
-    numbers = (numbers ^ (numbers >> 27)) * 0x94D049BB133111EB
-    return numbers ^ (numbers >> 31)
+# Nodes are searched in groups of about this many cells, which fit the processor's cache.
+_CELLS_AT_ONCE = 1 << 15
 
 
-@dataclass(frozen=True, eq=False)
-class Router:
-    """The splits of some trees, in which node ``t`` is the root of tree ``t``.
+class Criterion(ABC):
+    """What makes a good split, in terms of two amounts ``a`` and ``b`` that add up over rows."""
 
-    A bin up to a node's ``cut`` leads to node ``low``, any other to the one after. A leaf leads to
-    itself.
-    """
+    @abstractmethod
+    def cost(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The cost of a node; a split gains its node's cost less that of its two children."""
 
-    n_trees: int
-    depth: int
-    feature: np.ndarray
-    cut: np.ndarray
-    low: np.ndarray
+    @abstractmethod
+    def is_large_enough(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether a node may exist. It must be false for an empty one."""
 
-    def descend(self, bins: np.ndarray, row: np.ndarray, tree: np.ndarray) -> np.ndarray:
-        """The node that each pair of row and tree has reached."""
-        cells, row_starts, node = bins.ravel(), row * bins.shape[1], tree
-        for _ in range(self.depth):
-            value = gather(cells, row_starts + gather(self.feature, node))
-            is_high = value > gather(self.cut, node)
-            node = np.add(gather(self.low, node), is_high, dtype=np.intp)
-        return node
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The node of the first tree that each row has reached."""
-        return self.descend(bins, np.arange(len(bins)), np.zeros(len(bins), np.intp))
+class SplitLists(NamedTuple):
+    """Trees as lists of splits, a line per tree. Shorter lists are filled up with ``NO_CUT``.
 
-    def values(self, node_values: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        return gather(node_values, self.leaves(bins))
+    All rows start in leaf 0. Split ``s`` moves the rows of leaf ``parent`` whose bin in ``column``
+    lies above ``cut`` to the new leaf ``s + 1``.
+    """
 
+    parent: np.ndarray
+    column: np.ndarray
+    cut: np.ndarray
 
-@dataclass(frozen=True, eq=False)
-class NodeHistograms:
-    """The statistic of the histograms of some ``nodes``; a node's place among them is its *slot*.
+    @classmethod
+    def unsplit(cls, n_trees: int, max_leaves: int) -> SplitLists:
+        shape = n_trees, max_leaves - 1
+        leaf_type = np.min_scalar_type(max_leaves)
+        return cls(
+            np.zeros(shape, leaf_type), np.zeros(shape, np.int16), np.full(shape, NO_CUT, np.uint8)
+        )
 
-    ``candidates`` has a row of features for each node, or is None for all features.
-    """
 
-    router: Router
-    criterion: Criterion
-    nodes: np.ndarray
-    candidates: np.ndarray | None = None
-    cut_draws: np.ndarray | None = None
-
-    def measure(self, shard: Shard) -> Histogram:
-        n_rows, n_features = shard.bins.shape
-        draws = self.criterion.draws(shard)
-        pairs = np.arange(self.router.n_trees * n_rows) if draws is None else np.flatnonzero(draws)
-        tree = pairs // n_rows
-        row = pairs - tree * n_rows
-        slot_of = np.full(len(self.router.low), -1)
-        slot_of[self.nodes] = np.arange(len(self.nodes))
-        slot = gather(slot_of, self.router.descend(shard.bins, row, tree))
-        live = np.flatnonzero(slot >= 0)
-        row, slot = gather(row, live), gather(slot, live)
-        amounts = self.criterion.amounts(shard, row)
-        if draws is not None:
-            times = gather(draws, gather(pairs, live))
-            amounts = tuple(amount * times for amount in amounts)
-        if self.candidates is None:
-            bins = shard.bins.take(row, axis=0).T
-        else:
-            bins = gather(shard.bins, row * n_features + self.candidates.T.take(slot, axis=1))
-        node_size = len(bins) << BIN_BITS
-        cells = slot * node_size + (np.arange(len(bins))[:, None] << BIN_BITS)
-        cells += bins
-        return Histogram.count(cells, amounts, len(self.nodes) * node_size)
-
-    def search(self, histogram: Histogram) -> Splits:
-        width = self.candidates.shape[1]
-        return best_splits(histogram.cells, histogram.sums, width, self.criterion, self.cut_draws)
-
-
-class Grove:
-    """Growing trees of one model, with each node's tree, heap number, sums and gain."""
-
-    def __init__(self, binning: Binning, criterion: Criterion, n_trees: int = 1) -> None:
-        self.binning, self.criterion = binning, criterion
-        self.tree = np.arange(n_trees, dtype=np.int32)
-        self.heap = np.ones(n_trees, np.int64)
-        self.sums = np.zeros((2, n_trees))
-        self.gain = np.zeros(n_trees)
-        self.router = Router(
-            n_trees, 0, np.zeros(n_trees, np.int16), np.full(n_trees, MAX_BINS, np.uint8), self.tree
-        )
-        self.open_nodes = self.tree if len(binning.splittable) else self.tree[:0]
-
-    @property
-    def is_leaf(self) -> np.ndarray:
-        return self.router.cut == MAX_BINS
-
-    def deepen(self, parents: np.ndarray, feature: np.ndarray, splits: Splits) -> np.ndarray:
-        """Split the given nodes, and open those of their children, returned, that may be split."""
-        old, sums = self.router, splits.sums.reshape(2, -1)
-        children = len(self.tree) + np.arange(2 * len(parents), dtype=np.int32)
-
-        def extended(values: np.ndarray, of_parents: np.ndarray, of_children: object) -> np.ndarray:
-            longer = np.concatenate([values, np.full(len(children), of_children, values.dtype)])
-            longer[parents] = of_parents
-            return longer
-
-        self.router = Router(
-            old.n_trees,
-            old.depth + 1,
-            extended(old.feature, feature, 0),
-            extended(old.cut, splits.cut, MAX_BINS),
-            extended(old.low, children[::2], children),
-        )
-        self.gain = extended(self.gain, splits.gain, 0)
-        self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
-        self.heap = np.concatenate([self.heap, (2 * self.heap[parents, None] + [0, 1]).ravel()])
-        self.sums = np.concatenate([self.sums, sums], axis=1)
-        self.open_nodes = children[self.criterion.may_split(*sums)]
-        return children
-
-    def importances(self) -> np.ndarray:
-        """The gains of all splits, summed per feature."""
-        inner = ~self.is_leaf
-        return np.bincount(self.router.feature[inner], self.gain[inner], len(self.binning.medians))
-
-    def to_trees(self, values: np.ndarray) -> Trees:
-        """The trees, with thresholds for bins and these values at their leaves."""
-        nodes = self.tree.argsort(kind="stable")
-        place = np.empty(len(self.tree), np.int32)
-        place[nodes] = np.arange(len(nodes))
-        inner = ~self.is_leaf[nodes]
-        feature, low = self.router.feature[nodes], self.router.low[nodes]
-        threshold = np.zeros(len(nodes))
-        threshold[inner] = self.binning.edges[feature[inner], self.router.cut[nodes][inner]]
-        return Trees(
-            roots=np.flatnonzero(self.heap[nodes] == 1).astype(np.int32),
-            feature=np.where(inner, feature, LEAF).astype(np.int32),
-            threshold=threshold,
-            children=place[np.column_stack([low, low + inner])],
-            value=np.where(inner, 0.0, values[nodes]),
-        )
+class Examples(NamedTuple):
+    """The drawn rows that one tree learns from, and their amounts; ``b`` is not negative."""
 
+    rows: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
 
-class RandomGrove(Grove):
-    """Trees whose nodes each choose among a few features.
 
-    A node's random choices follow from its tree's seed and its own place, so a tree comes out the
-    same in whichever grove it grows.
-    """
+def _packed(examples: Examples) -> tuple[np.ndarray, list[float]]:
+    """Both amounts as the halves of whole numbers, and their units. No amount is rounded to 0."""
+    units = [np.abs(amount).sum() / _TOTAL or 1.0 for amount in (examples.a, examples.b)]
+    a = np.copysign(np.ceil(np.abs(examples.a) / units[0]), examples.a)
+    return (a.astype(np.int64) << 32) + np.ceil(examples.b / units[1]).astype(np.int64), units
 
-    def __init__(
-        self, binning: Binning, criterion: Criterion, seeds: np.ndarray, n_candidates: int
-    ) -> None:
-        super().__init__(binning, criterion, len(seeds))
-        self._seeds, self._n_candidates = seeds, n_candidates
-
-    def next_level(self) -> NodeHistograms:
-        """Draw each open node's candidate features by lot, and ask for their histograms."""
-        features, tree = self.binning.splittable, self.tree[self.open_nodes]
-        node_seeds = _scramble(self._seeds[tree] + self.heap[self.open_nodes].view(np.uint64))
-        lots = _scramble(node_seeds[:, None] + np.arange(len(features), dtype=np.uint64))
-        winners = lots.argsort(axis=1)[:, : self._n_candidates]
-        cut_draws = None
-        if self.criterion.random_cuts:
-            last_bits = np.take_along_axis(lots, winners, axis=1).astype(np.uint16)
-            cut_draws = last_bits / np.float32(1 << 16)
-        return NodeHistograms(
-            self.router, self.criterion, self.open_nodes, features[winners], cut_draws
-        )
 
+def _unpacked(sums: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two amounts of a matrix of packed sums, given the units of each of its lines."""
+    halves = sums.astype("<i8", copy=False).view("<i4")
+    a, b = halves[:, 1::2].astype(units.dtype), halves[:, ::2].astype(units.dtype)
+    a *= units[:, :1]
+    b *= units[:, 1:]
+    return a, b
 
-def grow_groves(shards: Shards, groves: Sequence[tuple[Split, RandomGrove]], depth: int) -> None:
-    """Grow many trees at once. Their histograms are added up and searched across the cluster."""
-    for _ in range(depth):
-        groves = [(split, grove) for split, grove in groves if len(grove.open_nodes)]
-        if not groves:
-            return
-        levels = [(split, grove.next_level()) for split, grove in groves]
-        found = shards.summaries(levels, NodeHistograms.search)
-        for (_, grove), (_, level), best in zip(groves, levels, found, strict=True):
-            grove.deepen(level.nodes[best.slot], level.candidates[best.slot, best.turn], best)
 
+def _cheapest_cells(low: np.ndarray, units: np.ndarray, criterion: Criterion) -> np.ndarray:
+    sides = _unpacked(low, units), _unpacked(low[:, -1:] - low, units)
+    cost = criterion.cost(*sides[0])
+    cost += criterion.cost(*sides[1])
+    allowed = criterion.is_large_enough(*sides[0]) & criterion.is_large_enough(*sides[1])
+    np.copyto(cost, np.inf, where=~allowed)
+    return cost.argmin(axis=1)
 
-class FullTree(Grove):
-    """One tree that weighs every feature at every node, up to ``max_leaves`` and ``max_depth``.
 
-    Of two siblings only the lighter is measured; the other's histogram is their parent's less that.
-    Where a level would give too many leaves, the splits with the highest gains are made.
-    """
+def _best_cells(
+    low: np.ndarray, units: np.ndarray, criterion: Criterion
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the first cell to cut after that gives the lowest cost, and what that gains.
 
-    def __init__(
-        self, binning: Binning, criterion: Criterion, max_depth: int, max_leaves: int
-    ) -> None:
-        super().__init__(binning, criterion)
-        self._levels_left, self._splits_left = max_depth, max_leaves - 1
-        self._measured, self._derived = self.tree, self.tree[:0]
-        self._parent_sums: np.ndarray | int = 0
-
-    @property
-    def is_grown(self) -> bool:
-        return not (len(self.open_nodes) and self._splits_left and self._levels_left)
-
-    def next_level(self) -> NodeHistograms:
-        return NodeHistograms(self.router, self.criterion, self._measured)
-
-    def grow(self, measured: Histogram) -> None:
-        nodes, cells = np.concatenate([self._measured, self._derived]), measured.cells
-        n_features, n_measured = len(self.binning.medians), len(self._measured)
-        sums = np.zeros((2, len(nodes), n_features << BIN_BITS), np.int64)
-        flat = sums.reshape(2, -1)
-        flat[0, cells], flat[1, cells] = measured.sums
-        np.subtract(self._parent_sums, sums[:, : len(self._derived)], sums[:, n_measured:])
-        cells = np.flatnonzero((flat[0] | flat[1]) != 0)
-        found = best_splits(cells, flat.take(cells, axis=1), n_features, self.criterion)
-
-        made = np.lexsort((nodes[found.slot], -found.gain))[: self._splits_left]
-        best = Splits(*(part[made] for part in found[:-1]), found.sums[:, made])
-        children = self.deepen(nodes[best.slot], best.turn, best)
-        self._levels_left, self._splits_left = self._levels_left - 1, self._splits_left - len(made)
-        sizes = np.abs(best.sums).sum(axis=0)
-        lighter = sizes[:, 1] < sizes[:, 0]
-        self._measured, self._derived = children[::2] + lighter, children[1::2] - lighter
-        self._parent_sums = 0 if self.is_grown else sums.take(best.slot, axis=1)
-
-
-def grow_level(shards: Shards, trees: Mapping[Split, FullTree]) -> None:
-    """Deepen each model's tree that is still growing, all in one pass over the shards."""
-    if levels := {split: tree.next_level() for split, tree in trees.items() if not tree.is_grown}:
-        for split, histogram in shards.totals(levels).items():
-            trees[split].grow(histogram)
+    Cells are compared in single precision. The winner's gain is then worked out in double.
+    """
+    coarse, at_once = units.astype(np.float32), max(_CELLS_AT_ONCE // low.shape[1], 1)
+    groups = (slice(first, first + at_once) for first in range(0, len(low), at_once))
+    cell = np.concatenate([_cheapest_cells(low[own], coarse[own], criterion) for own in groups])
+    whole, below = low[:, -1], low[np.arange(len(low)), cell]
+    amounts = _unpacked(np.column_stack([whole, below, whole - below]), units)
+    cost, allowed = criterion.cost(*amounts).T, criterion.is_large_enough(*amounts).T
+    gain = cost[0] - cost[1] - cost[2]
+    return cell, gain * (allowed[1] & allowed[2] & (gain > LEAST_GAIN * np.abs(cost[0])))
+
+
+def _leaders(
+    tree: np.ndarray, merit: np.ndarray, room: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each tree's nodes of highest positive merit, as many as it has room for, and their ranks."""
+    order = np.lexsort((-merit, tree))
+    owner = tree[order]
+    rank = np.arange(len(order)) - owner.searchsorted(owner)
+    fits = (rank < room[owner]) & (merit[order] > 0)
+    return order[fits], rank[fits]
+
+
+class Grower:
+    """Grows a tree for each of a few models, weighing every feature and bin at every node."""
+
+    def __init__(self, lookups: Sequence[Lookup], max_depth: int, max_leaves: int) -> None:
+        self._max_depth, self._max_leaves = max_depth, max_leaves
+        widths = np.max([lookup.n_bins for lookup in lookups], axis=0)
+        self._starts, self._width = np.cumsum(widths) - widths, int(widths.sum())
+        self._column_of = np.arange(len(widths)).repeat(widths)
+        self._tables = [lookup.table() for lookup in lookups]
+
+    def _lines(self, cells: np.ndarray, packed: np.ndarray, node: np.ndarray, n: int) -> np.ndarray:
+        """The lines of ``n`` nodes, from the cells, amounts and node of each of their rows."""
+        sums = np.zeros((n, self._width), np.int64)
+        places = cells + (node * self._width)[:, None]
+        np.add.at(sums.ravel(), places.ravel(), packed.repeat(cells.shape[1]))
+        # Taking off the node's total where a feature starts makes the running sum start anew.
+        totals = np.zeros(n, np.int64)
+        np.add.at(totals, node, packed)
+        sums[:, self._starts[1:]] -= totals[:, None]
+        return sums.cumsum(axis=1)
+
+    def grow(
+        self, codes: np.ndarray, examples: Sequence[Examples], criterion: Criterion
+    ) -> SplitLists:
+        """Each model's tree for its examples among the rows of ``codes``.
+
+        Where a level would give too many leaves, the splits with the highest gains are made. They
+        are sought in the largest nodes, twice as many as there are splits left.
+        """
+        n_trees, (n_columns, n_codes) = len(examples), self._tables[0].shape
+        spots = np.ascontiguousarray(codes.T) + np.arange(n_columns) * n_codes
+        bins = [
+            gather(own, spots).take(one.rows, axis=0) for own, one in zip(self._tables, examples)
+        ]
+        cells = np.concatenate(bins) + self._starts.astype(np.min_scalar_type(self._width))
+        amounts, units = zip(*map(_packed, examples), strict=True)
+        packed, units = np.concatenate(amounts), np.array(units)
+
+        trees, made = SplitLists.unsplit(n_trees, self._max_leaves), np.zeros(n_trees, np.intp)
+        tree, leaf = np.arange(n_trees), np.zeros(n_trees, np.intp)
+        rows, node = np.arange(len(cells)), tree.repeat(list(map(len, amounts)))
+        low = self._lines(cells, packed, node, n_trees)
+        for levels_left in reversed(range(self._max_depth)):
+            cell, gain = _best_cells(low, units[tree], criterion)
+            parents, rank = _leaders(tree, gain, self._max_leaves - 1 - made)
+            rows, node = _within(parents, len(low), rows, node)
+            tree, leaf, cell = tree[parents], leaf[parents], cell[parents]
+            column, split_no = self._column_of[cell], made[tree] + rank
+            made += np.bincount(tree, minlength=n_trees)
+
+            own_cell = gather(cells, rows * n_columns + gather(column, node))
+            node = 2 * node + (own_cell > gather(cell, node))
+            lowest = np.full(2 * len(parents), self._width, cells.dtype)
+            np.minimum.at(lowest, node, own_cell)
+            # Bins that hold none of the node's rows are shared between the two sides.
+            cut = (cell + lowest[1::2] - 1) // 2 - self._starts[column]
+            for field, values in zip(trees, (leaf, column, cut), strict=True):
+                field[tree, split_no] = values
+
+            tree, leaf = tree.repeat(2), np.column_stack([leaf, split_no + 1]).ravel()
+            sizes = np.bincount(node, minlength=len(tree))
+            opened, _ = _leaders(tree, sizes - 1, 2 * (self._max_leaves - 1 - made))
+            if not (levels_left and len(opened)):
+                break
+            families, family = np.unique(opened >> 1, return_inverse=True)
+            smaller = 2 * families + (sizes[2 * families + 1] < sizes[2 * families])
+            own_rows, own_node = _within(smaller, len(tree), rows, node)
+            counted = self._lines(
+                cells.take(own_rows, axis=0), gather(packed, own_rows), own_node, len(smaller)
+            )
+            is_counted = opened == smaller[family]
+            derived = low[parents[opened[~is_counted] >> 1]]
+            derived -= counted[family[~is_counted]]
+            low = np.concatenate([counted[family[is_counted]], derived])
+            opened = np.concatenate([opened[is_counted], opened[~is_counted]])
+            rows, node = _within(opened, len(tree), rows, node)
+            tree, leaf = tree[opened], leaf[opened]
+        return trees
+
+
+def _within(
+    chosen: np.ndarray, n_nodes: int, rows: np.ndarray, node: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that lie in the chosen nodes, each with its node's place among them."""
+    place = np.full(n_nodes, -1)
+    place[chosen] = np.arange(len(chosen))
+    node = gather(place, node)
+    kept = np.flatnonzero(node >= 0)
+    return gather(rows, kept), gather(node, kept)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +17,28 @@ from starsieve.workspace import ship_package
 
 Routes = Mapping[Hashable, Sequence[Model]]
 
-# A model's size is bounded by its settings, not by its data: the default stack stays under 32 MB.
+# From a route's models, its rows' features by name and their number: some values for each row.
+Evaluation = Callable[[Sequence[Model], Mapping[str, np.ndarray], int], np.ndarray]
+
+# Only fully grown forests grow with their data; the default stack stays under 32 MB.
 MAX_BROADCAST_MODEL_BYTES = 1 << 30
 
 
-def _score(routes: Routes, route: pa.Array, columns: Mapping[str, np.ndarray]) -> pa.Array:
+def _probabilities(
+    models: Sequence[Model], columns: Mapping[str, np.ndarray], n_rows: int
+) -> np.ndarray:
+    batch = Batch(columns, n_rows)
+    return np.hstack([batch.probabilities(model) for model in models])
+
+
+def _score(
+    evaluate: Evaluation, routes: Routes, route: pa.Array, columns: Mapping[str, np.ndarray]
+) -> pa.Array:
     scored_rows, results = [np.empty(0, np.intp)], [pa.array([], pa.list_(pa.float64()))]
     for key, models in routes.items():
         rows = pc.indices_nonzero(pc.equal(route, key)).to_numpy().astype(np.intp)
         if len(rows) and models:
-            batch = Batch({name: column[rows] for name, column in columns.items()}, len(rows))
-            matrix = np.hstack([batch.probabilities(model) for model in models])
+            matrix = evaluate(models, {name: own[rows] for name, own in columns.items()}, len(rows))
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * matrix.shape[1]
             values = pa.array(matrix.ravel(), mask=np.isnan(matrix).ravel())
             scored_rows.append(rows)
@@ -46,12 +57,12 @@ def broadcast_routes(spark: SparkSession, routes: Routes) -> Broadcast:
     return spark.sparkContext.broadcast(dict(routes))
 
 
-def with_routed_probabilities(rows: DataFrame, route: Column | str, routes: Routes) -> DataFrame:
-    """Add ``probabilities``: an array of what the models listed for each row's route give.
+def routed_values(
+    rows: DataFrame, route: Column | str, routes: Routes, evaluate: Evaluation
+) -> Column:
+    """The array that ``evaluate`` gives each row under its route's models, with null for NaN.
 
-    A two-class model adds its probability of a planet, any other one a value per class. They are
-    null for a row with an infinite value in a feature that the model reads, and the whole array is
-    null for an unknown route.
+    The whole array is null for an unknown route.
     """
     read = {name for models in routes.values() for model in models for name in model.fills}
     names = [name for name in rows.columns if name in read]
@@ -59,11 +70,20 @@ def with_routed_probabilities(rows: DataFrame, route: Column | str, routes: Rout
 
     def score(*arrays: pa.Array) -> pa.Array:
         columns = [array.to_numpy(zero_copy_only=False) for array in arrays[1:]]
-        return _score(shared.value, arrays[0], dict(zip(names, columns, strict=True)))
+        return _score(evaluate, shared.value, arrays[0], dict(zip(names, columns, strict=True)))
 
     # Declared nondeterministic so that a filter on the result does not score every row again.
-    scorer = F.arrow_udf(score, "array<double>").asNondeterministic()
-    return rows.withColumn("probabilities", scorer(route, *map(quoted, names)))
+    return F.arrow_udf(score, "array<double>").asNondeterministic()(route, *map(quoted, names))
+
+
+def with_routed_probabilities(rows: DataFrame, route: Column | str, routes: Routes) -> DataFrame:
+    """Add ``probabilities``: an array of what the models listed for each row's route give.
+
+    A two-class model adds its probability of a planet, any other one a value per class. They are
+    null for a row with an infinite value in a feature that the model reads, and the whole array is
+    null for an unknown route.
+    """
+    return rows.withColumn("probabilities", routed_values(rows, route, routes, _probabilities))
 
 
 def with_probabilities(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -71,6 +91,19 @@ def with_probabilities(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     return with_routed_probabilities(rows, F.lit(0), {0: models})
 
 
+def with_margin(rows: DataFrame, model: Model, column: str) -> DataFrame:
+    """Add a boosted model's log-odds: its intercept plus the leaf values that the row reaches."""
+    shared, names = broadcast_routes(rows.sparkSession, {0: [model]}), list(model.fills)
+
+    def margins(*arrays: pa.Array) -> pa.Array:
+        [boosted], n_rows = shared.value[0], len(arrays[0])
+        columns = {name: one.to_numpy(zero_copy_only=False) for name, one in zip(names, arrays)}
+        leaves = boosted.trees.leaf_values(boosted.matrix(columns, n_rows))
+        return pa.array(sum(leaves, np.full(n_rows, boosted.intercept)))
+
+    return rows.withColumn(column, F.arrow_udf(margins, "double")(*map(quoted, names)))
+
+
 def with_planet_probability(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add ``p_confirmed`` from the two-class model that each row names in ``model_name``."""
     routes = {name: [model] for name, model in models.items()}

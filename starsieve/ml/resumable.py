@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starsieve.ml.ensemble import Learner
+from starsieve.ml.journal import StaleProgressError, data_fingerprint
 from starsieve.ml.model import Model
 from starsieve.ml.training import fit_folds, out_of_fold_scores, with_oof_prediction
 from starsieve.operators.folds import shuffled_folds
@@ -19,7 +20,7 @@ _SCHEMA = "row_id bigint, label int, fold int, attempt int, oof_pred int, oof_sc
 _FINISHED = "_FINISHED"
 
 
-class StaleFoldsError(ValueError):
+class StaleFoldsError(StaleProgressError):
     """The stored folds came from other data or other settings."""
 
 
@@ -41,13 +42,8 @@ class ResumableCrossValidation:
         self._n_folds, self._seed, self._folds_at_once = n_folds, seed, folds_at_once
 
     def _fingerprint(self) -> dict:
-        # A hash passes over nulls, so they are spelled out to tell which feature is missing.
-        cells = ", ".join(f"coalesce({name}, double('nan'))" for name in FEATURES)
-        data = self._rows.selectExpr(
-            "count(*)", f"bit_xor(xxhash64(row_id, label, {cells}))"
-        ).first()
         return {
-            "data": list(data),
+            "data": data_fingerprint(self._rows.select("row_id", "label", *FEATURES)),
             "learner": repr(self._learner),
             "n_folds": self._n_folds,
             "seed": self._seed,

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,10 @@ def with_inner_folds(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Stacking(Learner):
-    """The top model learns from five-fold held-out scores; the members are then refitted."""
+    """The top model learns from five-fold held-out scores; the members are then refitted.
+
+    Its settings are those of its members, named like ``forest.max_depth``.
+    """
 
     members: tuple[tuple[str, Ensemble], ...] = (
         ("boosted", BoostedTrees(n_rounds=500, balance_classes=False)),
@@ -63,6 +67,21 @@ class Stacking(Learner):
         ("extra", ExtraTrees()),
     )
 
+    def settings(self) -> dict[str, Any]:
+        return {
+            f"{member}.{name}": value
+            for member, ensemble in self.members
+            for name, value in ensemble.settings().items()
+        }
+
+    def _with(self, settings: Mapping[str, Any]) -> Stacking:
+        return Stacking(
+            tuple(
+                (member, one.tuned({name: settings[f"{member}.{name}"] for name in one.settings()}))
+                for member, one in self.members
+            )
+        )
+
     def needs(self, folds: Sequence[int]) -> dict[Ensemble, list[Split]]:
         splits = [Split(fold, inner) for fold in folds for inner in (NO_FOLD, *range(INNER_FOLDS))]
         return {ensemble: splits for _, ensemble in self.members}

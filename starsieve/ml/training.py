@@ -7,22 +7,25 @@ and bin edges from its own training rows, so nothing of a held-out fold reaches
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.numbers import finite_or_null
+from starsieve.functions.numbers import double_literal, finite_or_null
 from starsieve.functions.text import quoted
-from starsieve.ml.adaboost import AdaBoost, Node
+from starsieve.ml.adaboost import AdaBoost, Node, traced_nodes
 from starsieve.ml.binning import MAX_BINS, NO_FOLD, Split, learn_binnings
-from starsieve.ml.ensemble import Ensemble, Learner
-from starsieve.ml.model import Model
-from starsieve.ml.predict import with_routed_probabilities
-from starsieve.ml.shards import Shards
+from starsieve.ml.codes import PRIOR, Coding
+from starsieve.ml.ensemble import Ensemble, Fitted, Learner
+from starsieve.ml.gradient_boosting import BoostedTrees
+from starsieve.ml.journal import Journal, data_fingerprint
+from starsieve.ml.model import Model, Trees
+from starsieve.ml.passes import Passes
+from starsieve.ml.predict import with_margin, with_routed_probabilities
 from starsieve.ml.stacking import with_inner_folds
 from starsieve.schema import FEATURES
-from starsieve.workspace import materialize, release, run_concurrently, use_all_cores
+from starsieve.workspace import materialize, release, use_all_cores
 
 # What is known without a single training row.
 _UNINFORMED = Model(combine="logistic", fills={}, importances={}, n_rows=0)
@@ -52,9 +55,31 @@ def _prepare(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[
     return prepared, names
 
 
-def _fit_ensemble(ensemble: Ensemble, shards: Shards, splits: set[Split]) -> dict[Split, Model]:
-    with shards.fork([split for split in sorted(splits) if shards.binnings[split].n_rows]) as own:
-        return dict.fromkeys(splits, _UNINFORMED) | (ensemble.fit(own) if own.binnings else {})
+def _fit_ensembles(
+    prepared: DataFrame,
+    features: Sequence[str],
+    needs: Mapping[Ensemble, Collection[Split]],
+    n_bins: int,
+    journal: Journal | None,
+) -> Fitted:
+    """Fit each ensemble on each of its splits, all in the same passes over one copy of the rows."""
+    if journal:
+        wanted = [repr((ensemble, sorted(splits))) for ensemble, splits in needs.items()]
+        journal.begin({"data": data_fingerprint(prepared), "fits": wanted, "n_bins": n_bins})
+    all_splits = sorted(set().union(*needs.values()))
+    coding = Coding(features, learn_binnings(prepared, features, all_splits, n_bins))
+    informed = {split: view for split, view in coding.views.items() if view.binning.n_rows}
+    with Passes(prepared, coding) as passes:
+        fits = {
+            ensemble: ensemble.fit(passes, views, journal.log(number) if journal else [])
+            for number, (ensemble, splits) in enumerate(needs.items())
+            if (views := {split: view for split, view in informed.items() if split in splits})
+        }
+        models = passes.run(list(fits.values()), journal.after_pass if journal else None)
+    if journal:
+        journal.store()
+    fitted = dict(zip(fits, models, strict=True))
+    return {one: dict.fromkeys(needs[one], _UNINFORMED) | fitted.get(one, {}) for one in needs}
 
 
 def fit_folds(
@@ -63,25 +88,27 @@ def fit_folds(
     folds: Sequence[int],
     features: Sequence[str] = FEATURES,
     n_bins: int = MAX_BINS,
+    journal: Journal | None = None,
 ) -> dict[str, dict[int, Model]]:
     """Per learner and fold, the model fitted on all other folds; ``NO_FOLD`` gives one on all rows.
 
-    All learners share the binned rows and run side by side.
+    All learners share each pass over the rows. With a ``journal``, trees are stored as they are
+    finished, and a fit that was stopped goes on from them to the same models.
     """
     needs: dict[Ensemble, set[Split]] = {}
     for learner in learners.values():
         for ensemble, splits in learner.needs(folds).items():
             needs.setdefault(ensemble, set()).update(splits)
 
-    splits = sorted(set().union(*needs.values()))
     prepared, names = _prepare(rows, features)
-    if stacked := sorted({split.fold for split in splits if split.inner_fold != NO_FOLD}):
+    inner = (split for splits in needs.values() for split in splits if split.inner_fold != NO_FOLD)
+    if stacked := sorted({split.fold for split in inner}):
         prepared = materialize(with_inner_folds(prepared, stacked))
-    with Shards.build(prepared, learn_binnings(prepared, list(names), splits, n_bins)) as shards:
-        fits = [partial(_fit_ensemble, ensemble, shards, own) for ensemble, own in needs.items()]
-        fitted = dict(zip(needs, run_concurrently(rows.sparkSession, fits), strict=True))
-    models = {name: learner.assemble(prepared, folds, fitted) for name, learner in learners.items()}
-    release(prepared)
+    try:
+        fitted = _fit_ensembles(prepared, list(names), needs, n_bins, journal)
+        models = {name: one.assemble(prepared, folds, fitted) for name, one in learners.items()}
+    finally:
+        release(prepared)
     return {
         name: {fold: model.renamed(names) for fold, model in by_fold.items()}
         for name, by_fold in models.items()
@@ -93,19 +120,63 @@ def fit_models(
     learners: Mapping[str, Learner],
     features: Sequence[str] = FEATURES,
     n_bins: int = MAX_BINS,
+    journal: Journal | None = None,
 ) -> dict[str, Model]:
     """Each learner's model on all rows."""
-    fitted = fit_folds(rows, learners, [NO_FOLD], features, n_bins)
+    fitted = fit_folds(rows, learners, [NO_FOLD], features, n_bins, journal)
     return {name: models[NO_FOLD] for name, models in fitted.items()}
 
 
+def extend_booster(
+    rows: DataFrame,
+    given: Model,
+    learner: BoostedTrees,
+    n_bins: int = MAX_BINS,
+    journal: Journal | None = None,
+) -> Model:
+    """Append the learner's rounds to a boosted model, each fitted to what earlier trees leave.
+
+    The intercept, features, fills and trees of the given model are kept; without rows, it is
+    returned as it is. A feature's importance is its share in the old and in the new trees, weighted
+    by their numbers.
+    """
+    if given.combine != "logistic":
+        raise ValueError(f"only boosted trees can be extended, not a model of {given.combine!r}")
+    prepared, names = _prepare(rows, list(given.fills))
+    aliased = given.renamed({name: alias for alias, name in names.items()})
+    filled = prepared.withColumns(
+        {
+            name: F.expr(f"nvl({name}, {double_literal(fill)})")
+            for name, fill in aliased.fills.items()
+        }
+    )
+    prepared = materialize(with_margin(use_all_cores(filled), aliased, PRIOR))
+    try:
+        fitted = _fit_ensembles(prepared, list(names), {learner: [Split()]}, n_bins, journal)
+    finally:
+        release(prepared)
+    added = fitted[learner][Split()].renamed(names)
+    if not added.n_rows:
+        return given
+    trees = Trees.concatenate([given.trees, added.trees])
+    importances = dict.fromkeys(given.fills, 0.0)
+    for part in (given, added):
+        weight = len(part.trees) / len(trees) / (sum(part.importances.values()) or 1.0)
+        for name, importance in part.importances.items():
+            importances[name] += weight * importance
+    return replace(given, trees=trees, importances=importances, n_rows=added.n_rows)
+
+
 def trace_boosting(rows: DataFrame, learner: AdaBoost, n_bins: int = MAX_BINS) -> list[Node]:
     """The nodes of every round of adaptive boosting on all rows."""
     prepared, names = _prepare(rows, FEATURES)
-    binnings = learn_binnings(prepared, list(names), [Split()], n_bins)
-    with Shards.build(prepared, binnings) as shards:
-        nodes = learner.trace(shards)[Split()] if binnings[Split()].n_rows else []
-    return [node._replace(feature=names.get(node.feature)) for node in nodes]
+    coding = Coding(list(names), learn_binnings(prepared, list(names), [Split()], n_bins))
+    view = coding.views[Split()]
+    if not view.binning.n_rows:
+        return []
+    with Passes(prepared, coding) as passes:
+        [[rounds]] = passes.run([learner.play(passes, [view], [])])
+    return [node._replace(feature=names.get(node.feature)) for node in traced_nodes(view, rounds)]
 
 
 def out_of_fold_scores(rows: DataFrame, models: Mapping[str, Mapping[int, Model]]) -> DataFrame:

@@ -12,19 +12,6 @@ from tests.awkward_tables import write_awkward_tables
 from tests.sessions import run_job, start_session
 
 
-def pytest_addoption(parser):
-    parser.addoption(
-        "--full-boosting",
-        action="store_true",
-        help="run all rounds of the four longest training jobs instead of a twentieth",
-    )
-
-
-@pytest.fixture(scope="session")
-def round_divisor(request) -> int:
-    return 1 if request.config.getoption("--full-boosting", False) else 20
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(tmp_path_factory.mktemp("shared"))
@@ -55,10 +42,10 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def trainings(request, sample_dir, awkward_dir, round_divisor, tmp_path_factory):
+def trainings(request, sample_dir, awkward_dir, tmp_path_factory):
     """Futures of the rows and the output folder of each training ``job`` that a test asks for.
 
-    Boosting mostly waits between its thousands of short passes. So these jobs run side by side in
+    Boosting mostly waits between its hundreds of short passes. So these jobs run side by side in
     processes of their own, while the other tests go on.
     """
     tests = [item for item in request.session.items if "trainings" in item.fixturenames]
@@ -67,7 +54,7 @@ def trainings(request, sample_dir, awkward_dir, round_divisor, tmp_path_factory)
         for job in (item.callspec.params["job"] for item in tests):
             tables = awkward_dir if job is refit_and_register_models else sample_dir
             output_dir = tmp_path_factory.mktemp(job.__name__)
-            futures[job] = pool.submit(run_job, job, tables, shared_dir, output_dir, round_divisor)
+            futures[job] = pool.submit(run_job, job, tables, shared_dir, output_dir)
         yield futures
         pool.shutdown(cancel_futures=True)
 

@@ -3,17 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from pathlib import Path
-from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsieve.ml.adaboost import AdaBoost
-from starsieve.ml.ensemble import Learner
-from starsieve.ml.gradient_boosting import BoostedTrees
-from starsieve.ml.stacking import Stacking
-from starsieve.plans import studies, training
 from starsieve.session import build_session
 from tests.helpers import rows_of
 
@@ -33,25 +26,9 @@ def start_session(shared_dir: Path) -> SparkSession:
     return session
 
 
-def _shortened(learner: Learner, divisor: int) -> Learner:
-    if isinstance(learner, Stacking):
-        return Stacking(tuple((name, _shortened(one, divisor)) for name, one in learner.members))
-    if isinstance(learner, BoostedTrees | AdaBoost):
-        return replace(learner, n_rounds=learner.n_rounds // divisor)
-    return learner
-
-
 def run_job(
-    job: Callable[..., DataFrame], data_dir: str, shared_dir: Path, output_dir: Path, divisor: int
+    job: Callable[..., DataFrame], data_dir: str, shared_dir: Path, output_dir: Path
 ) -> tuple[list[dict], Path]:
-    """A job's rows and the folder that it wrote to. ``divisor`` shortens the longest boosting."""
-    options = {"output_dir": str(output_dir)}
-    if job is studies.boosting_loss_curve:
-        options = {"learner": _shortened(*job.__defaults__, divisor)}
-    recipes = {
-        name: replace(recipe, learner=_shortened(recipe.learner, divisor))
-        for name, recipe in training.RECIPES.items()
-        if job is not training.train_adaboost
-    }
-    with patch.dict(training.RECIPES, recipes):
-        return rows_of(job(start_session(shared_dir), data_dir, **options)), output_dir
+    """A job's rows and the folder that it wrote to."""
+    options = {"output_dir": str(output_dir)} if "output_dir" in job.__annotations__ else {}
+    return rows_of(job(start_session(shared_dir), data_dir, **options)), output_dir

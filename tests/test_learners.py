@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from starsieve.ml import shards
+from starsieve.ml import boosting, codes, forests, passes
 from starsieve.ml.adaboost import AdaBoost
 from starsieve.ml.binning import Split, learn_binnings
 from starsieve.ml.forests import ExtraTrees, RandomForest
@@ -38,7 +38,10 @@ SMALL = {
     "forest": RandomForest(n_trees=10, max_depth=5),
     "extra": ExtraTrees(n_trees=10, max_depth=5),
 }
-SMALL_WITH_STACK = SMALL | {"stack": Stacking(tuple(SMALL.items()))}
+SMALL_WITH_STACK = SMALL | {
+    "stack": Stacking(tuple(SMALL.items())),
+    "drawn": BoostedTrees(n_rounds=16, max_depth=3, split_rows=100),
+}
 
 
 def training_frame(spark, rows):
@@ -310,11 +313,13 @@ def test_no_learner_depends_on_how_rows_are_partitioned_or_sums_are_added(
 ):
     rows = labelled_rows(spark, tiny_dir)
     on_two, on_three = (fit_models(rows.repartition(n), SMALL_WITH_STACK) for n in (2, 3))
-    monkeypatch.setattr(shards, "SHARD_ROWS", 20)
-    monkeypatch.setattr(shards, "FAN_IN", 3)
-    monkeypatch.setattr(shards, "STEPS_PER_CACHE", 3)
-    monkeypatch.setattr("starsieve.ml.forests.MAX_OPEN_NODES", 600)
-    monkeypatch.setattr("starsieve.ml.forests.TREES_PER_GROVE", 3)
+    monkeypatch.setattr(codes, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(passes, "FAN_IN", 3)
+    monkeypatch.setattr(passes, "MIN_TASK_PAIRS", 1)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STORE", 3)
+    monkeypatch.setattr(boosting, "TEAM_SIZE", 2)
+    monkeypatch.setattr(forests, "PAIRS_PER_TASK", 1500)
+    monkeypatch.setattr(forests, "PAIRS_PER_GROVE", 120)
     on_eight = fit_models(rows.repartition(8), SMALL_WITH_STACK)
     for name in SMALL_WITH_STACK:
         assert_same_model(on_three[name], on_two[name])
@@ -322,18 +327,17 @@ def test_no_learner_depends_on_how_rows_are_partitioned_or_sums_are_added(
 
 
 def test_training_survives_the_loss_of_all_cached_state(spark, tiny_dir, monkeypatch):
-    rows, learners = labelled_rows(spark, tiny_dir), {"model": AdaBoost(n_rounds=20)}
-    undisturbed = fit_models(rows, learners)["model"]
-    totals = shards.Shards.totals
+    rows = labelled_rows(spark, tiny_dir)
+    undisturbed, answer = fit_models(rows, SMALL), passes.Passes.answer
 
-    def forgetful(self, statistics):
+    def forgetful(self, requests):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return totals(self, statistics)
+        return answer(self, requests)
 
-    monkeypatch.setattr(shards.Shards, "totals", forgetful)
-    monkeypatch.setattr(shards, "CACHES_PER_CHECKPOINT", 2)
-    assert_same_model(fit_models(rows, learners)["model"], undisturbed)
+    monkeypatch.setattr(passes.Passes, "answer", forgetful)
+    for name, model in fit_models(rows, SMALL).items():
+        assert_same_model(model, undisturbed[name])
 
 
 @pytest.mark.parametrize(
