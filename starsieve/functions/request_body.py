@@ -1,17 +1,28 @@
-"""Checking the JSON body of a scoring call and reading its records, as SQL over ``VARIANT``.
+"""Checking the JSON body of a scoring call and reading its records.
 
-Spark's parser sets the limits: a body that is nested about 1,000 deep, holds a number of over
-1,000 digits or exceeds 128 MiB once parsed counts as not JSON.
+``parse_body`` does so as SQL over ``VARIANT``. But Spark's parser also refuses some standard JSON:
+repeated names, deep nesting, and very long names, strings or numbers. So whatever it refuses is put
+to ``read_body``, which gives the same answers without such limits.
 """
 
 from __future__ import annotations
 
+import re
+from functools import partial
+from typing import Any
+
+from starsieve.functions.json_reader import read_json
 from starsieve.functions.numbers import NUMBER_PATTERN
 from starsieve.functions.text import let
 from starsieve.schema import DEFAULT_MODEL, FEATURES
 
-# With this setting, the last of a name that is repeated in an object counts.
-LAST_NAME_COUNTS = "spark.sql.variant.allowDuplicateKeys"
+BODY_SCHEMA = (
+    "fault string, model_name string, "
+    "records array<struct<features: array<double>, strays: map<string, double>>>, "
+    "bad_names array<array<string>>"
+)
+
+_NUMBER = re.compile(NUMBER_PATTERN, re.ASCII)
 
 _HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 _LONE_HALF = f"{_HIGH_HALF}(?!{_LOW_HALF})|(?<!{_HIGH_HALF}){_LOW_HALF}"
@@ -33,8 +44,7 @@ def parse_body(endpoint: str, body: str) -> str:
 
     The fault is ``not_json``, ``bad_shape`` or ``bad_value``, and null for a valid request. A
     record has its ``features`` in their usual order, null if absent, and other names in ``strays``.
-    For ``bad_value``, ``bad_names`` lists the members at fault in each record. The session must
-    have ``LAST_NAME_COUNTS`` set.
+    For ``bad_value``, ``bad_names`` lists the members at fault in each record.
     """
     names = ", ".join(f"'{feature}'" for feature in FEATURES)
     record = f"""struct(
@@ -66,7 +76,12 @@ def parse_body(endpoint: str, body: str) -> str:
         members="try_variant_get(items, '$[0]', 'map<string, variant>')",
         model="members['model_name']",
         numbers=records_as("double"),
-        offenders=f"zip_with(numbers, {records_as('string')}, (one, spelt) -> {at_fault})",
+        # Spellings need a look only if some member besides the model's name holds a string.
+        offenders=rf"""IF(
+            regexp_count({body}, r':\s*"') > int(schema_of_variant(model) <=> 'STRING'),
+            zip_with(numbers, {records_as("string")}, (one, spelt) -> {at_fault}),
+            transform(numbers, one -> map_keys(map_filter(one, (name, value) -> value IS NULL)))
+        )""",
         fault="""CASE
             WHEN NOT try_variant_get(items, '$[1]', 'string') <=> nvl(digest, '') THEN 'not_json'
             WHEN numbers IS NULL OR exists(numbers, one -> one IS NULL)
@@ -74,3 +89,34 @@ def parse_body(endpoint: str, body: str) -> str:
             WHEN exists(offenders, one -> size(one) > 0) THEN 'bad_value'
         END""",
     )
+
+
+def _number(value: Any) -> float | None:
+    if isinstance(value, str):
+        return float(value) if _NUMBER.fullmatch(value) else None
+    return float(value) if isinstance(value, bool | float) else None
+
+
+def read_body(endpoint: str, body: str) -> dict[str, Any]:
+    """The fields of ``parse_body`` that are not null, for a body of any size and depth."""
+    try:
+        call = read_json(body, depth=3)
+    except ValueError:
+        return {"fault": "not_json"}
+    members = call if isinstance(call, dict) else {}
+    model_name = members.get("model_name", DEFAULT_MODEL)
+    sent = {"single": [members.get("features")], "batch": members.get("data")}.get(endpoint)
+    has_records = isinstance(sent, list) and all(isinstance(one, dict) for one in sent)
+    if not (has_records and isinstance(model_name, str | None)):
+        return {"fault": "bad_shape"}
+    # Spark's parser, too, puts names in the order of their UTF-16 code units.
+    in_order = partial(sorted, key=lambda name: name.encode("utf-16-be"))
+    numbers = [{name: _number(one[name]) for name in in_order(one)} for one in sent]
+    offenders = [[name for name, value in one.items() if value is None] for one in numbers]
+    if any(offenders):
+        return {"fault": "bad_value", "bad_names": offenders}
+    records = [
+        {"features": [one.pop(name, None) for name in FEATURES], "strays": list(one.items())}
+        for one in numbers
+    ]
+    return {"model_name": model_name, "records": records}

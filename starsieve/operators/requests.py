@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import asdict
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from starsieve.functions.numbers import finite_or_null
-from starsieve.functions.request_body import LAST_NAME_COUNTS, parse_body
+from starsieve.functions.request_body import BODY_SCHEMA, parse_body, read_body
 from starsieve.functions.text import nested_literal
 from starsieve.functions.times import utc_day
 from starsieve.operators.reshape import melt
 from starsieve.schema import FEATURES
 from starsieve.sources.settings import FeatureSpec
-from starsieve.workspace import materialize
+from starsieve.workspace import materialize, ship_package
 
 RECORD_KEY = ("request_id", "position")
 IS_ACCEPTED = "verdict = 'accepted'"
@@ -27,16 +31,36 @@ def distinct_requests(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(deliveries.columns).agg(F.expr("count(*) AS deliveries"))
 
 
+def _read_exactly(endpoint: Column, body: Column) -> Column:
+    """What ``read_body`` makes of each body that is not null."""
+    struct = StructType.fromDDL(BODY_SCHEMA)
+    arrow_type = to_arrow_type(struct)
+
+    def read(endpoints: pa.Array, bodies: pa.Array) -> pa.Array:
+        given = bodies.is_valid()
+        calls = zip(endpoints.filter(given).to_pylist(), bodies.filter(given).to_pylist())
+        found = pa.array([None, *(read_body(*call) for call in calls)], arrow_type)
+        return found.take(pc.if_else(given, pc.cumulative_sum(given.cast(pa.int64())), 0))
+
+    return F.arrow_udf(read, struct)(endpoint, body)
+
+
 def validate(requests: DataFrame, served: Collection[str] = ()) -> DataFrame:
     """Add ``verdict``, and for a valid request ``model_name``, ``records`` and ``n_records``.
 
-    A request with a bad value gets ``bad_names`` instead, a list for each record. This turns on the
-    session's setting ``LAST_NAME_COUNTS``, which Spark reads only when the result is computed.
+    A request with a bad value gets ``bad_names`` instead, a list for each record. Only the bodies
+    that Spark's own parser refuses leave the JVM.
     """
-    requests.sparkSession.conf.set(LAST_NAME_COUNTS, True)
+    ship_package(requests.sparkSession)
     known = F.when(F.col("model_name").isin(list(served)), "accepted")
-    # Unpacked by a generator, so that a filter on the result does not parse every body again.
-    parsed = requests.selectExpr("*", f"inline(array({parse_body('endpoint', 'body')}))")
+    refused = F.expr("IF(_parsed.fault = 'not_json', body, NULL)")
+    best = F.coalesce(_read_exactly(F.col("endpoint"), refused), "_parsed")
+    # Unpacked by generators, so that a filter on the result does not parse every body again.
+    parsed = (
+        requests.selectExpr("*", f"explode(array({parse_body('endpoint', 'body')})) AS _parsed")
+        .select("*", F.inline(F.array(best)))
+        .drop("_parsed")
+    )
     return parsed.withColumns(
         {
             "verdict": F.coalesce("fault", known, F.lit("unknown_model")),

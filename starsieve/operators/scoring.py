@@ -53,13 +53,13 @@ def with_verdict(scored: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(validated: DataFrame, models: Models) -> DataFrame:
+def answer_requests(validated: DataFrame, models: Models, spread: bool = True) -> DataFrame:
     """One answer per record of an accepted request, and at position 0 per refused or empty one.
 
     ``status`` is 422 for an invalid request, 400 for an unknown model, 500 for a record that the
-    model cannot score, else 200.
+    model cannot score, else 200. Only batch calls need their records ``spread`` over the tasks.
     """
-    scored = with_planet_probability(accepted_records(validated, spread=True), models)
+    scored = with_planet_probability(accepted_records(validated, spread), models)
     answer = {
         "model_used": "model_name",
         "classification": "classification",

@@ -175,5 +175,8 @@ def test_recorded_plans_hold_the_work_behind_a_stored_result(outcomes, job):
 
 
 @pytest.mark.parametrize("job", [requests.validate_requests, serving.failed_request_causes])
-def test_bodies_are_parsed_without_python(outcomes, job):
-    assert not re.search("Python|Arrow", outcomes[job].result()[1])
+def test_only_bodies_that_spark_refuses_reach_python(outcomes, job):
+    steps = [
+        line for line in outcomes[job].result()[1].splitlines() if re.search("Python|Arrow", line)
+    ]
+    assert steps and all(re.search(r"= not_json\)+ body#\d+ else null", step) for step in steps)
