@@ -7,6 +7,7 @@ from starsieve.plans import (
     exports,
     forms,
     preparation,
+    refinement,
     requests,
     serving,
     streams,
@@ -56,6 +57,8 @@ JOBS = (
     training.score_csv,
     training.refit_and_register_models,
     training.resume_cross_validation,
+    refinement.extend_saved_booster,
+    refinement.tune_model_settings,
     studies.fit_base_tree,
     studies.adaboost_round_trace,
     studies.boosting_loss_curve,
@@ -85,6 +88,7 @@ JOBS = (
     serving.score_batch_requests,
     serving.failed_request_causes,
     serving.explain_predictions,
+    serving.prediction_contributions,
     serving.score_three_class_records,
     serving.rule_classify_records,
     serving.score_requests_trained_models,

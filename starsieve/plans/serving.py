@@ -10,6 +10,7 @@ from starsieve.functions.text import display_name
 from starsieve.ml.training import fit_models
 from starsieve.operators import metrics, requests, rules, scoring
 from starsieve.operators.absence import absence_impact
+from starsieve.operators.attribution import feature_contributions
 from starsieve.operators.importance import importance_shares
 from starsieve.operators.requests import IS_ACCEPTED, RECORD_KEY
 from starsieve.operators.training_table import feature_summary
@@ -43,8 +44,8 @@ def _answers(spark: SparkSession, data_dir: str, endpoint: str) -> tuple[DataFra
     models = read_models(spark, data_dir).served()
     calls = read_table(spark, data_dir, "score_requests").where(F.col("endpoint") == endpoint)
     validated = requests.validate(requests.distinct_requests(calls), models)
-    answers = scoring.with_cause(scoring.answer_requests(validated, models), models)
-    return materialize(answers.drop("record")), scoring.response(models)
+    answers = scoring.answer_requests(validated, models, spread=endpoint == "batch")
+    return materialize(scoring.with_cause(answers, models).drop("record")), scoring.response(models)
 
 
 def score_single_requests(
@@ -106,6 +107,14 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each prediction into signed contributions of the record's own measurements."""
+    models = read_models(spark, data_dir).served()
+    validated = validated_requests(spark, data_dir, list(models))
+    records = requests.accepted_records(validated, spread=True).where("position > 0")
+    return feature_contributions(records, models, RECORD_KEY)
+
+
 def score_three_class_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

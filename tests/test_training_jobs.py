@@ -1,8 +1,4 @@
-"""The training jobs, judged by held-out quality and by what they write.
-
-The four with hundreds of rounds of gradient boosting take many minutes each. They run a twentieth
-of their rounds unless pytest is given ``--full-boosting``.
-"""
+"""The training jobs at their full sizes, judged by held-out quality and by what they write."""
 
 from __future__ import annotations
 
@@ -14,7 +10,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starsieve.plans import serving, studies, training, vetting
+from starsieve.ml.kinds import described
+from starsieve.ml.pipelines import EnsembleClassifier
+from starsieve.plans import refinement, serving, studies, training, vetting
 from starsieve.schema import FEATURES, FLAGS, MISSIONS
 from starsieve.sources.registry import ModelRegistry
 from tests.brute_force import catalogs, evaluation, preparation, scoring
@@ -46,9 +44,7 @@ def assert_is_cross_validation(rows, folder, n_folds):
         (training.train_extra_trees, "extra_trees", 5, 200, 0.90),
     ],
 )
-def test_training_job(
-    spark, sample_dir, trainings, round_divisor, job, kind, n_folds, n_trees, least_auc
-):
+def test_training_job(spark, sample_dir, trainings, job, kind, n_folds, n_trees, least_auc):
     rows, output = trainings[job].result()
     assert_is_cross_validation(rows, sample_dir, n_folds)
     assert auc_of(rows) >= least_auc
@@ -62,7 +58,6 @@ def test_training_job(
 
     registry = ModelRegistry(spark, str(output / "models"))
     if kind == "boosted_trees":
-        n_trees //= round_divisor
         assert 30 * n_trees <= (registry.load(kind)[kind].trees.feature < 0).sum() <= 31 * n_trees
     assert registry.load(kind)[kind].n_trees == n_trees
     wanted = {"model_name": kind, "n_rows": len(rows), "n_splits": n_folds, "random_state": 42}
@@ -70,7 +65,7 @@ def test_training_job(
 
 
 @pytest.mark.parametrize("job", [training.train_stacking])
-def test_stack_is_logistic_in_its_members(spark, sample_dir, trainings, round_divisor, job):
+def test_stack_is_logistic_in_its_members(spark, sample_dir, trainings, job):
     rows, output = trainings[job].result()
     assert_is_cross_validation(rows, sample_dir, 5)
     members = ["boosted_score", "forest_score", "adaboost_score", "extra_score"]
@@ -80,8 +75,7 @@ def test_stack_is_logistic_in_its_members(spark, sample_dir, trainings, round_di
         log_odds = np.array([np.log(row["oof_score"] / (1 - row["oof_score"])) for row in own])
         assert inputs @ np.linalg.lstsq(inputs, log_odds)[0] == pytest.approx(log_odds, abs=1e-8)
     stack = ModelRegistry(spark, str(output / "models")).load("stacking")["stacking"]
-    sizes = [500 // round_divisor, 300, 200 // round_divisor, 200]
-    assert [base.model.n_trees for base in stack.bases] == sizes
+    assert [base.model.n_trees for base in stack.bases] == [500, 300, 200, 200]
 
 
 @pytest.mark.parametrize("job", [training.refit_and_register_models])
@@ -130,9 +124,9 @@ def test_each_mission_is_trained_on_its_own_numeric_columns(sample_dir, training
 
 
 @pytest.mark.parametrize("job", [studies.boosting_loss_curve])
-def test_loss_curve_falls_and_marks_the_best_round(trainings, round_divisor, job):
+def test_loss_curve_falls_and_marks_the_best_round(trainings, job):
     curve = sorted(trainings[job].result()[0], key=lambda point: point["round_no"])
-    assert [point["round_no"] for point in curve] == list(range(1, 800 // round_divisor + 1))
+    assert [point["round_no"] for point in curve] == list(range(1, 801))
     assert 0 < curve[-1]["train_loss"] < curve[0]["train_loss"] / 2
     best = min(curve, key=lambda point: point["validation_loss"])
     assert [point for point in curve if point["best"]] == [best]
@@ -153,6 +147,65 @@ def test_comparison_follows_from_the_stored_predictions(sample_dir, trainings, j
     assert len(rows) == 4 and min(row["roc_auc"] for row in rows) >= 0.89
 
 
+@pytest.mark.parametrize("job", [refinement.extend_saved_booster])
+def test_an_extended_booster_keeps_its_trees_and_fits_what_they_leave(
+    spark, sample_dir, trainings, job
+):
+    rows, output = trainings[job].result()
+    rows.sort(key=lambda row: row["tree_no"])
+    given, labelled = scoring.models(sample_dir)["lightgbm"], preparation.labelled(sample_dir)
+    n_given = len(given["trees"])
+    assert [row["nodes"] for row in rows[:n_given]] == given["trees"]
+    assert [row["attempt"] for row in rows] == [0] * n_given + [1] * (400 - n_given) + [2] * 400
+
+    fills = {feature["name"]: feature["fill"] for feature in given["features"]}
+    filled = [preparation.filled(row, fills) for row in labelled]
+    columns = {name: np.array([row[name] for row in filled]) for name in fills}
+    labels = np.array([row["label"] for row in labelled])
+    margin = np.full(len(labels), given["intercept"])
+    for row in rows:
+        p, waiting = 1 / (1 + np.exp(-margin)), [(0, labels >= 0)]
+        for place, mask in waiting:
+            node = row["nodes"][place]
+            if node["feature"]:
+                low = columns[node["feature"]] <= node["threshold"]
+                waiting += [(node["low"], mask & low), (node["high"], mask & ~low)]
+                continue
+            margin[mask] += node["value"]
+            step = 0.05 * (labels - p)[mask].sum() / ((p * (1 - p))[mask].sum() + 1)
+            assert not row["attempt"] or abs(node["value"] - step) < 1e-5
+        loss = np.logaddexp(0, np.where(labels, -margin, margin)).mean()
+        assert (row["n_rows"], row["log_loss"]) == (len(labels), pytest.approx(loss))
+    assert rows[-1]["log_loss"] <= 0.5 * rows[n_given - 1]["log_loss"]
+    saved = ModelRegistry(spark, str(output / "models")).load("lightgbm")["lightgbm"]
+    assert (saved.n_trees, saved.fills, saved.intercept) == (800, fills, given["intercept"])
+
+
+@pytest.mark.parametrize("job", [refinement.tune_model_settings])
+def test_tuning_saves_the_candidate_with_the_best_held_out_area(spark, sample_dir, trainings, job):
+    rows, output = trainings[job].result()
+    candidates, folds = json.loads((output / "candidates.json").read_text()), set()
+    for candidate in candidates:
+        name = candidate["kind"], candidate["settings"]["max_depth"]
+        own = [row for row in rows if (row["model_kind"], row["max_depth"]) == name]
+        judged = [row | {"oof_pred": row["oof_score"] > 0.5} for row in own]
+        assert_is_cross_validation(judged, sample_dir, 5)
+        folds.add(frozenset((row["row_id"], row["fold"]) for row in own))
+        assert candidate["roc_auc"] == pytest.approx(auc_of(own))
+        measures = "roc_auc", "train_accuracy", "best"
+        assert all(only(row, *measures) == only(candidate, *measures) for row in own)
+    assert len(folds) == 1 and len(rows) == 5 * len(own)
+    shallow, deep, full, stumps, trees = (one["train_accuracy"] for one in candidates)
+    assert shallow < deep < 0.99 < full and stumps < trees
+
+    [best] = (one for one in candidates if one["best"])
+    assert best["roc_auc"] == max(one["roc_auc"] for one in candidates) >= 0.91
+    unfitted = EnsembleClassifier.load(str(output / "best_settings"))
+    assert described(unfitted.getLearner()) == only(best, "kind", "settings")
+    saved = ModelRegistry(spark, str(output / "models")).metadata(best["kind"])
+    assert (saved["n_rows"], saved["settings"]) == (len(own), best["settings"])
+
+
 def test_forests_carry_over_to_another_mission(spark, sample_dir):
     rows = rows_of(studies.cross_mission_holdout(spark, sample_dir))
     assert len(rows) == sum(row["mission"] in MISSIONS for row in preparation.labelled(sample_dir))
