@@ -1,7 +1,7 @@
 """Backfills of the streaming jobs from the stored tables.
 
-Each reads its table as a file stream in several batches, with a restart between them, and leaves
-progress and result in its output folder, where a live stream can carry on.
+Each reads its table as a file stream in several batches, and leaves progress and result in its
+output folder, where a live stream can carry on.
 """
 
 from __future__ import annotations
@@ -26,8 +26,11 @@ from starsieve.workspace import output_folder
 _EACH_DELIVERY = ("request_id", "_metadata.row_index")
 
 
-def _backfill_from(job: StreamingJob, data_dir: str, table: str, *together: str) -> DataFrame:
-    return backfill(job, {table: read_table(job.spark, data_dir, table)}, together)
+def _backfill_from(
+    job: StreamingJob, data_dir: str, table: str, *deal_by: str, keep_together: bool = False
+) -> DataFrame:
+    tables = {table: read_table(job.spark, data_dir, table)}
+    return backfill(job, data_dir, tables, deal_by, keep_together)
 
 
 def stream_score_requests(
@@ -71,9 +74,9 @@ def stream_export_upserts(
     """Take in downloads as they arrive, and keep each object's latest verdict and measurements."""
     folder = output_folder(spark, output_dir, "stream_export_upserts")
     settings = read_column_map(spark, data_dir), read_label_terms(spark, data_dir)
-    return _backfill_from(
-        DownloadTracker(spark, folder, *settings), data_dir, "export_lines", "file_id"
-    )
+    job = DownloadTracker(spark, folder, *settings)
+    # A download must arrive whole, and its lines may lie in any of the table's files.
+    return _backfill_from(job, data_dir, "export_lines", "file_id", keep_together=True)
 
 
 def stream_unify_catalogs(
@@ -84,6 +87,5 @@ def stream_unify_catalogs(
     catalogs, column_map, terms = read_catalog_inputs(spark, data_dir)
     # Only the chosen columns are delivered; they are a fifth of the catalogs.
     narrow = {name: chosen_columns(rows, name, column_map) for name, rows in catalogs.items()}
-    return backfill(
-        job, narrow, ["row_no"], partial(map_catalogs, column_map=column_map, terms=terms)
-    )
+    combine = partial(map_catalogs, column_map=column_map, terms=terms)
+    return backfill(job, data_dir, narrow, ["row_no"], combine=combine)

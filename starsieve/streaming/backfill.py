@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
@@ -10,10 +11,15 @@ from pyspark.sql import functions as F
 
 from starsieve.sources import files
 from starsieve.sources.sinks import write_table
+from starsieve.sources.tables import table_path
 from starsieve.streaming.job import StreamingJob
 from starsieve.workspace import broadcast_if_small, run_concurrently
 
 DELIVERIES = 3
+MAX_FILES_PER_BATCH = 1000
+
+# By default, a file stream passes over files that are a week older than its newest.
+_ANY_AGE = "36500d"
 
 _STAGED = "_STAGED"
 _FILE = "_metadata.file_path"
@@ -29,9 +35,9 @@ def _list_files(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _stage(
-    rows: DataFrame, wanted: DataFrame, together: Sequence[str], deliveries: int, path: str
+    rows: DataFrame, wanted: DataFrame, deal_by: Sequence[str], deliveries: int, path: str
 ) -> None:
-    delivery = F.pmod(F.xxhash64(*together), F.lit(deliveries))
+    delivery = F.pmod(F.xxhash64(*deal_by), F.lit(deliveries))
     numbered = rows.withColumns({"delivery": delivery, "_file": F.col(_FILE)})
     chosen = numbered.join(wanted, "_file", "left_semi").drop("_file")
     chosen.write.mode("overwrite").partitionBy("delivery").parquet(path)
@@ -43,29 +49,36 @@ def _stage(
 
 def backfill(
     job: StreamingJob,
+    data_dir: str,
     tables: Mapping[str, DataFrame],
-    together: Sequence[str],
+    deal_by: Sequence[str],
+    keep_together: bool = False,
     combine: Callable[[dict[str, DataFrame]], DataFrame] | None = None,
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Feed all rows of the tables to a job in several deliveries, and return its result.
-
-    Each call makes a *load*, in ``inbox`` of the job's folder, of the tables' files that no earlier
-    load has taken. It fails with ``ChangedInputError`` if one that was taken has since changed or
-    gone. Rows of a load that agree in the ``together`` columns arrive in the same delivery. Each
-    delivery is taken in by a new start of the stream from its saved progress, so a stopped backfill
-    resumes when it is called again. With several tables, ``combine`` makes the job's input from
-    their streams.
+    """Feed all rows of some tables of ``data_dir`` to a job in batches, and return its result.
+
+    A table that is a folder of files is streamed where it lies, a few files to a batch. A table in
+    a single file, which a stream cannot divide, is first dealt into deliveries by the columns
+    ``deal_by``. So is any table if rows that agree in those columns must ``keep_together``.
+
+    Each call makes a *load*, recorded in ``inbox`` of the job's folder, of the files that no
+    earlier load has taken. It fails with ``ChangedInputError`` if one that was taken has since
+    changed or gone. The stream starts from its saved progress, so a stopped backfill resumes when
+    it is called again. With several tables, ``combine`` makes the job's input from their streams.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
 
+    def stream_of(name: str, load: int, delivery: int | str) -> DataFrame:
+        reader, dealt = spark.readStream.schema(tables[name].schema), f"{inbox}/load-{load}/{name}"
+        if files.exists(spark, dealt):
+            return reader.parquet(f"{dealt}/{{delivery={delivery}}}", recursiveFileLookup=True)
+        at_once = min(math.ceil(len(tables[name].inputFiles()) / deliveries), MAX_FILES_PER_BATCH)
+        reader.options(maxFilesPerTrigger=at_once, maxFileAge=_ANY_AGE)
+        return reader.parquet(table_path(data_dir, name))
+
     def deliver(load: int, delivery: int | str) -> None:
-        streams = {
-            name: spark.readStream.schema(rows.schema)
-            .option("recursiveFileLookup", True)
-            .parquet(f"{inbox}/load-{load}/{name}/{{delivery={delivery}}}")
-            for name, rows in tables.items()
-        }
+        streams = {name: stream_of(name, load, delivery) for name in tables}
         job.start(combine(streams) if combine else next(iter(streams.values()))).awaitTermination()
 
     load, new_files = len(files.glob(spark, f"{inbox}/load-*/{_STAGED}")), _list_files(tables)
@@ -83,15 +96,17 @@ def backfill(
 
     folder = f"{inbox}/load-{load}"
     listed = write_table(new_files, f"{folder}/files")
-    wanted = broadcast_if_small(listed.selectExpr("file_path AS _file"))
-    run_concurrently(
-        spark,
-        [
-            partial(_stage, rows, wanted, together, deliveries, f"{folder}/{name}")
-            for name, rows in tables.items()
-        ],
-    )
+    to_deal = {
+        f"{folder}/{name}": rows
+        for name, rows in tables.items()
+        if keep_together
+        or not (files.is_folder(spark, table_path(data_dir, name)) and rows.inputFiles())
+    }
+    if to_deal:
+        wanted = broadcast_if_small(listed.selectExpr("file_path AS _file"))
+        stage = partial(_stage, wanted=wanted, deal_by=deal_by, deliveries=deliveries)
+        run_concurrently(spark, [partial(stage, rows, path=path) for path, rows in to_deal.items()])
     files.write_text(spark, f"{folder}/{_STAGED}", "")
-    for delivery in range(deliveries):
+    for delivery in range(deliveries if to_deal else 1):
         deliver(load, delivery)
     return job.result()

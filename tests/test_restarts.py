@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -129,6 +130,29 @@ def test_a_batch_that_spark_repeats_is_answered_once(spark, awkward_dir, tmp_pat
     )
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    folder, output = with_tables(awkward_dir, tmp_path / "in"), tmp_path / "out"
+    growing = Path(folder, "score_requests.parquet")
+    rows = pq.read_table(growing)
+    growing.unlink()
+    growing.mkdir()
+    parts = [rows.take(list(range(first, len(rows), 7))) for first in range(7)]
+    for number, part in enumerate(parts[:6]):
+        pq.write_table(part, growing / f"part-{number}.parquet")
+    streams.stream_score_requests(spark, folder, str(output))
+    assert sorted(path.name for path in output.glob("progress/commits/[0-9]")) == ["0", "1", "2"]
+
+    for last_commit in output.glob("progress/commits/*2*"):
+        last_commit.unlink()
+    pq.write_table(parts[6], growing / "years-old.parquet")
+    os.utime(growing / "years-old.parquet", (1e9, 1e9))
+    resumed = rows_of(streams.stream_score_requests(spark, folder, str(output)))
+    assert_same_rows(
+        resumed, scoring.stream_score_requests(awkward_dir), ["request_id", "position"]
+    )
+    assert not list(output.glob("inbox/*/score_requests"))
+
+
 def test_a_download_that_arrives_again_is_not_counted_again(spark, awkward_dir, tmp_path):
     column_map, terms = read_column_map(spark, awkward_dir), read_label_terms(spark, awkward_dir)
     tracker, inbox = DownloadTracker(spark, str(tmp_path), column_map, terms), str(
