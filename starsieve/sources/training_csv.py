@@ -6,10 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starsieve.functions.column_kinds import refuse_verdict_columns
 from starsieve.sources import files
+from starsieve.sources.csv_records import has_multi_line_cells, read_records
 from starsieve.sources.sinks import CSV_OPTIONS
 from starsieve.sources.tables import SCHEMAS
 from starsieve.workspace import materialize
@@ -17,24 +18,33 @@ from starsieve.workspace import materialize
 # Lies among the parts of a standardised table. Spark's readers pass over it for its underscore.
 _SCALING_FILE = "_scaling.json"
 
+_READ_OPTIONS = {**CSV_OPTIONS, "positiveInf": "inf", "negativeInf": "-inf"}
 
-def has_multi_line_cells(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes. This scan can split a large file between tasks."""
-    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of whole CSV records, with their ids. All files must have the same header."""
+    options = {name: str(value) for name, value in _READ_OPTIONS.items() if name != "header"}
+    names = StructType([StructField(name, StringType()) for name in schema.names])
+    headers = records.where("is_header").select(F.from_csv("record", names.toDDL(), options))
+    if len(headers.distinct().take(2)) > 1:
+        raise ValueError("the CSV files differ in their headers")
+    row = F.from_csv("record", schema.toDDL(), options).alias("row")
+    ids = [] if "row_id" in schema.names else ["record_id AS row_id"]
+    return records.where("NOT is_header").select(row, "record_id").selectExpr("row.*", *ids)
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder with all its columns, and number its rows if it has no ``row_id``.
 
     The columns of ``training_rows`` get their declared types, in which a cell that is no number is
-    null; all others are text. A large file is split between tasks unless a cell holds a line break.
+    null; all others are text. A large file is split between tasks even if cells hold line breaks.
     """
-    options = {**CSV_OPTIONS, "positiveInf": "inf", "negativeInf": "-inf"}
-    options["multiLine"] = has_multi_line_cells(spark, path)
     declared = StructType.fromDDL(SCHEMAS["training_rows"])
-    header = spark.read.options(**options).csv(path).schema
+    header = spark.read.options(**_READ_OPTIONS, multiLine=True).csv(path).schema
     schema = StructType([declared[f.name] if f.name in declared.names else f for f in header])
-    rows = spark.read.options(**options, enforceSchema=False).schema(schema).csv(path)
+    if has_multi_line_cells(spark, path):
+        return materialize(_parsed(read_records(spark, path), schema))
+    rows = spark.read.options(**_READ_OPTIONS, enforceSchema=False).schema(schema).csv(path)
     if "row_id" in header.names:
         return rows
     return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))

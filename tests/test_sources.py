@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import csv
+import io
 import json
 import gzip
 import math
+import random
 import os
 
 import numpy as np
@@ -23,6 +25,7 @@ from starsieve.ml.rescaling import for_raw_rows, for_standardised_rows
 from starsieve.operators.column_choice import NoUsableColumnError
 from starsieve.plans import catalogs, exports, preparation, serving, training
 from starsieve.schema import FEATURES
+from starsieve.sources import csv_records
 from starsieve.sources.csv_folder import read_csv_folder
 from starsieve.sources.model_table import ModelLoadError, read_models
 from starsieve.sources.registry import ModelRegistry
@@ -138,15 +141,41 @@ def test_training_from_csv_finds_the_numeric_columns(spark, tmp_path):
         training.train_from_csv(spark, str(path), "adaboost", features="fold,absent")
 
 
-def test_one_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path):
+def test_one_large_csv_file_is_split_even_if_a_cell_spans_lines(spark, tmp_path):
     lines = "row_id,label,note\n" + "".join(f'{n},1,"a ""b"""\n' for n in range(3000))
-    (tmp_path / "plain.csv").write_text(lines)
+    (tmp_path / "plain.csv").write_text(lines + '3000,0,5" disk\n')
     (tmp_path / "spanning.csv").write_text(lines + '3000,0,"two\nlines"\n')
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         plain = read_csv_table(spark, f"{tmp_path}/plain.csv")
         spanning = read_csv_table(spark, f"{tmp_path}/spanning.csv")
-        assert plain.rdd.getNumPartitions() > 3 and plain.count() == 3000
-        assert spanning.count() == 3001 and spanning.tail(1)[0].note == "two\nlines"
+        assert plain.rdd.getNumPartitions() > 3 and plain.count() == 3001
+        assert plain.tail(1)[0].note == '5" disk' and plain.inputFiles()[0].endswith("plain.csv")
+        assert len(spanning.inputFiles()) > 3
+        assert sorted(spanning.collect()) == [*plain.head(3000), (3000, "0", "two\nlines")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_are_found_wherever_a_file_is_cut(spark, tmp_path, monkeypatch, line_end):
+    # Made-up cells, some of which look like records themselves or are longer than a split.
+    cells = ["", "a", '5" disk', '"x,y"', '"é\n😀"', '"\n"', '"""\n"""', '"\n\n1,2,3\n"",\r\n"']
+    pick, expected = random.Random(2), []
+    for name in ("first", "second"):
+        rows = [[f"{name}{n}", *pick.choices(cells, k=2)] for n in range(400)]
+        rows[200][1] = '"' + "7,8,9\n" * 700 + '"'
+        lines = ["", 'object_id,"long\nname",note', *map(",".join, rows), ""]
+        text = line_end.join(lines[: len(lines) - (name == "first")])
+        (tmp_path / f"{name}.csv").write_text(text, newline="")
+        parsed = list(csv.reader(io.StringIO(text, newline="")))[2:]
+        expected += [tuple(cell or None for cell in row) for row in parsed]
+    monkeypatch.setattr(csv_records, "CHUNK_BYTES", 64)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        found = read_csv_table(spark, str(tmp_path))
+    assert found.columns == ["object_id", "long\nname", "note", "row_id"]
+    assert sorted(row[:3] for row in found.collect()) == sorted(expected)
+    assert found.select("row_id").distinct().count() == 800
+    (tmp_path / "third.csv").write_text("note,object_id,other\n1,2,3\n")
+    with pytest.raises(ValueError, match="headers"):
+        read_csv_table(spark, str(tmp_path))
 
 
 def test_a_model_of_the_cleaned_table_scores_raw_rows_alike(spark, tiny_dir, tmp_path):
