@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import is_finite
 from starsieve.functions.text import quoted
-from starsieve.workspace import collect_bounded, local_frame, materialize
+from starsieve.operators.moments import MOMENTS_SCHEMA, pair_moments
+from starsieve.workspace import collect_bounded, local_frame, materialize, ship_package
 
 HIGH_CORRELATION = 0.9
 IS_HIGH = f"coalesce(abs(correlation) >= {HIGH_CORRELATION}D, false)"
@@ -19,6 +20,10 @@ IS_HIGH = f"coalesce(abs(correlation) >= {HIGH_CORRELATION}D, false)"
 _FAR_FROM_ZERO = 1e5
 
 
+def _bounded(r: str) -> str:
+    return f"IF({is_finite(r)}, greatest(least({r}, 1D), -1D), NULL)"
+
+
 def _correlations(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     moments = pairs.groupBy(*keys).agg(
         F.expr("count(*) AS n_pairs"),
@@ -33,7 +38,7 @@ def _correlations(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     distance = "try_divide(abs(x_low), x_spread) + try_divide(abs(y_low), y_spread)"
     return moments.selectExpr(
         "* EXCEPT (x_spread, y_spread, covariance)",
-        f"IF({is_finite(r)}, greatest(least({r}, 1D), -1D), NULL) AS correlation",
+        f"{_bounded(r)} AS correlation",
         f"coalesce({distance} > {_FAR_FROM_ZERO}D, false) AS imprecise",
     )
 
@@ -61,27 +66,36 @@ def correlate(
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per pair of columns, from a scan whose shuffle carries only each pair's moments."""
+    """One row per pair of columns, from one scan whose shuffle carries only each task's moments."""
+    ship_package(rows.sparkSession)
+    numbers = rows.selectExpr(
+        *(f"double({quoted(name)}) AS c{n}" for n, name in enumerate(columns))
+    )
 
-    def pairs_of(groups: Collection[tuple]) -> DataFrame:
-        wanted = {columns[number] for group in groups for number in group}
-        cells = ", ".join(
-            f"double({quoted(name) if name in wanted else 'NULL'})" for name in columns
-        )
-        return (
-            rows.selectExpr(f"array({cells}) AS cells")
-            .selectExpr("cells", "posexplode(cells) AS (b, y)")
-            .where(is_finite("y"))
-            .selectExpr("b", "y", "posexplode(slice(cells, 1, b)) AS (a, x)")
-            .where(is_finite("x"))
-        )
+    def shift(side: str) -> str:
+        common = f"max_by({side}_anchor, n) OVER (PARTITION BY pair)"
+        return f"{side}_anchor - {common} + {side}_shift AS {side}"
+
+    def pooled(one: str, other: str) -> str:
+        between_tasks = f"sum(n * {one} * {other}) - sum(n * {one}) * (sum(n * {other}) / sum(n))"
+        return f"(sum({one}{other}) + ({between_tasks}))"
 
-    groups = list(combinations(range(len(columns)), 2))
+    r = f"try_divide({pooled('x', 'y')}, spread)"
+    found = (
+        numbers.mapInArrow(pair_moments, MOMENTS_SCHEMA)
+        .selectExpr("*", shift("x"), shift("y"))
+        .groupBy("pair")
+        .agg(
+            F.expr("bigint(sum(n)) AS n_pairs"),
+            F.expr(f"sqrt({pooled('x', 'x')}) * sqrt({pooled('y', 'y')}) AS spread"),
+            F.expr(f"IF({is_finite('spread')}, {_bounded(r)}, NULL) AS correlation"),
+        )
+    )
     names = local_frame(
         rows.sparkSession,
-        [(a, b, columns[a], columns[b]) for a, b in groups],
-        "a int, b int, column_a string, column_b string",
+        [(number, *pair) for number, pair in enumerate(combinations(columns, 2))],
+        "pair bigint, column_a string, column_b string",
     )
-    return names.join(correlate(pairs_of, ["a", "b"], groups), ["a", "b"], "left").selectExpr(
+    return names.join(found, "pair", "left").selectExpr(
         "column_a", "column_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation"
     )

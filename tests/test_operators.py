@@ -185,6 +185,28 @@ def test_correlation_ignores_a_large_offset_and_needs_variation(spark):
     assert found["b", "far"] == pytest.approx(found["a", "b"], rel=1e-12)
 
 
+def test_correlations_of_200_gappy_columns_match_each_pair_on_its_own(spark):
+    draw = np.random.default_rng(4)
+    values = draw.normal(size=(200, 600)) + draw.normal(size=600) * draw.normal(size=(200, 1))
+    values[draw.random(values.shape) < draw.random((200, 1))] = np.nan
+    values[1] += 1e12
+    # Columns that are constant or modest only where column 0 has a value, and one without any.
+    values[2] = np.where(np.isnan(values[0]), draw.normal(size=600), 0.1)
+    values[3] = np.where(np.isnan(values[0]), 1e13, values[3])
+    values[4], values[5, ::3] = np.nan, np.inf
+    schema = ", ".join(f"`c.{number}` double" for number in range(200))
+    frame = local_frame(spark, values.T.tolist(), schema).repartition(3)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        found = correlation_matrix(frame, frame.columns).collect()
+    assert len(found) == 200 * 199 // 2
+    for first, second, n_pairs, correlation in found:
+        pair = values[[int(first[2:]), int(second[2:])]]
+        pair = pair[:, np.isfinite(pair).all(axis=0)]
+        pair -= pair[:, :1]
+        expected = np.corrcoef(pair)[0, 1] if pair.any(axis=1).all() else None
+        assert (n_pairs, correlation) == (pair.shape[1], pytest.approx(expected, abs=1e-9))
+
+
 def test_cleaning_drops_sparse_constant_and_copied_features(spark):
     values = dict.fromkeys(FEATURES, "NULL") | {
         "period_d": "id",
