@@ -19,18 +19,23 @@ from starsieve.llm.licenses.scan import scan_licenses
 from starsieve.llm.licenses.templates import FAMILY_NAMES
 from starsieve.llm.mixing import schedule_sources, tempered_weights
 from starsieve.llm.packing.sequences import pack_sequences
+from starsieve.llm.phrases.collocations import mine_collocations
+from starsieve.llm.pieces.coding import encode_texts
+from starsieve.llm.pieces.vocabulary import Vocabulary
 from starsieve.llm.pii.detector import find_personal_data, fit_detector
 from starsieve.llm.pii.practice import practice_documents
 from starsieve.llm.quality.perplexity import judge_quality
+from starsieve.llm.repair.conversations import plan_repairs, repaired_turns
 from starsieve.sources.tables import read_table
 
 TOKENIZER_NAME = "word_bpe_49k.json"
+PIECE_MODEL_NAME = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 
-def default_tokenizer() -> str:
-    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+def default_tokenizer(name: str = TOKENIZER_NAME) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +154,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.select("document.*", *schedule.drop("document").columns)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's phrases of 2 to 5 words by how strongly their words belong together."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the conversations by the cheapest edits, so that user and assistant take turns."""
+    turns = read_table(spark, data_dir, "conversations")
+    return repaired_turns(turns, plan_repairs(turns))
+
+
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
+    """Encode each document with a SentencePiece model and decode it again, with digests of both."""
+    vocabulary = Vocabulary.read(model_file or default_tokenizer(PIECE_MODEL_NAME))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, vocabulary, decoded=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 JOBS = (
     embedding_duplicates,
     simhash_duplicates,
@@ -160,4 +190,7 @@ JOBS = (
     personal_data,
     document_quality,
     source_mix,
+    phrase_collocations,
+    repaired_conversations,
+    piece_round_trip,
 )
