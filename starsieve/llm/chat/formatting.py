@@ -51,6 +51,26 @@ def in_sections(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) ->
     return others.select(segmented.columns).union(dealt.select(segmented.columns))
 
 
+def _with_earlier_attachments(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
+    """Add ``earlier``: how many attachments the conversation has in the sections before this."""
+
+    def is_attachment(content: Column) -> Column:
+        return (content["type"] != "text") & (visitor.visit(content)["kind"] != "text")
+
+    counted = turns.withColumn("own", F.array_size(F.filter("parts", is_attachment)))
+    if counted.where("own > 0").isEmpty():
+        return turns.withColumn("earlier", F.lit(0))
+    before = "PARTITION BY conv_id ORDER BY segment, section"
+    carries = materialize(
+        counted.groupBy(*_SECTION)
+        .agg(F.expr("nvl(sum(own), 0) AS own"))
+        .selectExpr(f"struct({', '.join(_SECTION)}) key", f"sum(own) OVER ({before}) - own earlier")
+        .where("earlier > 0")
+    )
+    same = " AND ".join(f"{name} <=> key.{name}" for name in _SECTION)
+    return turns.join(broadcast_if_small(carries), F.expr(same), "left").fillna({"earlier": 0})
+
+
 def _pieces(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
     """One row per part: its ``body``, the body's ``start``, and the ``piece`` with turn markers."""
     section = Window.partitionBy(*_SECTION)
@@ -58,12 +78,13 @@ def _pieces(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
     is_text, part_no = F.col("kind") == "text", F.coalesce("part_no", F.lit(0))
     opening = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(BODY_START))
     return (
-        turns.withColumn("rank", F.row_number().over(section.orderBy(*_TURN_ORDER)))
+        _with_earlier_attachments(turns, visitor)
+        .withColumn("rank", F.row_number().over(section.orderBy(*_TURN_ORDER)))
         .withColumn("n_parts", F.coalesce(F.array_size("parts"), F.lit(0)))
         .select("*", F.posexplode_outer("parts").alias("part_no", "part"))
         .withColumn("part", visitor.visit(F.col("part")))
-        .select(*_SECTION, "rank", "turn", "role", "n_parts", "part_no", "part.*")
-        .withColumn("number", F.count_if(~is_text).over(so_far))
+        .select(*_SECTION, "rank", "turn", "role", "n_parts", "part_no", "earlier", "part.*")
+        .withColumn("number", F.col("earlier") + F.count_if(~is_text).over(so_far))
         .withColumns(
             {
                 "head": F.when(part_no == 0, opening).otherwise(""),
@@ -97,7 +118,7 @@ def format_conversations(
     - ``loss_spans``: ``start`` and exclusive ``stop``, in code points, of each text part of a
       trained role. Markers and placeholders are not under the mask;
     - ``attachments``: the ``number``, ``kind``, ``uri``, ``turn``, ``start`` and ``tokens`` of each
-      placeholder;
+      placeholder. Numbers run on through the whole conversation;
     - ``n_tokens``, with placeholders expanded and four for each turn's markers and role.
 
     A null role or text is empty, and a turn without parts has no content. Turns without a number

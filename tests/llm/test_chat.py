@@ -102,6 +102,23 @@ def test_long_conversations_are_cut_into_segments(spark):
     assert "".join(one.formatted for one in segments) == whole
 
 
+def test_attachments_are_numbered_alike_at_any_segment_size(spark):
+    images = [{"type": "image", "uri": "a.png"}, {"text": "and"}, {"type": "audio"}]
+    turns = [None, None, None, 0, 1, 255, 256, 256, 256, 600, 900]
+    rows = [
+        (conv_id, turn, "user", None if turn in (1, 600) else images)
+        for conv_id in (None, 1)
+        for turn in turns
+    ]
+    table, texts = local_frame(spark, rows, TYPED_TURNS), set()
+    for size in (2, 256, 1000):
+        chats = format_conversations(table, turns_per_segment=size)
+        sections = chats.orderBy("conv_id", "segment", "section").collect()
+        assert [one.number for own in sections for one in own.attachments] == [*range(1, 19)] * 2
+        texts.add("".join(own.formatted for own in sections))
+    assert len(texts) == 1 and is_native(chats)
+
+
 def test_turns_that_share_a_number_are_cut_into_sections(spark):
     rows = [(None, at % 2 or None, "user", [{"text": str(at % 3)}]) for at in range(45)]
     table = local_frame(spark, [*rows, (1, 0, "user", [{"text": "alone"}])], TYPED_TURNS)
