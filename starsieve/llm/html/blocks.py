@@ -9,9 +9,14 @@ from html.parser import HTMLParser
 
 from starsieve.llm.html import vocabulary as tags
 
-BLOCKS = "array<struct<text: string, link_share: double, region: string, parent: int>>"
+BLOCKS = "array<struct<text string, link_share double, region string, naming string, parent int>>"
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_RUN_TOGETHER = {
+    first + second: (first, second)
+    for first in tags.BOILERPLATE_NAMES
+    for second in tags.LAYOUT_NAMES
+}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits say as much about a character as any more, and thousands cannot be converted.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -26,6 +31,8 @@ class _Element:
     tag: str
     parent: _Element | None = None
     mark: str | None = None
+    naming: str | None = None
+    named_inline: bool = False
     hidden: bool = False
     linked: bool = False
     container: _Element | None = None
@@ -40,20 +47,32 @@ class _Block:
     container: _Element
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
+    all_named: bool = True
+
+
+def _naming(tag: str, attributes: dict[str, str]) -> str | None:
+    """Whether classes or an id have ``named`` an element as boilerplate, or only ``hinted`` at it.
+
+    A listed word beside unknown ones is a mere hint if it is an everyday word, as in "share-price",
+    or stands in an id, which is often made from a heading. A plain ``header`` may be the article's.
+    """
+    found = set()
+    for attribute in ("class", "id") if tag not in tags.WHOLE_PAGE else ():
+        for name in attributes.get(attribute, "").split():
+            spelt = map(str.lower, _NAME_WORD.findall(name))
+            words = {word for one in spelt for word in _RUN_TOGETHER.get(one, [one])}
+            if (listed := words & tags.BOILERPLATE_NAMES) and not words & tags.QUALIFIERS:
+                is_clear = attribute == "class" and listed - tags.EVERYDAY_NAMES
+                is_named = is_clear or words - listed <= tags.LAYOUT_NAMES
+                found.add("header" if listed == {"header"} else "named" if is_named else "hinted")
+    return next((naming for naming in ("named", "header", "hinted") if naming in found), None)
 
 
 def _mark(tag: str, attributes: dict[str, str]) -> str | None:
-    """Whether an element calls itself boilerplate, an article or the page's main part."""
+    """Whether a tag or role declares boilerplate, an article or the page's main part."""
     role = attributes.get("role", "").lower()
     if tag == "main" or role == "main":
         return "main"
-    # The id of a heading is usually made from its words, as in "related-work".
-    own_id = "" if tag in tags.HEADINGS else attributes.get("id", "")
-    names = f"{attributes.get('class', '')} {own_id}".split()
-    for name in names if tag not in tags.WHOLE_PAGE else ():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if tags.BOILERPLATE_NAMES.intersection(words) and not tags.QUALIFIERS.intersection(words):
-            return "header" if tags.BOILERPLATE_NAMES & {*words} == {"header"} else "boilerplate"
     if tag in tags.BOILERPLATE or role in tags.BOILERPLATE_ROLES:
         return "boilerplate"
     if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
@@ -93,14 +112,23 @@ class _PageReader(HTMLParser):
         parent, attributes = self._current, {name: value or "" for name, value in attrs}
         element = _Element(len(self.elements), tag, parent, container=parent.container)
         element.hidden = parent.hidden or _is_hidden(tag, attributes)
-        element.linked = parent.linked or (tag == "a" and "href" in attributes)
+        # A title links to its own page, and a heading often to its own place.
+        within, target = parent.container.tag, attributes.get("href")
+        is_own = "h1" in (tag, within) or (within in tags.HEADINGS and (target or "")[:1] == "#")
+        element.linked = not is_own and (parent.linked or (tag == "a" and target is not None))
+        # The id of a heading, or of an anchor in it, is made from the heading's words.
+        if not tags.HEADINGS.isdisjoint((tag, within)):
+            attributes.pop("id", None)
         # Highlighted source code has class names such as "comment" that mean something else.
         if not (self._open["pre"] or self._open["code"]):
-            element.mark = _mark(tag, attributes)
+            element.mark, element.naming = _mark(tag, attributes), _naming(tag, attributes)
+            if element.naming == "header":
+                element.mark, element.naming = element.mark or "header", None
         if tag in tags.BLOCK:
             element.container = element
-        elif element.mark == "boilerplate":
-            element.hidden = True
+        else:
+            element.hidden |= element.mark == "boilerplate"
+            element.named_inline = parent.named_inline or element.naming == "named"
         self._open[tag] += 1
         self._current = element
         self.elements.append(element)
@@ -126,6 +154,7 @@ class _PageReader(HTMLParser):
             self._block = _Block(element.container)
             self.blocks.append(self._block)
         self._block.pieces.append(data)
+        self._block.all_named &= element.named_inline or data.isspace()
         if element.linked:
             self._block.link_chars += len("".join(data.split()))
 
@@ -135,7 +164,7 @@ class _PageReader(HTMLParser):
 
 
 def _mark_boilerplate(elements: list[_Element]) -> None:
-    """Put all that lies within boilerplate in that region, unless it wraps the page's article."""
+    """Hand the boilerplate region and namings down, except from what wraps the page's article."""
     root, in_article, in_main = elements[0], set(), set()
     for element in elements[1:]:
         parent, mark = element.parent, element.mark
@@ -154,11 +183,13 @@ def _mark_boilerplate(elements: list[_Element]) -> None:
         )
         if parent.region or (declared and not wraps):
             element.region = "boilerplate"
+        own = None if wraps or mark == "main" else element.naming
+        element.naming = "named" if parent.naming == "named" else own or parent.naming
 
 
 def _mark_article(elements: list[_Element], blocks: list[tuple[_Element, float]]) -> None:
     """Give the other elements their regions, by the largest articles or else the densest text."""
-    free = [element for element in elements if not element.region and element.chars]
+    free = [one for one in elements if one.chars and not one.region and one.naming != "named"]
     for mark in ("article", "main"):
         if marked := [element for element in free if element.mark == mark]:
             enough = _COMPARABLE_SIZE * max(element.chars for element in marked)
@@ -168,7 +199,7 @@ def _mark_article(elements: list[_Element], blocks: list[tuple[_Element, float]]
     else:
         density: Counter[_Element] = Counter()
         for container, chars in blocks:
-            if not container.region:
+            if not container.region and container.naming != "named":
                 density[container.parent if container.tag in tags.PROSE else container] += chars
         chosen = {element for element, _ in density.most_common(1)}
         inside, outside = "densest", "unknown"
@@ -182,16 +213,17 @@ def _mark_article(elements: list[_Element], blocks: list[tuple[_Element, float]]
             inherits = element.tag != "div"
         element.region = inside if inherits or element in chosen else outside
     if not any(element.holds_title for element in chosen):
-        for element in [one for one in elements if one.tag == "h1" and one.region == outside][-1:]:
+        for element in [one for one in free if one.tag == "h1" and one.region == outside][-1:]:
             element.region = inside
 
 
-def split_blocks(html: str | None) -> list[tuple[str, float, str, int]]:
+def split_blocks(html: str | None) -> list[tuple[str, float, str, str | None, int]]:
     """The visible blocks of a page in order, as ``BLOCKS`` describes them.
 
     Character references are decoded and white space is collapsed. The region is ``boilerplate``,
     ``article`` or ``outside`` of it; on a page that marks no article it is ``densest`` for the
-    element with the most text of its own, and ``unknown`` for the rest.
+    element with the most text of its own, and ``unknown`` for the rest. Regions come from tags and
+    roles; what class names and ids say of all the block's text is its naming.
     """
     reader = _PageReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
@@ -200,8 +232,8 @@ def split_blocks(html: str | None) -> list[tuple[str, float, str, int]]:
     for block in reader.blocks:
         if words := "".join(block.pieces).split():
             link_share = block.link_chars / sum(map(len, words))
-            blocks.append((block.container, " ".join(words), link_share))
-    sizes = [(container, len(text) * (1 - link_share)) for container, text, link_share in blocks]
+            blocks.append((block, " ".join(words), link_share))
+    sizes = [(one.container, len(text) * (1 - link_share)) for one, text, link_share in blocks]
     for container, chars in sizes:
         container.chars += chars
         container.holds_title = container.tag == "h1"
@@ -212,6 +244,12 @@ def split_blocks(html: str | None) -> list[tuple[str, float, str, int]]:
     _mark_boilerplate(reader.elements)
     _mark_article(reader.elements, sizes)
     return [
-        (text, link_share, container.region, (container.parent or container).number)
-        for container, text, link_share in blocks
+        (
+            text,
+            link_share,
+            block.container.region,
+            "named" if block.all_named else block.container.naming,
+            (block.container.parent or block.container).number,
+        )
+        for block, text, link_share in blocks
     ]

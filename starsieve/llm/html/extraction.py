@@ -1,10 +1,10 @@
 """The main text of pages, by labelling their blocks with a minimum cut.
 
-A classifier gives each block the log-odds of being content, from its shape and its region. These
-become the capacities that tie it to the content or the boilerplate terminal. Blocks that follow
-each other, or share a parent element, are joined by smoothness edges. The minimum cut is then the
-labelling that disagrees least with both: a lone link within an article stays, and a lone sentence
-within a menu goes.
+A classifier gives each block the log-odds of being content, from its shape, its region and the
+names of the elements around it. These become the capacities that tie it to the content or the
+boilerplate terminal. Blocks that follow each other, or share a parent element, are joined by
+smoothness edges. The minimum cut is then the labelling that disagrees least with both: a lone link
+within an article stays, and a lone sentence within a menu goes.
 """
 
 from __future__ import annotations
@@ -24,19 +24,25 @@ from starsieve.llm.expressions import text_or_empty
 from starsieve.llm.frames import bounded_sample
 from starsieve.llm.html.blocks import BLOCKS, split_blocks
 from starsieve.llm.html.min_cut import source_side
+from starsieve.llm.html.practice import practice_pages
 from starsieve.llm.regression import fit_logistic
 from starsieve.workspace import collect_bounded, ship_package
 
-# The shape of a block, in coarse steps so that the examples can be counted in a small table.
-_SHAPE = {
-    "bias": "1",
-    "size": "floor(log2(length(block.text)))",
-    "links": "round(block.link_share, 1)",
-    "sentence": r"int(right(block.text, 3) RLIKE r'[.!?…。！？]\p{P}*$')",
+# A block's features in coarse steps, so that examples can be counted in a small table, each with
+# the weight that is believed before any example. Only unlinked text speaks for a block.
+_UNLINKED = "(1 - round(block.link_share, 1))"
+_FEATURES = {
+    "bias": ("1", -4.0),
+    "size": (f"{_UNLINKED} * least(greatest(floor(log2(length(block.text))) - 2, 0), 7)", 1.0),
+    "sentence": (rf"{_UNLINKED} * int(right(block.text, 3) RLIKE r'[.!?…。！？]\p{{P}}*$')", 1.0),
+    "article": (f"{_UNLINKED} * int(block.region = 'article')", 5.5),
+    "densest": (f"{_UNLINKED} * int(block.region = 'densest')", 4.5),
+    "unknown": ("int(block.region = 'unknown')", -1.0),
+    "outside": ("int(block.region = 'outside')", -5.5),
+    "boilerplate": ("int(block.region = 'boilerplate')", -8.0),
+    "named": ("int(block.naming <=> 'named')", -12.0),
+    "hinted": ("int(block.naming <=> 'hinted')", -1.0),
 }
-# The log-odds that a region adds. A declared region outweighs any shape.
-_REGION_ODDS = {"article": 5.5, "densest": 4.5, "unknown": -1, "outside": -5.5, "boilerplate": -12}
-_MAX_SHAPE_ODDS = 4
 _PRIOR_PULL = 50.0
 _CAPACITY_UNIT = 0.01
 _CHUNK_BYTES = 2 << 20
@@ -44,27 +50,22 @@ _CHUNK_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class BlockModel:
-    """Logistic weights for the shape of a block, and the strength of the smoothness edges.
+    """Logistic weights for the features of a block, and the strength of the smoothness edges.
 
     The default weights are the prior belief: long sentences without links are content. An edge
-    between different regions has only the share ``across_regions`` of its strength.
+    between different regions or namings has only the share ``across_regions`` of its strength.
     """
 
-    shape_weights: tuple[float, ...] = (-6.0, 1.0, -5.0, 1.0)
-    adjacency: float = 1.0
+    weights: tuple[float, ...] = tuple(prior for _, prior in _FEATURES.values())
+    adjacency: float = 1.5
     same_parent: float = 1.5
-    across_regions: float = 0.2
+    across_regions: float = 0.15
 
     def capacity(self) -> str:
-        """SQL for the terminal capacity of ``block``. A region vouches only for unlinked text."""
-        terms = zip(self.shape_weights, _SHAPE.values(), strict=True)
-        shape = " + ".join(f"{weight!r}D * {feature}" for weight, feature in terms)
-        regions = " ".join(
-            f"WHEN '{region}' THEN {odds}D" + (" * (1 - block.link_share)" if odds > 0 else "")
-            for region, odds in _REGION_ODDS.items()
-        )
-        clipped = f"greatest(least({shape}, {_MAX_SHAPE_ODDS}), -{_MAX_SHAPE_ODDS})"
-        return f"int(({clipped} + CASE block.region {regions} END) / {_CAPACITY_UNIT}D)"
+        """SQL for the terminal capacity of ``block``: its log-odds of being content."""
+        terms = zip(self.weights, _FEATURES.values(), strict=True)
+        log_odds = " + ".join(f"{weight!r}D * {feature}" for weight, (feature, _) in terms)
+        return f"int(({log_odds}) / {_CAPACITY_UNIT}D)"
 
     def edges(self, blocks: list[dict]) -> Iterator[tuple[int, int, int]]:
         """Join each block to the one before it, and to the last one with the same parent."""
@@ -102,30 +103,37 @@ def fit_block_model(
     id_column: str = "page_id",
     html_column: str = "html",
 ) -> BlockModel:
-    """Learn the shape of content from a sample of at most ``max_pages`` pages.
+    """Learn all weights from practice pages and from a sample of at most ``max_pages`` pages.
 
-    The labels come from the pages themselves: blocks within a declared article against blocks
-    within declared boilerplate. Without any such block, the result is the ``prior``.
+    The sample's labels come from its own markup: blocks of a declared article that no name speaks
+    against, and blocks within declared boilerplate. What that cannot tell, such as how far to trust
+    a name, is learned from the practice pages, whose content is known.
     """
     sample = bounded_sample(pages.select(id_column, html_column), id_column, max_pages)
+    both = practice_pages(pages.sparkSession).unionByName(
+        sample.selectExpr(f"{text_or_empty(html_column)} AS html"), allowMissingColumns=True
+    )
+    label = """CASE
+        WHEN content IS NOT NULL THEN double(array_contains(content, block.text))
+        WHEN block.region = 'boilerplate' THEN 0
+        WHEN block.region = 'article' AND block.naming IS NULL THEN 1
+    END AS label"""
     examples = collect_bounded(
-        page_blocks(sample, html_column)
-        .selectExpr("explode_outer(blocks) AS block")
-        .where("block.region IN ('article', 'boilerplate')")
-        .groupBy(
-            *(F.expr(f"double({feature}) AS {name}") for name, feature in _SHAPE.items()),
-            F.expr("double(block.region = 'article') AS label"),
-        )
+        page_blocks(both)
+        .selectExpr("content", "explode_outer(blocks) AS block")
+        .selectExpr(label, *(f"double({own}) AS {name}" for name, (own, _) in _FEATURES.items()))
+        .dropna()
+        .groupBy("label", *_FEATURES)
         .count()
-    ).sort_by([(name, "ascending") for name in (*_SHAPE, "label")])
+    ).sort_by([(name, "ascending") for name in (*_FEATURES, "label")])
     weights = fit_logistic(
-        np.column_stack([examples[name].to_numpy() for name in _SHAPE]),
+        np.column_stack([examples[name].to_numpy() for name in _FEATURES]),
         examples["label"].to_numpy(),
         examples["count"].to_numpy(),
-        np.array(prior.shape_weights),
+        np.array(prior.weights),
         _PRIOR_PULL,
     )
-    return replace(prior, shape_weights=tuple(weights.tolist()))
+    return replace(prior, weights=tuple(weights.tolist()))
 
 
 def extract_main_text(
@@ -145,7 +153,8 @@ def extract_main_text(
         cuts = [source_side([one["capacity"] for one in page], model.edges(page)) for page in pages]
         return pa.array(cuts, pa.list_(pa.bool_()))
 
-    node = f"struct({model.capacity()} AS capacity, block.region AS region, block.parent AS parent)"
+    region = "concat_ws(' ', block.region, block.naming)"
+    node = f"struct({model.capacity()} AS capacity, {region} AS region, block.parent AS parent)"
     content = "filter(blocks.text, (line, place) -> is_content[place])"
     return (
         page_blocks(pages, html_column)

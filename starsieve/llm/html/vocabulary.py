@@ -41,14 +41,27 @@ BOILERPLATE_ROLES = {
     "menubar", "navigation", "search",
 }
 
-# Words in class names and ids that announce boilerplate.
-BOILERPLATE_NAMES = {
-    "ad", "ads", "adsbygoogle", "advert", "advertisement", "advertising", "adverts", "aside",
-    "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
-    "copyright", "disclaimer", "footer", "gdpr", "header", "login", "masthead", "menu", "modal",
-    "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo",
-    "recommended", "related", "replies", "reply", "share", "sharing", "sidebar", "signup", "social",
-    "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget",
+# Words in class names and ids that announce boilerplate, but are also everyday words.
+EVERYDAY_NAMES = {
+    "advertising", "aside", "banner", "consent", "cookie", "cookies", "copyright", "menu", "modal",
+    "notice", "recommended", "related", "replies", "reply", "share", "sharing", "social", "sponsor",
+}
+
+# All words in class names and ids that announce boilerplate.
+BOILERPLATE_NAMES = EVERYDAY_NAMES | {
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "breadcrumb", "breadcrumbs",
+    "comment", "comments", "disclaimer", "footer", "gdpr", "header", "login", "masthead", "nav",
+    "navbar", "navigation", "newsletter", "pager", "pagination", "popup", "promo", "sidebar",
+    "signup", "sponsored", "subscribe", "toolbar", "topbar", "widget",
+}
+
+# Words that tell only where a part of a page lies or how it is built, and nothing of a topic.
+LAYOUT_NAMES = {
+    "area", "article", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons",
+    "container", "content", "entry", "form", "icons", "inner", "item", "items", "left", "link",
+    "links", "list", "main", "page", "panel", "post", "posts", "primary", "reader", "right",
+    "secondary", "section", "site", "slot", "stories", "text", "thread", "tools", "top", "unit",
+    "user", "wrap", "wrapper",
 }
 
 # Words that turn such a name into a remark about something else, as in "has-sidebar".

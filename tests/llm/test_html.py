@@ -15,6 +15,7 @@ from starsieve.llm import jobs
 from starsieve.llm.html.blocks import split_blocks
 from starsieve.llm.html.extraction import BlockModel, extract_main_text, fit_block_model
 from starsieve.llm.html.min_cut import source_side
+from starsieve.llm.html.practice import practice_pages
 from starsieve.workspace import local_frame
 from tests.llm.tables import by_id, plan_of, with_clashing_columns
 
@@ -53,6 +54,18 @@ CASES = {
     ),
     f'<article>{BODY}<pre>x <span class="comment"># y</span></pre></article>': f"{TEXT}\n\nx # y",
     f"</div></p><![bogus]><!-- <p>{ASIDE} --><article>{BODY}</b></article>": TEXT,
+    f'<article>{BODY}<p>It closed at <span class="share-price">42 dollars</span> on Friday.': (
+        f"{TEXT}\n\nIt closed at 42 dollars on Friday."
+    ),
+    f'<article><p>{FIRST} <i class="comment">So.</i><div><b class="ad">{ASIDE}</b></div>': (
+        f"{FIRST} So."
+    ),
+    f"""<article><h1><a href="/here">Title</a></h1>{BODY}<section id="related-work"><h2>Work</h2>
+    {BODY}</section><section id="social-history"><h2><span id="Social_life">Life</span></h2>{BODY}
+    </section><ol class="commentlist"><li><p>{ASIDE * 9}<li><p>{ASIDE}</ol></article>""": (
+        f"Title\n\n{TEXT}\n\nWork\n\n{TEXT}\n\nLife\n\n{TEXT}"
+    ),
+    f'<article>{BODY}<div class="related-posts"><p>{ASIDE}</div><p id="comment-7">{ASIDE}': TEXT,
     "<article>" + "<div>" * 5000 + BODY: TEXT,
     "<article>" + BODY * 5000: "\n\n".join([TEXT] * 5000),
 }
@@ -86,8 +99,23 @@ def test_smoothness_is_what_keeps_a_lone_link(spark):
 
 def test_empty_table(spark):
     pages = local_frame(spark, [], PAGES)
-    assert fit_block_model(pages) == BlockModel()
-    assert extract_main_text(pages).collect() == []
+    assert extract_main_text(pages, fit_block_model(pages)).collect() == []
+
+
+def test_regions_and_names_are_learned_even_from_a_blank_prior(spark):
+    blank = BlockModel(weights=(0.0,) * len(BlockModel().weights))
+    unseen = practice_pages(spark, seed=1)
+
+    def share_right(model):
+        blocks = extract_main_text(unseen, model).selectExpr(
+            "content", "inline(arrays_zip(blocks, is_content))"
+        )
+        return blocks.selectExpr(
+            "avg(int(is_content = array_contains(content, blocks.text)))"
+        ).first()[0]
+
+    learned = fit_block_model(local_frame(spark, [], PAGES), prior=blank)
+    assert share_right(blank) < 0.6 and share_right(learned) > 0.95
 
 
 @settings(deadline=None, database=None)
