@@ -74,3 +74,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     return bits ^ (bits >> 31)
+
+
+def packed(table: pa.Table) -> bytes:
+    """A table as one compressed value, which Spark can move without looking into it."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(content: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(content.as_buffer()).read_all()

@@ -23,16 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.text import quoted
-from starsieve.llm.arrays import list_lengths, list_values, offsets_of, scramble
+from starsieve.llm.arrays import list_lengths, list_values, offsets_of, packed, scramble, unpacked
 from starsieve.llm.expressions import text_or_empty
-from starsieve.llm.phrases.occurrences import (
-    Relation,
-    extended,
-    grouped,
-    packed,
-    unpacked,
-    word_occurrences,
-)
+from starsieve.llm.phrases.occurrences import Relation, extended, grouped, word_occurrences
 from starsieve.workspace import materialize, release, ship_package, shuffle_partitions
 
 NO_LANGUAGE = "und"

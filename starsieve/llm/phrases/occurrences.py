@@ -27,18 +27,6 @@ class Relation(NamedTuple):
     groups: pa.Table
 
 
-def packed(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def unpacked(content: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(content.as_buffer()).read_all()
-
-
 def grouped(head: pa.DictionaryArray, tail: pa.DictionaryArray) -> tuple[np.ndarray, pa.Table]:
     """The number of each pair of a head and a tail among the distinct pairs, and those pairs."""
     width = max(len(tail.dictionary), 1)

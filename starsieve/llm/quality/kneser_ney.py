@@ -5,11 +5,16 @@ The model has two kinds of entries: the discounted *share* of each n-gram within
 the *backoff* weight of each context. An entry's key is the hash of its language, XORed with its
 kind, its order and its bytes, which Spark and NumPy compute alike. Entries are stored as arrays
 sorted by key. Nothing is pruned or sampled.
+
+The arrays are divided into *shards* by the language and the last two bytes of the context, so that
+one shard has all that is needed for the cost of an n-gram. The few entries with shorter contexts
+are copied to every shard that may need them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +26,8 @@ from pyspark.sql import functions as F
 from starsieve.llm.arrays import joined_bytes, list_values, text_chunks, to_lists
 from starsieve.workspace import broadcast_if_small, materialize, release, ship_package
 
-ENTRY_BYTES = 12
+DEFAULT_ORDER = 5
+SHARD_ENTRIES = 1 << 18
 COST_UNIT = 2.0**-16
 CHUNK_BYTES = 2 << 20
 
@@ -40,6 +46,11 @@ def _mask(order: int) -> int:
     return (1 << 8 * order) - 1
 
 
+def shard_of(language: int, grams: np.ndarray, n_shards: int) -> np.ndarray:
+    """Where each n-gram is priced: by the last byte of its context and 4 bits of the one before."""
+    return (language % n_shards + (grams >> 8 & 0xFFF)) % n_shards
+
+
 def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte and at the end of each text, and their number per text."""
     start, end, nothing = (
@@ -58,12 +69,22 @@ def by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 @dataclass(frozen=True, eq=False)
 class HashArrays:
-    """A whole model in memory: sorted keys and their values, searched by bisection."""
+    """A shard in memory: sorted keys and their values, searched by bisection."""
 
     order: int
     keys: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, order: int, rows: Sequence[pa.RecordBatch]) -> HashArrays:
+        """Merge stored rows of ``keys`` and ``values``."""
+        keys, values = (
+            np.concatenate([np.zeros(0, dtype), *(list_values(row[name]) for row in rows)])
+            for name, dtype in (("keys", np.int64), ("values", np.float32))
+        )
+        by_key = keys.argsort(kind="stable")
+        return cls(order, keys[by_key], values[by_key])
+
     def costs(self, language: int, grams: np.ndarray) -> np.ndarray:
         """The bits needed for the last byte of each n-gram, in whole multiples of ``COST_UNIT``."""
         chances = np.full(len(grams), 1 / _SYMBOLS)
@@ -86,50 +107,18 @@ class HashArrays:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A stored table of ``keys`` and ``values``: sorted arrays that together hold all entries."""
+    """A stored table of ``shard``, ``keys`` and ``values``: sorted arrays that hold all entries."""
 
     order: int
+    n_shards: int
     arrays: DataFrame
 
-    def size_in_bytes(self) -> int:
-        return ENTRY_BYTES * self.arrays.selectExpr("coalesce(sum(size(values)), 0)").first()[0]
 
-    def load(self) -> HashArrays:
-        """Merge all arrays into one. Check ``size_in_bytes`` first."""
-        table = self.arrays.toArrow()
-        keys, values = list_values(table["keys"]), list_values(table["values"])
-        order = np.argsort(keys, kind="stable")
-        return HashArrays(self.order, keys[order], values[order])
-
-    def gram_costs(self, grams: DataFrame) -> DataFrame:
-        """What ``HashArrays.costs`` gives, as ``cost`` per distinct ``language`` and ``gram``.
-
-        This is a join, for a model of any size.
-        """
-        entries = self.arrays.selectExpr("inline(arrays_zip(keys, values)) AS (key, value)")
-        chances = None
-        for order in range(1, self.order + 1):
-            level = grams.selectExpr("language", f"gram & {_mask(order)} AS gram").distinct()
-            for name, key in (
-                ("share", f"gram ^ {_tag(_SHARE, order)}"),
-                ("backoff", f"shiftright(gram, 8) ^ {_tag(_BACKOFF, order)}"),
-            ):
-                keyed = level.withColumn("key", F.expr(f"language ^ {key}"))
-                level = keyed.join(entries.withColumnRenamed("value", name), "key", "left")
-            if chances is None:
-                level = level.withColumn("lower", F.lit(1 / _SYMBOLS))
-            else:
-                lower = chances.toDF("language", "suffix", "lower")
-                suffixed = level.withColumn("suffix", F.expr(f"gram & {_mask(order - 1)}"))
-                level = suffixed.join(lower, ["language", "suffix"])
-            chance = "coalesce(double(share), 0) + coalesce(double(backoff), 1) * lower AS chance"
-            chances = level.selectExpr("language", "gram", chance)
-        cost = f"bigint(rint(-log2(chance) / {COST_UNIT!r}D)) AS cost"
-        return chances.selectExpr("language", "gram", cost)
-
-
-def _count_grams(texts: DataFrame, order: int) -> DataFrame:
+def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """How often each language has each n-gram. Tasks count their batches before the shuffle."""
+    if not 2 <= order <= _MAX_ORDER:
+        raise ValueError(f"order must lie between 2 and {_MAX_ORDER}")
+    ship_package(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,17 +167,37 @@ def _discounts(counts: DataFrame) -> DataFrame:
 
 def _sorted_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = [to_lists(column.to_numpy(), np.array([len(batch)])) for column in batch.columns]
-        yield pa.record_batch(lists, ["keys", "values"])
+        shards, sizes = np.unique(batch["shard"], return_counts=True)
+        keys, values = (to_lists(batch[name].to_numpy(), sizes) for name in ("key", "value"))
+        yield pa.record_batch({"shard": shards, "keys": keys, "values": values})
+
 
+def _shards(n_shards: int) -> str:
+    """SQL for the shards that need an entry: what ``shard_of`` gives for each way to extend it."""
+    return f"""array_distinct(transform(
+        CASE order
+            WHEN 1 THEN sequence(0, {min(n_shards - 1, 0xFFF)})
+            WHEN 2 THEN sequence(shiftright(gram, 8), {0xFFF}, {0x100})
+            ELSE array(shiftright(gram, 8) & {0xFFF})
+        END,
+        context -> (pmod(language, {n_shards}) + context) % {n_shards}
+    ))"""
 
-def train_kneser_ney(texts: DataFrame, order: int = 5) -> KneserNeyModel:
+
+def train_kneser_ney(texts: DataFrame, order: int = DEFAULT_ORDER) -> KneserNeyModel:
     """Estimate a model per ``language``, a 64-bit hash, from every ``text`` of a table."""
-    if not 2 <= order <= _MAX_ORDER:
-        raise ValueError(f"order must lie between 2 and {_MAX_ORDER}")
-    ship_package(texts.sparkSession)
-    highest = materialize(_count_grams(texts, order))
+    highest = materialize(count_grams(texts, order))
+    model = estimate_kneser_ney(highest, order)
+    release(highest)
+    return model
+
+
+def estimate_kneser_ney(highest: DataFrame, order: int) -> KneserNeyModel:
+    """The model for stored results of ``count_grams``."""
     counts = materialize(_adjusted_counts(highest, order))
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    # An odd number, so that every bit of the context has a say.
+    n_shards = max(math.ceil(counts.count() / SHARD_ENTRIES), cores) | 1
     discounts = materialize(_discounts(counts))
     # A context has at most one row for each byte that can follow it.
     context = "OVER (PARTITION BY language, order, shiftright(gram, 8))"
@@ -202,15 +211,18 @@ def train_kneser_ney(texts: DataFrame, order: int = 5) -> KneserNeyModel:
             f"float((n - discount) / sum(n) {context}) AS share",
             f"float(sum(discount) {context} / sum(n) {context}) AS backoff",
             f"gram = min(gram) {context} AS is_first",
+            f"{_shards(n_shards)} AS shards",
         )
         .selectExpr(
-            "stack(2, gram_key, share, IF(is_first, context_key, NULL), backoff) AS (key, value)"
+            "shards",
+            "stack(2, gram_key, share, IF(is_first, context_key, NULL), backoff) AS (key, value)",
         )
         .where("key IS NOT NULL")
-        .sortWithinPartitions("key")
+        .selectExpr("explode(shards) AS shard", "key", "value")
+        .sortWithinPartitions("shard", "key")
     )
     arrays = materialize(
-        entries.mapInArrow(_sorted_arrays, "keys array<long>, values array<float>")
+        entries.mapInArrow(_sorted_arrays, "shard long, keys array<long>, values array<float>")
     )
-    release(highest, counts, discounts)
-    return KneserNeyModel(order, arrays)
+    release(counts, discounts)
+    return KneserNeyModel(order, n_shards, arrays)

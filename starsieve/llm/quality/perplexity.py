@@ -6,34 +6,31 @@ and boilerplate and repeated patterns are easier. So there is an upper and a low
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.functions.numbers import double_literal
 from starsieve.functions.text import quoted
-from starsieve.llm.arrays import factorize, offsets_of, owners_of, text_chunks
 from starsieve.llm.expressions import text_or_empty
 from starsieve.llm.frames import salted_lookup
-from starsieve.llm.quality.counts import COUNTS, text_counts
+from starsieve.llm.quality.counts import COUNTS
 from starsieve.llm.quality.kneser_ney import (
-    CHUNK_BYTES,
-    COST_UNIT,
+    DEFAULT_ORDER,
     KneserNeyModel,
-    by_language,
-    byte_grams,
-    train_kneser_ney,
+    count_grams,
+    estimate_kneser_ney,
 )
-from starsieve.workspace import materialize, release, ship_package
-
-MAX_BROADCAST_MODEL_BYTES = 128 << 20
+from starsieve.llm.quality.scoring import measure_texts
+from starsieve.workspace import broadcast_if_small, materialize, release
 
 _BAND_STEP = 0.001
 
+# The top bit of a language's hash tells its two halves apart. With no other bit set, it stands for
+# that half of all languages together.
+_HALF = "shiftleft(1L, 63)"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -47,6 +44,8 @@ class QualityRules:
 
     A model of the corpus finds nothing surprising in symbol spam that is common in that corpus, so
     a text within its band must also keep to ``max_symbols_per_word``.
+
+    A model needs ``min_model_bytes`` of text to tell anything, and a band ``min_band_texts``.
     """
 
     min_words: int = 50
@@ -55,6 +54,8 @@ class QualityRules:
     above: float = 5.0
     min_spread: float = 0.1
     max_symbols_per_word: float = 0.1
+    min_model_bytes: int = 10_000
+    min_band_texts: int = 8
 
 
 def language_texts(
@@ -71,83 +72,26 @@ def language_texts(
     )
 
 
-def _by_half(texts: DataFrame, other: bool) -> DataFrame:
-    """Divide each language in two by the hash of the text, and name a text's own or other half."""
-    half = f"pmod(xxhash64(text), 2) = {int(other)}"
-    return texts.withColumn("language", F.expr(f"xxhash64(language, {half})"))
-
-
-def _measure(texts: DataFrame, shared: Broadcast | None) -> DataFrame:
-    """Replace ``text`` by its ``COUNTS`` and, given broadcast ``HashArrays``, its ``cost``."""
-
-    def costs(language: int, chunk: pa.Array) -> np.ndarray:
-        grams, sizes = byte_grams(chunk, shared.value.order)
-        distinct, places = factorize(grams)
-        each = shared.value.costs(language, distinct)[places]
-        return np.add.reduceat(each, offsets_of(sizes)[:-1])
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language, rows in by_language(batch):
-                rest = rows.drop_columns("text")
-                for chunk in text_chunks(rows["text"], CHUNK_BYTES):
-                    kept, rest = rest.slice(0, len(chunk)), rest.slice(len(chunk))
-                    columns = dict(zip(kept.schema.names, kept.columns, strict=True))
-                    cost = {"cost": costs(language, chunk)} if shared else {}
-                    yield pa.record_batch(columns | text_counts(chunk) | cost)
-
-    added = ", ".join(f"{name} long" for name in (*COUNTS, *(["cost"] if shared else [])))
-    return texts.mapInArrow(measure, f"{texts.drop('text').schema.toDDL()}, {added}")
-
-
-def _joined_costs(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """The ``cost`` of each distinct ``content``, by joining its n-grams to the stored model."""
-    order = model.order
-
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rest = batch.select(["content", "language"])
-            for chunk in text_chunks(batch["text"], CHUNK_BYTES):
-                grams, sizes = byte_grams(chunk, order)
-                distinct, places = factorize(grams)
-                cells, counts = np.unique(owners_of(sizes) << 32 | places, return_counts=True)
-                rows, rest = rest.take(cells >> 32), rest.slice(len(chunk))
-                rows = rows.append_column("gram", pa.array(distinct[cells & 0xFFFFFFFF]))
-                yield rows.append_column("n", pa.array(counts))
-
-    distinct = texts.select("content", "language", "text").dropDuplicates(["content"])
-    uses = materialize(
-        distinct.mapInArrow(postings, "content binary, language long, gram long, n long")
-    )
-    wanted = materialize(uses.select("language", "gram").distinct())
-    priced = salted_lookup(uses, model.gram_costs(wanted), ["language", "gram"], "content")
-    totals = materialize(priced.groupBy("content").agg(F.expr("sum(n * cost) AS cost")))
-    release(uses, wanted)
-    return totals
-
-
-def measure_texts(
-    texts: DataFrame, model: KneserNeyModel, max_broadcast_bytes: int = MAX_BROADCAST_MODEL_BYTES
-) -> DataFrame:
-    """Replace the ``text`` of ``language_texts`` by its ``COUNTS`` and its ``bits`` per byte.
+def _cross_fitted(texts: DataFrame, rules: QualityRules) -> tuple[DataFrame, KneserNeyModel]:
+    """A model for each half of each language, and the texts under the name of their other half.
 
-    A model within ``max_broadcast_bytes`` is sent to the texts, and a larger one is joined to them.
-    Both ways give the same result. ``content`` is a digest of the language and the text.
+    Where that has too little text, they go to the other half of all languages together.
     """
-    ship_package(texts.sparkSession)
-    texts = texts.selectExpr(
-        "*",
-        "unhex(md5(concat(language, ' ', text))) AS content",
-        "octet_length(text) + 1 AS n_grams",
-    )
-    if model.size_in_bytes() <= max_broadcast_bytes:
-        measured = _measure(texts, texts.sparkSession.sparkContext.broadcast(model.load()))
-    else:
-        counted = materialize(_measure(texts, None))
-        measured = salted_lookup(counted, _joined_costs(texts, model), ["content"], "doc_id")
-    return measured.selectExpr(
-        "doc_id", "language", "content", *COUNTS, f"cost * {COST_UNIT!r}D / n_grams AS bits"
+    own_half = F.expr(f"language & ~{_HALF} | shiftleft(xxhash64(text), 63)")
+    halved = texts.withColumn("language", own_half)
+    highest = materialize(count_grams(halved, DEFAULT_ORDER))
+    sizes = materialize(highest.groupBy("language").agg(F.expr("sum(n) AS size")))
+    usable = sizes.where(f"size >= {rules.min_model_bytes}").selectExpr(
+        f"language ^ {_HALF} AS language", "language AS other"
     )
+    counts = highest
+    if not sizes.join(usable, "language", "left_anti").isEmpty():
+        pooled = highest.groupBy(F.expr(f"language & {_HALF}"), "gram").agg(F.sum("n"))
+        counts = highest.union(pooled)
+    model = estimate_kneser_ney(counts, DEFAULT_ORDER)
+    release(highest)
+    scored = halved.join(broadcast_if_small(usable), "language", "left")
+    return scored.selectExpr("doc_id", f"nvl(other, ~language & {_HALF}) language", "text"), model
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
@@ -162,9 +106,11 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
         .agg(
             F.expr(f"min(IF(share >= 0.25, step, NULL)) * {_BAND_STEP}D AS lower"),
             F.expr(f"min(IF(share >= 0.75, step + 1, NULL)) * {_BAND_STEP}D AS upper"),
+            F.expr("sum(n) AS n_texts"),
         )
         .selectExpr(
             "language",
+            "n_texts",
             f"lower - {rules.below!r}D * {spread} AS low",
             f"upper + {rules.above!r}D * {spread} AS high",
         )
@@ -187,7 +133,8 @@ def judge_quality(
 
     Without a ``model``, all of ``docs`` are counted. A model finds even gibberish familiar once it
     has seen it, so each language is then divided into two halves, with copies in the same one. Each
-    half is scored by the model of the other, and has its own band.
+    half is scored by the model of the other, and has its own band. A language that is too rare for
+    either is judged by the model or the band of all languages together.
 
     A null text is empty, and so fails the basic rules. Rows without a language form a language of
     their own. Repeated rows get the same verdict, other columns are ignored, and an empty table
@@ -195,20 +142,28 @@ def judge_quality(
     """
     texts = language_texts(docs, id_column, text_column, lang_column)
     if model is None:
-        model, texts = train_kneser_ney(_by_half(texts, other=False)), _by_half(texts, other=True)
+        texts, model = _cross_fitted(texts, rules)
     failed = (
         f"n_words < {rules.min_words} "
         f"OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     )
     measured = materialize(measure_texts(texts, model).withColumn("base_failed", F.expr(failed)))
-    bands = _bands(measured.where("NOT base_failed"), rules)
+    passing = measured.where("NOT base_failed")
+    is_own = f"language & ~{_HALF} != 0 AND n_texts >= {rules.min_band_texts}"
+    bands = _bands(passing, rules).where(is_own)
+    pooled = _bands(passing.withColumn("language", F.lit(0)), rules).first()
+    limits = {
+        side: F.expr(f"nvl({side}, {double_literal(pooled and pooled[side])})")
+        for side in ("low", "high")
+    }
     reason = f"""CASE
         WHEN base_failed THEN 'basic_rules'
         WHEN bits > high THEN 'high_perplexity'
         WHEN bits < low THEN 'low_perplexity'
         WHEN n_symbols > {rules.max_symbols_per_word!r}D * n_words THEN 'symbols'
     END"""
-    return salted_lookup(measured, bands, ["language"], spread_by="doc_id").selectExpr(
+    banded = salted_lookup(measured, bands, ["language"], spread_by="doc_id").withColumns(limits)
+    return banded.selectExpr(
         "doc_id",
         *COUNTS,
         "base_failed",

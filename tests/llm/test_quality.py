@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsieve.llm import jobs
-from starsieve.llm.quality.kneser_ney import COST_UNIT, train_kneser_ney
-from starsieve.llm.quality.perplexity import judge_quality, language_texts, measure_texts
+from starsieve.llm.quality import kneser_ney, scoring
+from starsieve.llm.quality.kneser_ney import COST_UNIT, HashArrays, train_kneser_ney
+from starsieve.llm.quality.perplexity import judge_quality, language_texts
+from starsieve.llm.quality.scoring import measure_texts
 from starsieve.workspace import local_frame
 from tests.llm.tables import by_id, document_frame, with_clashing_columns, words_of
 
@@ -70,7 +72,7 @@ def test_counts_match_brute_force(spark, texts, texts_dir):
     assert all(row.kept is False for row in found.values() if row.base_failed)
 
 
-def test_model_matches_the_textbook_whether_broadcast_or_joined(spark, texts):
+def test_model_matches_the_textbook_in_any_number_of_shards_and_blocks(spark, texts, monkeypatch):
     training = [text[:400] for text in texts[:30]]
     scored = [*training[:6], "unseen wörds 😀 here", "", None, training[1]]
     model = train_kneser_ney(language_texts(document_frame(spark, training)), order=4)
@@ -78,11 +80,14 @@ def test_model_matches_the_textbook_whether_broadcast_or_joined(spark, texts):
     plain += [PlainKneserNey([text for at, text in enumerate(training) if at % 5], 4)] * 4
     expected = [plain[at % 5].bits(text) for at, text in enumerate(scored)]
     table = language_texts(document_frame(spark, scored))
-    sent, joined = (by_id(measure_texts(table, model, limit)) for limit in (1 << 30, 0))
+    sent = by_id(measure_texts(table, model))
     assert [sent[at].bits for at in range(len(scored))] == pytest.approx(expected, abs=1e-4)
-    assert sent == joined
+    monkeypatch.setattr(kneser_ney, "SHARD_ENTRIES", 25)
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 500)
+    finer = train_kneser_ney(language_texts(document_frame(spark, training)), order=4)
+    assert finer.n_shards > 256 and by_id(measure_texts(table, finer)) == sent
 
-    arrays = model.load()
+    arrays = HashArrays.of(4, model.arrays.toArrow().to_batches())
     for context in (b"the", b"zzz", b"\xff\xff\xff"):
         costs = arrays.costs(sent[1].language, int.from_bytes(context) << 8 | np.arange(256))
         assert np.sum(2.0 ** (-costs * COST_UNIT)) == pytest.approx(1, abs=1e-4)
@@ -129,6 +134,19 @@ def test_bands_reject_partly_garbled_texts(spark, sample_dir, sample_docs):
     assert [found[at].reason for at, _, _ in planted] == ["high_perplexity"] * 6
 
 
+def test_rare_languages_are_judged_by_all_languages_together(spark, sample_docs):
+    random = Random(0)
+    english = [d["text"] for d in sample_docs if d["lang"] == "en" and 900 < d["n_chars"] < 3000]
+    sound = [text for text in english if not any(plain_counts(text)[2:4])][:2]
+    # Made up: random letters without a language and under one that nothing else has.
+    noise = [" ".join("".join(random.choices("abcdefghijk", k=6)) for _ in range(90)) for _ in "ab"]
+    planted = list(zip(range(-4, 0), [*noise, *sound], [None, "xx", None, "yy"]))
+    rows = [(d["doc_id"], d["text"], d["lang"]) for d in sample_docs if d["text"] not in sound]
+    docs = local_frame(spark, rows + planted, "doc_id long, text string, lang string")
+    found = by_id(judge_quality(docs))
+    assert [found[at].reason for at in range(-4, 0)] == ["high_perplexity"] * 2 + [None] * 2
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark, texts):
     docs = local_frame(spark, [(None, texts[0], None)] * 2, "doc_id long, text string, lang string")
     assert [row.kept for row in judge_quality(docs).collect()] == [True, True]
