@@ -292,8 +292,11 @@ def keep_known_languages(
     """Keep, unchanged, the rows that resemble a learned language about as its own texts do.
 
     That takes the thresholds of ``calibrate_languages``. Without them a text need only score more
-    than chance would, which tells scripts apart but not languages.
+    than chance would, which tells scripts apart but not languages. If no language was learned,
+    none can be told from another, and every text with a letter is kept.
     """
+    if not profiles.languages:
+        return docs.where(rf"{text_or_empty(text_column)} RLIKE r'\p{{L}}'")
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

@@ -27,8 +27,14 @@ _PIECES = "row long, block long, place long, start long, length long, offset lon
 
 
 def stored_order() -> list[Column]:
-    """Sort keys for the order in which rows lie in their files, or else in their partitions."""
-    return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    """Sort keys for the order in which rows lie in their files, or else in their partitions.
+
+    Part files go by their numbers, since their names sort wrongly beyond five digits.
+    """
+    name = F.input_file_name()
+    folder, part = (F.regexp_extract(name, r"(.*)/(?:part-(\d{1,18}))?", group) for group in (1, 2))
+    within = F.input_file_block_start(), F.monotonically_increasing_id()
+    return [folder, part.try_cast("long"), F.substring_index(name, "/", -1), *within]
 
 
 def _cut_block(block: pa.Table, window: int, costs: CutCosts) -> pa.Table:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starsieve.llm import jobs
 from starsieve.llm.dedup.embeddings import embedding_groups
 from starsieve.llm.dedup.projection_forest import ProjectionForest, separation_chance
 from starsieve.workspace import local_frame
@@ -51,6 +52,20 @@ def test_groups_match_brute_force_with_crowded_leaves(spark):
     assert_groups_match_brute_force(spark, rows, recall=0.999999, leaf_size=64, slice_size=100)
 
 
+def test_the_job_finds_planted_links_at_its_own_settings(spark, tmp_path):
+    random = np.random.default_rng(5)
+    lone = units(random.standard_normal((3000, 64)))
+    planted = [at_cosine(random, lone[:100], cosine) for cosine in (0.99, 0.93, 0.905, 0.895)]
+    rows = np.vstack([lone, *planted])
+    table = local_frame(spark, enumerate(rows.tolist()), VECTORS)
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    true_links = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    found = [
+        row.n_links for row in sorted(jobs.embedding_duplicates(spark, str(tmp_path)).collect())
+    ]
+    assert (found <= true_links).all() and sum(found) >= 0.99 * true_links.sum() > 600
+
+
 def test_leaves_of_several_blocks_lose_no_link(spark):
     random = np.random.default_rng(2)
     centre = units(random.standard_normal((1, 32)))

@@ -48,6 +48,29 @@ def test_period_is_the_same_when_spread_over_stretches(spark, monkeypatch):
     assert [(row.phase, row.stream) for row in period] == list(enumerate(plain_order(quotas)))
 
 
+def test_the_job_is_a_walk_through_the_slots(spark, sample_dir, sample_docs):
+    rows, sizes = jobs.source_mix(spark, sample_dir).collect(), Counter()
+    lengths = {doc["doc_id"]: len(doc["text"]) + 1 for doc in sample_docs}
+    for row in sorted(rows, key=lambda row: (row.block, row.offset)):
+        assert (row.block, row.offset) == divmod(sizes[row.source], mixing.BLOCK_CHARS)
+        sizes[row.source] += lengths.pop(row.doc_id)
+    weights = {row.source: Fraction(row.target_weight).limit_denominator(10**7) for row in rows}
+    assert not lengths and sum(weights.values()) == 1
+
+    done, slots, ends = Counter(), {}, []
+    while any((row.source, row.block) not in slots for row in rows):
+        released = [one for one in sorted(weights) if done[one] // weights[one] <= len(slots)]
+        source = min(released, key=lambda one: math.ceil((done[one] + 1) / weights[one]))
+        if done[source] * mixing.BLOCK_CHARS >= sizes[source]:
+            ends.append(len(slots))
+        slots[source, done[source]] = len(slots)
+        done[source] += 1
+    for row in rows:
+        assert row.selected == (slots[row.source, row.block] < ends[0])
+        assert row.slot == slots[row.source, row.block] or not row.selected
+        assert row.release <= row.slot < row.deadline
+
+
 def test_every_prefix_is_within_one_block_of_its_target(spark):
     weights = {"hot": 10, **{f"s{at}": 1 for at in range(7)}}
     docs = with_clashing_columns(one_block_each(spark, **dict.fromkeys(weights, 20) | {"hot": 400}))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from starsieve.llm import jobs
 from starsieve.llm.packing import tokens
 from starsieve.llm.packing.cuts import CutCosts, cheapest_cuts
-from starsieve.llm.packing.sequences import assemble_sequences, pack_sequences
+from starsieve.llm.packing.sequences import assemble_sequences, pack_sequences, stored_order
 from starsieve.workspace import local_frame
 from tests.llm.tables import ODD_TEXTS, document_frame, with_clashing_columns
 
@@ -120,3 +120,12 @@ def test_only_long_sentences_can_be_truncated():
     costs = CutCosts(sentence=1, truncation=9, long_sentence=4)
     places, prices = costs.candidates(np.array([0, 3, 16]), np.array([6]), window=8)
     assert dict(zip(places, prices)) == {0: 0, 3: 0, 6: 1, 10: 9, 14: 9, 16: 0}
+
+
+def test_stored_order_goes_by_the_numbers_of_part_files(spark, tmp_path):
+    for number in (7, 99999, 100000):
+        (tmp_path / f"part-{number:05}-c000.txt").write_text(f"{number} a\n{number} b\n")
+    keyed = spark.read.text(str(tmp_path)).select(*stored_order(), "value").collect()
+    assert [row.value for row in sorted(keyed)] == [
+        f"{n} {s}" for n in (7, 99999, 100000) for s in "ab"
+    ]
