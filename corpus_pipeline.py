@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of tables. All but the last return the columns that they were given.
+of tables. All but the last return the columns that they were given. Every stage reads whole texts
+of any length, is not misled by other columns, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -21,28 +22,48 @@ from starsieve.workspace import materialize, release
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or resemble none of the corpus's languages."""
+    """Drop the documents that have no letter or resemble none of the corpus's languages.
+
+    Null and empty texts go. A row with a null ``lang`` teaches nothing but is judged like any
+    other; if no row has a language, all texts with a letter stay. Repeated rows share their fate,
+    and a tie between languages goes to the first by name.
+    """
     return keep_known_languages(docs, calibrate_languages(docs, learn_languages(docs)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of close SimHash fingerprints."""
+    """Keep the first document of each group of close SimHash fingerprints.
+
+    The first is the one with the smallest id, and of repeated rows one stays. Null and empty texts
+    have the fingerprint zero, and so are one group. A row without an id is kept.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by placeholders, and keep ``n_chars`` true to the text."""
+    """Replace personal data and secrets by placeholders, and keep ``n_chars`` true to the text.
+
+    Every row stays and is handled alone, repeated ones too. A null or empty text is left as it is,
+    and spans that overlap are replaced together.
+    """
     redacted = redact_personal_data(docs, fit_detector(practice_documents(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at evened-out weights, leaving out what the large ones have over."""
+    """Interleave the sources at evened-out weights, leaving out what the large ones have over.
+
+    A null source is a source like any other, and a null text is empty. Repeated rows are all
+    placed, and equal deadlines go to the source that sorts first.
+    """
     return mixed_documents(schedule_sources(docs, tempered_weights(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents, in the order in which the mix stored them, into pieces of sequences."""
+    """Pack the documents, in the order in which the mix stored them, into pieces of sequences.
+
+    A null or empty text is its end mark alone. Repeated rows and rows without an id are all packed.
+    """
     pieces = pack_sequences(docs, default_tokenizer(), END_OF_DOCUMENT, order_by=stored_order())
     return with_checksums(pieces)
 
