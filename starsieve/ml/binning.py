@@ -72,20 +72,21 @@ def learn_binnings(
     columns = [*features, "label"]
     inner = {split.inner_fold_column for split in splits if split.inner_fold != NO_FOLD}
     cells = finite_cells(rows, ["fold", *sorted(inner)], columns)
-    below, above = quantiles.cut_points(n_bins - 2)
+    below, above = quantiles.cut_conditions(n_bins - 2)
     summaries = (
         quantiles.ranked_values(cells, ["column_no"], [split.condition for split in splits])
+        .where(f"{quantiles.IS_MIDDLE_OR_END} OR {below} OR {above}")
         .groupBy("subset", "column_no")
         .agg(
-            F.sum("n").alias("n_values"),
+            F.max("total").alias("n_values"),
             F.expr("sum(IF(value = 1, n, 0)) AS n_ones"),
             F.min("value").alias("lowest"),
             F.max("value").alias("highest"),
             F.expr(quantiles.LOWER_MIDDLE).alias("lower_middle"),
             F.expr(quantiles.UPPER_MIDDLE).alias("upper_middle"),
             quantiles.median().alias("median"),
-            below.alias("below"),
-            above.alias("above"),
+            F.expr(f"collect_list(value) FILTER (WHERE {below}) AS below"),
+            F.expr(f"collect_list(value) FILTER (WHERE {above}) AS above"),
         )
     )
     found: list[dict[str, dict]] = [{} for _ in splits]

@@ -11,6 +11,7 @@ from starsieve.functions.numbers import midpoint
 from starsieve.operators.ordering import SLAB, cumulative_counts, value_slabs
 
 _IN_THE_MIDDLE = "2 * upto >= total AND 2 * (upto - n) <= total"
+IS_MIDDLE_OR_END = f"upto IN (n, total) OR {_IN_THE_MIDDLE}"
 LOWER_MIDDLE = f"min(value) FILTER (WHERE {_IN_THE_MIDDLE})"
 UPPER_MIDDLE = f"max(value) FILTER (WHERE {_IN_THE_MIDDLE})"
 
@@ -85,18 +86,15 @@ def median() -> Column:
     return F.expr(midpoint(LOWER_MIDDLE, UPPER_MIDDLE))
 
 
-def cut_points(parts: int) -> tuple[Column, Column]:
-    """Aggregate ``ranked_values`` into fewer than ``parts`` cuts that give parts of equal count.
+def cut_conditions(parts: int) -> tuple[str, str]:
+    """SQL for the ``ranked_values`` to cut just below, and just above, for parts of equal count.
 
-    A cut that falls among equal values moves to their nearer end. The two results are the values
-    to cut just below and the values to cut just above.
+    A cut that falls among equal values moves to their nearer end, so there are fewer than
+    ``parts``.
     """
 
     def part_of(doubled_rank: str) -> str:
         return f"(({doubled_rank}) * {parts}) DIV (2 * total)"
 
     start, middle, end = part_of("2 * (upto - n)"), part_of("2 * upto - n"), part_of("2 * upto")
-    return (
-        F.expr(f"collect_list(value) FILTER (WHERE upto > n AND {start} < {middle})"),
-        F.expr(f"collect_list(value) FILTER (WHERE upto < total AND {middle} < {end})"),
-    )
+    return f"upto > n AND {start} < {middle}", f"upto < total AND {middle} < {end}"

@@ -246,4 +246,4 @@ def test_the_estimator_is_saved_unfitted_and_tuned_on_a_grid(spark, tmp_path, re
     ).fit(rows)
     stumps, trees = tuned.validationMetrics
     assert stumps < 0.9 and trees == pytest.approx(1) and tuned.bestModel.model.trees.depth == 2
-    assert len(requests_made) == 5
+    assert list(map(len, requests_made[:5])) == [2, 2, 1, 1, 1]
