@@ -6,15 +6,13 @@ output folder, where a live stream can carry on.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.operators.unify import chosen_columns, map_catalogs
 from starsieve.plans.catalogs import read_catalog_inputs
 from starsieve.sources.model_table import read_models, read_served_names
 from starsieve.sources.settings import read_column_map, read_label_terms
-from starsieve.sources.tables import read_table
+from starsieve.sources.tables import CATALOG_TABLES, read_table
 from starsieve.streaming.backfill import backfill
 from starsieve.streaming.job import StreamingJob
 from starsieve.streaming.monitors import FormGateCounts, RequestTraffic, RunMetrics
@@ -85,7 +83,14 @@ def stream_unify_catalogs(
     """Build the unified table from streams of catalog rows; it ends equal to the batch result."""
     job = CatalogUnifier(spark, output_folder(spark, output_dir, "stream_unify_catalogs"))
     catalogs, column_map, terms = read_catalog_inputs(spark, data_dir)
+
+    def combine(streams: dict[str, DataFrame]) -> DataFrame:
+        by_mission = {mission: streams[table] for mission, table in CATALOG_TABLES.items()}
+        return map_catalogs(by_mission, column_map, terms)
+
     # Only the chosen columns are delivered; they are a fifth of the catalogs.
-    narrow = {name: chosen_columns(rows, name, column_map) for name, rows in catalogs.items()}
-    combine = partial(map_catalogs, column_map=column_map, terms=terms)
+    narrow = {
+        CATALOG_TABLES[mission]: chosen_columns(rows, mission, column_map)
+        for mission, rows in catalogs.items()
+    }
     return backfill(job, data_dir, narrow, ["row_no"], combine=combine)
