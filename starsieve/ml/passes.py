@@ -29,7 +29,7 @@ from starsieve.workspace import shared_root, ship_package
 T = TypeVar("T")
 
 # A table with fewer partitions than there are cores is spread, down to this many rows in each.
-MIN_PARTITION_ROWS = 256
+MIN_PARTITION_ROWS = 1000
 
 # A pass gives a task several partitions, if it would else have fewer pairs of a row and a tree.
 MIN_TASK_PAIRS = 50_000
@@ -211,7 +211,7 @@ class Passes:
             tasks = min(n_totals, self._context.defaultParallelism)
             parts = parts.reduceByKey(operator.add, tasks, partitionFunc=sum).map(search)
             found = parts.collect()
-        parts.cleanShuffleDependencies()
+            parts.cleanShuffleDependencies()
         answers: dict[int, dict[int, Any]] = {fit_no: {} for fit_no in requests}
         for fit_no, key, answer in found:
             answers[fit_no][key] = answer
