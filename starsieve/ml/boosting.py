@@ -24,8 +24,10 @@ from starsieve.ml.journal import Entry
 from starsieve.ml.model import Model, gather
 from starsieve.ml.passes import Fit, Passes, Request
 
-# Margins are stored after this many rounds; in between, each pass adds the newest trees again.
+# Until margins are stored, each pass adds the newest trees again. That goes on for at most this many
+# rounds, and beyond two only while it costs a task fewer than this many pairs of a row and a tree.
 ROUNDS_PER_STORE = 8
+_REPEATED_PAIRS = 1 << 21
 
 # Trees are applied in groups of about this many tree-row pairs, which fit the processor's cache.
 _PAIRS_AT_ONCE = 1 << 17
@@ -286,6 +288,7 @@ class Booster(Ensemble):
                 own_router = router and _Router(*(field[own] for field in router))
                 yield _Team(own, model_nos[own], losses[own], shares[own], own_router, seed)
 
+        affordable = 2 + _REPEATED_PAIRS // (passes.task_rows * len(views))
         starts = np.array([loss.start for loss in losses])
         trees, step, patience = None, partial(_started, starts, list(map(settle, log))), 0
         while len(log) < self.n_rounds and not all(loss.is_done for loss in losses):
@@ -293,7 +296,7 @@ class Booster(Ensemble):
             measure, search = partial(_surveyed, teams), partial(self._search, lookups, teams)
             found = yield Request(measure, search, len(teams), len(views), step, patience)
             sums, *grown = map(np.concatenate, zip(*map(found.get, range(len(teams))), strict=True))
-            step, patience = None, ROUNDS_PER_STORE - 1
+            step, patience = None, min(ROUNDS_PER_STORE, affordable) - 1
             if trees:
                 log.append({**trees._asdict(), "sums": sums})
                 step = partial(_moved, [settle(log[-1])])

@@ -29,7 +29,7 @@ from starsieve.workspace import shared_root, ship_package
 T = TypeVar("T")
 
 # A table with fewer partitions than there are cores is spread, down to this many rows in each.
-MIN_PARTITION_ROWS = 1000
+MIN_PARTITION_ROWS = 700
 
 # A pass gives a task several partitions, if it would else have fewer pairs of a row and a tree.
 MIN_TASK_PAIRS = 50_000
