@@ -24,8 +24,8 @@ from starsieve.ml.journal import Entry
 from starsieve.ml.model import Model, gather
 from starsieve.ml.passes import Fit, Passes, Request
 
-# Until margins are stored, each pass adds the newest trees again. That goes on for at most this many
-# rounds, and beyond two only while it costs a task fewer than this many pairs of a row and a tree.
+# Until margins are stored, each pass adds the newest trees again. That goes on for at most so many
+# rounds, and beyond two only while it costs a task fewer than so many pairs of a row and a tree.
 ROUNDS_PER_STORE = 8
 _REPEATED_PAIRS = 1 << 21
 
