@@ -25,7 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.text import quoted
-from starsieve.llm.arrays import factorize, list_values, owners_of, scramble, text_chunks
+from starsieve.llm.arrays import (
+    factorize,
+    list_values,
+    owners_of,
+    release_memory,
+    scramble,
+    text_chunks,
+)
 from starsieve.llm.expressions import text_or_empty
 from starsieve.workspace import collect_bounded, ship_package
 
@@ -156,6 +163,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar,
     for batch in batches:
         for language in batch["lang"].unique():
             yield language, batch.filter(pc.equal(batch["lang"], language))
+            release_memory()
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,6 +311,8 @@ def keep_known_languages(
     @F.arrow_udf("boolean")
     def known(texts: pa.Array) -> pa.Array:
         chunks = text_chunks(texts, _CHUNK_BYTES, _CHUNK_TEXTS)
-        return pa.concat_arrays([shared.value.knows(chunk) for chunk in chunks])
+        verdicts = pa.concat_arrays([shared.value.knows(chunk) for chunk in chunks])
+        release_memory()
+        return verdicts
 
     return docs.where(known.asNondeterministic()(F.expr(text_or_empty(text_column))))

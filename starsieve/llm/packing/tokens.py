@@ -18,6 +18,7 @@ from starsieve.llm.arrays import (
     list_lengths,
     list_values,
     offsets_of,
+    release_memory,
     split_words,
     text_chunks,
     to_lists,
@@ -136,6 +137,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                 ids, ends = encoder.encode(texts, end_id)
                 rows, rest = rest.slice(0, len(texts)), rest.slice(len(texts))
                 yield rows.append_column("token_bytes", ids).append_column("sentence_ends", ends)
+                release_memory()
 
     others = docs.drop("text").schema.toDDL()
     return docs.mapInArrow(encode, f"{others}, token_bytes binary, sentence_ends array<int>")
