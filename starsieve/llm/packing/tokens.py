@@ -31,6 +31,11 @@ _ID_LISTS = pa.list_(pa.uint32())
 _SENTENCE_END = r"""[.!?…。！？]["')\]»”’]*$"""
 _CHUNK_BYTES = 4 << 20
 _WORDS_AT_ONCE = 4096
+_WORDS_PER_LINE = 128
+_SEPARATOR = "^"
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
+_STEM_PROBE = ["Ends.", "THE,", "Café;", "a:", "Über!", "isn?", "Word"]
 _REMEMBERED_BYTES = 48 << 20
 _SPACING_PROBE = " It's 12 o'clock,  café\tends.\n\nA b ! ? "
 
@@ -42,19 +47,41 @@ def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
 
 
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts per word: the letters of a plain one in lower case, and its closing mark if any.
+
+    Any other word is its own first part.
+    """
+    plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words)
+    shortened = pc.less(pc.binary_length(stems), pc.binary_length(words))
+    marks = pc.if_else(shortened, pc.utf8_slice_codeunits(words, -1), "")
+    return pa.concat_arrays([stems, marks]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+
+
 class Encoder:
-    """A tokenizer that, if it drops white space, is asked only once about each recent word."""
+    """A tokenizer that, if it drops white space, is asked only once about each recent word.
+
+    If it also ignores case and parts closing marks from letters, "Word," is known from "word".
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
-        whole, by_word = (
-            joined_bytes(self._ask(pa.array(texts)))[0]
-            for texts in ([_SPACING_PROBE], _SPACING_PROBE.split())
+        self._drops_spacing = self._agree([_SPACING_PROBE], pa.array(_SPACING_PROBE.split()))
+        self._shares_stems = self._agree(_STEM_PROBE, _stems_and_marks(pa.array(_STEM_PROBE)))
+        # An added token could claim a word in one spelling only, or together with its mark.
+        self._shares_stems &= not any(
+            token.content.rstrip(_MARKS).isalpha()
+            for token in self._tokenizer.get_added_tokens_decoder().values()
         )
-        self._drops_spacing = np.array_equal(whole, by_word)
+        self._separator_ids = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+
+    def _agree(self, texts: list[str], parts: pa.Array) -> bool:
+        whole, by_part = (joined_bytes(self._ask(one))[0] for one in (pa.array(texts), parts))
+        return np.array_equal(whole, by_part)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[pa.Array, pa.Array]:
         """Per text: its ids and ``end_id`` as bytes, and where sentences end within those ids."""
@@ -82,12 +109,19 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same as ``_encode_texts``, put together from the ids of the distinct words."""
         words, owners = split_words(texts.cast(pa.string()))
-        content, offsets = joined_bytes(self._recall(words.dictionary).take(words.indices))
+        content, offsets = joined_bytes(self._ids_of(words.dictionary).take(words.indices))
         offsets = offsets // ID_BYTES
         closing = pc.match_substring_regex(words.dictionary, _SENTENCE_END).take(words.indices)
         first_words = np.searchsorted(owners, np.arange(len(texts) + 1))
         return content.view("<u4"), offsets[first_words], offsets[np.flatnonzero(closing) + 1]
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if not self._shares_stems:
+            return self._recall(words)
+        parts = _stems_and_marks(words).dictionary_encode()
+        content, offsets = joined_bytes(self._recall(parts.dictionary).take(parts.indices))
+        return _as_binary(content.view("<u4"), np.diff(offsets[::2]) // ID_BYTES)
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Those used least recently are forgotten to make room."""
         places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
@@ -95,7 +129,8 @@ class Encoder:
         sources[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = sources < 0
         sources[new] = len(self._words) + np.arange(new.sum())
-        ids = pa.concat_arrays([self._word_ids, self._ask(words.filter(new))]).take(sources)
+        asked = self._ask_in_lines(words.filter(new))
+        ids = pa.concat_arrays([self._word_ids, *asked]).take(sources)
         known = pa.concat_arrays([words, self._words.filter(places < 0)])
         known_ids = pa.concat_arrays([ids, self._word_ids.filter(places < 0)])
         used = joined_bytes(known)[1] + joined_bytes(known_ids)[1]
@@ -103,6 +138,24 @@ class Encoder:
         self._words, self._word_ids = known[:room], known_ids[:room]
         return ids
 
+    def _ask_in_lines(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Like ``_ask``, with a call's fixed cost shared by a line of words between separators.
+
+        A line whose own words hold the separator's id is asked word by word.
+        """
+        spelled, joint = words.to_numpy(zero_copy_only=False), f" {_SEPARATOR} "
+        for start in range(0, len(words), _WORDS_PER_LINE):
+            line = spelled[start : start + _WORDS_PER_LINE]
+            if len(self._separator_ids) == 1:
+                text = joint.join(line) + joint
+                [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+                ids = np.array(encoding.ids, np.uint32)
+                is_end = ids == self._separator_ids[0]
+                if len(ends := np.flatnonzero(is_end)) == len(line):
+                    yield _as_binary(ids[~is_end], np.diff(ends, prepend=-1) - 1)
+                    continue
+            yield self._ask(words.slice(start, len(line)))
+
     def _ask(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _ID_LISTS)]
         for start in range(0, len(texts), _WORDS_AT_ONCE):

@@ -99,6 +99,26 @@ def test_encoder_agrees_with_the_tokenizer_while_forgetting_words(texts, name, m
     assert ends.to_pylist() == [[3, 6], [], []]
 
 
+@pytest.fixture(scope="module")
+def tokenizer_and_encoder():
+    tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
+    return tokenizer, tokens.Encoder(tokenizer.to_str())
+
+
+# Made-up fragments around which case, closing marks and the separator of words could matter.
+FRAGMENTS = [*"aJÉéßİΣ.,;:!?^'7 \n\u00a0\u030c", "The", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+def test_shared_stems_and_lines_of_words_change_no_id(tokenizer_and_encoder, batch):
+    tokenizer, encoder = tokenizer_and_encoder
+    ids, _ = encoder.encode(pa.array(batch), 2)
+    assert list(map(unpacked, ids.to_pylist())) == [
+        [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in batch
+    ]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=9))
 def test_cuts_are_the_cheapest_possible(steps):
