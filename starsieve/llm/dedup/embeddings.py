@@ -1,18 +1,20 @@
 """Groups of near-duplicate vectors, by cosine within the leaves of a ``ProjectionForest``.
 
-Vectors are shuffled to the forest's forks, and a task searches all leaves below one. No pair ever
-leaves a task. A link is counted in the first leaf that its two vectors share, and a task returns
-only a count and a local root per vector. Two things keep large groups of copies affordable without
-losing a link. Vectors within half the linking angle of a common centre form a *clique*: they are
-all linked by the triangle inequality, so they are counted and not compared. And a crowded fork is
-cut into slices that are searched two at a time.
+Compact codes of the vectors are shuffled to the forest's forks, and a task searches all leaves
+below one. Exact vectors follow only where codes cannot decide. Both travel in waves, each of which
+frees its shuffle files, so the disk in use does not grow with the number of trees.
+
+No pair ever leaves a task, which returns only a count and a local root per vector. Two things keep
+large groups of copies affordable without losing a link. Vectors within half the linking angle of a
+common centre form a *clique*: they are all linked by the triangle inequality, so they are counted
+and not compared. And a crowded fork is cut into slices that are searched two at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import combinations_with_replacement, product
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,43 +22,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.text import quoted
-from starsieve.llm.arrays import list_lengths, list_values, to_lists
-from starsieve.llm.dedup.components import connected_components, unite
+from starsieve.llm.arrays import to_lists
+from starsieve.llm.dedup.components import connected_components
+from starsieve.llm.dedup.leaf_search import NO_CLIQUE, search_codes, search_exactly
 from starsieve.llm.dedup.projection_forest import ProjectionForest
+from starsieve.llm.dedup.vector_codes import distance_at, encode_vectors, units_by_length
 from starsieve.llm.frames import bounded_sample
 from starsieve.workspace import broadcast_if_small, materialize, release, ship_package
 
 _USABLE = """vec_id IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-_NO_CLIQUE = -1
 _MIN_SAMPLED_CLIQUE = 8
-_ROUNDING_MARGIN = 1e-9
-_LEAVES_AT_ONCE = 1024
-_BLOCK_VECTORS = 1024
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long vectors as rows, each scaled by a power of two so that no square overflows."""
-    rows = list_values(vectors).astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-
-
-def _units(rows: np.ndarray) -> np.ndarray:
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, the places of its vectors and their unit vectors."""
-    lengths = list_lengths(vectors)
-    for length in np.unique(lengths):
-        places = np.flatnonzero(lengths == length)
-        yield places, _units(_matrix(vectors.take(places)))
+# An exact vector is shuffled twice, so a wave of them then takes as much disk as the table.
+_EXACT_WAVES_PER_COPY = 2
+_TILE = ("fork", "low", "high")
+_LINKS = "vec_id long, root long, n_links long"
+_FINDINGS = f"""{_LINKS}, undecided boolean, slack float, clique long,
+    fork long, slice long, low long, high long"""
 
 
 def _clique_centres(sample: pa.Array, threshold: float) -> list[np.ndarray]:
     """The mean directions of the groups that are large enough to show in a sample."""
     centres = []
-    for _, units in _units_by_length(sample):
+    for _, units in units_by_length(sample):
         free = np.ones(len(units), bool)
         for place, unit in enumerate(units):
             if not free[place]:
@@ -69,50 +57,62 @@ def _clique_centres(sample: pa.Array, threshold: float) -> list[np.ndarray]:
     return centres
 
 
-def _route(
-    vectors: DataFrame, forest: ProjectionForest, centres: list[np.ndarray], threshold: float
-) -> DataFrame:
-    """Add each vector's ``clique`` and the ``forks`` that it reaches in all trunks."""
-    within = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+def _with_cliques(coded: DataFrame, centres: list[np.ndarray], threshold: float) -> DataFrame:
+    """Add each vector's ``clique``: the first centre to which its code proves it close enough."""
+    radius = distance_at(math.cos(math.acos(threshold) / 2))
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cliques, rows, forks = np.full(len(batch), _NO_CLIQUE), [], []
-            for places, units in _units_by_length(batch["vector"]):
+            cliques = np.full(len(batch), NO_CLIQUE)
+            room = radius - batch["slack"].to_numpy().astype(np.float64)
+            least = np.where(room > 0, 1 - room**2 / 2, np.inf)
+            for places, units in units_by_length(batch["code"]):
                 for number, centre in reversed(list(enumerate(centres))):
                     if len(centre) == units.shape[1]:
-                        cliques[places[units @ centre >= within]] = number
-                routed, reached = forest.forks(units)
-                rows.append(places[routed])
-                forks.append(reached)
-            rows, forks = np.concatenate(rows), np.concatenate(forks)
-            lists = to_lists(forks[np.argsort(rows, kind="stable")], np.bincount(rows))
-            yield batch.append_column("clique", pa.array(cliques)).append_column("forks", lists)
+                        cliques[places[units @ centre >= least[places]]] = number
+            yield batch.append_column("clique", pa.array(cliques))
 
-    return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, clique long, forks array<long>")
+    return coded.mapInArrow(assign, f"{coded.schema.toDDL()}, clique long")
 
 
-def _tiles(routed: DataFrame, slice_size: int) -> DataFrame:
-    """One row per vector, ``fork`` and pair of slices, ``low`` and ``high``, that it is part of.
+def _members(coded: DataFrame, forest: ProjectionForest, trunks: slice) -> DataFrame:
+    """One row per vector and ``fork`` that it reaches in these trunks."""
 
-    A fork's largest clique gets slices of its own, which are not paired with each other.
-    """
-    members = routed.withColumn("fork", F.explode("forks")).drop("forks")
-    crowded = materialize(
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for places, units in units_by_length(batch["code"]):
+                rows, forks = forest.forks(units, trunks)
+                lists = to_lists(forks[np.argsort(rows, kind="stable")], np.bincount(rows))
+                yield batch.take(places).append_column("fork", lists)
+
+    routed = coded.mapInArrow(route, f"{coded.schema.toDDL()}, fork array<long>")
+    return routed.withColumn("fork", F.explode("fork"))
+
+
+def _crowded_forks(members: DataFrame, slice_size: int) -> DataFrame:
+    """The forks of more than one slice. The largest clique of each gets slices of its own."""
+    return (
         members.groupBy("fork", "clique")
-        .agg(F.expr("count(*) AS size"), F.expr(f"count_if(clique != {_NO_CLIQUE}) AS bound"))
+        .agg(F.expr("count(*) AS size"), F.expr(f"count_if(clique != {NO_CLIQUE}) AS bound"))
         .groupBy("fork")
         .agg(F.expr("sum(size) AS size"), F.expr("max(struct(bound, clique)) AS main"))
         .where(f"size > {slice_size}")
         .selectExpr(
             "fork",
-            f"nullif(main.clique, {_NO_CLIQUE}) AS main_clique",
+            f"nullif(main.clique, {NO_CLIQUE}) AS main_clique",
             f"ceil(main.bound / {slice_size}) AS main_slices",
             f"greatest(ceil((size - main.bound) / {slice_size}), 1) AS other_slices",
         )
     )
+
+
+def _tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One row per member of a fork and pair of slices, ``low`` and ``high``, that it is part of.
+
+    The slices of a fork's largest clique are not paired with each other.
+    """
     return (
-        members.join(broadcast_if_small(crowded), "fork", "left")
+        members.join(crowded, "fork", "left")
         .fillna({"main_slices": 0, "other_slices": 1})
         .selectExpr(
             "*",
@@ -130,80 +130,41 @@ def _tiles(routed: DataFrame, slice_size: int) -> DataFrame:
     )
 
 
-def _met_before(
-    forest: ProjectionForest, leaf: int, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """For each pair of a ``left`` and a ``right`` vector, whether both reach a lower leaf too.
+def _one_after_another(waves: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all waves. Each is stored, and its shuffle files freed, before the next runs."""
+    stored = []
+    for wave in waves:
+        stored.append(wave.checkpoint())
+        wave.rdd.cleanShuffleDependencies(blocking=True)
+    return reduce(DataFrame.unionByName, stored)
+
+
+def _exact_links(
+    undecided: DataFrame, usable: DataFrame, waves: int, forest: ProjectionForest, threshold: float
+) -> DataFrame:
+    """Fetch the vectors of the tiles' undecided members, and settle their open pairs."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        return search_exactly(tile, forest, threshold)
+
+    def wave(number: int) -> DataFrame:
+        members = undecided.where(F.pmod(F.xxhash64(*_TILE), F.lit(waves)) == number)
+        ids = broadcast_if_small(members.select("vec_id").distinct())
+        tiles = members.join(_one_per_id(usable.join(ids, "vec_id", "left_semi")), "vec_id")
+        return tiles.groupBy(*_TILE).applyInArrow(search, _LINKS)
+
+    return _one_after_another(map(wave, range(waves)))
 
-    Routing these few vectors again is cheaper than shuffling every vector's list of leaves.
-    """
-    rows, reached = forest.route(_units(np.vstack([left, right])))
-    names, columns = np.unique(reached[reached < leaf], return_inverse=True)
-    rows = rows[reached < leaf]
-    met = np.zeros((len(left), len(right)), bool)
-    for start in range(0, len(names), _LEAVES_AT_ONCE):
-        chosen = (columns >= start) & (columns < start + _LEAVES_AT_ONCE)
-        member = np.zeros((len(left) + len(right), min(_LEAVES_AT_ONCE, len(names))), np.float32)
-        member[rows[chosen], columns[chosen] - start] = 1
-        met |= member[: len(left)] @ member[len(left) :].T > 0
-    return met
-
-
-def _blocks(members: np.ndarray, cliques: np.ndarray) -> list[np.ndarray]:
-    """Cut the members of a leaf into blocks, with their largest clique in blocks of its own."""
-    own = cliques[members]
-    is_main = own == np.bincount(own[own != _NO_CLIQUE], minlength=1).argmax()
-    return [
-        part[start : start + _BLOCK_VECTORS]
-        for part in (members[is_main], members[~is_main])
-        for start in range(0, len(part), _BLOCK_VECTORS)
-    ]
-
-
-def _comparisons(
-    tile: pa.Table, rows: np.ndarray, forest: ProjectionForest
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each leaf below a tile's fork, with every pair of its blocks that is not within a clique."""
-    fork, low, high = (tile[name][0].as_py() for name in ("fork", "low", "high"))
-    cliques, slices = tile["clique"].to_numpy(), tile["slice"].to_numpy()
-    places, reached = forest.leaves_below(fork, _units(rows))
-    order = np.argsort(reached)
-    leaves, starts = np.unique(reached[order], return_index=True)
-    for leaf, members in zip(leaves, np.split(places[order], starts[1:]), strict=True):
-        lows = _blocks(members[slices[members] == low], cliques)
-        if low == high:
-            pairs = combinations_with_replacement(lows, 2)
-        else:
-            pairs = product(lows, _blocks(members[slices[members] == high], cliques))
-        for left, right in pairs:
-            both = cliques[np.concatenate([left, right])]
-            if not both.min() == both.max() != _NO_CLIQUE:
-                yield leaf, left, right
-
-
-def _verify(tile: pa.Table, forest: ProjectionForest, threshold: float) -> pa.Table:
-    """Per vector with links that first show in this tile: their number, and its local root."""
-    # Sorted so that a root is the smallest id, and links point away from the many to the few.
-    tile = tile.sort_by("vec_id")
-    ids, cliques = tile["vec_id"].to_numpy(), tile["clique"].to_numpy()
-    rows = _matrix(tile["vector"])
-    squares = np.einsum("ij,ij->i", rows, rows)
-    counts, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for leaf, left, right in _comparisons(tile, rows, forest):
-        norms = np.sqrt(np.outer(squares[left], squares[right]))
-        linked = rows[left] @ rows[right].T / norms >= threshold
-        linked &= (cliques[left, None] != cliques[right]) | (cliques[right] == _NO_CLIQUE)
-        if left is right:
-            linked = np.triu(linked, 1)
-        if not linked.any():
-            continue
-        has_left, has_right = linked.any(axis=1), linked.any(axis=0)
-        left, right, linked = left[has_left], right[has_right], linked[has_left][:, has_right]
-        first, second = np.nonzero(linked & ~_met_before(forest, leaf, rows[left], rows[right]))
-        first, second = left[first], right[second]
-        counts += np.bincount(np.concatenate([first, second]), minlength=len(ids))
-        roots = unite(roots, first, second)
-    return pa.table({"node": ids, "root": ids[roots], "n_links": counts}).filter(counts > 0)
+
+def _one_per_id(usable: DataFrame) -> DataFrame:
+    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
+def _clique_links(coded: DataFrame) -> DataFrame:
+    bound = coded.where(f"clique != {NO_CLIQUE}").select("vec_id", "clique")
+    # There are fewer cliques than sampled vectors.
+    sizes = bound.groupBy("clique").agg(F.expr("min(vec_id) root"), F.expr("count(*) - 1 n_links"))
+    return bound.join(F.broadcast(sizes), "clique").drop("clique")
 
 
 def embedding_groups(
@@ -214,6 +175,7 @@ def embedding_groups(
     spill: float = 0.1,
     slice_size: int = 16_384,
     centre_sample: int = 4096,
+    wave_copies: float = 5,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -224,7 +186,8 @@ def embedding_groups(
     table so that a pair right at the threshold is found with the chance ``recall``; closer pairs
     are found more surely. ``spill`` is the overlap of a split, in standard deviations. Cliques are
     sought among ``centre_sample`` vectors; all other groups are compared. A task holds at most two
-    slices of about ``slice_size`` vectors, which has no effect on the result.
+    slices of about ``slice_size`` vectors, and a wave shuffles as many trunks as make
+    ``wave_copies`` copies of a code, or one trunk. Neither has an effect on the result.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     nor do vectors of different lengths. A row without an id has no component and is kept. Rows that
@@ -237,27 +200,32 @@ def embedding_groups(
     named = vectors.selectExpr(
         f"bigint({quoted(id_column)}) AS vec_id", f"{quoted(vector_column)} AS vector"
     )
-    usable = materialize(
-        named.where(_USABLE).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    usable = named.where(_USABLE)
+    plain = materialize(encode_vectors(_one_per_id(usable)))
+    count = plain.count()
+    forest = ProjectionForest.sized_for(count, threshold, recall, leaf_size, spill, seed)
+    sample = bounded_sample(plain, "vec_id", centre_sample).toArrow()["code"]
+    coded = materialize(_with_cliques(plain, _clique_centres(sample, threshold), threshold))
+    release(plain)
+    crowded = materialize(_crowded_forks(_members(coded, forest, slice(None)), slice_size))
+    slicing = broadcast_if_small(crowded)
+
+    def search(tile: pa.Table) -> pa.Table:
+        return search_codes(tile, forest, threshold)
+
+    found = _one_after_another(
+        _tiles(_members(coded, forest, trunks), slicing)
+        .groupBy(*_TILE)
+        .applyInArrow(search, _FINDINGS)
+        for trunks in forest.waves(wave_copies)
     )
-    forest = ProjectionForest.sized_for(usable.count(), threshold, recall, leaf_size, spill, seed)
-    sample = bounded_sample(usable, "vec_id", centre_sample).toArrow()["vector"]
-    routed = materialize(_route(usable, forest, _clique_centres(sample, threshold), threshold))
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, forest, threshold)
-
-    compared = (
-        _tiles(routed, slice_size)
-        .groupBy("fork", "low", "high")
-        .applyInArrow(verify, "node long, root long, n_links long")
-    )
-    bound = routed.where(f"clique != {_NO_CLIQUE}").selectExpr("vec_id AS node", "clique")
-    # There are fewer cliques than sampled vectors.
-    cliques = bound.groupBy("clique").agg(F.expr("min(node) root"), F.expr("count(*) - 1 n_links"))
-    counted = bound.join(F.broadcast(cliques), "clique").drop("clique")
-    links = materialize(compared.unionByName(counted))
-    release(usable, routed)
+    parts = [found.where("n_links > 0").select("vec_id", "root", "n_links"), _clique_links(coded)]
+    undecided = found.where("undecided").drop("undecided", "root", "n_links")
+    if n_undecided := undecided.count():
+        waves = math.ceil(_EXACT_WAVES_PER_COPY * n_undecided / count)
+        parts.append(_exact_links(undecided, usable, waves, forest, threshold))
+    links = materialize(reduce(DataFrame.unionByName, parts).withColumnRenamed("vec_id", "node"))
+    release(coded, crowded)
     return (
         named.selectExpr("vec_id AS node")
         .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")

@@ -100,6 +100,12 @@ class ProjectionForest:
         trunks = max(math.log(1 - recall, max(1 - found, 1e-12)), _MIN_TREES / crowns)
         return cls(math.ceil(trunks), trunk_depth, crowns, crown_depth, spill, seed)
 
+    def waves(self, copies: float) -> list[slice]:
+        """The trunks in groups within which a vector reaches at most about so many forks."""
+        per_trunk = (1 + math.erf(self.spill / math.sqrt(2))) ** self.trunk_depth
+        size = max(int(copies / per_trunk), 1)
+        return [slice(first, first + size) for first in range(0, self.trunks, size)]
+
     def _projections(self, units: np.ndarray) -> Iterator[np.ndarray]:
         directions, _ = _random_choices(self.seed, units.shape[1], self.trunks)
         for start in range(0, len(units), _ROWS_AT_ONCE):
@@ -114,8 +120,8 @@ class ProjectionForest:
             nodes = scramble(np.concatenate([nodes[low], ~nodes[high]]))
         return rows, nodes
 
-    def _through_trunks(self, projections: np.ndarray, width: int) -> Routes:
-        _, roots = _random_choices(self.seed, width, self.trunks)
+    def _through_trunks(self, projections: np.ndarray, width: int, trunks: slice) -> Routes:
+        roots = _random_choices(self.seed, width, self.trunks)[1][trunks]
         return self._descend(projections, _from_each(len(projections), roots), self.trunk_depth)
 
     def _through_crowns(self, projections: np.ndarray, routes: Routes) -> Routes:
@@ -123,10 +129,10 @@ class ProjectionForest:
         tops = scramble(forks[:, None] + np.arange(self.crowns, dtype=np.uint64)).ravel()
         return self._descend(projections, (rows.repeat(self.crowns), tops), self.crown_depth)
 
-    def forks(self, units: np.ndarray) -> Routes:
-        """The forks that each row reaches."""
-        width = units.shape[1]
-        return _joined(self._through_trunks(part, width) for part in self._projections(units))
+    def forks(self, units: np.ndarray, trunks: slice = slice(None)) -> Routes:
+        """The forks that each row reaches in these trunks."""
+        parts = self._projections(units)
+        return _joined(self._through_trunks(part, units.shape[1], trunks) for part in parts)
 
     def leaves_below(self, fork: int, units: np.ndarray) -> Routes:
         """The leaves that each row reaches from one fork."""
@@ -139,6 +145,6 @@ class ProjectionForest:
     def route(self, units: np.ndarray) -> Routes:
         """The leaves that each row reaches in the whole forest."""
         return _joined(
-            self._through_crowns(part, self._through_trunks(part, units.shape[1]))
+            self._through_crowns(part, self._through_trunks(part, units.shape[1], slice(None)))
             for part in self._projections(units)
         )

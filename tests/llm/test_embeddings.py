@@ -9,6 +9,7 @@ import pytest
 from starsieve.llm import jobs
 from starsieve.llm.dedup.embeddings import embedding_groups
 from starsieve.llm.dedup.projection_forest import ProjectionForest, separation_chance
+from starsieve.llm.dedup.vector_codes import code_rows, encode_vectors
 from starsieve.workspace import local_frame
 from tests.llm.tables import by_id, smallest_reachable, with_clashing_columns
 
@@ -73,6 +74,35 @@ def test_leaves_of_several_blocks_lose_no_link(spark):
     assert_groups_match_brute_force(spark, rows, recall=0.999999)
 
 
+@pytest.mark.parametrize("wave_copies", [3, 1000])
+def test_pairs_closer_to_the_threshold_than_codes_can_tell_are_settled_exactly(spark, wave_copies):
+    random = np.random.default_rng(7)
+    lone = units(random.standard_normal((200, 48)))
+    steps = (1e-3, 1e-9, -1e-9, -1e-3)
+    rows = np.vstack([lone, *(at_cosine(random, lone[:120], 0.9 + step) for step in steps)])
+    assert_groups_match_brute_force(
+        spark, rows, recall=0.999999, slice_size=100, wave_copies=wave_copies
+    )
+
+
+def test_slack_covers_what_rounding_does_to_a_direction(spark):
+    rows = np.random.default_rng(8).standard_cauchy((500, 40))
+    table = local_frame(spark, enumerate(rows.tolist()), "vec_id long, vector array<double>")
+    coded = encode_vectors(table).toArrow().sort_by("vec_id")
+    errors = np.linalg.norm(units(code_rows(coded["code"])) - units(rows), axis=1)
+    spare = coded["slack"].to_numpy() - errors
+    assert 0 < spare.min() and spare.max() < 1e-3
+
+
+@pytest.mark.parametrize("table_size", [10**4, 10**6, 10**9])
+def test_waves_cover_all_trunks_with_few_copies_each(table_size):
+    rows = units(np.random.default_rng(9).standard_normal((2000, 64)))
+    forest = ProjectionForest.sized_for(table_size, 0.9, 0.999, 256, 0.1, seed=0)
+    waves = [list(zip(*forest.forks(rows, trunks))) for trunks in forest.waves(5)]
+    assert sorted(sum(waves, [])) == sorted(zip(*forest.forks(rows)))
+    assert max(map(len, waves)) < 5.5 * len(rows)
+
+
 def test_the_leaves_below_the_forks_are_those_of_the_whole_forest():
     rows = units(np.random.default_rng(3).standard_normal((9000, 8)))
     forest = ProjectionForest.sized_for(len(rows), 0.9, 0.99, 256, 0.1, seed=0)
