@@ -34,7 +34,7 @@ from starsieve.llm.arrays import (
     text_chunks,
 )
 from starsieve.llm.expressions import text_or_empty
-from starsieve.workspace import collect_bounded, ship_package
+from starsieve.workspace import collect_bounded, materialize, ship_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -65,16 +65,6 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed[centred], owners_of(pc.utf8_length(texts).to_numpy() + 1)[centred]
 
 
-def _lengths(texts: pa.Array) -> np.ndarray:
-    """Each text's distinct trigrams, on a scale that rises by 2 when they double.
-
-    Repeating a passage makes a text no more like its language, and by this measure no longer.
-    """
-    trigrams, owners = _trigrams(texts)
-    cells = pc.unique(owners.astype(np.int64) << 32 | factorize(trigrams)[1]).to_numpy()
-    return 2 * np.log2(np.bincount(cells >> 32, minlength=len(texts)).clip(1))
-
-
 def _weights(counts: np.ndarray) -> np.ndarray:
     return np.rint(4 * np.sqrt(counts))
 
@@ -101,6 +91,13 @@ class HyperSpace:
 
     def profiles(self, texts: pa.Array) -> np.ndarray:
         """A bundled vector per text; zero if it has no letter."""
+        return self.profiles_and_lengths(texts)[0]
+
+    def profiles_and_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Also each text's distinct trigrams, on a scale that rises by 2 when they double.
+
+        Repeating a passage makes a text no more like its language, and by this measure no longer.
+        """
         trigrams, owners = _trigrams(texts)
         distinct, places = factorize(trigrams)
         cells, counts = np.unique(places * np.int64(len(texts)) + owners, return_counts=True)
@@ -112,7 +109,7 @@ class HyperSpace:
             chosen = slice(*np.searchsorted(cells, [first, first + weights.size]))
             weights.ravel()[cells[chosen] - first] = _weights(counts[chosen])
             profiles += weights.T @ signs
-        return profiles
+        return profiles, 2 * np.log2(np.bincount(cells % len(texts), minlength=len(texts)).clip(1))
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -137,27 +134,49 @@ class LanguageProfiles:
         """Four standard deviations of the cosine of two profiles that share no trigram."""
         return 4 / math.sqrt(self.space.dimensions)
 
-    def classify(self, texts: pa.Array) -> pa.Array:
-        """A struct of ``lang`` and ``score`` per text."""
-        profiles = _unit_rows(self.space.profiles(texts))
+    def _cosines(self, profiles: np.ndarray) -> np.ndarray:
         # The first column stands for "undetermined", which wins only where nothing else can.
         fallback = np.where(profiles.any(axis=1), -np.inf, 0)
-        cosines = np.column_stack([fallback, (profiles @ self.prototypes.T).round(9)])
+        return np.column_stack([fallback, (_unit_rows(profiles) @ self.prototypes.T).round(9)])
+
+    def classify(self, texts: pa.Array) -> pa.Array:
+        """A struct of ``lang`` and ``score`` per text."""
+        cosines = self._cosines(self.space.profiles(texts))
         names = pa.array([UNDETERMINED, *self.languages]).take(cosines.argmax(axis=1))
         scores = pa.array(cosines.max(axis=1).clip(0, 1))
         return pa.StructArray.from_arrays([names, scores], ["lang", "score"])
 
-    def knows(self, texts: pa.Array) -> pa.Array:
+    def assess(self, texts: pa.Array, labels: pa.Array) -> pa.Array:
+        """All that calibrating and filtering need of each text, from one profile.
+
+        That is the number of its ``best`` language with its ``score``, its ``length``, and its
+        ``own_score`` in the language of its label, if that was learned and the text has a letter.
+        """
+        profiles, lengths = self.space.profiles_and_lengths(texts)
+        cosines = self._cosines(profiles)
+        own = pc.index_in(labels, pa.array(self.languages, labels.type)).fill_null(-1).to_numpy()
+        unscored = (own < 0) | ~profiles.any(axis=1)
+        columns = {
+            "best": cosines.argmax(axis=1) - 1,
+            "score": cosines.max(axis=1).clip(0, 1),
+            "length": lengths,
+            "own_score": pa.array(cosines[np.arange(len(own)), own + 1], mask=unscored),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    def accepts(self, assessed: pa.Array) -> pa.Array:
         """Whether each text scores above chance, and above its best language's threshold."""
-        names, scores = (one.to_numpy(False) for one in self.classify(texts).flatten())
+        best, scores, lengths, _ = (one.to_numpy(False) for one in assessed.flatten())
         known = scores > self.chance_score
         if self.thresholds is not None:
-            lengths = _lengths(texts)
-            for name in set(names[known]):
-                own, row = names == name, self.thresholds[self.languages.index(name)]
+            for language in np.unique(best[known]):
+                own, row = best == language, self.thresholds[language]
                 known[own] &= scores[own] > np.interp(lengths[own], np.arange(len(row)), row)
         return pa.array(known)
 
+    def knows(self, texts: pa.Array) -> pa.Array:
+        return self.accepts(self.assess(texts, pa.nulls(len(texts), pa.string())))
+
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
     for batch in batches:
@@ -218,43 +237,35 @@ def learn_languages(
     return LanguageProfiles(space, tuple(learned["lang"].to_pylist()), _unit_rows(prototypes))
 
 
-def calibrate_languages(
-    docs: DataFrame,
-    profiles: LanguageProfiles,
-    min_ratio: float = 0.75,
-    text_column: str = "text",
-    lang_column: str = "lang",
-) -> LanguageProfiles:
-    """Add thresholds, from how all labelled rows with a letter score in their own language.
-
-    Languages of one script share many trigrams, and short texts score low in any language. So the
-    threshold is ``min_ratio`` of the median score at the same length, less the noise of the random
-    vectors. It never falls as texts get longer. Below the shortest labelled text, the median is
-    taken to follow the square root of the number of trigrams.
-    """
+def _assessed(
+    docs: DataFrame, profiles: LanguageProfiles, text_column: str, lang_column: str
+) -> DataFrame:
+    """Each row as ``doc``, with its ``lang`` and its ``assessment``."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned = shared.value
-        for language, rows in _by_language(batches):
-            prototype = learned.prototypes[learned.languages.index(language.as_py())]
-            for texts in text_chunks(rows["text"], _CHUNK_BYTES, _CHUNK_TEXTS):
-                vectors = _unit_rows(learned.space.profiles(texts))
-                columns = {
-                    "lang": pa.repeat(language, len(texts)),
-                    "length": np.rint(_lengths(texts)),
-                    # Rounded, so that the exact median needs only a small histogram.
-                    "score": (vectors @ prototype).round(3),
-                }
-                yield pa.record_batch(columns).filter(vectors.any(axis=1))
+    @F.arrow_udf("best long, score double, length double, own_score double")
+    def assess(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        parts = []
+        for chunk in text_chunks(texts, _CHUNK_BYTES, _CHUNK_TEXTS):
+            parts.append(shared.value.assess(chunk, labels[: len(chunk)]))
+            labels = labels[len(chunk) :]
+        release_memory()
+        return pa.concat_arrays(parts)
+
+    lang = F.expr(f"string({quoted(lang_column)})")
+    assessment = assess.asNondeterministic()(F.expr(text_or_empty(text_column)), lang)
+    return docs.select(F.struct("*"), lang, assessment).toDF("doc", "lang", "assessment")
+
 
+def _calibrated(
+    assessed: DataFrame, profiles: LanguageProfiles, min_ratio: float
+) -> LanguageProfiles:
     medians = collect_bounded(
-        _labelled(docs, text_column, lang_column)
-        .where(F.col("lang").isin(*profiles.languages))
-        .mapInArrow(score, "lang string, length double, score double")
-        .groupBy("lang", "length")
-        .agg(F.median("score").alias("score")),
+        assessed.where("assessment.own_score IS NOT NULL")
+        .groupBy("lang", F.expr("rint(assessment.length) AS length"))
+        # Rounded, so that the exact median needs only a small histogram.
+        .agg(F.expr("median(rint(assessment.own_score * 1000) / 1000) AS score")),
         MAX_LANGUAGES * _LENGTH_CLASSES,
     ).sort_by("length")
     classes = np.arange(_LENGTH_CLASSES)
@@ -267,6 +278,23 @@ def calibrate_languages(
     return replace(profiles, thresholds=min_ratio * usual - profiles.chance_score)
 
 
+def calibrate_languages(
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    min_ratio: float = 0.75,
+    text_column: str = "text",
+    lang_column: str = "lang",
+) -> LanguageProfiles:
+    """Add thresholds, from how all labelled rows with a letter score in their own language.
+
+    Languages of one script share many trigrams, and short texts score low in any language. So the
+    threshold is ``min_ratio`` of the median score at the same length, less the noise of the random
+    vectors. It never falls as texts get longer. Below the shortest labelled text, the median is
+    taken to follow the square root of the number of trigrams.
+    """
+    return _calibrated(_assessed(docs, profiles, text_column, lang_column), profiles, min_ratio)
+
+
 def _prediction(docs: DataFrame, profiles: LanguageProfiles, text_column: str) -> Column:
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
@@ -316,3 +344,28 @@ def keep_known_languages(
         return verdicts
 
     return docs.where(known.asNondeterministic()(F.expr(text_or_empty(text_column))))
+
+
+def keep_corpus_languages(
+    docs: DataFrame,
+    space: HyperSpace = HyperSpace(),
+    min_ratio: float = 0.75,
+    text_column: str = "text",
+    lang_column: str = "lang",
+) -> DataFrame:
+    """Learn and calibrate on these rows, and keep those that ``keep_known_languages`` would.
+
+    Each text is profiled only once. The rows are stored beside their scores, from which both the
+    thresholds and the verdicts follow, so no text is shuffled.
+    """
+    profiles = learn_languages(docs, space, text_column, lang_column)
+    if not profiles.languages:
+        return keep_known_languages(docs, profiles, text_column)
+    assessed = materialize(_assessed(docs, profiles, text_column, lang_column))
+    shared = docs.sparkSession.sparkContext.broadcast(_calibrated(assessed, profiles, min_ratio))
+
+    @F.arrow_udf("boolean")
+    def accepts(assessments: pa.Array) -> pa.Array:
+        return shared.value.accepts(assessments)
+
+    return assessed.where(accepts("assessment")).select("doc.*")
