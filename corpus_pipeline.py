@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.dedup.simhash import drop_near_duplicates
 from starsieve.llm.jobs import END_OF_DOCUMENT, default_tokenizer, with_checksums
-from starsieve.llm.language import calibrate_languages, keep_known_languages, learn_languages
+from starsieve.llm.language import keep_corpus_languages
 from starsieve.llm.mixing import mixed_documents, schedule_sources, tempered_weights
 from starsieve.llm.packing.sequences import pack_sequences, stored_order
 from starsieve.llm.pii.detector import fit_detector, redact_personal_data
@@ -28,7 +28,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     other; if no row has a language, all texts with a letter stay. Repeated rows share their fate,
     and a tie between languages goes to the first by name.
     """
-    return keep_known_languages(docs, calibrate_languages(docs, learn_languages(docs)))
+    return keep_corpus_languages(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
