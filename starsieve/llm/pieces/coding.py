@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starsieve.functions.text import quoted
-from starsieve.llm.arrays import joined_bytes, list_lengths, offsets_of, to_lists
+from starsieve.llm.arrays import joined_bytes, list_lengths, list_values, offsets_of, to_lists
 from starsieve.llm.expressions import text_or_empty
 from starsieve.llm.pieces.merging import merge_words
+from starsieve.llm.pieces.rules import byte_pairs, leftmost, rewrite, to_binary
 from starsieve.llm.pieces.vocabulary import REPLACEMENT, SPACE_MARK, Vocabulary
 from starsieve.workspace import ship_package
 
@@ -29,26 +30,67 @@ CHUNK_SIZE = 4 << 20
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def _binary(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """The ids of each text. A *word* here is a stretch that no piece can reach out of."""
+def normalize(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    """The texts as the model sees them: characters mapped, spaces squeezed, a space in front."""
+    is_empty, texts = pc.equal(texts, ""), rewrite(texts, vocabulary.rewriting)
+    if vocabulary.squeezes_spaces:
+        texts = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), "  +", " ")
     texts = pc.replace_substring(texts, SPACE_MARK, " ")
     if vocabulary.adds_prefix:
-        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-    content, text_bounds = joined_bytes(texts)
+        texts = pc.if_else(is_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
+    return pc.ascii_rtrim(texts, " ") if vocabulary.squeezes_spaces else texts
+
+
+def _word_bounds(vocabulary: Vocabulary, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Cut texts into *words*: added symbols, and stretches that no piece can reach out of."""
     goes_on = np.zeros(len(content) + 1, bool)
-    goes_on[1:-1] = vocabulary.joinable.take(content[:-1].astype(np.uint16) << 8 | content[1:])
-    goes_on[text_bounds] = False
-    word_bounds = np.flatnonzero(~goes_on)
-    words = _binary(content, word_bounds).dictionary_encode()
-    pieces = merge_words(vocabulary, *vocabulary.symbols(*joined_bytes(words.dictionary)))
-    by_word = to_lists(*pieces).take(words.indices)
+    goes_on[1:-1] = vocabulary.joinable.take(byte_pairs(content))
+    if vocabulary.added:
+        starts, ends, _ = leftmost(vocabulary.added.longest(content, bounds))
+        toggles = np.zeros(len(goes_on), bool)
+        toggles[starts] = True
+        toggles[ends] ^= True
+        goes_on |= np.logical_xor.accumulate(toggles)
+        goes_on[starts] = goes_on[ends] = False
+    goes_on[bounds] = False
+    return np.flatnonzero(~goes_on)
+
+
+def _word_ids(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
+    merged = to_lists(*merge_words(vocabulary, *vocabulary.symbols(*joined_bytes(words))))
+    if not vocabulary.added:
+        return merged
+    symbols = to_lists(vocabulary.added_ids, np.ones_like(vocabulary.added_ids))
+    return pc.coalesce(symbols.take(pc.index_in(words, vocabulary.added.replacements)), merged)
+
+
+def _without_repeats(lists: pa.Array, piece: int) -> pa.Array:
+    """The lists with each run of one piece cut to a single id."""
+    ids, bounds = list_values(lists), offsets_of(list_lengths(lists))
+    repeats = np.zeros(len(ids) + 1, bool)
+    repeats[1:-1] = (ids[1:] == piece) & (ids[:-1] == piece)
+    repeats[bounds] = False
+    kept = np.flatnonzero(~repeats[:-1])
+    return to_lists(ids[kept], np.diff(kept.searchsorted(bounds)))
+
+
+def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    """The ids of each text. Without byte fallback, a run of unknown characters is one id."""
+    content, text_bounds = joined_bytes(normalize(vocabulary, texts))
+    word_bounds = _word_bounds(vocabulary, content, text_bounds)
+    words = to_binary(content, word_bounds).dictionary_encode()
+    by_word = _word_ids(vocabulary, words.dictionary).take(words.indices)
     first_words = word_bounds.searchsorted(text_bounds)
-    return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+    ids = pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+    return ids if vocabulary.unknown_id is None else _without_repeats(ids, vocabulary.unknown_id)
+
+
+def _at_start(is_silent: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places of each list up to and including its first that is not silent."""
+    silent, heard = np.flatnonzero(is_silent), np.flatnonzero(np.append(~is_silent, True))
+    firsts = heard[heard.searchsorted(bounds[:-1])]
+    leading = silent[silent < firsts[bounds.searchsorted(silent, side="right") - 1]]
+    return np.concatenate([leading, firsts[firsts < bounds[1:]]])
 
 
 def decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
@@ -57,15 +99,13 @@ def decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
     if len(ids) and not 0 <= ids.min() <= ids.max() < vocabulary.size:
         raise ValueError(f"ids must lie between 0 and {vocabulary.size - 1}")
     bounds = offsets_of(list_lengths(lists))
-    is_control = vocabulary.is_control[ids]
-    visible = np.append(np.flatnonzero(~is_control), len(ids))
-    firsts = visible[visible.searchsorted(bounds[:-1])]
-    ids[firsts[firsts < bounds[1:]]] += vocabulary.size
     # The bytes of a character cannot reach across a begin or end id.
-    parted = np.flatnonzero(is_control[:-1]) + 1
-    ids[parted[np.isin(ids[parted], vocabulary.byte_ids[0x80:0xC0])]] = 2 * vocabulary.size
+    parted = np.flatnonzero(vocabulary.is_control[ids[:-1]]) + 1
+    ids[_at_start(vocabulary.is_silent[ids], bounds)] += vocabulary.size
+    if vocabulary.unknown_id is None:
+        ids[parted[np.isin(ids[parted], vocabulary.byte_ids[0x80:0xC0])]] = 2 * vocabulary.size
     content, offsets = joined_bytes(vocabulary.surfaces.take(ids))
-    spelt = _binary(content, offsets[bounds])
+    spelt = to_binary(content, offsets[bounds])
     with suppress(pa.ArrowInvalid):
         return spelt.cast(pa.string())
     escaped = (text.decode(errors="surrogateescape") for text in spelt.to_pylist())
@@ -113,10 +153,10 @@ def encode_texts(
     """Replace each whole text by its ``ids``, without begin or end ids.
 
     With ``decoded``, a column of that name has what the ids decode to. It differs from the text
-    only where that holds the model's own mark for a space. A null or empty text has no ids, and a
-    text or word may have any length. Of pairs with equal scores the leftmost merges first. Every
-    row is encoded on its own, repeated ones too, and an empty table gives an empty one. Other
-    columns are kept, except those named like the new ones.
+    only where the model normalises that, cannot spell it, or finds its own mark for a space in it.
+    A null or empty text has no ids, and a text or word may have any length. Of pairs with equal
+    scores the leftmost merges first. Every row is encoded on its own, repeated ones too, and an
+    empty table gives an empty one. Other columns are kept, except those named like the new ones.
     """
     added = {"ids": ("array<int>", encode)} | ({"decoded": ("string", decode)} if decoded else {})
     return _converted(docs, text, text_or_empty(text), added, vocabulary)

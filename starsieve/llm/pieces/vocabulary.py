@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
+from starsieve.llm.pieces.rules import Rules
+
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
@@ -21,7 +23,7 @@ _PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _ADDED, _UNUSED, _BYTE = range(1, 7)
 _BPE = 2
 
 
@@ -46,21 +48,72 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield number, message[place : (place := place + size)]
 
 
+def _merge_tables(ids: Mapping[str, int], scores: Sequence[float]) -> tuple[np.ndarray, ...]:
+    """The ``pairs``, ``merged`` and ``ranks`` of a vocabulary whose normal pieces are ``ids``."""
+    merges = sorted(
+        (ids[text[:cut]] * len(scores) + ids[text[cut:]], piece)
+        for text, piece in ids.items()
+        for cut in range(1, len(text))
+        if text[:cut] in ids and text[cut:] in ids
+    )
+    pairs, merged = np.array([*merges, (len(scores) ** 2, 0)]).T.copy()
+    ranks = np.unique(np.negative(scores), return_inverse=True)[1][merged]
+    return pairs, merged.astype(np.int32), ranks.astype(np.int32)
+
+
+def _character_table(ids: Mapping[str, int]) -> np.ndarray:
+    """The piece of each code point or -1, which is also the last entry."""
+    single = {ord(text): piece for text, piece in ids.items() if len(text) == 1}
+    characters = np.full(max(single) + 2, -1, np.int32)
+    characters[list(single)] = list(single.values())
+    return characters
+
+
+def _joinable(texts: Iterable[str]) -> np.ndarray:
+    joinable = np.zeros((256, 256), bool)
+    joinable[:, 0x80:0xC0] = True
+    # The byte between the pieces is one that UTF-8 never uses.
+    spelt = np.frombuffer(b"\xff".join(map(str.encode, texts)), np.uint8)
+    joinable[spelt[:-1], spelt[1:]] = True
+    return joinable.ravel()
+
+
+def _surfaces(texts: Sequence[str], kinds: Sequence[int], unknown: bytes, trims: bool) -> pa.Array:
+    within, at_start = [], []
+    for text, kind in zip(texts, kinds, strict=True):
+        own = bytes.fromhex(text[3:5]) if kind == _BYTE else text.encode()
+        within.append({_UNKNOWN: unknown, _CONTROL: b""}.get(kind, own))
+        is_trimmed = trims and kind in (_NORMAL, _ADDED)
+        at_start.append(own.removeprefix(b" ") if is_trimmed else within[-1])
+    return pa.array([*within, *at_start, REPLACEMENT.encode()], pa.large_binary())
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """The pieces of a BPE model with byte fallback. Spaces stand for themselves here.
+    """The pieces of a BPE model, and how it normalises text. Spaces stand for themselves here.
+
+    ``rewriting`` has the rules that map characters, after those that exempt added symbols from
+    them. ``added`` finds these symbols, whose ids are ``added_ids``, in normalised text. A model
+    that cannot spell unknown characters in bytes has an ``unknown_id``, as all its ``byte_ids``.
 
     ``pairs`` lists, sorted, each two ids that merge; ``merged`` and ``ranks`` give the piece that
     they make and its rank, which is lower for a higher score. ``joinable`` tells for two bytes
     whether any piece or character has them side by side. ``surfaces`` has the bytes that each id
     decodes to, then those that it decodes to at the start of a text, and last the ``REPLACEMENT``.
+    A text has not started as long as each of its ids ``is_silent``.
     """
 
     size: int
     adds_prefix: bool
+    squeezes_spaces: bool
+    rewriting: Sequence[Rules]
+    added: Rules | None
+    added_ids: np.ndarray
+    unknown_id: int | None
     characters: np.ndarray
     byte_ids: np.ndarray
     is_control: np.ndarray
+    is_silent: np.ndarray
     pairs: np.ndarray
     merged: np.ndarray
     ranks: np.ndarray
@@ -69,77 +122,58 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
-        """Load a model. One that is not BPE with byte fallback, or that alters text, is refused."""
+        """Load a model. One whose ids could not be reproduced exactly is refused, saying why."""
         fields = list(_fields(Path(path).read_bytes()))
+        # A message that occurs several times counts as one, whose later fields win.
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(fields).get(number, b"")))
-            for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+            for wanted in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
         kinds = np.array([entry.get(_KIND, _NORMAL) for entry in entries])
-        texts = [entry[_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries]
+        marked = [entry[_TEXT].decode() for entry in entries]
+        texts = [text.replace(SPACE_MARK, " ") for text in marked]
         normal = {texts[piece]: piece for piece in np.flatnonzero(kinds == _NORMAL).tolist()}
         requirements = {
             "be BPE": trainer.get(_MODEL_TYPE) == _BPE,
-            "fall back on bytes": trainer.get(_BYTE_FALLBACK),
             "put spaces before words": not trainer.get(_SPACE_AS_SUFFIX),
-            "map no characters": not any(
-                one.get(_CHARACTER_MAP) for one in (normalizer, denormalizer)
-            ),
-            "mark all spaces": normalizer.get(_MARK_SPACES, 1) > normalizer.get(_SQUEEZE_SPACES, 1),
-            "have no added or unused pieces": set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
+            "map no characters after decoding": not denormalizer.get(_CHARACTER_MAP),
+            "mark all spaces": normalizer.get(_MARK_SPACES, 1) and " " not in "".join(marked),
+            "have no unused pieces": _UNUSED not in kinds,
             "have a piece for each character that it uses": set("".join(normal)) <= normal.keys(),
         }
         if unmet := [wording for wording, is_met in requirements.items() if not is_met]:
             raise ValueError(f"the model in {path} must {' and '.join(unmet)}")
+
+        added_ids, rewriting = np.flatnonzero(kinds == _ADDED).tolist(), []
+        if character_map := normalizer.get(_CHARACTER_MAP):
+            exempt = [Rules.keeping([marked[piece] for piece in added_ids])] if added_ids else []
+            rewriting = [*exempt, Rules.from_character_map(character_map)]
+        unknown_id = kinds.tolist().index(_UNKNOWN)
+        byte_ids = np.full(256, unknown_id, np.int32)
+        for piece in np.flatnonzero(kinds == _BYTE):
+            byte_ids[int(texts[piece][3:5], 16)] = piece
+        prefix, squeezes = (bool(normalizer.get(no, 1)) for no in (_DUMMY_PREFIX, _SQUEEZE_SPACES))
         scores = [struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries]
+        pairs, merged, ranks = _merge_tables(normal, scores)
         unknown = trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())
-        return cls._of(texts, kinds, scores, unknown, bool(normalizer.get(_DUMMY_PREFIX, 1)))
-
-    @classmethod
-    def _of(
-        cls, texts: list[str], kinds: np.ndarray, scores: list[float], unknown: bytes, prefix: bool
-    ) -> Vocabulary:
-        ids = {texts[piece]: piece for piece in np.flatnonzero(kinds == _NORMAL).tolist()}
-        single = {ord(text): piece for text, piece in ids.items() if len(text) == 1}
-        characters = np.full(max(single) + 2, -1, np.int32)
-        characters[list(single)] = list(single.values())
-        merges = sorted(
-            (ids[text[:cut]] * len(texts) + ids[text[cut:]], piece)
-            for text, piece in ids.items()
-            for cut in range(1, len(text))
-            if text[:cut] in ids and text[cut:] in ids
-        )
-        pairs, merged = np.array([*merges, (len(texts) ** 2, 0)]).T.copy()
-        ranks = np.unique(np.negative(scores), return_inverse=True)[1][merged]
-
-        joinable = np.zeros((256, 256), bool)
-        joinable[:, 0x80:0xC0] = True
-        # The byte between the pieces is one that UTF-8 never uses.
-        spelt = np.frombuffer(b"\xff".join(map(str.encode, ids)), np.uint8)
-        joinable[spelt[:-1], spelt[1:]] = True
-
-        byte_ids, surfaces = np.zeros(256, np.int32), []
-        for piece, (text, kind) in enumerate(zip(texts, kinds.tolist(), strict=True)):
-            surfaces.append({_UNKNOWN: unknown, _CONTROL: b""}.get(kind, text.encode()))
-            if kind == _BYTE:
-                surfaces[-1] = bytes.fromhex(text[3:5])
-                byte_ids[surfaces[-1][0]] = piece
-        at_start = [
-            surface.removeprefix(b" ") if prefix and kind == _NORMAL else surface
-            for surface, kind in zip(surfaces, kinds.tolist(), strict=True)
-        ]
         return cls(
             size=len(texts),
             adds_prefix=prefix,
-            characters=characters,
+            squeezes_spaces=squeezes,
+            rewriting=rewriting,
+            added=Rules.keeping([texts[piece] for piece in added_ids]) if added_ids else None,
+            added_ids=np.array(added_ids, np.int32),
+            unknown_id=None if trainer.get(_BYTE_FALLBACK) else unknown_id,
+            characters=_character_table(normal),
             byte_ids=byte_ids,
             is_control=kinds == _CONTROL,
+            is_silent=(kinds == _CONTROL) | [squeezes and text == " " for text in texts],
             pairs=pairs,
-            merged=merged.astype(np.int32),
-            ranks=ranks.astype(np.int32),
-            joinable=joinable.ravel(),
-            surfaces=pa.array([*surfaces, *at_start, REPLACEMENT.encode()], pa.large_binary()),
+            merged=merged,
+            ranks=ranks,
+            joinable=_joinable(normal),
+            surfaces=_surfaces(texts, kinds.tolist(), unknown, trims=prefix or squeezes),
         )
 
     def merges(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

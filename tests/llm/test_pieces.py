@@ -93,7 +93,9 @@ def test_foreign_ids_and_models_are_refused(vocabulary, tmp_path):
         with pytest.raises(ValueError, match="between 0 and"):
             decode(vocabulary, pa.array([ids], pa.list_(pa.int32())))
     model = Path(jobs.default_tokenizer(jobs.PIECE_MODEL_NAME)).read_bytes()
-    # An empty normaliser appended to the model has the default of squeezing spaces.
-    (tmp_path / "squeezing.model").write_bytes(model + b"\x1a\x00")
-    with pytest.raises(ValueError, match="mark all spaces"):
-        Vocabulary.read(str(tmp_path / "squeezing.model"))
+    # Appended messages overrule the model's own: its type, and whether it marks spaces.
+    reasons = {b"\x12\x02\x18\x01": "be BPE", b"\x1a\x02\x28\x00": "mark all spaces"}
+    for appended, reason in reasons.items():
+        (tmp_path / "foreign.model").write_bytes(model + appended)
+        with pytest.raises(ValueError, match=reason):
+            Vocabulary.read(str(tmp_path / "foreign.model"))
