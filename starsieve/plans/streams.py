@@ -73,7 +73,7 @@ def stream_export_upserts(
     folder = output_folder(spark, output_dir, "stream_export_upserts")
     settings = read_column_map(spark, data_dir), read_label_terms(spark, data_dir)
     job = DownloadTracker(spark, folder, *settings)
-    # A download must arrive whole, and its lines may lie in any of the table's files.
+    # A download must arrive whole, even if its lines lie in several of the table's files.
     return _backfill_from(job, data_dir, "export_lines", "file_id", keep_together=True)
 
 

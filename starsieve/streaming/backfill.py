@@ -34,6 +34,12 @@ def _list_files(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.select(*facts) for rows in tables.values())).distinct()
 
 
+def _is_scattered(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the rows of some key lie in several files. Only the key's columns are read."""
+    places = rows.select(*keys, _FILE).distinct()
+    return not places.groupBy(*keys).count().where("count > 1").isEmpty()
+
+
 def _stage(
     rows: DataFrame, wanted: DataFrame, deal_by: Sequence[str], deliveries: int, path: str
 ) -> None:
@@ -60,7 +66,9 @@ def backfill(
 
     A table that is a folder of files is streamed where it lies, a few files to a batch. A table in
     a single file, which a stream cannot divide, is first dealt into deliveries by the columns
-    ``deal_by``. So is any table if rows that agree in those columns must ``keep_together``.
+    ``deal_by``. If rows that agree in those columns must ``keep_together``, a folder is dealt too,
+    but only if it scatters them over its files. Should it begin to do so only in a later load,
+    the files that are still to be taken make one batch.
 
     Each call makes a *load*, recorded in ``inbox`` of the job's folder, of the files that no
     earlier load has taken. It fails with ``ChangedInputError`` if one that was taken has since
@@ -68,14 +76,29 @@ def backfill(
     it is called again. With several tables, ``combine`` makes the job's input from their streams.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
+    folders = {
+        name
+        for name, rows in tables.items()
+        if files.is_folder(spark, table_path(data_dir, name)) and rows.inputFiles()
+    }
+    scattered = {name for name in folders if keep_together and _is_scattered(tables[name], deal_by)}
+
+    def must_be_dealt(name: str, load: int) -> bool:
+        if name not in folders:
+            return True
+        if keep_together and load:
+            # The stream knows dealt rows by their copies, and would take their files again.
+            return files.exists(spark, f"{inbox}/load-0/{name}")
+        return name in scattered
 
     def stream_of(name: str, load: int, delivery: int | str) -> DataFrame:
         reader, dealt = spark.readStream.schema(tables[name].schema), f"{inbox}/load-{load}/{name}"
         if files.exists(spark, dealt):
             return reader.parquet(f"{dealt}/{{delivery={delivery}}}", recursiveFileLookup=True)
-        at_once = min(math.ceil(len(tables[name].inputFiles()) / deliveries), MAX_FILES_PER_BATCH)
-        reader.options(maxFilesPerTrigger=at_once, maxFileAge=_ANY_AGE)
-        return reader.parquet(table_path(data_dir, name))
+        if name not in scattered:
+            at_once = math.ceil(len(tables[name].inputFiles()) / deliveries)
+            reader.option("maxFilesPerTrigger", min(at_once, MAX_FILES_PER_BATCH))
+        return reader.option("maxFileAge", _ANY_AGE).parquet(table_path(data_dir, name))
 
     def deliver(load: int, delivery: int | str) -> None:
         streams = {name: stream_of(name, load, delivery) for name in tables}
@@ -96,12 +119,7 @@ def backfill(
 
     folder = f"{inbox}/load-{load}"
     listed = write_table(new_files, f"{folder}/files")
-    to_deal = {
-        f"{folder}/{name}": rows
-        for name, rows in tables.items()
-        if keep_together
-        or not (files.is_folder(spark, table_path(data_dir, name)) and rows.inputFiles())
-    }
+    to_deal = {f"{folder}/{name}": tables[name] for name in tables if must_be_dealt(name, load)}
     if to_deal:
         wanted = broadcast_if_small(listed.selectExpr("file_path AS _file"))
         stage = partial(_stage, wanted=wanted, deal_by=deal_by, deliveries=deliveries)

@@ -153,6 +153,28 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     assert not list(output.glob("inbox/*/score_requests"))
 
 
+@pytest.mark.parametrize("scattered_load", [0, 1])
+def test_downloads_are_copied_only_if_the_first_load_scatters_their_lines(
+    spark, awkward_dir, tmp_path, scattered_load
+):
+    folder, output = with_tables(awkward_dir, tmp_path / "in"), tmp_path / "out"
+    growing = Path(folder, "export_lines.parquet")
+    rows = pq.read_table(growing)
+    growing.unlink()
+    growing.mkdir()
+    download, line = rows["file_id"].to_numpy(), rows["line_no"].to_numpy()
+    for load in range(2):
+        place = line if load == scattered_load else download // 2
+        for part in range(2):
+            own = rows.filter((download % 2 == load) & (place % 2 == part))
+            pq.write_table(own, growing / f"{load}-{part}.parquet")
+        result = streams.stream_export_upserts(spark, folder, str(output))
+    assert_same_rows(rows_of(result), exports_by_hand.stream_export_upserts(awkward_dir), OBJECT)
+    copies = list(output.glob("inbox/*/export_lines"))
+    assert len(copies) == (2 if scattered_load == 0 else 0)
+    assert len(list(output.glob("progress/commits/[0-9]"))) >= 3
+
+
 def test_a_download_that_arrives_again_is_not_counted_again(spark, awkward_dir, tmp_path):
     column_map, terms = read_column_map(spark, awkward_dir), read_label_terms(spark, awkward_dir)
     tracker, inbox = DownloadTracker(spark, str(tmp_path), column_map, terms), str(
