@@ -7,7 +7,8 @@ table gives an empty one.
 
 Texts are shuffled once, to be mended; all before that works on digests. Rows are handled in
 *segments* of consecutive turn numbers, so a huge conversation is spread over tasks, and only a
-letter per row of it is ever brought together.
+letter per row of it is ever brought together. A segment that null or repeated numbers overfill is
+first sorted across tasks and cut into *sections* of bounded size.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ from starsieve.functions.text import let
 from starsieve.llm.expressions import running, text_or_empty
 from starsieve.llm.frames import salted_lookup
 from starsieve.llm.repair.automaton import MUST_GO, EditCosts, SuffixAutomaton
-from starsieve.workspace import materialize, release, ship_package
+from starsieve.operators.ordering import with_range_slabs, with_rank
+from starsieve.workspace import broadcast_if_small, materialize, release, ship_package
 
 SEGMENT_BITS = 10
+SECTION_ROWS = 4096
 
 _FAULTS = ("blank", "duplicate", "truncated")
 _ORDER = "turn, role, opening, digest"
+_SECTION = "segment, section"
+_SEGMENT_KEY = "xxhash64(conv_id, segment) AS key"
 _BATCH_ROWS = 10_000
 
 
@@ -45,19 +50,40 @@ def _rows(turns: DataFrame) -> DataFrame:
     ).selectExpr(
         "*",
         f"shiftright(turn, {SEGMENT_BITS}) AS segment",
+        "0L AS section",
         "left(text, 16) AS opening",
         "unhex(left(sha2(text, 256), 32)) AS digest",
     )
 
 
+def _in_sections(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Number the sections of the segments whose ``key`` is among the ``crowded``.
+
+    Only equal rows tie in the order, so every call gives the same sections. A segment that merely
+    shares its key with a crowded one is ranked without need, and stays whole.
+    """
+    if crowded.isEmpty():
+        return rows
+    keyed, crowded = rows.selectExpr("*", _SEGMENT_KEY), broadcast_if_small(materialize(crowded))
+    segment, order = ["conv_id", "segment"], [*_ORDER.split(", "), "copy"]
+    numbered = materialize(
+        keyed.join(crowded, "key", "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    )
+    ranked = with_rank(with_range_slabs(numbered, [*segment, *order]), segment, order)
+    release(numbered)
+    dealt = ranked.withColumn("section", F.expr(f"(rank - 1) div {SECTION_ROWS}"))
+    others = keyed.join(crowded, "key", "left_anti")
+    return others.select(rows.columns).union(dealt.select(rows.columns))
+
+
 def _with_faults(rows: DataFrame) -> DataFrame:
-    """Each row's first ``fault``. Only a text's first row in each segment meets the others."""
-    same, by_turn = "PARTITION BY conv_id, role, digest", "ORDER BY turn, repeats"
+    """Each row's first ``fault``. Only a text's first row in each section meets the others."""
+    same, by_turn = "PARTITION BY conv_id, role, digest", "ORDER BY turn, section, repeats"
     return (
         rows.selectExpr("*", r"right(rtrim(' \t\n\u000B\u000C\r', text), 1) AS ending")
         .drop("text")
-        .selectExpr("*", f"row_number() OVER ({same}, segment ORDER BY turn) > 1 AS repeats")
-        .selectExpr("*", "IF(repeats, struct(segment), NULL) AS apart")
+        .selectExpr("*", f"row_number() OVER ({same}, {_SECTION} ORDER BY turn) > 1 AS repeats")
+        .selectExpr("*", f"IF(repeats, struct({_SECTION}), NULL) AS apart")
         .selectExpr(
             "*",
             f"""CASE
@@ -70,41 +96,48 @@ def _with_faults(rows: DataFrame) -> DataFrame:
 
 
 def _diagnoses(turns: DataFrame) -> DataFrame:
-    """Per conversation: counts of faults, the ``signature`` and the sizes of the ``segments``."""
+    """Per conversation: counts of faults, the ``signature`` and the sizes of the ``sections``."""
     initial = "IF(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'o')"
     letter = f"""CASE
         WHEN fault IS NULL THEN initial
         WHEN fault = 'truncated' THEN translate(initial, 'suao', 'SUAO')
         ELSE '{MUST_GO}'
     END"""
-    segments = (
-        _with_faults(_rows(turns))
+    rows = _rows(turns)
+    crowded = rows.selectExpr(_SEGMENT_KEY).groupBy("key").count().where(f"count > {SECTION_ROWS}")
+    sections = (
+        _with_faults(_in_sections(rows, crowded))
         .selectExpr("*", f"{initial} AS initial", f"{letter} AS letter")
-        .groupBy("conv_id", "segment")
+        .groupBy("conv_id", "segment", "section")
         .agg(
             F.expr(f"sort_array(collect_list(struct({_ORDER}, repeats, initial, letter))) AS own"),
             *(F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in _FAULTS),
         )
         .selectExpr(
-            *("conv_id", "segment", *_FAULTS, "own.turn AS turns", "size(own) AS size"),
+            *("conv_id", "segment", "section", *_FAULTS, "own.turn AS turns", "size(own) AS size"),
             "array_join(own.initial, '') AS initials",
             "array_join(own.letter, '') AS letters",
         )
     )
     span = "CAST(max(array_max(turns)) AS decimal(20)) - min(array_min(turns)) + 1"
-    n_turns = "sum(size(array_compact(array_distinct(turns))))"
+    # A turn that goes on from one section into the next is the last of one and the first of the
+    # other, so the numbers at the ends of sections are counted together.
+    ends = "array_union(collect_set(array_min(turns)), collect_set(array_max(turns)))"
+    inner = "greatest(size(array_compact(array_distinct(turns))) - 2, 0)"
+    n_turns = f"(sum({inner}) + size({ends}))"
     legal = "regexp_count(array_join(parts.initials, ''), 's(?=u)|u(?=a)|a(?=u)')"
+    part = f"struct({_SECTION}, size, initials, letters)"
     return (
-        segments.groupBy("conv_id")
+        sections.groupBy("conv_id")
         .agg(
             F.expr(f"try_cast(nvl({span} - {n_turns}, 0) AS bigint) AS gaps"),
             *(F.sum(fault).alias(fault) for fault in _FAULTS),
-            F.expr("sort_array(collect_list(struct(segment, size, initials, letters))) AS parts"),
+            F.expr(f"sort_array(collect_list({part})) AS parts"),
         )
         .selectExpr(
             *("conv_id", "gaps", *_FAULTS, "array_join(parts.letters, '') AS signature"),
             f"bigint(length(signature) - 1 - {legal}) AS illegal",
-            "transform(parts, part -> struct(part.segment, part.size)) AS segments",
+            "transform(parts, part -> struct(part.segment, part.section, part.size)) AS sections",
         )
     )
 
@@ -142,24 +175,24 @@ def plan_repairs(turns: DataFrame, costs: EditCosts = EditCosts()) -> DataFrame:
     release(diagnoses)
     audit = "translate(script, 'ir', 'IR') AS audit"
     return planned.selectExpr(
-        "conv_id", "gaps", *_FAULTS, "illegal", "cost", audit, "script", "segments"
+        "conv_id", "gaps", *_FAULTS, "illegal", "cost", audit, "script", "sections"
     )
 
 
 def _edits(plans: DataFrame) -> DataFrame:
-    """Each ``edit`` with its ``step`` in its segment, and the turns that earlier segments keep."""
-    by_segment = let(
-        """transform(segments, (one, at) -> struct(
-            one.segment, scripts[at] AS script, upto[at] - kept[at] AS earlier
+    """Each ``edit`` with its ``step`` in its section, and the turns that earlier sections keep."""
+    by_section = let(
+        """transform(sections, (one, at) -> struct(
+            one.segment, one.section, scripts[at] AS script, upto[at] - kept[at] AS earlier
         ))""",
         per_row=r"regexp_extract_all(script, r'[Ii]*[DKRr](?:[Ii]+\z)?', 0)",
-        scripts=f"""zip_with(segments, {running("segments.size")}, (one, stop) ->
+        scripts=f"""zip_with(sections, {running("sections.size")}, (one, stop) ->
             array_join(slice(per_row, stop - one.size + 1, one.size), ''))""",
         kept="transform(scripts, one -> length(replace(one, 'D')))",
         upto=running("kept"),
     )
-    return plans.selectExpr("conv_id", f"inline({by_segment})").selectExpr(
-        "conv_id", "segment", "earlier", "posexplode(split(script, '')) AS (step, edit)"
+    return plans.selectExpr("conv_id", f"inline({by_section})").selectExpr(
+        "conv_id", "segment", "section", "earlier", "posexplode(split(script, '')) AS (step, edit)"
     )
 
 
@@ -169,18 +202,20 @@ def repaired_turns(turns: DataFrame, plans: DataFrame, whole: bool = False) -> D
     ``edit`` is K, R or I, and ``old_turn`` is null for an inserted row. With ``whole``, each
     conversation ends up in one partition, for a reader that must stream through it.
     """
-    both = _rows(turns).unionByName(_edits(plans), allowMissingColumns=True)
-    in_segment = "PARTITION BY conv_id, segment"
+    second_sections = plans.selectExpr("conv_id", "inline(sections)").where("section = 1")
+    rows = _in_sections(_rows(turns), second_sections.selectExpr(_SEGMENT_KEY))
+    both = rows.unionByName(_edits(plans), allowMissingColumns=True)
+    in_section = f"PARTITION BY conv_id, {_SECTION}"
     kind = "CASE WHEN edit IN ('I', 'i') THEN 'insert' WHEN edit IS NULL THEN 'row' END"
     paired = (
-        both.repartition("conv_id", *([] if whole else ["segment"]))
+        both.repartition("conv_id", *([] if whole else ["segment", "section"]))
         .selectExpr("*", f"{kind} AS kind")
         .selectExpr(
             "*",
-            f"row_number() OVER ({in_segment}, kind ORDER BY step, {_ORDER}) AS place",
-            f"earlier + count_if(edit != 'D') OVER ({in_segment} ORDER BY step) - 1 AS new_turn",
+            f"row_number() OVER ({in_section}, kind ORDER BY step, {_ORDER}) AS place",
+            f"earlier + count_if(edit != 'D') OVER ({in_section} ORDER BY step) - 1 AS new_turn",
         )
-        .groupBy("conv_id", "segment", F.expr("kind <=> 'insert'"), "place")
+        .groupBy("conv_id", "segment", "section", F.expr("kind <=> 'insert'"), "place")
         .agg(*(F.max(name).alias(name) for name in ("new_turn", "turn", "role", "text", "edit")))
     )
     return paired.where("edit != 'D'").selectExpr(

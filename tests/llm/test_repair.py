@@ -41,9 +41,10 @@ def test_costs_are_parameters():
         EditCosts(insert=0)
 
 
-@pytest.mark.parametrize("segment_bits", [1, conversations.SEGMENT_BITS])
-def test_odd_conversations_match_the_search(spark, monkeypatch, segment_bits):
-    monkeypatch.setattr(conversations, "SEGMENT_BITS", segment_bits)
+@pytest.mark.parametrize("sizes", [{}, {"SEGMENT_BITS": 1}, {"SECTION_ROWS": 2}], ids=str)
+def test_odd_conversations_match_the_search(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(conversations, name, size)
     pick, own = random.Random(3), defaultdict(list)
     roles = ["user", "assistant"] * 4 + ["system", "tool", "agent", "User", "", None]
     texts = [
@@ -93,6 +94,21 @@ def test_a_huge_conversation_is_mended_in_many_tasks(spark):
     assert changed == {2048: ("I", None, ""), 7001: ("R", 7001, "7001."), 29000: ("I", None, "")}
 
 
+def test_rows_that_share_a_turn_number_are_cut_into_bounded_sections(spark):
+    turns = spark.range(20_000).selectExpr(
+        "1L conv_id",
+        "IF(id < 10000, NULL, 7) turn",
+        "IF(id < 10000, 'user', 'assistant') role",
+        "'Again.' text",
+    )
+    plans = plan_repairs(turns)
+    plan = plans.first()
+    assert [section.size for section in plan.sections] == [4096, 4096, 1808] * 2
+    assert (plan.gaps, plan.duplicate, plan.audit) == (0, 19_998, ("K" + "D" * 9999) * 2)
+    mended = repaired_turns(turns, plans).select("turn", "role", "old_turn")
+    assert sorted(mended.collect()) == [(0, "user", None), (1, "assistant", 7)]
+
+
 def test_the_job_keeps_texts_in_order_and_leaves_only_legal_roles(spark, sample_dir):
     given = {
         (row["conv_id"], row["turn"]): row["text"] for row in table(sample_dir, "conversations")
