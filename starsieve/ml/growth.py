@@ -1,8 +1,9 @@
 """Choosing the splits of boosted trees on a bounded sample of rows.
 
 Several models' trees grow side by side, level by level. Each open node has a line of *cells*, one
-per feature and bin, with the sums of two amounts over the node's rows up to that bin. Of two
-siblings only the smaller is counted; the other's line is their parent's less that.
+per feature and bin, with the sums of two amounts over the node's rows in that bin. Of two siblings
+only the smaller is counted; the other's line is their parent's less that. A cut after an empty cell
+parts the rows as the cut before it does, so only filled cells are weighed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from starsieve.ml.model import gather
 _TOTAL = 1 << 30
 
 # Nodes are searched in groups of about this many cells, which fit the processor's cache.
-_CELLS_AT_ONCE = 1 << 15
+_CELLS_AT_ONCE = 1 << 17
 
 
 class Criterion(ABC):
@@ -72,36 +73,46 @@ def _packed(examples: Examples) -> tuple[np.ndarray, list[float]]:
 
 
 def _unpacked(sums: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two amounts of a matrix of packed sums, given the units of each of its lines."""
-    halves = sums.astype("<i8", copy=False).view("<i4")
-    a, b = halves[:, 1::2].astype(units.dtype), halves[:, ::2].astype(units.dtype)
-    a *= units[:, :1]
-    b *= units[:, 1:]
+    """The two amounts of packed sums, given a line of units for each."""
+    a, b = (half.astype(np.int32).astype(units.dtype) for half in (sums >> 32, sums))
+    a *= units[0]
+    b *= units[1]
     return a, b
 
 
-def _cheapest_cells(low: np.ndarray, units: np.ndarray, criterion: Criterion) -> np.ndarray:
-    sides = _unpacked(low, units), _unpacked(low[:, -1:] - low, units)
+def _cheapest_cells(
+    lines: np.ndarray, whole: np.ndarray, units: np.ndarray, criterion: Criterion
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's first cell of lowest cost, and the sum of its feature's cells up to there."""
+    is_weighed = lines != 0
+    is_weighed[:, 0] = True
+    places = np.flatnonzero(is_weighed)
+    bounds = places.searchsorted(np.arange(0, lines.size + 1, lines.shape[1]))
+    starts, lengths = bounds[:-1], bounds[1:] - bounds[:-1]
+    low, units = gather(lines, places).cumsum(), units.repeat(lengths, axis=1)
+    sides = _unpacked(low, units), _unpacked(whole.repeat(lengths) - low, units)
     cost = criterion.cost(*sides[0])
     cost += criterion.cost(*sides[1])
     allowed = criterion.is_large_enough(*sides[0]) & criterion.is_large_enough(*sides[1])
     np.copyto(cost, np.inf, where=~allowed)
-    return cost.argmin(axis=1)
+    winners = np.flatnonzero(cost == np.minimum.reduceat(cost, starts).repeat(lengths))
+    best = winners[winners.searchsorted(starts)]
+    return places[best] % lines.shape[1], low[best]
 
 
 def _best_cells(
-    low: np.ndarray, units: np.ndarray, criterion: Criterion
+    lines: np.ndarray, whole: np.ndarray, units: np.ndarray, criterion: Criterion
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the first cell to cut after that gives the lowest cost, and what that gains.
 
     Cells are compared in single precision. The winner's gain is then worked out in double.
     """
-    coarse, at_once = units.astype(np.float32), max(_CELLS_AT_ONCE // low.shape[1], 1)
-    groups = (slice(first, first + at_once) for first in range(0, len(low), at_once))
-    cell = np.concatenate([_cheapest_cells(low[own], coarse[own], criterion) for own in groups])
-    whole, below = low[:, -1], low[np.arange(len(low)), cell]
-    amounts = _unpacked(np.column_stack([whole, below, whole - below]), units)
-    cost, allowed = criterion.cost(*amounts).T, criterion.is_large_enough(*amounts).T
+    coarse, at_once = units.astype(np.float32), max(_CELLS_AT_ONCE // lines.shape[1], 1)
+    groups = (slice(first, first + at_once) for first in range(0, len(lines), at_once))
+    found = [_cheapest_cells(lines[own], whole[own], coarse[:, own], criterion) for own in groups]
+    cell, below = map(np.concatenate, zip(*found, strict=True))
+    amounts = _unpacked(np.stack([whole, below, whole - below]), units)
+    cost, allowed = criterion.cost(*amounts), criterion.is_large_enough(*amounts)
     gain = cost[0] - cost[1] - cost[2]
     return cell, gain * (allowed[1] & allowed[2] & (gain > LEAST_GAIN * np.abs(cost[0])))
 
@@ -127,16 +138,18 @@ class Grower:
         self._column_of = np.arange(len(widths)).repeat(widths)
         self._tables = [lookup.table() for lookup in lookups]
 
-    def _lines(self, cells: np.ndarray, packed: np.ndarray, node: np.ndarray, n: int) -> np.ndarray:
-        """The lines of ``n`` nodes, from the cells, amounts and node of each of their rows."""
-        sums = np.zeros((n, self._width), np.int64)
-        places = cells + (node * self._width)[:, None]
-        np.add.at(sums.ravel(), places.ravel(), packed.repeat(cells.shape[1]))
-        # Taking off the node's total where a feature starts makes the running sum start anew.
-        totals = np.zeros(n, np.int64)
+    def _lines(
+        self, cells: np.ndarray, packed: np.ndarray, node: np.ndarray, n: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The lines and totals of ``n`` nodes, from the cells, amounts and node of their rows."""
+        lines, totals = np.zeros((n, self._width), np.int64), np.zeros(n, np.int64)
+        first_cells = node * self._width
+        for own in cells.T:
+            np.add.at(lines.ravel(), first_cells + own, packed)
         np.add.at(totals, node, packed)
-        sums[:, self._starts[1:]] -= totals[:, None]
-        return sums.cumsum(axis=1)
+        # Taking off the node's total where a feature ends makes a running sum start anew.
+        lines[:, self._starts - 1] -= totals[:, None]
+        return lines, totals
 
     def grow(
         self, codes: np.ndarray, examples: Sequence[Examples], criterion: Criterion
@@ -153,16 +166,16 @@ class Grower:
         ]
         cells = np.concatenate(bins) + self._starts.astype(np.min_scalar_type(self._width))
         amounts, units = zip(*map(_packed, examples), strict=True)
-        packed, units = np.concatenate(amounts), np.array(units)
+        packed, units = np.concatenate(amounts), np.transpose(units)
 
         trees, made = SplitLists.unsplit(n_trees, self._max_leaves), np.zeros(n_trees, np.intp)
         tree, leaf = np.arange(n_trees), np.zeros(n_trees, np.intp)
         rows, node = np.arange(len(cells)), tree.repeat(list(map(len, amounts)))
-        low = self._lines(cells, packed, node, n_trees)
+        lines, totals = self._lines(cells, packed, node, n_trees)
         for levels_left in reversed(range(self._max_depth)):
-            cell, gain = _best_cells(low, units[tree], criterion)
+            cell, gain = _best_cells(lines, totals, units[:, tree], criterion)
             parents, rank = _leaders(tree, gain, self._max_leaves - 1 - made)
-            rows, node = _within(parents, len(low), rows, node)
+            rows, node = _within(parents, len(lines), rows, node)
             tree, leaf, cell = tree[parents], leaf[parents], cell[parents]
             column, split_no = self._column_of[cell], made[tree] + rank
             made += np.bincount(tree, minlength=n_trees)
@@ -188,10 +201,12 @@ class Grower:
                 cells.take(own_rows, axis=0), gather(packed, own_rows), own_node, len(smaller)
             )
             is_counted = opened == smaller[family]
-            derived = low[parents[opened[~is_counted] >> 1]]
-            derived -= counted[family[~is_counted]]
-            low = np.concatenate([counted[family[is_counted]], derived])
-            opened = np.concatenate([opened[is_counted], opened[~is_counted]])
+            first_counted = np.argsort(~is_counted, kind="stable")
+            opened, derived = opened[first_counted], slice(is_counted.sum(), None)
+            children = [own[family[first_counted]] for own in counted]
+            for own, above in zip(children, (lines, totals), strict=True):
+                np.subtract(above[parents[opened[derived] >> 1]], own[derived], out=own[derived])
+            lines, totals = children
             rows, node = _within(opened, len(tree), rows, node)
             tree, leaf = tree[opened], leaf[opened]
         return trees
