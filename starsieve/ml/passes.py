@@ -10,6 +10,7 @@ library uses an RDD: a pass over it has about half the fixed cost of a DataFrame
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping, Sequence
@@ -18,7 +19,7 @@ from functools import cache
 from typing import Any, TypeVar
 
 import numpy as np
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel, TaskContext
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 
@@ -76,12 +77,16 @@ def _one_by_one(elements: RDD) -> RDD:
 
 
 @cache
-def _keep_freed_memory() -> None:
-    """Having once freed a large array, glibc keeps freed memory instead of handing it back.
+def _prepare_for_short_tasks() -> None:
+    """Spare this process two costs that add up over thousands of short tasks.
 
-    Faulting the pages of every temporary array in anew takes as long as the arithmetic on them.
+    Having once freed a large array, glibc keeps freed memory, so the pages of temporary arrays are
+    not faulted in anew. And a worker collects garbage after every task, which need not walk through
+    all objects of the imported modules again.
     """
     np.empty(30 << 20, np.uint8)
+    if TaskContext.get():
+        gc.freeze()
 
 
 def _stepped(block: Block, states: Mapping, steps: Mapping[int, Sequence[Step]]) -> dict:
@@ -168,7 +173,7 @@ class Passes:
         measures = {fit_no: request.measure for fit_no, request in requests.items()}
 
         def measure(partition: int, blocks: Iterator[tuple[Block, Mapping]]) -> Iterable:
-            _keep_freed_memory()
+            _prepare_for_short_tasks()
             return _added(
                 ((partition // fan_in, fit_no, key), part)
                 for block, stored in blocks
@@ -200,7 +205,7 @@ class Passes:
         searches = {fit_no: request.search for fit_no, request in requests.items()}
 
         def search(pair: tuple[tuple, Any]) -> tuple[int, int, Any]:
-            _keep_freed_memory()
+            _prepare_for_short_tasks()
             (_, fit_no, key), total = pair
             return fit_no, key, searches[fit_no](key, total)
 
