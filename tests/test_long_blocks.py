@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from starsieve.ml import boosting
 from starsieve.ml.codes import Block
 from starsieve.ml.groves import BalancedGini, BestCuts, Descent, Roots
 
@@ -41,3 +42,14 @@ def test_one_histogram_counts_more_rows_than_16_bits_can_number(block, cut):
     ]
     cells, counts = BestCuts(candidates, GINI).apply(block, block.codes, placed).filled()
     assert np.array_equal(np.bincount(cells, counts, 4 * 512), np.concatenate(expected))
+
+
+def test_boosting_keeps_the_leaves_of_a_tree_until_their_values_are_known(block):
+    def stump(column):
+        return boosting._Router(np.uint8([[0]]), np.uint16([[column]]), np.uint8([[99]]))
+
+    standing = boosting._started(np.array([0.5]), [], block, None)
+    standing = boosting._advanced(None, stump(0), block, standing)
+    standing = boosting._advanced(np.array([[-1.0, 2.0]]), stump(1), block, standing)
+    assert np.array_equal(standing.margins[0], np.where(block.codes[0] > 99, 2.5, -0.5))
+    assert np.array_equal(standing.leaves[0], block.codes[1] > 99)
