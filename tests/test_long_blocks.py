@@ -7,7 +7,7 @@ import pytest
 
 from starsieve.ml import boosting
 from starsieve.ml.codes import Block
-from starsieve.ml.groves import BalancedGini, BestCuts, Descent, Roots
+from starsieve.ml.groves import BalancedGini, BestCuts, Descent, GivenCuts, Roots
 
 N_ROWS = 70_001
 GINI = BalancedGini((1.0, 1.0), min_leaf_rows=1, exhaustive=False)
@@ -44,6 +44,17 @@ def test_one_histogram_counts_more_rows_than_16_bits_can_number(block, cut):
     assert np.array_equal(np.bincount(cells, counts, 4 * 512), np.concatenate(expected))
 
 
+@pytest.mark.parametrize("cut", [0, 100, 254])
+def test_drawn_cuts_count_more_rows_than_16_bits_can_number(block, cut):
+    (placed, sides), cuts = below_root(block, cut), np.uint8([[254, 7]])
+    level = GivenCuts(np.uint8([[1, 1]]), cuts, np.empty(0), GINI)
+    expected = [
+        np.bincount(block.label[side & (block.codes[1] <= own)], minlength=2)
+        for side, own in zip(sides, cuts[0])
+    ]
+    assert np.array_equal(level.apply(block, block.codes, placed).values[:, 0].T, expected)
+
+
 def test_boosting_keeps_the_leaves_of_a_tree_until_their_values_are_known(block):
     def stump(column):
         return boosting._Router(np.uint8([[0]]), np.uint16([[column]]), np.uint8([[99]]))
