@@ -7,7 +7,7 @@ import pytest
 
 from starsieve.ml import boosting
 from starsieve.ml.codes import Block
-from starsieve.ml.groves import BalancedGini, BestCuts, Descent, GivenCuts, Roots
+from starsieve.ml.groves import _DRAWS, BalancedGini, BestCuts, Descent, GivenCuts, Roots
 
 N_ROWS = 70_001
 GINI = BalancedGini((1.0, 1.0), min_leaf_rows=1, exhaustive=False)
@@ -64,3 +64,14 @@ def test_boosting_keeps_the_leaves_of_a_tree_until_their_values_are_known(block)
     standing = boosting._advanced(np.array([[-1.0, 2.0]]), stump(1), block, standing)
     assert np.array_equal(standing.margins[0], np.where(block.codes[0] > 99, 2.5, -0.5))
     assert np.array_equal(standing.leaves[0], block.codes[1] > 99)
+
+
+def test_a_drawn_row_takes_four_bytes_and_is_counted_as_often_as_it_was_drawn(block):
+    seeds = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9])
+    placed = Roots(0, seeds, bootstrap=True).apply(block, block.codes, None)
+    draws = _DRAWS[block.key * seeds[:, None] >> 52]
+    assert sum(part.nbytes for part in placed) <= 4 * np.count_nonzero(draws) + 8
+    cells = 2 * block.codes[1].astype(int) + block.label
+    filled = BestCuts(np.uint8([[1, 1]]), GINI).apply(block, block.codes, placed).filled()
+    expected = [np.bincount(cells, own, 512) for own in draws]
+    assert np.array_equal(np.bincount(*filled, 2 * 512), np.concatenate(expected))
