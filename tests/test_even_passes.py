@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
+from dataclasses import replace
+
 import numpy as np
 
-from starsieve.ml import passes
+from starsieve.ml import forests, passes
 from starsieve.ml.binning import Binning, Split
 from starsieve.ml.codes import Coding
+from starsieve.ml.forests import RandomForest
 from starsieve.ml.passes import Passes
 
 
@@ -30,3 +34,15 @@ def test_a_very_large_table_gives_every_core_equally_many_partitions(spark, monk
     cores = spark.sparkContext.defaultParallelism
     with Passes(*coded_rows(spark, cores * 12_000, 1)) as shared:
         assert shared._blocks.getNumPartitions() == 2 * cores
+
+
+def test_a_worker_takes_the_states_of_a_block_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(forests, "PAIRS_PER_GROVE", 1)
+    rows, coding = coded_rows(spark, 4000, 2)
+    with Passes(rows, coding) as shared:
+        request = next(RandomForest(n_trees=100).fit(shared, coding.views, []))
+        answers = shared.answer({0: replace(request, patience=0)})
+        sizes = shared._stores[-1][0].map(lambda own: len(pickle.dumps(own))).collect()
+        n_blocks = shared._blocks.getNumPartitions()
+    assert sorted(answers[0]) == list(range(100))
+    assert max(sizes) < sum(sizes) / n_blocks / 16
